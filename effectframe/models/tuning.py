@@ -50,6 +50,12 @@ def _grid_sql(grid: Sequence[float]) -> str:
     return f"array({', '.join(map(double, sorted(set(grid))))})"
 
 
+def shrinkage_paths(effect: FittedEffect, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
+    """The key, ``n``, ``penalty`` and ``bias``: what each value of a fitted effect would be under each penalty."""
+    expanded = effect.table().withColumn("penalty", F.explode(F.expr(_grid_sql(grid))))
+    return expanded.selectExpr(quoted(effect.key), "n", "penalty", "residual_sum / (n + penalty) AS bias")
+
+
 def mark_best(errors: DataFrame, groups: Sequence[str], penalties: Sequence[str]) -> DataFrame:
     """Add ``is_best`` for each group's lowest ``rmse``. Ties go to the smallest penalties; a null error never wins."""
     order = Window.partitionBy(*groups).orderBy(F.round("rmse", ERROR_DECIMALS).asc_nulls_last(), *penalties)

@@ -39,7 +39,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join on equally named ``keys``, keeping the left side's copy of them."""
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
+    pairs = [(quoted(key), other) for key, other in renamed.items()]
+    if len(keys) == 1 and isinstance(right.schema[keys[0]].dataType, T.IntegralType):
+        # `<=>` would add a second join key for the null flag, and so rule out Spark's faster hash table for one integer.
+        ((ours, theirs),) = pairs
+        condition = f"coalesce({ours}, 0) = coalesce({theirs}, 0) AND int({ours} IS NULL) + int({theirs} IS NULL) != 1"
+    else:
+        condition = " AND ".join(f"{ours} <=> {theirs}" for ours, theirs in pairs)
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 

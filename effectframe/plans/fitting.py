@@ -12,11 +12,12 @@ from effectframe.functions.sql_text import double
 from effectframe.models.additive import Effect, EffectsModel, fit, with_penalties
 from effectframe.models.backfitting import fit_jointly
 from effectframe.models.store import ModelStore, RefreshableModel
+from effectframe.models.tuning import shrinkage_paths
 from effectframe.operators.components import bipartite_components
 from effectframe.operators.grouping import KEY_INDEX, aggregate_by_each, key_as_text
 from effectframe.operators.joins import lookup
 from effectframe.plans import sql_parts as sql
-from effectframe.plans.inputs import EFFECTS, KEYS, RatingTables, output_folder
+from effectframe.plans.inputs import EFFECTS, KEYS, MOVIE, RatingTables, output_folder
 from effectframe.sources.tables import read_table
 from effectframe.storage.scratch import small_table
 from effectframe.storage.tables import publish
@@ -60,6 +61,19 @@ SINGLE_EFFECTS_SQL = sql.query(
 )
 
 
+def trace_movie_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each movie's effect shrinks towards zero along the grid of penalties."""
+    return shrinkage_paths(fit(read_table(spark, data_dir, "ratings"), "rating", [MOVIE])["movie"])
+
+
+MOVIE_SHRINKAGE_SQL = sql.query(
+    sql.HISTORY,
+    """SELECT movie_id, n, unnest(range(41)) * 0.25::DOUBLE AS penalty, s / (n + penalty) AS bias
+       FROM (SELECT movie_id, count(*) AS n, sum(rating - (SELECT avg(rating) FROM history)) AS s
+             FROM history GROUP BY movie_id)""",
+)
+
+
 def fit_regularized_effects(spark: SparkSession, data_dir: str, penalties: Sequence[float] | None = None) -> DataFrame:
     """The mean and all effect values of the movie, user and genres model, with one penalty per effect."""
     effects = EFFECTS if penalties is None else with_penalties(EFFECTS, penalties)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectframe.functions.features import is_finite
+from effectframe.functions.features import genre_count, is_finite, utc_month
 from effectframe.models.additive import Effect, EffectsModel, fit
 from effectframe.operators.joins import Lookup, lookup
 from effectframe.operators.splits import SplitRule
@@ -28,6 +28,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return scratch_folder(spark) if output_dir is None else output_dir
 
 
+def with_month_and_genre_count(rows: DataFrame) -> DataFrame:
+    """Add the two further keys that a model may use, in place of ``ts``."""
+    return rows.withColumns({"rating_month": utc_month("ts"), "genre_count": genre_count("genres")}).drop("ts")
+
+
 class RatingTables:
     """The tables in one folder. A movie that the catalog lacks gets a null title and null genres."""
 

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectframe.functions.features import genre_count, utc_day, utc_month
+from effectframe.functions.features import utc_day
 from effectframe.models.additive import Design, Effect, fit_many
 from effectframe.models.backfitting import backfit_errors
 from effectframe.models.evaluation import score_models
@@ -17,7 +17,7 @@ from effectframe.models.tuning import refine_each_penalty, search_joint_grid, tu
 from effectframe.models.variance import estimate_penalties
 from effectframe.operators.sampling import assign_folds, nested_samples
 from effectframe.plans import sql_parts as sql
-from effectframe.plans.inputs import EFFECTS, RatingTables
+from effectframe.plans.inputs import EFFECTS, RatingTables, with_month_and_genre_count
 from effectframe.storage.scratch import small_table, stage
 
 N_FOLDS = 5
@@ -222,10 +222,6 @@ _VARIANTS = {
 }
 
 
-def with_month_and_genre_count(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"rating_month": utc_month("ts"), "genre_count": genre_count("genres")}).drop("ts")
-
-
 def compare_added_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rating's month, the movie's number of genres, or both lower the standard model's probe error."""
     tables = RatingTables(spark, data_dir)

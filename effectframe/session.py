@@ -20,14 +20,21 @@ COMMON_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine: split small files over all cores, and keep the memory that short tasks churn through small.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=256m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session: on ``local_cores`` cores of this machine, or wherever ``spark-submit`` points if that is None."""
+    """Start a session on ``local_cores`` cores of this machine or, if that is None, where ``spark-submit`` points."""
     chosen = dict(COMMON_SETTINGS)
     if local_cores is not None:
-        chosen["spark.master"] = f"local[{local_cores}]"
-        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
-        chosen["spark.sql.files.openCostInBytes"] = "512k"
-        chosen["spark.driver.memory"] = "6g"
+        chosen.update(LOCAL_SETTINGS)
+        chosen.update({"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)})
     chosen.update(settings or {})
     return SparkSession.builder.appName("effectframe").config(map=chosen).getOrCreate()

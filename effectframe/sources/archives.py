@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
-from urllib.parse import urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -165,9 +166,8 @@ def _blocks(content: bytes | None, path: str | None, names: frozenset[str], bloc
 def _open(content: bytes | None, path: str | None) -> BinaryIO:
     if path is None:
         return io.BytesIO(content or b"")
-    # Hadoop has its own scheme names for S3, which Arrow knows as "s3".
-    parts = urlsplit(path)
-    uri = parts._replace(scheme="s3").geturl() if parts.scheme in ("s3a", "s3n") else path
+    # Hadoop leaves non-ASCII characters in a URI as they are, and has scheme names of its own for S3.
+    uri = re.sub(r"^s3[an]:", "s3:", quote(path, safe="%/:@"))
     file_system, inner_path = pyarrow.fs.FileSystem.from_uri(uri)
     return io.BufferedReader(_StoredFile(file_system.open_input_file(inner_path)), BLOCK_CHARACTERS)
 

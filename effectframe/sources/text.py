@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effectframe.functions.records import CATALOG_FIELDS, RATING_FIELDS, parse_catalog, parse_ratings
 from effectframe.storage.tables import Commit, VersionedFolder
 
 
@@ -17,6 +18,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
 
 
+def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
+    """The typed fields of every line of ``user::movie::rating::ts`` files, and ``ok`` for the well-formed ones."""
+    return parse_ratings(read_lines(spark, path)).select(*RATING_FIELDS, "ok")
+
+
+def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of every line of ``movie::title::genres`` files, and ``ok`` for those with a valid id."""
+    return parse_catalog(read_lines(spark, path)).select(*CATALOG_FIELDS, "ok")
+
+
 def publish_lines(lines: DataFrame, path: str, text: str = "line_text") -> str:
     """Write the lines as a new version under ``path``, and return the folder that holds its text files."""
 

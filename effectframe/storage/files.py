@@ -12,6 +12,7 @@ class Location:
     """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark._jvm
         self._path = self._class("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -65,7 +66,6 @@ class OwnFolder(Location):
             raise FileExistsError(path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
-        self.path = path
 
     def remove(self) -> None:
         """Remove the folder now instead of when the application ends."""

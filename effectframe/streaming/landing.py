@@ -17,26 +17,20 @@ from effectframe.storage.tables import KeyedTable, Table
 from effectframe.streaming.runner import Pace, distinct_messages, run
 
 
-def land_archives(archives: DataFrame, output_dir: str, pace: Pace = Pace(), watched_dir: str | None = None) -> DataFrame:
-    """Append the rating lines of a stream of archives to ``ratings``, and whatever is unusable to ``quarantine``.
-
-    :param watched_dir: the folder that the stream reads, if any. Its empty files never reach the stream, so they are
-        looked for separately.
-    """
-    spark = archives.sparkSession
+def watch_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
+    """Append the rating lines of each zip file that arrives to ``ratings``, and what is unusable to ``quarantine``."""
     ratings, quarantine = Table(spark, f"{output_dir}/ratings"), Table(spark, f"{output_dir}/{QUARANTINE}")
+    archives = stream_archive_folder(spark, archive_dir, pace.files_per_batch)
     lines = read_members(archives).where(is_member(RATINGS_MEMBER) | F.isnotnull("reason"))
 
     def accepted(judged: DataFrame) -> DataFrame:
         return judged.where("reason IS NULL").select("archive_id", "member_name", "line_no", *RATING_FIELDS)
 
     def write(judged: DataFrame, label: str) -> None:
-        rejected = judged.where("reason IS NOT NULL").select(*lines.columns)
-        if watched_dir is not None:
-            reported = quarantine.read().where("member_name IS NULL")
-            empty = empty_archives(spark, watched_dir).join(reported, ["archive_id", "file_name"], "left_anti")
-            rejected = rejected.union(read_members(empty))
-        quarantine.append(rejected, label)
+        # Files of zero bytes never reach the stream, so they are looked for separately.
+        reported = quarantine.read().where("member_name IS NULL")
+        empty = empty_archives(spark, archive_dir).join(reported, ["archive_id", "file_name"], "left_anti")
+        quarantine.append(judged.where("reason IS NOT NULL").select(*lines.columns).union(read_members(empty)), label)
         ratings.append(accepted(judged), label)
 
     stream = judge_rating_lines(lines)
@@ -46,19 +40,6 @@ def land_archives(archives: DataFrame, output_dir: str, pace: Pace = Pace(), wat
     return ratings.read()
 
 
-def watch_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
-    """Land the ratings of every zip file that arrives in a folder, exactly once."""
-    return land_archives(stream_archive_folder(spark, archive_dir, pace.files_per_batch), output_dir, pace, archive_dir)
-
-
-def stream_ingest_archives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Land the ratings of every archive that arrives in the table ``rating_archives``, exactly once."""
-    archives = stream_table(spark, data_dir, "rating_archives", pace.files_per_batch)
-    return land_archives(archives, output_folder(spark, output_dir), pace)
-
-
 def stream_ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Append each feed message once to ``joined``, with title and genres, or to ``quarantine`` if it has no rating."""
     folder, catalog = output_folder(spark, output_dir), RatingTables(spark, data_dir).catalog

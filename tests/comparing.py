@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -21,7 +23,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -52,3 +54,9 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     table = actual.toArrow()
     records = [dict(zip(table.column_names, row, strict=True)) for row in expected]
     assert_same_table(table, pa.Table.from_pylist(records, pa.schema(zip(table.column_names, table.schema.types))))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
