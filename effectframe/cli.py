@@ -46,7 +46,8 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _run_table_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = table_jobs()[args.job]
     offered = {"output_dir": args.output, "pace": Pace(args.every)}
-    result = job(spark, args.data, **{name: offered[name] for name in inspect.signature(job).parameters & offered.keys()})
+    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    result = job(spark, args.data, **accepted)
     return result if args.output is None else publish(result, f"{args.output}/{args.job}")
 
 

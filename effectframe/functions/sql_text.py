@@ -15,3 +15,8 @@ def quoted(name: str) -> str:
 def double(value: float | None) -> str:
     """A finite DOUBLE literal that keeps every digit; a bare ``0.25`` would be a DECIMAL."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import double, quoted
-from effectframe.operators.joins import Lookup, lookup
+from effectframe.operators.joins import Keys, Lookup, lookup
 from effectframe.storage.scratch import small_table, stage
 
 SUMMARY_SCHEMA = "effect string, key_value string, n long, residual_sum double, penalty double, bias double"
@@ -35,19 +35,29 @@ def fresh_column() -> str:
 
 @dataclass(frozen=True)
 class Effect:
-    """An effect to fit: its name in reports, its key column, and how strongly rare key values are pulled to zero."""
+    """An effect to fit: its name in reports, its key column, and how strongly rare key values are pulled to zero.
+
+    If the key is an attribute of another key, as a movie's genres are, ``via`` may name the table that lists it once
+    per value of that other key. The rows then need not have the column, and fitting joins that table only to sums.
+    """
 
     name: str
     key: str
     penalty: float = 0.0
+    via: Lookup | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         if not 0 <= self.penalty < math.inf:
             raise ValueError(f"The penalty of {self.name} must be finite and not negative, not {self.penalty}.")
 
+    @property
+    def grain(self) -> Keys:
+        """The columns of the rows that determine the effect."""
+        return self.via.keys if self.via else (self.key,)
+
     def fitted(self, source: Lookup, count_sql: str, residual_sum_sql: str) -> FittedEffect:
         statistics = {"source": source, "count_sql": count_sql, "residual_sum_sql": residual_sum_sql}
-        return FittedEffect(self.name, self.key, self.penalty, **statistics)
+        return FittedEffect(self.name, self.key, self.penalty, self.via, **statistics)
 
 
 def with_penalties(effects: Sequence[Effect], penalties: Iterable[float]) -> tuple[Effect, ...]:
@@ -58,6 +68,17 @@ def unpenalized(effects: Sequence[Effect]) -> tuple[Effect, ...]:
     return with_penalties(effects, [0] * len(effects))
 
 
+def with_attributes(effects: Sequence[Effect], attributes: Lookup) -> tuple[Effect, ...]:
+    """The same effects, of which those keyed by one of the table's attribute columns get their key from there."""
+    provided = set(attributes.table.frame.columns) - set(attributes.keys)
+    return tuple(replace(effect, via=attributes) if effect.key in provided else effect for effect in effects)
+
+
+def key_columns(effects: Iterable[Effect]) -> list[str]:
+    """The columns that rows must have for these effects."""
+    return list(dict.fromkeys(name for effect in effects for name in effect.grain))
+
+
 @dataclass(frozen=True, kw_only=True)
 class FittedEffect(Effect):
     """An effect with its table of per-key statistics. The expressions hold on rows to which that table is attached.
@@ -103,6 +124,10 @@ class EffectsModel:
     def __getitem__(self, name: str) -> FittedEffect:
         return {effect.name: effect for effect in self.effects}[name]
 
+    def with_attributes(self, attributes: Lookup) -> EffectsModel:
+        """The same model for rows that lack the keys which ``attributes`` provides."""
+        return replace(self, effects=with_attributes(self.effects, attributes))
+
     def prediction_sql(self, fallback: bool = False) -> str:
         """The mean plus all effects, unclipped. An unseen key value makes it null, or adds 0 with ``fallback``."""
         terms = [f"coalesce({effect.bias_sql}, 0D)" if fallback else effect.bias_sql for effect in self.effects]
@@ -121,9 +146,9 @@ class EffectsModel:
         return f"({self.n_unseen_sql} = 0)"
 
     def transform(self, rows: DataFrame, fallback: bool = False, reused: bool = False) -> DataFrame:
-        """Add ``{name}_bias`` for each effect, ``prediction`` and ``n_unseen`` to rows that hold the model's keys."""
+        """Add ``{name}_bias`` for each effect, ``prediction``, ``n_unseen``, and any key that comes from a table."""
         return attach(rows, self, reused=reused).selectExpr(
-            *map(quoted, rows.columns),
+            *map(quoted, dict.fromkeys([*rows.columns, *(effect.key for effect in self.effects)])),
             *(f"{effect.bias_sql} AS {quoted(effect.name + '_bias')}" for effect in self.effects),
             f"{self.prediction_sql(fallback)} AS prediction",
             f"{self.n_unseen_sql} AS n_unseen",
@@ -146,9 +171,31 @@ class EffectsModel:
         return reduce(DataFrame.union, parts, mean)
 
 
+def tables_of(effects: Iterable[FittedEffect], rows: DataFrame) -> list[Lookup]:
+    """What has to be joined to ``rows`` for the expressions of these effects to hold."""
+    tables = []
+    for effect in effects:
+        tables += [effect.via, effect.source] if effect.via and effect.key not in rows.columns else [effect.source]
+    return tables
+
+
 def attach(rows: DataFrame, *models: EffectsModel, reused: bool = False) -> DataFrame:
     """Join the models' effect tables to ``rows``, each shared table once, so that their expressions can be used."""
-    return lookup(rows, *dict.fromkeys(effect.source for model in models for effect in model.effects), reused=reused)
+    return lookup(rows, *tables_of((effect for model in models for effect in model.effects), rows), reused=reused)
+
+
+def sums_per_effect(rows: DataFrame, effects: Sequence[Effect], sums: Mapping[str, str]) -> DataFrame:
+    """``effect``, ``key_value`` as text, and the named SQL counts or sums, for each key value of each effect."""
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in sums.items()]
+    parts = []
+    for effect in effects:
+        summed = rows.groupBy(*map(quoted, effect.grain)).agg(*aggregates)
+        if effect.via:
+            by_attribute = lookup(summed, effect.via, unique_by=effect.grain).groupBy(quoted(effect.key))
+            summed = by_attribute.agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+        key_value = F.expr(f"string({quoted(effect.key)}) AS key_value")
+        parts.append(summed.select(F.lit(effect.name).alias("effect"), key_value, *sums))
+    return reduce(DataFrame.union, parts)
 
 
 @dataclass(frozen=True)
@@ -167,7 +214,7 @@ def fit(rows: DataFrame, target: str, effects: Sequence[Effect], count_column: s
 
     :param count_column: for pre-aggregated input, how many observations a row stands for; its target is their mean.
     """
-    needed = dict.fromkeys([target, *(effect.key for effect in effects), *([count_column] if count_column else [])])
+    needed = dict.fromkeys([target, *key_columns(effects), *([count_column] if count_column else [])])
     return fit_many(rows.select(*map(quoted, needed)), target, [Design(effects)], count_column)[0]
 
 
@@ -176,52 +223,13 @@ def fit_many(
 ) -> list[EffectsModel]:
     """Fit many models side by side, as further columns of the same aggregations.
 
-    Models that use their keys in the same order need one scan per key between them, however their penalties and training
-    rows differ, and sums that several models have in common are taken once.
+    Models that use their keys in the same order need one scan per key between them, however their penalties and
+    training rows differ, and sums that several models have in common are taken once.
     """
-    rows = rows.where(is_finite(target))
-    value, weight = f"CAST({quoted(target)} AS DOUBLE)", quoted(count_column) if count_column else "1L"
-
-    def sums(where: str, earlier: Sequence[FittedEffect] = ()) -> tuple[str, str]:
-        # The mean is subtracted from the sums afterwards, so that it can come out of the first scan too.
-        remainder = " - ".join([value, *(effect.bias_sql for effect in earlier)])
-        return f"sum(if({where}, {weight}, NULL))", f"sum(if({where}, {weight} * ({remainder}), NULL))"
-
-    overall = dict.fromkeys(sql for design in designs for sql in sums(design.where))
-    totals: dict[str, float | None] = {}
-
-    def mean(design: Design) -> float | None:
-        n, total = (totals[sql] for sql in sums(design.where))
-        return total / n if n else None
-
-    fits = [_Progress(design) for design in designs]
-    attached: set[Lookup] = set()
-    while waiting := [each for each in fits if each.remaining]:
-        furthest_behind = max(waiting, key=lambda each: len(each.remaining))
-        key = furthest_behind.remaining[0].key
-        ready = [each for each in waiting if each.remaining[0].key == key]
-
-        needed = dict.fromkeys(effect.source for each in ready for effect in each.fitted)
-        more_scans = len(ready) < len(waiting) or len(furthest_behind.remaining) > 1
-        rows = lookup(rows, *(source for source in needed if source not in attached), reused=more_scans)
-        attached.update(needed)
-
-        missing_totals = [sql for sql in overall if sql not in totals]
-        per_key = [sums(each.design.where, each.fitted) for each in ready]
-        names = {sql: fresh_column() for sql in itertools.chain(missing_totals, *per_key)}
-        table = stage(
-            rows.groupBy(quoted(key)).agg(*(F.expr(f"{sql} AS {name}") for sql, name in names.items())),
-            {names[sql]: f"sum({names[sql]})" for sql in missing_totals},
-        )
-        totals.update({sql: table.totals[names[sql]] for sql in missing_totals})
-        source = Lookup((key,), table)
-        for each, (n, total) in zip(ready, per_key):
-            residual_sum = f"({names[total]} - {names[n]} * {double(mean(each.design))})"
-            each.fitted += (each.remaining[0].fitted(source, names[n], residual_sum),)
-
-    if overall and not totals:
-        totals.update(zip(overall, rows.selectExpr(*overall).first()))
-    return [EffectsModel(mean(each.design), totals[sums(each.design.where)[0]] or 0, each.fitted) for each in fits]
+    fitter = _Fitter(rows.where(is_finite(target)), target, count_column, [_Progress(design) for design in designs])
+    while waiting := [each for each in fitter.fits if each.remaining]:
+        fitter.fit_next(max(waiting, key=lambda each: len(each.remaining)).remaining[0])
+    return fitter.models()
 
 
 class _Progress:
@@ -234,3 +242,95 @@ class _Progress:
     @property
     def remaining(self) -> Sequence[Effect]:
         return self.design.effects[len(self.fitted) :]
+
+    def varying_within(self, grain: Keys) -> list[FittedEffect]:
+        """The fitted effects that must be taken off row by row. The others can be taken off the sums per ``grain``."""
+        return [effect for effect in self.fitted if effect.grain != grain]
+
+    def constant_within(self, grain: Keys) -> list[FittedEffect]:
+        return [effect for effect in self.fitted if effect.grain == grain]
+
+
+class _Aggregates:
+    """The columns of one aggregation. Asking for the same SQL twice gives the same column."""
+
+    def __init__(self) -> None:
+        self.names: dict[str, str] = {}
+
+    def add(self, *statements: str) -> tuple[str, ...]:
+        return tuple(self.names.setdefault(sql, fresh_column()) for sql in statements)
+
+    def over(self, rows: DataFrame, keys: Keys) -> DataFrame:
+        return rows.groupBy(*map(quoted, keys)).agg(*(F.expr(f"{sql} AS {name}") for sql, name in self.names.items()))
+
+
+class _Fitter:
+    """Takes several designs through their effects, with one scan for all that are waiting on the same key.
+
+    The mean is subtracted from the sums afterwards, so that it can itself come out of the first scan.
+    """
+
+    def __init__(self, rows: DataFrame, target: str, count_column: str | None, fits: Sequence[_Progress]):
+        self.rows, self.fits = rows, fits
+        self.value, self.weight = f"double({quoted(target)})", quoted(count_column) if count_column else "1L"
+        self.conditions = list(dict.fromkeys(each.design.where for each in fits))
+        self.count_and_total: dict[str, Sequence] = {}
+        self.joined, self.attached = rows, set()
+
+    def fit_next(self, effect: Effect) -> None:
+        """Fit the next effect of every design in which it has the same key as this one."""
+        grain = effect.grain
+        waiting = [each for each in self.fits if each.remaining]
+        ready = [each for each in waiting if (each.remaining[0].key, each.remaining[0].via) == (effect.key, effect.via)]
+        constant = [earlier for each in ready for earlier in each.constant_within(grain)]
+        in_two_steps = bool(effect.via or constant)
+        per_grain, per_key = _Aggregates(), _Aggregates()
+
+        def columns(where: str, varying: Sequence[FittedEffect], constants: Sequence[FittedEffect]) -> tuple[str, ...]:
+            n, total = per_grain.add(*self._sums(where, varying))
+            rest = " - ".join([total, *(f"{n} * {earlier.bias_sql}" for earlier in constants)])
+            return per_key.add(f"sum({n})", f"sum({rest})") if in_two_steps else (n, total)
+
+        overall = {where: columns(where, [], []) for where in self.conditions if where not in self.count_and_total}
+        own = [columns(each.design.where, each.varying_within(grain), each.constant_within(grain)) for each in ready]
+
+        sums = per_grain.over(self._rows_for(ready, grain), grain)
+        if in_two_steps:
+            tables = tables_of(constant, sums) + ([effect.via] if effect.via else [])
+            sums = per_key.over(lookup(sums, *tables, unique_by=grain), (effect.key,))
+        table = stage(sums, {name: f"sum({name})" for names in overall.values() for name in names})
+
+        self.count_and_total.update({where: [table.totals[name] for name in names] for where, names in overall.items()})
+        source = Lookup((effect.key,), table)
+        for each, (n, total) in zip(ready, own):
+            each.fitted += (each.remaining[0].fitted(source, n, f"({total} - {n} * {double(self._model(each).mu)})"),)
+
+    def models(self) -> list[EffectsModel]:
+        if self.conditions and not self.count_and_total:
+            pairs = (f"struct({', '.join(self._sums(where, []))})" for where in self.conditions)
+            self.count_and_total.update(zip(self.conditions, self.rows.selectExpr(*pairs).first()))
+        return [self._model(each) for each in self.fits]
+
+    def _model(self, progress: _Progress) -> EffectsModel:
+        n, total = self.count_and_total[progress.design.where]
+        return EffectsModel(total / n if n else None, n or 0, progress.fitted)
+
+    def _sums(self, where: str, earlier: Sequence[FittedEffect]) -> tuple[str, str]:
+        remainder = " - ".join([self.value, *(effect.bias_sql for effect in earlier)])
+        return f"sum(if({where}, {self.weight}, NULL))", f"sum(if({where}, {self.weight} * ({remainder}), NULL))"
+
+    def _rows_for(self, ready: Sequence[_Progress], grain: Keys) -> DataFrame:
+        """The rows with the tables that this scan needs. Joins that a later scan needs too are not made twice."""
+        needed = tables_of((earlier for each in ready for earlier in each.varying_within(grain)), self.rows)
+        if self.attached.isdisjoint(needed):
+            self.joined, self.attached = self.rows, set()
+        missing = [table for table in needed if table not in self.attached]
+        needed_later = (
+            earlier.source
+            for each in self.fits
+            for later in each.remaining[1 if each in ready else 0 :]
+            for earlier in each.varying_within(later.grain)
+        )
+        self.joined = lookup(self.joined, *missing, reused=not set(missing).isdisjoint(needed_later))
+        self.attached.update(missing)
+        return self.joined

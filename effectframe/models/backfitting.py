@@ -11,14 +11,14 @@ import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import double, quoted
 from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fresh_column
 from effectframe.operators.coverage import flag_covered
-from effectframe.operators.joins import Lookup, lookup, null_safe_join
+from effectframe.operators.joins import Lookup, lookup
 from effectframe.storage.scratch import Sized, measure, scratch_scope, small_table, stage
 
 DEFAULT_TOLERANCE = 0.005
@@ -47,15 +47,21 @@ class _Problem:
 
     def __init__(self, training: DataFrame, held_back: DataFrame | None, target: str, effects: Sequence[Effect]):
         self.item, self.rater, self.group = effects
-        names = {"item": self.item.key, "rater": self.rater.key, "item_group": self.group.key}
+        if not self.group.via or self.group.grain != self.item.grain:
+            raise ValueError(f"Backfitting needs {self.group.key} to come from a table keyed by {self.item.key}.")
+        names = {"item": self.item.key, "rater": self.rater.key}
         columns = [*(f"{quoted(key)} AS {name}" for name, key in names.items()), f"double({quoted(target)}) AS value"]
         rows = training.where(is_finite(target)).selectExpr(*columns, "false AS held")
         if held_back is not None:
             scored = held_back.where(is_finite(target)).selectExpr(*columns, "true AS held")
             rows = rows.union(flag_covered(scored, rows, list(names)).where("covered").select(*rows.columns))
 
-        moments = {"n": "count_if({0})", "mean": "avg(if({0}, value, NULL))", "variance": "var_pop(if({0}, value, NULL))"}
-        staged = stage(rows, {f"{name}_{s}": sql.format(on) for s, on in _SIDES.items() for name, sql in moments.items()})
+        moments = {
+            f"{name}_{side}": f"{function}(if({condition}, value, NULL))"
+            for side, condition in _SIDES.items()
+            for name, function in {"n": "count", "mean": "avg", "variance": "var_pop"}.items()
+        }
+        staged = stage(rows, moments)
         self.moments = staged.totals
         self.mu = staged.totals["mean_fit"]
         self.rows = staged.frame.withColumn("error", F.expr(f"value - {double(self.mu)}"))
@@ -74,11 +80,12 @@ class _Problem:
         :param jointly: refit items and groups together and exactly, not one after the other. This removes the slow
             trading of one shared offset between a group and its items.
         """
-        fixed = self.rows.groupBy("item", "item_group").agg(*_side_sums("n", "1L"), *_side_sums("error", "error"))
+        sums = self.rows.groupBy("item").agg(*_side_sums("n", "1L"), *_side_sums("error", "error"))
+        renamed = [f"{quoted(self.item.key)} AS item", f"{quoted(self.group.key)} AS item_group"]
+        listing = self.group.via.table.project(*renamed)
+        fixed = lookup(sums, Lookup(("item",), listing), unique_by=("item",))
         first = f"error_fit / (n_fit + {double(self.item.penalty)}) AS next_item_bias"
         items = stage(fixed.selectExpr("*", first, "0D AS next_group_bias"))
-        if not items.frame.groupBy("item").count().where("count > 1").isEmpty():
-            raise ValueError(f"Backfitting needs each {self.item.key} to have a single {self.group.key}.")
 
         spent, group_size = [], None
         while True:
@@ -98,7 +105,8 @@ class _Problem:
 
     def _refit_raters(self, items: Sized) -> Sized:
         offsets = Lookup(("item",), items.project("item", "item_bias + group_bias AS item_offset"))
-        sums = [*_side_sums("n", "1L"), *_side_sums("error", "error"), F.expr("sum(if(held, 0, item_offset)) AS offsets")]
+        summed_offsets = F.expr("sum(if(held, 0, item_offset)) AS offsets")
+        sums = [*_side_sums("n", "1L"), *_side_sums("error", "error"), summed_offsets]
         penalty = double(self.rater.penalty)
         raters = lookup(self.rows, offsets).groupBy("rater").agg(*sums)
         totals = {f"change_{side}": f"sum(rater_bias * (n_{side} * rater_bias - 2 * error_{side}))" for side in _SIDES}
@@ -111,7 +119,7 @@ class _Problem:
         """Add, per side, the item's summed ``rest``: what the mean and the rater effects leave."""
         rated = lookup(self.rows, Lookup(("rater",), raters.project("rater", "rater_bias")))
         sums = rated.groupBy("item").agg(*_side_sums("rest", "error - rater_bias"))
-        return stage(null_safe_join(sums, items.frame, ["item"], "inner"))
+        return stage(lookup(sums, Lookup(("item",), items), unique_by=("item",)))
 
     def _refit_groups(self, items: DataFrame) -> DataFrame:
         penalty, item_penalty = double(self.group.penalty), double(self.item.penalty)
@@ -131,20 +139,22 @@ class _Problem:
 
         offset = "(item_bias + new_group_bias)"
         totals = {f"change_{side}": f"sum({offset} * (n_{side} * {offset} - 2 * rest_{side}))" for side in _SIDES}
-        totals["penalty"] = f"sum({item_penalty} * pow(item_bias, 2) + {group_penalty} * pow(new_group_bias, 2) / n_items)"
+        group_share = f"{group_penalty} * pow(new_group_bias, 2) / n_items"
+        totals["penalty"] = f"sum({item_penalty} * pow(item_bias, 2) + {group_share})"
         totals["gap"] = f"max(greatest(abs({refitted('group_bias')} - item_bias), abs(new_group_bias - group_bias)))"
         chosen = "joint_group_bias" if jointly else "new_group_bias"
-        return stage(items.selectExpr("*", f"{chosen} AS next_group_bias", f"{refitted(chosen)} AS next_item_bias"), totals)
+        upcoming = [f"{chosen} AS next_group_bias", f"{refitted(chosen)} AS next_item_bias"]
+        return stage(items.selectExpr("*", *upcoming), totals)
 
 
-def _side_sums(name: str, value: str) -> list:
+def _side_sums(name: str, value: str) -> list[Column]:
     return [F.expr(f"sum(if({on}, {value}, 0)) AS {name}_{side}") for side, on in _SIDES.items()]
 
 
 def backfit_errors(
     training: DataFrame, held_back: DataFrame, target: str, effects: Sequence[Effect], n_sweeps: int
 ) -> DataFrame:
-    """``sweep, train_rmse, held_back_rmse, objective`` after each plain sweep over the item, rater and group ``effects``.
+    """``sweep, train_rmse, held_back_rmse, objective`` after each sweep over the item, rater and group ``effects``.
 
     Sweep 1 is the single-pass model. Only held-back rows whose keys all occur in ``training`` are scored.
     """
@@ -159,7 +169,8 @@ def backfit_errors(
             )
             for number, sweep in enumerate(itertools.islice(problem.sweeps(jointly=False), n_sweeps), start=1)
         ]
-    return small_table(training.sparkSession, history, "sweep int, train_rmse double, held_back_rmse double, objective double")
+    schema = "sweep int, train_rmse double, held_back_rmse double, objective double"
+    return small_table(training.sparkSession, history, schema)
 
 
 @dataclass(frozen=True)

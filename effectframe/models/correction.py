@@ -7,14 +7,15 @@ correction is therefore learned from out-of-fold residuals, which look like thos
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.sql_text import quoted
-from effectframe.models.additive import Design, Effect, EffectsModel, attach, fit, fit_many
+from effectframe.models.additive import Design, Effect, EffectsModel, FittedEffect, attach, fit, fit_many, key_columns
+from effectframe.models.evaluation import EffectSwitch
 from effectframe.models.regression import LinearModel, least_squares
 from effectframe.models.store import ModelStore
 from effectframe.operators.sampling import assign_folds
@@ -34,8 +35,9 @@ class CorrectedModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the base model's ``baseline`` and the corrected ``prediction``. Unseen key values add 0 to both."""
-        inputs = [f"{sql} AS {quoted(name)}" for name, sql in _inputs(self.base).items()]
-        described = attach(rows, self.base, self.extras).selectExpr("*", *inputs)
+        inputs = [f"coalesce({each.bias_sql}, 0D) AS {quoted(name)}" for name, each in _inputs(self.base).items()]
+        baseline = f"{self.base.prediction_sql(fallback=True)} AS baseline"
+        described = attach(rows, self.base, self.extras).selectExpr("*", baseline, *inputs)
         corrected = F.col("baseline") + self.reweighting.prediction + self.extras.prediction(fallback=True)
         return described.select(*map(quoted, rows.columns), "baseline", corrected.alias("prediction"))
 
@@ -55,12 +57,13 @@ class CorrectedModel:
         return cls(base, LinearModel(**folder.manifest(commit)), extras)
 
 
-def _inputs(model: EffectsModel) -> dict[str, str]:
-    """The baseline, each effect, and each effect scaled by how rare its key value is, which can undo over-shrinking."""
-    inputs = {"baseline": model.prediction_sql(fallback=True)}
+def _inputs(model: EffectsModel) -> dict[str, FittedEffect]:
+    """Each effect as it is, and scaled by how rare its key value is, which can undo a wrong amount of shrinking."""
+    inputs = {}
     for effect in model.effects:
-        inputs[f"{effect.name}_bias"] = f"coalesce({effect.bias_sql}, 0D)"
-        inputs[f"{effect.name}_rare_bias"] = f"coalesce({effect.bias_sql} / sqrt({effect.count_sql}), 0D)"
+        scaled = f"({effect.residual_sum_sql} / sqrt({effect.count_sql}))"
+        inputs[f"{effect.name}_bias"] = effect
+        inputs[f"{effect.name}_rare_bias"] = replace(effect, residual_sum_sql=scaled)
     return inputs
 
 
@@ -75,17 +78,15 @@ def fit_corrected(
     """Fit the base ``effects`` on all rows, and their reweighting and the ``extras`` on out-of-fold residuals."""
     folds = range(1, n_folds + 1)
     folded = stage(assign_folds(rows, target, id_column, n_folds).drop(id_column)).frame
-    base, *partial = fit_many(folded, target, [Design(effects), *(Design(effects, f"fold != {fold}") for fold in folds)])
-
-    by_fold = [_inputs(model) for model in partial]
-    out_of_fold = [
-        f"CASE fold {' '.join(f'WHEN {fold} THEN {each[name]}' for fold, each in zip(folds, by_fold))} END AS {quoted(name)}"
-        for name in by_fold[0]
-    ]
-    kept = [quoted(name) for name in (target, *(extra.key for extra in extras))]
-    examples = stage(attach(folded, *partial).selectExpr(*kept, *out_of_fold)).frame
-    examples = examples.withColumn("_residual", F.col(quoted(target)) - F.col("baseline"))
-
-    reweighting = least_squares(examples, "_residual", [name for name in by_fold[0] if name != "baseline"])
+    leaving_one_out = [Design(effects, f"fold != {fold}") for fold in folds]
+    base, *partial = fit_many(folded, target, [Design(effects), *leaving_one_out])
+
+    switch, by_fold = EffectSwitch("fold - 1"), [_inputs(model) for model in partial]
+    inputs = {name: f"coalesce({switch.bias_sql([each[name] for each in by_fold])}, 0D)" for name in _inputs(base)}
+    residual = " - ".join([quoted(target), switch.mean_sql(partial), *(inputs[f"{e.name}_bias"] for e in effects)])
+    columns = [f"{sql} AS {quoted(name)}" for name, sql in {**inputs, "_residual": residual}.items()]
+    examples = stage(switch.attach(folded).selectExpr(*map(quoted, key_columns(extras)), *columns)).frame
+
+    reweighting = least_squares(examples, "_residual", list(inputs))
     remainder = examples.withColumn("_residual", F.col("_residual") - reweighting.prediction)
     return CorrectedModel(base, reweighting, fit(remainder, "_residual", extras))

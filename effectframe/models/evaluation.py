@@ -2,39 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
-from effectframe.functions.sql_text import quoted
-from effectframe.models.additive import EffectsModel, attach
+from effectframe.functions.metrics import rmse
+from effectframe.functions.sql_text import double, quoted
+from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fresh_column, tables_of
+from effectframe.operators.coverage import flag_covered
+from effectframe.operators.joins import Lookup, lookup
+from effectframe.storage.scratch import small_table
+
+
+def covered_rows(rows: DataFrame, training: DataFrame, effects: Sequence[Effect]) -> DataFrame:
+    """The rows that a model with these effects, fitted on ``training``, would be able to score."""
+    # An attribute of a covered key is covered too, and needs no test of its own.
+    direct = {effect.grain for effect in effects if not effect.via}
+    tested = [effect for effect in effects if not effect.via or effect.grain not in direct]
+    attributes = [effect.via for effect in tested if effect.via]
+    sides = (lookup(side, *attributes, reused=True) for side in (rows, training))
+    flagged = flag_covered(*sides, [effect.key for effect in tested], "_covered")
+    return flagged.where("_covered").select(*map(quoted, rows.columns))
+
+
+class EffectSwitch:
+    """Lets each row use the effects of the one model, out of many, that its column ``position`` names.
+
+    The alternatives are worked out once per key value and joined as an array. The work per row, and the code that Spark
+    generates for it, then stay the same however many models there are.
+    """
+
+    def __init__(self, position: str):
+        self.position = position
+        self._arrays: dict[Lookup, tuple[FittedEffect, str, dict[str, int]]] = {}
+
+    def mean_sql(self, models: Sequence[EffectsModel]) -> str:
+        return self._pick(double(model.mu) for model in models)
+
+    def bias_sql(self, alternatives: Sequence[FittedEffect | None]) -> str:
+        """The row's own out of one effect per model, all from the same table. None is a model without the effect."""
+        example = next(filter(None, alternatives))
+        _, name, slots = self._arrays.setdefault(example.source, (example, fresh_column(), {}))
+        slot = self._pick(str(slots.setdefault(each.bias_sql, len(slots)) if each else -1) for each in alternatives)
+        return f"{name}[{slot}]" if all(alternatives) else f"if({slot} < 0, 0D, {name}[{slot}])"
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Join all that the expressions asked for so far need."""
+        packed = []
+        for source, (effect, name, slots) in self._arrays.items():
+            arrays = source.table.frame.selectExpr(quoted(effect.key), f"array({', '.join(slots)}) AS {name}")
+            packed.append(replace(effect, source=Lookup(source.keys, source.table.as_frame(arrays, len(slots)))))
+        return lookup(rows, *tables_of(packed, rows))
+
+    def _pick(self, values: Iterable[str]) -> str:
+        return f"array({', '.join(values)})[{self.position}]"
 
 
 def score_models(
     rows: DataFrame,
     target: str,
     models: Sequence[EffectsModel],
-    labels: Mapping[str, Sequence[Any]],
-    where: str | Sequence[str] = "true",
+    labels: Iterable[Sequence[Any]],
+    label_schema: str,
+    own_model: Column | None = None,
     fallback: bool = False,
 ) -> DataFrame:
     """One row per model: its labels, ``n_rows``, ``n_covered`` and ``rmse``, over the rows with a finite target.
 
-    :param labels: for each label column, one value per model.
-    :param where: a SQL condition, or one per model, that selects the rows to score.
-    :param fallback: score all selected rows, an unseen key value adding 0. Otherwise only covered rows enter ``rmse``.
+    :param labels: one tuple per model, with the columns of ``label_schema``.
+    :param own_model: the position of the only model that is to score a row. By default every model scores every row.
+    :param fallback: let an unseen key value add 0. Otherwise only covered rows enter ``rmse``.
     """
-    conditions = [where] * len(models) if isinstance(where, str) else where
-    results = [
-        f"""struct(
-            count_if({condition}) AS n_rows,
-            count_if(({condition}) AND {model.covered_sql}) AS n_covered,
-            sqrt(avg(if({condition}, pow({quoted(target)} - {model.prediction_sql(fallback)}, 2), NULL))) AS rmse)"""
-        for model, condition in zip(models, conditions, strict=True)
-    ]
-    wide = attach(rows.where(is_finite(target)), *models).selectExpr(f"array({', '.join(results)}) AS results")
-    long = wide.select(F.posexplode("results").alias("position", "result"))
-    return long.select(*(F.get(F.lit(list(values)), "position").alias(name) for name, values in labels.items()), "result.*")
+    switch = EffectSwitch("_model")
+    by_table = [{effect.source: effect for effect in model.effects} for model in models]
+    tables = dict.fromkeys(table for effects in by_table for table in effects)
+    biases = [switch.bias_sql([effects.get(table) for effects in by_table]) for table in tables]
+    strict = " + ".join([switch.mean_sql(models), *biases])
+    lenient = " + ".join([switch.mean_sql(models), *(f"coalesce({bias}, 0D)" for bias in biases)])
+
+    every_model = F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1)))
+    errors = (
+        switch.attach(rows.where(is_finite(target)))
+        .withColumn("_model", every_model if own_model is None else own_model.cast("int"))
+        .groupBy("_model")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr(f"count({strict}) AS n_covered"),
+            rmse(F.expr(f"{quoted(target)} - ({lenient if fallback else strict})")).alias("rmse"),
+        )
+    )
+    numbered = ((position, *label) for position, label in zip(range(len(models)), labels, strict=True))
+    named = small_table(rows.sparkSession, numbered, f"_model int, {label_schema}").coalesce(1)
+    return named.join(F.broadcast(errors), "_model", "left").drop("_model").fillna(0, ["n_rows", "n_covered"])

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import quoted
-from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fit, fresh_column
+from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fit, fresh_column, key_columns
 from effectframe.operators.joins import Lookup
 from effectframe.storage.scratch import Sized, scratch_scope, write_measured
 from effectframe.storage.tables import Commit, Table, VersionedFolder
@@ -78,8 +78,7 @@ class RefreshableModel:
         """Take in a load. Repeating a ``load_id`` changes nothing, or finishes the work if it was stopped."""
         if self.versions.has(load_id):
             return
-        keys = dict.fromkeys(quoted(effect.key) for effect in self.effects)
-        cells = rows.where(is_finite(self.target)).groupBy(*keys)
+        cells = rows.where(is_finite(self.target)).groupBy(*map(quoted, key_columns(self.effects)))
         self.cells.append(cells.agg(F.count("*").alias("_n"), F.avg(quoted(self.target)).alias("_mean")), load_id)
         with scratch_scope():
             self.versions.save(fit(self.cells.read(), "_mean", self.effects, count_column="_n"), load_id)

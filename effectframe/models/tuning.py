@@ -30,11 +30,11 @@ from effectframe.models.additive import (
     attach,
     fit,
     fit_many,
+    key_columns,
+    sums_per_effect,
     with_penalties,
 )
-from effectframe.models.evaluation import score_models
-from effectframe.operators.coverage import flag_covered
-from effectframe.operators.grouping import KEY_INDEX, aggregate_by_each
+from effectframe.models.evaluation import covered_rows, score_models
 from effectframe.operators.splits import HoldOuts
 from effectframe.storage.scratch import small_table, stage
 
@@ -75,7 +75,7 @@ def sweep_hold_outs(
 ) -> DataFrame:
     """Each effect's error on its own, per hold-out and penalty: ``effect, rep, penalty, rmse, is_best``.
 
-    Fit rows and held-out rows of a key value meet in the same aggregation, so all curves together take no join.
+    Fit rows and held-out rows of a key value meet in the same aggregation, so no row is joined to anything.
     """
     value = f"CAST({quoted(target)} AS DOUBLE)"
     held = [f"getbit(held_in, {index}) = 1" for index in range(hold_outs.n_draws)]
@@ -87,25 +87,23 @@ def sweep_hold_outs(
         )
     ).first()
 
-    per_draw = [
-        f"struct({rep} AS rep, {double(side.mu)} AS mu, count_if({is_held}) AS n_held,"
-        f" sum(if({is_held}, {value}, 0)) AS held_total)"
-        for rep, (is_held, side) in enumerate(zip(held, sides), start=1)
-    ]
-    aggregates = ["count(*) AS n_all", f"sum({value}) AS total", f"array({', '.join(per_draw)}) AS draws"]
+    sums, draws = {"n_all": "count(*)", "total": f"sum({value})"}, []
+    for rep, (is_held, side) in enumerate(zip(held, sides), start=1):
+        sums.update({f"n_held{rep}": f"count_if({is_held})", f"held_total{rep}": f"sum(if({is_held}, {value}, 0))"})
+        draws.append(f"struct({rep}, {double(side.mu)}, n_held{rep} AS n_held, held_total{rep} AS held_total)")
     terms = (
-        aggregate_by_each(hold_outs.rows, [effect.key for effect in effects], *map(F.expr, aggregates))
-        .selectExpr(KEY_INDEX, "n_all", "total", "inline(draws)")
+        sums_per_effect(hold_outs.rows, effects, sums)
+        .selectExpr("effect", "n_all", "total", f"inline(array({', '.join(draws)})) AS (rep, mu, n_held, held_total)")
         .where("n_held > 0")
         .selectExpr(
-            KEY_INDEX,
+            "effect",
             "rep",
             "n_held",
             "n_all - n_held AS n",
             "total - held_total - (n_all - n_held) * mu AS s",
             "held_total - n_held * mu AS sum_e",
         )
-        .groupBy(KEY_INDEX, "rep", "n")
+        .groupBy("effect", "rep", "n")
         .agg(F.lit(0), F.lit(0.0), F.expr("sum(sum_e * s)"), F.expr("sum(n_held * s * s)"))
     )
 
@@ -116,14 +114,13 @@ def sweep_hold_outs(
     baselines = small_table(
         hold_outs.rows.sparkSession,
         [
-            (index, rep, 1, side.n_held, error_of_mean(side), 0.0, 0.0)
-            for index in range(len(effects))
+            (effect.name, rep, 1, side.n_held, error_of_mean(side), 0.0, 0.0)
+            for effect in effects
             for rep, side in enumerate(sides, start=1)
         ],
-        f"{KEY_INDEX} int, rep int, {_TERMS_SCHEMA}",
+        f"effect string, rep int, {_TERMS_SCHEMA}",
     )
-    named = baselines.union(terms).withColumn("effect", F.get(F.lit([effect.name for effect in effects]), KEY_INDEX))
-    return _curves(named, ["effect", "rep"], F.expr(_grid_sql(grid)))
+    return _curves(baselines.union(terms), ["effect", "rep"], F.expr(_grid_sql(grid)))
 
 
 def winners(curves: DataFrame) -> DataFrame:
@@ -178,8 +175,7 @@ def tune_in_sequence(
     """
     penalties = F.expr(_grid_sql(grid))
     training = training.where(is_finite(target))
-    keys = [effect.key for effect in effects]
-    covered = stage(flag_covered(held_back.select(*map(quoted, [*keys, target])), training, keys).where("covered"))
+    covered = stage(covered_rows(held_back.select(*map(quoted, [*key_columns(effects), target])), training, effects))
     model, points = EffectsModel(None, 0, ()), []
     for effect in effects:
         model = fit(training, target, [*model.effects, effect])
@@ -187,17 +183,19 @@ def tune_in_sequence(
         best = next((point.penalty for point in curve if point.is_best), 0.0)
         model = replace(model, effects=(*model.effects[:-1], replace(model.effects[-1], penalty=best)))
         points += curve
-    return model, small_table(training.sparkSession, points, "effect string, penalty double, rmse double, is_best boolean")
+    schema = "effect string, penalty double, rmse double, is_best boolean"
+    return model, small_table(training.sparkSession, points, schema)
 
 
 def search_joint_grid(
     training: DataFrame, held_back: DataFrame, target: str, effects: Sequence[Effect], grid: Sequence[float]
 ) -> DataFrame:
-    """The error on covered rows for every combination of penalties: ``{name}_penalty`` per effect, ``rmse, is_best``."""
+    """The error on covered rows for each combination of penalties: ``{name}_penalty`` columns, ``rmse, is_best``."""
     combinations = list(itertools.product(map(float, grid), repeat=len(effects)))
     models = fit_many(training, target, [Design(with_penalties(effects, penalties)) for penalties in combinations])
-    labels = {f"{effect.name}_penalty": column for effect, column in zip(effects, zip(*combinations))}
-    return mark_best(score_models(held_back, target, models, labels).select(*labels, "rmse"), [], list(labels))
+    names = [quoted(f"{effect.name}_penalty") for effect in effects]
+    errors = score_models(held_back, target, models, combinations, ", ".join(f"{name} double" for name in names))
+    return mark_best(errors.select(*names, "rmse"), [], names)
 
 
 def refine_each_penalty(

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import double, quoted
-from effectframe.models.additive import Effect
-from effectframe.operators.grouping import KEY_INDEX, aggregate_by_each
+from effectframe.models.additive import Effect, sums_per_effect
 from effectframe.shipping import ship_with_tasks
 from effectframe.storage.scratch import small_table
 
@@ -30,14 +29,13 @@ _SCHEMA = "effect string, n_keys long, noise_var double, effect_var double, pena
 def estimate_penalties(
     rows: DataFrame, target: str, effects: Sequence[Effect], n_iterations: int = DEFAULT_ITERATIONS
 ) -> DataFrame:
-    """``effect, n_keys, noise_var, effect_var, penalty`` for each effect on its own; nulls if the target is constant."""
+    """``effect, n_keys, noise_var, effect_var, penalty`` for each effect on its own; nulls for a constant target."""
     rows = rows.where(is_finite(target))
     value = f"double({quoted(target)})"
     overall = ["count(*)", f"avg({value})", f"var_pop({value})", f"min({value}) < max({value})"]
     n_rows, mu, variance, varies = rows.selectExpr(*overall).first()
-    names = [effect.name for effect in effects]
     if not n_rows:
-        return small_table(rows.sparkSession, [(name, 0, None, None, None) for name in names], _SCHEMA)
+        return small_table(rows.sparkSession, [(effect.name, 0, None, None, None) for effect in effects], _SCHEMA)
 
     def iterate(key: tuple[pa.Scalar], by_count: pa.Table) -> pa.Table:
         n, n_keys, sum_ss = (by_count[name].to_numpy() for name in ("n", "n_keys", "sum_ss"))
@@ -48,13 +46,9 @@ def estimate_penalties(
             effect_var = expected_squares.sum() / n_keys.sum()
             noise_var = max(variance + (n * expected_squares - 2 * sum_ss / divisor).sum() / n_rows, 0.0)
         estimates = (noise_var, effect_var, noise_var / effect_var) if varies else (None,) * 3
-        columns = [[names[key[0].as_py()]], [n_keys.sum()], *(pa.array([each], pa.float64()) for each in estimates)]
+        columns = [[key[0].as_py()], [n_keys.sum()], *(pa.array([each], pa.float64()) for each in estimates)]
         return pa.table(columns, names=["effect", "n_keys", "noise_var", "effect_var", "penalty"])
 
-    sums = [F.count("*").alias("n"), F.expr(f"sum({value} - {double(mu)}) AS s")]
-    by_count = (
-        aggregate_by_each(rows, [effect.key for effect in effects], *sums)
-        .groupBy(KEY_INDEX, "n")
-        .agg(F.count("*").alias("n_keys"), F.expr("sum(s * s) AS sum_ss"))
-    )
-    return by_count.groupBy(KEY_INDEX).applyInArrow(iterate, _SCHEMA)
+    per_key = sums_per_effect(rows, effects, {"n": "count(*)", "s": f"sum({value} - {double(mu)})"})
+    by_count = per_key.groupBy("effect", "n").agg(F.count("*").alias("n_keys"), F.expr("sum(s * s) AS sum_ss"))
+    return by_count.groupBy("effect").applyInArrow(iterate, _SCHEMA)

@@ -31,7 +31,8 @@ def resampled_means(
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``resample, n, mean`` for the non-null values; resample 0 is the table itself. No rows if there are no values."""
-    numbered = number_rows(rows.select(id_column, F.col(value).cast("double").alias("value")).dropna(), [id_column], "row")
+    present = rows.select(id_column, F.col(value).cast("double").alias("value")).dropna()
+    numbered = number_rows(present, [id_column], "row")
     n = numbered.n_rows
 
     def resample(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:

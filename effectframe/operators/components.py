@@ -40,7 +40,7 @@ def bipartite_components(links: DataFrame, left: str, right: str) -> DataFrame:
     roots = Lookup(("node",), connected_roots(edges.selectExpr("node AS a", "anchor AS b")))
 
     degrees = edges.groupBy("node").agg(F.sum("count").alias("degree"))
-    nodes = stage(lookup(degrees, roots).withColumn("root", F.coalesce("root", "node")))
+    nodes = stage(lookup(degrees, roots, unique_by=("node",)).withColumn("root", F.coalesce("root", "node")))
     summaries = nodes.frame.groupBy("root").agg(F.min("node").alias("component"), F.sum("degree").alias("n_links"))
     labelled = stage(lookup(nodes.frame, Lookup(("root",), stage(summaries))).select("node", "component", "n_links"))
     members = lookup(anchors.frame.withColumnRenamed("anchor", "node"), Lookup(("node",), labelled))

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.sql_text import quoted
-from effectframe.operators.grouping import aggregate_by_each, stage_lookups
+from effectframe.operators.grouping import lookup_per_key
 from effectframe.operators.joins import Lookup, broadcast_limit, lookup, null_safe_join
 from effectframe.storage.scratch import measure, stage
 
 
 def flag_covered(rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: str = "covered") -> DataFrame:
     """Add ``flag``: whether each of the row's keys occurs in ``known``. The combination itself may be new."""
-    values = aggregate_by_each(known, keys).withColumn("_seen", F.lit(True))
-    seen = [f"_seen_{index}" for index in range(len(keys))]
-    checked = lookup(rows, *stage_lookups(values, keys, "_seen"))
+    seen = lookup_per_key(known, keys, F.lit(True), "_seen")
+    checked = lookup(rows, *seen.values(), reused=True)
     return checked.withColumn(flag, F.expr(" AND ".join(f"{name} IS NOT NULL" for name in seen))).drop(*seen)
 
 
@@ -33,7 +32,7 @@ def flag_known(rows: DataFrame, known: DataFrame, columns: Sequence[str], flag:
     else:
         # With copies merged on both sides, no key of this join is hot.
         shared = null_safe_join(records.distinct(), wanted.distinct(), columns, "left_semi")
-    checked = lookup(rows, Lookup(tuple(columns), stage(shared.withColumn(flag, F.lit(True)))))
+    checked = lookup(rows, Lookup(tuple(columns), stage(shared.withColumn(flag, F.lit(True)))), reused=True)
     return checked.withColumn(flag, F.isnotnull(flag))
 
 

@@ -16,7 +16,7 @@ def flag_repeats(rows: DataFrame, columns: Sequence[str], id_column: str, flag:
     """Add ``flag``: whether a row with a smaller id is equal in all ``columns``."""
     records = rows.groupBy(*columns).agg(F.min(id_column).alias("_first_id"), F.count("*").alias("_copies"))
     repeated = stage(records.where("_copies > 1").drop("_copies"))
-    checked = lookup(rows, Lookup(tuple(columns), repeated))
+    checked = lookup(rows, Lookup(tuple(columns), repeated), reused=True)
     return checked.withColumn(flag, (F.col(id_column) > F.col("_first_id")).eqNullSafe(True)).drop("_first_id")
 
 

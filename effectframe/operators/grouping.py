@@ -1,8 +1,9 @@
-"""Aggregation by several keys, each on its own, in one scan and one shuffle."""
+"""Aggregation by several keys, each on its own. Tasks combine their rows first, so frequent keys do no harm."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +12,28 @@ from effectframe.functions.sql_text import quoted
 from effectframe.operators.joins import Lookup
 from effectframe.storage.scratch import Sized, row_bytes_sql, stage
 
-KEY_INDEX = "key_index"
 
+def lookup_per_key(
+    rows: DataFrame, keys: Sequence[str], aggregate: Column, name: str, having: str = "true"
+) -> dict[str, Lookup]:
+    """For each key, a table of ``aggregate`` per key value, under the name of the column that it adds.
 
-def aggregate_by_each(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key and key value. ``key_index`` says which key a row is about; the other key columns are null."""
-    names = [quoted(key) for key in keys]
-    cases = " ".join(f"WHEN grouping({name}) = 0 THEN {index}" for index, name in enumerate(names))
-    grouped = rows.groupingSets([[name] for name in names], *names)
-    return grouped.agg(F.expr(f"CASE {cases} END AS {KEY_INDEX}"), *aggregates)
-
-
-def key_as_text(keys: Sequence[str]) -> Column:
-    """The key value of a row of ``aggregate_by_each``, as a string."""
-    return F.coalesce(*(F.col(quoted(key)).cast("string") for key in keys))
-
-
-def stage_lookups(per_key: DataFrame, keys: Sequence[str], value: str) -> list[Lookup]:
-    """Stage the result of ``aggregate_by_each`` once, as one lookup per key. The i-th adds the column ``{value}_{i}``."""
-    row_bytes = row_bytes_sql(per_key.schema)
+    All tables are staged in one job. The condition ``having`` refers to the aggregate as ``name``.
+    """
+    parts = [
+        rows.groupBy(quoted(key)).agg(aggregate.alias(name), F.lit(index).alias("_part"))
+        for index, key in enumerate(keys)
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).where(having)
     totals = {}
-    for index in range(len(keys)):
-        totals[f"n_rows_{index}"] = f"count_if({KEY_INDEX} = {index})"
-        totals[f"n_bytes_{index}"] = f"coalesce(sum(if({KEY_INDEX} = {index}, {row_bytes}, 0)), 0)"
-    staged = stage(per_key, totals)
-    lookups = []
+    for index, part in enumerate(parts):
+        totals[f"n_rows_{index}"] = f"count_if(_part = {index})"
+        totals[f"n_bytes_{index}"] = f"coalesce(sum(if(_part = {index}, {row_bytes_sql(part.schema)}, 0)), 0)"
+    staged = stage(together, totals)
+
+    lookups = {}
     for index, key in enumerate(keys):
-        part = staged.frame.where(f"{KEY_INDEX} = {index}").selectExpr(quoted(key), f"{value} AS {value}_{index}")
-        lookups.append(Lookup((key,), Sized(part, staged.totals[f"n_rows_{index}"], staged.totals[f"n_bytes_{index}"])))
+        table = staged.frame.where(f"_part = {index}").selectExpr(quoted(key), f"{name} AS {name}_{index}")
+        size = staged.totals[f"n_rows_{index}"], staged.totals[f"n_bytes_{index}"]
+        lookups[f"{name}_{index}"] = Lookup((key,), Sized(table, *size))
     return lookups

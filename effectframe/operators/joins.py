@@ -5,35 +5,64 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from effectframe.functions.sql_text import quoted
-from effectframe.storage.scratch import Sized, small_table, stage
+from effectframe.storage.scratch import ROW_BYTES, Sized, small_table, stage
 
+# Unless this setting says otherwise, a broadcast table may take 1/32 of the smallest heap, up to 256 MiB.
 BROADCAST_SETTING = "spark.effectframe.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+HEAP_SHARE = 1 / 32
+MAX_BROADCAST_BYTES = 256 << 20
 
 # Hot keys are spotted in a sample. It steers only where rows are sent, never which rows come out.
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 10_000
 
+# A table with this many times more rows than are looked up in it is thinned out before it is shuffled.
+THINNING_RATIO = 20
+
+Keys = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A measured table and the columns it is looked up by. Its other columns are added to the matching rows."""
 
-    keys: tuple[str, ...]
+    keys: Keys
     table: Sized
 
 
+@dataclass(frozen=True)
+class _KeyProfile:
+    """What a sample says about some rows: about how many they are, and over how many salts to deal each hot key."""
+
+    n_rows: float
+    salts_by_hash: dict[int, int]
+
+
+# Iterative fits join the same rows again and again, and need to sample them only once.
+_profiles: WeakKeyDictionary[DataFrame, dict[Keys, _KeyProfile]] = WeakKeyDictionary()
+
+
+@cache
+def _smallest_heap(context: SparkContext) -> int:
+    heaps = ["spark.driver.memory"] + ([] if context._jsc.isLocal() else ["spark.executor.memory"])
+    return min(context._jsc.getConf().getSizeAsBytes(heap, "1g") for heap in heaps)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size that may be broadcast; negative if the session has switched broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    chosen = spark.conf.get(BROADCAST_SETTING, None)
+    return int(chosen or min(_smallest_heap(spark.sparkContext) * HEAP_SHARE, MAX_BROADCAST_BYTES))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -41,7 +70,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
     pairs = [(quoted(key), other) for key, other in renamed.items()]
     if len(keys) == 1 and isinstance(right.schema[keys[0]].dataType, T.IntegralType):
-        # `<=>` would add a second join key for the null flag, and so rule out Spark's faster hash table for one integer.
+        # `<=>` adds a second join key for the null flag, which rules out Spark's faster hash table for one integer.
         ((ours, theirs),) = pairs
         condition = f"coalesce({ours}, 0) = coalesce({theirs}, 0) AND int({ours} IS NULL) + int({theirs} IS NULL) != 1"
     else:
@@ -49,67 +78,102 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, *lookups: Lookup, only: Column | None = None, reused: bool = False) -> DataFrame:
+def matching(table: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose keys are among the distinct ones of ``wanted``. If those fit, nothing is shuffled."""
+    values = wanted.frame.select(*map(quoted, keys))
+    fits = wanted.n_bytes <= broadcast_limit(table.sparkSession)
+    return null_safe_join(table, F.broadcast(values) if fits else values, keys, "left_semi")
+
+
+def lookup(
+    rows: DataFrame, *lookups: Lookup, only: Column | None = None, reused: bool = False, unique_by: Keys = ()
+) -> DataFrame:
     """Left-join ``rows`` to each table, without ever sending all rows of a frequent key to one task.
 
-    A table whose measured size is within ``broadcast_limit`` is broadcast. A larger one is joined by a shuffle in which
-    the hot keys of ``rows`` are salted.
+    A table whose measured size is within ``broadcast_limit`` is broadcast. Larger ones are joined by one shuffle per
+    key, in which the hot values of that key are salted. A table may be keyed by a column that another one adds.
 
     :param only: the rows that need the values. The others skip any shuffle, and their added columns may be null.
     :param reused: say so if the result will be read more than once; a shuffled result is then staged.
+    :param unique_by: keys in which ``rows`` are known to be distinct, so that none of their values can be hot.
     """
+    if not lookups:
+        return rows
     limit = broadcast_limit(rows.sparkSession)
-    large = [each for each in lookups if each.table.n_bytes > limit]
+    distinct = list(dict.fromkeys(lookups))
+    now = [each for each in distinct if set(each.keys) <= set(rows.columns)] or distinct
+    later = [each for each in distinct if each not in now]
+
+    large = [each for each in now if each.table.n_bytes > limit]
     if large:
         if only is None:
-            rows = _shuffle_joins(rows, large)
+            rows = _shuffle_joins(rows, large, unique_by)
         else:
             needed = only.eqNullSafe(True)
-            rows = _shuffle_joins(rows.where(needed), large).unionByName(rows.where(~needed), allowMissingColumns=True)
-        if reused:
+            joined = _shuffle_joins(rows.where(needed), large, unique_by)
+            rows = joined.unionByName(rows.where(~needed), allowMissingColumns=True)
+        if reused or any(each.table.n_bytes > limit for each in later):
             rows = stage(rows).frame
-    for each in lookups:
+    for each in now:
         if each not in large:
             rows = null_safe_join(rows, F.broadcast(each.table.frame), each.keys, "left")
-    return rows
-
-
-def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    hashes = [_key_hash(each.keys, rows.schema) for each in lookups]
-    # A retried task must salt its rows as before, so the salt uses nothing random and nothing that depends on row order.
-    # The partition number spreads rows that are exact copies of each other.
-    integers = [quoted(column.name) for column in rows.schema if isinstance(column.dataType, T.IntegralType)]
-    spread = F.xxhash64(F.spark_partition_id(), *integers)
-    for each, key_hash, salts in zip(lookups, hashes, _salts_of_hot_keys(rows, hashes)):
-        if not salts:
-            rows = null_safe_join(rows, each.table.frame, each.keys, "left")
-            continue
+    return lookup(rows, *later, only=only, reused=reused, unique_by=unique_by)
+
+
+def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys) -> DataFrame:
+    key_sets = list(dict.fromkeys(each.keys for each in lookups))
+    profiles = _profiles.setdefault(rows, {})
+    if unknown := [keys for keys in key_sets if keys not in profiles and keys != unique_by]:
+        profiles.update(_sample_keys(rows, unknown))
+
+    joined, limit = rows, broadcast_limit(rows.sparkSession)
+    for keys in key_sets:
+        profile = profiles.get(keys, _KeyProfile(math.inf, {}))
+        tables = [each.table for each in lookups if each.keys == keys]
+        frames = [table.frame for table in tables]
+        if profile.n_rows * ROW_BYTES < limit and all(profile.n_rows * THINNING_RATIO < t.n_rows for t in tables):
+            wanted = stage(rows.select(*map(quoted, keys)).distinct())
+            frames = [matching(frame, wanted, keys) for frame in frames]
+        joined = _salted_joins(joined, frames, keys, profile.salts_by_hash)
+    return joined
+
+
+def _salted_joins(rows: DataFrame, tables: Sequence[DataFrame], keys: Keys, salts: dict[int, int]) -> DataFrame:
+    """Deal the rows of each hot key out over its number of ``salts``, and repeat its table rows for each of them."""
+    if salts:
         hot = F.broadcast(small_table(rows.sparkSession, salts.items(), "_hot_key long, _n_salts long"))
-        is_hot = key_hash == F.col("_hot_key")
-        n_salts = F.coalesce("_n_salts", F.lit(1))
-        left = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(spread, n_salts))
-        right = each.table.frame.join(hot, is_hot, "left")
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        joined = null_safe_join(left.drop(*hot.columns), right.drop(*hot.columns), [*each.keys, "_salt"], "left")
-        rows = joined.drop("_salt")
-    return rows
+        is_hot, n_salts = _key_hash(keys, rows.schema) == F.col("_hot_key"), F.coalesce("_n_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(hot, is_hot, "left").withColumn("_salt", salt).drop(*hot.columns)
+
+        # A retried task must salt its rows as before, so the salt uses nothing random and nothing that depends on the
+        # order of the rows. The partition number spreads rows that are exact copies of each other.
+        integers = [quoted(column.name) for column in rows.schema if isinstance(column.dataType, T.IntegralType)]
+        rows = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *integers), n_salts))
+        tables = [salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1))) for table in tables]
+        keys = (*keys, "_salt")
+    for table in tables:
+        rows = null_safe_join(rows, table, keys, "left")
+    return rows.drop("_salt")
 
 
-def _key_hash(keys: Sequence[str], schema: T.StructType) -> Column:
+def _key_hash(keys: Keys, schema: T.StructType) -> Column:
     """A hash of the keys that agrees between two tables even if one stores them in a wider type."""
     return F.xxhash64(*(F.col(quoted(key)).try_cast(schema[key].dataType) for key in keys))
 
 
-def _salts_of_hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[int, int]]:
-    """For each hash, the values that would fill over a quarter of a shuffle partition, and how many ways to split them."""
+def _sample_keys(rows: DataFrame, key_sets: Sequence[Keys]) -> dict[Keys, _KeyProfile]:
+    """A key value counts as hot if it would fill more than a quarter of a shuffle partition."""
+    hashes = F.array(*(_key_hash(keys, rows.schema) for keys in key_sets))
+    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.posexplode(hashes).alias("position", "key_hash"))
     sampled = Observation()
-    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.posexplode(F.array(*hashes)).alias("position", "key_hash"))
     counts = sample.groupBy("position", "key_hash").count().observe(sampled, F.sum("count").alias("total"))
     frequent = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     n_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_sampled = sampled.get["total"] / len(hashes) if frequent else 0
-    salts: list[dict[int, int]] = [{} for _ in hashes]
+    n_sampled = sampled.get["total"] / len(key_sets) if frequent else 0
+    salts: dict[Keys, dict[int, int]] = {keys: {} for keys in key_sets}
     for position, key_hash, count in frequent:
         if count * n_slices > n_sampled:
-            salts[position][key_hash] = math.ceil(count * n_slices / n_sampled)
-    return salts
+            salts[key_sets[position]][key_hash] = math.ceil(count * n_slices / n_sampled)
+    return {keys: _KeyProfile(n_sampled / HOT_KEY_SAMPLE, salts[keys]) for keys in key_sets}

@@ -21,8 +21,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    Spark turns the filter on the row number into a per-task limit before the shuffle, so a hot group sends at most ``k``
-    rows from each task.
+    Spark turns the filter on the row number into a per-task limit before the shuffle, so a hot group sends at most
+    ``k`` rows from each task.
     """
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return numbered.where(F.col(place) <= k)

@@ -4,6 +4,9 @@ Rows fall into the quartile bands of a target. Within a band, a draw orders them
 order is the same on every run, in any file layout and in any other tool. To take the first k rows it is enough to know
 the k-th hash. Hashes are uniform, so that one lies in a narrow window around k/n: one scan counts the rows before the
 window and orders only the few inside it (about 4 * sqrt(n) for a tenth). After that, membership is a plain expression.
+
+The first three digits of a row's hash, its *lead*, settle nearly every comparison. A caller that reads the sample many
+times can stage the rows with their leads, and so hash each row only once.
 """
 
 from __future__ import annotations
@@ -12,13 +15,12 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
-from effectframe.functions.sql_text import double, quoted
+from effectframe.functions.sql_text import double, quoted, text
 from effectframe.operators.quantiles import exact_quantiles
 from effectframe.storage.scratch import small_table
 
@@ -30,6 +32,7 @@ QUARTILES = tuple(Fraction(quarter, 4) for quarter in range(5))
 # Half the width of the search window, in standard deviations. A miss (2 in a billion) only costs a wider search.
 WINDOW_DEVIATIONS = 6.0
 _HASH_VALUES = 16**32
+_LEAD_DIGITS = 3
 
 Quota = Callable[[int], int]
 """How many of a stratum's n rows to take."""
@@ -60,88 +63,115 @@ class Strata:
         return cls(target, tuple(end.value for end in ends), sizes)
 
     @property
-    def number(self) -> Column:
+    def number_sql(self) -> str:
         """A row's stratum, from 0."""
         passed = [f"int({quoted(self.target)} > {double(end)})" for end in self.upper_ends[:-1]]
-        return F.expr(" + ".join(passed) or "int(0)")
+        return f"({' + '.join(passed) or 0})"
+
+
+@dataclass(frozen=True)
+class RandomOrder:
+    """One seeded order of the rows. Their ids must be distinct and not null."""
+
+    id_column: str
+    seed: int
+    label: str
+
+    @property
+    def prefix(self) -> str:
+        return f"{self.seed}:{self.label}:"
+
+    @property
+    def lead(self) -> str:
+        """The name of the column that ``with_leads`` adds for this order."""
+        return f"_lead_{self.prefix.encode().hex()}"
 
+    @property
+    def digest_sql(self) -> str:
+        return f"md5(concat({text(self.prefix)}, string({quoted(self.id_column)})))"
+
+
+def with_leads(rows: DataFrame, orders: Sequence[RandomOrder]) -> DataFrame:
+    leads = [f"int(conv(left({order.digest_sql}, {_LEAD_DIGITS}), 16, 10)) AS {order.lead}" for order in orders]
+    return rows.selectExpr("*", *leads)
 
-def draw(
-    rows: DataFrame, strata: Strata, id_column: str, labels: Sequence[str], quotas: Sequence[Quota], seed: int
-) -> list[Column]:
-    """For each label, an expression that counts the quotas a row falls outside of in that label's random order.
+
+def draw(rows: DataFrame, strata: Strata, orders: Sequence[RandomOrder], quotas: Sequence[Quota]) -> list[str]:
+    """For each order, a SQL expression that counts the quotas that a row falls outside of.
 
     With one quota, 0 means that the row is picked. With rising quotas the count numbers the slices between them.
-    ``rows`` have a finite target and distinct ids. All labels and quotas share one scan.
+    ``rows`` have a finite target and their leads. All orders, which share an id column, and all quotas take one scan.
     """
     if not strata.sizes:
-        return [F.lit(0) for _ in labels]
-    prefixes = [f"{seed}:{label}" for label in labels]
+        return ["0" for _ in orders]
     ranks = {(stratum, quota(n)) for stratum, n in enumerate(strata.sizes) for quota in quotas if quota(n) > 0}
-    cuts = _rows_at_ranks(rows, strata, id_column, prefixes, ranks)
-    row_id, id_type, stratum_number = F.col(quoted(id_column)), rows.schema[id_column].dataType, strata.number
-
-    def position(digest: Column, identifier: Column) -> Column:
-        return F.struct(digest.alias("digest"), identifier.alias("id"))
+    cuts = _hashes_at_ranks(rows, strata, orders, ranks)
 
-    def last_taken(prefix: str, quota: Quota) -> Column:
+    def is_outside(order: RandomOrder, quota: Quota) -> str:
         # The empty string sorts before every hash, so a quota of zero takes nothing.
-        found = [cuts.get((prefix, stratum, quota(n)), ("", None)) for stratum, n in enumerate(strata.sizes)]
-        by_stratum = F.array(*(position(F.lit(digest), F.lit(value).cast(id_type)) for digest, value in found))
-        return F.get(by_stratum, stratum_number)
+        last_taken = [cuts.get((order.prefix, stratum, quota(n)), "") for stratum, n in enumerate(strata.sizes)]
+        leads = [_lead_of(digest) for digest, n in zip(last_taken, strata.sizes) if n]
+        in_full = f"{order.digest_sql} > array({', '.join(map(text, last_taken))})[{strata.number_sql}]"
+        return f"int({order.lead} > {max(leads)} OR {order.lead} >= {min(leads)} AND {in_full})"
 
-    outcomes = []
-    for prefix in prefixes:
-        own = position(_digest(F.lit(prefix), row_id), row_id)
-        outcomes.append(sum(((own > last_taken(prefix, quota)).cast("int") for quota in quotas), F.lit(0)))
-    return outcomes
+    return [f"({' + '.join(is_outside(order, quota) for quota in quotas)})" for order in orders]
 
 
-def _digest(prefix: Column, row_id: Column) -> Column:
-    return F.md5(F.concat_ws(":", prefix, row_id.cast("string")))
+def _lead_of(digest: str) -> int:
+    return int(digest[:_LEAD_DIGITS] or "0", 16)
 
 
-def _window(rank: int, n: int, deviations: float) -> tuple[str, str]:
-    """The range of hashes, end excluded, in which the ``rank``-th smallest of ``n`` is expected."""
+def _window(rank: int, n: int, deviations: float) -> tuple[str, str, int, int]:
+    """The lowest and highest hash between which the ``rank``-th smallest of ``n`` is expected, and their leads."""
     centre = rank / (n + 1)
     margin = deviations * (math.sqrt(centre * (1 - centre) / n) + 1 / n)
-    start, end = (int(share * _HASH_VALUES) for share in (max(centre - margin, 0), centre + margin))
-    return f"{start:032x}", f"{end:032x}" if end < _HASH_VALUES else "g"
+    ends = [f"{min(max(int((centre + each) * _HASH_VALUES), 0), _HASH_VALUES - 1):032x}" for each in (-margin, margin)]
+    return *ends, *map(_lead_of, ends)
 
 
-def _rows_at_ranks(
-    rows: DataFrame, strata: Strata, id_column: str, prefixes: Sequence[str], ranks: set[tuple[int, int]]
-) -> dict[tuple[str, int, int], tuple[str, Any]]:
-    """The hash and id of the row at each (stratum, rank) in each prefix's order. Ranks count from 1."""
-    hashed = rows.select(
-        F.col(quoted(id_column)).alias("id"), strata.number.alias("stratum"), F.explode(F.lit(prefixes)).alias("prefix")
-    ).withColumn("digest", _digest(F.col("prefix"), F.col("id")))
+def _hashes_at_ranks(
+    rows: DataFrame, strata: Strata, orders: Sequence[RandomOrder], ranks: set[tuple[int, int]]
+) -> dict[tuple[str, int, int], str]:
+    """The hash at each (stratum, rank) of each order, by the order's prefix. Ranks count from 1."""
+    leads = ", ".join(f"struct({text(order.prefix)} AS prefix, {order.lead} AS lead)" for order in orders)
+    row_id = quoted(orders[0].id_column)
+    entries = rows.selectExpr(f"{row_id} AS id", f"{strata.number_sql} AS stratum", f"inline(array({leads}))")
     search = ["prefix", "stratum", "rank"]
-    found: dict[tuple[str, int, int], tuple[str, Any]] = {}
+    found: dict[tuple[str, int, int], str] = {}
     deviations = WINDOW_DEVIATIONS
     while ranks:
         windows = small_table(
             rows.sparkSession,
             [(stratum, rank, *_window(rank, strata.sizes[stratum], deviations)) for stratum, rank in sorted(ranks)],
-            "stratum int, rank long, window_start string, window_end string",
+            "stratum int, rank long, lowest string, highest string, lowest_lead int, highest_lead int",
         )
         # All rows before a window collapse into one count under a null hash, which sorts first.
         counted = (
-            hashed.join(F.broadcast(windows), "stratum")
-            .where("digest < window_end")
-            .groupBy(*search, *(F.expr(f"if(digest >= window_start, {c}, NULL) AS {c}") for c in ("digest", "id")))
+            entries.join(F.broadcast(windows), "stratum")
+            .where("lead <= highest_lead")
+            .withColumn("digest", F.expr("if(lead < lowest_lead, '', md5(concat(prefix, string(id))))"))
+            .where("digest <= highest")
+            .groupBy(*search, F.expr("if(digest >= lowest, digest, NULL) AS digest"))
             .count()
-            .withColumn("reached", F.sum("count").over(Window.partitionBy(*search).orderBy("digest", "id")))
+            .withColumn("reached", F.sum("count").over(Window.partitionBy(*search).orderBy("digest")))
         )
         hits = counted.where("digest IS NOT NULL AND reached - count < rank AND rank <= reached")
-        found.update({(hit.prefix, hit.stratum, hit.rank): (hit.digest, hit.id) for hit in hits.collect()})
-        ranks = {each for each in ranks if any((prefix, *each) not in found for prefix in prefixes)}
+        found.update({(hit.prefix, hit.stratum, hit.rank): hit.digest for hit in hits.collect()})
+        ranks = {each for each in ranks if any((order.prefix, *each) not in found for order in orders)}
         if ranks and deviations >= max(strata.sizes):
-            raise RuntimeError("The table changed while it was being sampled.")
+            raise ValueError(f"Some {orders[0].id_column} is null, or the table changed while it was being sampled.")
         deviations *= 4
     return found
 
 
+def _slice(rows: DataFrame, target: str, order: RandomOrder, quotas: Sequence[Quota]) -> DataFrame:
+    """The rows with a finite target, plus ``_stratum`` and, as ``_slice``, the outcome of a single ``draw``."""
+    rows = with_leads(rows.where(is_finite(target)), [order])
+    strata = Strata.of(rows, target)
+    (outside,) = draw(rows, strata, [order], quotas)
+    return rows.selectExpr("*", f"{strata.number_sql} AS _stratum", f"{outside} AS _slice")
+
+
 def stratified_sample(
     rows: DataFrame,
     target: str,
@@ -150,11 +180,9 @@ def stratified_sample(
     seed: int = DEFAULT_SEED,
     label: str = "sample",
 ) -> DataFrame:
-    """The rows with a finite target, plus ``stratum`` and ``picked``, true for ``ceil(n * fraction)`` of each stratum."""
-    rows = rows.where(is_finite(target))
-    strata = Strata.of(rows, target)
-    (outside,) = draw(rows, strata, id_column, [label], [share_rounded_up(fraction)], seed)
-    return rows.withColumns({"stratum": strata.number, "picked": outside == 0})
+    """The rows with a finite target, plus ``stratum`` and ``picked``, true for ``ceil(n * fraction)`` per stratum."""
+    sliced = _slice(rows, target, RandomOrder(id_column, seed, label), [share_rounded_up(fraction)])
+    return sliced.selectExpr(*map(quoted, rows.columns), "_stratum AS stratum", "_slice = 0 AS picked")
 
 
 def assign_folds(
@@ -163,10 +191,9 @@ def assign_folds(
     """The rows with a finite target, plus ``fold``: the i-th of a stratum's n rows is in ``ceil(n_folds * i / n)``."""
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    rows = rows.where(is_finite(target))
     quotas = [lambda n, fold=fold: n * fold // n_folds for fold in range(1, n_folds)]
-    (outside,) = draw(rows, Strata.of(rows, target), id_column, [label], quotas, seed)
-    return rows.withColumn("fold", outside + 1)
+    sliced = _slice(rows, target, RandomOrder(id_column, seed, label), quotas)
+    return sliced.selectExpr(*map(quoted, rows.columns), "_slice + 1 AS fold")
 
 
 def nested_samples(
@@ -177,9 +204,8 @@ def nested_samples(
     seed: int = DEFAULT_SEED,
     label: str = "curve",
 ) -> DataFrame:
-    """The rows with a finite target, plus ``first_sample``: sample i of the rising ``fractions`` is ``first_sample <= i``."""
+    """The rows with a finite target, plus ``first_sample``: the position of the first of ``fractions`` to take them."""
     if list(fractions) != sorted(fractions):
         raise ValueError("Nested samples need rising fractions.")
-    rows = rows.where(is_finite(target))
-    (outside,) = draw(rows, Strata.of(rows, target), id_column, [label], [*map(share_rounded_up, fractions)], seed)
-    return rows.withColumn("first_sample", outside)
+    sliced = _slice(rows, target, RandomOrder(id_column, seed, label), [*map(share_rounded_up, fractions)])
+    return sliced.selectExpr(*map(quoted, rows.columns), "_slice AS first_sample")

@@ -29,25 +29,9 @@ def approx_distinct(column: str) -> Column:
 def approx_bands(rows: DataFrame, column: str, n_bands: int = 4) -> DataFrame:
     """``band, upper_break, n_rows``: near-equal bands of the finite values, numbered from 1, with their exact sizes."""
     values = rows.where(is_finite(column)).select(F.col(column).cast("double").alias("value"))
-    inner, highest = values.agg(approx_quantiles("value", [b / n_bands for b in range(1, n_bands)]), F.max("value")).first()
+    shares = [band / n_bands for band in range(1, n_bands)]
+    inner, highest = values.agg(approx_quantiles("value", shares), F.max("value")).first()
     breaks = [] if highest is None else [*inner, highest]
     up_to = values.agg(F.lit(0), *(F.count_if(F.col("value") <= each) for each in breaks)).first()
     bands = [(band, each, up_to[band] - up_to[band - 1]) for band, each in enumerate(breaks, start=1)]
     return small_table(rows.sparkSession, bands, "band int, upper_break double, n_rows long")
-
-
-def heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-    """``key, key_value, n`` for every non-null value that holds at least ``share`` of the rows.
-
-    A frequent-items sketch names at most ``2 / share`` candidates per key and misses none. A second scan counts only
-    those, so no key is ever shuffled.
-    """
-    sketch = rows.freqItems(list(keys), share / 2).first()
-    tagged = [F.struct(F.lit(None).cast("string").alias("key"), F.lit("").alias("key_value"))]
-    for key, candidates in zip(keys, sketch):
-        value = F.when(F.col(key).isin(candidates), F.col(key).cast("string"))
-        tagged.append(F.struct(F.lit(key).alias("key"), value.alias("key_value")))
-    counts = rows.select(F.inline(F.array(*tagged))).dropna(subset="key_value").groupBy("key", "key_value").count().collect()
-    n_rows = sum(count for key, _, count in counts if key is None)
-    heavy = [(key, value, count) for key, value, count in counts if key is not None and count / n_rows >= share]
-    return small_table(rows.sparkSession, heavy, "key string, key_value string, n long")

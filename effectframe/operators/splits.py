@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import quoted
-from effectframe.operators.grouping import aggregate_by_each, stage_lookups
+from effectframe.operators.grouping import lookup_per_key
 from effectframe.operators.joins import lookup
-from effectframe.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, Strata, draw, share_rounded_up
+from effectframe.operators.sampling import (
+    DEFAULT_FRACTION,
+    DEFAULT_SEED,
+    RandomOrder,
+    Strata,
+    draw,
+    share_rounded_up,
+    with_leads,
+)
 from effectframe.storage.scratch import stage
 
 # Penalties are tuned on five hold-outs.
@@ -37,6 +45,9 @@ class SplitRule:
     fraction: float = DEFAULT_FRACTION
     seed: int = DEFAULT_SEED
 
+    def orders(self, labels: Sequence[str]) -> list[RandomOrder]:
+        return [RandomOrder(self.id_column, self.seed, label) for label in labels]
+
 
 @dataclass(frozen=True)
 class HoldOuts:
@@ -55,32 +66,40 @@ class HoldOuts:
         return F.expr(f"getbit(held_in, {draw_index}) = 1")
 
 
-def hold_out(rows: DataFrame, rule: SplitRule, labels: Sequence[str]) -> HoldOuts:
-    """Draw one hold-out per label from the rows with a finite target. The number of scans is the same for any number."""
+def _hashed(rows: DataFrame, rule: SplitRule, labels: Sequence[str]) -> DataFrame:
+    """The rows with a finite target and the leads of these draws, staged unless they had the leads already."""
+    rows = rows.where(is_finite(rule.target))
+    missing = [order for order in rule.orders(labels) if order.lead not in rows.columns]
+    return stage(with_leads(rows, missing)).frame if missing else rows
+
+
+def hold_out(rows: DataFrame, rule: SplitRule, labels: Sequence[str], reused: bool = True) -> HoldOuts:
+    """Draw one hold-out per label from the rows with a finite target. The number of scans is the same for any number.
+
+    :param reused: whether the result will be read more than once.
+    """
     if not 1 <= len(set(labels)) == len(labels) <= MAX_DRAWS:
         raise ValueError(f"Give between 1 and {MAX_DRAWS} distinct labels.")
-    rows = rows.where(is_finite(rule.target))
+    rows, orders = _hashed(rows, rule, labels), rule.orders(labels)
     strata = Strata.of(rows, rule.target)
-    outside = draw(rows, strata, rule.id_column, labels, [share_rounded_up(rule.fraction)], rule.seed)
-    picked_in = sum(F.shiftleft((each == 0).cast("long"), bit) for bit, each in enumerate(outside))
-    drawn = rows.withColumns({"stratum": strata.number, "picked_in": picked_in})
-    several = len(labels) > 1
-    if several:
-        # Hashing a row once more is cheaper than storing it, but hashing it several times more is not.
-        drawn = stage(drawn).frame
-
-    # A key value is orphaned in the draws that picked all of its rows. Few are, so this table is small.
-    per_key = aggregate_by_each(drawn, rule.keys, F.bit_and("picked_in").alias("_orphaned"))
-    orphans = stage_lookups(per_key.where("_orphaned != 0"), rule.keys, "_orphaned")
-    found = {f"_orphaned_{index}": each for index, each in enumerate(orphans) if each.table.n_rows}
-    checked = lookup(drawn, *found.values(), only=F.col("picked_in") != 0, reused=several)
-    held_in = " & ".join(["picked_in", *(f"~coalesce({name}, 0)" for name in found)])
-    return HoldOuts(checked.withColumn("held_in", F.expr(held_in)).drop(*found), len(labels))
-
-
-def split_two_ways(rows: DataFrame, rule: SplitRule, held: str = "validation", rest: str = "dev") -> DataFrame:
-    """Add ``stratum``, ``picked`` and ``split``, which is ``held`` or ``rest``. The name ``held`` also labels the draw."""
-    drawn = hold_out(rows, rule, [held])
+    outside = draw(rows, strata, orders, [share_rounded_up(rule.fraction)])
+    picked_in = " + ".join(f"if({each} = 0, {1 << bit}L, 0L)" for bit, each in enumerate(outside))
+    drawn = rows.withColumns({"stratum": F.expr(strata.number_sql), "picked_in": F.expr(picked_in)})
+    drawn = drawn.drop(*(order.lead for order in orders))
+
+    # A key value is orphaned in the draws that picked all of its rows. Few are, so these tables are small.
+    per_key = lookup_per_key(drawn, rule.keys, F.bit_and("picked_in"), "_orphaned", having="_orphaned != 0")
+    orphans = {name: each for name, each in per_key.items() if each.table.n_rows}
+    checked = lookup(drawn, *orphans.values(), only=F.col("picked_in") != 0, reused=reused)
+    held_in = " & ".join(["picked_in", *(f"~coalesce({name}, 0)" for name in orphans)])
+    return HoldOuts(checked.withColumn("held_in", F.expr(held_in)).drop(*orphans), len(labels))
+
+
+def split_two_ways(
+    rows: DataFrame, rule: SplitRule, held: str = "validation", rest: str = "dev", reused: bool = False
+) -> DataFrame:
+    """Add ``stratum``, ``picked`` and ``split``, which is ``held`` or ``rest``. ``held`` also labels the draw."""
+    drawn = hold_out(rows, rule, [held], reused)
     flags = {"picked": drawn.picked(), "split": F.when(drawn.held(), held).otherwise(rest)}
     return drawn.rows.withColumns(flags).drop("picked_in", "held_in")
 
@@ -88,9 +107,9 @@ def split_two_ways(rows: DataFrame, rule: SplitRule, held: str = "validation", r
 def split_three_ways(rows: DataFrame, rule: SplitRule) -> DataFrame:
     """Add ``split``: 'validation' is held out of all rows, 'test' out of the remainder, and the rest is 'train'."""
     columns = [*map(quoted, rows.columns), "split"]
-    first = stage(split_two_ways(rows, rule).select(*columns)).frame
+    first = split_two_ways(_hashed(rows, rule, ["validation", "test"]), rule, reused=True)
     second = split_two_ways(first.where("split = 'dev'"), rule, held="test", rest="train")
-    return second.select(*columns).unionByName(first.where("split = 'validation'"))
+    return second.select(*columns).union(first.where("split = 'validation'").select(*columns))
 
 
 def repeated_hold_outs(rows: DataFrame, rule: SplitRule, repeats: int = DEFAULT_REPEATS) -> HoldOuts:

@@ -1,4 +1,4 @@
-"""Each user's best items that they have not seen, when all users rank the items alike. No user is paired with all items.
+"""Each user's best unseen items, when all users rank the items alike. No user is paired with all items.
 
 Nearly everyone finds enough among the top 64, and which of those a user has seen fits in one BIGINT that tasks can
 combine before the shuffle. A user who has seen too many of them, with n rows in all, is served exactly from the top

@@ -17,7 +17,7 @@ from effectframe.operators.bootstrap import resampled_means
 from effectframe.operators.ranking import top_overall, top_per_group
 from effectframe.operators.sketches import approx_quantiles
 from effectframe.plans import sql_parts as sql
-from effectframe.plans.inputs import EFFECTS, RatingTables
+from effectframe.plans.inputs import RatingTables
 from effectframe.storage.scratch import stage
 
 N_LARGEST_ERRORS = 100
@@ -29,7 +29,8 @@ CONFIDENCE = 0.95
 def probe_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated probe row with its three effects, prediction and residual; nulls show which key was unseen."""
     scored = RatingTables(spark, data_dir).scored_probe("probe_id")
-    return scored.selectExpr("probe_id", "rating", "movie_bias", "user_bias", "genres_bias", "prediction", "error AS residual")
+    biases = ["movie_bias", "user_bias", "genres_bias"]
+    return scored.selectExpr("probe_id", "rating", *biases, "prediction", "error AS residual")
 
 
 PROBE_RESIDUALS_SQL = sql.query(
@@ -66,7 +67,8 @@ PROBE_ERROR_SQL = sql.query(
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where shrinkage helps: the error with and without penalties, by how many ratings the movie and the user had."""
     tables = RatingTables(spark, data_dir)
-    model, plain = fit_many(tables.history(), "rating", [Design(EFFECTS), Design(unpenalized(EFFECTS))])
+    effects = tables.effects()
+    model, plain = fit_many(tables.history(), "rating", [Design(effects), Design(unpenalized(effects))])
     bands = [power_of_ten_below(model[name].count).alias(f"{name}_band") for name in ("movie", "user")]
     return (
         attach(tables.probe(), model, plain)
@@ -153,7 +155,8 @@ CALIBRATION_SQL = sql.query(
 def evaluate_user_ranking(spark: SparkSession, data_dir: str, depth: int = RANKING_DEPTH) -> DataFrame:
     """How well the predictions order the movies of each user with two or more covered rows, as NDCG from 0 to 1."""
     covered = RatingTables(spark, data_dir).covered_probe("probe_id").dropna(subset="user_id")
-    rows = stage(covered.select("user_id", "probe_id", "rating", F.round("prediction", SCORE_DECIMALS).alias("score"))).frame
+    score = F.round("prediction", SCORE_DECIMALS).alias("score")
+    rows = stage(covered.select("user_id", "probe_id", "rating", score)).frame
 
     def gains(name: str, *order: Column | str) -> DataFrame:
         leading = top_per_group(rows, ["user_id"], order, depth)
@@ -164,7 +167,11 @@ def evaluate_user_ranking(spark: SparkSession, data_dir: str, depth: int = RANKI
         .unionByName(gains("gain", F.desc("score"), "probe_id"), allowMissingColumns=True)
         .unionByName(gains("ideal_gain", F.desc("rating")), allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(F.count("probe_id").alias("n"), F.expr("try_divide(sum(gain), greatest(sum(ideal_gain), sum(gain))) AS ndcg"))
+        .agg(
+            F.count("probe_id").alias("n"),
+            # Rounding could lift a perfect order's gain just above the ideal one.
+            F.expr("try_divide(sum(gain), greatest(sum(ideal_gain), sum(gain))) AS ndcg"),
+        )
         .where("n >= 2")
     )
 
@@ -174,14 +181,17 @@ USER_NDCG_SQL = sql.query(
     """SELECT user_id, count(*) AS n,
               sum(greatest(rating, 0) / log2(predicted + 1)) FILTER (predicted <= 10)
                   / nullif(sum(greatest(rating, 0) / log2(ideal + 1)) FILTER (ideal <= 10), 0) AS ndcg
-       FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, probe_id) AS predicted,
+       FROM (SELECT *,
+                    row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, probe_id) AS predicted,
                     row_number() OVER (PARTITION BY user_id ORDER BY rating DESC) AS ideal
              FROM covered WHERE user_id IS NOT NULL)
        GROUP BY user_id HAVING n >= 2""",
 )
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = ERROR_PERCENTILES) -> DataFrame:
+def approx_error_quantiles(
+    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = ERROR_PERCENTILES
+) -> DataFrame:
     """Margins to put around a prediction: near-exact percentiles of the absolute error."""
     margins = approx_quantiles(F.abs("error"), [percentile / 100 for percentile in percentiles])
     sketch = RatingTables(spark, data_dir).covered_probe().agg(F.count("*").alias("n"), margins.alias("margin"))

@@ -7,17 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectframe.functions.features import utc_month
 from effectframe.functions.sql_text import double
-from effectframe.models.additive import Effect, EffectsModel, fit, with_penalties
+from effectframe.models.additive import Effect, EffectsModel, fit, sums_per_effect, with_penalties
 from effectframe.models.backfitting import fit_jointly
 from effectframe.models.store import ModelStore, RefreshableModel
 from effectframe.models.tuning import shrinkage_paths
 from effectframe.operators.components import bipartite_components
-from effectframe.operators.grouping import KEY_INDEX, aggregate_by_each, key_as_text
-from effectframe.operators.joins import lookup
 from effectframe.plans import sql_parts as sql
-from effectframe.plans.inputs import EFFECTS, KEYS, MOVIE, RatingTables, output_folder
+from effectframe.plans.inputs import EFFECTS, KEYS, MOVIE, RatingTables, output_folder, rating_month
 from effectframe.sources.tables import read_table
 from effectframe.storage.scratch import small_table
 from effectframe.storage.tables import publish
@@ -39,14 +36,8 @@ def fit_single_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's, user's and genres value's effect on its own. Under a penalty p it is ``residual_sum / (n + p)``."""
     tables = RatingTables(spark, data_dir)
     (mu,) = tables.rated("ratings").agg(F.avg("rating")).first()
-    sums = [F.count("*").alias("n"), F.expr(f"sum(rating) - count(*) * {double(mu)} AS residual_sum")]
-    return aggregate_by_each(tables.history(reused=False), KEYS, *sums).select(
-        F.get(F.lit([effect.name for effect in EFFECTS]), KEY_INDEX).alias("effect"),
-        key_as_text(KEYS).alias("key_value"),
-        "n",
-        "residual_sum",
-        (F.col("residual_sum") / F.col("n")).alias("bias"),
-    )
+    sums = {"n": "count(*)", "residual_sum": f"sum(rating) - count(*) * {double(mu)}"}
+    return sums_per_effect(tables.history(), tables.effects(), sums).selectExpr("*", "residual_sum / n AS bias")
 
 
 SINGLE_EFFECTS_SQL = sql.query(
@@ -77,7 +68,8 @@ MOVIE_SHRINKAGE_SQL = sql.query(
 def fit_regularized_effects(spark: SparkSession, data_dir: str, penalties: Sequence[float] | None = None) -> DataFrame:
     """The mean and all effect values of the movie, user and genres model, with one penalty per effect."""
     effects = EFFECTS if penalties is None else with_penalties(EFFECTS, penalties)
-    return _effect_values(fit(RatingTables(spark, data_dir).history(), "rating", effects))
+    tables = RatingTables(spark, data_dir)
+    return _effect_values(fit(tables.history(), "rating", tables.effects(effects)))
 
 
 REGULARIZED_EFFECTS_SQL = sql.query(sql.HISTORY, sql.model("fitted", "history"), sql.effect_rows("fitted"))
@@ -113,9 +105,13 @@ ORDER_LINE_EFFECTS_SQL = sql.query(
 
 def fit_time_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ratings drift from month to month once the movie, user and genres effects are taken out."""
-    history = RatingTables(spark, data_dir).history(utc_month("ts").alias("rating_month"))
-    by_month = fit(history, "rating", EFFECTS).transform(history).groupBy("rating_month")
-    return by_month.agg(*map(F.expr, ["count(*) AS n", "avg(rating) AS mean_rating", "avg(rating - prediction) AS bias"]))
+    tables = RatingTables(spark, data_dir)
+    by_month = tables.standard_model().transform(tables.history(rating_month())).groupBy("rating_month")
+    return by_month.agg(
+        F.count("*").alias("n"),
+        F.avg("rating").alias("mean_rating"),
+        F.avg(F.col("rating") - F.col("prediction")).alias("bias"),
+    )
 
 
 MONTHLY_DRIFT_SQL = sql.query(
@@ -139,7 +135,7 @@ def score_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None
     """Answer all requests from the saved ``model`` and publish the ``predictions``. An unseen key gives none."""
     tables, folder = RatingTables(spark, data_dir), output_folder(spark, output_dir)
     requests = tables.read("score_requests").select("request_id", "user_id", "movie_id")
-    scored = saved_standard_model(tables, folder).load().transform(lookup(requests, tables.genres, reused=True))
+    scored = saved_standard_model(tables, folder).load().with_attributes(tables.genres).transform(requests)
     return publish(scored.drop("genres", "n_unseen"), f"{folder}/predictions")
 
 
@@ -156,14 +152,16 @@ REQUEST_PREDICTIONS_SQL = sql.query(
 )
 
 
-def refresh_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = "feed") -> DataFrame:
+def refresh_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = "feed"
+) -> DataFrame:
     """Bring the stored model of the history up to date with the feed. Each new feed needs a new ``load_id``."""
     tables = RatingTables(spark, data_dir)
-    stored = RefreshableModel(spark, output_folder(spark, output_dir), "rating", EFFECTS)
+    stored = RefreshableModel(spark, output_folder(spark, output_dir), "rating", tables.effects())
     if not stored.versions.commits():
-        stored.apply(tables.history(reused=False), "history")
+        stored.apply(tables.history(), "history")
     messages = tables.rated("rating_feed").select("event_id", "user_id", "movie_id", "rating").distinct()
-    stored.apply(lookup(messages, tables.genres), load_id)
+    stored.apply(messages, load_id)
     return _effect_values(stored.load())
 
 
@@ -178,7 +176,8 @@ REFRESHED_EFFECTS_SQL = sql.query(
 
 def solve_joint_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three effects fitted jointly. ``convergence`` gets the number of sweeps and the gap that remains."""
-    joint = fit_jointly(RatingTables(spark, data_dir).history(reused=False), "rating", EFFECTS)
+    tables = RatingTables(spark, data_dir)
+    joint = fit_jointly(tables.history(), "rating", tables.effects())
     report = small_table(spark, [(joint.n_sweeps, joint.gap)], "n_sweeps int, gap double")
     publish(report, f"{output_folder(spark, output_dir)}/convergence")
     return _effect_values(joint.model).where("effect != 'mu'")
@@ -187,4 +186,5 @@ def solve_joint_effects(spark: SparkSession, data_dir: str, output_dir: str | No
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of users and movies that ratings link. Effects can be compared only within such a group."""
     nodes = bipartite_components(RatingTables(spark, data_dir).rated("ratings"), "user_id", "movie_id")
-    return nodes.selectExpr("if(side = 'user_id', 'user', 'movie') AS kind", "node_id", "component", "n_links AS n_ratings")
+    kind = "if(side = 'user_id', 'user', 'movie') AS kind"
+    return nodes.selectExpr(kind, "node_id", "component", "n_links AS n_ratings")

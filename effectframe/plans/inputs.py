@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import genre_count, is_finite, utc_month
-from effectframe.models.additive import Effect, EffectsModel, fit
-from effectframe.operators.joins import Lookup, lookup
+from effectframe.models.additive import Effect, EffectsModel, fit, with_attributes
+from effectframe.operators.joins import Lookup
 from effectframe.operators.splits import SplitRule
 from effectframe.sources.tables import read_table
 from effectframe.storage.scratch import measure, scratch_folder
@@ -21,16 +22,22 @@ GENRES = Effect("genres", "genres", 1.0)
 EFFECTS = (MOVIE, USER, GENRES)
 
 KEYS = tuple(effect.key for effect in EFFECTS)
-RATING_SPLIT = SplitRule(target="rating", id_column="rating_id", keys=KEYS)
+
+# The catalog lists a movie once, so wherever a movie occurs its genres do too, and their coverage needs no test.
+OWN_KEYS = (MOVIE.key, USER.key)
+RATING_SPLIT = SplitRule(target="rating", id_column="rating_id", keys=OWN_KEYS)
+
+# Two further keys that a model may use.
+MONTH = Effect("month", "rating_month")
+GENRE_COUNT = Effect("genre_count", "genre_count")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return scratch_folder(spark) if output_dir is None else output_dir
 
 
-def with_month_and_genre_count(rows: DataFrame) -> DataFrame:
-    """Add the two further keys that a model may use, in place of ``ts``."""
-    return rows.withColumns({"rating_month": utc_month("ts"), "genre_count": genre_count("genres")}).drop("ts")
+def rating_month() -> Column:
+    return utc_month("ts").alias(MONTH.key)
 
 
 class RatingTables:
@@ -50,23 +57,32 @@ class RatingTables:
     def genres(self) -> Lookup:
         return Lookup(("movie_id",), measure(self.read("movies").select("movie_id", "genres")))
 
+    @cached_property
+    def genre_counts(self) -> Lookup:
+        counts = self.genres.table.frame.select("movie_id", genre_count("genres").alias(GENRE_COUNT.key))
+        return Lookup(("movie_id",), self.genres.table.as_frame(counts))
+
+    def effects(self, chosen: Sequence[Effect] = EFFECTS) -> tuple[Effect, ...]:
+        """The effects, set up to take a movie's genres and their number from the catalog."""
+        return with_attributes(with_attributes(chosen, self.genres), self.genre_counts)
+
     def rated(self, name: str) -> DataFrame:
         """The rows of a table that have a finite rating."""
         return self.read(name).where(is_finite("rating"))
 
-    def history(self, *extra: Column | str, reused: bool = True) -> DataFrame:
-        """The rows to learn from: the keys and finite rating of each row of ``ratings``, and any ``extra`` columns."""
-        return lookup(self.rated("ratings").select(*extra, "user_id", "movie_id", "rating"), self.genres, reused=reused)
+    def history(self, *extra: Column | str) -> DataFrame:
+        """The rows to learn from: the ids and finite rating of each row of ``ratings``, and any ``extra`` columns."""
+        return self.rated("ratings").select(*extra, "user_id", "movie_id", "rating")
 
     def probe(self, *extra: Column | str) -> DataFrame:
         """The rows to judge by: the same view of ``probe_ratings``."""
-        return lookup(self.rated("probe_ratings").select(*extra, "user_id", "movie_id", "rating"), self.genres, reused=True)
+        return self.rated("probe_ratings").select(*extra, "user_id", "movie_id", "rating")
 
     def standard_model(self) -> EffectsModel:
-        return fit(self.history(), "rating", EFFECTS)
+        return fit(self.history(), "rating", self.effects())
 
     def scored_probe(self, *extra: Column | str) -> DataFrame:
-        """The probe rows with the standard model's effects, ``prediction`` and ``error``, null where a key is unseen."""
+        """The probe rows with the standard model's effects, ``prediction`` and ``error``; null for an unseen key."""
         scored = self.standard_model().transform(self.probe(*extra))
         return scored.withColumn("error", F.col("rating") - F.col("prediction"))
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import genre_count, is_finite, is_on_scale
 from effectframe.functions.records import RATING_FIELDS
+from effectframe.models.additive import sums_per_effect
 from effectframe.operators.duplicates import flag_repeats
 from effectframe.operators.joins import Lookup, lookup
-from effectframe.operators.sketches import approx_bands, approx_distinct, heavy_keys
+from effectframe.operators.sampling import share_rounded_up
+from effectframe.operators.sketches import approx_bands, approx_distinct
 from effectframe.plans import sql_parts as sql
-from effectframe.plans.inputs import EFFECTS, KEYS, RatingTables, output_folder
+from effectframe.plans.inputs import RatingTables, output_folder
 from effectframe.sources.tables import read_table
 from effectframe.storage.scratch import measure
 from effectframe.storage.tables import publish
@@ -129,7 +131,8 @@ RATINGS_BY_GENRE_COUNT_SQL = sql.query(
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different users and movies stand behind each genres effect."""
-    by_genres = RatingTables(spark, data_dir).history(reused=False).groupBy("genres")
+    tables = RatingTables(spark, data_dir)
+    by_genres = lookup(tables.history(), tables.genres).groupBy("genres")
     return by_genres.agg(
         F.count("*").alias("n_ratings"),
         approx_distinct("user_id").alias("n_users"),
@@ -138,18 +141,22 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """The movies, users and genres values that hold at least ``share`` of all ratings, such as shared accounts."""
+    """The movies, users and genres values that hold at least ``share`` of all ratings, such as shared accounts.
+
+    The counts are exact. A genres value can be heavy through many light movies, which a sketch of movies would miss.
+    """
     tables = RatingTables(spark, data_dir)
-    rows = lookup(tables.read("ratings").select("user_id", "movie_id"), tables.genres, reused=True)
-    heavy = heavy_keys(rows, KEYS, share).replace({effect.key: effect.name for effect in EFFECTS}, subset=["key"])
-    return heavy.toDF("effect", "key_value", "n_estimate")
+    ratings = tables.read("ratings")
+    counts = sums_per_effect(ratings, tables.effects(), {"n_estimate": "count(*)"})
+    return counts.where(F.isnotnull("key_value") & (F.col("n_estimate") >= share_rounded_up(share)(ratings.count())))
 
 
 HEAVY_KEYS_SQL = sql.query(
     sql.with_genres("history", "ratings", "true"),
     " UNION ALL ".join(
         f"""SELECT '{effect}' AS effect, {key}::VARCHAR AS key_value, count(*) AS n_estimate
-            FROM history WHERE {key} IS NOT NULL GROUP BY {key} HAVING 100 * count(*) >= (SELECT count(*) FROM history)"""
+            FROM history WHERE {key} IS NOT NULL
+            GROUP BY {key} HAVING 100 * count(*) >= (SELECT count(*) FROM history)"""
         for effect, key in sql.NAMED_KEYS.items()
     ),
 )

@@ -33,7 +33,8 @@ def scan_archive_members(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered rating line as four typed fields, with a flag for the well-formed ones."""
-    return parse_ratings(read_table(spark, data_dir, "rating_lines")).select("line_id", "n_fields", *RATING_FIELDS, "ok")
+    parsed = parse_ratings(read_table(spark, data_dir, "rating_lines"))
+    return parsed.select("line_id", "n_fields", *RATING_FIELDS, "ok")
 
 
 def _number_sql(piece: str, pattern: str = "[+-]?[0-9]+", kind: str = "BIGINT") -> str:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from effectframe.functions.features import utc_day
 from effectframe.models.additive import Design, Effect, fit_many
 from effectframe.models.backfitting import backfit_errors
-from effectframe.models.evaluation import score_models
+from effectframe.models.evaluation import covered_rows, score_models
 from effectframe.models.tuning import refine_each_penalty, search_joint_grid, tune_in_sequence
 from effectframe.models.variance import estimate_penalties
 from effectframe.operators.sampling import assign_folds, nested_samples
 from effectframe.plans import sql_parts as sql
-from effectframe.plans.inputs import EFFECTS, RatingTables, with_month_and_genre_count
+from effectframe.plans.inputs import EFFECTS, GENRE_COUNT, MONTH, RatingTables, rating_month
 from effectframe.storage.scratch import small_table, stage
 
 N_FOLDS = 5
@@ -30,11 +30,11 @@ _COVERED = f"{sql.HISTORY}, {sql.PROBE}, covered AS MATERIALIZED (FROM probe p W
 
 def cross_validate_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
     """The standard model's error on each of several stratified, disjoint folds, when fitted on the others."""
-    history = RatingTables(spark, data_dir).history("rating_id")
-    rows = stage(assign_folds(history, "rating", "rating_id", n_folds).drop("rating_id")).frame
+    tables = RatingTables(spark, data_dir)
+    rows = stage(assign_folds(tables.history("rating_id"), "rating", "rating_id", n_folds).drop("rating_id")).frame
     folds = range(1, n_folds + 1)
-    models = fit_many(rows, "rating", [Design(EFFECTS, f"fold != {fold}") for fold in folds])
-    errors = score_models(rows, "rating", models, {"fold": folds}, where=[f"fold = {fold}" for fold in folds])
+    models = fit_many(rows, "rating", [Design(tables.effects(), f"fold != {fold}") for fold in folds])
+    errors = score_models(rows, "rating", models, zip(folds), "fold int", own_model=F.col("fold") - 1)
     return errors.withColumnRenamed("n_covered", "n_scored")
 
 
@@ -47,7 +47,8 @@ FOLD_ERRORS_SQL = sql.query(
         for fold in range(1, 6)
     ),
     " UNION ALL ".join(
-        f"SELECT {fold} AS fold, count(*) AS n_rows, count(prediction) AS n_scored, {sql.rmse()} AS rmse FROM fold{fold}"
+        f"""SELECT {fold} AS fold, count(*) AS n_rows, count(prediction) AS n_scored, {sql.rmse()} AS rmse
+            FROM fold{fold}"""
         for fold in range(1, 6)
     ),
 )
@@ -57,11 +58,11 @@ def learning_curve(spark: SparkSession, data_dir: str, percents: Sequence[int] =
     """How the probe error falls as the model learns from growing, nested samples of the history."""
     tables = RatingTables(spark, data_dir)
     sampled = nested_samples(tables.history("rating_id"), "rating", "rating_id", [Fraction(p, 100) for p in percents])
-    designs = [Design(EFFECTS, f"first_sample <= {index}") for index in range(len(percents))]
+    designs = [Design(tables.effects(), f"first_sample <= {index}") for index in range(len(percents))]
     models = fit_many(stage(sampled.drop("rating_id")).frame, "rating", designs)
-    labels = {"train_percent": percents, "n_train": [model.n for model in models]}
-    errors = score_models(tables.probe(), "rating", models, labels, fallback=True)
-    return errors.selectExpr("train_percent", "CAST(n_train AS BIGINT)", "n_covered", "rmse")
+    labels = zip(percents, (model.n for model in models))
+    errors = score_models(tables.probe(), "rating", models, labels, "train_percent int, n_train long", fallback=True)
+    return errors.drop("n_rows")
 
 
 LEARNING_CURVE_SQL = sql.query(
@@ -87,11 +88,18 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     test_years = sorted(row.year for row in tables.rated("ratings").select(year).dropna().distinct().collect())[1:]
     if not test_years:
         return small_table(spark, [], "test_year int, n_train long, n_test long, n_covered long, rmse double")
-    rows = stage(tables.history(year, reused=False).dropna(subset="year")).frame
-    models = fit_many(rows, "rating", [Design(EFFECTS, f"year < {each}") for each in test_years])
-    labels = {"test_year": test_years, "n_train": [model.n for model in models]}
-    errors = score_models(rows, "rating", models, labels, where=[f"year = {each}" for each in test_years], fallback=True)
-    return errors.selectExpr("test_year", "CAST(n_train AS BIGINT)", "n_rows AS n_test", "n_covered", "rmse")
+    rows = tables.history(year)
+    models = fit_many(rows, "rating", [Design(tables.effects(), f"year < {each}") for each in test_years])
+    errors = score_models(
+        rows.where(F.col("year") >= test_years[0]),
+        "rating",
+        models,
+        zip(test_years, (model.n for model in models)),
+        "test_year int, n_train long",
+        own_model=F.array_position(F.lit(test_years), F.col("year")) - 1,
+        fallback=True,
+    )
+    return errors.withColumnRenamed("n_rows", "n_test")
 
 
 def _variant_effects_sql(variant: str, penalties: Sequence[float | str]) -> str:
@@ -106,14 +114,16 @@ def _variant_effects_sql(variant: str, penalties: Sequence[float | str]) -> str:
             f"""step{position} AS (
                 SELECT *, sum(residual) OVER same / (count(*) OVER same + {penalty}) AS bias
                 FROM left{position} WINDOW same AS (PARTITION BY {variant}, {key}))""",
-            f"left{position + 1} AS (SELECT * EXCLUDE (bias) REPLACE (residual - bias AS residual) FROM step{position})",
+            f"""left{position + 1} AS (
+                SELECT * EXCLUDE (bias) REPLACE (residual - bias AS residual) FROM step{position})""",
             f"by_{key} AS (SELECT {variant}, {key}, max(bias) AS {key}_bias FROM step{position} GROUP BY ALL)",
         ]
         same = " AND ".join(f"j.{name} IS NOT DISTINCT FROM by_{key}.{name}" for name in [*variant.split(", "), key])
         joins.append(f"LEFT JOIN by_{key} ON {same}")
     return f"""{", ".join(parts)},
         scored AS (SELECT j.*, n_train, mu + movie_id_bias + user_id_bias + genres_bias AS prediction,
-                          mu + coalesce(movie_id_bias, 0) + coalesce(user_id_bias, 0) + coalesce(genres_bias, 0) AS fallback
+                          mu + coalesce(movie_id_bias, 0) + coalesce(user_id_bias, 0) + coalesce(genres_bias, 0)
+                              AS fallback
                    FROM judged j JOIN means USING ({variant}) {" ".join(joins)})"""
 
 
@@ -131,7 +141,7 @@ YEARLY_BACKTEST_SQL = sql.query(
 def tune_joint_grid(spark: SparkSession, data_dir: str, grid: Sequence[float] = JOINT_GRID) -> DataFrame:
     """The probe error for every combination of the three penalties, with the best one marked."""
     tables = RatingTables(spark, data_dir)
-    return search_joint_grid(tables.history(), tables.probe(), "rating", EFFECTS, grid)
+    return search_joint_grid(tables.history(), tables.probe(), "rating", tables.effects(), grid)
 
 
 _PENALTIES = "movie_penalty, user_penalty, genres_penalty"
@@ -144,14 +154,15 @@ JOINT_GRID_SQL = sql.query(
     f"judged AS (SELECT movie_id, user_id, genres, rating, {_EACH_COMBINATION} FROM covered)",
     _variant_effects_sql(_PENALTIES, _PENALTIES.split(", ")),
     f"errors AS (SELECT {_PENALTIES}, {sql.rmse()} AS rmse FROM scored GROUP BY ALL)",
-    f"SELECT *, {sql.is_best('NULL', _PENALTIES)} FROM (SELECT {_EACH_COMBINATION}) LEFT JOIN errors USING ({_PENALTIES})",
+    f"""SELECT *, {sql.is_best("NULL", _PENALTIES)}
+        FROM (SELECT {_EACH_COMBINATION}) LEFT JOIN errors USING ({_PENALTIES})""",
 )
 
 
 def tune_penalties_in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each effect's error curve on the probe, on top of the earlier effects at their best penalties."""
     tables = RatingTables(spark, data_dir)
-    return tune_in_sequence(tables.history(), tables.probe(), "rating", EFFECTS)[1]
+    return tune_in_sequence(tables.history(), tables.probe(), "rating", tables.effects())[1]
 
 
 def _sequential_curve_sql(position: int) -> str:
@@ -180,12 +191,13 @@ SEQUENTIAL_CURVES_SQL = sql.query(
 def refine_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each effect's best penalty on the probe, on its own, between and beyond the grid points."""
     tables = RatingTables(spark, data_dir)
-    return refine_each_penalty(tables.history(), tables.probe(), "rating", EFFECTS)
+    return refine_each_penalty(tables.history(), tables.probe(), "rating", tables.effects())
 
 
 def estimate_penalties_by_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each effect's penalty as the ratio of noise variance to effect variance, which needs no hold-out."""
-    return estimate_penalties(RatingTables(spark, data_dir).history(), "rating", EFFECTS)
+    tables = RatingTables(spark, data_dir)
+    return estimate_penalties(tables.history(), "rating", tables.effects())
 
 
 def _orders(effects: Sequence[Effect]) -> dict[str, tuple[Effect, ...]]:
@@ -196,8 +208,9 @@ def _orders(effects: Sequence[Effect]) -> dict[str, tuple[Effect, ...]]:
 def compare_effect_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe error of every ordered choice of effects, all on the rows that the full model covers."""
     tables, orders = RatingTables(spark, data_dir), _orders(EFFECTS)
-    models = fit_many(tables.history(), "rating", [Design(order) for order in orders.values()])
-    errors = score_models(tables.probe(), "rating", models, {"effect_order": list(orders)}, where=models[-1].covered_sql)
+    models = fit_many(tables.history(), "rating", [Design(tables.effects(order)) for order in orders.values()])
+    covered = stage(covered_rows(tables.probe(), tables.history(), tables.effects())).frame
+    errors = score_models(covered, "rating", models, zip(orders), "effect_order string")
     return errors.selectExpr("effect_order", "n_covered AS n_scored", "rmse")
 
 
@@ -213,22 +226,20 @@ EFFECT_ORDER_ERRORS_SQL = sql.query(
     ),
 )
 
-_MONTH, _GENRE_COUNT = Effect("month", "rating_month"), Effect("genre_count", "genre_count")
 _VARIANTS = {
     "base": EFFECTS,
-    "month": (*EFFECTS, _MONTH),
-    "genre_count": (_GENRE_COUNT, *EFFECTS),
-    "both": (_GENRE_COUNT, *EFFECTS, _MONTH),
+    "month": (*EFFECTS, MONTH),
+    "genre_count": (GENRE_COUNT, *EFFECTS),
+    "both": (GENRE_COUNT, *EFFECTS, MONTH),
 }
 
 
 def compare_added_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rating's month, the movie's number of genres, or both lower the standard model's probe error."""
     tables = RatingTables(spark, data_dir)
-    history = stage(with_month_and_genre_count(tables.history("ts", reused=False))).frame
-    models = fit_many(history, "rating", [Design(effects) for effects in _VARIANTS.values()])
-    probe = with_month_and_genre_count(tables.probe("ts"))
-    errors = score_models(probe, "rating", models, {"variant": list(_VARIANTS)}, fallback=True)
+    history, probe = tables.history(rating_month()), tables.probe(rating_month())
+    models = fit_many(history, "rating", [Design(tables.effects(effects)) for effects in _VARIANTS.values()])
+    errors = score_models(probe, "rating", models, zip(_VARIANTS), "variant string", fallback=True)
     return errors.selectExpr("variant", "n_rows AS n_scored", "rmse")
 
 
@@ -253,5 +264,5 @@ ADDED_EFFECT_ERRORS_SQL = sql.query(
 def backfit_error_by_sweep(spark: SparkSession, data_dir: str, n_sweeps: int = N_BACKFIT_SWEEPS) -> DataFrame:
     """What refitting the three effects against each other gains over the single pass, sweep by sweep."""
     tables = RatingTables(spark, data_dir)
-    errors = backfit_errors(tables.history(), tables.probe(), "rating", EFFECTS, n_sweeps)
+    errors = backfit_errors(tables.history(), tables.probe(), "rating", tables.effects(), n_sweeps)
     return errors.toDF("round_no", "train_rmse", "probe_rmse", "objective")

@@ -12,7 +12,7 @@ from effectframe.operators.joins import lookup
 from effectframe.operators.sampling import stratified_sample
 from effectframe.operators.splits import ThreeWaySplit, repeated_hold_outs, split_three_ways, split_two_ways
 from effectframe.plans import sql_parts as sql
-from effectframe.plans.inputs import KEYS, RATING_SPLIT, RatingTables, output_folder
+from effectframe.plans.inputs import OWN_KEYS, RATING_SPLIT, RatingTables, output_folder
 from effectframe.sources.tables import read_table
 from effectframe.storage.scratch import stage
 from effectframe.storage.tables import publish
@@ -45,10 +45,15 @@ SAMPLE_AND_REST_SQL = sql.query(
 
 
 def sample_continuous_target(
-    spark: SparkSession, data_dir: str, table: str = "orders", target: str = "o_totalprice", id_column: str = "o_orderkey"
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "orders",
+    target: str = "o_totalprice",
+    id_column: str = "o_orderkey",
 ) -> DataFrame:
     """The same exact tenth from a table whose target has nearly as many values as rows."""
-    return stratified_sample(read_table(spark, data_dir, table), target, id_column).select(id_column, "stratum", "picked")
+    marked = stratified_sample(read_table(spark, data_dir, table), target, id_column)
+    return marked.select(id_column, "stratum", "picked")
 
 
 ORDER_SAMPLE_SQL = sql.query(
@@ -58,18 +63,18 @@ ORDER_SAMPLE_SQL = sql.query(
 )
 
 
-def _joined_and_rated(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The ratings with all catalog columns. Those without a finite rating are published to ``set_aside`` instead."""
-    tables = RatingTables(spark, data_dir)
+def _publish_split(tables: RatingTables, split: DataFrame, output_dir: str | None) -> DataFrame:
+    """Publish split ratings with their catalog columns as ``splits``, and unrated rows as ``set_aside``."""
+    folder = output_folder(tables.spark, output_dir)
     publish(tables.read("ratings").where(~is_finite("rating").eqNullSafe(True)), f"{folder}/set_aside")
-    return lookup(tables.rated("ratings"), tables.catalog, reused=True)
+    return publish(lookup(split, tables.catalog), f"{folder}/splits", partition_by=["split"])
 
 
 def split_dev_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out a stratified tenth whose keys all occur in the rest. ``splits`` gets one folder for each side."""
-    folder = output_folder(spark, output_dir)
-    rows = split_two_ways(_joined_and_rated(spark, data_dir, folder), RATING_SPLIT)
-    return publish(rows, f"{folder}/splits", ["split"]).select("rating_id", "stratum", "picked", "split")
+    tables = RatingTables(spark, data_dir)
+    stored = _publish_split(tables, split_two_ways(tables.read("ratings"), RATING_SPLIT), output_dir)
+    return stored.select("rating_id", "stratum", "picked", "split")
 
 
 DEV_VALIDATION_SPLIT_SQL = sql.query(
@@ -81,9 +86,8 @@ DEV_VALIDATION_SPLIT_SQL = sql.query(
 
 def split_train_test_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the ratings about 81/9/10, with every held-out key known in training. ``splits`` gets one folder each."""
-    folder = output_folder(spark, output_dir)
-    rows = split_three_ways(_joined_and_rated(spark, data_dir, folder), RATING_SPLIT)
-    stored = publish(rows, f"{folder}/splits", ["split"])
+    tables = RatingTables(spark, data_dir)
+    stored = _publish_split(tables, split_three_ways(tables.read("ratings"), RATING_SPLIT), output_dir)
     return stored.select("rating_id", "user_id", "movie_id", "genres", "rating", "split")
 
 
@@ -101,8 +105,8 @@ def split_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows picked by each of the tuning hold-outs, and whether they stay held out."""
     drawn = repeated_hold_outs(split_history(RatingTables(spark, data_dir)).train, RATING_SPLIT)
     outcomes = [
-        F.struct(F.lit(index + 1).alias("rep"), drawn.picked(index).alias("picked"), drawn.held(index).alias("held_out"))
-        for index in range(drawn.n_draws)
+        F.struct(F.lit(i + 1).alias("rep"), drawn.picked(i).alias("picked"), drawn.held(i).alias("held_out"))
+        for i in range(drawn.n_draws)
     ]
     per_draw = drawn.rows.where("picked_in != 0").select("rating_id", F.inline(F.array(*outcomes)))
     return per_draw.where("picked").select("rep", "rating_id", "held_out")
@@ -112,14 +116,16 @@ TUNING_HOLD_OUTS_SQL = sql.query(
     sql.HISTORY,
     sql.three_way_split(),
     *(sql.held_out(f"tune{rep}", "train", f"tune{rep}") for rep in range(1, 6)),
-    " UNION ALL ".join(f"SELECT {rep} AS rep, rating_id, held AS held_out FROM tune{rep} WHERE picked" for rep in range(1, 6)),
+    " UNION ALL ".join(
+        f"SELECT {rep} AS rep, rating_id, held AS held_out FROM tune{rep} WHERE picked" for rep in range(1, 6)
+    ),
 )
 
 
 def audit(split: ThreeWaySplit) -> DataFrame:
     """Size, rating balance, key coverage and records shared with training, for each part of a split of ratings."""
     held_out = split.rows.where("split != 'train'")
-    checked = flag_covered(flag_known(held_out, split.train, RATING_FIELDS), split.train, KEYS)
+    checked = flag_covered(flag_known(held_out, split.train, RATING_FIELDS), split.train, OWN_KEYS)
     parts = (
         split.train.unionByName(checked, allowMissingColumns=True)
         .groupBy("split")
@@ -159,8 +165,7 @@ SPLIT_AUDIT_SQL = sql.query(
 
 
 def _probe_with_coverage(tables: RatingTables) -> DataFrame:
-    known = lookup(tables.read("ratings").select("user_id", "movie_id"), tables.genres)
-    return flag_covered(lookup(tables.read("probe_ratings"), tables.genres, reused=True), known, KEYS)
+    return flag_covered(tables.read("probe_ratings"), tables.read("ratings"), OWN_KEYS)
 
 
 _PROBE_WITH_COVERAGE = f"""
@@ -170,8 +175,8 @@ _PROBE_WITH_COVERAGE = f"""
 
 def keep_covered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe rows that a model of the history can score: their movie, user and genres each occur in it."""
-    covered = _probe_with_coverage(RatingTables(spark, data_dir)).where("covered")
-    return covered.select("probe_id", *RATING_FIELDS, "genres")
+    tables = RatingTables(spark, data_dir)
+    return lookup(_probe_with_coverage(tables).where("covered").drop("covered"), tables.genres)
 
 
 COVERED_ROWS_SQL = sql.query(
@@ -183,7 +188,8 @@ def return_uncovered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history, plus the probe rows that it cannot score, which are of more use as training rows."""
     tables = RatingTables(spark, data_dir)
     returned = _probe_with_coverage(tables).where("NOT covered").selectExpr("'probe'", "probe_id", *RATING_FIELDS)
-    return tables.read("ratings").selectExpr("'ratings' AS origin", "rating_id AS row_id", *RATING_FIELDS).union(returned)
+    history = tables.read("ratings").selectExpr("'ratings' AS origin", "rating_id AS row_id", *RATING_FIELDS)
+    return history.union(returned)
 
 
 REPAIRED_TRAINING_ROWS_SQL = sql.query(

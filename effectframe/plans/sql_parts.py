@@ -48,9 +48,10 @@ def ordered_strata(name: str, source: str, label: str, row_id: str = "rating_id"
     {name} AS MATERIALIZED (
         SELECT *,
                count(*) OVER (PARTITION BY stratum) AS stratum_size,
-               row_number() OVER (PARTITION BY stratum ORDER BY md5('1:{label}:' || {row_id}), {row_id}) AS draw_position
-        FROM (SELECT *, (SELECT count(*) FROM {name}_breaks
-                         WHERE value < s.{target} AND value > (SELECT min(value) FROM {name}_breaks))::INTEGER AS stratum
+               row_number() OVER (PARTITION BY stratum ORDER BY md5('1:{label}:' || {row_id}), {row_id})
+                   AS draw_position
+        FROM (SELECT *, (SELECT count(*)::INTEGER FROM {name}_breaks
+                         WHERE value < s.{target} AND value > (SELECT min(value) FROM {name}_breaks)) AS stratum
               FROM {source} s))"""
 
 
@@ -63,7 +64,7 @@ def sampled(name: str, source: str, label: str, row_id: str = "rating_id", targe
 
 
 def held_out(name: str, source: str, label: str, row_id: str = "rating_id") -> str:
-    """``source`` with ``stratum``, ``picked`` and ``held``, and its two sides as ``{name}_rest`` and ``{name}_held``."""
+    """``source`` with ``stratum``, ``picked`` and ``held``, and its sides as ``{name}_rest`` and ``{name}_held``."""
     return f"""{sampled(f"{name}_sample", source, label, row_id)},
     {name}_unpicked AS (FROM {name}_sample WHERE NOT picked),
     {name} AS MATERIALIZED (SELECT *, picked AND {all_keys_in(f"{name}_unpicked", "s")} AS held FROM {name}_sample s),
@@ -72,7 +73,7 @@ def held_out(name: str, source: str, label: str, row_id: str = "rating_id") -> s
 
 
 def three_way_split(row_id: str = "rating_id") -> str:
-    """``dev``, ``validation``, ``train`` and ``test`` of ``history``, and all rows with their ``split`` as ``splits``."""
+    """``dev``, ``validation``, ``train`` and ``test`` of ``history``, and all rows with a ``split`` as ``splits``."""
     return f"""{held_out("outer_split", "history", "validation", row_id)},
     dev AS (FROM outer_split_rest), validation AS (FROM outer_split_held),
     {held_out("inner_split", "dev", "test", row_id)},
@@ -137,12 +138,12 @@ def scored(name: str, source: str, fitted: str, steps: Sequence[Step] = STANDARD
     """``source`` with ``{key}_n`` and ``{key}_bias``, the strict ``prediction`` and the ``fallback`` prediction."""
     keys = [key for key, _ in steps]
     mu = f"(SELECT mu FROM {fitted}_mean)"
+    joins = [f"LEFT JOIN {fitted}_{key} e_{key} ON s.{key} IS NOT DISTINCT FROM e_{key}.{key}" for key in keys]
     return f"""{name} AS (
         SELECT s.*, {"".join(f"e_{key}.n AS {key}_n, e_{key}.bias AS {key}_bias, " for key in keys)}
                {" + ".join([mu, *(f"e_{key}.bias" for key in keys)])} AS prediction,
                {" + ".join([mu, *(f"coalesce(e_{key}.bias, 0)" for key in keys)])} AS fallback
-        FROM {source} s
-        {" ".join(f"LEFT JOIN {fitted}_{key} e_{key} ON s.{key} IS NOT DISTINCT FROM e_{key}.{key}" for key in keys)})"""
+        FROM {source} s {" ".join(joins)})"""
 
 
 def fit_and_score(name: str, training: str, held_back: str, steps: Sequence[Step] = STANDARD_STEPS) -> str:

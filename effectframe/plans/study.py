@@ -1,8 +1,8 @@
 """The rating study: split, tune the penalties, compare six models, refit, and validate once.
 
 Penalties are tuned on hold-outs of the training rows, models are compared on the test rows, and the validation rows are
-used for nothing but the final figure. ``run_study`` does all of it from zip files; the jobs below it answer one question
-each from the stored tables.
+used for nothing but the final figure. ``run_study`` does all of it from zip files; the jobs below it answer one
+question each from the stored tables.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.metrics import strict_rmse
-from effectframe.models.additive import Design, Effect, EffectsModel, fit, fit_many, unpenalized
+from effectframe.models.additive import Design, Effect, EffectsModel, fit, fit_many, key_columns, unpenalized
 from effectframe.models.evaluation import score_models
 from effectframe.models.store import ModelStore
 from effectframe.models.tuning import DEFAULT_GRID, sweep_hold_outs, tuned_effects, winners
@@ -46,30 +46,31 @@ METHODS = (
 class StudySettings:
     """How to split, how many hold-outs to tune on, and which penalties to try."""
 
-    rule: SplitRule = RATING_SPLIT
+    # Delivered catalogs may list a movie twice, so here the genres need a coverage test of their own.
+    rule: SplitRule = replace(RATING_SPLIT, keys=KEYS)
     repeats: int = DEFAULT_REPEATS
     grid: Sequence[float] = DEFAULT_GRID
 
 
-def error_curves(split: ThreeWaySplit, settings: StudySettings = StudySettings()) -> DataFrame:
+def error_curves(split: ThreeWaySplit, effects: Sequence[Effect], settings: StudySettings) -> DataFrame:
     """Each effect's held-out error per hold-out of the training rows and penalty. All effects share the hold-outs."""
     rule = settings.rule
-    hold_outs = repeated_hold_outs(split.train.select(rule.id_column, *KEYS, rule.target), rule, settings.repeats)
-    return sweep_hold_outs(hold_outs, rule.target, EFFECTS, settings.grid)
+    train = split.train.select(*dict.fromkeys([rule.id_column, *rule.keys, *key_columns(effects), rule.target]))
+    return sweep_hold_outs(repeated_hold_outs(train, rule, settings.repeats), rule.target, effects, settings.grid)
 
 
-def compare_models(split: ThreeWaySplit, tuned: Sequence[Effect] | None = None) -> DataFrame:
-    """``step, method, n_scored, rmse`` on the test rows: the five plain models and, if given, the tuned one."""
-    plain = unpenalized(EFFECTS)
-    choices = [(), *((effect,) for effect in plain), plain, *([tuned] if tuned else [])]
-    models = fit_many(split.train.select(*KEYS, "rating"), "rating", [Design(effects) for effects in choices])
-    labels = {"step": range(1, len(models) + 1), "method": METHODS[: len(models)]}
-    errors = score_models(split.test.select(*KEYS, "rating"), "rating", models, labels)
-    return errors.selectExpr(*labels, "n_rows AS n_scored", "if(n_covered = n_rows, rmse, NULL) AS rmse")
+def compare_models(split: ThreeWaySplit, effects: Sequence[Effect], with_regularized: bool = True) -> DataFrame:
+    """``step, method, n_scored, rmse`` on the test rows: five models without penalties, then the one with them."""
+    plain, columns = unpenalized(effects), [*key_columns(effects), "rating"]
+    choices = [(), *((effect,) for effect in plain), plain, *([effects] if with_regularized else [])]
+    models = fit_many(split.train.select(*columns), "rating", [Design(choice) for choice in choices])
+    labels = enumerate(METHODS[: len(models)], start=1)
+    errors = score_models(split.test.select(*columns), "rating", models, labels, "step int, method string")
+    return errors.selectExpr("step", "method", "n_rows AS n_scored", "if(n_covered = n_rows, rmse, NULL) AS rmse")
 
 
 def validation_error(predictions: DataFrame) -> tuple[int, float | None]:
-    """The number of validation rows and their error. Fails if a row has no prediction, which a sound split rules out."""
+    """The number of validation rows and their error. Fails if one has no prediction, which a sound split rules out."""
     n_rows, rmse = predictions.agg(F.count("*"), strict_rmse(F.col("rating") - F.col("prediction"))).first()
     if n_rows and rmse is None:
         raise ValueError("The model cannot score every validation row.")
@@ -110,7 +111,7 @@ def run_study(
     if not joined.has(run):
         load_archives(spark, archive_dir, output_dir, run)
     split = ThreeWaySplit(once("splits", split_rows, ["split"]))
-    curves = once("curves", lambda: error_curves(split, settings))
+    curves = once("curves", lambda: error_curves(split, EFFECTS, settings))
     tuned = tuned_effects(once("penalties", lambda: winners(curves)), EFFECTS)
     comparison = once("comparison", lambda: compare_models(split, tuned))
 
@@ -127,9 +128,15 @@ def run_study(
     return once("report", report)
 
 
+def _split_and_sweep(tables: RatingTables, repeats: int = DEFAULT_REPEATS) -> tuple[ThreeWaySplit, DataFrame]:
+    split = split_history(tables)
+    return split, error_curves(split, tables.effects(), StudySettings(RATING_SPLIT, repeats))
+
+
 def _split_and_tune(spark: SparkSession, data_dir: str) -> tuple[ThreeWaySplit, tuple[Effect, ...]]:
-    split = split_history(RatingTables(spark, data_dir))
-    return split, tuned_effects(winners(error_curves(split)), EFFECTS)
+    tables = RatingTables(spark, data_dir)
+    split, curves = _split_and_sweep(tables)
+    return split, tuned_effects(winners(curves), tables.effects())
 
 
 def _final_model(spark: SparkSession, data_dir: str) -> tuple[ThreeWaySplit, EffectsModel]:
@@ -139,7 +146,8 @@ def _final_model(spark: SparkSession, data_dir: str) -> tuple[ThreeWaySplit, Eff
 
 def compare_unpenalized_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the plain mean, of each effect alone and of all three, without penalties."""
-    return compare_models(split_history(RatingTables(spark, data_dir)))
+    tables = RatingTables(spark, data_dir)
+    return compare_models(split_history(tables), tables.effects(), with_regularized=False)
 
 
 def comparison_sql(n_methods: int) -> list[str]:
@@ -147,10 +155,12 @@ def comparison_sql(n_methods: int) -> list[str]:
     plain = [(key, 0) for key in KEYS]
     choices = list(enumerate([[], *([step] for step in plain), plain, sql.TUNED_STEPS][:n_methods], start=1))
     errors = (
-        f"SELECT {step} AS step, '{METHODS[step - 1]}' AS method, count(*) AS n_scored, {sql.rmse()} AS rmse FROM m{step}"
+        f"""SELECT {step} AS step, '{METHODS[step - 1]}' AS method, count(*) AS n_scored, {sql.rmse()} AS rmse
+            FROM m{step}"""
         for step, _ in choices
     )
-    return [*(sql.fit_and_score(f"m{step}", "train", "test", steps) for step, steps in choices), " UNION ALL ".join(errors)]
+    fits = [sql.fit_and_score(f"m{step}", "train", "test", steps) for step, steps in choices]
+    return [*fits, " UNION ALL ".join(errors)]
 
 
 UNPENALIZED_COMPARISON_SQL = sql.query(sql.HISTORY, sql.three_way_split(), *comparison_sql(5))
@@ -158,7 +168,8 @@ UNPENALIZED_COMPARISON_SQL = sql.query(sql.HISTORY, sql.three_way_split(), *comp
 
 def sweep_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each effect's error curve over the grid on the first tuning hold-out, with its best penalty marked."""
-    return error_curves(split_history(RatingTables(spark, data_dir)), replace(StudySettings(), repeats=1)).drop("rep")
+    _, curves = _split_and_sweep(RatingTables(spark, data_dir), repeats=1)
+    return curves.drop("rep")
 
 
 PENALTY_CURVES_SQL = sql.query(
@@ -168,7 +179,8 @@ PENALTY_CURVES_SQL = sql.query(
 
 def tune_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each effect's best penalty on each of the five hold-outs, and their mean, which is the tuned penalty."""
-    return winners(error_curves(split_history(RatingTables(spark, data_dir))))
+    _, curves = _split_and_sweep(RatingTables(spark, data_dir))
+    return winners(curves)
 
 
 _TUNED_SPLIT = f"{sql.HISTORY}, {sql.three_way_split()}, {sql.tuning()}"
@@ -194,7 +206,8 @@ def train_final_model(spark: SparkSession, data_dir: str, output_dir: str | None
 FINAL_MODEL_SQL = sql.query(
     _TUNED_SPLIT,
     sql.model("final", "dev", sql.TUNED_STEPS),
-    f"""SELECT effect, key_value, n, (SELECT max(tuned_penalty) FROM winners w WHERE w.effect = e.effect) AS penalty, bias
+    f"""SELECT effect, key_value, n,
+               (SELECT max(tuned_penalty) FROM winners w WHERE w.effect = e.effect) AS penalty, bias
         FROM ({sql.effect_rows("final")}) e""",
 )
 
@@ -219,7 +232,7 @@ FINAL_VALIDATION_SQL = sql.query(
     _TUNED_SPLIT,
     sql.fit_and_score("final", "dev", "validation", sql.TUNED_STEPS),
     f"""SELECT (SELECT count(*) FROM dev) AS n_dev, count(*) AS n_validation,
-               {", ".join(f"{penalty} AS {name}_penalty" for name, (_, penalty) in zip(sql.NAMED_KEYS, sql.TUNED_STEPS))},
+               {", ".join(f"{step[1]} AS {name}_penalty" for name, step in zip(sql.NAMED_KEYS, sql.TUNED_STEPS))},
                (SELECT avg(rating) FROM dev) AS mu, {sql.rmse()} AS rmse, {sql.rmse()} < 0.8649 AS meets_goal
         FROM final""",
 )

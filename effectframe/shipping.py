@@ -8,5 +8,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that use them, so executors need not have the package installed."""
+    """Send a module's functions along with the tasks that use them, so executors need not have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -20,9 +20,11 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from effectframe.shipping import ship_with_tasks
-from effectframe.sources.tables import batch_limit
+from effectframe.sources.tables import stream_options
 from effectframe.storage.scratch import small_table
 
 ship_with_tasks(__name__)
@@ -68,7 +70,7 @@ def stream_archive_folder(
 ) -> DataFrame:
     """The non-empty files of ``read_archive_folder`` as they arrive. Senders must move finished files into place."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_archives(reader.options(**batch_limit(spark, files_per_batch)).load(folder), max_inline_bytes)
+    return _as_archives(reader.options(**stream_options(spark, files_per_batch)).load(folder), max_inline_bytes)
 
 
 def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +80,7 @@ def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
     def without_scheme(uri: str) -> Column:
         return F.regexp_replace(uri, r"^[^:/]+:/+", "").alias("place")
 
-    listed = small_table(spark, [(uri,) for uri in files.inputFiles()], "uri string").select("uri", without_scheme("uri"))
+    listed = small_table(spark, zip(files.inputFiles()), "uri string").select("uri", without_scheme("uri"))
     empty = listed.join(files.select(without_scheme("_metadata.file_path")), "place", "left_anti")
     return empty.select(*_identity("uri"), F.lit(b"").alias("zip_bytes"), F.lit(None).cast("string").alias("path"))
 
@@ -98,15 +100,16 @@ def _as_archives(files: DataFrame, max_inline_bytes: int) -> DataFrame:
 
 
 def read_members(archives: DataFrame, names: Sequence[str] = (RATINGS_MEMBER, CATALOG_MEMBER)) -> DataFrame:
-    """``archive_id, file_name, member_name, line_no, line_text, reason`` for the members with one of the base ``names``.
+    """``archive_id, file_name, member_name, line_no, line_text, reason`` for the members with these base ``names``.
 
     Lines end at LF, CRLF or CR, and bytes that are not UTF-8 become U+FFFD. An archive is read whole or not at all: if
     it cannot be opened or a wanted member is damaged, it gives a single row that has a ``reason`` and no line.
     """
     wanted, block_characters = frozenset(names), BLOCK_CHARACTERS
+    schema = to_arrow_schema(T.StructType.fromDDL(_BLOCK_SCHEMA))
     path = F.col("path") if "path" in archives.columns else F.lit(None).cast("string").alias("path")
     blocks = archives.select("archive_id", "file_name", "zip_bytes", path).mapInArrow(
-        lambda batches: _unpack(batches, wanted, block_characters), _BLOCK_SCHEMA
+        lambda batches: _unpack(batches, schema, wanted, block_characters), _BLOCK_SCHEMA
     )
     lines = blocks.repartition("archive_id", "member_name", "first_line").select(
         "*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text")
@@ -120,11 +123,9 @@ def is_member(name: str) -> Column:
     return F.substring_index("member_name", "/", -1) == name
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], names: frozenset[str], block_characters: int) -> Iterator[pa.RecordBatch]:
-    text, number = pa.string(), pa.int64()
-    schema = pa.schema(
-        {"archive_id": number, "file_name": text, "member_name": text, "first_line": number, "text": text, "reason": text}
-    )
+def _unpack(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, names: frozenset[str], block_characters: int
+) -> Iterator[pa.RecordBatch]:
     pending, pending_size = [], 0
     for batch in batches:
         for position in range(batch.num_rows):

@@ -27,11 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """The file-source option that bounds a micro-batch: by number of files if given, otherwise by size."""
+def stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
+    """Options for a stream of files. A micro-batch is bounded by its number of files if given, otherwise by size."""
+    # Spark would otherwise skip a late file whose modification time is a week behind the newest.
+    options = {"maxFileAge": "36500d"}
     if files_per_batch is not None:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return {**options, "maxFilesPerTrigger": files_per_batch}
+    return {**options, "maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,4 +42,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if not Location(spark, path).is_folder():
         # The file source takes a single file only in the form of a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark, files_per_batch)).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(**stream_options(spark, files_per_batch)).parquet(path)

@@ -12,7 +12,8 @@ from effectframe.storage.tables import Commit, VersionedFolder
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line_text`` for every line of a file, or of all files below a folder.
 
-    The CSV reader is not used, because it gives a meaning to quotes and drops fields beyond the schema.
+    A byte-order mark at the start of a file is dropped. The CSV reader is not used, because it gives a meaning to
+    quotes and drops fields beyond the schema.
     """
     lines = spark.read.text(path, recursiveFileLookup=True)
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))

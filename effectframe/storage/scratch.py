@@ -81,10 +81,13 @@ class Sized:
     folder: OwnFolder | None = None
 
     def project(self, *expressions: str) -> Sized:
-        """The same rows with other columns. The size stays an upper bound as long as no text or array grows."""
-        frame = self.frame.selectExpr(*expressions)
-        added_fields = len(frame.columns) - len(self.frame.columns)
-        return replace(self, frame=frame, n_bytes=self.n_bytes + self.n_rows * added_fields * FIELD_BYTES)
+        """The same rows with other columns, given as SQL. None may be a longer text or array than those it replaces."""
+        return self.as_frame(self.frame.selectExpr(*expressions))
+
+    def as_frame(self, frame: DataFrame, added_values: int = 0) -> Sized:
+        """The size of ``frame``, a projection of these rows whose arrays hold ``added_values`` more numbers per row."""
+        added = len(frame.columns) - len(self.frame.columns) + added_values
+        return replace(self, frame=frame, n_bytes=self.n_bytes + self.n_rows * added * FIELD_BYTES)
 
     def release(self) -> None:
         """Remove the staged files early. The frame cannot be read afterwards."""
@@ -121,7 +124,7 @@ def write_measured(frame: DataFrame, path: str, totals: Mapping[str, str] | None
     observation = Observation()
     aggregates = {**_size_totals(frame), **(totals or {})}
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    observed.write.parquet(path)
+    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     values = dict(observation.get)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return Sized(stored, values.pop("_n_rows"), values.pop("_n_bytes"), values)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from effectframe.operators.joins import null_safe_join
+from effectframe.operators.joins import matching, null_safe_join
 from effectframe.operators.ranking import latest_per_key
 from effectframe.storage.files import Location
 from effectframe.storage.scratch import stage
@@ -65,7 +65,7 @@ class VersionedFolder:
         return Location(self.spark, f"{commit.path}/_manifest.json").read_json()
 
     def commit(self, write: Callable[[Commit], dict[str, Any]], label: str = "", full: bool = True) -> bool:
-        """Let ``write`` fill a new folder and return its manifest, then publish it. False if the label was used before."""
+        """Let ``write`` fill a new folder and return its manifest, then publish it. False if the label is taken."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '-' and '_', not {label!r}.")
         earlier = self.commits()
@@ -160,8 +160,8 @@ class KeyedTable(_ParquetFolder):
         """``rows`` and the stored rows with the same keys."""
         if self._is_blank():
             return rows
-        rows = stage(rows).frame
-        return rows.union(null_safe_join(self.read(), rows.select(*self.keys), self.keys, "left_semi").select(*rows.columns))
+        staged = stage(rows)
+        return staged.frame.union(matching(self.read(), staged, self.keys).select(*rows.columns))
 
     def _is_blank(self) -> bool:
         return all(commit.label == _CREATED for commit in self.commits())

@@ -13,10 +13,11 @@ from effectframe.functions.features import is_finite, utc_day
 from effectframe.functions.sql_text import double
 from effectframe.models.additive import EffectsModel, attach, fit
 from effectframe.models.store import ModelStore
-from effectframe.operators.joins import lookup, null_safe_join
+from effectframe.operators.joins import lookup
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.fitting import saved_standard_model
 from effectframe.plans.inputs import MOVIE, USER, RatingTables, output_folder
+from effectframe.storage.scratch import stage
 from effectframe.storage.tables import KeyedTable
 from effectframe.streaming.runner import Pace, distinct_messages, run
 
@@ -73,16 +74,17 @@ def stream_user_effects(
     if not store.commits():
         store.save(fit(RatingTables(spark, data_dir).read("ratings"), "rating", [MOVIE, USER]))
     history = store.load()
-    frozen = EffectsModel(history.mu, history.n, (history["movie"],))
-    past = history["user"].table().selectExpr("user_id", "n AS n_history", "residual_sum AS history_sum")
+    frozen, past = EffectsModel(history.mu, history.n, (history["movie"],)), history["user"]
+    n_history, history_sum = f"coalesce({past.count_sql}, 0)", f"coalesce({past.residual_sum_sql}, 0)"
+    bias = f"({history_sum} + live_sum) / ({n_history} + n_live + {double(past.penalty)}) AS bias"
     users = KeyedTable(spark, f"{folder}/user_effects", ["user_id"])
 
     def write(messages: DataFrame, label: str) -> None:
         residual = F.col("rating") - frozen.prediction(fallback=True)
-        new = attach(messages, frozen).groupBy("user_id").agg(F.count("*").alias("n_live"), F.sum(residual).alias("live_sum"))
-        both = null_safe_join(users.added_to(new), past, ["user_id"], "left").fillna({"n_history": 0, "history_sum": 0.0})
-        bias = f"(history_sum + live_sum) / (n_history + n_live + {double(history['user'].penalty)}) AS bias"
-        users.upsert(both.selectExpr("user_id", "n_history", "n_live", "live_sum", bias), label)
+        by_user = attach(messages, frozen).groupBy("user_id")
+        live = stage(users.added_to(by_user.agg(F.count("*").alias("n_live"), F.sum(residual).alias("live_sum"))))
+        both = lookup(live.frame, past.source)
+        users.upsert(both.selectExpr("user_id", f"{n_history} AS n_history", "n_live", "live_sum", bias), label)
 
     users.create(T.StructType.fromDDL("user_id long, n_history long, n_live long, live_sum double, bias double"))
     run(_rated_messages(spark, data_dir, pace).select("user_id", "movie_id", "rating"), folder, write, pace)
@@ -100,24 +102,28 @@ LIVE_USER_EFFECTS_SQL = sql.query(
 )
 
 
-def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Track the saved ``model``'s coverage and error per day of rating in ``daily_errors``. Late ratings amend their day."""
+def stream_daily_rmse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Track the saved ``model``'s coverage and error per day in ``daily_errors``. Late ratings amend their own day."""
     tables, folder = RatingTables(spark, data_dir), output_folder(spark, output_dir)
-    model, genres = saved_standard_model(tables, folder).load(), tables.genres
+    model = saved_standard_model(tables, folder).load().with_attributes(tables.genres)
     days = KeyedTable(spark, f"{folder}/daily_errors", ["rating_day"])
-    sums = ["count(*) AS n", "count(error) AS n_covered", "sum(error) AS error_sum", "sum(error * error) AS squared_sum"]
+    sums = [
+        F.count("*").alias("n"),
+        F.count("error").alias("n_covered"),
+        F.sum("error").alias("error_sum"),
+        F.sum(F.pow("error", 2)).alias("squared_sum"),
+    ]
     figures = ["try_divide(error_sum, n_covered) AS mean_error", "sqrt(try_divide(squared_sum, n_covered)) AS rmse"]
 
     def write(messages: DataFrame, label: str) -> None:
-        scored = model.transform(lookup(messages, genres, reused=True))
+        scored = model.transform(messages)
         errors = scored.select(utc_day("ts").alias("rating_day"), F.expr("rating - prediction AS error"))
-        days.upsert(days.added_to(errors.groupBy("rating_day").agg(*map(F.expr, sums))).selectExpr("*", *figures), label)
+        days.upsert(days.added_to(errors.groupBy("rating_day").agg(*sums)).selectExpr("*", *figures), label)
 
-    days.create(
-        T.StructType.fromDDL(
-            "rating_day date, n long, n_covered long, error_sum double, squared_sum double, mean_error double, rmse double"
-        )
-    )
+    schema = "rating_day date, n long, n_covered long, error_sum double, squared_sum double"
+    days.create(T.StructType.fromDDL(f"{schema}, mean_error double, rmse double"))
     run(_rated_messages(spark, data_dir, pace).select("user_id", "movie_id", "rating", "ts"), folder, write, pace)
     return days.read().drop("error_sum", "squared_sum")
 

@@ -40,7 +40,9 @@ def watch_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str,
     return ratings.read()
 
 
-def stream_ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_ingest_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append each feed message once to ``joined``, with title and genres, or to ``quarantine`` if it has no rating."""
     folder, catalog = output_folder(spark, output_dir), RatingTables(spark, data_dir).catalog
     joined, quarantine = Table(spark, f"{folder}/joined"), Table(spark, f"{folder}/{QUARANTINE}")
@@ -62,7 +64,7 @@ LANDED_FEED_SQL = sql.query(sql.FEED, "FROM feed")
 def stream_latest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each user's newest rating of each movie in ``current_ratings``. A late message never replaces a newer one."""
+    """Keep each user's newest rating of each movie in ``current_ratings``. A late one never replaces a newer one."""
     folder, pair = output_folder(spark, output_dir), ["user_id", "movie_id"]
     feed = stream_table(spark, data_dir, "rating_feed", pace.files_per_batch).where(is_finite("rating"))
     # A maximum does not mind repeated deliveries, so no state is spent on recognising them.

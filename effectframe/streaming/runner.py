@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +20,9 @@ from effectframe.storage.scratch import scratch_scope, stage
 
 # State that must last for ever belongs on disk, not on the heap. A session's own choices take precedence.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -80,4 +84,11 @@ def run(stream: DataFrame, folder: str, write: Callable[[DataFrame, str], object
 
 def distinct_messages(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The rating feed with each message once. There is no watermark, because a repeat may come at any later time."""
-    return stream_table(spark, data_dir, "rating_feed", pace.files_per_batch).dropDuplicates(["event_id"])
+    feed = stream_table(spark, data_dir, "rating_feed", pace.files_per_batch)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+    # Streaming de-duplication has no step before its shuffle. Without one, a flood of copies would all go to one task.
+    return feed.mapInArrow(first_of_each, feed.schema).dropDuplicates(["event_id"])

@@ -11,11 +11,10 @@ from effectframe.functions.features import is_finite
 from effectframe.models.additive import fit
 from effectframe.models.store import ModelStore
 from effectframe.models.tuning import sweep_hold_outs, tuned_effects, winners
-from effectframe.operators.joins import lookup
 from effectframe.operators.splits import DEFAULT_REPEATS, repeated_hold_outs
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.fitting import SCORED_REQUESTS, saved_standard_model
-from effectframe.plans.inputs import EFFECTS, KEYS, RATING_SPLIT, RatingTables, output_folder
+from effectframe.plans.inputs import RATING_SPLIT, RatingTables, output_folder
 from effectframe.sources.tables import stream_table
 from effectframe.storage.scratch import scratch_scope
 from effectframe.storage.tables import Table
@@ -39,13 +38,13 @@ class RequestScorer:
 
     def _answer(self, requests: DataFrame, label: str) -> None:
         version = self.store.newest()
-        scored = self.store.load(version).transform(lookup(requests, self.tables.genres, reused=True), fallback=True)
+        scored = self.store.load(version).with_attributes(self.tables.genres).transform(requests, fallback=True)
         answers = scored.withColumn("model_version", F.lit(version.version).cast("long"))
         self.predictions.append(answers.select(*self.schema.names), label)
 
 
 class Retrainer:
-    """Collects the history and the feed in ``training_rows``, and publishes a retuned model whenever they have grown."""
+    """Collects the history and the feed in ``training_rows``, and publishes a retuned model whenever they grow."""
 
     def __init__(self, tables: RatingTables, store: ModelStore, folder: str, repeats: int = DEFAULT_REPEATS):
         self.tables, self.store, self.folder, self.repeats = tables, store, folder, repeats
@@ -56,22 +55,22 @@ class Retrainer:
         if not self.store.commits():
             with scratch_scope():
                 self._collect(self.tables.rated("ratings"), "rating_id", "history")
-                self.store.save(fit(self.training_rows.read(), "rating", EFFECTS), "history")
+                self.store.save(fit(self.training_rows.read(), "rating", self.tables.effects()), "history")
         messages = distinct_messages(self.tables.spark, self.tables.data_dir, pace).where(is_finite("rating"))
         return start(messages, f"{self.folder}/feed_checkpoint", self._retrain, pace)
 
     def _collect(self, ratings: DataFrame, id_column: str, label: str) -> None:
         # The two sources number their records independently, so an id also says which numbering it is from.
-        rows = lookup(ratings.select(id_column, "user_id", "movie_id", "rating"), self.tables.genres)
-        self.training_rows.append(rows.selectExpr(f"concat('{id_column}:', {id_column}) AS rating_id", *KEYS, "rating"), label)
+        rating_id = f"concat('{id_column}:', {id_column}) AS rating_id"
+        self.training_rows.append(ratings.selectExpr(rating_id, "user_id", "movie_id", "rating"), label)
 
     def _retrain(self, messages: DataFrame, label: str) -> None:
         if self.store.has(label) or messages.isEmpty():
             return
         self._collect(messages, "event_id", label)
-        rows = self.training_rows.read()
-        curves = sweep_hold_outs(repeated_hold_outs(rows, RATING_SPLIT, self.repeats), "rating", EFFECTS)
-        self.store.save(fit(rows, "rating", tuned_effects(winners(curves), EFFECTS)), label)
+        rows, effects = self.training_rows.read(), self.tables.effects()
+        curves = sweep_hold_outs(repeated_hold_outs(rows, RATING_SPLIT, self.repeats), "rating", effects)
+        self.store.save(fit(rows, "rating", tuned_effects(winners(curves), effects)), label)
 
 
 def stream_score_requests(

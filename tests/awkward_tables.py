@@ -1,4 +1,4 @@
-"""Small tables full of hard cases. Everything here, the damaged lines and archives included, is made up for the tests."""
+"""Small tables full of hard cases. All of it, the damaged lines and archives included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ RATING_LINES = [
     "1:::10::4::1",
     "1\t10\t4\t1",
     "1\t::10::4::1",
-    "1::10::4::1 ",
+    "1::10::4::1\u2028",
     '"1::10::4::1',
     "user::movie::rating::time",
     *(f"1::10::{stars}::1" for stars in ["NA", "NaN", "Infinity", "3,5", "3.", ".5", "1e1", "4d", "４", ""]),

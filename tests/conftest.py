@@ -19,10 +19,12 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "2",
         # Far from UTC, so that anything that leans on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
-    session = build_session(local_cores=4, settings=settings)
+    session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

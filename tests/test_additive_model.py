@@ -1,5 +1,6 @@
 """A model small enough to work out by hand. The expected values were computed with exact fractions."""
 
+import itertools
 import math
 
 import pytest
@@ -7,9 +8,12 @@ from pyspark.sql import functions as F
 
 from effectframe import Design, Effect, ModelStore, RefreshableModel, fit, fit_many, score_models
 from effectframe.functions.metrics import rmse, strict_rmse
+from effectframe.models.additive import with_attributes
+from effectframe.models.evaluation import covered_rows
 from effectframe.models.tuning import mark_best, sweep_hold_outs, tune_in_sequence, tuned_effects, winners
+from effectframe.operators.joins import Lookup
 from effectframe.operators.splits import HoldOuts
-from effectframe.storage.scratch import scratch_scope, small_table
+from effectframe.storage.scratch import measure, scratch_scope, small_table
 from tests.comparing import assert_rows, assert_same_table
 
 SCHEMA = "user_id long, movie_id long, genres string, rating double"
@@ -50,10 +54,27 @@ def test_models_fitted_side_by_side_keep_their_own_order_and_penalties(train, he
         (SHRUNK[1], SHRUNK[0], SHRUNK[2]): 0.573614,
     }
     models = fit_many(train, "rating", [Design(effects) for effects in expected])
-    errors = score_models(held_back, "rating", models, {"position": range(len(models))})
+    errors = score_models(held_back, "rating", models, zip(range(len(models))), "position int")
     assert_rows(errors.select("position", F.round("rmse", 6)), enumerate(expected.values()))
 
 
+def test_a_key_from_a_table_gives_the_same_models_as_the_column(train, held_back, either_join):
+    catalog = Lookup(("movie_id",), measure(train.select("movie_id", "genres").distinct()))
+    orders = list(itertools.permutations(SHRUNK))
+    labels = list(zip(range(len(orders)))), "position int"
+    direct = fit_many(train, "rating", [Design(order) for order in orders])
+    looked_up = fit_many(train.drop("genres"), "rating", [Design(with_attributes(order, catalog)) for order in orders])
+    expected = score_models(held_back, "rating", direct, *labels)
+    assert_same_table(score_models(held_back.drop("genres"), "rating", looked_up, *labels), expected)
+
+
+def test_a_new_movie_is_covered_by_a_model_that_only_uses_its_genres(spark, train):
+    catalog = measure(small_table(spark, [(10, "A"), (20, "A"), (40, "A"), (50, "C")], "movie_id long, genres string"))
+    effects = with_attributes([GENRES], Lookup(("movie_id",), catalog))
+    rows = small_table(spark, [(40,), (50,), (60,)], "movie_id long")
+    assert_rows(covered_rows(rows, train.drop("genres"), effects), [(40,), (60,)])
+
+
 def test_a_model_without_effects_predicts_the_mean(train, held_back):
     assert_rows(fit(train, "rating", []).transform(held_back).select("prediction", "n_unseen"), [(3.5, 0)] * 3)
 
@@ -95,7 +116,8 @@ def test_sweeps_find_the_best_penalties(train, held_back):
 
 def test_noise_does_not_break_ties_and_null_never_wins(spark):
     points = [("a", 0, None), ("a", 1, 0.5 + 1e-15), ("a", 2, 0.5), ("b", 0, None)]
-    marked = mark_best(small_table(spark, points, "effect string, penalty double, rmse double"), ["effect"], ["penalty"])
+    errors = small_table(spark, points, "effect string, penalty double, rmse double")
+    marked = mark_best(errors, ["effect"], ["penalty"])
     assert_rows(marked.where("is_best").select("effect", "penalty"), [("a", 1)])
 
 

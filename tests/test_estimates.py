@@ -59,14 +59,16 @@ def test_joint_effects_barely_move_when_refitted(spark, tmp_path, data_dir, hist
         assert not found and all(by_value[value].n == len(rows) for value, rows in groups.items())
         model.effects[key] = {value: row.bias for value, row in by_value.items()}
 
-    gap = max(abs(bias - model.effects[key][value]) for key in KEYS.values() for value, bias in model.refitted(key).items())
+    gap = max(
+        abs(bias - model.effects[key][value]) for key in KEYS.values() for value, bias in model.refitted(key).items()
+    )
     assert gap <= 0.005 and model.objective() <= single_pass
     assert Table(spark, f"{tmp_path}/convergence").read().first().gap == pytest.approx(gap)
 
 
-def test_backfitting_refuses_an_item_in_two_groups(spark):
+def test_backfitting_refuses_groups_that_the_item_does_not_determine(spark):
     rows = small_table(spark, [(1, 1, 1, 4.0), (1, 2, 2, 3.0)], "a int, b int, c int, y double")
-    with pytest.raises(ValueError, match="single c"):
+    with pytest.raises(ValueError, match="c to come from a table keyed by a"):
         fit_jointly(rows, "y", [Effect(key, key) for key in "abc"])
 
 
@@ -77,7 +79,8 @@ def test_penalties_by_variance(spark, data_dir, history):
         groups = [[row["rating"] - mu for row in rows] for rows in brute_force.grouped(history, key).values()]
         noise = spread = pvariance(ratings) / 2
         for _ in range(20):
-            beliefs = [(sum(each) / (len(each) + noise / spread), noise / (len(each) + noise / spread)) for each in groups]
+            penalty = noise / spread
+            beliefs = [(sum(each) / (len(each) + penalty), noise / (len(each) + penalty)) for each in groups]
             spread = fmean(mean**2 + variance for mean, variance in beliefs)
             noise = fmean((x - mean) ** 2 + variance for each, (mean, variance) in zip(groups, beliefs) for x in each)
         expected.append((effect, len(groups), noise, spread, noise / spread))
@@ -150,7 +153,8 @@ def test_the_bootstrap_interval_agrees_with_normal_theory(spark, data_dir, error
     ((n, rmse, low, high),) = diagnostics.bootstrap_rmse_interval(spark, data_dir).collect()
     assert (n, rmse) == (len(errors), pytest.approx(math.sqrt(np.square(errors).mean())))
     standard_error = np.square(errors).std() / (2 * rmse * math.sqrt(n))
-    assert [low, high] == pytest.approx([rmse - 1.96 * standard_error, rmse + 1.96 * standard_error], abs=standard_error / 2)
+    expected = [rmse - 1.96 * standard_error, rmse + 1.96 * standard_error]
+    assert [low, high] == pytest.approx(expected, abs=standard_error / 2)
 
 
 def test_resamples_over_many_blocks_have_exactly_n_rows_and_the_right_spread(spark):

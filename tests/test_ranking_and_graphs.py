@@ -42,8 +42,10 @@ def test_users_who_have_seen_nearly_everything_still_get_exact_lists(spark, monk
     generator = random.Random(1)
     scores = {item: float(generator.randrange(40)) for item in range(n_items)}
     best_first = sorted(scores, key=lambda item: (-scores[item], item))
-    histories = [[], best_first, best_first[:-3], best_first[:54], best_first[:55] * 3, best_first[2:200], best_first[::2]]
-    seen = [(user, item) for user, history in enumerate(histories) for item in history] + [(None, 1), (0, None), (0, -1)]
+    histories = [best_first[:n] for n in (0, 54, -3, n_items)] + [best_first[:55] * 3, best_first[2:200]]
+    histories.append(best_first[::2])
+    seen = [(user, item) for user, history in enumerate(histories) for item in history]
+    seen += [(None, 1), (0, None), (0, -1)]
     lists = top_unseen(
         spark.range(len(histories)).toDF("user"),
         small_table(spark, scores.items(), "item long, score double"),
@@ -60,19 +62,19 @@ def test_users_who_have_seen_nearly_everything_still_get_exact_lists(spark, monk
     assert_rows(lists, expected)
 
 
-@pytest.mark.parametrize(("n", "cell_size"), [(1, 16), (4, 16), (700, 16), (700, 2)])
-def test_neighbours_are_those_of_a_full_comparison(spark, n, cell_size):
-    vectors = np.random.default_rng(n).normal(size=(n, 4))
+@pytest.mark.parametrize(("n", "cell_size", "weight"), [(1, 16, None), (4, 16, None), (700, 2, None), (700, 16, "w")])
+def test_neighbours_are_those_of_a_full_comparison(spark, n, cell_size, weight):
+    generator = np.random.default_rng(n)
+    vectors, weights = generator.normal(size=(n, 4)), generator.choice([0.0, 0.3, 0.9, 1.0] if weight else [1.0], n)
     vectors[: n // 3] = vectors[0]
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    similarity = np.round(unit @ unit.T, 9)
-    expected = [
-        (one, place, other, similarity[one, other])
-        for one in range(n)
-        for place, other in enumerate([i for i in np.argsort(-similarity[one], kind="stable") if i != one][:5], start=1)
-    ]
-    rows = small_table(spark, [*enumerate(vectors.tolist()), (-1, [0.0] * 4)], "id long, vector array<double>")
-    assert_rows(nearest_neighbours(rows, "id", "vector", 5, cell_size), expected)
+    expected = []
+    for one, similarity in enumerate(np.round(unit @ unit.T * weights, 9)):
+        others = [other for other in np.argsort(-similarity, kind="stable") if other != one]
+        expected += [(one, place, other, similarity[other]) for place, other in enumerate(others[:5], start=1)]
+    rows = [*zip(range(n), vectors.tolist(), weights), (-1, [0.0] * 4, 1.0)]
+    table = small_table(spark, rows, "id long, vector array<double>, w double")
+    assert_rows(nearest_neighbours(table, "id", "vector", 5, weight, cell_size), expected)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -87,6 +89,6 @@ def test_long_chains_are_found_although_no_task_sees_more_than_a_few_edges(spark
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 40)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     movies = random.Random(2).sample(range(-1000, 1000), 900)
-    links = [(user, movies[user + step]) for user in range(899) for step in (0, 1) if (user, step) not in ((9, 1), (700, 1))]
+    links = list(enumerate(movies)) + [(user, movies[user + 1]) for user in range(899) if user not in (9, 700)]
     found = bipartite_components(small_table(spark, links, "user long, movie long"), "user", "movie")
     assert_rows(found, brute_force.components(links))

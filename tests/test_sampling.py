@@ -36,7 +36,8 @@ def rows_of(spark, values):
 def test_quantiles_are_exact(spark, monkeypatch, values):
     monkeypatch.setattr(quantiles, "FINE_BINS", 32)
     found = exact_quantiles(rows_of(spark, [*values, None, math.nan, math.inf]), "rating", QUARTILES)
-    assert [each.value for each in found] == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), rel=1e-15, abs=0)
+    expected = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+    assert [each.value for each in found] == pytest.approx(expected, rel=1e-15, abs=0)
     assert [each.n_at_or_below for each in found] == [sum(value <= each.value for value in values) for each in found]
 
 
@@ -104,7 +105,7 @@ def test_uncovered_rows_return_in_one_pass(spark, monkeypatch, either_join):
         ("picked: new genres", 2, 10, "C", "dev"),
         ("picked: null genres", 1, 99, None, "validation"),
     ]
-    monkeypatch.setattr(splits, "draw", lambda *_: [F.col("name").startswith("kept").cast("int")])
+    monkeypatch.setattr(splits, "draw", lambda *_: ["int(startswith(name, 'kept'))"])
     rows = small_table(spark, cases, "name string, user long, movie long, genres string, expected string")
     split = split_two_ways(rows.withColumn("y", F.lit(1.0)), SplitRule("y", "name", ("movie", "user", "genres")))
     assert_rows(split.select("name", "split"), [(case[0], case[-1]) for case in cases])

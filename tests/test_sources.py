@@ -101,10 +101,11 @@ def test_loading_archives_accounts_for_every_line_and_can_be_repeated(spark, tmp
 
     lines, unreadable = brute_force.archive_lines(delivered)
     bad_ratings = [line for line in lines if "ratings" in line[1] and not brute_force.rating_record(line[3])]
-    bad_movies = [line for line in lines if "movies" in line[1] and line[3][:1] in ("", "x", "﻿")]
+    bad_movies = [line for line in lines if "movies" in line[1] and line[3][:1] in ("", "x", "\ufeff")]
     quarantine = Table(spark, f"{tmp_path}/out/quarantine").read()
     assert quarantine.where("reason IS NULL").isEmpty()
-    assert_rows(quarantine.select(*LINE_COLUMNS), bad_ratings + bad_movies + [(i, None, None, None) for i in unreadable])
+    bad_archives = [(number, None, None, None) for number in unreadable]
+    assert_rows(quarantine.select(*LINE_COLUMNS), bad_ratings + bad_movies + bad_archives)
 
 
 def test_loading_text_files(spark, tmp_path):
@@ -114,11 +115,20 @@ def test_loading_text_files(spark, tmp_path):
     joined = load_text_files(spark, f"{tmp_path}/ratings", f"{tmp_path}/catalog", f"{tmp_path}/out")
     assert_rows(
         joined,
-        [(1, 10, 5, 1, "", ""), (1, 20, 3.5, 2, "One", "War"), (1, 20, 3.5, 2, "Two", "War"), (2, 99, 0.5, 4, None, None)],
+        [
+            (1, 10, 5, 1, "", ""),
+            (1, 20, 3.5, 2, "One", "War"),
+            (1, 20, 3.5, 2, "Two", "War"),
+            (2, 99, 0.5, 4, None, None),
+        ],
     )
     assert_rows(
         Table(spark, f"{tmp_path}/out/quarantine").read().select("line_text", "reason"),
-        [("1::10::NA::3", "invalid rating"), ("2::99", "wrong number of fields"), ("x::Three::War", "invalid movie_id")],
+        [
+            ("1::10::NA::3", "invalid rating"),
+            ("2::99", "wrong number of fields"),
+            ("x::Three::War", "invalid movie_id"),
+        ],
     )
 
 
@@ -143,7 +153,8 @@ def test_merging_a_catalog_again_changes_nothing(spark, tmp_path, awkward_dir):
     first, second = (records.upsert_catalog(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert_same_table(second.drop("outcome"), first.drop("outcome"))
     assert_rows(second.select("outcome").distinct(), [("unchanged",)])
-    assert_rows(Table(spark, f"{tmp_path}/quarantine").read().select("line_text"), [("",), ("x::Bad Id (2000)::Drama",)])
+    quarantine = Table(spark, f"{tmp_path}/quarantine").read()
+    assert_rows(quarantine.select("line_text"), [("",), ("x::Bad Id (2000)::Drama",)])
 
 
 def test_failing_ratings_are_stored_with_their_checks(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams must give the batch answer whatever the batch borders, also when stopped between writing and publishing."""
 
+import os
 import time
 
 import pytest
@@ -65,6 +66,9 @@ def test_arriving_archives_land_exactly_once(spark, tmp_path, awkward_dir, stop_
     with pytest.raises(StreamingQueryException, match="on purpose"):
         landing.watch_archive_folder(spark, inbox, output, Pace(files_per_batch=3))
     write_archives(tmp_path / "inbox", archives[1::2])
+    for archive_id, file_name, _ in archives[1::2]:
+        # These files arrive late and keep the modification time that they had long ago.
+        os.utime(f"{inbox}/{archive_id}_{file_name}", (86_400, 86_400))
     landed = landing.watch_archive_folder(spark, inbox, output)
 
     delivered = brute_force.table(awkward_dir, "rating_archives")
