@@ -190,7 +190,11 @@ class _StoredFile(io.RawIOBase):
         return True
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            # The zip reader probes positions before the start of short files, and expects this error there.
+            raise OSError(str(error)) from error
 
     def readinto(self, buffer: memoryview) -> int:
         try:
