@@ -145,9 +145,9 @@ class EffectsModel:
     def covered_sql(self) -> str:
         return f"({self.n_unseen_sql} = 0)"
 
-    def transform(self, rows: DataFrame, fallback: bool = False, reused: bool = False) -> DataFrame:
+    def transform(self, rows: DataFrame, fallback: bool = False) -> DataFrame:
         """Add ``{name}_bias`` for each effect, ``prediction``, ``n_unseen``, and any key that comes from a table."""
-        return attach(rows, self, reused=reused).selectExpr(
+        return attach(rows, self).selectExpr(
             *map(quoted, dict.fromkeys([*rows.columns, *(effect.key for effect in self.effects)])),
             *(f"{effect.bias_sql} AS {quoted(effect.name + '_bias')}" for effect in self.effects),
             f"{self.prediction_sql(fallback)} AS prediction",
@@ -179,9 +179,9 @@ def tables_of(effects: Iterable[FittedEffect], rows: DataFrame) -> list[Lookup]:
     return tables
 
 
-def attach(rows: DataFrame, *models: EffectsModel, reused: bool = False) -> DataFrame:
+def attach(rows: DataFrame, *models: EffectsModel) -> DataFrame:
     """Join the models' effect tables to ``rows``, each shared table once, so that their expressions can be used."""
-    return lookup(rows, *tables_of((effect for model in models for effect in model.effects), rows), reused=reused)
+    return lookup(rows, *tables_of((effect for model in models for effect in model.effects), rows))
 
 
 def sums_per_effect(rows: DataFrame, effects: Sequence[Effect], sums: Mapping[str, str]) -> DataFrame:

@@ -16,7 +16,7 @@ from effectframe.storage.scratch import measure, stage
 def flag_covered(rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: str = "covered") -> DataFrame:
     """Add ``flag``: whether each of the row's keys occurs in ``known``. The combination itself may be new."""
     seen = lookup_per_key(known, keys, F.lit(True), "_seen")
-    checked = lookup(rows, *seen.values(), reused=True)
+    checked = lookup(rows, *seen.values())
     return checked.withColumn(flag, F.expr(" AND ".join(f"{name} IS NOT NULL" for name in seen))).drop(*seen)
 
 
@@ -32,7 +32,7 @@ def flag_known(rows: DataFrame, known: DataFrame, columns: Sequence[str], flag:
     else:
         # With copies merged on both sides, no key of this join is hot.
         shared = null_safe_join(records.distinct(), wanted.distinct(), columns, "left_semi")
-    checked = lookup(rows, Lookup(tuple(columns), stage(shared.withColumn(flag, F.lit(True)))), reused=True)
+    checked = lookup(rows, Lookup(tuple(columns), stage(shared.withColumn(flag, F.lit(True)))))
     return checked.withColumn(flag, F.isnotnull(flag))
 
 

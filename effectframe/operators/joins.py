@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -28,6 +29,9 @@ MAX_HOT_KEYS = 10_000
 # A table with this many times more rows than are looked up in it is thinned out before it is shuffled.
 THINNING_RATIO = 20
 
+# Steps of a physical plan after which a retried task may see its rows in another order.
+_REORDERING = re.compile(r"\bExchange\b|ExistingRDD|InMemoryTableScan")
+
 Keys = tuple[str, ...]
 
 
@@ -106,14 +110,11 @@ def lookup(
 
     large = [each for each in now if each.table.n_bytes > limit]
     if large:
-        if only is None:
-            rows = _shuffle_joins(rows, large, unique_by)
-        else:
-            needed = only.eqNullSafe(True)
-            joined = _shuffle_joins(rows.where(needed), large, unique_by)
-            rows = joined.unionByName(rows.where(~needed), allowMissingColumns=True)
-        if reused or any(each.table.n_bytes > limit for each in later):
-            rows = stage(rows).frame
+        needed = None if only is None else only.eqNullSafe(True)
+        joined = _shuffle_joins(rows if needed is None else rows.where(needed), large, unique_by)
+        if reused:
+            joined = stage(joined).frame
+        rows = joined if needed is None else joined.unionByName(rows.where(~needed), allowMissingColumns=True)
     for each in now:
         if each not in large:
             rows = null_safe_join(rows, F.broadcast(each.table.frame), each.keys, "left")
@@ -122,11 +123,14 @@ def lookup(
 
 def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys) -> DataFrame:
     key_sets = list(dict.fromkeys(each.keys for each in lookups))
+    if key_sets != [unique_by]:
+        rows = _repeatable(rows)
     profiles = _profiles.setdefault(rows, {})
     if unknown := [keys for keys in key_sets if keys not in profiles and keys != unique_by]:
         profiles.update(_sample_keys(rows, unknown))
 
-    joined, limit = rows, broadcast_limit(rows.sparkSession)
+    limit = broadcast_limit(rows.sparkSession)
+    joined = rows.withColumn("_position", F.monotonically_increasing_id())
     for keys in key_sets:
         profile = profiles.get(keys, _KeyProfile(math.inf, {}))
         tables = [each.table for each in lookups if each.keys == keys]
@@ -135,7 +139,17 @@ def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys)
             wanted = stage(rows.select(*map(quoted, keys)).distinct())
             frames = [matching(frame, wanted, keys) for frame in frames]
         joined = _salted_joins(joined, frames, keys, profile.salts_by_hash)
-    return joined
+    return joined.drop("_position")
+
+
+def _repeatable(rows: DataFrame) -> DataFrame:
+    """The rows as they are if they come straight from files, and staged otherwise.
+
+    Rows are salted by their position. If a lost task saw them in another order when run again, some would be joined
+    twice and others not at all.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return stage(rows).frame if _REORDERING.search(plan) else rows
 
 
 def _salted_joins(rows: DataFrame, tables: Sequence[DataFrame], keys: Keys, salts: dict[int, int]) -> DataFrame:
@@ -147,10 +161,7 @@ def _salted_joins(rows: DataFrame, tables: Sequence[DataFrame], keys: Keys, salt
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             return side.join(hot, is_hot, "left").withColumn("_salt", salt).drop(*hot.columns)
 
-        # A retried task must salt its rows as before, so the salt uses nothing random and nothing that depends on the
-        # order of the rows. The partition number spreads rows that are exact copies of each other.
-        integers = [quoted(column.name) for column in rows.schema if isinstance(column.dataType, T.IntegralType)]
-        rows = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *integers), n_salts))
+        rows = salted(rows, F.pmod(F.xxhash64("_position"), n_salts))
         tables = [salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1))) for table in tables]
         keys = (*keys, "_salt")
     for table in tables:

@@ -67,4 +67,4 @@ def _search_whole_ranking(
     theirs = lookup(seen, Lookup((user,), reach.project(user, "_last"))).where("_last IS NOT NULL")
     taken = lookup(theirs, Lookup((item,), ranking)).where("_rank <= _last").select(user, "_rank").distinct()
     free = expand_range(reach.frame, "_first", "_last", "_rank").join(taken, [user, "_rank"], "left_anti")
-    return lookup(stage(top_per_group(free, [user], ["_rank"], k)).frame, Lookup(("_rank",), ranking))
+    return lookup(top_per_group(free, [user], ["_rank"], k), Lookup(("_rank",), ranking))

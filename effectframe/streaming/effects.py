@@ -17,7 +17,6 @@ from effectframe.operators.joins import lookup
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.fitting import saved_standard_model
 from effectframe.plans.inputs import MOVIE, USER, RatingTables, output_folder
-from effectframe.storage.scratch import stage
 from effectframe.storage.tables import KeyedTable
 from effectframe.streaming.runner import Pace, distinct_messages, run
 
@@ -82,8 +81,8 @@ def stream_user_effects(
     def write(messages: DataFrame, label: str) -> None:
         residual = F.col("rating") - frozen.prediction(fallback=True)
         by_user = attach(messages, frozen).groupBy("user_id")
-        live = stage(users.added_to(by_user.agg(F.count("*").alias("n_live"), F.sum(residual).alias("live_sum"))))
-        both = lookup(live.frame, past.source)
+        live = users.added_to(by_user.agg(F.count("*").alias("n_live"), F.sum(residual).alias("live_sum")))
+        both = lookup(live, past.source)
         users.upsert(both.selectExpr("user_id", f"{n_history} AS n_history", "n_live", "live_sum", bias), label)
 
     users.create(T.StructType.fromDDL("user_id long, n_history long, n_live long, live_sum double, bias double"))
