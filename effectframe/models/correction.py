@@ -24,6 +24,9 @@ from effectframe.storage.tables import Commit, VersionedFolder
 
 DEFAULT_FOLDS = 5
 
+# Keeps the reweighting near zero when there are only a few rows to learn it from.
+REWEIGHTING_PENALTY = 10.0
+
 
 @dataclass(frozen=True)
 class CorrectedModel:
@@ -38,7 +41,8 @@ class CorrectedModel:
         inputs = [f"coalesce({each.bias_sql}, 0D) AS {quoted(name)}" for name, each in _inputs(self.base).items()]
         baseline = f"{self.base.prediction_sql(fallback=True)} AS baseline"
         described = attach(rows, self.base, self.extras).selectExpr("*", baseline, *inputs)
-        corrected = F.col("baseline") + self.reweighting.prediction + self.extras.prediction(fallback=True)
+        extras = F.coalesce(self.extras.prediction(fallback=True), F.lit(0.0))
+        corrected = F.col("baseline") + self.reweighting.prediction + extras
         return described.select(*map(quoted, rows.columns), "baseline", corrected.alias("prediction"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -87,6 +91,6 @@ def fit_corrected(
     columns = [f"{sql} AS {quoted(name)}" for name, sql in {**inputs, "_residual": residual}.items()]
     examples = stage(switch.attach(folded).selectExpr(*map(quoted, key_columns(extras)), *columns)).frame
 
-    reweighting = least_squares(examples, "_residual", list(inputs))
+    reweighting = least_squares(examples, "_residual", list(inputs), REWEIGHTING_PENALTY)
     remainder = examples.withColumn("_residual", F.col("_residual") - reweighting.prediction)
     return CorrectedModel(base, reweighting, fit(remainder, "_residual", extras))

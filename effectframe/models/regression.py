@@ -1,4 +1,4 @@
-"""Ordinary least squares on a handful of features, from one aggregation of their products."""
+"""Least squares on a handful of features, from one aggregation of their products."""
 
 from __future__ import annotations
 
@@ -31,8 +31,11 @@ class LinearModel:
         return F.expr(" + ".join([double(self.intercept), *terms]))
 
 
-def least_squares(rows: DataFrame, target: str, features: Sequence[str]) -> LinearModel:
-    """Fit on the rows in which nothing is missing. If several solutions are equally good, the shortest is returned."""
+def least_squares(rows: DataFrame, target: str, features: Sequence[str], penalty: float = 0.0) -> LinearModel:
+    """Fit on the rows in which nothing is missing. If several solutions are equally good, the shortest is returned.
+
+    :param penalty: what each coefficient's square adds to the summed squared error.
+    """
     variables = ["1D", *(f"double({quoted(name)})" for name in (*features, target))]
     upper = np.triu_indices(len(variables))
     complete = rows.dropna(subset=[quoted(name) for name in (*features, target)])
@@ -42,7 +45,8 @@ def least_squares(rows: DataFrame, target: str, features: Sequence[str]) -> Line
 
     moments = np.zeros((len(variables), len(variables)))
     moments[upper] = moments.T[upper] = np.array(sums) / sums[0]
-    solution = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=_SINGULAR_BELOW)[0]
+    ridge = np.eye(len(variables) - 1) * penalty / sums[0]
+    solution = np.linalg.lstsq(moments[:-1, :-1] + ridge, moments[:-1, -1], rcond=_SINGULAR_BELOW)[0]
     residual = np.append(-solution, 1.0)
     intercept, *weights = solution.tolist()
     rmse = math.sqrt(max(residual @ moments @ residual, 0.0))

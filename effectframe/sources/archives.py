@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from effectframe.shipping import ship_with_tasks
 from effectframe.sources.tables import stream_options
+from effectframe.storage.files import listed_files
 from effectframe.storage.scratch import small_table
 
 ship_with_tasks(__name__)
@@ -80,7 +81,7 @@ def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
     def without_scheme(uri: str) -> Column:
         return F.regexp_replace(uri, r"^[^:/]+:/+", "").alias("place")
 
-    listed = small_table(spark, zip(files.inputFiles()), "uri string").select("uri", without_scheme("uri"))
+    listed = small_table(spark, zip(listed_files(files)), "uri string").select("uri", without_scheme("uri"))
     empty = listed.join(files.select(without_scheme("_metadata.file_path")), "place", "left_anti")
     return empty.select(*_identity("uri"), F.lit(b"").alias("zip_bytes"), F.lit(None).cast("string").alias("path"))
 

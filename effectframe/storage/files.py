@@ -5,7 +5,13 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(frame: DataFrame) -> list[str]:
+    """The same URIs as ``frame.inputFiles()``, fetched with one call to the JVM instead of two per file."""
+    strings = getattr(frame.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\n", frame._jdf.inputFiles()).splitlines()
 
 
 class Location:

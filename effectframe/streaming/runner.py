@@ -6,6 +6,7 @@ ignores a label that it has seen, so the replay only does what was missing.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_changing_settings = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def start(
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    with _state_on_disk(stream.sparkSession):
+    with _changing_settings, _state_on_disk(stream.sparkSession):
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 

@@ -103,9 +103,12 @@ def stream_retrain_and_score(
     store = ModelStore(spark, f"{folder}/model")
     scorer = RequestScorer(tables, store, folder)
     training = Retrainer(tables, store, folder).start(pace)
-    if pace.interval is None:
-        wait_for(training)
-        wait_for(scorer.start(pace))
-    else:
-        wait_for(training, scorer.start(pace))
+    try:
+        if pace.interval is None:
+            wait_for(training)
+            wait_for(scorer.start(pace))
+        else:
+            wait_for(training, scorer.start(pace))
+    finally:
+        training.stop()
     return scorer.predictions.read()

@@ -2,12 +2,12 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from effectframe import ModelStore, Table
-from effectframe.plans.inputs import RatingTables
 from effectframe.streaming import effects, landing, runner, scoring
 from effectframe.streaming.runner import Pace
 from tests import awkward_tables, brute_force
@@ -101,21 +101,32 @@ def test_each_request_is_answered_once_by_the_newest_retuned_model(spark, tmp_pa
         assert_rows(answers.select("request_id", "prediction", "model_version"), expected)
 
 
-def test_a_running_scorer_switches_to_a_newly_published_model(spark, tmp_path, data_dir):
-    tables, store = RatingTables(spark, data_dir), ModelStore(spark, f"{tmp_path}/model")
-    model, scorer = tables.standard_model(), scoring.RequestScorer(tables, store, f"{tmp_path}/out")
-    store.save(model)
-    deliver(data_dir, 0)
-    query = scorer.start(Pace(interval="100 milliseconds"))
-    try:
-        query.processAllAvailable()
-        store.save(model)
-        deliver(data_dir, 1)
-        deadline = time.monotonic() + 120
-        while not scorer.predictions.has("batch-1") and time.monotonic() < deadline:
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    expected = [(request[0], part + 1) for part in (0, 1) for request in TABLES["score_requests"][part::3]]
-    assert_rows(scorer.predictions.read().select("request_id", "model_version"), expected)
+def wait_until(condition, job):
+    deadline = time.monotonic() + 600
+    while not condition():
+        assert not job.done(), job.exception()
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def test_running_side_by_side_the_scorer_switches_to_a_new_version(spark, tmp_path, data_dir):
+    output, requests = tmp_path / "out", TABLES["score_requests"]
+    store, predictions = ModelStore(spark, f"{output}/model"), Table(spark, f"{output}/predictions")
+    add_file(data_dir, "rating_feed", [])
+    add_file(data_dir, "score_requests", requests[:50])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(scoring.stream_retrain_and_score, spark, data_dir, str(output), Pace("200 milliseconds"))
+        try:
+            wait_until(lambda: predictions.has("batch-0"), job)
+            add_file(data_dir, "rating_feed", TABLES["rating_feed"])
+            wait_until(lambda: len(store.commits()) == 2, job)
+            add_file(data_dir, "score_requests", requests[50:])
+            wait_until(lambda: predictions.has("batch-1"), job)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    expected = [(request[0], 1 if position < 50 else 2) for position, request in enumerate(requests)]
+    assert_rows(job.result().select("request_id", "model_version"), expected)
+
+    assert "RocksDBStateStoreProvider" in (output / "feed_checkpoint/offsets/0").read_text()
     assert all(spark.conf.get(name, None) is None for name in runner.STATE_SETTINGS)
