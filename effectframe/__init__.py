@@ -1,8 +1,9 @@
 """Additive-effects models on Spark: load, split, fit, tune, score and compare, for any numeric target and keys."""
 
-from effectframe.models.additive import Design, Effect, EffectsModel, fit, fit_many
+from effectframe.models.additive import Effect, EffectsModel
 from effectframe.models.evaluation import score_models
 from effectframe.models.store import ModelStore, RefreshableModel
+from effectframe.models.training import Design, fit, fit_many
 from effectframe.models.tuning import sweep_hold_outs, tuned_effects, winners
 from effectframe.operators.sampling import assign_folds, stratified_sample
 from effectframe.operators.splits import SplitRule, ThreeWaySplit, repeated_hold_outs, split_three_ways, split_two_ways

@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effectframe.models.additive import Effect, fit
+from effectframe.models.additive import Effect
 from effectframe.models.store import ModelStore
+from effectframe.models.training import fit
 from effectframe.plans import (
     diagnostics,
     fitting,

@@ -4,24 +4,23 @@ Effects are fitted in order, in one pass. Each is, per key value, ``sum(residual
 is what the mean and the earlier effects leave. Null is a key value like any other. This is the decoupled baseline
 predictor of Koren, "Factor in the Neighbors" (ACM TKDD, 2010), for any number of keys.
 
-An effect costs one aggregation, which tasks combine before the shuffle, so frequent keys do no harm.
+This module says what a model is and how it scores rows. ``training`` fits one.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import double, quoted
 from effectframe.operators.joins import Keys, Lookup, lookup
-from effectframe.storage.scratch import small_table, stage
+from effectframe.storage.scratch import small_table
 
 SUMMARY_SCHEMA = "effect string, key_value string, n long, residual_sum double, penalty double, bias double"
 
@@ -182,155 +181,3 @@ def tables_of(effects: Iterable[FittedEffect], rows: DataFrame) -> list[Lookup]:
 def attach(rows: DataFrame, *models: EffectsModel) -> DataFrame:
     """Join the models' effect tables to ``rows``, each shared table once, so that their expressions can be used."""
     return lookup(rows, *tables_of((effect for model in models for effect in model.effects), rows))
-
-
-def sums_per_effect(rows: DataFrame, effects: Sequence[Effect], sums: Mapping[str, str]) -> DataFrame:
-    """``effect``, ``key_value`` as text, and the named SQL counts or sums, for each key value of each effect."""
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in sums.items()]
-    parts = []
-    for effect in effects:
-        summed = rows.groupBy(*map(quoted, effect.grain)).agg(*aggregates)
-        if effect.via:
-            by_attribute = lookup(summed, effect.via, unique_by=effect.grain).groupBy(quoted(effect.key))
-            summed = by_attribute.agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
-        key_value = F.expr(f"string({quoted(effect.key)}) AS key_value")
-        parts.append(summed.select(F.lit(effect.name).alias("effect"), key_value, *sums))
-    return reduce(DataFrame.union, parts)
-
-
-@dataclass(frozen=True)
-class Design:
-    """A model to fit: its effects in order, and a SQL condition that selects its training rows.
-
-    Leading effects that are already fitted, on the same rows, are kept as they are.
-    """
-
-    effects: Sequence[Effect]
-    where: str = "true"
-
-
-def fit(rows: DataFrame, target: str, effects: Sequence[Effect], count_column: str | None = None) -> EffectsModel:
-    """Fit one model on the rows with a finite ``target``.
-
-    :param count_column: for pre-aggregated input, how many observations a row stands for; its target is their mean.
-    """
-    needed = dict.fromkeys([target, *key_columns(effects), *([count_column] if count_column else [])])
-    return fit_many(rows.select(*map(quoted, needed)), target, [Design(effects)], count_column)[0]
-
-
-def fit_many(
-    rows: DataFrame, target: str, designs: Sequence[Design], count_column: str | None = None
-) -> list[EffectsModel]:
-    """Fit many models side by side, as further columns of the same aggregations.
-
-    Models that use their keys in the same order need one scan per key between them, however their penalties and
-    training rows differ, and sums that several models have in common are taken once.
-    """
-    fitter = _Fitter(rows.where(is_finite(target)), target, count_column, [_Progress(design) for design in designs])
-    while waiting := [each for each in fitter.fits if each.remaining]:
-        fitter.fit_next(max(waiting, key=lambda each: len(each.remaining)).remaining[0])
-    return fitter.models()
-
-
-class _Progress:
-    """How far the fit of one design has come."""
-
-    def __init__(self, design: Design):
-        self.design = design
-        self.fitted = tuple(itertools.takewhile(lambda effect: isinstance(effect, FittedEffect), design.effects))
-
-    @property
-    def remaining(self) -> Sequence[Effect]:
-        return self.design.effects[len(self.fitted) :]
-
-    def varying_within(self, grain: Keys) -> list[FittedEffect]:
-        """The fitted effects that must be taken off row by row. The others can be taken off the sums per ``grain``."""
-        return [effect for effect in self.fitted if effect.grain != grain]
-
-    def constant_within(self, grain: Keys) -> list[FittedEffect]:
-        return [effect for effect in self.fitted if effect.grain == grain]
-
-
-class _Aggregates:
-    """The columns of one aggregation. Asking for the same SQL twice gives the same column."""
-
-    def __init__(self) -> None:
-        self.names: dict[str, str] = {}
-
-    def add(self, *statements: str) -> tuple[str, ...]:
-        return tuple(self.names.setdefault(sql, fresh_column()) for sql in statements)
-
-    def over(self, rows: DataFrame, keys: Keys) -> DataFrame:
-        return rows.groupBy(*map(quoted, keys)).agg(*(F.expr(f"{sql} AS {name}") for sql, name in self.names.items()))
-
-
-class _Fitter:
-    """Takes several designs through their effects, with one scan for all that are waiting on the same key.
-
-    The mean is subtracted from the sums afterwards, so that it can itself come out of the first scan.
-    """
-
-    def __init__(self, rows: DataFrame, target: str, count_column: str | None, fits: Sequence[_Progress]):
-        self.rows, self.fits = rows, fits
-        self.value, self.weight = f"double({quoted(target)})", quoted(count_column) if count_column else "1L"
-        self.conditions = list(dict.fromkeys(each.design.where for each in fits))
-        self.count_and_total: dict[str, Sequence] = {}
-        self.joined, self.attached = rows, set()
-
-    def fit_next(self, effect: Effect) -> None:
-        """Fit the next effect of every design in which it has the same key as this one."""
-        grain = effect.grain
-        waiting = [each for each in self.fits if each.remaining]
-        ready = [each for each in waiting if (each.remaining[0].key, each.remaining[0].via) == (effect.key, effect.via)]
-        constant = [earlier for each in ready for earlier in each.constant_within(grain)]
-        in_two_steps = bool(effect.via or constant)
-        per_grain, per_key = _Aggregates(), _Aggregates()
-
-        def columns(where: str, varying: Sequence[FittedEffect], constants: Sequence[FittedEffect]) -> tuple[str, ...]:
-            n, total = per_grain.add(*self._sums(where, varying))
-            rest = " - ".join([total, *(f"{n} * {earlier.bias_sql}" for earlier in constants)])
-            return per_key.add(f"sum({n})", f"sum({rest})") if in_two_steps else (n, total)
-
-        overall = {where: columns(where, [], []) for where in self.conditions if where not in self.count_and_total}
-        own = [columns(each.design.where, each.varying_within(grain), each.constant_within(grain)) for each in ready]
-
-        sums = per_grain.over(self._rows_for(ready, grain), grain)
-        if in_two_steps:
-            tables = tables_of(constant, sums) + ([effect.via] if effect.via else [])
-            sums = per_key.over(lookup(sums, *tables, unique_by=grain), (effect.key,))
-        table = stage(sums, {name: f"sum({name})" for names in overall.values() for name in names})
-
-        self.count_and_total.update({where: [table.totals[name] for name in names] for where, names in overall.items()})
-        source = Lookup((effect.key,), table)
-        for each, (n, total) in zip(ready, own):
-            each.fitted += (each.remaining[0].fitted(source, n, f"({total} - {n} * {double(self._model(each).mu)})"),)
-
-    def models(self) -> list[EffectsModel]:
-        if self.conditions and not self.count_and_total:
-            pairs = (f"struct({', '.join(self._sums(where, []))})" for where in self.conditions)
-            self.count_and_total.update(zip(self.conditions, self.rows.selectExpr(*pairs).first()))
-        return [self._model(each) for each in self.fits]
-
-    def _model(self, progress: _Progress) -> EffectsModel:
-        n, total = self.count_and_total[progress.design.where]
-        return EffectsModel(total / n if n else None, n or 0, progress.fitted)
-
-    def _sums(self, where: str, earlier: Sequence[FittedEffect]) -> tuple[str, str]:
-        remainder = " - ".join([self.value, *(effect.bias_sql for effect in earlier)])
-        return f"sum(if({where}, {self.weight}, NULL))", f"sum(if({where}, {self.weight} * ({remainder}), NULL))"
-
-    def _rows_for(self, ready: Sequence[_Progress], grain: Keys) -> DataFrame:
-        """The rows with the tables that this scan needs. Joins that a later scan needs too are not made twice."""
-        needed = tables_of((earlier for each in ready for earlier in each.varying_within(grain)), self.rows)
-        if self.attached.isdisjoint(needed):
-            self.joined, self.attached = self.rows, set()
-        missing = [table for table in needed if table not in self.attached]
-        needed_later = (
-            earlier.source
-            for each in self.fits
-            for later in each.remaining[1 if each in ready else 0 :]
-            for earlier in each.varying_within(later.grain)
-        )
-        self.joined = lookup(self.joined, *missing, reused=not set(missing).isdisjoint(needed_later))
-        self.attached.update(missing)
-        return self.joined

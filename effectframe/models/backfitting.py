@@ -2,7 +2,16 @@
 
 The goal is the least summed squared error plus each effect value's square times its penalty, with the mean held fixed.
 A sweep scans the rows twice: once to refit the raters, and once to sum the rater effects per item. Items and groups are
-then refitted on the per-item table alone, and all errors follow from per-key sums taken while the tables are written.
+then refitted on the per-item table alone.
+
+Errors need no scan of their own. Let ``error`` be a row's target less the mean, ``b`` its rater effect, ``rest`` the
+error less ``b``, and ``a`` its item and group effects together. With counts and sums taken per key::
+
+    sum((error - b - a)^2) = sum(error^2)
+                             + the sum over raters of b * (n * b - 2 * sum(error))
+                             + the sum over items  of a * (n * a - 2 * sum(rest))
+
+The last two terms, each table's *change*, are added up while the table is written.
 """
 
 from __future__ import annotations
@@ -122,6 +131,7 @@ class _Problem:
         return stage(lookup(sums, Lookup(("item",), items), unique_by=("item",)))
 
     def _refit_groups(self, items: DataFrame) -> DataFrame:
+        """Each group's best effect with its item effects held fixed (``new``), and with them refitted (``joint``)."""
         penalty, item_penalty = double(self.group.penalty), double(self.item.penalty)
         unabsorbed = f"{item_penalty} / (n_fit + {item_penalty})"
         joint = f"try_divide(sum(rest_fit * {unabsorbed}), sum(n_fit * {unabsorbed}) + {penalty})"
@@ -132,6 +142,7 @@ class _Problem:
         )
 
     def _refit_items(self, items: DataFrame, jointly: bool) -> Sized:
+        """Add the effects that the next sweep starts from, and measure the sweep that has just ended."""
         item_penalty, group_penalty = double(self.item.penalty), double(self.group.penalty)
 
         def refitted(group_bias: str) -> str:

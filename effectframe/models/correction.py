@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.sql_text import quoted
-from effectframe.models.additive import Design, Effect, EffectsModel, FittedEffect, attach, fit, fit_many, key_columns
+from effectframe.models.additive import Effect, EffectsModel, FittedEffect, attach, key_columns
 from effectframe.models.evaluation import EffectSwitch
 from effectframe.models.regression import LinearModel, least_squares
 from effectframe.models.store import ModelStore
+from effectframe.models.training import Design, fit, fit_many
 from effectframe.operators.sampling import assign_folds
 from effectframe.storage.scratch import stage
 from effectframe.storage.tables import Commit, VersionedFolder

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import quoted
-from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fit, fresh_column, key_columns
+from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fresh_column, key_columns
+from effectframe.models.training import fit
 from effectframe.operators.joins import Lookup
 from effectframe.storage.scratch import Sized, scratch_scope, write_measured
 from effectframe.storage.tables import Commit, Table, VersionedFolder

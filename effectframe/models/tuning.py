@@ -22,19 +22,9 @@ from pyspark.sql import functions as F
 from effectframe.functions.features import is_finite
 from effectframe.functions.metrics import ERROR_DECIMALS
 from effectframe.functions.sql_text import double, quoted
-from effectframe.models.additive import (
-    Design,
-    Effect,
-    EffectsModel,
-    FittedEffect,
-    attach,
-    fit,
-    fit_many,
-    key_columns,
-    sums_per_effect,
-    with_penalties,
-)
+from effectframe.models.additive import Effect, EffectsModel, FittedEffect, attach, key_columns, with_penalties
 from effectframe.models.evaluation import covered_rows, score_models
+from effectframe.models.training import Design, fit, fit_many, sums_per_effect
 from effectframe.operators.splits import HoldOuts
 from effectframe.storage.scratch import small_table, stage
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import double, quoted
-from effectframe.models.additive import Effect, sums_per_effect
+from effectframe.models.additive import Effect
+from effectframe.models.training import sums_per_effect
 from effectframe.shipping import ship_with_tasks
 from effectframe.storage.scratch import small_table
 

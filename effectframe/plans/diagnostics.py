@@ -1,4 +1,4 @@
-"""Jobs that judge the standard model on the probe export: how large its errors are, and where they lie.
+"""Jobs that evaluate the standard model on the probe export: how large its errors are, and where they lie.
 
 Unless a job says otherwise, it looks at the covered probe rows, whose movie, user and genres all occur in the history.
 """
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import STAR_STEP, clip_to_scale, power_of_ten_below
 from effectframe.functions.metrics import SCORE_DECIMALS, rmse, strict_rmse
-from effectframe.models.additive import Design, attach, fit_many, unpenalized
+from effectframe.models.additive import attach, unpenalized
+from effectframe.models.training import Design, fit_many
 from effectframe.operators.bootstrap import resampled_means
 from effectframe.operators.ranking import top_overall, top_per_group
 from effectframe.operators.sketches import approx_quantiles

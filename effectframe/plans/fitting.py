@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.sql_text import double
-from effectframe.models.additive import Effect, EffectsModel, fit, sums_per_effect, with_penalties
+from effectframe.models.additive import Effect, EffectsModel, with_penalties
 from effectframe.models.backfitting import fit_jointly
 from effectframe.models.store import ModelStore, RefreshableModel
+from effectframe.models.training import fit, sums_per_effect
 from effectframe.models.tuning import shrinkage_paths
 from effectframe.operators.components import bipartite_components
 from effectframe.plans import sql_parts as sql

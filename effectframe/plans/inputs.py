@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import genre_count, is_finite, utc_month
-from effectframe.models.additive import Effect, EffectsModel, fit, with_attributes
+from effectframe.models.additive import Effect, EffectsModel, with_attributes
+from effectframe.models.training import fit
 from effectframe.operators.joins import Lookup
 from effectframe.operators.splits import SplitRule
 from effectframe.sources.tables import read_table
@@ -75,7 +76,7 @@ class RatingTables:
         return self.rated("ratings").select(*extra, "user_id", "movie_id", "rating")
 
     def probe(self, *extra: Column | str) -> DataFrame:
-        """The rows to judge by: the same view of ``probe_ratings``."""
+        """The rows to evaluate on: the same view of ``probe_ratings``."""
         return self.rated("probe_ratings").select(*extra, "user_id", "movie_id", "rating")
 
     def standard_model(self) -> EffectsModel:

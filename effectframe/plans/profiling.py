@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import genre_count, is_finite, is_on_scale
 from effectframe.functions.records import RATING_FIELDS
-from effectframe.models.additive import sums_per_effect
+from effectframe.models.training import sums_per_effect
 from effectframe.operators.duplicates import flag_repeats
 from effectframe.operators.joins import Lookup, lookup
 from effectframe.operators.sampling import share_rounded_up

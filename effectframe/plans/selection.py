@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import utc_day
-from effectframe.models.additive import Design, Effect, fit_many
+from effectframe.models.additive import Effect
 from effectframe.models.backfitting import backfit_errors
 from effectframe.models.evaluation import covered_rows, score_models
+from effectframe.models.training import Design, fit_many
 from effectframe.models.tuning import refine_each_penalty, search_joint_grid, tune_in_sequence
 from effectframe.models.variance import estimate_penalties
 from effectframe.operators.sampling import assign_folds, nested_samples
@@ -103,7 +104,7 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _variant_effects_sql(variant: str, penalties: Sequence[float | str]) -> str:
-    """The standard effects per value of the ``variant`` columns, from ``training``, and ``judged`` scored by them."""
+    """The standard effects per value of the ``variant`` columns, from ``training``, and ``tested`` scored by them."""
     parts = [
         f"left0 AS (SELECT *, rating - avg(rating) OVER (PARTITION BY {variant}) AS residual FROM training)",
         f"means AS (SELECT {variant}, count(*) AS n_train, avg(rating) AS mu FROM training GROUP BY ALL)",
@@ -124,14 +125,14 @@ def _variant_effects_sql(variant: str, penalties: Sequence[float | str]) -> str:
         scored AS (SELECT j.*, n_train, mu + movie_id_bias + user_id_bias + genres_bias AS prediction,
                           mu + coalesce(movie_id_bias, 0) + coalesce(user_id_bias, 0) + coalesce(genres_bias, 0)
                               AS fallback
-                   FROM judged j JOIN means USING ({variant}) {" ".join(joins)})"""
+                   FROM tested j JOIN means USING ({variant}) {" ".join(joins)})"""
 
 
 YEARLY_BACKTEST_SQL = sql.query(
     sql.HISTORY,
     f"dated AS (SELECT *, year({sql.VALID_DAY})::INTEGER AS rating_year FROM history)",
-    "judged AS (SELECT *, rating_year AS test_year FROM dated)",
-    "training AS (FROM dated JOIN (SELECT DISTINCT test_year FROM judged) ON rating_year < test_year)",
+    "tested AS (SELECT *, rating_year AS test_year FROM dated)",
+    "training AS (FROM dated JOIN (SELECT DISTINCT test_year FROM tested) ON rating_year < test_year)",
     _variant_effects_sql("test_year", [2, 5, 1]),
     f"""SELECT test_year, n_train, count(*) AS n_test, count(prediction) AS n_covered, {sql.rmse("fallback")} AS rmse
         FROM scored GROUP BY ALL""",
@@ -151,7 +152,7 @@ _EACH_COMBINATION = """unnest([{'movie_penalty': i // 25 * 2.5::DOUBLE, 'user_pe
 JOINT_GRID_SQL = sql.query(
     _COVERED,
     f"training AS (SELECT movie_id, user_id, genres, rating, {_EACH_COMBINATION} FROM history)",
-    f"judged AS (SELECT movie_id, user_id, genres, rating, {_EACH_COMBINATION} FROM covered)",
+    f"tested AS (SELECT movie_id, user_id, genres, rating, {_EACH_COMBINATION} FROM covered)",
     _variant_effects_sql(_PENALTIES, _PENALTIES.split(", ")),
     f"errors AS (SELECT {_PENALTIES}, {sql.rmse()} AS rmse FROM scored GROUP BY ALL)",
     f"""SELECT *, {sql.is_best("NULL", _PENALTIES)}

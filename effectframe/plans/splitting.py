@@ -200,7 +200,7 @@ REPAIRED_TRAINING_ROWS_SQL = sql.query(
 
 
 def drop_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probe rows that are not also in the history, so that no model is judged on a record it has learned."""
+    """The probe rows that are not also in the history, so that no model is tested on a record it has learned."""
     return drop_known(read_table(spark, data_dir, "probe_ratings"), read_table(spark, data_dir, "ratings"))
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.metrics import strict_rmse
-from effectframe.models.additive import Design, Effect, EffectsModel, fit, fit_many, key_columns, unpenalized
+from effectframe.models.additive import Effect, EffectsModel, key_columns, unpenalized
 from effectframe.models.evaluation import score_models
 from effectframe.models.store import ModelStore
+from effectframe.models.training import Design, fit, fit_many
 from effectframe.models.tuning import DEFAULT_GRID, sweep_hold_outs, tuned_effects, winners
 from effectframe.operators.duplicates import number_within
 from effectframe.operators.splits import DEFAULT_REPEATS, SplitRule, ThreeWaySplit, repeated_hold_outs, split_three_ways

@@ -25,14 +25,14 @@ JOINED = "joined"
 QUARANTINE = "quarantine"
 
 
-def judge_rating_lines(lines: DataFrame, other: Column | None = None) -> DataFrame:
+def check_rating_lines(lines: DataFrame, other: Column | None = None) -> DataFrame:
     """Parse rating lines. Unusable rows get a ``reason``; good ones drop their ``line_text``.
 
     Lines that already have a reason keep it. Lines marked as ``other`` are passed on as they are.
     """
     other = F.lit(False) if other is None else other
-    judged = parse_ratings(lines).withColumn("reason", F.coalesce("reason", F.when(~other, rating_defect())))
-    slimmed = judged.withColumn("line_text", F.when(other | F.isnotnull("reason"), F.col("line_text")))
+    checked = parse_ratings(lines).withColumn("reason", F.coalesce("reason", F.when(~other, rating_defect())))
+    slimmed = checked.withColumn("line_text", F.when(other | F.isnotnull("reason"), F.col("line_text")))
     return slimmed.select(*lines.columns, *RATING_FIELDS)
 
 
@@ -41,7 +41,7 @@ def _load(lines: DataFrame, is_catalog: Column, kept: Sequence[str], output_dir:
     joined = Table(spark, f"{output_dir}/{JOINED}")
     with scratch_scope():
         tagged = lines.withColumn("is_catalog", is_catalog.eqNullSafe(True))
-        parsed = stage(judge_rating_lines(tagged, other=F.col("is_catalog"))).frame
+        parsed = stage(check_rating_lines(tagged, other=F.col("is_catalog"))).frame
         ratings = parsed.where("NOT is_catalog")
         catalog = parse_catalog(parsed.where("is_catalog").select(*lines.columns))
         catalog = catalog.withColumn("reason", catalog_defect())

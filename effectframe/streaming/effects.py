@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from effectframe.functions.features import is_finite, utc_day
 from effectframe.functions.sql_text import double
-from effectframe.models.additive import EffectsModel, attach, fit
+from effectframe.models.additive import EffectsModel, attach
 from effectframe.models.store import ModelStore
+from effectframe.models.training import fit
 from effectframe.operators.joins import lookup
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.fitting import saved_standard_model

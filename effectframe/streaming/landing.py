@@ -11,7 +11,7 @@ from effectframe.operators.joins import lookup
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.inputs import RatingTables, output_folder
 from effectframe.sources.archives import RATINGS_MEMBER, empty_archives, is_member, read_members, stream_archive_folder
-from effectframe.sources.deliveries import QUARANTINE, judge_rating_lines
+from effectframe.sources.deliveries import QUARANTINE, check_rating_lines
 from effectframe.sources.tables import stream_table
 from effectframe.storage.tables import KeyedTable, Table
 from effectframe.streaming.runner import Pace, distinct_messages, run
@@ -23,17 +23,17 @@ def watch_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str,
     archives = stream_archive_folder(spark, archive_dir, pace.files_per_batch)
     lines = read_members(archives).where(is_member(RATINGS_MEMBER) | F.isnotnull("reason"))
 
-    def accepted(judged: DataFrame) -> DataFrame:
-        return judged.where("reason IS NULL").select("archive_id", "member_name", "line_no", *RATING_FIELDS)
+    def accepted(checked: DataFrame) -> DataFrame:
+        return checked.where("reason IS NULL").select("archive_id", "member_name", "line_no", *RATING_FIELDS)
 
-    def write(judged: DataFrame, label: str) -> None:
+    def write(checked: DataFrame, label: str) -> None:
         # Files of zero bytes never reach the stream, so they are looked for separately.
         reported = quarantine.read().where("member_name IS NULL")
         empty = empty_archives(spark, archive_dir).join(reported, ["archive_id", "file_name"], "left_anti")
-        quarantine.append(judged.where("reason IS NOT NULL").select(*lines.columns).union(read_members(empty)), label)
-        ratings.append(accepted(judged), label)
+        quarantine.append(checked.where("reason IS NOT NULL").select(*lines.columns).union(read_members(empty)), label)
+        ratings.append(accepted(checked), label)
 
-    stream = judge_rating_lines(lines)
+    stream = check_rating_lines(lines)
     quarantine.create(lines.schema)
     ratings.create(accepted(stream).schema)
     run(stream, output_dir, write, pace)

@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from effectframe.functions.features import is_finite
-from effectframe.models.additive import fit
 from effectframe.models.store import ModelStore
+from effectframe.models.training import fit
 from effectframe.models.tuning import sweep_hold_outs, tuned_effects, winners
 from effectframe.operators.splits import DEFAULT_REPEATS, repeated_hold_outs
 from effectframe.plans import sql_parts as sql

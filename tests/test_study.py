@@ -1,14 +1,47 @@
 import pytest
 
-from effectframe.plans.study import StudySettings, identify_rows, run_study, validation_error
-from effectframe.storage.scratch import small_table
+from effectframe import ThreeWaySplit, fit, split_three_ways, tuned_effects, winners
+from effectframe.plans.inputs import EFFECTS
+from effectframe.plans.study import (
+    StudySettings,
+    compare_models,
+    error_curves,
+    identify_rows,
+    run_study,
+    validation_error,
+)
+from effectframe.storage.scratch import small_table, stage
 from effectframe.storage.tables import VersionedFolder
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import write_archives
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, run_sql
 
 STAGES = ["quarantine", "joined", "splits", "curves", "penalties", "comparison", "model", "predictions", "report"]
 
+# Made-up ratings, derived from order lines: with planted effects, rare users and movies, and gaps in the catalog.
+PLANTED_RATINGS = """
+SELECT concat_ws(':', l_orderkey, l_linenumber, l_partkey, l_suppkey, q) AS rating_id,
+       if(q = 50, 1000000 + l_orderkey, o_custkey) AS user_id,
+       if(q = 1, 1000000 + l_partkey, l_partkey) AS movie_id,
+       if(q = 1 OR l_partkey % 97 = 0, NULL,
+          p_type || if(p_size % 2 = 0, '|Drama', '') || if(p_size % 5 = 0, '|War', '')) AS genres,
+       least(10, 1 + l_partkey % 5 + o_custkey % 3 + p_size % 2 + q % 5) / 2 AS rating
+FROM (SELECT *, l_quantity::INTEGER AS q FROM lineitem)
+JOIN orders ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey"""
+
+
+def test_planted_effects_give_the_known_figures(spark, sample_dir):
+    rows, settings = spark.createDataFrame(run_sql(PLANTED_RATINGS, sample_dir)), StudySettings()
+    split = ThreeWaySplit(stage(split_three_ways(rows, settings.rule)).frame)
+    assert_rows(split.rows.groupBy("split").count(), [("train", 4881), ("test", 527), ("validation", 592)])
+
+    tuned = tuned_effects(winners(error_curves(split, EFFECTS, settings)), EFFECTS)
+    assert [effect.penalty for effect in tuned] == pytest.approx([0.7, 6.15, 8])
+    errors = [row.rmse for row in sorted(compare_models(split, tuned).collect())]
+    assert errors == pytest.approx([1.067696, 0.827809, 0.979742, 1.034933, 0.719213, 0.723220], abs=1e-6)
+    predictions = fit(split.dev, "rating", tuned).transform(split.validation)
+    assert validation_error(predictions) == pytest.approx((592, 0.694132), abs=1e-6)
+
 
 def test_a_study_that_is_stopped_again_and_again_does_each_stage_once(spark, tmp_path, awkward_dir, stop_before_commit):
     inbox, output = write_archives(tmp_path / "in", awkward_tables.build()["rating_archives"]), f"{tmp_path}/out"
