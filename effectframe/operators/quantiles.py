@@ -23,7 +23,7 @@ from effectframe.functions.sql_text import quoted
 
 # The first histogram is logarithmic, as the range is not known yet. Doubles span about 2,100 powers of two.
 BINS_PER_DOUBLING = 64
-FINE_BINS = 65_536
+FINE_BINS = 1024
 
 
 class _Bin(NamedTuple):

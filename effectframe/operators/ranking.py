@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,13 +56,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Si
     return Sized(numbered.select(*map(quoted, rows.columns), number), staged.n_rows, staged.n_bytes)
 
 
-def expand_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
+def expand_range(rows: DataFrame, first: str, last: str, name: str, longest: float = math.inf) -> DataFrame:
     """Repeat each row for every integer from ``first`` up to ``last``, which the column ``name`` then replaces.
 
-    A long range is cut into chunks that are spread over the cluster before they are expanded.
+    A long range is cut into chunks that are spread over the cluster before they are expanded. That reads ``rows``
+    twice, unless the ``longest`` range is known to be short.
     """
-    is_long = F.col(last) - F.col(first) >= RANGE_CHUNK
-    chunks = rows.where(is_long).withColumn(first, F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
-    spread = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if longest > RANGE_CHUNK:
+        is_long = F.col(last) - F.col(first) >= RANGE_CHUNK
+        chunks = rows.where(is_long).withColumn(first, F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
+        spread = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = rows.where(~is_long).unionByName(spread)
     numbers = F.sequence(first, F.least(last, F.col(first) + (RANGE_CHUNK - 1)))
-    return rows.where(~is_long).unionByName(spread).withColumn(name, F.explode(numbers)).drop(first, last)
+    return rows.withColumn(name, F.explode(numbers)).drop(first, last)

@@ -26,7 +26,7 @@ from effectframe.plans import sql_parts as sql
 from effectframe.plans.inputs import EFFECTS, KEYS, RATING_SPLIT, RatingTables, output_folder
 from effectframe.plans.splitting import split_history
 from effectframe.sources.deliveries import JOINED, load_archives
-from effectframe.storage.scratch import scratch_scope, small_table, stage
+from effectframe.storage.scratch import scratch_scope, small_table
 from effectframe.storage.tables import Table, publish
 
 # The validation error that the final model has to stay below.
@@ -106,12 +106,10 @@ def run_study(
                 table.replace(build(), run, partition_by)
         return table.read()
 
-    def split_rows() -> DataFrame:
-        return split_three_ways(stage(identify_rows(joined.read())).frame, settings.rule)
-
     if not joined.has(run):
         load_archives(spark, archive_dir, output_dir, run)
-    split = ThreeWaySplit(once("splits", split_rows, ["split"]))
+    rows = identify_rows(joined.read())
+    split = ThreeWaySplit(once("splits", lambda: split_three_ways(rows, settings.rule), partition_by=["split"]))
     curves = once("curves", lambda: error_curves(split, EFFECTS, settings))
     tuned = tuned_effects(once("penalties", lambda: winners(curves)), EFFECTS)
     comparison = once("comparison", lambda: compare_models(split, tuned))

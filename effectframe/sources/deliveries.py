@@ -16,6 +16,7 @@ from effectframe.functions.records import (
     rating_defect,
 )
 from effectframe.operators.joins import Lookup, lookup
+from effectframe.operators.ranking import expand_range
 from effectframe.sources.archives import CATALOG_MEMBER, is_member, read_archive_folder, read_members
 from effectframe.sources.text import read_lines
 from effectframe.storage.scratch import scratch_scope, stage
@@ -36,6 +37,13 @@ def check_rating_lines(lines: DataFrame, other: Column | None = None) -> DataFra
     return slimmed.select(*lines.columns, *RATING_FIELDS)
 
 
+def _join_catalog_lines(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A left join in which copies of a catalog line are counted first, so that no task has to take them all."""
+    entries = stage(catalog.groupBy(*CATALOG_FIELDS).agg(F.count("*").alias("_copies")), {"most": "max(_copies)"})
+    matched = lookup(ratings, Lookup(("movie_id",), entries)).withColumn("_one", F.lit(1)).fillna({"_copies": 1})
+    return expand_range(matched, "_one", "_copies", "_copy", longest=entries.totals["most"] or 1).drop("_copy")
+
+
 def _load(lines: DataFrame, is_catalog: Column, kept: Sequence[str], output_dir: str, label: str) -> DataFrame:
     spark = lines.sparkSession
     joined = Table(spark, f"{output_dir}/{JOINED}")
@@ -49,8 +57,8 @@ def _load(lines: DataFrame, is_catalog: Column, kept: Sequence[str], output_dir:
         # The quarantine is published first, so a published joined table means that the whole load is done.
         rejected = ratings.select(*lines.columns).union(catalog.select(*lines.columns)).where("reason IS NOT NULL")
         Table(spark, f"{output_dir}/{QUARANTINE}").replace(rejected, label)
-        entries = Lookup(("movie_id",), stage(catalog.where("ok").select(*CATALOG_FIELDS)))
-        joined.replace(lookup(ratings.where("reason IS NULL").select(*kept, *RATING_FIELDS), entries), label)
+        usable = ratings.where("reason IS NULL").select(*kept, *RATING_FIELDS)
+        joined.replace(_join_catalog_lines(usable, catalog.where("ok")), label)
     return joined.read()
 
 

@@ -132,6 +132,13 @@ def test_loading_text_files(spark, tmp_path):
     )
 
 
+def test_every_copy_of_a_much_repeated_catalog_line_counts(spark, tmp_path, either_join):
+    ratings = write_lines(tmp_path / "ratings.dat", ["1::10::5::1", "2::10::4::1", "1::20::3::1", "1::30::3::1"])
+    catalog = write_lines(tmp_path / "movies.dat", ["10::Again::War"] * 25_001 + ["20::Twice::War"] * 2)
+    joined = load_text_files(spark, ratings, catalog, f"{tmp_path}/out")
+    assert_rows(joined.groupBy("title").count(), [("Again", 50_002), ("Twice", 2), (None, 1)])
+
+
 def test_the_exported_files_hold_exactly_the_rewritten_lines(spark, tmp_path, awkward_dir):
     records.export_tab_separated(spark, awkward_dir, str(tmp_path))
     folder = Path(VersionedFolder(spark, f"{tmp_path}/tab_separated").current()[-1].path)
