@@ -10,12 +10,12 @@ from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from effectframe.functions.sql_text import quoted
-from effectframe.storage.scratch import ROW_BYTES, Sized, small_table, stage
+from effectframe.storage.scratch import ROW_BYTES, Sized, literal_table, stage
 
 # Unless this setting says otherwise, a broadcast table may take 1/32 of the smallest heap, up to 256 MiB.
 BROADCAST_SETTING = "spark.effectframe.broadcastBytes"
@@ -24,7 +24,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 
 # Hot keys are spotted in a sample. It steers only where rows are sent, never which rows come out.
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 10_000
+SLICES_PER_PARTITION = 4
 
 # A table with this many times more rows than are looked up in it is thinned out before it is shuffled.
 THINNING_RATIO = 20
@@ -69,6 +69,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(chosen or min(_smallest_heap(spark.sparkContext) * HEAP_SHARE, MAX_BROADCAST_BYTES))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join on equally named ``keys``, keeping the left side's copy of them."""
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
@@ -84,13 +88,26 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def matching(table: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose keys are among the distinct ones of ``wanted``. If those fit, nothing is shuffled."""
-    values = wanted.frame.select(*map(quoted, keys))
-    fits = wanted.n_bytes <= broadcast_limit(table.sparkSession)
-    return null_safe_join(table, F.broadcast(values) if fits else values, keys, "left_semi")
+    return null_safe_join(table, _key_values(wanted, keys), keys, "left_semi")
+
+
+def not_matching(table: DataFrame, unwanted: Sized, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` that ``matching`` leaves out."""
+    return null_safe_join(table, _key_values(unwanted, keys), keys, "left_anti")
+
+
+def _key_values(table: Sized, keys: Sequence[str]) -> DataFrame:
+    values = table.frame.select(*map(quoted, keys))
+    return F.broadcast(values) if table.n_bytes <= broadcast_limit(values.sparkSession) else values
 
 
 def lookup(
-    rows: DataFrame, *lookups: Lookup, only: Column | None = None, reused: bool = False, unique_by: Keys = ()
+    rows: DataFrame,
+    *lookups: Lookup,
+    only: Column | None = None,
+    reused: bool = False,
+    unique_by: Keys = (),
+    spread_by: Keys = (),
 ) -> DataFrame:
     """Left-join ``rows`` to each table, without ever sending all rows of a frequent key to one task.
 
@@ -100,6 +117,7 @@ def lookup(
     :param only: the rows that need the values. The others skip any shuffle, and their added columns may be null.
     :param reused: say so if the result will be read more than once; a shuffled result is then staged.
     :param unique_by: keys in which ``rows`` are known to be distinct, so that none of their values can be hot.
+    :param spread_by: columns, such as a row id, whose values deal out the rows of a hot key. By default ``unique_by``.
     """
     if not lookups:
         return rows
@@ -111,26 +129,28 @@ def lookup(
     large = [each for each in now if each.table.n_bytes > limit]
     if large:
         needed = None if only is None else only.eqNullSafe(True)
-        joined = _shuffle_joins(rows if needed is None else rows.where(needed), large, unique_by)
+        joined = _shuffle_joins(rows if needed is None else rows.where(needed), large, unique_by, spread_by)
         if reused:
             joined = stage(joined).frame
         rows = joined if needed is None else joined.unionByName(rows.where(~needed), allowMissingColumns=True)
     for each in now:
         if each not in large:
             rows = null_safe_join(rows, F.broadcast(each.table.frame), each.keys, "left")
-    return lookup(rows, *later, only=only, reused=reused, unique_by=unique_by)
+    return lookup(rows, *later, only=only, reused=reused, unique_by=unique_by, spread_by=spread_by)
 
 
-def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys) -> DataFrame:
+def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys, spread_by: Keys) -> DataFrame:
     key_sets = list(dict.fromkeys(each.keys for each in lookups))
-    if key_sets != [unique_by]:
-        rows = _repeatable(rows)
+    if identity := spread_by or unique_by:
+        position = F.xxhash64(*map(quoted, identity))
+    else:
+        rows, position = _repeatable(rows), F.monotonically_increasing_id()
     profiles = _profiles.setdefault(rows, {})
     if unknown := [keys for keys in key_sets if keys not in profiles and keys != unique_by]:
         profiles.update(_sample_keys(rows, unknown))
 
     limit = broadcast_limit(rows.sparkSession)
-    joined = rows.withColumn("_position", F.monotonically_increasing_id())
+    joined = rows.withColumn("_position", position)
     for keys in key_sets:
         profile = profiles.get(keys, _KeyProfile(math.inf, {}))
         tables = [each.table for each in lookups if each.keys == keys]
@@ -155,7 +175,7 @@ def _repeatable(rows: DataFrame) -> DataFrame:
 def _salted_joins(rows: DataFrame, tables: Sequence[DataFrame], keys: Keys, salts: dict[int, int]) -> DataFrame:
     """Deal the rows of each hot key out over its number of ``salts``, and repeat its table rows for each of them."""
     if salts:
-        hot = F.broadcast(small_table(rows.sparkSession, salts.items(), "_hot_key long, _n_salts long"))
+        hot = F.broadcast(literal_table(rows.sparkSession, salts.items(), "_hot_key long, _n_salts long"))
         is_hot, n_salts = _key_hash(keys, rows.schema) == F.col("_hot_key"), F.coalesce("_n_salts", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -175,16 +195,16 @@ def _key_hash(keys: Keys, schema: T.StructType) -> Column:
 
 
 def _sample_keys(rows: DataFrame, key_sets: Sequence[Keys]) -> dict[Keys, _KeyProfile]:
-    """A key value counts as hot if it would fill more than a quarter of a shuffle partition."""
+    """A key value is hot if it would overfill a slice of a shuffle partition, so there are fewer of them than slices."""
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hashes = F.array(*(_key_hash(keys, rows.schema) for keys in key_sets))
     sample = rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.posexplode(hashes).alias("position", "key_hash"))
-    sampled = Observation()
-    counts = sample.groupBy("position", "key_hash").count().observe(sampled, F.sum("count").alias("total"))
-    frequent = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    n_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_sampled = sampled.get["total"] / len(key_sets) if frequent else 0
+    counts = stage(sample.groupBy("position", "key_hash").count(), {"total": "sum(count)", "most": "max(count)"})
+    n_sampled = (counts.totals["total"] or 0) / len(key_sets)
+    slice_size = max(n_sampled / n_slices, 1)
     salts: dict[Keys, dict[int, int]] = {keys: {} for keys in key_sets}
-    for position, key_hash, count in frequent:
-        if count * n_slices > n_sampled:
-            salts[key_sets[position]][key_hash] = math.ceil(count * n_slices / n_sampled)
+    if (counts.totals["most"] or 0) > slice_size:
+        for position, key_hash, count in counts.frame.where(F.col("count") > slice_size).collect():
+            salts[key_sets[position]][key_hash] = math.ceil(count / slice_size)
+    counts.release()
     return {keys: _KeyProfile(n_sampled / HOT_KEY_SAMPLE, salts[keys]) for keys in key_sets}

@@ -6,9 +6,10 @@ while it is written, which is what lets joins decide safely whether to broadcast
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
@@ -24,6 +25,7 @@ from effectframe.functions.sql_text import quoted
 from effectframe.storage.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Bytes that a row and each of its fields take in a join's hash table, not counting variable-length content.
 ROW_BYTES = 32
@@ -136,8 +138,29 @@ def stage(frame: DataFrame, totals: Mapping[str, str] | None = None) -> Sized:
     return replace(write_measured(frame, f"{folder.path}/rows", totals), folder=folder)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Sized:
+    """Stage what a job of many steps returns, and leave none of the steps' tables or shuffle files behind.
+
+    Spark otherwise keeps the shuffle files of a finished step until it next collects its garbage.
+    """
+    folder, cleanup = _new_folder(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope():
+            return replace(write_measured(compute(), f"{folder.path}/rows"), folder=folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few known rows as a local relation, which Spark reads without starting a Python worker."""
     struct = T.StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few known rows of numbers, texts and lists, as one SQL literal."""
+    struct = T.StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), T.ArrayType(struct))))
