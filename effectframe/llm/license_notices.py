@@ -9,7 +9,7 @@ from dataclasses import dataclass
 class Notice:
     """A wording and the label that it stands for.
 
-    :param decisive: a stretch of the wording that tells this license from its relatives. All of it must be found.
+    :param decisive: a stretch of the wording that tells this license from its relatives. It must be found unbroken.
     :param verbatim: the wording counts only word for word, and each of its places is reported on its own.
     """
 

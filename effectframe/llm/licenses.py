@@ -55,11 +55,10 @@ def scan_licenses(
     hits = _hits(id_and_text(docs, id_column, text_column), literal_table(docs.sparkSession, grams, _GRAMS_SCHEMA), k)
     spans = _merge_diagonals(_vote(hits.repartition("doc_id"), k), max_shift)
 
-    found, length = F.col("found"), F.col("notice_words")
-    first, beyond = F.col("decisive_from"), F.col("decisive_to")
-    decided = F.size(F.filter(found, lambda place: (place >= first) & (place < beyond))) == beyond - first
-    score = F.size(found) / F.greatest(length, F.col("end") - F.col("start"))
-    verified = F.when(F.col("verbatim"), F.col("votes") == length - k + 1).otherwise(decided & (score >= min_score))
+    length = F.col("notice_words")
+    score = F.size("found") / F.greatest(length, F.col("end") - F.col("start"))
+    close_enough = F.col("decided") & (score >= min_score)
+    verified = F.when(F.col("verbatim"), F.col("votes") == length - k + 1).otherwise(close_enough)
     match = F.when(verified, F.struct("start", "end", "notice", "label", score.alias("score")))
     return spans.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"), F.sort_array(F.collect_list(match)).alias("matches")
@@ -92,15 +91,21 @@ def _hits(texts: DataFrame, grams: DataFrame, k: int) -> DataFrame:
 
 
 def _vote(hits: DataFrame, k: int) -> DataFrame:
-    """Per diagonal: its votes, the span that they cover in the text, and the words ``found`` of the notice."""
+    """Per diagonal: its votes, the span that they cover in the text, and the words ``found`` of the notice.
+
+    It is ``decided`` if those include all decisive words, which thus stand together in the text.
+    """
     voters = F.collect_set("notice_place")
     diagonal = (F.col("place") - F.col("notice_place")).alias("diagonal")
-    return hits.groupBy("doc_id", "n_words", *_NOTICE, diagonal).agg(
+    voted = hits.groupBy("doc_id", "n_words", *_NOTICE, diagonal).agg(
         F.size(voters).alias("votes"),
         F.min("place").alias("start"),
         (F.max("place") + k).alias("end"),
-        F.flatten(F.transform(voters, lambda place: F.sequence(place, place + k - 1))).alias("found"),
+        F.array_distinct(F.flatten(F.transform(voters, lambda place: F.sequence(place, place + k - 1)))).alias("found"),
     )
+    first, beyond = F.col("decisive_from"), F.col("decisive_to")
+    decisive = F.filter("found", lambda place: (place >= first) & (place < beyond))
+    return voted.withColumn("decided", F.size(decisive) == beyond - first)
 
 
 def _merge_diagonals(diagonals: DataFrame, max_shift: int) -> DataFrame:
@@ -110,6 +115,7 @@ def _merge_diagonals(diagonals: DataFrame, max_shift: int) -> DataFrame:
     banded = opening.withColumn("band", F.sum("opens").over(in_order))
     return banded.groupBy("doc_id", "n_words", *_NOTICE, "band").agg(
         F.sum("votes").alias("votes"),
+        F.bool_or("decided").alias("decided"),
         F.min("start").cast("long").alias("start"),
         F.max("end").cast("long").alias("end"),
         F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"),
