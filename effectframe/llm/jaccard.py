@@ -147,16 +147,16 @@ class _SelfJoin:
                 struct(1 AS step, 0 AS side, if(whole, n_whole - 1, 0L) AS hits),
                 struct(2 AS step, if(whole, 1, -1) AS side, if(whole, n - n_whole, n_whole) AS hits)))"""
         )
-        steps = shared.repartition("doc_id", "band").select("*", meetings).where("hits > 0")
+        steps = shared.repartition("doc_id", "band").select("*", meetings).where("hits > 0 OR whole AND step = 2")
 
-        # Step 2 costs step 1 as well, so it is always the first of the two to be left out.
+        # Step 2 needs step 1 and so costs that as well. Even if it has no hits of its own, it must be left out first.
         placement = Window.partitionBy("doc_id", "band")
         cost = F.sum("hits").over(Window.partitionBy("doc_id", "band", "segment").orderBy("step"))
         dearness = F.dense_rank().over(placement.orderBy(F.desc("cost"), F.desc("step"), F.desc("segment")))
         votes = F.when(F.expr(f"step = 1 AND filled AND segment < {VOTING_SEGMENTS}"), F.col("hits"))
         signature = F.shiftright("signature", 1).alias("signature")
         allocated = steps.withColumn("cost", cost).withColumn("probed", dearness > F.col("spare"))
-        index = stage(allocated.select("doc_id", "band", signature, "side", "probed", votes.alias("votes")))
+        index = stage(allocated.where("hits > 0").select("doc_id", "band", signature, "side", "probed", votes.alias("votes")))
         lists.release()
         return index.frame
 

@@ -15,7 +15,7 @@ ITEM = " ".join(prose(0, 30, "bra cli dro fle"))
 
 
 def write_corpus(spark, folder, texts):
-    docs = documents(spark, texts).selectExpr("*", "string(NULL) AS lang", "'web' AS source", "long(length(text)) AS n_chars")
+    docs = documents(spark, texts).selectExpr("*", "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars")
     labels = [(doc_id, 1, None if doc_id % 2 else 0) for doc_id in range(min(len(texts), 40))]
     write_table(folder, "labels", small_table(spark, labels, "doc_id long, quality int, toxic int"))
     write_table(folder, "benchmark", small_table(spark, [(1, ITEM)], "item_id long, text string"))
