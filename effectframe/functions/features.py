@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.sql_text import quoted
@@ -54,3 +54,11 @@ def genre_count(genres: str) -> Column:
 def power_of_ten_below(count: Column) -> Column:
     """The greatest of 1, 10, 100, ... that does not exceed a positive count. Counting digits avoids rounding."""
     return F.rpad(F.lit("1"), F.length(count.cast("string")), "0").cast("long")
+
+
+def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns. They pass through a generator, so Catalyst cannot copy them into later lambdas or filters."""
+    held = {name: f"_once_{name}" for name in columns}
+    values = frame.select("*", *(value.alias(held[name]) for name, value in columns.items()))
+    row = F.struct(*(F.col(held[name]).alias(name) for name in columns))
+    return values.select("*", F.inline_outer(F.array(row))).drop(*held.values())

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.sql_text import double, quoted
-from effectframe.operators.joins import Keys, Lookup, lookup
+from effectframe.operators.joins import Keys, Lookup, lookup, row_id_columns
 from effectframe.storage.scratch import small_table
 
 SUMMARY_SCHEMA = "effect string, key_value string, n long, residual_sum double, penalty double, bias double"
@@ -78,6 +78,11 @@ def key_columns(effects: Iterable[Effect]) -> list[str]:
     return list(dict.fromkeys(name for effect in effects for name in effect.grain))
 
 
+def model_columns(rows: DataFrame, target: str, effects: Iterable[Effect]) -> list[str]:
+    """All that fitting and scoring use of ``rows``, quoted: the target, the keys, and a row id to salt joins by."""
+    return [quoted(name) for name in dict.fromkeys([target, *key_columns(effects), *row_id_columns(rows)])]
+
+
 @dataclass(frozen=True, kw_only=True)
 class FittedEffect(Effect):
     """An effect with its table of per-key statistics. The expressions hold on rows to which that table is attached.

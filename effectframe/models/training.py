@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import double, quoted
-from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fresh_column, key_columns, tables_of
+from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fresh_column, model_columns, tables_of
 from effectframe.operators.joins import Keys, Lookup, lookup
 from effectframe.storage.scratch import stage
 
@@ -52,8 +52,8 @@ def fit(rows: DataFrame, target: str, effects: Sequence[Effect], count_column: s
 
     :param count_column: for pre-aggregated input, how many observations a row stands for; its target is their mean.
     """
-    needed = dict.fromkeys([target, *key_columns(effects), *([count_column] if count_column else [])])
-    return fit_many(rows.select(*map(quoted, needed)), target, [Design(effects)], count_column)[0]
+    needed = [*model_columns(rows, target, effects), *([quoted(count_column)] if count_column else [])]
+    return fit_many(rows.select(*needed), target, [Design(effects)], count_column)[0]
 
 
 def fit_many(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +29,7 @@ SLICES_PER_PARTITION = 4
 # A table with this many times more rows than are looked up in it is thinned out before it is shuffled.
 THINNING_RATIO = 20
 
-# Steps of a physical plan after which a retried task may see its rows in another order.
-_REORDERING = re.compile(r"\bExchange\b|ExistingRDD|InMemoryTableScan")
+_ROW_ID = "effectframe.row_id"
 
 Keys = tuple[str, ...]
 
@@ -73,6 +72,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_row_id(rows: DataFrame, column: str) -> DataFrame:
+    """Mark the column that tells the rows apart. The mark stays on it through projections, joins and staging."""
+    marked = F.col(quoted(column)).alias(column, metadata={_ROW_ID: True})
+    return rows.select(*(marked if name == column else quoted(name) for name in rows.columns))
+
+
+def row_id_columns(rows: DataFrame) -> Keys:
+    return tuple(field.name for field in rows.schema if _ROW_ID in field.metadata)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join on equally named ``keys``, keeping the left side's copy of them."""
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
@@ -117,7 +126,8 @@ def lookup(
     :param only: the rows that need the values. The others skip any shuffle, and their added columns may be null.
     :param reused: say so if the result will be read more than once; a shuffled result is then staged.
     :param unique_by: keys in which ``rows`` are known to be distinct, so that none of their values can be hot.
-    :param spread_by: columns, such as a row id, whose values deal out the rows of a hot key. By default ``unique_by``.
+    :param spread_by: columns, such as a row id, whose values deal out the rows of a hot key. By default these are
+        ``unique_by``, a column marked by ``with_row_id``, or else each row's place in the file that it comes from.
     """
     if not lookups:
         return rows
@@ -141,35 +151,37 @@ def lookup(
 
 def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys, spread_by: Keys) -> DataFrame:
     key_sets = list(dict.fromkeys(each.keys for each in lookups))
-    if identity := spread_by or unique_by:
-        position = F.xxhash64(*map(quoted, identity))
-    else:
-        rows, position = _repeatable(rows), F.monotonically_increasing_id()
+    joined = _with_position(rows, spread_by or unique_by or row_id_columns(rows))
     profiles = _profiles.setdefault(rows, {})
     if unknown := [keys for keys in key_sets if keys not in profiles and keys != unique_by]:
-        profiles.update(_sample_keys(rows, unknown))
+        profiles.update(_sample_keys(joined, unknown))
 
-    limit = broadcast_limit(rows.sparkSession)
-    joined = rows.withColumn("_position", position)
+    limit, positioned = broadcast_limit(rows.sparkSession), joined
     for keys in key_sets:
         profile = profiles.get(keys, _KeyProfile(math.inf, {}))
         tables = [each.table for each in lookups if each.keys == keys]
         frames = [table.frame for table in tables]
         if profile.n_rows * ROW_BYTES < limit and all(profile.n_rows * THINNING_RATIO < t.n_rows for t in tables):
-            wanted = stage(rows.select(*map(quoted, keys)).distinct())
+            wanted = stage(positioned.select(*map(quoted, keys)).distinct())
             frames = [matching(frame, wanted, keys) for frame in frames]
         joined = _salted_joins(joined, frames, keys, profile.salts_by_hash)
     return joined.drop("_position")
 
 
-def _repeatable(rows: DataFrame) -> DataFrame:
-    """The rows as they are if they come straight from files, and staged otherwise.
+def _with_position(rows: DataFrame, identity: Keys) -> DataFrame:
+    """Add ``_position``, a number that a row gets again when a lost task is rerun, in whatever order rows then arrive."""
+    if identity:
+        return rows.withColumn("_position", F.xxhash64(*map(quoted, identity)))
 
-    Rows are salted by their position. If a lost task saw them in another order when run again, some would be joined
-    twice and others not at all.
-    """
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return stage(rows).frame if _REORDERING.search(plan) else rows
+    def by_place_in_file(stored: DataFrame) -> DataFrame:
+        file = stored.metadataColumn("_metadata")
+        return stored.withColumn("_position", F.xxhash64(file["file_path"], file["row_index"]))
+
+    try:
+        return by_place_in_file(rows)
+    except AnalysisException:
+        # These rows cannot be traced back to Parquet files.
+        return by_place_in_file(stage(rows).frame)
 
 
 def _salted_joins(rows: DataFrame, tables: Sequence[DataFrame], keys: Keys, salts: dict[int, int]) -> DataFrame:

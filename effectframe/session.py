@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,3 +46,19 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         chosen.update({"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)})
     chosen.update(settings or {})
     return SparkSession.builder.appName("effectframe").config(map=chosen).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a session within one process may do without naming one."""
+    context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write.")
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """A folder of this process, which goes when the process ends."""
+    return TemporaryDirectory(prefix="effectframe-", ignore_cleanup_errors=True)

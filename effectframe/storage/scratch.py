@@ -7,7 +7,6 @@ while it is written, which is what lets joins decide safely whether to broadcast
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,9 +21,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from effectframe.functions.sql_text import quoted
+from effectframe.session import shared_folder
 from effectframe.storage.files import OwnFolder
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Bytes that a row and each of its fields take in a join's hash table, not counting variable-length content.
@@ -34,18 +33,6 @@ FIELD_BYTES = 8
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="effectframe-"))
-    return context.getCheckpointDir()
-
-
 def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, f"{shared_folder(spark)}/effectframe-{uuid.uuid4().hex}")
     scope = _scoped_folders.get()
