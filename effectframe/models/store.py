@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from effectframe.functions.features import is_finite
-from effectframe.functions.sql_text import quoted
+from effectframe.functions.sql_text import double, quoted
 from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fresh_column, key_columns
 from effectframe.models.training import fit
-from effectframe.operators.joins import Lookup
-from effectframe.storage.scratch import Sized, scratch_scope, write_measured
-from effectframe.storage.tables import Commit, Table, VersionedFolder
+from effectframe.operators.joins import Lookup, matching
+from effectframe.storage.scratch import Sized, scratch_scope, stage, write_measured
+from effectframe.storage.tables import Commit, Table, VersionedFolder, batch_label
 
 
 class ModelStore(VersionedFolder):
@@ -44,12 +44,9 @@ class ModelStore(VersionedFolder):
 
         return self.commit(write, label)
 
-    def newest(self) -> Commit:
-        return self.current()[-1]
-
     def load(self, commit: Commit | None = None) -> EffectsModel:
         """The newest version, or the given one. Nothing of the training data is needed."""
-        commit = commit or self.newest()
+        commit = commit or self.current()[-1]
         manifest = self.manifest(commit)
         effects = tuple(self._load_effect(commit, entry) for entry in manifest["effects"])
         return EffectsModel(manifest["mu"], manifest["n"], effects)
@@ -67,7 +64,8 @@ class RefreshableModel:
 
     One new rating moves the mean, and with it every effect, so the effects alone cannot be updated exactly. The store
     also keeps the count and mean target of each combination of key values. That is all a fit needs: the source of an
-    earlier load is never read again.
+    earlier load is never read again. The first effect needs only its stored sums and the new rows; each later one takes
+    a scan of the combinations.
     """
 
     def __init__(self, spark: SparkSession, path: str, target: str, effects: Sequence[Effect]):
@@ -75,14 +73,55 @@ class RefreshableModel:
         self.cells = Table(spark, f"{path}/cells")
         self.versions = ModelStore(spark, f"{path}/model")
 
-    def apply(self, rows: DataFrame, load_id: str) -> None:
-        """Take in a load. Repeating a ``load_id`` changes nothing, or finishes the work if it was stopped."""
-        if self.versions.has(load_id):
-            return
-        cells = rows.where(is_finite(self.target)).groupBy(*map(quoted, key_columns(self.effects)))
-        self.cells.append(cells.agg(F.count("*").alias("_n"), F.avg(quoted(self.target)).alias("_mean")), load_id)
+    def start_from(self, rows: DataFrame) -> None:
+        """Take in the first load, unless the store has one."""
+        if self.cells.newest() is None:
+            self.cells.append(self._as_cells(rows, F.lit(None)).withColumn("_load", F.lit(1)))
+        self._catch_up()
+
+    def apply(self, rows: DataFrame, id_column: str) -> None:
+        """Take in the records whose ids are new.
+
+        Rows with one id are copies. A record counts once, however often and in however many loads it is delivered,
+        because its id is stored in the same write as its target.
+        """
         with scratch_scope():
-            self.versions.save(fit(self.cells.read(), "_mean", self.effects, count_column="_n"), load_id)
+            record = dict.fromkeys([id_column, *key_columns(self.effects), self.target])
+            offered = stage(self._as_cells(rows.select(*map(quoted, record)).distinct(), F.col(quoted(id_column))))
+            new, newest = offered, self.cells.newest()
+            if newest:
+                known = matching(self.cells.read().select("_id").dropna(), offered, ["_id"])
+                new = stage(offered.frame.join(known, "_id", "left_anti"))
+            if new.n_rows or not newest:
+                self.cells.append(new.frame.withColumn("_load", F.lit(newest.version + 1 if newest else 1)))
+        self._catch_up()
 
     def load(self) -> EffectsModel:
         return self.versions.load()
+
+    def _as_cells(self, rows: DataFrame, record_id: Column) -> DataFrame:
+        keys = record_id.cast("string").alias("_id"), *map(quoted, key_columns(self.effects))
+        cells = rows.where(is_finite(self.target)).groupBy(*keys)
+        return cells.agg(F.count("*").alias("_n"), F.avg(quoted(self.target)).alias("_mean"))
+
+    def _catch_up(self) -> None:
+        """Publish the model of all stored loads, if a new load or a stop has left it behind."""
+        label = batch_label(self.cells.newest().version)
+        if self.versions.has(label):
+            return
+        with scratch_scope():
+            cells, effects = self.cells.read(), list(self.effects)
+            if effects and not effects[0].via and (published := self.versions.newest()):
+                later = cells.where(F.col("_load") > self.versions.manifest(published)["last_batch"])
+                effects[0] = _first_effect_with(later, self.versions.load(published), effects[0])
+            self.versions.save(fit(cells, "_mean", effects, count_column="_n"), label)
+
+
+def _first_effect_with(cells: DataFrame, model: EffectsModel, effect: Effect) -> FittedEffect:
+    """The model's first effect as if it had been fitted on ``cells`` too."""
+    key, count, total = quoted(effect.key), fresh_column(), fresh_column()
+    earlier = model[effect.name].table().selectExpr(key, "n", f"residual_sum + n * {double(model.mu)} AS total")
+    both = earlier.union(cells.selectExpr(key, "_n", "_n * _mean")).groupBy(key)
+    sums = both.agg(F.sum("n").alias(count), F.sum("total").alias(total))
+    table = stage(sums, {"mu": f"sum({total}) / sum({count})"})
+    return effect.fitted(Lookup((effect.key,), table), count, f"({total} - {count} * {double(table.totals['mu'])})")

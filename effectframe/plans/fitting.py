@@ -127,7 +127,7 @@ MONTHLY_DRIFT_SQL = sql.query(
 def saved_standard_model(tables: RatingTables, folder: str) -> ModelStore:
     """The store ``model`` in ``folder``. If it is empty, the standard model is fitted and saved first."""
     store = ModelStore(tables.spark, f"{folder}/model")
-    if not store.commits():
+    if store.newest() is None:
         store.save(tables.standard_model())
     return store
 
@@ -153,16 +153,12 @@ REQUEST_PREDICTIONS_SQL = sql.query(
 )
 
 
-def refresh_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = "feed"
-) -> DataFrame:
-    """Bring the stored model of the history up to date with the feed. Each new feed needs a new ``load_id``."""
+def refresh_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored model of the history up to date with the feed messages that it has not yet seen."""
     tables = RatingTables(spark, data_dir)
     stored = RefreshableModel(spark, output_folder(spark, output_dir), "rating", tables.effects())
-    if not stored.versions.commits():
-        stored.apply(tables.history(), "history")
-    messages = tables.rated("rating_feed").select("event_id", "user_id", "movie_id", "rating").distinct()
-    stored.apply(messages, load_id)
+    stored.start_from(tables.history())
+    stored.apply(tables.read("rating_feed"), "event_id")
     return _effect_values(stored.load())
 
 

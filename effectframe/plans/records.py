@@ -20,7 +20,7 @@ from effectframe.sources.archives import read_members
 from effectframe.sources.tables import read_table
 from effectframe.sources.text import publish_lines
 from effectframe.storage.scratch import stage
-from effectframe.storage.tables import KeyedTable, publish
+from effectframe.storage.tables import KeyedTable, Table, batch_label, publish
 
 
 def scan_archive_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     precedence = ["ts", F.col("origin") == "feed", "record_id"]
     current = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_ratings", pair)
-    if not current.commits():
+    if current.newest() is None:
         current.merge(records("ratings", "rating_id", "history"), precedence)
     current.merge(records("rating_feed", "event_id", "feed"), precedence)
     return current.read().drop("record_id")
@@ -105,14 +105,14 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge delivered catalog lines into the stored ``catalog``, and say for each movie what this merge did to it.
+    """Merge delivered catalog lines into the stored ``catalog``, and say for each movie what the delivery did to it.
 
     The catalog is filled from ``movies`` on first use. A movie's last line wins; lines without a valid id go to
-    ``quarantine``.
+    ``quarantine``. What the newest delivery altered is kept in ``changes``, so merging it again gives the same report.
     """
     folder = output_folder(spark, output_dir)
     catalog = KeyedTable(spark, f"{folder}/catalog", ["movie_id"])
-    if not catalog.commits():
+    if catalog.newest() is None:
         catalog.upsert(read_table(spark, data_dir, "movies"))
 
     lines = read_table(spark, data_dir, "movie_lines")
@@ -122,10 +122,14 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     delivered = latest_per_key(parsed.where("ok").select(*CATALOG_FIELDS, "line_id"), ["movie_id"], ["line_id"])
     stored = catalog.read().select("movie_id", F.struct("title", "genres").alias("stored"))
     differing = delivered.join(stored, "movie_id", "left").where("NOT stored <=> struct(title, genres)")
-    changes = stage(differing.selectExpr(*CATALOG_FIELDS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"))
-    if changes.n_rows:
-        catalog.upsert(changes.frame.drop("outcome"))
-    outcomes = changes.frame.select("movie_id", "outcome")
+    fingerprint = "hex(coalesce(bit_xor(xxhash64(to_json(struct(movie_id, title, genres)))), 0))"
+    changes = Table(spark, f"{folder}/changes")
+    changes.replace(
+        differing.selectExpr(*CATALOG_FIELDS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"),
+        label=delivered.selectExpr(fingerprint).first()[0],
+    )
+    catalog.upsert(changes.read().drop("outcome"), batch_label(changes.newest().version))
+    outcomes = changes.read().select("movie_id", "outcome")
     return catalog.read().join(outcomes, "movie_id", "left").fillna({"outcome": "unchanged"})
 
 

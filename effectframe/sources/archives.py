@@ -1,32 +1,29 @@
 """Lines of named members of zip archives.
 
 Tasks only inflate and decode. They emit blocks of whole lines, which are shuffled before they are cut up and parsed, so
-one very large archive keeps a single core busy for no longer than it takes to inflate it.
+one very large archive keeps a single core busy for no longer than it takes to inflate it. An archive in a folder is
+streamed from its path, whatever its size.
 """
 
 from __future__ import annotations
 
 import io
 import lzma
-import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from effectframe.operators.joins import shuffle_partitions
 from effectframe.shipping import ship_with_tasks
-from effectframe.sources.tables import stream_options
-from effectframe.storage.files import listed_files
-from effectframe.storage.scratch import small_table
+from effectframe.sources.folders import FileSystems, list_files
 
 ship_with_tasks(__name__)
 
@@ -36,10 +33,6 @@ CATALOG_MEMBER = "movies.dat"
 
 BLOCK_CHARACTERS = 1 << 20
 
-# Files up to this size travel through Spark as one binary value. Larger ones are streamed from their path.
-MAX_INLINE_BYTES = 256 << 20
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _BLOCK_SCHEMA = "archive_id long, file_name string, member_name string, first_line long, text string, reason string"
 
 # What the zip reader raises on cut-off, corrupt, encrypted or exotic content.
@@ -56,62 +49,41 @@ _DAMAGE = (
 )
 
 
-def read_archive_folder(spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-    """One row per file below ``folder``: ``archive_id``, ``file_name``, and either ``zip_bytes`` or ``path``.
+def read_archive_folder(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """The rows of ``list_files`` with an ``archive_id``, a hash of the file's path within ``folder``.
 
-    A number at the start of the file name, as in ``17_export.zip``, is the archive's id. Other files get a hash of
-    their path.
+    :param numbered: take the id from the start of the file's own name instead, as in ``17_export.zip`` or ``17.zip``.
+        A name without a number is then refused, and so is a number that two files have.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _as_archives(files, max_inline_bytes).unionByName(empty_archives(spark, folder))
-
-
-def stream_archive_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, max_inline_bytes: int = MAX_INLINE_BYTES
-) -> DataFrame:
-    """The non-empty files of ``read_archive_folder`` as they arrive. Senders must move finished files into place."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_archives(reader.options(**stream_options(spark, files_per_batch)).load(folder), max_inline_bytes)
-
-
-def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes below ``folder``. Spark lists them, but its scans pass over them without a row."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-
-    def without_scheme(uri: str) -> Column:
-        return F.regexp_replace(uri, r"^[^:/]+:/+", "").alias("place")
+    number = F.regexp_extract("file_name", r"(?:^|/)(-?[0-9]+)(_[^/]*|\.zip)\z", 1).try_cast("long")
+    archives = list_files(spark, folder).select((number if numbered else F.xxhash64("file_name")).alias("archive_id"), "*")
+    check_ids(archives)
+    return archives
 
-    listed = small_table(spark, zip(listed_files(files)), "uri string").select("uri", without_scheme("uri"))
-    empty = listed.join(files.select(without_scheme("_metadata.file_path")), "place", "left_anti")
-    return empty.select(*_identity("uri"), F.lit(b"").alias("zip_bytes"), F.lit(None).cast("string").alias("path"))
 
-
-def _identity(uri: str) -> list[Column]:
-    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    number = F.regexp_extract(name, r"^(-?[0-9]+)(_|\.zip$)", 1).try_cast("long")
-    return [F.coalesce(number, F.xxhash64(uri)).alias("archive_id"), name.alias("file_name")]
-
-
-def _as_archives(files: DataFrame, max_inline_bytes: int) -> DataFrame:
-    # Spark applies a filter on the length before it reads a file, so each branch touches only its own files.
-    uri, fits = "_metadata.file_path", F.col("length") <= max_inline_bytes
-    inline = files.where(fits).select(*_identity(uri), F.col("content").alias("zip_bytes"))
-    by_path = files.where(~fits).select(*_identity(uri), F.col(uri).alias("path"))
-    return inline.unionByName(by_path, allowMissingColumns=True)
+def check_ids(archives: DataFrame) -> None:
+    """Refuse archives that lack an id or share one, whose lines could not be told apart."""
+    names = archives.groupBy("archive_id").agg(F.min("file_name").alias("one"), F.max("file_name").alias("other"))
+    if clash := names.where("archive_id IS NULL OR one != other").first():
+        raise ValueError(f"Every archive needs an id of its own, unlike {sorted({clash.one, clash.other})}.")
 
 
 def read_members(archives: DataFrame, names: Sequence[str] = (RATINGS_MEMBER, CATALOG_MEMBER)) -> DataFrame:
     """``archive_id, file_name, member_name, line_no, line_text, reason`` for the members with these base ``names``.
 
+    An archive is either a file, as ``read_archive_folder`` lists it, or a row that holds its ``zip_bytes``.
     Lines end at LF, CRLF or CR, and bytes that are not UTF-8 become U+FFFD. An archive is read whole or not at all: if
     it cannot be opened or a wanted member is damaged, it gives a single row that has a ``reason`` and no line.
     """
     wanted, block_characters = frozenset(names), BLOCK_CHARACTERS
     schema = to_arrow_schema(T.StructType.fromDDL(_BLOCK_SCHEMA))
-    path = F.col("path") if "path" in archives.columns else F.lit(None).cast("string").alias("path")
-    blocks = archives.select("archive_id", "file_name", "zip_bytes", path).mapInArrow(
-        lambda batches: _unpack(batches, schema, wanted, block_characters), _BLOCK_SCHEMA
-    )
+    if "zip_bytes" in archives.columns:
+        sources = archives.select("archive_id", "file_name", "zip_bytes")
+    else:
+        # A listing is small, so Spark would otherwise give all its files to one task.
+        n_tasks = shuffle_partitions(archives.sparkSession)
+        sources = archives.select("archive_id", "file_name", "folder").repartition(n_tasks, "archive_id")
+    blocks = sources.mapInArrow(lambda batches: _unpack(batches, schema, wanted, block_characters), _BLOCK_SCHEMA)
     lines = blocks.repartition("archive_id", "member_name", "first_line").select(
         "*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text")
     )
@@ -127,11 +99,15 @@ def is_member(name: str) -> Column:
 def _unpack(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema, names: frozenset[str], block_characters: int
 ) -> Iterator[pa.RecordBatch]:
-    pending, pending_size = [], 0
+    pending, pending_size, file_systems = [], 0, FileSystems()
     for batch in batches:
         for position in range(batch.num_rows):
             (archive,) = batch.slice(position, 1).to_pylist()
-            for block in _blocks(archive["zip_bytes"], archive["path"], names, block_characters):
+            if "folder" in archive:
+                file = file_systems.open(archive["folder"], archive["file_name"])
+            else:
+                file = io.BytesIO(archive["zip_bytes"] or b"")
+            for block in _blocks(file, names, block_characters):
                 pending.append({"archive_id": archive["archive_id"], "file_name": archive["file_name"], **block})
                 pending_size += len(block.get("text") or block.get("reason") or " ")
                 if pending_size >= block_characters:
@@ -141,8 +117,8 @@ def _unpack(
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _blocks(content: bytes | None, path: str | None, names: frozenset[str], block_characters: int) -> Iterator[dict]:
-    with _open(content, path) as file:
+def _blocks(file: BinaryIO, names: frozenset[str], block_characters: int) -> Iterator[dict]:
+    with file:
         try:
             archive = zipfile.ZipFile(file)
             # Of members with the same full name, the last one counts.
@@ -163,46 +139,3 @@ def _blocks(content: bytes | None, path: str | None, names: frozenset[str], bloc
                         block += member.readline()
                     yield {"member_name": name, "first_line": first_line, "text": block.removesuffix("\n")}
                     first_line += block.count("\n")
-
-
-def _open(content: bytes | None, path: str | None) -> BinaryIO:
-    if path is None:
-        return io.BytesIO(content or b"")
-    # Hadoop leaves non-ASCII characters in a URI as they are, and has scheme names of its own for S3.
-    uri = re.sub(r"^s3[an]:", "s3:", quote(path, safe="%/:@"))
-    file_system, inner_path = pyarrow.fs.FileSystem.from_uri(uri)
-    return io.BufferedReader(_StoredFile(file_system.open_input_file(inner_path)), BLOCK_CHARACTERS)
-
-
-class StorageFailure(Exception):
-    """The storage failed while an archive was read. The task is retried; the archive is not taken for damaged."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A seekable remote file whose read errors cannot be mistaken for errors in its content."""
-
-    def __init__(self, file: pa.NativeFile):
-        self._file = file
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        try:
-            return self._file.seek(offset, whence)
-        except pa.ArrowInvalid as error:
-            # The zip reader probes positions before the start of short files, and expects this error there.
-            raise OSError(str(error)) from error
-
-    def readinto(self, buffer: memoryview) -> int:
-        try:
-            return self._file.readinto(buffer)
-        except OSError as error:
-            raise StorageFailure(str(error)) from error
-
-    def close(self) -> None:
-        self._file.close()
-        super().close()

@@ -19,7 +19,8 @@ from effectframe.operators.joins import Lookup, lookup
 from effectframe.operators.ranking import expand_range
 from effectframe.sources.archives import CATALOG_MEMBER, is_member, read_archive_folder, read_members
 from effectframe.sources.text import read_lines
-from effectframe.storage.scratch import scratch_scope, stage
+from effectframe.storage.files import Location
+from effectframe.storage.scratch import scratch_scope, small_table, stage
 from effectframe.storage.tables import Table
 
 JOINED = "joined"
@@ -62,19 +63,30 @@ def _load(lines: DataFrame, is_catalog: Column, kept: Sequence[str], output_dir:
     return joined.read()
 
 
-def load_archives(spark: SparkSession, archive_dir: str, output_dir: str, label: str = "") -> DataFrame:
+def load_archives(
+    spark: SparkSession, archive_dir: str, output_dir: str, label: str = "", numbered: bool = False
+) -> DataFrame:
     """Load a folder of zipped exports, publish the tables ``joined`` and ``quarantine``, and return the first.
 
     The catalog lines of all archives form one catalog. A rating is repeated for each catalog line of its movie, and
     stays once, without title and genres, if there is none. Loading the same folder again gives the same tables.
+    ``numbered`` says that file names begin with the archives' ids.
     """
-    lines = read_members(read_archive_folder(spark, archive_dir))
+    lines = read_members(read_archive_folder(spark, archive_dir, numbered))
     return _load(lines, is_member(CATALOG_MEMBER), ["archive_id"], output_dir, label)
 
 
-def load_text_files(spark: SparkSession, ratings_dir: str, catalog_dir: str, output_dir: str) -> DataFrame:
-    """Like ``load_archives``, for unpacked rating files and catalog files."""
-    ratings = read_lines(spark, ratings_dir).withColumn("kind", F.lit("ratings"))
-    catalog = read_lines(spark, catalog_dir).withColumn("kind", F.lit("catalog"))
+def load_text_files(
+    spark: SparkSession, ratings_dir: str, catalog_dir: str, output_dir: str, label: str = ""
+) -> DataFrame:
+    """Like ``load_archives``, for unpacked rating files and catalog files.
+
+    Spark cannot read a file whose name starts with '_' or '.', so each such file is named in the quarantine.
+    """
+    folders = {"ratings": ratings_dir, "catalog": catalog_dir}
+    ratings, catalog = (read_lines(spark, folder).withColumn("kind", F.lit(kind)) for kind, folder in folders.items())
     lines = ratings.union(catalog).withColumn("reason", F.lit(None).cast("string"))
-    return _load(lines, F.col("kind") == "catalog", [], output_dir, "")
+    hidden = [(path, kind) for kind, folder in folders.items() for path in Location(spark, folder).hidden_entries()]
+    skipped = small_table(spark, hidden, "file_name string, kind string").withColumn("reason", F.lit("hidden file name"))
+    is_catalog = F.expr("kind = 'catalog' AND reason IS NULL")
+    return _load(lines.unionByName(skipped, allowMissingColumns=True), is_catalog, [], output_dir, label)

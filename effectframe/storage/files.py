@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def listed_files(frame: DataFrame) -> list[str]:
-    """The same URIs as ``frame.inputFiles()``, fetched with one call to the JVM instead of two per file."""
-    strings = getattr(frame.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\n", frame._jdf.inputFiles()).splitlines()
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -37,11 +32,24 @@ class Location:
         """Sorted names of the folder's entries; none if the folder is missing."""
         if not self.is_folder():
             return []
-        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
-        # Fetched as one string, "{folder/a,folder/b}", which saves several calls to the JVM per entry.
-        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        folder = self._files.makeQualified(self._path).toString()
-        return sorted(entry[:-1] for entry in listing.split(f"{folder}/")[1:])
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def resolved_uri(self) -> str:
+        """Where the path really lies, after following mount tables and links. It must exist."""
+        return self._files.resolvePath(self._path).toUri().toASCIIString()
+
+    def hidden_entries(self) -> list[str]:
+        """The non-empty files and folders below this one that Spark's readers skip for a leading '_' or '.'."""
+        hidden = []
+        for depth in itertools.count():
+            level = self.path + "/[^._]*" * depth
+            if not self._matches(f"{level}/*"):
+                return hidden
+            paths = (entry.getPath() for entry in self._matches(f"{level}/[._]*"))
+            hidden += [path.toString() for path in paths if self._files.getContentSummary(path).getLength()]
+
+    def _matches(self, pattern: str) -> Any:
+        return self._files.globStatus(self._class("org.apache.hadoop.fs.Path")(pattern)) or []
 
     def touch(self) -> None:
         """Create an empty file, failing if it exists."""

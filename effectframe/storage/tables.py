@@ -1,14 +1,16 @@
 """Published outputs that can be rewritten, resumed and read at any moment.
 
-Each write goes to a new sub-folder and becomes visible when an empty marker of the same name appears in ``_commits``.
-Nothing is renamed, overwritten or removed, so a stopped write leaves the earlier content readable, also on object
-stores. A write may carry a label, such as a batch number; repeating it under the same label changes nothing.
+Each write goes to a new sub-folder and becomes visible when an empty marker of the same name appears in
+``_commits/<version>``. Nothing is renamed, overwritten or removed, so a stopped write leaves the earlier content
+readable, also on object stores. A write may carry a label; repeating it while the table holds that label changes nothing.
 
-A table has one writer at a time and any number of readers.
+A write's manifest names the earlier writes that still count, and the newest version is found by bisection, so the cost
+of a read or write hardly depends on how many came before. A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from effectframe.functions.sql_text import quoted
 from effectframe.operators.joins import matching, null_safe_join
 from effectframe.operators.ranking import latest_per_key
 from effectframe.storage.files import Location
@@ -26,15 +29,19 @@ from effectframe.storage.scratch import stage
 
 _CREATED = "_created"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
-_COMMIT_NAME = re.compile(rf"(\d+)\.(full|part)\.({_LABEL.pattern})\.[0-9a-f]+")
+_BATCH_LABEL = re.compile(r"batch-(\d+)")
+
+
+def batch_label(number: int) -> str:
+    """The label of one of a series of writes with rising numbers. A table remembers only the highest."""
+    return f"batch-{number}"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. A ``full`` one replaces everything before it; the others add to it."""
+    """One finished write."""
 
     version: int
-    full: bool
     label: str
     path: str
 
@@ -45,55 +52,94 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._newest_seen: Commit | None = None
+
+    def newest(self) -> Commit | None:
+        """The last finished write, if there is any."""
+        newest, step, growing = self._newest_seen, 1, True
+        while step:
+            later = self._marked((newest.version if newest else 0) + step)
+            newest, growing = later or newest, growing and later is not None
+            step = 2 * step if growing else step // 2
+        self._newest_seen = newest
+        return newest
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        names = (_COMMIT_NAME.fullmatch(name) for name in Location(self.spark, f"{self.path}/_commits").names())
-        return [Commit(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}") for name in names if name]
+        """All finished writes, oldest first. Unlike the other methods, this looks at every one of them."""
+        return list(itertools.takewhile(bool, map(self._marked, itertools.count(1))))
 
     def current(self) -> list[Commit]:
-        """The writes that make up the present content. The folders of all earlier ones may be deleted."""
-        commits = self.commits()
-        if not commits:
+        """The writes that make up the present content. The folders of all others may be deleted."""
+        if (newest := self.newest()) is None:
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
-        return commits[max((i for i, commit in enumerate(commits) if commit.full), default=0) :]
+        return [*map(self._named, self.manifest(newest)["builds_on"]), newest]
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+        history, batch = self._history(), _BATCH_LABEL.fullmatch(label)
+        return int(batch[1]) <= history["last_batch"] if batch else label in history["labels"]
 
     def manifest(self, commit: Commit) -> dict[str, Any]:
         return Location(self.spark, f"{commit.path}/_manifest.json").read_json()
 
-    def commit(self, write: Callable[[Commit], dict[str, Any]], label: str = "", full: bool = True) -> bool:
-        """Let ``write`` fill a new folder and return its manifest, then publish it. False if the label is taken."""
+    def commit(
+        self, write: Callable[[Commit], dict[str, Any]], label: str = "", builds_on: Sequence[Commit] | None = None
+    ) -> bool:
+        """Let ``write`` fill a new folder and return its manifest, then publish it. False if the label is taken.
+
+        :param builds_on: the earlier writes that still count. Without it the table starts afresh and forgets its labels,
+            except for the last batch.
+        """
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '-' and '_', not {label!r}.")
-        earlier = self.commits()
-        if label and any(commit.label == label for commit in earlier):
+        if label and self.has(label):
             return False
-        version = earlier[-1].version + 1 if earlier else 1
-        name = f"{version:010d}.{'full' if full else 'part'}.{label}.{uuid.uuid4().hex[:12]}"
-        commit = Commit(version, full, label, f"{self.path}/{name}")
-        manifest = write(commit)
+        history = self._history()
+        history["version"] += 1
+        history["builds_on"] = [commit.path.rpartition("/")[2] for commit in builds_on or ()]
+        if builds_on is None:
+            history["labels"] = []
+        if batch := _BATCH_LABEL.fullmatch(label):
+            history["last_batch"] = int(batch[1])
+        elif label:
+            history["labels"].append(label)
+
+        name = f"{history['version']:010d}.{'part' if builds_on else 'full'}.{label}.{uuid.uuid4().hex[:12]}"
+        commit = self._named(name)
+        manifest = {**write(commit), **history}
         Location(self.spark, f"{commit.path}/_manifest.json").write_json(manifest)
-        Location(self.spark, f"{self.path}/_commits/{name}").touch()
+        Location(self.spark, f"{self.path}/_commits/{commit.version}/{name}").touch()
+        self._newest_seen = commit
         return True
 
+    def _history(self) -> dict[str, Any]:
+        blank, newest = {"version": 0, "labels": [], "last_batch": -1}, self.newest()
+        manifest = self.manifest(newest) if newest else blank
+        return {key: manifest[key] for key in blank}
+
+    def _marked(self, version: int) -> Commit | None:
+        return next(map(self._named, Location(self.spark, f"{self.path}/_commits/{version}").names()), None)
+
+    def _named(self, name: str) -> Commit:
+        version, _, label, _ = name.split(".")
+        return Commit(int(version), label, f"{self.path}/{name}")
+
 
 class _ParquetFolder(VersionedFolder):
     """A versioned folder of Parquet files. The manifest of each write holds the schema."""
 
     def create(self, schema: T.StructType) -> None:
         """Make the table readable, as an empty one, if nothing has been written to it yet."""
-        if not self.commits():
+        if self.newest() is None:
             self.commit(lambda _: {"schema": schema.jsonValue()}, _CREATED)
 
-    def _write(self, rows: DataFrame, label: str, full: bool, partition_by: Sequence[str] = ()) -> bool:
+    def _write(
+        self, rows: DataFrame, label: str, builds_on: Sequence[Commit] | None, partition_by: Sequence[str] = (), **notes: Any
+    ) -> bool:
         def write(commit: Commit) -> dict[str, Any]:
             rows.write.parquet(commit.path, partitionBy=list(partition_by) or None)
-            return {"schema": rows.schema.jsonValue()}
+            return {"schema": rows.schema.jsonValue(), **notes}
 
-        return self.commit(write, label, full)
+        return self.commit(write, label, builds_on)
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         schema = T.StructType.fromJson(self.manifest(commits[-1])["schema"])
@@ -101,13 +147,24 @@ class _ParquetFolder(VersionedFolder):
 
 
 class Table(_ParquetFolder):
-    """A table that is replaced as a whole or appended to."""
+    """A table that is replaced as a whole or appended to.
+
+    Every ``FAN_IN`` appends are merged into one write, every ``FAN_IN`` of those again, and so on. After n appends a
+    reader opens about log n folders, and each row has been rewritten as often.
+    """
+
+    FAN_IN = 16
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> bool:
-        return self._write(rows, label, True, partition_by)
+        return self._write(rows, label, None, partition_by)
 
     def append(self, rows: DataFrame, label: str = "") -> bool:
-        return self._write(rows, label, full=False)
+        kept = self.current() if self.newest() else []
+        n_appends = 1 + (self.manifest(kept[-1]).get("n_appends", 0) if kept else 0)
+        n_levels = next(level for level in itertools.count() if n_appends % self.FAN_IN ** (level + 1))
+        if n_merged := n_levels * (self.FAN_IN - 1):
+            kept, rows = kept[:-n_merged], self._read(kept[-n_merged:]).unionByName(rows)
+        return self._write(rows, label, kept, n_appends=n_appends)
 
     def read(self) -> DataFrame:
         return self._read(self.current())
@@ -117,33 +174,28 @@ class KeyedTable(_ParquetFolder):
     """A table with one row per key, where an update writes only the rows that change.
 
     Readers lay the changes over the last full copy. A new full copy is written once the changes outweigh the old one,
-    so the total written stays proportional to the total changed.
+    so the total written stays proportional to the total changed; until then, changes are merged among themselves. Files
+    are ordered by a hash bucket of the key, so that looking up a batch reads only the Parquet pages of its buckets.
     """
 
-    CHANGES_BETWEEN_CHECKS = 8
+    MAX_CHANGES = 8
+    N_BUCKETS = 4096
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = list(keys)
 
     def read(self) -> DataFrame:
-        full_copy, *changes = self.current()
-        stored = self._read([full_copy])
-        if not changes:
-            return stored
-        changed = self._read(changes)
-        if len(changes) > 1:
-            changed = latest_per_key(changed, self.keys, ["_written_after"])
-        untouched = null_safe_join(stored, changed.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changed.drop("_written_after"))
+        return self._rows(F.lit(True))
 
     def upsert(self, rows: DataFrame, label: str = "") -> bool:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
         if self._is_blank():
-            return self._write(rows, label, full=True)
-        written = self._write(rows.withColumn("_written_after", F.lit(self.commits()[-1].version)), label, full=False)
-        if written and self._changes_outweigh_copy():
-            self._write(self.read(), "", full=True)
+            return self._write(self._bucketed(rows), label, [])
+        earlier = self.current()
+        written = self._write(self._bucketed(rows).withColumn("_written_after", F.lit(earlier[-1].version)), label, earlier)
+        if written and len(earlier) >= self.MAX_CHANGES:
+            self._compact()
         return written
 
     def merge(self, batch: DataFrame, precedence: Sequence[Column | str], label: str = "") -> bool:
@@ -160,18 +212,42 @@ class KeyedTable(_ParquetFolder):
         """``rows`` and the stored rows with the same keys."""
         if self._is_blank():
             return rows
-        staged = stage(rows)
-        return staged.frame.union(matching(self.read(), staged, self.keys).select(*rows.columns))
+        staged = stage(rows, {"buckets": f"collect_set({self._bucket_sql})"})
+        stored = self._rows(F.expr(f"_bucket IN ({', '.join(map(str, [-1, *staged.totals['buckets']]))})"))
+        return staged.frame.union(matching(stored, staged, self.keys).select(*rows.columns))
 
-    def _is_blank(self) -> bool:
-        return all(commit.label == _CREATED for commit in self.commits())
+    @property
+    def _bucket_sql(self) -> str:
+        return f"pmod(hash({', '.join(f'string({quoted(key)})' for key in self.keys)}), {self.N_BUCKETS})"
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", F.expr(self._bucket_sql)).sortWithinPartitions("_bucket")
 
-    def _changes_outweigh_copy(self) -> bool:
+    def _rows(self, in_buckets: Column) -> DataFrame:
         full_copy, *changes = self.current()
-        if len(changes) % self.CHANGES_BETWEEN_CHECKS:
-            return False
-        changed_bytes = sum(Location(self.spark, change.path).size() for change in changes)
-        return changed_bytes >= Location(self.spark, full_copy.path).size()
+        stored = self._read([full_copy]).where(in_buckets)
+        if changes:
+            changed = self._latest(changes, in_buckets)
+            untouched = null_safe_join(stored, changed.select(*self.keys), self.keys, "left_anti")
+            stored = untouched.unionByName(changed.drop("_written_after"))
+        return stored.drop("_bucket")
+
+    def _latest(self, changes: Sequence[Commit], in_buckets: Column) -> DataFrame:
+        changed = self._read(changes).where(in_buckets)
+        return latest_per_key(changed, self.keys, ["_written_after"]) if len(changes) > 1 else changed
+
+    def _is_blank(self) -> bool:
+        newest = self.newest()
+        return newest is None or newest.label == _CREATED
+
+    def _compact(self) -> None:
+        """Merge the newest writes back to the oldest one that they outweigh, which may be the full copy."""
+        writes = self.current()
+        sizes = [Location(self.spark, write.path).size() for write in writes]
+        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), None)
+        if first is not None:
+            rows = self._latest(writes[first:], F.lit(True)) if first else self.read()
+            self._write(self._bucketed(rows), "", writes[:first])
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -71,7 +71,7 @@ def stream_user_effects(
     """
     folder = output_folder(spark, output_dir)
     store = ModelStore(spark, f"{folder}/frozen")
-    if not store.commits():
+    if store.newest() is None:
         store.save(fit(RatingTables(spark, data_dir).read("ratings"), "rating", [MOVIE, USER]))
     history = store.load()
     frozen, past = EffectsModel(history.mu, history.n, (history["movie"],)), history["user"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,33 +12,67 @@ from effectframe.functions.records import RATING_FIELDS
 from effectframe.operators.joins import lookup
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.inputs import RatingTables, output_folder
-from effectframe.sources.archives import RATINGS_MEMBER, empty_archives, is_member, read_members, stream_archive_folder
+from effectframe.sources.archives import RATINGS_MEMBER, check_ids, is_member, read_archive_folder, read_members
 from effectframe.sources.deliveries import QUARANTINE, check_rating_lines
-from effectframe.sources.tables import stream_table
+from effectframe.sources.tables import BATCH_BYTES_PER_CORE, stream_options, stream_table
+from effectframe.storage.files import Location
+from effectframe.storage.scratch import scratch_scope, stage
 from effectframe.storage.tables import KeyedTable, Table
-from effectframe.streaming.runner import Pace, distinct_messages, run
+from effectframe.streaming.runner import Pace, distinct_messages, run, start, wait_for
+
+_ARRIVAL_SCHEMA = "file_name string, archive_id long, folder string, size long"
+
+
+class Inbox:
+    """A folder in which archives arrive, and the log of those that have. Senders must move finished files into place.
+
+    The executors list the folder once per look, not once per micro-batch. New archives are logged in files of one
+    micro-batch each, and it is this log that the stream reads.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, log_dir: str, pace: Pace, numbered: bool):
+        self.spark, self.folder, self.log_dir, self.pace, self.numbered = spark, folder, log_dir, pace, numbered
 
-def watch_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
+    def log_arrivals(self) -> None:
+        """Each file of the log appears whole or not at all, so after a stop this logs just what is still missing."""
+        with scratch_scope():
+            present = read_archive_folder(self.spark, self.folder, self.numbered)
+            if has_log := Location(self.spark, self.log_dir).is_folder():
+                logged = self.spark.read.schema(_ARRIVAL_SCHEMA).parquet(self.log_dir)
+                check_ids(present.unionByName(logged))
+                present = present.join(logged, "file_name", "left_anti")
+            new = stage(present, {"bytes": "coalesce(sum(size), 0)"})
+            if new.n_rows or not has_log:
+                batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+                batches = new.frame.repartition(max(math.ceil(new.totals["bytes"] / batch_bytes), 1), "archive_id")
+                batches.write.option("maxRecordsPerFile", self.pace.files_per_batch or 0).parquet(self.log_dir, "append")
+
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(_ARRIVAL_SCHEMA)
+        return reader.options(**stream_options(self.spark, files_per_batch=1)).parquet(self.log_dir)
+
+
+def watch_archive_folder(
+    spark: SparkSession, archive_dir: str, output_dir: str, pace: Pace = Pace(), numbered: bool = False
+) -> DataFrame:
     """Append the rating lines of each zip file that arrives to ``ratings``, and what is unusable to ``quarantine``."""
     ratings, quarantine = Table(spark, f"{output_dir}/ratings"), Table(spark, f"{output_dir}/{QUARANTINE}")
-    archives = stream_archive_folder(spark, archive_dir, pace.files_per_batch)
-    lines = read_members(archives).where(is_member(RATINGS_MEMBER) | F.isnotnull("reason"))
+    inbox = Inbox(spark, archive_dir, f"{output_dir}/arrivals", pace, numbered)
+    inbox.log_arrivals()
+    lines = read_members(inbox.stream()).where(is_member(RATINGS_MEMBER) | F.isnotnull("reason"))
 
     def accepted(checked: DataFrame) -> DataFrame:
         return checked.where("reason IS NULL").select("archive_id", "member_name", "line_no", *RATING_FIELDS)
 
     def write(checked: DataFrame, label: str) -> None:
-        # Files of zero bytes never reach the stream, so they are looked for separately.
-        reported = quarantine.read().where("member_name IS NULL")
-        empty = empty_archives(spark, archive_dir).join(reported, ["archive_id", "file_name"], "left_anti")
-        quarantine.append(checked.where("reason IS NOT NULL").select(*lines.columns).union(read_members(empty)), label)
+        quarantine.append(checked.where("reason IS NOT NULL").select(*lines.columns), label)
         ratings.append(accepted(checked), label)
 
     stream = check_rating_lines(lines)
     quarantine.create(lines.schema)
     ratings.create(accepted(stream).schema)
-    run(stream, output_dir, write, pace)
+    looking = {"chore": inbox.log_arrivals, "pause": pace.seconds(spark)} if pace.interval else {}
+    wait_for(start(stream, f"{output_dir}/checkpoint", write, pace), **looking)
     return ratings.read()
 
 

@@ -7,6 +7,7 @@ ignores a label that it has seen, so the replay only does what was missing.
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from effectframe.functions.sql_text import text
 from effectframe.sources.tables import stream_table
 from effectframe.storage.scratch import scratch_scope, stage
+from effectframe.storage.tables import batch_label
 
 # State that must last for ever belongs on disk, not on the heap. A session's own choices take precedence.
 STATE_SETTINGS = {
@@ -40,6 +43,9 @@ class Pace:
     interval: str | None = None
     files_per_batch: int | None = None
 
+    def seconds(self, spark: SparkSession) -> float:
+        return spark.sql(f"SELECT INTERVAL {text(self.interval)}").first()[0].total_seconds()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
@@ -61,7 +67,7 @@ def start(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             # Staging runs the batch exactly once, as its state needs, however often or seldom it is read afterwards.
-            write(stage(batch).frame, f"batch-{batch_id}")
+            write(stage(batch).frame, batch_label(batch_id))
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
@@ -69,11 +75,17 @@ def start(
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until one of the queries ends or fails, then stop them all."""
+def wait_for(*queries: StreamingQuery, chore: Callable[[], object] | None = None, pause: float = 0) -> None:
+    """Wait until one of the queries ends or fails, then stop them all.
+
+    :param chore: work to repeat meanwhile, with ``pause`` seconds or at least one in between.
+    """
+    due = time.monotonic()
     try:
         while not any(query.awaitTermination(1) for query in queries):
-            pass
+            if chore and time.monotonic() >= due:
+                chore()
+                due = time.monotonic() + pause
     finally:
         for query in queries:
             query.stop()

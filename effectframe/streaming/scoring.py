@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import math
+import time
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from effectframe.functions.features import is_finite
+from effectframe.models.additive import with_penalties
 from effectframe.models.store import ModelStore
 from effectframe.models.training import fit
 from effectframe.models.tuning import sweep_hold_outs, tuned_effects, winners
-from effectframe.operators.splits import DEFAULT_REPEATS, repeated_hold_outs
+from effectframe.operators.splits import repeated_hold_outs
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.fitting import SCORED_REQUESTS, saved_standard_model
 from effectframe.plans.inputs import RATING_SPLIT, RatingTables, output_folder
 from effectframe.sources.tables import stream_table
 from effectframe.storage.scratch import scratch_scope
-from effectframe.storage.tables import Table
+from effectframe.storage.tables import Table, batch_label
 from effectframe.streaming.runner import Pace, distinct_messages, start, wait_for
 
 _ANSWER_SCHEMA = "request_id long, user_id long, movie_id long, prediction double, n_unseen int, model_version long"
@@ -43,34 +48,60 @@ class RequestScorer:
         self.predictions.append(answers.select(*self.schema.names), label)
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """The least time, in seconds, between two refits and between two searches for the penalties. Both use all rows."""
+
+    refit_every: float = 600
+    retune_every: float = 86_400
+
+
 class Retrainer:
-    """Collects the history and the feed in ``training_rows``, and publishes a retuned model whenever they grow."""
+    """Collects the history and the feed in ``training_rows``, and publishes new models on a schedule.
+
+    A micro-batch only appends its own rows, so its cost does not grow with the history.
+    """
 
-    def __init__(self, tables: RatingTables, store: ModelStore, folder: str, repeats: int = DEFAULT_REPEATS):
-        self.tables, self.store, self.folder, self.repeats = tables, store, folder, repeats
+    def __init__(self, tables: RatingTables, store: ModelStore, folder: str, schedule: Schedule = Schedule()):
+        self.tables, self.store, self.folder, self.schedule = tables, store, folder, schedule
         self.training_rows = Table(tables.spark, f"{folder}/training_rows")
+        self._refitted = self._retuned = -math.inf
 
     def start(self, pace: Pace) -> StreamingQuery:
         """Start following the feed. The first run publishes the standard model at once, so requests need not wait."""
-        if not self.store.commits():
+        if self.store.newest() is None:
+            self._collect(self.tables.rated("ratings"), "rating_id", "history")
             with scratch_scope():
-                self._collect(self.tables.rated("ratings"), "rating_id", "history")
-                self.store.save(fit(self.training_rows.read(), "rating", self.tables.effects()), "history")
+                self.store.save(fit(self.training_rows.read(), "rating", self.tables.effects()), self._label())
         messages = distinct_messages(self.tables.spark, self.tables.data_dir, pace).where(is_finite("rating"))
-        return start(messages, f"{self.folder}/feed_checkpoint", self._retrain, pace)
+        return start(messages, f"{self.folder}/feed_checkpoint", self._collect_messages, pace)
+
+    def update(self) -> None:
+        """Publish a model of all rows so far, if there are new ones and it is due. A run's first one is retuned."""
+        label, now = self._label(), time.monotonic()
+        if now - self._refitted < self.schedule.refit_every or self.store.has(label):
+            return
+        rows, effects = self.training_rows.read(), self.tables.effects()
+        with scratch_scope():
+            if now - self._retuned >= self.schedule.retune_every:
+                curves = sweep_hold_outs(repeated_hold_outs(rows, RATING_SPLIT), "rating", effects)
+                effects, self._retuned = tuned_effects(winners(curves), effects), now
+            else:
+                effects = with_penalties(effects, [effect.penalty for effect in self.store.load().effects])
+            self.store.save(fit(rows, "rating", effects), label)
+        self._refitted = now
+
+    def _label(self) -> str:
+        return batch_label(self.training_rows.newest().version)
 
     def _collect(self, ratings: DataFrame, id_column: str, label: str) -> None:
         # The two sources number their records independently, so an id also says which numbering it is from.
         rating_id = f"concat('{id_column}:', {id_column}) AS rating_id"
         self.training_rows.append(ratings.selectExpr(rating_id, "user_id", "movie_id", "rating"), label)
 
-    def _retrain(self, messages: DataFrame, label: str) -> None:
-        if self.store.has(label) or messages.isEmpty():
-            return
-        self._collect(messages, "event_id", label)
-        rows, effects = self.training_rows.read(), self.tables.effects()
-        curves = sweep_hold_outs(repeated_hold_outs(rows, RATING_SPLIT, self.repeats), "rating", effects)
-        self.store.save(fit(rows, "rating", tuned_effects(winners(curves), effects)), label)
+    def _collect_messages(self, messages: DataFrame, label: str) -> None:
+        if not messages.isEmpty():
+            self._collect(messages, "event_id", label)
 
 
 def stream_score_requests(
@@ -92,23 +123,28 @@ ANSWERED_REQUESTS_SQL = sql.query(
 
 
 def stream_retrain_and_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Retune and refit as ratings arrive, and answer each request once with the newest whole version of the model.
 
-    The two streams share nothing but the model store, so scoring never waits for training while they run side by side.
-    A run that only works off a backlog learns from all of it first. Each answer names its ``model_version``.
+    Neither stream waits for training while they run side by side. A run that only works off a backlog collects all of
+    it, retunes once, and then answers. Each answer names its ``model_version``.
     """
     tables, folder = RatingTables(spark, data_dir), output_folder(spark, output_dir)
     store = ModelStore(spark, f"{folder}/model")
-    scorer = RequestScorer(tables, store, folder)
-    training = Retrainer(tables, store, folder).start(pace)
+    scorer, retrainer = RequestScorer(tables, store, folder), Retrainer(tables, store, folder, schedule)
+    collecting = retrainer.start(pace)
     try:
         if pace.interval is None:
-            wait_for(training)
+            wait_for(collecting)
+            retrainer.update()
             wait_for(scorer.start(pace))
         else:
-            wait_for(training, scorer.start(pace))
+            wait_for(collecting, scorer.start(pace), chore=retrainer.update)
     finally:
-        training.stop()
+        collecting.stop()
     return scorer.predictions.read()

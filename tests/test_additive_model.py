@@ -13,7 +13,7 @@ from effectframe.models.evaluation import covered_rows
 from effectframe.models.tuning import mark_best, sweep_hold_outs, tune_in_sequence, tuned_effects, winners
 from effectframe.operators.joins import Lookup
 from effectframe.operators.splits import HoldOuts
-from effectframe.storage.scratch import measure, scratch_scope, small_table
+from effectframe.storage.scratch import measure, scratch_scope, small_table, stage
 from tests.comparing import assert_rows, assert_same_table
 
 SCHEMA = "user_id long, movie_id long, genres string, rating double"
@@ -143,14 +143,15 @@ def test_a_saved_model_outlives_its_fit_and_loses_no_digit(spark, train, held_ba
 @pytest.mark.parametrize("stopped_at", ["cells", "model"])
 def test_a_refresh_can_be_stopped_and_repeated(spark, train, held_back, tmp_path, stop_before_commit, stopped_at):
     stored = RefreshableModel(spark, str(tmp_path), "rating", SHRUNK)
-    stored.apply(train, "first")
+    stored.start_from(train)
     second = held_back.union(train)
+    numbered = stage(second.selectExpr("*", "monotonically_increasing_id() AS event_id")).frame
 
     stop_before_commit(f"/{stopped_at}/_commits")
     with pytest.raises(RuntimeError, match="on purpose"):
-        stored.apply(second, "second")
+        stored.apply(numbered, "event_id")
     assert_same_table(stored.load().summary(), fit(train, "rating", SHRUNK).summary())
 
-    stored.apply(second, "second")
-    stored.apply(second, "second")
+    stored.apply(numbered, "event_id")
+    stored.apply(numbered, "event_id")
     assert_same_table(stored.load().summary(), fit(train.union(second), "rating", SHRUNK).summary())

@@ -75,28 +75,45 @@ def test_no_corrupted_byte_stops_the_scan_or_alters_a_line(spark):
     assert_rows(lines.groupBy("archive_id", "line_text").count().drop("archive_id").distinct(), [("1::2::3::4", 20)])
 
 
-@pytest.mark.parametrize("max_inline_bytes", [archives.MAX_INLINE_BYTES, 0], ids=["inline", "by path"])
-def test_a_folder_of_archives_reads_like_the_table(spark, tmp_path, awkward_dir, max_inline_bytes):
+def test_a_folder_of_archives_reads_like_the_table(spark, tmp_path, awkward_dir):
     folder = write_archives(tmp_path / "in box" / "day=1", awkward_tables.build()["rating_archives"])
     lines, unreadable = brute_force.archive_lines(brute_force.table(awkward_dir, "rating_archives"))
-    found = read_members(read_archive_folder(spark, str(Path(folder).parent), max_inline_bytes))
+    found = read_members(read_archive_folder(spark, str(Path(folder).parent), numbered=True))
     assert_rows(found.where("reason IS NULL").select(*LINE_COLUMNS), lines)
-    expected = [(number, f"{number}_export 1+1 (é).zip") for number in unreadable]
+    expected = [(number, f"day=1/{number}_export 1+1 (é).zip") for number in unreadable]
     assert_rows(found.where("reason IS NOT NULL").select("archive_id", "file_name"), expected)
 
 
-def test_files_without_a_number_get_distinct_ids(spark, tmp_path):
-    for name in ("a", "b"):
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "export.zip").write_bytes(zipped([("ratings.dat", "1::2::3::4")]))
-    assert read_archive_folder(spark, str(tmp_path)).select("archive_id").distinct().count() == 2
+def test_every_file_is_loaded_or_quarantined_under_an_id_of_its_own(spark, tmp_path):
+    inbox, readable = tmp_path / "in", ["2024_jan.zip", "2024_feb.zip", "_late.zip", ".dot.zip", "a/x.zip", "_b/x.zip"]
+    for name in [*readable, "_empty.zip"]:
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_bytes(zipped([("ratings.dat", "1::2::3::4")]) if name in readable else b"")
+    joined = load_archives(spark, str(inbox), f"{tmp_path}/out")
+    assert joined.count() == joined.select("archive_id").distinct().count() == len(readable)
+    assert_rows(Table(spark, f"{tmp_path}/out/quarantine").read().select("file_name"), [("_empty.zip",)])
+
+
+@pytest.mark.parametrize("names", [["2024_jan.zip", "2024_feb.zip"], ["export.zip"]], ids=["shared", "missing"])
+def test_numbered_names_must_tell_the_archives_apart(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).touch()
+    with pytest.raises(ValueError, match="id of its own"):
+        read_archive_folder(spark, str(tmp_path), numbered=True)
+
+
+def test_archives_behind_a_mount_table_are_read(spark, tmp_path):
+    write_archives(tmp_path, [(1, "export.zip", zipped([("ratings.dat", "1::2::3::4")]))])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./inbox", tmp_path.as_uri())
+    lines = read_members(read_archive_folder(spark, "viewfs://deliveries/inbox"))
+    assert_rows(lines.select("file_name", "line_text"), [("1_export.zip", "1::2::3::4")])
 
 
 def test_loading_archives_accounts_for_every_line_and_can_be_repeated(spark, tmp_path, awkward_dir, either_join):
     folder = write_archives(tmp_path / "in", awkward_tables.build()["rating_archives"])
     delivered = brute_force.table(awkward_dir, "rating_archives")
     for _ in range(2):
-        joined = load_archives(spark, folder, f"{tmp_path}/out")
+        joined = load_archives(spark, folder, f"{tmp_path}/out", numbered=True)
     assert_rows(joined, [tuple(row.values()) for row in brute_force.joined_archives(delivered)])
 
     lines, unreadable = brute_force.archive_lines(delivered)
@@ -111,6 +128,8 @@ def test_loading_archives_accounts_for_every_line_and_can_be_repeated(spark, tmp
 def test_loading_text_files(spark, tmp_path):
     write_lines(tmp_path / "ratings/monday/ratings.dat", ["1::10::5::1", "1::20::3.5::2", "1::10::NA::3"])
     write_lines(tmp_path / "ratings/tuesday/ratings.dat", ["2::99::0.5::4", "2::99"])
+    write_lines(tmp_path / "ratings/tuesday/_late.dat", ["3::10::1::5"])
+    write_lines(tmp_path / "catalog/_SUCCESS", [])
     write_lines(tmp_path / "catalog/movies.dat", ["10", "20::One::War", "20::Two::War", "x::Three::War"])
     joined = load_text_files(spark, f"{tmp_path}/ratings", f"{tmp_path}/catalog", f"{tmp_path}/out")
     assert_rows(
@@ -128,6 +147,7 @@ def test_loading_text_files(spark, tmp_path):
             ("1::10::NA::3", "invalid rating"),
             ("2::99", "wrong number of fields"),
             ("x::Three::War", "invalid movie_id"),
+            (None, "hidden file name"),
         ],
     )
 
@@ -156,14 +176,24 @@ def test_merging_ratings_can_be_stopped_and_repeated(spark, tmp_path, awkward_di
         assert_same_table(merged, run_sql(records.CURRENT_RATINGS_SQL, awkward_dir))
 
 
-def test_merging_a_catalog_again_changes_nothing(spark, tmp_path, awkward_dir):
-    first, second = (records.upsert_catalog(spark, awkward_dir, str(tmp_path)) for _ in range(2))
-    assert_same_table(second.drop("outcome"), first.drop("outcome"))
-    assert_rows(second.select("outcome").distinct(), [("unchanged",)])
+def test_merging_a_catalog_again_changes_nothing(spark, tmp_path, awkward_dir, stop_before_commit):
+    stop_before_commit("/catalog/_commits/2/")
+    with pytest.raises(RuntimeError, match="on purpose"):
+        records.upsert_catalog(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        merged = records.upsert_catalog(spark, awkward_dir, str(tmp_path))
+        assert_same_table(merged, run_sql(records.MERGED_CATALOG_SQL, awkward_dir))
     quarantine = Table(spark, f"{tmp_path}/quarantine").read()
     assert_rows(quarantine.select("line_text"), [("",), ("x::Bad Id (2000)::Drama",)])
 
 
+def test_a_catalog_delivery_may_undo_the_one_before(spark, tmp_path):
+    for number, title in enumerate(["New", "Newer", "New"]):
+        tables = {"movies": [(1, "Old", "War")], "movie_lines": [(1, "movies.dat", f"1::{title}::War")]}
+        merged = records.upsert_catalog(spark, awkward_tables.write_all(tmp_path / str(number), tables), f"{tmp_path}/out")
+        assert_rows(merged, [(1, title, "War", "updated")])
+
+
 def test_failing_ratings_are_stored_with_their_checks(spark, tmp_path):
     ratings = [(1, 1, 1, 4.0, 9), (2, None, 5, 3.75, 9), (3, None, 5, 3.75, 9), (4, 1, None, None, 9)]
     data_dir = awkward_tables.write_all(tmp_path / "in", {"ratings": ratings, "movies": [(1, "Title", "War")]})

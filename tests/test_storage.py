@@ -3,10 +3,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from effectframe.storage.files import OwnFolder
-from effectframe.storage.scratch import scratch_scope, shared_folder, small_table, stage
-from effectframe.storage.tables import KeyedTable, Table, publish
-from tests.comparing import assert_rows
+from effectframe.session import shared_folder
+from effectframe.storage.files import Location, OwnFolder
+from effectframe.storage.scratch import scratch_scope, small_table, stage
+from effectframe.storage.tables import KeyedTable, Table, batch_label, publish
+from tests.comparing import assert_rows, physical_plan
 
 
 def pairs(spark, *rows):
@@ -61,6 +62,24 @@ def test_a_stopped_append_is_invisible_and_a_repeated_one_counts_once(spark, tmp
     assert_rows(table.read(), [(1, 1), (2, 2)])
 
 
+def test_many_appends_leave_few_folders_to_list_and_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "FAN_IN", 3)
+    table = Table(spark, str(tmp_path))
+    for number in range(28):
+        assert table.append(pairs(spark, (number, 0)), batch_label(number))
+    listings, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listings.append(folder.path) or names(folder))
+    reopened = Table(spark, str(tmp_path))
+    assert len(reopened.current()) == 2 and len(listings) < 12
+    assert not reopened.append(pairs(spark, (-1, 0)), batch_label(3))
+    assert_rows(reopened.read(), [(number, 0) for number in range(28)])
+
+
+def test_a_replaced_content_can_come_back_under_its_label(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    assert [table.replace(pairs(spark), label) for label in "aaba"] == [True, False, True, True]
+
+
 def test_a_label_cannot_lead_out_of_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         Table(spark, str(tmp_path)).append(pairs(spark), "../elsewhere")
@@ -77,6 +96,16 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert_rows(table.read(), expected.items())
 
 
+def test_small_changes_to_a_large_table_are_merged_without_copying_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "0L AS value"))
+    for step in range(1, 13):
+        table.upsert(pairs(spark, (step % 2, step)))
+    assert table.current()[0].version == 1 and len(table.current()) <= KeyedTable.MAX_CHANGES
+    assert_rows(table.read().where("value > 0"), [(0, 12), (1, 11)])
+    assert "In(_bucket" in physical_plan(table.added_to(pairs(spark, (1, 1))))
+
+
 def test_merging_keeps_the_greatest_row_and_writes_only_touched_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(pairs(spark, (1, 5), (2, None), (3, 5), (3, 4)), ["value"])

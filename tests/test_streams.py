@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from effectframe import ModelStore, Table
+from effectframe.plans.inputs import RatingTables
 from effectframe.streaming import effects, landing, runner, scoring
 from effectframe.streaming.runner import Pace
 from tests import awkward_tables, brute_force
@@ -64,12 +65,12 @@ def test_arriving_archives_land_exactly_once(spark, tmp_path, awkward_dir, stop_
     inbox = write_archives(tmp_path / "inbox", archives[::2])
     stop_before_commit("/ratings/_commits/.*batch-1")
     with pytest.raises(StreamingQueryException, match="on purpose"):
-        landing.watch_archive_folder(spark, inbox, output, Pace(files_per_batch=3))
+        landing.watch_archive_folder(spark, inbox, output, Pace(files_per_batch=3), numbered=True)
     write_archives(tmp_path / "inbox", archives[1::2])
     for archive_id, file_name, _ in archives[1::2]:
         # These files arrive late and keep the modification time that they had long ago.
         os.utime(f"{inbox}/{archive_id}_{file_name}", (86_400, 86_400))
-    landed = landing.watch_archive_folder(spark, inbox, output)
+    landed = landing.watch_archive_folder(spark, inbox, output, numbered=True)
 
     delivered = brute_force.table(awkward_dir, "rating_archives")
     assert_rows(landed, brute_force.archived_ratings(delivered))
@@ -87,7 +88,7 @@ def test_each_request_is_answered_once_by_the_newest_retuned_model(spark, tmp_pa
         deliver(data_dir, part)
         if part:
             stop_before_commit("/model/_commits")
-            with pytest.raises(StreamingQueryException, match="on purpose"):
+            with pytest.raises(RuntimeError, match="on purpose"):
                 scoring.stream_retrain_and_score(spark, data_dir, output)
         answers = scoring.stream_retrain_and_score(spark, data_dir, output)
 
@@ -101,6 +102,20 @@ def test_each_request_is_answered_once_by_the_newest_retuned_model(spark, tmp_pa
         assert_rows(answers.select("request_id", "prediction", "model_version"), expected)
 
 
+def test_a_backlog_causes_one_retuning_and_later_refits_keep_its_penalties(spark, tmp_path, data_dir, monkeypatch):
+    sweeps, sweep = [], scoring.sweep_hold_outs
+    monkeypatch.setattr(scoring, "sweep_hold_outs", lambda *arguments: sweeps.append(1) or sweep(*arguments))
+    store, schedule = ModelStore(spark, f"{tmp_path}/out/model"), scoring.Schedule(refit_every=0)
+    retrainer = scoring.Retrainer(RatingTables(spark, data_dir), store, f"{tmp_path}/out", schedule)
+    for parts in ((0, 1), (2,), ()):
+        deliver(data_dir, *parts)
+        runner.wait_for(retrainer.start(FILE_BY_FILE))
+        retrainer.update()
+    _, tuned, refitted = map(store.load, store.commits())
+    assert len(sweeps) == 1 and refitted.n > tuned.n
+    assert [effect.penalty for effect in refitted.effects] == [effect.penalty for effect in tuned.effects]
+
+
 def wait_until(condition, job):
     deadline = time.monotonic() + 600
     while not condition():
@@ -109,6 +124,21 @@ def wait_until(condition, job):
         time.sleep(0.2)
 
 
+def test_a_running_stream_picks_up_an_archive_with_a_hidden_name(spark, tmp_path):
+    inbox, ratings = write_archives(tmp_path / "inbox", []), Table(spark, f"{tmp_path}/out/ratings")
+    (tmp_path / "_late.zip").write_bytes(awkward_tables.zipped([("ratings.dat", "1::2::3::4")]))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(landing.watch_archive_folder, spark, inbox, f"{tmp_path}/out", Pace("200 milliseconds"))
+        try:
+            wait_until(lambda: spark.streams.active, job)
+            os.link(tmp_path / "_late.zip", f"{inbox}/_late.zip")
+            wait_until(lambda: not ratings.read().isEmpty(), job)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(job.result().drop("archive_id"), [("ratings.dat", 1, 1, 2, 3, 4)])
+
+
 def test_running_side_by_side_the_scorer_switches_to_a_new_version(spark, tmp_path, data_dir):
     output, requests = tmp_path / "out", TABLES["score_requests"]
     store, predictions = ModelStore(spark, f"{output}/model"), Table(spark, f"{output}/predictions")
