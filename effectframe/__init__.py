@@ -3,6 +3,7 @@
 from effectframe.models.additive import Effect, EffectsModel
 from effectframe.models.evaluation import score_models
 from effectframe.models.store import ModelStore, RefreshableModel
+from effectframe.models.study import StudySettings, compare_models, study_table
 from effectframe.models.training import Design, fit, fit_many
 from effectframe.models.tuning import sweep_hold_outs, tuned_effects, winners
 from effectframe.operators.sampling import assign_folds, stratified_sample
@@ -19,10 +20,12 @@ __all__ = [
     "ModelStore",
     "RefreshableModel",
     "SplitRule",
+    "StudySettings",
     "Table",
     "ThreeWaySplit",
     "assign_folds",
     "build_session",
+    "compare_models",
     "fit",
     "fit_many",
     "publish",
@@ -32,6 +35,7 @@ __all__ = [
     "split_three_ways",
     "split_two_ways",
     "stratified_sample",
+    "study_table",
     "sweep_hold_outs",
     "tuned_effects",
     "winners",

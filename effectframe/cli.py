@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from effectframe.models.additive import Effect
 from effectframe.models.store import ModelStore
+from effectframe.models.study import StudySettings
 from effectframe.models.training import fit
 from effectframe.plans import (
     diagnostics,
@@ -46,12 +48,31 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _run_table_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = table_jobs()[args.job]
-    offered = {"output_dir": args.output, "pace": Pace(args.every)}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    parameters = inspect.signature(job).parameters
+    accepted = {"output_dir": args.output} if "output_dir" in parameters else {}
+    for option in (Pace(args.every), _settings(args), scoring.Schedule(args.refit_every, args.retune_every)):
+        accepted.update({name: option for name, each in parameters.items() if type(each.default) is type(option)})
     result = job(spark, args.data, **accepted)
     return result if args.output is None else publish(result, f"{args.output}/{args.job}")
 
 
+def _settings(args: argparse.Namespace) -> StudySettings:
+    return StudySettings(args.seed, args.fraction, args.grid, args.repeats)
+
+
+def _study_text(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return study.repeat_study(spark, args.ratings, args.catalog, args.output, args.seeds or [args.seed], _settings(args))
+
+
+def _study_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rows = spark.read.parquet(args.input)
+    return study.study_by_keys(rows, args.target, args.key, args.id, args.output, _settings(args))
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return landing.watch_archive_folder(spark, args.archives, args.output, Pace(args.every), args.numbered)
+
+
 def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = ModelStore(spark, args.model)
     store.save(fit(spark.read.parquet(args.input), args.target, args.effect))
@@ -71,6 +92,29 @@ def _effect(text: str) -> Effect:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _grid(text: str) -> tuple[float, ...]:
+    """Penalties as a list, '0,1,5', or as first, last and step, '0:10:0.25'."""
+    try:
+        if ":" in text:
+            first, last, step = map(Fraction, text.split(":"))
+            penalties = [first + number * step for number in range((last - first) // step + 1)]
+        else:
+            penalties = [Fraction(part) for part in text.split(",")]
+    except (ValueError, ZeroDivisionError) as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is neither like 0,1,5 nor like 0:10:0.25.") from error
+    if min(penalties, default=-1) < 0:
+        raise argparse.ArgumentTypeError("A grid holds at least one penalty, and all are not negative.")
+    return tuple(map(float, penalties))
+
+
+def _add_settings(sub: argparse.ArgumentParser) -> None:
+    group, usual = sub.add_argument_group("study settings"), StudySettings()
+    group.add_argument("--seed", type=int, default=usual.seed, help="the seed of every draw")
+    group.add_argument("--fraction", type=float, default=usual.fraction, help="the share of the rows in each hold-out")
+    group.add_argument("--grid", type=_grid, default=usual.grid, help="the penalties to try, as 0,1,5 or 0:10:0.25")
+    group.add_argument("--repeats", type=int, default=usual.repeats, help="how many hold-outs to tune on")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="effectframe", description="Additive-effects rating models on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
@@ -88,17 +132,21 @@ def build_parser() -> argparse.ArgumentParser:
     def add_interval(sub: argparse.ArgumentParser) -> None:
         sub.add_argument("--every", metavar="INTERVAL", help="keep a stream running, for example '1 minute'")
 
-    command(
+    from_archives = command(
         "study",
         "run the whole study on a folder of zip files; resumes after a stop",
-        lambda spark, args: study.run_study(spark, args.archives, args.output),
+        lambda spark, args: study.run_study(spark, args.archives, args.output, _settings(args), args.numbered),
         "archives",
         "output",
     )
-    command(
+    from_text = command("study-text", "the same on unpacked files", _study_text, "ratings", "catalog", "output")
+    from_text.add_argument("--seeds", type=int, nargs="+", help="repeat the study under each of these seeds")
+    of_table = command("study-table", "study any Parquet table", _study_table, "input", "target", "id", "output")
+    of_table.add_argument("--key", action="append", required=True, help="a key column, in the order of fitting")
+    load = command(
         "load-archives",
         "load a folder of zip files into a joined table",
-        lambda spark, args: load_archives(spark, args.archives, args.output),
+        lambda spark, args: load_archives(spark, args.archives, args.output, numbered=args.numbered),
         "archives",
         "output",
     )
@@ -113,7 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     watch = command(
         "watch-archives",
         "append the ratings of new zip files to a table",
-        lambda spark, args: landing.watch_archive_folder(spark, args.archives, args.output, Pace(args.every)),
+        _watch,
         "archives",
         "output",
     )
@@ -128,6 +176,13 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=table_jobs(), metavar="JOB")
     run.add_argument("--output", help="where to keep the job's tables and, under the job's name, its result")
     add_interval(run)
+    for name, seconds in vars(scoring.Schedule()).items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=float, default=seconds, metavar="SECONDS")
+
+    for sub in (from_archives, from_text, of_table, run):
+        _add_settings(sub)
+    for sub in (from_archives, load, watch):
+        sub.add_argument("--numbered", action="store_true", help="take ids from file names such as 17_export.zip")
     return parser
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.metrics import ERROR_DECIMALS
-from effectframe.functions.sql_text import double, quoted
+from effectframe.functions.sql_text import double, quoted, text
 from effectframe.models.additive import Effect, EffectsModel, FittedEffect, attach, key_columns, with_penalties
 from effectframe.models.evaluation import covered_rows, score_models
 from effectframe.models.training import Design, fit, fit_many, sums_per_effect
@@ -67,23 +67,31 @@ def sweep_hold_outs(
 
     Fit rows and held-out rows of a key value meet in the same aggregation, so no row is joined to anything.
     """
-    value = f"CAST({quoted(target)} AS DOUBLE)"
-    held = [f"getbit(held_in, {index}) = 1" for index in range(hold_outs.n_draws)]
-    sides = hold_outs.rows.selectExpr(
-        *(
-            f"struct(avg(if({is_held}, NULL, {value})) AS mu, count_if({is_held}) AS n_held,"
-            f" avg(if({is_held}, {value}, NULL)) AS held_mean, var_pop(if({is_held}, {value}, NULL)) AS held_variance)"
-            for is_held in held
-        )
-    ).first()
+    # Centred values keep the sums of squares accurate however far the target lies from zero.
+    value, reps = f"(double({quoted(target)}) - {double(hold_outs.centre)})", range(1, hold_outs.n_draws + 1)
+    sums = {"n_all": "count(*)", "total": f"sum({value})"}
+    for rep in reps:
+        is_held = f"getbit(held_in, {rep - 1}) = 1"
+        sums[f"n_held{rep}"] = f"count_if({is_held})"
+        sums[f"held_total{rep}"] = f"sum(if({is_held}, {value}, 0))"
+        sums[f"held_squares{rep}"] = f"sum(if({is_held}, {value} * {value}, 0))"
+
+    # Added up over the key values of any one effect, these are the sums of all rows.
+    overall = {name: f"sum(if(effect = {text(effects[0].name)}, {name}, 0))" for name in sums}
+    per_key = stage(sums_per_effect(hold_outs.rows, effects, sums), overall)
+    totals = {name: total or 0 for name, total in per_key.totals.items()}
 
-    sums, draws = {"n_all": "count(*)", "total": f"sum({value})"}, []
-    for rep, (is_held, side) in enumerate(zip(held, sides), start=1):
-        sums.update({f"n_held{rep}": f"count_if({is_held})", f"held_total{rep}": f"sum(if({is_held}, {value}, 0))"})
-        draws.append(f"struct({rep}, {double(side.mu)}, n_held{rep} AS n_held, held_total{rep} AS held_total)")
+    # The error of the plain mean does not depend on the key, and gives every curve a row even if nothing is held out.
+    draws, baselines = [], []
+    for rep in reps:
+        n_held, held_total, held_squares = (totals[f"{name}{rep}"] for name in ("n_held", "held_total", "held_squares"))
+        mu = (totals["total"] - held_total) / max(totals["n_all"] - n_held, 1)
+        error_of_mean = held_squares - 2 * mu * held_total + n_held * mu**2
+        draws.append(f"struct({rep}, {double(mu)}, n_held{rep} AS n_held, held_total{rep} AS held_total)")
+        baselines += [(effect.name, rep, 1, n_held, error_of_mean, 0.0, 0.0) for effect in effects]
+    each_draw = f"inline(array({', '.join(draws)})) AS (rep, mu, n_held, held_total)"
     terms = (
-        sums_per_effect(hold_outs.rows, effects, sums)
-        .selectExpr("effect", "n_all", "total", f"inline(array({', '.join(draws)})) AS (rep, mu, n_held, held_total)")
+        per_key.frame.selectExpr("effect", "n_all", "total", each_draw)
         .where("n_held > 0")
         .selectExpr(
             "effect",
@@ -96,21 +104,8 @@ def sweep_hold_outs(
         .groupBy("effect", "rep", "n")
         .agg(F.lit(0), F.lit(0.0), F.expr("sum(sum_e * s)"), F.expr("sum(n_held * s * s)"))
     )
-
-    # The error of the plain mean does not depend on the key, and gives every curve a row even if nothing is held out.
-    def error_of_mean(side) -> float:
-        return side.n_held * (side.held_variance + (side.held_mean - side.mu) ** 2) if side.n_held else 0.0
-
-    baselines = small_table(
-        hold_outs.rows.sparkSession,
-        [
-            (effect.name, rep, 1, side.n_held, error_of_mean(side), 0.0, 0.0)
-            for effect in effects
-            for rep, side in enumerate(sides, start=1)
-        ],
-        f"effect string, rep int, {_TERMS_SCHEMA}",
-    )
-    return _curves(baselines.union(terms), ["effect", "rep"], F.expr(_grid_sql(grid)))
+    of_mean = small_table(terms.sparkSession, baselines, f"effect string, rep int, {_TERMS_SCHEMA}")
+    return _curves(of_mean.union(terms), ["effect", "rep"], F.expr(_grid_sql(grid)))
 
 
 def winners(curves: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +17,17 @@ def lookup_per_key(
 ) -> dict[str, Lookup]:
     """For each key, a table of ``aggregate`` per key value, under the name of the column that it adds.
 
-    All tables are staged in one job. The condition ``having`` refers to the aggregate as ``name``.
+    All tables come from one scan. The condition ``having`` refers to the aggregate as ``name``.
     """
-    parts = [
-        rows.groupBy(quoted(key)).agg(aggregate.alias(name), F.lit(index).alias("_part"))
-        for index, key in enumerate(keys)
-    ]
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).where(having)
+    columns = [quoted(key) for key in keys]
+    part = " + ".join(f"{index} * (1 - grouping({column}))" for index, column in enumerate(columns))
+    grouped = rows.groupingSets([[column] for column in columns], *columns)
+    together = grouped.agg(aggregate.alias(name), F.expr(f"{part} AS _part")).where(having)
     totals = {}
-    for index, part in enumerate(parts):
+    for index, column in enumerate(columns):
+        row_bytes = row_bytes_sql(together.select(column, name).schema)
         totals[f"n_rows_{index}"] = f"count_if(_part = {index})"
-        totals[f"n_bytes_{index}"] = f"coalesce(sum(if(_part = {index}, {row_bytes_sql(part.schema)}, 0)), 0)"
+        totals[f"n_bytes_{index}"] = f"coalesce(sum(if(_part = {index}, {row_bytes}, 0)), 0)"
     staged = stage(together, totals)
 
     lookups = {}

@@ -33,6 +33,7 @@ QUARTILES = tuple(Fraction(quarter, 4) for quarter in range(5))
 WINDOW_DEVIATIONS = 6.0
 _HASH_VALUES = 16**32
 _LEAD_DIGITS = 3
+_LEAD_PREFIX = "_lead_"
 
 Quota = Callable[[int], int]
 """How many of a stratum's n rows to take."""
@@ -84,7 +85,7 @@ class RandomOrder:
     @property
     def lead(self) -> str:
         """The name of the column that ``with_leads`` adds for this order."""
-        return f"_lead_{self.prefix.encode().hex()}"
+        return f"{_LEAD_PREFIX}{self.prefix.encode().hex()}"
 
     @property
     def digest_sql(self) -> str:
@@ -92,8 +93,14 @@ class RandomOrder:
 
 
 def with_leads(rows: DataFrame, orders: Sequence[RandomOrder]) -> DataFrame:
-    leads = [f"int(conv(left({order.digest_sql}, {_LEAD_DIGITS}), 16, 10)) AS {order.lead}" for order in orders]
-    return rows.selectExpr("*", *leads)
+    """Add the leads that the rows do not have yet."""
+    missing = [order for order in orders if order.lead not in rows.columns]
+    leads = [f"int(conv(left({order.digest_sql}, {_LEAD_DIGITS}), 16, 10)) AS {order.lead}" for order in missing]
+    return rows.selectExpr("*", *leads) if leads else rows
+
+
+def without_leads(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith(_LEAD_PREFIX)))
 
 
 def draw(rows: DataFrame, strata: Strata, orders: Sequence[RandomOrder], quotas: Sequence[Quota]) -> list[str]:
@@ -156,7 +163,10 @@ def _hashes_at_ranks(
             .withColumn("reached", F.sum("count").over(Window.partitionBy(*search).orderBy("digest")))
         )
         hits = counted.where("digest IS NOT NULL AND reached - count < rank AND rank <= reached")
-        found.update({(hit.prefix, hit.stratum, hit.rank): hit.digest for hit in hits.collect()})
+        for hit in hits.collect():
+            if hit.reached != hit.rank:
+                raise ValueError(f"Some {orders[0].id_column} is repeated, so no exact share can be drawn.")
+            found[hit.prefix, hit.stratum, hit.rank] = hit.digest
         ranks = {each for each in ranks if any((order.prefix, *each) not in found for order in orders)}
         if ranks and deviations >= max(strata.sizes):
             raise ValueError(f"Some {orders[0].id_column} is null, or the table changed while it was being sampled.")

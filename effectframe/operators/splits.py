@@ -3,6 +3,9 @@
 A stratified sample is drawn first. A picked row is held out only if each of its keys occurs among the unpicked rows;
 otherwise it returns to training, where it covers no other row and is not replaced. A model fitted on the training side
 can therefore score every held-out row.
+
+A split is an expression over each row's hash and a small table of the key values that had to return, not a copy of the
+rows. Only a three-way split stages them, once, so that they are hashed once for all its draws.
 """
 
 from __future__ import annotations
@@ -13,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.features import is_finite
+from effectframe.functions.features import computed_once, is_finite
 from effectframe.functions.sql_text import quoted
 from effectframe.operators.grouping import lookup_per_key
-from effectframe.operators.joins import lookup
+from effectframe.operators.joins import lookup, with_row_id
 from effectframe.operators.sampling import (
     DEFAULT_FRACTION,
     DEFAULT_SEED,
@@ -25,6 +28,7 @@ from effectframe.operators.sampling import (
     draw,
     share_rounded_up,
     with_leads,
+    without_leads,
 )
 from effectframe.storage.scratch import stage
 
@@ -54,10 +58,12 @@ class HoldOuts:
     """Independent hold-outs of one table, kept as flags on its rows and not as copies of it.
 
     ``rows`` has the input columns, ``stratum``, and the bit sets ``picked_in`` and ``held_in``, with one bit per draw.
+    ``centre`` is a typical value of the target.
     """
 
     rows: DataFrame
     n_draws: int
+    centre: float = 0.0
 
     def picked(self, draw_index: int = 0) -> Column:
         return F.expr(f"getbit(picked_in, {draw_index}) = 1")
@@ -66,60 +72,66 @@ class HoldOuts:
         return F.expr(f"getbit(held_in, {draw_index}) = 1")
 
 
-def _hashed(rows: DataFrame, rule: SplitRule, labels: Sequence[str]) -> DataFrame:
-    """The rows with a finite target and the leads of these draws, staged unless they had the leads already."""
-    rows = rows.where(is_finite(rule.target))
-    missing = [order for order in rule.orders(labels) if order.lead not in rows.columns]
-    return stage(with_leads(rows, missing)).frame if missing else rows
-
-
-def hold_out(rows: DataFrame, rule: SplitRule, labels: Sequence[str], reused: bool = True) -> HoldOuts:
-    """Draw one hold-out per label from the rows with a finite target. The number of scans is the same for any number.
+def hold_out(
+    rows: DataFrame, rule: SplitRule, labels: Sequence[str], among: str = "true", reused: bool = False
+) -> HoldOuts:
+    """Draw one hold-out per label from the rows with a finite target. It takes three scans for any number of them.
 
+    :param among: a SQL condition on the rows that take part. The others stay, and are never picked.
     :param reused: whether the result will be read more than once.
     """
     if not 1 <= len(set(labels)) == len(labels) <= MAX_DRAWS:
         raise ValueError(f"Give between 1 and {MAX_DRAWS} distinct labels.")
-    rows, orders = _hashed(rows, rule, labels), rule.orders(labels)
-    strata = Strata.of(rows, rule.target)
-    outside = draw(rows, strata, orders, [share_rounded_up(rule.fraction)])
-    picked_in = " + ".join(f"if({each} = 0, {1 << bit}L, 0L)" for bit, each in enumerate(outside))
-    drawn = rows.withColumns({"stratum": F.expr(strata.number_sql), "picked_in": F.expr(picked_in)})
+    orders = rule.orders(labels)
+    rows = with_leads(rows.where(is_finite(rule.target)), orders)
+    strata = Strata.of(rows.where(among), rule.target)
+    outside = draw(rows.where(among), strata, orders, [share_rounded_up(rule.fraction)])
+    picked_in = " + ".join(f"if({among} AND {each} = 0, {1 << bit}L, 0L)" for bit, each in enumerate(outside))
+    drawn = computed_once(rows.drop("stratum", "picked_in"), stratum=F.expr(strata.number_sql), picked_in=F.expr(picked_in))
     drawn = drawn.drop(*(order.lead for order in orders))
 
     # A key value is orphaned in the draws that picked all of its rows. Few are, so these tables are small.
-    per_key = lookup_per_key(drawn, rule.keys, F.bit_and("picked_in"), "_orphaned", having="_orphaned != 0")
+    per_key = lookup_per_key(drawn.where(among), rule.keys, F.bit_and("picked_in"), "_orphaned", "_orphaned != 0")
     orphans = {name: each for name, each in per_key.items() if each.table.n_rows}
-    checked = lookup(drawn, *orphans.values(), only=F.col("picked_in") != 0, reused=reused)
+    checked = lookup(drawn, *orphans.values(), only=F.col("picked_in") != 0, reused=reused, spread_by=(rule.id_column,))
     held_in = " & ".join(["picked_in", *(f"~coalesce({name}, 0)" for name in orphans)])
-    return HoldOuts(checked.withColumn("held_in", F.expr(held_in)).drop(*orphans), len(labels))
+    flagged = checked.withColumn("held_in", F.expr(held_in)).drop(*orphans)
+    return HoldOuts(flagged, len(labels), centre=min(strata.upper_ends, default=0.0))
 
 
-def split_two_ways(
-    rows: DataFrame, rule: SplitRule, held: str = "validation", rest: str = "dev", reused: bool = False
-) -> DataFrame:
+def split_two_ways(rows: DataFrame, rule: SplitRule, held: str = "validation", rest: str = "dev") -> DataFrame:
     """Add ``stratum``, ``picked`` and ``split``, which is ``held`` or ``rest``. ``held`` also labels the draw."""
-    drawn = hold_out(rows, rule, [held], reused)
+    drawn = hold_out(rows, rule, [held])
     flags = {"picked": drawn.picked(), "split": F.when(drawn.held(), held).otherwise(rest)}
     return drawn.rows.withColumns(flags).drop("picked_in", "held_in")
 
 
-def split_three_ways(rows: DataFrame, rule: SplitRule) -> DataFrame:
-    """Add ``split``: 'validation' is held out of all rows, 'test' out of the remainder, and the rest is 'train'."""
-    columns = [*map(quoted, rows.columns), "split"]
-    first = split_two_ways(_hashed(rows, rule, ["validation", "test"]), rule, reused=True)
-    second = split_two_ways(first.where("split = 'dev'"), rule, held="test", rest="train")
-    return second.select(*columns).union(first.where("split = 'validation'").select(*columns))
+def split_three_ways(rows: DataFrame, rule: SplitRule, tuning_repeats: int = 0) -> DataFrame:
+    """Add ``split``: 'validation' is held out of all rows, 'test' out of the remainder, and the rest is 'train'.
+
+    :param tuning_repeats: also keep the hash leads of this many ``repeated_hold_outs``, which then hash nothing.
+    """
+    tuning = rule.orders(_tuning_labels(tuning_repeats))
+    hashed = with_leads(rows.where(is_finite(rule.target)), [*rule.orders(["validation", "test"]), *tuning])
+    first = hold_out(stage(hashed).frame, rule, ["validation"], reused=True).rows
+    second = hold_out(first.withColumnRenamed("held_in", "_validates"), rule, ["test"], "_validates = 0", reused=True).rows
+    split = "CASE WHEN _validates = 1 THEN 'validation' WHEN held_in = 1 THEN 'test' ELSE 'train' END AS split"
+    kept = [quoted(name) for name in rows.columns if name != "split"]
+    return with_row_id(second.selectExpr(*kept, *(order.lead for order in tuning), split), rule.id_column)
 
 
 def repeated_hold_outs(rows: DataFrame, rule: SplitRule, repeats: int = DEFAULT_REPEATS) -> HoldOuts:
     """The hold-outs for tuning, labelled 'tune1', 'tune2' and so on. They are independent, so they may overlap."""
-    return hold_out(rows, rule, [f"tune{repeat}" for repeat in range(1, repeats + 1)])
+    return hold_out(rows, rule, _tuning_labels(repeats))
+
+
+def _tuning_labels(repeats: int) -> list[str]:
+    return [f"tune{repeat}" for repeat in range(1, repeats + 1)]
 
 
 @dataclass(frozen=True)
 class ThreeWaySplit:
-    """Views of a stored result of ``split_three_ways``."""
+    """Views of a result of ``split_three_ways``."""
 
     rows: DataFrame
 
@@ -129,7 +141,7 @@ class ThreeWaySplit:
 
     @property
     def test(self) -> DataFrame:
-        return self.rows.where("split = 'test'")
+        return without_leads(self.rows.where("split = 'test'"))
 
     @property
     def dev(self) -> DataFrame:
@@ -138,4 +150,4 @@ class ThreeWaySplit:
 
     @property
     def validation(self) -> DataFrame:
-        return self.rows.where("split = 'validation'")
+        return without_leads(self.rows.where("split = 'validation'"))

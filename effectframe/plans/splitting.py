@@ -10,7 +10,14 @@ from effectframe.functions.records import RATING_FIELDS
 from effectframe.operators.coverage import drop_known, flag_covered, flag_known
 from effectframe.operators.joins import lookup
 from effectframe.operators.sampling import stratified_sample
-from effectframe.operators.splits import ThreeWaySplit, repeated_hold_outs, split_three_ways, split_two_ways
+from effectframe.operators.splits import (
+    DEFAULT_REPEATS,
+    SplitRule,
+    ThreeWaySplit,
+    repeated_hold_outs,
+    split_three_ways,
+    split_two_ways,
+)
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.inputs import OWN_KEYS, RATING_SPLIT, RatingTables, output_folder
 from effectframe.sources.tables import read_table
@@ -96,14 +103,17 @@ THREE_WAY_SPLIT_SQL = sql.query(
 )
 
 
-def split_history(tables: RatingTables, *extra: str) -> ThreeWaySplit:
-    """The split of ``split_train_test_validation``, staged with only the columns that models need."""
-    return ThreeWaySplit(stage(split_three_ways(tables.history("rating_id", *extra), RATING_SPLIT)).frame)
+def split_history(
+    tables: RatingTables, *extra: str, rule: SplitRule = RATING_SPLIT, tuning_repeats: int = 0
+) -> ThreeWaySplit:
+    """The split of ``split_train_test_validation`` with only the columns that models need."""
+    return ThreeWaySplit(split_three_ways(tables.history("rating_id", *extra), rule, tuning_repeats))
 
 
 def split_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows picked by each of the tuning hold-outs, and whether they stay held out."""
-    drawn = repeated_hold_outs(split_history(RatingTables(spark, data_dir)).train, RATING_SPLIT)
+    split = split_history(RatingTables(spark, data_dir), tuning_repeats=DEFAULT_REPEATS)
+    drawn = repeated_hold_outs(split.train, RATING_SPLIT)
     outcomes = [
         F.struct(F.lit(i + 1).alias("rep"), drawn.picked(i).alias("picked"), drawn.held(i).alias("held_out"))
         for i in range(drawn.n_draws)

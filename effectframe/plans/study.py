@@ -1,38 +1,41 @@
 """The rating study: split, tune the penalties, compare six models, refit, and validate once.
 
-Penalties are tuned on hold-outs of the training rows, models are compared on the test rows, and the validation rows are
-used for nothing but the final figure. ``run_study`` does all of it from zip files; the jobs below it answer one
-question each from the stored tables.
+``run_study`` does all of it from zip files, and ``repeat_study`` from unpacked files under several seeds. The jobs below
+them answer one question each from the stored tables.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from effectframe.functions.metrics import strict_rmse
-from effectframe.models.additive import Effect, EffectsModel, key_columns, unpenalized
-from effectframe.models.evaluation import score_models
+from effectframe.functions.features import is_finite
+from effectframe.functions.sql_text import quoted
+from effectframe.models.additive import Effect, EffectsModel
 from effectframe.models.store import ModelStore
-from effectframe.models.training import Design, fit, fit_many
-from effectframe.models.tuning import DEFAULT_GRID, sweep_hold_outs, tuned_effects, winners
+from effectframe.models.study import StudySettings, compare_models, error_curves, run_label, study_table, validation_error
+from effectframe.models.training import fit
+from effectframe.models.tuning import tuned_effects, winners
 from effectframe.operators.duplicates import number_within
-from effectframe.operators.splits import DEFAULT_REPEATS, SplitRule, ThreeWaySplit, repeated_hold_outs, split_three_ways
+from effectframe.operators.splits import ThreeWaySplit
 from effectframe.plans import sql_parts as sql
-from effectframe.plans.inputs import EFFECTS, KEYS, RATING_SPLIT, RatingTables, output_folder
+from effectframe.plans.inputs import EFFECTS, KEYS, RatingTables, output_folder
 from effectframe.plans.splitting import split_history
-from effectframe.sources.deliveries import JOINED, load_archives
-from effectframe.storage.scratch import scratch_scope, small_table
+from effectframe.sources.deliveries import JOINED, QUARANTINE, load_archives, load_text_files
+from effectframe.sources.tables import read_table
+from effectframe.storage.files import Location
+from effectframe.storage.scratch import small_table
 from effectframe.storage.tables import Table, publish
 
 # The validation error that the final model has to stay below.
 RMSE_GOAL = 0.8649
 
-# The names of the compared models, in the order of the report.
+# The names of the compared models and of the last step, in the order of the report.
 METHODS = (
     "Just the average",
     "Movie effect",
@@ -40,42 +43,11 @@ METHODS = (
     "Genre effect",
     "Movie, users and genre effect",
     "Regularized",
+    "Validation",
 )
 
-
-@dataclass(frozen=True)
-class StudySettings:
-    """How to split, how many hold-outs to tune on, and which penalties to try."""
-
-    # Delivered catalogs may list a movie twice, so here the genres need a coverage test of their own.
-    rule: SplitRule = replace(RATING_SPLIT, keys=KEYS)
-    repeats: int = DEFAULT_REPEATS
-    grid: Sequence[float] = DEFAULT_GRID
-
-
-def error_curves(split: ThreeWaySplit, effects: Sequence[Effect], settings: StudySettings) -> DataFrame:
-    """Each effect's held-out error per hold-out of the training rows and penalty. All effects share the hold-outs."""
-    rule = settings.rule
-    train = split.train.select(*dict.fromkeys([rule.id_column, *rule.keys, *key_columns(effects), rule.target]))
-    return sweep_hold_outs(repeated_hold_outs(train, rule, settings.repeats), rule.target, effects, settings.grid)
-
-
-def compare_models(split: ThreeWaySplit, effects: Sequence[Effect], with_regularized: bool = True) -> DataFrame:
-    """``step, method, n_scored, rmse`` on the test rows: five models without penalties, then the one with them."""
-    plain, columns = unpenalized(effects), [*key_columns(effects), "rating"]
-    choices = [(), *((effect,) for effect in plain), plain, *([effects] if with_regularized else [])]
-    models = fit_many(split.train.select(*columns), "rating", [Design(choice) for choice in choices])
-    labels = enumerate(METHODS[: len(models)], start=1)
-    errors = score_models(split.test.select(*columns), "rating", models, labels, "step int, method string")
-    return errors.selectExpr("step", "method", "n_rows AS n_scored", "if(n_covered = n_rows, rmse, NULL) AS rmse")
-
-
-def validation_error(predictions: DataFrame) -> tuple[int, float | None]:
-    """The number of validation rows and their error. Fails if one has no prediction, which a sound split rules out."""
-    n_rows, rmse = predictions.agg(F.count("*"), strict_rmse(F.col("rating") - F.col("prediction"))).first()
-    if n_rows and rmse is None:
-        raise ValueError("The model cannot score every validation row.")
-    return n_rows, rmse
+DEFAULT_SEEDS = (1, 2, 3, 4, 5)
+ORDER_LINE_KEYS = ("l_partkey", "l_suppkey", "l_returnflag", "l_linestatus")
 
 
 def identify_rows(joined: DataFrame) -> DataFrame:
@@ -85,68 +57,124 @@ def identify_rows(joined: DataFrame) -> DataFrame:
     return numbered.withColumn("rating_id", F.concat_ws(":", *record, "k")).drop("k")
 
 
+def _load_once(
+    spark: SparkSession, load: Callable[..., DataFrame], folders: Sequence[str], output_dir: str, **options: object
+) -> tuple[DataFrame, str]:
+    """The joined rows of a delivery, loaded unless they have been, and a name for it from its folders and their sizes."""
+    delivery = run_label(*((folder.rstrip("/"), Location(spark, folder).size()) for folder in folders), options)
+    joined, quarantine = (Table(spark, f"{output_dir}/{name}") for name in (JOINED, QUARANTINE))
+    if not (joined.has(delivery) and quarantine.has(delivery)):
+        load(spark, *folders, output_dir, delivery, **options)
+    return joined.read(), delivery
+
+
 def run_study(
-    spark: SparkSession, archive_dir: str, output_dir: str, settings: StudySettings = StudySettings()
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str,
+    settings: StudySettings = StudySettings(),
+    numbered: bool = False,
 ) -> DataFrame:
     """Run the whole study on a folder of zip files, and return the report: the six models, then the validation.
 
-    The stages publish ``quarantine``, ``joined``, ``splits``, ``curves``, ``penalties``, ``comparison``, ``model``,
-    ``predictions`` and ``report`` under ``output_dir``. Called again with the same arguments, it keeps the finished
-    stages and does the rest. To study new archives, or the same ones anew, use a new output folder.
+    ``quarantine``, ``joined`` and the tables of ``study_table`` are published under ``output_dir``. Called again, it
+    keeps the finished stages unless the settings or the size of the delivery have changed.
     """
-    run = hashlib.sha256(repr((archive_dir.rstrip("/"), settings)).encode()).hexdigest()[:16]
-    joined = Table(spark, f"{output_dir}/{JOINED}")
-    if any(commit.label != run for commit in joined.commits()):
-        raise ValueError(f"{output_dir} holds a study of other archives or with other settings.")
+    joined, delivery = _load_once(spark, load_archives, [archive_dir], output_dir, numbered=numbered)
+    return study_table(identify_rows(joined), "rating", "rating_id", EFFECTS, output_dir, settings, METHODS, delivery).report
+
+
+def repeat_study(
+    spark: SparkSession,
+    ratings_dir: str,
+    catalog_dir: str,
+    output_dir: str,
+    seeds: Sequence[int] = DEFAULT_SEEDS,
+    settings: StudySettings = StudySettings(),
+    at_once: int = 3,
+) -> DataFrame:
+    """Run the study on unpacked files once per seed, to show whether its findings hold beyond a single split.
 
-    def once(name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
-        table = Table(spark, f"{output_dir}/{name}")
-        if not table.has(run):
-            with scratch_scope():
-                table.replace(build(), run, partition_by)
-        return table.read()
+    The ``report`` has each seed's rows, the tuned penalties beside the steps that use them, and each step's mean and
+    sample deviation of the error over the seeds. Each seed's tables go to ``seed-N``, and resume as in ``run_study``.
 
-    if not joined.has(run):
-        load_archives(spark, archive_dir, output_dir, run)
-    rows = identify_rows(joined.read())
-    split = ThreeWaySplit(once("splits", lambda: split_three_ways(rows, settings.rule), partition_by=["split"]))
-    curves = once("curves", lambda: error_curves(split, EFFECTS, settings))
-    tuned = tuned_effects(once("penalties", lambda: winners(curves)), EFFECTS)
-    comparison = once("comparison", lambda: compare_models(split, tuned))
+    :param at_once: how many studies run side by side. Each holds one copy of the ratings in scratch space meanwhile.
+    """
+    joined, delivery = _load_once(spark, load_text_files, [ratings_dir, catalog_dir], output_dir)
+    run = partial(study_table, identify_rows(joined), "rating", "rating_id", EFFECTS, methods=METHODS, source=delivery)
+
+    def report_of(seed: int) -> DataFrame:
+        study, is_tuned = run(f"{output_dir}/seed-{seed}", replace(settings, seed=seed)), F.col("step") >= len(METHODS) - 1
+        penalties = (F.when(is_tuned, effect.penalty).alias(f"{effect.name}_penalty") for effect in study.effects)
+        return study.report.select(F.lit(seed).alias("seed"), "*", *penalties)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        reports = reduce(DataFrame.union, pool.map(report_of, dict.fromkeys(seeds)))
+    step = Window.partitionBy("step")
+    spread = {"mean_rmse": F.avg("rmse").over(step), "sd_rmse": F.stddev_samp("rmse").over(step)}
+    return publish(reports.withColumns(spread), f"{output_dir}/report")
+
+
+def study_by_keys(
+    rows: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    record_column: str,
+    output_dir: str,
+    settings: StudySettings = StudySettings(),
+) -> DataFrame:
+    """The report of ``study_table`` with one effect per key, for a table whose ``record_column`` need not be unique.
 
-    store = ModelStore(spark, f"{output_dir}/model")
-    if not store.has(run):
-        with scratch_scope():
-            store.save(fit(split.dev, "rating", tuned), run)
-    predictions = once("predictions", lambda: store.load().transform(split.validation))
+    A row's id is ``record:k``, where k numbers the rows of a record that have a finite target, by target and then keys.
+    """
+    rows, taken = rows.select(*map(quoted, dict.fromkeys([record_column, target, *keys]))), is_finite(target)
+    numbered = number_within(rows.where(taken), [record_column], [target, *keys], "_k")
+    identified = numbered.withColumn("_id", F.concat_ws(":", quoted(record_column), "_k")).drop("_k")
+    every_row = identified.unionByName(rows.where(~taken.eqNullSafe(True)), allowMissingColumns=True)
+    return study_table(every_row, target, "_id", [Effect(key, key) for key in keys], output_dir, settings).report
+
+
+def run_study_any_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StudySettings = StudySettings(),
+    table: str = "lineitem",
+    target: str = "l_extendedprice",
+    keys: Sequence[str] = ORDER_LINE_KEYS,
+    record_column: str = "l_orderkey",
+) -> DataFrame:
+    """The whole study on any table with a numeric target and categorical keys, by default the price of order lines."""
+    rows = read_table(spark, data_dir, table)
+    return study_by_keys(rows, target, keys, record_column, output_folder(spark, output_dir), settings)
 
-    def report() -> DataFrame:
-        last = (len(METHODS) + 1, "Validation", *validation_error(predictions))
-        return comparison.union(small_table(spark, [last], "step int, method string, n_scored long, rmse double"))
 
-    return once("report", report)
+def _split(tables: RatingTables, settings: StudySettings) -> ThreeWaySplit:
+    return split_history(tables, rule=settings.rule("rating", "rating_id", tables.effects()), tuning_repeats=settings.repeats)
 
 
-def _split_and_sweep(tables: RatingTables, repeats: int = DEFAULT_REPEATS) -> tuple[ThreeWaySplit, DataFrame]:
-    split = split_history(tables)
-    return split, error_curves(split, tables.effects(), StudySettings(RATING_SPLIT, repeats))
+def _split_and_sweep(tables: RatingTables, settings: StudySettings) -> tuple[ThreeWaySplit, DataFrame]:
+    split, effects = _split(tables, settings), tables.effects()
+    return split, error_curves(split, settings.rule("rating", "rating_id", effects), effects, settings)
 
 
-def _split_and_tune(spark: SparkSession, data_dir: str) -> tuple[ThreeWaySplit, tuple[Effect, ...]]:
-    tables = RatingTables(spark, data_dir)
-    split, curves = _split_and_sweep(tables)
+def _split_and_tune(tables: RatingTables, settings: StudySettings) -> tuple[ThreeWaySplit, tuple[Effect, ...]]:
+    split, curves = _split_and_sweep(tables, settings)
     return split, tuned_effects(winners(curves), tables.effects())
 
 
-def _final_model(spark: SparkSession, data_dir: str) -> tuple[ThreeWaySplit, EffectsModel]:
-    split, tuned = _split_and_tune(spark, data_dir)
+def _final_model(tables: RatingTables, settings: StudySettings) -> tuple[ThreeWaySplit, EffectsModel]:
+    split, tuned = _split_and_tune(tables, settings)
     return split, fit(split.dev, "rating", tuned)
 
 
-def compare_unpenalized_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_unpenalized_models(
+    spark: SparkSession, data_dir: str, settings: StudySettings = StudySettings()
+) -> DataFrame:
     """The test error of the plain mean, of each effect alone and of all three, without penalties."""
     tables = RatingTables(spark, data_dir)
-    return compare_models(split_history(tables), tables.effects(), with_regularized=False)
+    split = _split(tables, replace(settings, repeats=0))
+    return compare_models(split, "rating", tables.effects(), METHODS, with_regularized=False)
 
 
 def comparison_sql(n_methods: int) -> list[str]:
@@ -165,9 +193,9 @@ def comparison_sql(n_methods: int) -> list[str]:
 UNPENALIZED_COMPARISON_SQL = sql.query(sql.HISTORY, sql.three_way_split(), *comparison_sql(5))
 
 
-def sweep_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_penalties(spark: SparkSession, data_dir: str, settings: StudySettings = StudySettings()) -> DataFrame:
     """Each effect's error curve over the grid on the first tuning hold-out, with its best penalty marked."""
-    _, curves = _split_and_sweep(RatingTables(spark, data_dir), repeats=1)
+    _, curves = _split_and_sweep(RatingTables(spark, data_dir), replace(settings, repeats=1))
     return curves.drop("rep")
 
 
@@ -176,9 +204,9 @@ PENALTY_CURVES_SQL = sql.query(
 )
 
 
-def tune_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each effect's best penalty on each of the five hold-outs, and their mean, which is the tuned penalty."""
-    _, curves = _split_and_sweep(RatingTables(spark, data_dir))
+def tune_penalties(spark: SparkSession, data_dir: str, settings: StudySettings = StudySettings()) -> DataFrame:
+    """Each effect's best penalty on each tuning hold-out, and their mean, which is the tuned penalty."""
+    _, curves = _split_and_sweep(RatingTables(spark, data_dir), settings)
     return winners(curves)
 
 
@@ -187,18 +215,23 @@ _TUNED_SPLIT = f"{sql.HISTORY}, {sql.three_way_split()}, {sql.tuning()}"
 TUNED_PENALTIES_SQL = sql.query(_TUNED_SPLIT, "FROM winners")
 
 
-def compare_all_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_all_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = StudySettings()
+) -> DataFrame:
     """The test error of the five plain models and of the tuned one, published as ``comparison``."""
-    return publish(compare_models(*_split_and_tune(spark, data_dir)), f"{output_folder(spark, output_dir)}/comparison")
+    split, tuned = _split_and_tune(RatingTables(spark, data_dir), settings)
+    return publish(compare_models(split, "rating", tuned, METHODS), f"{output_folder(spark, output_dir)}/comparison")
 
 
 FULL_COMPARISON_SQL = sql.query(_TUNED_SPLIT, *comparison_sql(6))
 
 
-def train_final_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_final_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = StudySettings()
+) -> DataFrame:
     """Refit on train and test together with the tuned penalties, save the result as ``model``, and list its values."""
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/model")
-    store.save(_final_model(spark, data_dir)[1])
+    store.save(_final_model(RatingTables(spark, data_dir), settings)[1])
     return store.load().summary().drop("residual_sum")
 
 
@@ -212,12 +245,16 @@ FINAL_MODEL_SQL = sql.query(
 
 
 def validate_final_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, goal: float = RMSE_GOAL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    goal: float = RMSE_GOAL,
+    settings: StudySettings = StudySettings(),
 ) -> DataFrame:
     """Score the validation rows with the final model, publish the ``predictions``, and say whether the goal is met."""
-    split, model = _final_model(spark, data_dir)
+    split, model = _final_model(RatingTables(spark, data_dir), settings)
     predictions = publish(model.transform(split.validation), f"{output_folder(spark, output_dir)}/predictions")
-    n_validation, rmse = validation_error(predictions)
+    n_validation, rmse = validation_error(predictions, "rating")
     penalties = [effect.penalty for effect in model.effects]
     return small_table(
         spark,

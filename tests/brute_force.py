@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 
 KEYS = {"movie": "movie_id", "user": "user_id", "genres": "genres"}
 STANDARD = {"movie_id": 2.0, "user_id": 5.0, "genres": 1.0}
+GRID = [step / 4 for step in range(41)]
 
 
 def table(data_dir: str, name: str) -> list[dict]:
@@ -65,8 +66,8 @@ class Model:
         return len(self.rows) * self.rmse(self.rows) ** 2 + ridge
 
 
-def covered(rows: Iterable[dict], known: Sequence[dict]) -> list[dict]:
-    values = {key: {row[key] for row in known} for key in KEYS.values()}
+def covered(rows: Iterable[dict], known: Sequence[dict], keys: Iterable[str] = KEYS.values()) -> list[dict]:
+    values = {key: {row[key] for row in known} for key in keys}
     return [row for row in rows if all(row[key] in values[key] for key in values)]
 
 
@@ -76,36 +77,43 @@ def ordered_strata(rows: Sequence[dict], label: str, seed: int = 1) -> dict[int,
     return grouped(({**row, "stratum": int((breaks < row["rating"]).sum())} for row in shuffled), "stratum")
 
 
-def hold_out(rows: Sequence[dict], label: str) -> tuple[list[dict], list[dict]]:
+def hold_out(
+    rows: Sequence[dict], label: str, keys: Iterable[str] = KEYS.values(), seed: int = 1, one_in: int = 10
+) -> tuple[list[dict], list[dict]]:
     picked, unpicked = [], []
-    for members in ordered_strata(rows, label).values():
-        quota = -(-len(members) // 10)
+    for members in ordered_strata(rows, label, seed).values():
+        quota = -(-len(members) // one_in)
         picked += members[:quota]
         unpicked += members[quota:]
-    held = covered(picked, unpicked)
+    held = covered(picked, unpicked, keys)
     held_ids = {row["rating_id"] for row in held}
     return [row for row in rows if row["rating_id"] not in held_ids], held
 
 
-def study_report(joined: Sequence[dict]) -> list[tuple[int, int, float]]:
+def study_report(joined: Sequence[dict], **settings) -> list[tuple[int, int, float]]:
     """Step, number of scored rows and error of the seven report lines."""
     copies, rows = defaultdict(int), []
     for row in sorted(joined, key=lambda row: (row["rating"], row["genres"] is not None, row["genres"] or "")):
         record = f"{row['user_id']}:{row['movie_id']}:{row['ts']}"
         copies[record] += 1
         rows.append({**row, "rating_id": f"{record}:{copies[record]}"})
-    dev, validation = hold_out(rows, "validation")
-    train, test = hold_out(dev, "test")
-    draws = [hold_out(train, f"tune{rep}") for rep in range(1, 6)]
+    return study(rows, **settings)
+
+
+def study(
+    rows: Sequence[dict], keys: Iterable[str] = KEYS.values(), grid: Sequence[float] = GRID, repeats: int = 5, **drawing
+) -> list[tuple[int, int, float]]:
+    dev, validation = hold_out(rows, "validation", keys, **drawing)
+    train, test = hold_out(dev, "test", keys, **drawing)
+    draws = [hold_out(train, f"tune{rep + 1}", keys, **drawing) for rep in range(repeats)]
 
     def winner(key: str, fit_rows: list[dict], held: list[dict]) -> float:
-        grid = [step / 4 for step in range(41)]
         return min(grid, key=lambda penalty: round(Model(fit_rows, {key: penalty}).rmse(held), 12))
 
-    tuned = {key: fmean(winner(key, *draw) for draw in draws) for key in KEYS.values()}
+    tuned = {key: fmean(winner(key, *draw) for draw in draws) for key in keys}
     choices = [{}, *({key: 0} for key in tuned), dict.fromkeys(tuned, 0), tuned]
     report = [(step, len(test), Model(train, choice).rmse(test)) for step, choice in enumerate(choices, start=1)]
-    return [*report, (7, len(validation), Model(dev, tuned).rmse(validation))]
+    return [*report, (len(report) + 1, len(validation), Model(dev, tuned).rmse(validation))]
 
 
 def archive_lines(archives: Iterable[dict]) -> tuple[list[tuple[int, str, int, str]], set[int]]:

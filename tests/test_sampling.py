@@ -120,3 +120,9 @@ def test_the_three_way_split_is_the_same_in_any_layout(spark, awkward_dir):
     parts = {"train": train, "test": test, "validation": validation}
     expected = [(row["rating_id"], name) for name, part in parts.items() for row in part]
     assert_rows(split_three_ways(rows, RATING_SPLIT).select("rating_id", "split"), expected)
+
+
+def test_repeated_ids_are_refused_where_they_would_spoil_the_share(spark):
+    rows = spark.range(1500).selectExpr("id % 7 AS id", "1D AS price")
+    with pytest.raises(ValueError, match="id is repeated"):
+        stratified_sample(rows, "price", "id")

@@ -1,16 +1,15 @@
+import math
+from statistics import fmean, stdev
+
 import pytest
 
-from effectframe import ThreeWaySplit, fit, split_three_ways, tuned_effects, winners
+from effectframe import Table, ThreeWaySplit, fit, split_three_ways, tuned_effects, winners
+from effectframe.cli import main
+from effectframe.models.study import StudySettings, compare_models, error_curves, validation_error
 from effectframe.plans.inputs import EFFECTS
-from effectframe.plans.study import (
-    StudySettings,
-    compare_models,
-    error_curves,
-    identify_rows,
-    run_study,
-    validation_error,
-)
-from effectframe.storage.scratch import small_table, stage
+from effectframe.plans.study import compare_all_models, identify_rows, run_study, run_study_any_table
+from effectframe.storage import scratch
+from effectframe.storage.scratch import small_table
 from effectframe.storage.tables import VersionedFolder
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import write_archives
@@ -32,15 +31,16 @@ JOIN orders ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey"""
 
 def test_planted_effects_give_the_known_figures(spark, sample_dir):
     rows, settings = spark.createDataFrame(run_sql(PLANTED_RATINGS, sample_dir)), StudySettings()
-    split = ThreeWaySplit(stage(split_three_ways(rows, settings.rule)).frame)
+    rule = settings.rule("rating", "rating_id", EFFECTS)
+    split = ThreeWaySplit(split_three_ways(rows, rule))
     assert_rows(split.rows.groupBy("split").count(), [("train", 4881), ("test", 527), ("validation", 592)])
 
-    tuned = tuned_effects(winners(error_curves(split, EFFECTS, settings)), EFFECTS)
+    tuned = tuned_effects(winners(error_curves(split, rule, EFFECTS, settings)), EFFECTS)
     assert [effect.penalty for effect in tuned] == pytest.approx([0.7, 6.15, 8])
-    errors = [row.rmse for row in sorted(compare_models(split, tuned).collect())]
+    errors = [row.rmse for row in sorted(compare_models(split, "rating", tuned).collect())]
     assert errors == pytest.approx([1.067696, 0.827809, 0.979742, 1.034933, 0.719213, 0.723220], abs=1e-6)
     predictions = fit(split.dev, "rating", tuned).transform(split.validation)
-    assert validation_error(predictions) == pytest.approx((592, 0.694132), abs=1e-6)
+    assert validation_error(predictions, "rating") == pytest.approx((592, 0.694132), abs=1e-6)
 
 
 def test_a_study_that_is_stopped_again_and_again_does_each_stage_once(spark, tmp_path, awkward_dir, stop_before_commit):
@@ -55,8 +55,54 @@ def test_a_study_that_is_stopped_again_and_again_does_each_stage_once(spark, tmp
         assert_rows(run_study(spark, inbox, output).drop("method"), expected)
     assert [len(VersionedFolder(spark, f"{output}/{stage}").commits()) for stage in STAGES] == [1] * len(STAGES)
 
-    with pytest.raises(ValueError, match="other settings"):
-        run_study(spark, inbox, output, StudySettings(repeats=2))
+
+def test_a_study_stages_the_ratings_only_once(spark, sample_dir, monkeypatch):
+    written, write = [], scratch.write_measured
+
+    def recording(*arguments):
+        written.append(write(*arguments))
+        return written[-1]
+
+    monkeypatch.setattr(scratch, "write_measured", recording)
+    compare_all_models(spark, sample_dir)
+    copies = [table.n_rows for table in written if "rating" in table.frame.columns]
+    assert copies == [len(brute_force.rated(sample_dir, "ratings"))]
+
+
+@pytest.mark.parametrize("keys", [("shop", "flag"), ("part", "shop", "flag", "status")], ids=len)
+def test_a_study_of_another_target_with_any_number_of_keys(spark, tmp_path, keys):
+    lines = [(number % 200, *line) for number, line in enumerate(awkward_tables.build()["lineitem"] * 2)]
+    names = ["sale", "part", "shop", "flag", "status", "rating"]
+    schema = "sale long, part long, shop long, flag string, status string, price double"
+    small_table(spark, lines, schema).write.parquet(f"{tmp_path}/sales.parquet")
+    settings = StudySettings(seed=4, fraction=0.2, grid=(0, 3, 50), repeats=2)
+    report = run_study_any_table(spark, str(tmp_path), f"{tmp_path}/out", settings, "sales", "price", keys, "sale")
+
+    taken = [dict(zip(names, line)) for line in lines if line[-1] is not None and math.isfinite(line[-1])]
+    taken.sort(key=lambda row: [(row[name] is not None, row[name]) for name in ("rating", *keys)])
+    sales = brute_force.grouped(taken, "sale")
+    rows = [{**row, "rating_id": f"{sale}:{k}"} for sale in sales for k, row in enumerate(sales[sale], start=1)]
+    assert_rows(report.drop("method"), brute_force.study(rows, keys, settings.grid, 2, seed=4, one_in=5))
+    assert [row.method for row in sorted(report.collect())] == ["mean", *keys, "combined", "regularized", "validation"]
+    assert Table(spark, f"{tmp_path}/out/set_aside").read().count() == len(lines) - len(taken)
+
+
+def test_a_repeated_study_follows_the_settings_of_its_latest_run(spark, tmp_path, awkward_dir):
+    archives = brute_force.table(awkward_dir, "rating_archives")
+    lines, joined = brute_force.archive_lines(archives)[0], brute_force.joined_archives(archives)
+    for name in ("ratings.dat", "movies.dat"):
+        (tmp_path / name).write_text("".join(f"{line[3]}\n" for line in lines if line[1].endswith(name)))
+    folders = ["--ratings", f"{tmp_path}/ratings.dat", "--catalog", f"{tmp_path}/movies.dat", "--output", f"{tmp_path}/out"]
+    main(["study-text", *folders, "--seed", "2", "--repeats", "1"])
+    main(["study-text", *folders, "--seeds", "2", "7", "--fraction", "0.25", "--grid", "1:7:3", "--repeats", "2"])
+
+    reports = {seed: brute_force.study_report(joined, grid=(1, 4, 7), repeats=2, seed=seed, one_in=4) for seed in (2, 7)}
+    errors = [[one[2], other[2]] for one, other in zip(*reports.values())]
+    expected = [(seed, *row, fmean(pair), stdev(pair)) for seed in reports for row, pair in zip(reports[seed], errors)]
+    report = Table(spark, f"{tmp_path}/out/report").read()
+    assert_rows(report.select("seed", "step", "n_scored", "rmse", "mean_rmse", "sd_rmse"), expected)
+    assert_rows(report.where("user_penalty BETWEEN 1 AND 7").select("step"), [(6,), (7,)] * 2)
+    assert len(Table(spark, f"{tmp_path}/out/joined").commits()) == 1
 
 
 def test_a_study_of_nothing_reports_no_errors(spark, tmp_path):
@@ -78,4 +124,4 @@ def test_copies_of_a_record_are_numbered_by_rating_and_genres(spark):
 
 def test_an_unscored_validation_row_is_an_error(spark):
     with pytest.raises(ValueError, match="every validation row"):
-        validation_error(small_table(spark, [(4.0, 3.0), (4.0, None)], "rating double, prediction double"))
+        validation_error(small_table(spark, [(4.0, 3.0), (4.0, None)], "price double, prediction double"), "price")
