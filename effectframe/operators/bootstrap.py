@@ -1,20 +1,22 @@
 """The bootstrap of a mean, with true resamples of n out of n rows, without ever writing a resample out.
 
-The rows are cut into blocks. How many of a resample's n draws land in each block follows from halving the list of
+A hash of the id deals the rows into blocks. How many of a resample's n draws land in each block follows from halving the list of
 blocks again and again, with one seeded binomial draw per halving. Every task can replay the halvings that lead to its
 own block, so the counts add up to exactly n without any coordination.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.operators.ranking import number_rows
 from effectframe.operators.sampling import DEFAULT_SEED
 from effectframe.shipping import ship_with_tasks
+from effectframe.storage.scratch import stage
 
 ship_with_tasks(__name__)
 
@@ -30,30 +32,34 @@ def resampled_means(
     seed: int = DEFAULT_SEED,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """``resample, n, mean`` for the non-null values; resample 0 is the table itself. No rows if there are no values."""
-    present = rows.select(id_column, F.col(value).cast("double").alias("value")).dropna()
-    numbered = number_rows(present, [id_column], "row")
-    n = numbered.n_rows
+    """``resample, n, mean`` for the non-null values; resample 0 is the table itself. No rows if there are no values.
+
+    The rows are shuffled once and never sorted as a whole. There are at most sqrt(n) blocks, whose sizes every task gets.
+    """
+    present = stage(rows.select(F.col(id_column).alias("id"), F.col(value).cast("double").alias("value")).dropna())
+    n_blocks = max(min(present.n_rows // block_rows, math.isqrt(present.n_rows)), 1)
+    blocks = present.frame.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks))).groupBy("block")
+    sizes = dict(blocks.count().collect())
+    rows_before = np.cumsum([0, *(sizes.get(block, 0) for block in range(n_blocks))])
 
     def resample(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        index, values = key[0].as_py(), block.sort_by("row")["value"].to_numpy()
-        counts = _draws_in_block(index, n, block_rows, n_resamples, seed)
+        index, values = key[0].as_py(), np.sort(block["value"].to_numpy())
+        counts = _draws_in_block(index, rows_before, n_resamples, seed)
         generator = np.random.default_rng([seed, index, index + 1])
         totals = [values[generator.integers(len(values), size=count)].sum() for count in counts]
         sums = {"n": [len(values), *counts], "total": [values.sum(), *totals]}
         return pa.table({"resample": np.arange(n_resamples + 1), **sums})
 
-    blocks = numbered.frame.withColumn("block", F.expr(f"row DIV {block_rows}")).groupBy("block")
     sums = blocks.applyInArrow(resample, "resample long, n long, total double")
     return sums.groupBy("resample").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean"))
 
 
-def _draws_in_block(index: int, n: int, block_rows: int, n_resamples: int, seed: int) -> np.ndarray:
-    counts = np.full(n_resamples, n)
-    start, end = 0, -(-n // block_rows)
+def _draws_in_block(index: int, rows_before: np.ndarray, n_resamples: int, seed: int) -> np.ndarray:
+    counts = np.full(n_resamples, rows_before[-1])
+    start, end = 0, len(rows_before) - 1
     while end - start > 1:
         middle = (start + end) // 2
-        share = (middle - start) * block_rows / (min(end * block_rows, n) - start * block_rows)
+        share = (rows_before[middle] - rows_before[start]) / (rows_before[end] - rows_before[start])
         in_first_half = np.random.default_rng([seed, start, end]).binomial(counts, share)
         if index < middle:
             counts, end = in_first_half, middle

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from effectframe.operators import components, ranking
+from effectframe.operators import components, neighbours, ranking
 from effectframe.operators.components import bipartite_components
 from effectframe.operators.duplicates import number_within
 from effectframe.operators.neighbours import nearest_neighbours
@@ -77,6 +77,16 @@ def test_neighbours_are_those_of_a_full_comparison(spark, n, cell_size, weight):
     assert_rows(nearest_neighbours(table, "id", "vector", 5, weight, cell_size), expected)
 
 
+def test_the_compared_pairs_grow_far_slower_than_all_pairs(spark, monkeypatch):
+    compared, score, counts = spark.sparkContext.accumulator(0), neighbours._similarities, []
+    monkeypatch.setattr(neighbours, "_similarities", lambda a, b: compared.add(len(a) * len(b)) or score(a, b))
+    for n in (2000, 8000, 32_000):
+        vectors = spark.range(n).select("id", F.array(*(F.randn(10 * axis) for axis in range(6))).alias("vector"))
+        assert nearest_neighbours(vectors, "id", "vector", 10).count() == 10 * n
+        counts.append(compared.value - sum(counts))
+    assert 0 < counts[2] < 8 * counts[1] < 64 * counts[0], counts
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_components_of_the_ratings(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
