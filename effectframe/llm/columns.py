@@ -23,11 +23,6 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str, id_name: str
     return rows.where(F.col(id_name).isNotNull())
 
 
-def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns. They come out of a generator, so Catalyst cannot copy them into later lambdas or filters."""
-    return frame.select("*", F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
 class Carried:
     """A caller's columns, set aside under neutral names so that none can clash with an operator's working columns."""
 

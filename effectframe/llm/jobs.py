@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectframe.llm.columns import computed_once
+from effectframe.functions.features import computed_once
 from effectframe.llm.decontamination import find_leaks, flag_contaminated
 from effectframe.llm.jaccard import near_duplicate_groups
 from effectframe.llm.language import fit_language_identifier, identify_languages

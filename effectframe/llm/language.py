@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from effectframe.functions.features import computed_once
 from effectframe.llm.arrays import row_slices, rows_as_binary, sliced, text_bytes
 from effectframe.llm.character_models import CharacterModel, cross_entropies, gram_blocks
-from effectframe.llm.columns import Carried, computed_once, named, text_or_empty
+from effectframe.llm.columns import Carried, named, text_or_empty
 from effectframe.llm.numbering import uniform
 from effectframe.shipping import ship_with_tasks
 from effectframe.storage.scratch import small_table, stage

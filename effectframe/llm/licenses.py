@@ -13,7 +13,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from effectframe.llm.columns import computed_once, id_and_text
+from effectframe.functions.features import computed_once
+from effectframe.llm.columns import id_and_text
 from effectframe.llm.license_notices import BASE_PHRASES, STANDARD_NOTICES, Notice
 from effectframe.storage.scratch import literal_table
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.llm.columns import Carried, computed_once, text_or_empty
+from effectframe.functions.features import computed_once
+from effectframe.llm.columns import Carried, text_or_empty
 
 WHITESPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"

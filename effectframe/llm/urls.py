@@ -17,7 +17,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.llm.columns import Carried, computed_once, text_or_empty
+from effectframe.functions.features import computed_once
+from effectframe.llm.columns import Carried, text_or_empty
 from effectframe.operators.joins import Lookup, broadcast_limit, lookup
 from effectframe.storage.scratch import FIELD_BYTES, ROW_BYTES, Sized, stage
 
