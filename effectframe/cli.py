@@ -61,7 +61,9 @@ def _settings(args: argparse.Namespace) -> StudySettings:
 
 
 def _study_text(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return study.repeat_study(spark, args.ratings, args.catalog, args.output, args.seeds or [args.seed], _settings(args))
+    return study.repeat_study(
+        spark, args.ratings, args.catalog, args.output, args.seeds or [args.seed], _settings(args)
+    )
 
 
 def _study_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

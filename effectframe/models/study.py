@@ -56,7 +56,9 @@ def method_names(effects: Sequence[Effect]) -> tuple[str, ...]:
     return "mean", *(effect.name for effect in effects), "combined", "regularized", "validation"
 
 
-def error_curves(split: ThreeWaySplit, rule: SplitRule, effects: Sequence[Effect], settings: StudySettings) -> DataFrame:
+def error_curves(
+    split: ThreeWaySplit, rule: SplitRule, effects: Sequence[Effect], settings: StudySettings
+) -> DataFrame:
     """Each effect's held-out error per hold-out of the training rows and penalty. All effects share the hold-outs."""
     return sweep_hold_outs(repeated_hold_outs(split.train, rule, settings.repeats), rule.target, effects, settings.grid)
 

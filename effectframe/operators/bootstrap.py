@@ -1,8 +1,8 @@
 """The bootstrap of a mean, with true resamples of n out of n rows, without ever writing a resample out.
 
-A hash of the id deals the rows into blocks. How many of a resample's n draws land in each block follows from halving the list of
-blocks again and again, with one seeded binomial draw per halving. Every task can replay the halvings that lead to its
-own block, so the counts add up to exactly n without any coordination.
+A hash of the id deals the rows into blocks. How many of a resample's n draws land in each block follows from halving
+the list of blocks again and again, with one seeded binomial draw per halving. Every task can replay the halvings that
+lead to its own block, so the counts add up to exactly n without any coordination.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ def resampled_means(
 ) -> DataFrame:
     """``resample, n, mean`` for the non-null values; resample 0 is the table itself. No rows if there are no values.
 
-    The rows are shuffled once and never sorted as a whole. There are at most sqrt(n) blocks, whose sizes every task gets.
+    The rows are shuffled once and never sorted as a whole. There are at most sqrt(n) blocks, whose sizes every task
+    gets.
     """
     present = stage(rows.select(F.col(id_column).alias("id"), F.col(value).cast("double").alias("value")).dropna())
     n_blocks = max(min(present.n_rows // block_rows, math.isqrt(present.n_rows)), 1)

@@ -169,7 +169,7 @@ def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys,
 
 
 def _with_position(rows: DataFrame, identity: Keys) -> DataFrame:
-    """Add ``_position``, a number that a row gets again when a lost task is rerun, in whatever order rows then arrive."""
+    """Add ``_position``, a number that a row gets again when a lost task is rerun, whatever the row order then."""
     if identity:
         return rows.withColumn("_position", F.xxhash64(*map(quoted, identity)))
 
@@ -207,7 +207,7 @@ def _key_hash(keys: Keys, schema: T.StructType) -> Column:
 
 
 def _sample_keys(rows: DataFrame, key_sets: Sequence[Keys]) -> dict[Keys, _KeyProfile]:
-    """A key value is hot if it would overfill a slice of a shuffle partition, so there are fewer of them than slices."""
+    """A key value is hot if it overfills a slice of a shuffle partition, so the slices bound their number."""
     n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hashes = F.array(*(_key_hash(keys, rows.schema) for keys in key_sets))
     sample = rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.posexplode(hashes).alias("position", "key_hash"))

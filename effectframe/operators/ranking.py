@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectframe.functions.sql_text import quoted
+from effectframe.operators.joins import shuffle_partitions
 from effectframe.storage.scratch import Sized, stage
 
 # monotonically_increasing_id() keeps a row's position within its partition in this many low bits.
@@ -23,10 +24,16 @@ def top_per_group(
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
     Spark turns the filter on the row number into a per-task limit before the shuffle, so a hot group sends at most
-    ``k`` rows from each task.
+    ``k`` rows from each task. It does so only up to a certain ``k``; beyond that, salted parts are cut down first.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    return numbered.where(F.col(place) <= k)
+
+    def first_rows(table: DataFrame, *parts: Column | str) -> DataFrame:
+        numbered = table.withColumn(place, F.row_number().over(Window.partitionBy(*parts).orderBy(*order)))
+        return numbered.where(F.col(place) <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows, *groups, F.pmod(F.xxhash64("*"), F.lit(shuffle_partitions(rows.sparkSession))))
+    return first_rows(rows, *groups)
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], k: int, place: str = "place") -> DataFrame:
@@ -65,7 +72,7 @@ def expand_range(rows: DataFrame, first: str, last: str, name: str, longest: flo
     if longest > RANGE_CHUNK:
         is_long = F.col(last) - F.col(first) >= RANGE_CHUNK
         chunks = rows.where(is_long).withColumn(first, F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
-        spread = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        spread = chunks.repartition(shuffle_partitions(rows.sparkSession))
         rows = rows.where(~is_long).unionByName(spread)
     numbers = F.sequence(first, F.least(last, F.col(first) + (RANGE_CHUNK - 1)))
     return rows.withColumn(name, F.explode(numbers)).drop(first, last)

@@ -87,8 +87,8 @@ def hold_out(
     strata = Strata.of(rows.where(among), rule.target)
     outside = draw(rows.where(among), strata, orders, [share_rounded_up(rule.fraction)])
     picked_in = " + ".join(f"if({among} AND {each} = 0, {1 << bit}L, 0L)" for bit, each in enumerate(outside))
-    drawn = computed_once(rows.drop("stratum", "picked_in"), stratum=F.expr(strata.number_sql), picked_in=F.expr(picked_in))
-    drawn = drawn.drop(*(order.lead for order in orders))
+    drawn = computed_once(rows.drop("picked_in"), picked_in=F.expr(picked_in))
+    drawn = drawn.withColumn("stratum", F.expr(strata.number_sql)).drop(*(order.lead for order in orders))
 
     # A key value is orphaned in the draws that picked all of its rows. Few are, so these tables are small.
     per_key = lookup_per_key(drawn.where(among), rule.keys, F.bit_and("picked_in"), "_orphaned", "_orphaned != 0")
@@ -114,7 +114,8 @@ def split_three_ways(rows: DataFrame, rule: SplitRule, tuning_repeats: int = 0)
     tuning = rule.orders(_tuning_labels(tuning_repeats))
     hashed = with_leads(rows.where(is_finite(rule.target)), [*rule.orders(["validation", "test"]), *tuning])
     first = hold_out(stage(hashed).frame, rule, ["validation"], reused=True).rows
-    second = hold_out(first.withColumnRenamed("held_in", "_validates"), rule, ["test"], "_validates = 0", reused=True).rows
+    first = first.withColumnRenamed("held_in", "_validates")
+    second = hold_out(first, rule, ["test"], among="_validates = 0", reused=True).rows
     split = "CASE WHEN _validates = 1 THEN 'validation' WHEN held_in = 1 THEN 'test' ELSE 'train' END AS split"
     kept = [quoted(name) for name in rows.columns if name != "split"]
     return with_row_id(second.selectExpr(*kept, *(order.lead for order in tuning), split), rule.id_column)

@@ -21,7 +21,6 @@ from effectframe.operators.splits import (
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.inputs import OWN_KEYS, RATING_SPLIT, RatingTables, output_folder
 from effectframe.sources.tables import read_table
-from effectframe.storage.scratch import stage
 from effectframe.storage.tables import publish
 
 

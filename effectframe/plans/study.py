@@ -1,7 +1,7 @@
 """The rating study: split, tune the penalties, compare six models, refit, and validate once.
 
-``run_study`` does all of it from zip files, and ``repeat_study`` from unpacked files under several seeds. The jobs below
-them answer one question each from the stored tables.
+``run_study`` does all of it from zip files, and ``repeat_study`` from unpacked files under several seeds. The jobs
+below them answer one question each from the stored tables.
 """
 
 from __future__ import annotations
@@ -18,7 +18,14 @@ from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import quoted
 from effectframe.models.additive import Effect, EffectsModel
 from effectframe.models.store import ModelStore
-from effectframe.models.study import StudySettings, compare_models, error_curves, run_label, study_table, validation_error
+from effectframe.models.study import (
+    StudySettings,
+    compare_models,
+    error_curves,
+    run_label,
+    study_table,
+    validation_error,
+)
 from effectframe.models.training import fit
 from effectframe.models.tuning import tuned_effects, winners
 from effectframe.operators.duplicates import number_within
@@ -60,7 +67,7 @@ def identify_rows(joined: DataFrame) -> DataFrame:
 def _load_once(
     spark: SparkSession, load: Callable[..., DataFrame], folders: Sequence[str], output_dir: str, **options: object
 ) -> tuple[DataFrame, str]:
-    """The joined rows of a delivery, loaded unless they have been, and a name for it from its folders and their sizes."""
+    """The joined rows of a delivery, loaded unless they have been, and a name made of its folders and sizes."""
     delivery = run_label(*((folder.rstrip("/"), Location(spark, folder).size()) for folder in folders), options)
     joined, quarantine = (Table(spark, f"{output_dir}/{name}") for name in (JOINED, QUARANTINE))
     if not (joined.has(delivery) and quarantine.has(delivery)):
@@ -81,7 +88,8 @@ def run_study(
     keeps the finished stages unless the settings or the size of the delivery have changed.
     """
     joined, delivery = _load_once(spark, load_archives, [archive_dir], output_dir, numbered=numbered)
-    return study_table(identify_rows(joined), "rating", "rating_id", EFFECTS, output_dir, settings, METHODS, delivery).report
+    rows = identify_rows(joined)
+    return study_table(rows, "rating", "rating_id", EFFECTS, output_dir, settings, METHODS, delivery).report
 
 
 def repeat_study(
@@ -104,7 +112,8 @@ def repeat_study(
     run = partial(study_table, identify_rows(joined), "rating", "rating_id", EFFECTS, methods=METHODS, source=delivery)
 
     def report_of(seed: int) -> DataFrame:
-        study, is_tuned = run(f"{output_dir}/seed-{seed}", replace(settings, seed=seed)), F.col("step") >= len(METHODS) - 1
+        study = run(f"{output_dir}/seed-{seed}", replace(settings, seed=seed))
+        is_tuned = F.col("step") >= len(METHODS) - 1
         penalties = (F.when(is_tuned, effect.penalty).alias(f"{effect.name}_penalty") for effect in study.effects)
         return study.report.select(F.lit(seed).alias("seed"), "*", *penalties)
 
@@ -150,7 +159,8 @@ def run_study_any_table(
 
 
 def _split(tables: RatingTables, settings: StudySettings) -> ThreeWaySplit:
-    return split_history(tables, rule=settings.rule("rating", "rating_id", tables.effects()), tuning_repeats=settings.repeats)
+    rule = settings.rule("rating", "rating_id", tables.effects())
+    return split_history(tables, rule=rule, tuning_repeats=settings.repeats)
 
 
 def _split_and_sweep(tables: RatingTables, settings: StudySettings) -> tuple[ThreeWaySplit, DataFrame]:

@@ -56,7 +56,8 @@ def read_archive_folder(spark: SparkSession, folder: str, numbered: bool = False
         A name without a number is then refused, and so is a number that two files have.
     """
     number = F.regexp_extract("file_name", r"(?:^|/)(-?[0-9]+)(_[^/]*|\.zip)\z", 1).try_cast("long")
-    archives = list_files(spark, folder).select((number if numbered else F.xxhash64("file_name")).alias("archive_id"), "*")
+    archive_id = number if numbered else F.xxhash64("file_name")
+    archives = list_files(spark, folder).select(archive_id.alias("archive_id"), "*")
     check_ids(archives)
     return archives
 

@@ -87,6 +87,8 @@ def load_text_files(
     ratings, catalog = (read_lines(spark, folder).withColumn("kind", F.lit(kind)) for kind, folder in folders.items())
     lines = ratings.union(catalog).withColumn("reason", F.lit(None).cast("string"))
     hidden = [(path, kind) for kind, folder in folders.items() for path in Location(spark, folder).hidden_entries()]
-    skipped = small_table(spark, hidden, "file_name string, kind string").withColumn("reason", F.lit("hidden file name"))
+    skipped = small_table(spark, hidden, "file_name string, kind string").withColumn(
+        "reason", F.lit("hidden file name")
+    )
     is_catalog = F.expr("kind = 'catalog' AND reason IS NULL")
     return _load(lines.unionByName(skipped, allowMissingColumns=True), is_catalog, [], output_dir, label)

@@ -2,7 +2,8 @@
 
 Each write goes to a new sub-folder and becomes visible when an empty marker of the same name appears in
 ``_commits/<version>``. Nothing is renamed, overwritten or removed, so a stopped write leaves the earlier content
-readable, also on object stores. A write may carry a label; repeating it while the table holds that label changes nothing.
+readable, also on object stores. A write may carry a label; repeating it while the table holds that label changes
+nothing.
 
 A write's manifest names the earlier writes that still count, and the newest version is found by bisection, so the cost
 of a read or write hardly depends on how many came before. A table has one writer at a time and any number of readers.
@@ -86,8 +87,8 @@ class VersionedFolder:
     ) -> bool:
         """Let ``write`` fill a new folder and return its manifest, then publish it. False if the label is taken.
 
-        :param builds_on: the earlier writes that still count. Without it the table starts afresh and forgets its labels,
-            except for the last batch.
+        :param builds_on: the earlier writes that still count. Without it the table starts afresh and forgets its
+            labels, except for the last batch.
         """
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '-' and '_', not {label!r}.")
@@ -133,7 +134,9 @@ class _ParquetFolder(VersionedFolder):
             self.commit(lambda _: {"schema": schema.jsonValue()}, _CREATED)
 
     def _write(
-        self, rows: DataFrame, label: str, builds_on: Sequence[Commit] | None, partition_by: Sequence[str] = (), **notes: Any
+        self, rows: DataFrame, label: str, builds_on: Sequence[Commit] | None, partition_by: Sequence[
+            str
+        ] = (), **notes: Any
     ) -> bool:
         def write(commit: Commit) -> dict[str, Any]:
             rows.write.parquet(commit.path, partitionBy=list(partition_by) or None)
@@ -193,7 +196,9 @@ class KeyedTable(_ParquetFolder):
         if self._is_blank():
             return self._write(self._bucketed(rows), label, [])
         earlier = self.current()
-        written = self._write(self._bucketed(rows).withColumn("_written_after", F.lit(earlier[-1].version)), label, earlier)
+        written = self._write(
+            self._bucketed(rows).withColumn("_written_after", F.lit(earlier[-1].version)), label, earlier
+        )
         if written and len(earlier) >= self.MAX_CHANGES:
             self._compact()
         return written

@@ -33,12 +33,16 @@ def test_running_a_job_publishes_its_result(spark, tmp_path, awkward_dir, job, s
 def test_overlapping_feeds_count_once_also_after_a_stop(spark, tmp_path, awkward_dir, stop_before_commit):
     tables, output = awkward_tables.build(), f"{tmp_path}/out"
     for number, part in enumerate([slice(200), slice(100, 350), slice(300, None)]):
-        data_dir = awkward_tables.write_all(tmp_path / str(number), {**tables, "rating_feed": tables["rating_feed"][part]})
+        data_dir = awkward_tables.write_all(
+            tmp_path / str(number), {**tables, "rating_feed": tables["rating_feed"][part]}
+        )
         with pytest.raises(RuntimeError, match="on purpose") if number == 1 else nullcontext():
             if number == 1:
                 stop_before_commit("/model/_commits")
             main(["run", "refresh_model", "--data", data_dir, "--output", output])
-    assert_same_table(Table(spark, f"{output}/refresh_model").read(), run_sql(fitting.REFRESHED_EFFECTS_SQL, awkward_dir))
+    assert_same_table(
+        Table(spark, f"{output}/refresh_model").read(), run_sql(fitting.REFRESHED_EFFECTS_SQL, awkward_dir)
+    )
 
 
 def test_fitting_and_scoring_any_table(spark, tmp_path):

@@ -87,7 +87,9 @@ def test_ratings_by_genre_count(check, history, model):
 
 
 def test_heavy_keys(check, awkward_dir, movies):
-    rows = [{"genres": None, **movies.get(row["movie_id"], {}), **row} for row in brute_force.table(awkward_dir, "ratings")]
+    rows = [
+        {"genres": None, **movies.get(row["movie_id"], {}), **row} for row in brute_force.table(awkward_dir, "ratings")
+    ]
     counts = Counter((effect, str(row[key])) for row in rows for effect, key in KEYS.items() if row[key] is not None)
     check(profiling.approx_heavy_keys, [(*key, n) for key, n in counts.items() if n >= len(rows) / 100])
 
@@ -95,7 +97,9 @@ def test_heavy_keys(check, awkward_dir, movies):
 def test_shrinkage_along_the_grid(check, history):
     counts = Counter(row["movie_id"] for row in history)
     effects = {penalty: Model(history, {"movie_id": penalty}).effects["movie_id"] for penalty in GRID}
-    check(fitting.trace_movie_shrinkage, [(movie, n, p, effects[p][movie]) for movie, n in counts.items() for p in GRID])
+    check(
+        fitting.trace_movie_shrinkage, [(movie, n, p, effects[p][movie]) for movie, n in counts.items() for p in GRID]
+    )
 
 
 def test_cross_validation(check, history):
@@ -127,7 +131,9 @@ def test_backtest(check, history):
 def test_joint_grid(check, history, scored):
     choices = product([0, 2.5, 5, 7.5, 10], repeat=3)
     errors = {choice: Model(history, dict(zip(STANDARD, choice))).rmse(scored) for choice in choices}
-    check(selection.tune_joint_grid, [(*choice, error, error == min(errors.values())) for choice, error in errors.items()])
+    check(
+        selection.tune_joint_grid, [(*choice, error, error == min(errors.values())) for choice, error in errors.items()]
+    )
 
 
 def test_effect_orders(check, history, scored):
@@ -138,7 +144,12 @@ def test_effect_orders(check, history, scored):
 
 def test_added_effects(check, history, probe):
     first, last = {"genre_count": 0}, {"month": 0}
-    variants = {"base": STANDARD, "month": STANDARD | last, "genre_count": first | STANDARD, "both": first | STANDARD | last}
+    variants = {
+        "base": STANDARD,
+        "month": STANDARD | last,
+        "genre_count": first | STANDARD,
+        "both": first | STANDARD | last,
+    }
     errors = [(name, len(probe), Model(history, penalties).rmse(probe)) for name, penalties in variants.items()]
     check(selection.compare_added_effects, errors)
 
@@ -190,7 +201,9 @@ def test_user_ranking(check, scored):
 
 def test_best_movies_by_genres(check, history, movies):
     counts, bias = Counter(row["movie_id"] for row in history), Model(history, {"movie_id": 2}).effects["movie_id"]
-    ranked = [movies[movie] for movie in sorted(movies.keys() & counts, key=lambda movie: (-round(bias[movie], 9), movie))]
+    ranked = [
+        movies[movie] for movie in sorted(movies.keys() & counts, key=lambda movie: (-round(bias[movie], 9), movie))
+    ]
     expected = [
         (genres, place, movie["movie_id"], movie["title"], counts[movie["movie_id"]], bias[movie["movie_id"]])
         for genres, group in grouped(ranked, "genres").items()

@@ -28,6 +28,12 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark):
     assert "row_number(), 3, Partial" in plan
 
 
+def test_a_long_top_list_is_cut_down_in_salted_parts(spark):
+    top = top_per_group(spark.range(9000).withColumn("group", F.lit(1)), ["group"], ["id"], 1500)
+    assert "xxhash64" in physical_plan(top)
+    assert_rows(top, [(value, 1, value + 1) for value in range(1500)])
+
+
 def test_many_copies_are_numbered_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(ranking, "RANGE_CHUNK", 10)
     values = [1] * 10 + [2] * 95 + [3] * 11

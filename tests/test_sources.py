@@ -190,7 +190,9 @@ def test_merging_a_catalog_again_changes_nothing(spark, tmp_path, awkward_dir, s
 def test_a_catalog_delivery_may_undo_the_one_before(spark, tmp_path):
     for number, title in enumerate(["New", "Newer", "New"]):
         tables = {"movies": [(1, "Old", "War")], "movie_lines": [(1, "movies.dat", f"1::{title}::War")]}
-        merged = records.upsert_catalog(spark, awkward_tables.write_all(tmp_path / str(number), tables), f"{tmp_path}/out")
+        merged = records.upsert_catalog(
+            spark, awkward_tables.write_all(tmp_path / str(number), tables), f"{tmp_path}/out"
+        )
         assert_rows(merged, [(1, title, "War", "updated")])
 
 

@@ -92,11 +92,20 @@ def test_a_repeated_study_follows_the_settings_of_its_latest_run(spark, tmp_path
     lines, joined = brute_force.archive_lines(archives)[0], brute_force.joined_archives(archives)
     for name in ("ratings.dat", "movies.dat"):
         (tmp_path / name).write_text("".join(f"{line[3]}\n" for line in lines if line[1].endswith(name)))
-    folders = ["--ratings", f"{tmp_path}/ratings.dat", "--catalog", f"{tmp_path}/movies.dat", "--output", f"{tmp_path}/out"]
+    folders = [
+        "--ratings",
+        f"{tmp_path}/ratings.dat",
+        "--catalog",
+        f"{tmp_path}/movies.dat",
+        "--output",
+        f"{tmp_path}/out",
+    ]
     main(["study-text", *folders, "--seed", "2", "--repeats", "1"])
     main(["study-text", *folders, "--seeds", "2", "7", "--fraction", "0.25", "--grid", "1:7:3", "--repeats", "2"])
 
-    reports = {seed: brute_force.study_report(joined, grid=(1, 4, 7), repeats=2, seed=seed, one_in=4) for seed in (2, 7)}
+    reports = {
+        seed: brute_force.study_report(joined, grid=(1, 4, 7), repeats=2, seed=seed, one_in=4) for seed in (2, 7)
+    }
     errors = [[one[2], other[2]] for one, other in zip(*reports.values())]
     expected = [(seed, *row, fmean(pair), stdev(pair)) for seed in reports for row, pair in zip(reports[seed], errors)]
     report = Table(spark, f"{tmp_path}/out/report").read()
