@@ -58,7 +58,9 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.nda
     """Per model and n-gram, the probability of the last character after the others."""
     result = np.full((len(models), len(grams)), 1 / ALPHABET_SIZE)
     for level in range(grams.shape[1]):
-        hashes, examples, spread = np.unique(_row_hashes(grams[:, -1 - level :]), return_index=True, return_inverse=True)
+        hashes, examples, spread = np.unique(
+            _row_hashes(grams[:, -1 - level :]), return_index=True, return_inverse=True
+        )
         contexts = _row_hashes(grams[examples, -1 - level : -1])
         for row, model in zip(result, models, strict=True):
             own, passed_down = model.levels[level]
@@ -79,7 +81,7 @@ def cross_entropies(models: Sequence[CharacterModel], texts: list[str], order: i
 
 
 def gram_blocks(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All n-grams of the texts in blocks: the distinct ones, which of them stands at each place, and places per text."""
+    """All n-grams of the texts, in blocks: the distinct ones, which stands at each place, and places per text."""
     codes, starts_gram, per_text = _normalised(texts, order)
     text_bounds, done = bounds_of(per_text), 0
     for first in range(0, len(codes), GRAMS_PER_BLOCK):

@@ -75,9 +75,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render a log with the columns ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role`` and ``text``.
 
-    In the order of ``seq``, a message's ``start``, ``edit`` and ``regenerate`` events replace its text, a ``delta`` adds
-    to it, and ``delete`` removes it until it is next replaced. Its role is the last one given. Messages follow each
-    other by turn, null last, and then by id.
+    In the order of ``seq``, a message's ``start``, ``edit`` and ``regenerate`` events replace its text, a ``delta``
+    adds to it, and ``delete`` removes it until it is next replaced. Its role is the last one given. Messages follow
+    each other by turn, null last, and then by id.
 
     A result row has ``conv_id``, ``part``, ``piece``, ``n_turns``, ``text`` and ``loss_spans`` (code points, end
     exclusive). Most conversations are one row. Longer ones are cut between turns, into parts of ``turns_per_part`` turn

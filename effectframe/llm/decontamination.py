@@ -42,7 +42,8 @@ class LeakRule:
     An n-gram that over ``max_items`` items share is template wording, and seeds only an item that has nothing rarer.
 
     An alignment gains one word per match and loses half a word per changed, added or missing one. It is a copy if it
-    reaches ``min_similarity`` of the item's words and ``min_words`` (or the whole of a shorter item), or ``sure_words``.
+    reaches ``min_similarity`` of the item's words and ``min_words`` (or the whole of a shorter item), or
+    ``sure_words``.
     """
 
     seed_words: int = 3
@@ -74,16 +75,22 @@ def find_leaks(
     def search() -> DataFrame:
         texts = id_and_text(docs, id_column, text_column)
         distinct = id_and_text(benchmark, "item_id", "text", "item_id").distinct()
-        items = stage(distinct.select(F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("text").alias("wording")))
+        items = stage(
+            distinct.select(F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("text").alias("wording"))
+        )
         grams = stage(_ngrams(items.frame.selectExpr("item AS doc_id", "wording AS text"), rule.seed_words))
         hits = stage(_ngrams(texts, rule.seed_words, _bitmap(grams)).drop("n_words")).frame
         seeds = _seeds(grams.frame, hits, max(100, rule.rare_share * texts.count()), rule)
         passages = stage(_passages(hits, seeds, rule)).frame
 
         worded = lookup(passages, Lookup(("item",), items), spread_by=("doc_id",))
-        wanted = worded.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "wording", "start", "end")).alias("passages"))
+        wanted = worded.groupBy("doc_id").agg(
+            F.collect_list(F.struct("item_id", "wording", "start", "end")).alias("passages")
+        )
         suspects = matching(texts, stage(passages.select("doc_id").distinct()), ["doc_id"]).join(wanted, "doc_id")
-        aligned = suspects.mapInArrow(_align, "doc_id long, item_id long, start long, end long, score long, n_words long")
+        aligned = suspects.mapInArrow(
+            _align, "doc_id long, item_id long, start long, end long, score long, n_words long"
+        )
         net_words, n_words = F.col("score") / MATCH, F.col("n_words")
         enough = F.greatest(rule.min_similarity * n_words, F.least(n_words, F.lit(rule.min_words)))
         copies = aligned.where(net_words >= F.least(enough, F.lit(rule.sure_words)))
@@ -145,7 +152,9 @@ def _ngrams(texts: DataFrame, width: int, bitmap: np.ndarray | None = None) -> D
 
 def _bitmap(grams: Sized) -> np.ndarray:
     n_longs = min(1 << (max(grams.n_rows, 1) * BITS_PER_GRAM).bit_length(), MAX_BITMAP_BITS) // 64
-    bits = grams.frame.selectExpr(f"shiftright(gram, 6) & {n_longs - 1} AS slot", "shiftleft(1L, int(gram & 63)) AS bit")
+    bits = grams.frame.selectExpr(
+        f"shiftright(gram, 6) & {n_longs - 1} AS slot", "shiftleft(1L, int(gram & 63)) AS bit"
+    )
     filled = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(n_longs, np.int64)
     bitmap[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
@@ -192,7 +201,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages, rows = batch["passages"].flatten(), pc.list_parent_indices(batch["passages"])
         words, bounds = _word_hashes(batch["text"])
         item_words, item_bounds = _word_hashes(passages.field("wording"))
-        stretches = zip(rows.to_pylist(), passages.field("start").to_pylist(), passages.field("end").to_pylist(), strict=True)
+        stretches = zip(
+            rows.to_pylist(), passages.field("start").to_pylist(), passages.field("end").to_pylist(), strict=True
+        )
         found = []
         for item, (row, first, beyond) in zip(np.split(item_words, item_bounds[1:-1]), stretches, strict=True):
             score, start, end = align(item, words[bounds[row] : bounds[row + 1]][first:beyond])

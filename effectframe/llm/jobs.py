@@ -62,7 +62,9 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     counts = (F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds)
     digest = F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256")
@@ -104,7 +106,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64(text).alias("text_group"),
     )
     placement = "'rows' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
-    return assign_shards(records, N_SHARDS).selectExpr("doc_id", "size", "text_crc32", *placement, "source", "text_group")
+    return assign_shards(records, N_SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", *placement, "source", "text_group"
+    )
 
 
 def quality_model_from_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:

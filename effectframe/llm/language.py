@@ -80,7 +80,9 @@ def fit_language_identifier(
         own_rows = (table.filter((pc.field("label") == language) & (pc.field(count) > 0)) for language in languages)
         return tuple(_model(rows, count, order) for rows in own_rows)
 
-    unseen = _with_entropies(texts.where(F.col("calibrates") & F.col("label").isin(*languages)), models("n_rest"), order)
+    unseen = _with_entropies(
+        texts.where(F.col("calibrates") & F.col("label").isin(*languages)), models("n_rest"), order
+    )
     return LanguageIdentifier(order, languages, models("n_all"), *_calibrate(unseen, languages, false_rejections))
 
 

@@ -80,7 +80,9 @@ def _notice_grams(index: int, notice: Notice, k: int) -> Iterator[tuple]:
 def _hits(texts: DataFrame, grams: DataFrame, k: int) -> DataFrame:
     """The k-grams that texts share with notices. Each text also keeps a row for its first word, hit or not."""
     words = F.array_remove(F.split(F.translate("text", _FOLD_FROM, _FOLD_TO), " "), "")
-    places = computed_once(texts, words=words).select("doc_id", "words", F.posexplode_outer("words").alias("place", "word"))
+    places = computed_once(texts, words=words).select(
+        "doc_id", "words", F.posexplode_outer("words").alias("place", "word")
+    )
     ours = [F.get("words", F.col("place") + i) for i in range(k)]
     theirs = [F.get("gram", i) for i in range(k)]
     same_words = F.when(F.array(*ours) == F.col("gram"), F.col("notice_place"))

@@ -53,7 +53,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed token pieces: their ``doc_ids`` and ``lengths`` in order, and all their ``ids``."""
+    """One row per sequence of packed pieces: their ``doc_ids`` and ``lengths`` in order, and all their ``ids``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece)).alias("ids")
     sequences = packed.groupBy("sequence_id").agg(ordered)

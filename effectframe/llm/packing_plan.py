@@ -1,9 +1,9 @@
 """How many sequences to fill with each combination of lengths, planned from the length histogram alone.
 
-The configuration linear program (Gilmore and Gomory, 1961) has one variable per pattern, a multiset of lengths that fits
-a sequence, and asks for the fewest patterns that cover the histogram. It is solved by multiplicative weights: a length
-that is covered too little gets dearer, and a pattern worth more than one sequence at those prices is used more. A
-knapsack dynamic program finds new such patterns. The work depends on the capacity, not on the size of the corpus.
+The configuration linear program (Gilmore and Gomory, 1961) has one variable per pattern, a multiset of lengths that
+fits a sequence, and asks for the fewest patterns that cover the histogram. It is solved by multiplicative weights: a
+length that is covered too little gets dearer, and a pattern worth more than one sequence at those prices is used more.
+A knapsack dynamic program finds new such patterns. The work depends on the capacity, not on the size of the corpus.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ does a local parser look at the text, to fix the boundaries and validate what li
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -27,7 +27,9 @@ Span = tuple[str, int, int]
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
-def find_personal_data(docs: DataFrame, parsers: Sequence[Parser] = ALL_PARSERS, text_column: str = "text") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, parsers: Sequence[Parser] = ALL_PARSERS, text_column: str = "text"
+) -> DataFrame:
     """``docs`` with ``spans``: the kind, start and end (code points, end exclusive) of all that each whole text holds.
 
     Spans are ordered by start and then as the parsers are. Those of one kind never overlap; those of different kinds
@@ -45,7 +47,9 @@ def find_personal_data(docs: DataFrame, parsers: Sequence[Parser] = ALL_PARSERS,
     return carried.restore(carried.frame, "spans")
 
 
-def redact_personal_data(docs: DataFrame, parsers: Sequence[Parser] = ALL_PARSERS, text_column: str = "text") -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, parsers: Sequence[Parser] = ALL_PARSERS, text_column: str = "text"
+) -> DataFrame:
     """``docs`` with each span of ``find_personal_data`` replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one placeholder, that of the first. All rows and other columns stay as they are, and so
@@ -54,7 +58,9 @@ def redact_personal_data(docs: DataFrame, parsers: Sequence[Parser] = ALL_PARSER
 
     @F.arrow_udf("string")
     def if_changed(texts: pa.Array) -> pa.Array:
-        return pa.array((_redacted(text, found) if found else None for text, found in scan(texts, parsers)), pa.string())
+        return pa.array(
+            (_redacted(text, found) if found else None for text, found in scan(texts, parsers)), pa.string()
+        )
 
     return docs.withColumn(text_column, F.coalesce(if_changed(text_or_empty(text_column)), named(text_column)))
 
@@ -71,17 +77,23 @@ def scan(texts: pa.Array, parsers: Sequence[Parser]) -> Iterator[tuple[str, list
     anchors.make_automaton()
 
     for original, folded in zip(texts, pc.ascii_lower(texts), strict=True):
-        text, floors, found = original.as_py(), [0] * len(parsers), {}
-        for last, (length, numbers) in anchors.iter(folded.as_py()):
-            place = last + 1 - length
-            for number in numbers:
-                if place >= floors[number] and (stretch := parsers[number].parse(text, place, last + 1, floors[number])):
-                    start, floors[number], valid = stretch
-                    if valid:
-                        bounds = start, floors[number]
-                        found[bounds] = min(number, found.get(bounds, number))
-        ordered = sorted((start, number, end) for (start, end), number in found.items())
-        yield text, [(parsers[number].kind, start, end) for start, number, end in ordered]
+        text = original.as_py()
+        yield text, _expand(text, anchors.iter(folded.as_py()), parsers)
+
+
+def _expand(text: str, anchors: Iterable[tuple[int, tuple[int, list[int]]]], parsers: Sequence[Parser]) -> list[Span]:
+    """Offer each anchor to the parsers that listen for it, unless they have already read past it."""
+    floors, found = [0] * len(parsers), {}
+    for last, (length, numbers) in anchors:
+        place = last + 1 - length
+        for number in numbers:
+            if stretch := place >= floors[number] and parsers[number].parse(text, place, last + 1, floors[number]):
+                start, end, valid = stretch
+                floors[number] = end
+                if valid:
+                    found[start, end] = min(number, found.get((start, end), number))
+    ordered = sorted((start, number, end) for (start, end), number in found.items())
+    return [(parsers[number].kind, start, end) for start, number, end in ordered]
 
 
 def _redacted(text: str, spans: list[Span]) -> str:

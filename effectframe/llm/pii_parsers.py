@@ -157,7 +157,9 @@ FURTHER_PARSERS = (
         ("tel", "telephone", "phone", "mobile", "fax"),
         _after_cue(_LINK, r"\(?[0-9][ ().0-9-]{5,20}[0-9]", lambda value: 7 <= len(_digits(value)) <= 15),
     ),
-    Parser("iban", ("iban",), _after_cue(_LINK, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban)),
+    Parser(
+        "iban", ("iban",), _after_cue(_LINK, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban)
+    ),
     Parser("account", ("account", "acct"), _after_cue(_LINK, r"[0-9](?:-?[0-9]){7,19}\b")),
     Parser(
         "ssn",

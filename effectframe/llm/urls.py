@@ -1,8 +1,8 @@
 """URL filtering: a few host and path rules, and a blocklist of any size behind a blocked Bloom filter.
 
 The filter keeps all bits of a URL in one 512-bit block, one bit in each 64-bit lane (Putze, Sanders and Singler, 2007).
-It is a table of blocks, sized to be broadcast. URLs that it clears skip the shuffle; the possible hits go on to an exact
-join with the list, which removes the false positives.
+It is a table of blocks, sized to be broadcast. URLs that it clears skip the shuffle; the possible hits go on to an
+exact join with the list, which removes the false positives.
 """
 
 from __future__ import annotations

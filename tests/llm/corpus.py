@@ -12,10 +12,34 @@ from tests.llm.plain import prose
 
 LONG_TEXT = " ".join(prose(99, 200_000))
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "ÀÉ İ \u212a\u00a0ß 🎬 e\u0301\x00", "a b c a b c", "a b c a b c", "x" * 70_000, LONG_TEXT]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n\x0b\x0c\r",
+    "one",
+    "ÀÉ İ \u212a\u00a0ß 🎬 e\u0301\x00",
+    "a b c a b c",
+    "a b c a b c",
+    "x" * 70_000,
+    LONG_TEXT,
+]
 
 # Names that operators use for their own working columns.
-CLASHING = ("id", "words", "tokens", "rank", "draw", "block", "length_", "place", "label", "_salt", "_position", "_carried_0", "a.b")
+CLASHING = (
+    "id",
+    "words",
+    "tokens",
+    "rank",
+    "draw",
+    "block",
+    "length_",
+    "place",
+    "label",
+    "_salt",
+    "_position",
+    "_carried_0",
+    "a.b",
+)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

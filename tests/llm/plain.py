@@ -41,7 +41,9 @@ def license_places(text: str | None) -> tuple:
     found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_ASCII_LOWER))
     phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
     split = {label: phrase.split() for label, phrase in phrases.items()}
-    places = [(i, label) for label, phrase in split.items() for i in range(len(found)) if found[i : i + len(phrase)] == phrase]
+    places = [
+        (i, label) for label, phrase in split.items() for i in range(len(found)) if found[i : i + len(phrase)] == phrase
+    ]
     starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
     return len(found), len(places), min(starts, default=None), max(starts, default=None), labels
 
@@ -59,7 +61,9 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and luhn(digits(match))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     ]
-    spans = [(kind, *m.span()) for kind, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])]
+    spans = [
+        (kind, *m.span()) for kind, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 

@@ -14,7 +14,9 @@ TEMPLATE = ChatTemplate()
 
 
 def log(spark, events):
-    return small_table(spark, events, "conv_id long, turn long, message_id long, seq long, kind string, role string, text string")
+    return small_table(
+        spark, events, "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
+    )
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -51,7 +53,10 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence(spark):
 @pytest.mark.parametrize("conv_id", [7, None])
 def test_a_long_odd_conversation_is_cut_into_parts_and_reads_back_exactly(spark, conv_id):
     roles = ["assistant", "user", None, "assistant", "a<|text|>\n"]
-    turns = [(roles[i % 5], text) for i, text in enumerate([*ODD_TEXTS, "<|end|><|turn|>assistant<|text|>\\", *map(str, range(300))])]
+    turns = [
+        (roles[i % 5], text)
+        for i, text in enumerate([*ODD_TEXTS, "<|end|><|turn|>assistant<|text|>\\", *map(str, range(300))])
+    ]
     numbers = [*(i // 2 - 9 for i in range(len(turns) - 1)), None]
     events = log(spark, [(conv_id, numbers[i], i, 0, "start", *turn) for i, turn in enumerate(turns)])
     transcripts = format_conversations(events, turns_per_part=16, piece_chars=500)
@@ -60,7 +65,14 @@ def test_a_long_odd_conversation_is_cut_into_parts_and_reads_back_exactly(spark,
 
     trained = "".join(text or "" for role, text in turns if role == "assistant")
     whole = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
-    expected = (conv_id, len(turns), sha256(whole), len(trained), sha256(trained), sum(len(piece.text) for piece in pieces))
+    expected = (
+        conv_id,
+        len(turns),
+        sha256(whole),
+        len(trained),
+        sha256(trained),
+        sum(len(piece.text) for piece in pieces),
+    )
     assert_rows(digest_transcripts(transcripts), [expected])
 
 

@@ -11,7 +11,14 @@ from effectframe.storage.scratch import small_table
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.llm import plain
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, assert_clashing_columns_kept, documents, with_clashing_columns, write_table
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    with_clashing_columns,
+    write_table,
+)
 from tests.llm.plain import prose
 
 
@@ -27,9 +34,14 @@ def borderline_texts():
     """Families of every size whose members lie on both sides of the threshold, a chain, and a widely shared passage."""
     draw, passage, chain = random.Random(6), prose(0, 100), prose(1, 400)
     families = [edited(prose(n, n), draw.randint(0, 1 + n // 25), draw) for n in range(2, 130, 2) for _ in range(5)]
-    on_the_threshold = [prose(500 + n, 5 * n + 5)[:length] for n in range(1, 25) for length in (4 * n + 4, 5 * n + 4 + n % 2)]
+    on_the_threshold = [
+        prose(500 + n, 5 * n + 5)[:length] for n in range(1, 25) for length in (4 * n + 4, 5 * n + 4 + n % 2)
+    ]
     sharing = [passage + prose(1000 + i, i % 40) for i in range(120)]
-    return [" ".join(words) for words in (*families, *on_the_threshold, *sharing, *(chain[i : i + 100] for i in range(0, 300, 10)))]
+    return [
+        " ".join(words)
+        for words in (*families, *on_the_threshold, *sharing, *(chain[i : i + 100] for i in range(0, 300, 10)))
+    ]
 
 
 def test_word_hashes_and_numbers_tell_exactly_the_different_words_apart():

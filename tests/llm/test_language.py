@@ -13,7 +13,11 @@ from tests.llm.corpus import LONG_TEXT, assert_clashing_columns_kept, documents,
 from tests.llm.plain import prose
 
 # Made-up languages. The first two are close relatives.
-SYLLABLES = {"aa": "ka lo mi ne ru sa ti vo ze du pa ge", "ab": "ka lo mi ne ru sa to vi zu de pe ga", "cy": "ка ло ми не ру са"}
+SYLLABLES = {
+    "aa": "ka lo mi ne ru sa ti vo ze du pa ge",
+    "ab": "ka lo mi ne ru sa to vi zu de pe ga",
+    "cy": "ка ло ми не ру са",
+}
 SCHEMA = "lang string, text string"
 
 
@@ -31,7 +35,9 @@ def kneser_ney(counts, gram):
         return 1 / ALPHABET_SIZE
     lower = kneser_ney(Counter(known[1:] for known in counts), gram[1:])
     once, twice = (list(counts.values()).count(n) for n in (1, 2))
-    discount, siblings = (once + 3) / (once + 2 * twice + 4), [n for known, n in counts.items() if known[:-1] == gram[:-1]]
+    discount, siblings = (once + 3) / (once + 2 * twice + 4), [
+        n for known, n in counts.items() if known[:-1] == gram[:-1]
+    ]
     return (max(counts[gram] - discount, 0) + discount * len(siblings) * lower) / sum(siblings) if siblings else lower
 
 
@@ -44,19 +50,25 @@ def test_probabilities_follow_the_recursive_definition_and_add_up_to_one():
     counts = counted_grams([" ".join(prose(0, 60))], 3)
     model = CharacterModel(as_rows(counts), np.array([*counts.values()]))
     asked = [*counted_grams([" ".join(prose(1, 20)) + " xyz"], 3)]
-    assert probabilities([model], as_rows(asked))[0] == pytest.approx([kneser_ney(counts, gram) for gram in asked], rel=1e-5)
+    assert probabilities([model], as_rows(asked))[0] == pytest.approx(
+        [kneser_ney(counts, gram) for gram in asked], rel=1e-5
+    )
     assert probabilities([model], as_rows(f"ka{chr(code)}" for code in range(ALPHABET_SIZE))).sum() == pytest.approx(1)
 
 
 def test_held_out_texts_are_named_and_foreign_ones_rejected(spark):
     labelled = [(lang, " ".join(prose(seed, 80, parts))) for lang, parts in SYLLABLES.items() for seed in range(300)]
-    identifier = fit_language_identifier(with_clashing_columns(small_table(spark, [*labelled, (None, "x"), ("no", None)], SCHEMA)))
+    identifier = fit_language_identifier(
+        with_clashing_columns(small_table(spark, [*labelled, (None, "x"), ("no", None)], SCHEMA))
+    )
     assert identifier.languages == tuple(SYLLABLES)
 
     known = [(lang, " ".join(prose(seed, 12, parts))) for lang, parts in SYLLABLES.items() for seed in range(900, 930)]
     foreign = " ".join(prose(0, 60, "wy xq uf obb"))
     cases = [*known, ("aa", LONG_TEXT), *(("und", text) for text in (None, "", "12 🎬 \u0301", foreign))]
-    rows = sorted(identify_languages(with_clashing_columns(documents(spark, [text for _, text in cases])), identifier).collect())
+    rows = sorted(
+        identify_languages(with_clashing_columns(documents(spark, [text for _, text in cases])), identifier).collect()
+    )
     assert [row.language for row in rows] == [lang for lang, _ in cases]
     assert [(row.best_language, row.confidence) for row in rows[-4:-1]] == [("und", 0)] * 3
     assert rows[-1].best_language in SYLLABLES and all(0 <= row.confidence <= 1 for row in rows)
@@ -67,19 +79,25 @@ def test_the_model_is_bounded_and_ties_go_to_the_first_language(spark):
     text = " ".join(prose(0, 500))
     identifier = fit_language_identifier(small_table(spark, [("b", text), ("a", text)], SCHEMA), max_ngrams=200)
     assert all(50 < len(model.levels[-1][0].hashes) <= 101 for model in identifier.models)
-    assert_rows(identify_languages(documents(spark, [text]), identifier).select("best_language", "confidence"), [("a", 0.5)])
+    assert_rows(
+        identify_languages(documents(spark, [text]), identifier).select("best_language", "confidence"), [("a", 0.5)]
+    )
     assert identify_languages(documents(spark, []), identifier).isEmpty()
 
 
 def test_with_nothing_to_learn_from_every_text_is_undetermined(spark):
-    identified = identify_languages(documents(spark, ["word", None]), fit_language_identifier(small_table(spark, [], SCHEMA)))
+    identified = identify_languages(
+        documents(spark, ["word", None]), fit_language_identifier(small_table(spark, [], SCHEMA))
+    )
     assert_rows(identified.select("best_language", "confidence", "rejected"), [("und", 0, True)] * 2)
 
 
 def test_held_out_documents_are_predicted_without_their_labels(spark, sample_dir, tmp_path):
     predicted = jobs.predict_languages(spark, sample_dir).toArrow()
     truth = {doc["doc_id"]: doc["lang"] for doc in brute_force.table(sample_dir, "documents")}
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in predicted.to_pylist() if row["held_out"]]) > 0.95
+    assert np.mean(
+        [row["lang_pred"] == truth[row["doc_id"]] for row in predicted.to_pylist() if row["held_out"]]
+    ) > 0.95
 
     falsified = "if(crc32(string(doc_id)) % 3 = 1, 'xx', lang) AS lang"
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").selectExpr("doc_id", "text", falsified)

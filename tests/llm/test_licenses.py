@@ -13,11 +13,14 @@ from tests.llm.corpus import ODD_TEXTS, assert_no_python, documents, with_clashi
 
 
 def test_base_places_equal_a_plain_search(spark, sample_dir, tmp_path):
-    draw, parts = random.Random(2), ["CC", "by", "-nc", "cc by nc", "under the", "MIT license", "Apache License,", "version 2", "é", "_"]
+    draw = random.Random(2)
+    parts = ["CC", "by", "-nc", "cc by nc", "under the", "MIT license", "Apache License,", "version 2", "é", "_"]
     jumbles = [draw.choice([" ", "\n", ""]).join(draw.choices(parts, k=n)) for n in range(150)]
     given = [doc["text"] for doc in brute_force.table(sample_dir, "documents")]
     texts = [*ODD_TEXTS, *jumbles, *given, "cc by nc " * 3000, ODD_TEXTS[-1] + " cc by nc", "under the MİT license"]
-    report = jobs.report_licenses(spark, write_table(tmp_path, "documents", with_clashing_columns(documents(spark, texts))))
+    report = jobs.report_licenses(
+        spark, write_table(tmp_path, "documents", with_clashing_columns(documents(spark, texts)))
+    )
     assert_no_python(physical_plan(report))
     rows = report.collect()
     assert {row.doc_id: row[1:6] for row in rows} == dict(enumerate(map(plain.license_places, texts)))
@@ -30,7 +33,9 @@ def test_votes_on_neighbouring_diagonals_make_one_span(spark):
     edited = [*wording[:6], "added", "words", *wording[6:13], *wording[14:]]
     scattered = [*wording[:10], *["filler"] * 30, *wording[10:]]
     texts = [" ".join(["lead"] * 5 + words) for words in (edited, scattered, wording[:10], wording * 2)]
-    found = dict(scan_licenses(documents(spark, texts), [Notice("own", " ".join(wording))]).select("doc_id", "matches").collect())
+    found = dict(
+        scan_licenses(documents(spark, texts), [Notice("own", " ".join(wording))]).select("doc_id", "matches").collect()
+    )
     assert found == {0: [(5, 26, 0, "own", 19 / 21)], 1: [], 2: [], 3: [(5, 25, 0, "own", 1), (25, 45, 0, "own", 1)]}
 
 

@@ -21,7 +21,9 @@ from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, documents,
 
 
 def plain_ids(texts, name=jobs.TOKENIZER):
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [encoding.ids for encoding in encodings]
 
 
@@ -42,7 +44,11 @@ def test_asking_once_per_word_gives_the_tokenizers_own_ids(monkeypatch):
 
 
 def test_pieces_hold_every_id_and_sequences_are_nearly_full(spark, sample_dir, tmp_path):
-    texts = [*ODD_TEXTS, *(" a" * n for n in (1022, 1023, 1024)), *(doc["text"] for doc in brute_force.table(sample_dir, "documents"))]
+    texts = [
+        *ODD_TEXTS,
+        *(" a" * n for n in (1022, 1023, 1024)),
+        *(doc["text"] for doc in brute_force.table(sample_dir, "documents")),
+    ]
     expected = []
     for doc_id, ids in enumerate(plain_ids(texts)):
         ids = np.array([*ids, 2], "<u4")
@@ -61,7 +67,9 @@ def test_sequences_give_back_the_ids_of_another_kind_of_tokenizer(spark):
     pieces = tokenize_pieces(documents(spark, texts), tokenizer_file("word_bpe_49k.json"), 16, 0)
     ids, seen = plain_ids(texts, "word_bpe_49k.json"), []
     for sequence in assemble_sequences(pack_pieces(pieces, 16)).collect():
-        assert np.frombuffer(sequence.ids, "<u4").tolist() == [i for doc_id in sequence.doc_ids for i in (*ids[doc_id], 0)]
+        assert np.frombuffer(sequence.ids, "<u4").tolist() == [
+            i for doc_id in sequence.doc_ids for i in (*ids[doc_id], 0)
+        ]
         seen += sequence.doc_ids
     assert sorted(seen) == list(range(15))
 
@@ -86,7 +94,9 @@ def test_the_program_finds_what_best_fit_decreasing_misses():
 
 def test_repeated_and_null_keys_bad_lengths_and_empty_tables(spark, no_broadcast):
     schema = "doc_id long, piece int, length long"
-    pieces = pack_pieces(with_clashing_columns(small_table(spark, [(1, 0, 3), (None, None, 7)] * 4, schema)), 10).collect()
+    pieces = pack_pieces(
+        with_clashing_columns(small_table(spark, [(1, 0, 3), (None, None, 7)] * 4, schema)), 10
+    ).collect()
     assert_gapless(pieces, 10)
     assert_clashing_columns_kept(pieces)
     assert Counter(piece.sequence_id for piece in pieces) == dict.fromkeys(range(4), 2)

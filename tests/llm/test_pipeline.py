@@ -15,7 +15,9 @@ ITEM = " ".join(prose(0, 30, "bra cli dro fle"))
 
 
 def write_corpus(spark, folder, texts):
-    docs = documents(spark, texts).selectExpr("*", "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars")
+    docs = documents(spark, texts).selectExpr(
+        "*", "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
+    )
     labels = [(doc_id, 1, None if doc_id % 2 else 0) for doc_id in range(min(len(texts), 40))]
     write_table(folder, "labels", small_table(spark, labels, "doc_id long, quality int, toxic int"))
     write_table(folder, "benchmark", small_table(spark, [(1, ITEM)], "item_id long, text string"))
@@ -33,7 +35,9 @@ def test_each_stage_takes_effect_and_clean_documents_come_out_whole(spark, tmp_p
     def watched(function):
         return lambda session, docs, folder: inputs.append(docs.toArrow()) or function(session, docs, folder)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(function)) for name, function in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, watched(function)) for name, function in corpus_pipeline.STAGES]
+    )
     pieces = brute_force.grouped(sorted(corpus_pipeline.run(spark, data_dir).collect()), "doc_id")
     assert [docs.num_rows - len(clean) for docs in inputs] == [14, 4, 2, 1, 1]
     assert all(docs.schema == inputs[0].schema for docs in inputs)

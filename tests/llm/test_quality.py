@@ -1,7 +1,14 @@
 import random
 
 from effectframe.llm import jobs
-from effectframe.llm.quality import MEASURES, QualityModel, QualityRules, fit_quality_model, judge_quality, keep_good_documents
+from effectframe.llm.quality import (
+    MEASURES,
+    QualityModel,
+    QualityRules,
+    fit_quality_model,
+    judge_quality,
+    keep_good_documents,
+)
 from tests import brute_force
 from tests.comparing import assert_rows, physical_plan
 from tests.llm import plain
@@ -12,8 +19,12 @@ NEUTRAL = QualityModel((0,))
 
 def test_measures_equal_their_definitions_on_odd_texts(spark):
     draw = random.Random(1)
-    jumbles = ["".join(draw.choices(["a", "b", "é", " ", " ", "\n", "\r\n", "\u00a0", "<#"], k=n)) for n in range(0, 600, 5)]
-    on_the_limit = [" ".join(["a"] * 25 + plain.prose(0, n)) for n in (24, 25, 26)] + [" ".join(["a"] * 26 + plain.prose(0, 25))]
+    jumbles = [
+        "".join(draw.choices(["a", "b", "é", " ", " ", "\n", "\r\n", "\u00a0", "<#"], k=n)) for n in range(0, 600, 5)
+    ]
+    on_the_limit = [" ".join(["a"] * 25 + plain.prose(0, n)) for n in (24, 25, 26)] + [
+        " ".join(["a"] * 26 + plain.prose(0, 25))
+    ]
     texts = [*ODD_TEXTS, *jumbles, *on_the_limit, "a " * 50_000]
     judged = judge_quality(with_clashing_columns(documents(spark, texts)), NEUTRAL).drop("text").collect()
     measured = {row.doc_id: tuple(row[name] for name in (*MEASURES, "base_failed")) for row in judged}
@@ -27,7 +38,9 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark):
         return "### ".join(plain.prose(seed, 100))
 
     clean = [" ".join(plain.prose(seed, 100)) for seed in range(300)]
-    model = fit_quality_model(documents(spark, [*clean[:200], *map(junk, range(300, 320)), None]), documents(spark, clean[:60]))
+    model = fit_quality_model(
+        documents(spark, [*clean[:200], *map(junk, range(300, 320)), None]), documents(spark, clean[:60])
+    )
     unseen = documents(spark, [*clean[200:], *map(junk, range(400, 420))]).selectExpr("*", "'mine' AS kept")
     assert_rows(keep_good_documents(unseen, model), [(i, text, "mine") for i, text in enumerate(clean[200:])])
 

@@ -10,7 +10,14 @@ from effectframe.llm.sharding import assign_shards, write_shards
 from effectframe.storage.scratch import small_table
 from tests import brute_force
 from tests.comparing import assert_rows, physical_plan
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, assert_no_python, documents, with_clashing_columns, write_table
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    assert_no_python,
+    documents,
+    with_clashing_columns,
+    write_table,
+)
 
 
 def mixture(spark, n_rows):
@@ -36,7 +43,9 @@ def test_every_shard_mirrors_the_mixture_whatever_the_layout(spark, settings):
 def test_a_group_that_holds_all_rows_is_ranked_by_many_tasks(spark, settings):
     settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(16_000).selectExpr("id", "'all' AS source").withColumn("draw", uniform(0, "id"))
-    ranked = rank_in_groups(rows, "source", "draw", ["id"]).selectExpr("draw", "rank", "spark_partition_id() AS task").collect()
+    ranked = rank_in_groups(rows, "source", "draw", ["id"]).selectExpr(
+        "draw", "rank", "spark_partition_id() AS task"
+    ).collect()
     assert [row.rank for row in sorted(ranked)] == list(range(16_000))
     assert max(Counter(row.task for row in ranked).values()) < 3000
 

@@ -26,7 +26,9 @@ def test_the_longest_rule_wins_and_overrides_the_list(spark):
         f"http://example.org{long_path}": ("example.org", long_path, None, "allow"),
         **dict.fromkeys(["example.com/en/", "", None], ("", "", None, "allow")),
     }
-    blocklist = build_blocklist(pages(spark, ["http://example.org/listed", "http://badexample.com/en/", None, "", "no url"]))
+    blocklist = build_blocklist(
+        pages(spark, ["http://example.org/listed", "http://badexample.com/en/", None, "", "no url"])
+    )
     rows = judge_urls(with_clashing_columns(pages(spark, [*expected] * 2)), blocklist, RULES).collect()
     assert len(rows) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == expected
@@ -38,13 +40,22 @@ def test_other_spellings_of_a_listed_url_are_blocked(spark):
         "HTTPS://WWW.Example.org.:443/a/b/?y=2&x=1#top",
         "http://user:pw@example.org//a/./c/../%62?x=1&utm_source=feed&y=2",
     ]
-    others = ["http://example.org/a/b", "http://example.org/a/B?x=1&y=2", "http://example.org:81/a/b?x=1&y=2", "x://y/%zz"]
-    judged = judge_urls(pages(spark, same + others), build_blocklist(pages(spark, ["http://example.org/a/b?x=1&y=2"] * 2)))
+    others = [
+        "http://example.org/a/b",
+        "http://example.org/a/B?x=1&y=2",
+        "http://example.org:81/a/b?x=1&y=2",
+        "x://y/%zz",
+    ]
+    judged = judge_urls(
+        pages(spark, same + others), build_blocklist(pages(spark, ["http://example.org/a/b?x=1&y=2"] * 2))
+    )
     assert_rows(judged.select("url", "listed"), [(url, url in same) for url in same + others])
 
 
 def test_the_filter_passes_every_listed_url_and_the_join_removes_false_positives(spark, either_join):
-    urls = spark.range(20_000).selectExpr("id AS page_id", "concat('http://example.org/', if(id % 3 = 0, 0, id)) AS url")
+    urls = spark.range(20_000).selectExpr(
+        "id AS page_id", "concat('http://example.org/', if(id % 3 = 0, 0, id)) AS url"
+    )
     blocklist = build_blocklist(urls.where("page_id < 3000"), bits_per_url=6)
     judged = judge_urls(urls, blocklist).collect()
     assert all(row.listed == (row.page_id < 3000 or row.page_id % 3 == 0) for row in judged) and len(judged) == 20_000
