@@ -1,6 +1,6 @@
 """Quality filtering: repetition rules, and a hashed n-gram likelihood ratio against trusted text.
 
-Two multinomials over hashed token unigrams and bigrams are counted, one on trusted text and one on the whole raw corpus
+Two multinomials over hashed n-grams are counted, one on trusted text and one on the whole raw corpus
 (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023). A document's score is the mean log
 ratio of the two over its n-grams. Only DataFrame functions are used, and judging shuffles nothing.
 """
@@ -11,6 +11,8 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,10 @@ from effectframe.llm.columns import Carried, text_or_empty
 WHITESPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
-# Runs of punctuation are tokens of their own, so markup debris is recognised whichever word it clings to.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+# A word gives three n-grams: itself, the bigram that it ends, and its last characters. The ending shows markup debris
+# whichever word it clings to.
+NGRAMS_PER_WORD = 3
+ENDING_CHARS = 2
 
 # Log ratios are whole thousandths of a nat. Their sums are then exact, and a verdict never hangs on rounding.
 UNITS_PER_NAT = 1000
@@ -53,18 +57,18 @@ class QualityModel:
 def fit_quality_model(
     raw: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 14, prior: float = 5.0, text_column: str = "text"
 ) -> QualityModel:
-    """Count the n-grams of every text of both tables. Each task sends on at most ``2 * n_buckets`` counts.
+    """Count the n-grams of every text of both tables. Each task sends on at most ``n_buckets`` counts.
 
     ``prior`` is added to both the seen and the expected trusted count of a bucket, which keeps the ratio of thinly
-    filled buckets near one. Null texts add nothing and repeated rows all count. If either table has no tokens, all
+    filled buckets near one. Null texts add nothing and repeated rows all count. If either table has no words, all
     ratios are one and the model rejects nothing.
     """
 
     def counted(docs: DataFrame) -> list[int]:
-        tokens = docs.select(_tokens(text_or_empty(text_column)).alias("tokens"))
-        placed = tokens.select("tokens", F.posexplode_outer("tokens").alias("place", "token"))
-        buckets = _buckets(F.col("tokens"), F.col("token"), F.col("place"), n_buckets)
-        ngrams = placed.where("token IS NOT NULL").select(F.explode(F.array(*buckets)).alias("bucket"))
+        split = computed_once(docs.select(text_or_empty(text_column).alias("text")), words=_words(F.col("text")))
+        placed = split.select("words", F.posexplode("words").alias("place", "word"))
+        buckets = _buckets(F.col("words"), F.col("word"), F.col("place"), n_buckets)
+        ngrams = placed.select(F.explode(F.array(*buckets)).alias("bucket"))
         counts = dict(ngrams.groupBy("bucket").count().collect())
         return [counts.get(bucket, 0) for bucket in range(n_buckets)]
 
@@ -92,7 +96,7 @@ def judge_quality(
     """
     carried = Carried(docs, text=text_or_empty(text_column))
     text, words = F.col("text"), F.col("words")
-    split = computed_once(carried.frame, words=F.array_remove(F.split(text, f"[{WHITESPACE}]"), ""), tokens=_tokens(text))
+    split = computed_once(carried.frame, words=_words(text))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]"))
     measured = computed_once(
         computed_once(_with_suspect_windows(split), lines=lines),
@@ -101,7 +105,7 @@ def judge_quality(
         n_symbols=F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         n_repeat_words=_n_repeat_words(F.col("suspects")).cast("long"),
-        quality_score=_score(F.col("tokens"), model),
+        quality_score=_score(words, model),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     judged = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive).withColumn(
@@ -118,25 +122,27 @@ def keep_good_documents(
     return carried.restore(judge_quality(carried.frame, model, rules).where("kept"))
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{WHITESPACE}]"), "")
 
 
-def _buckets(tokens: Column, token: Column, place: Column, n_buckets: int) -> tuple[Column, Column]:
-    """The buckets of a token and of the bigram that it ends. The first token follows an empty one."""
-    previous = F.coalesce(F.get(tokens, place - 1), F.lit(""))
-    return F.pmod(F.hash(token), F.lit(n_buckets)), F.pmod(F.hash(previous, token), F.lit(n_buckets))
+def _buckets(words: Column, word: Column, place: Column, n_buckets: int) -> list[Column]:
+    """The buckets of a word's n-grams. The leading numbers keep n-grams of different kinds apart."""
+    ending = F.substring(word, -ENDING_CHARS, ENDING_CHARS)
+    hashes = F.hash(word), F.hash(F.lit(1), F.get(words, place - 1), word), F.hash(F.lit(2), ending)
+    return [F.pmod(value, F.lit(n_buckets)) for value in hashes]
 
 
-def _score(tokens: Column, model: QualityModel) -> Column:
+def _score(words: Column, model: QualityModel) -> Column:
     log_ratios = F.from_json(F.lit(json.dumps(model.log_ratios)), "array<long>")
 
-    def log_ratio(token: Column, place: Column) -> Column:
-        unigram, bigram = _buckets(tokens, token, place, len(model.log_ratios))
-        return F.get(log_ratios, unigram) + F.get(log_ratios, bigram)
+    def log_ratio(word: Column, place: Column) -> Column:
+        return reduce(
+            add, (F.get(log_ratios, bucket) for bucket in _buckets(words, word, place, len(model.log_ratios)))
+        )
 
-    total = F.aggregate(F.transform(tokens, log_ratio), F.lit(0).cast("long"), lambda so_far, term: so_far + term)
-    return total / (2.0 * UNITS_PER_NAT * F.greatest(F.size(tokens), F.lit(1)))
+    total = F.aggregate(F.transform(words, log_ratio), F.lit(0).cast("long"), lambda so_far, term: so_far + term)
+    return total / (float(NGRAMS_PER_WORD * UNITS_PER_NAT) * F.greatest(F.size(words), F.lit(1)))
 
 
 def _with_suspect_windows(rows: DataFrame) -> DataFrame:
@@ -151,7 +157,9 @@ def _with_suspect_windows(rows: DataFrame) -> DataFrame:
 
     def window(packed: Column) -> Column:
         place = packed.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *(F.get(words, place + i) for i in range(3))).alias("text"), place.alias("place"))
+        return F.struct(
+            F.concat_ws(" ", *(F.get(words, place + i) for i in range(3))).alias("text"), place.alias("place")
+        )
 
     # The last two windows are shorter than three words, so their texts equal no other window's.
     keyed = computed_once(rows, keys=F.sort_array(F.transform(words, key)))
