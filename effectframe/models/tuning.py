@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.metrics import ERROR_DECIMALS
-from effectframe.functions.sql_text import double, quoted, text
+from effectframe.functions.sql_text import double, quoted
 from effectframe.models.additive import Effect, EffectsModel, FittedEffect, attach, key_columns, with_penalties
 from effectframe.models.evaluation import covered_rows, score_models
 from effectframe.models.training import Design, fit, fit_many, sums_per_effect
@@ -56,7 +56,8 @@ def _curves(terms: DataFrame, groups: Sequence[str], grid: Column) -> DataFrame:
     """The error of each group of error terms at each penalty of the array ``grid``."""
     squared_error = "sum(sum_ee - 2 * sum_es / (n + penalty) + sum_ss / pow(n + penalty, 2))"
     rmse = F.expr(f"sqrt(try_divide(greatest({squared_error}, 0), sum(n_scored))) AS rmse")
-    errors = terms.withColumn("penalty", F.explode(grid)).groupBy(*groups, "penalty").agg(rmse)
+    # A curve's terms are few, so one task takes them all, and marking the best needs no further shuffle.
+    errors = terms.repartition(groups[0]).withColumn("penalty", F.explode(grid)).groupBy(*groups, "penalty").agg(rmse)
     return mark_best(errors, groups, ["penalty"])
 
 
@@ -68,44 +69,53 @@ def sweep_hold_outs(
     Fit rows and held-out rows of a key value meet in the same aggregation, so no row is joined to anything.
     """
     # Centred values keep the sums of squares accurate however far the target lies from zero.
-    value, reps = f"(double({quoted(target)}) - {double(hold_outs.centre)})", range(1, hold_outs.n_draws + 1)
-    sums = {"n_all": "count(*)", "total": f"sum({value})"}
-    for rep in reps:
-        is_held = f"getbit(held_in, {rep - 1}) = 1"
-        sums[f"n_held{rep}"] = f"count_if({is_held})"
-        sums[f"held_total{rep}"] = f"sum(if({is_held}, {value}, 0))"
-        sums[f"held_squares{rep}"] = f"sum(if({is_held}, {value} * {value}, 0))"
-
-    # Added up over the key values of any one effect, these are the sums of all rows.
-    overall = {name: f"sum(if(effect = {text(effects[0].name)}, {name}, 0))" for name in sums}
-    per_key = stage(sums_per_effect(hold_outs.rows, effects, sums), overall)
-    totals = {name: total or 0 for name, total in per_key.totals.items()}
-
-    # The error of the plain mean does not depend on the key, and gives every curve a row even if nothing is held out.
-    draws, baselines = [], []
-    for rep in reps:
-        n_held, held_total, held_squares = (totals[f"{name}{rep}"] for name in ("n_held", "held_total", "held_squares"))
-        mu = (totals["total"] - held_total) / max(totals["n_all"] - n_held, 1)
-        error_of_mean = held_squares - 2 * mu * held_total + n_held * mu**2
-        draws.append(f"struct({rep}, {double(mu)}, n_held{rep} AS n_held, held_total{rep} AS held_total)")
-        baselines += [(effect.name, rep, 1, n_held, error_of_mean, 0.0, 0.0) for effect in effects]
-    each_draw = f"inline(array({', '.join(draws)})) AS (rep, mu, n_held, held_total)"
+    rows = hold_outs.rows.withColumn("_value", F.expr(f"double({quoted(target)}) - {double(hold_outs.centre)}"))
+    sums, draws = {"n_all": "count(*)", "total": "sum(_value)"}, []
+    for rep in range(1, hold_outs.n_draws + 1):
+        for name, term in {"m": "1L", "h": "_value", "hh": "_value * _value"}.items():
+            sums[f"{name}{rep}"] = f"sum(getbit(held_in, {rep - 1}) * {term})"
+        draws.append(
+            f"struct({rep} AS rep, n_all - m{rep} AS n, total - h{rep} AS t, m{rep} AS m, h{rep} AS h, hh{rep} AS hh)"
+        )
+
+    # Per key value, t is the total of its n fit rows, and h and hh are the total and squares of its m held-out rows.
+    products = {
+        "n_fit": "n",
+        "t": "t",
+        "m": "m",
+        "h": "h",
+        "hh": "hh",
+        "ht": "h * t",
+        "mt": "m * t",
+        "mtt": "m * t * t",
+    }
+    by_count = (
+        sums_per_effect(rows, effects, sums)
+        .selectExpr("effect", f"inline(array({', '.join(draws)}))")
+        .groupBy("effect", "rep", "n")
+        .agg(*(F.expr(f"sum({product}) AS {name}") for name, product in products.items()))
+    )
+
+    # The mean of the fit rows comes out of the same small table, and is only now taken off the sums.
+    one_curve = "OVER (PARTITION BY effect, rep)"
     terms = (
-        per_key.frame.selectExpr("effect", "n_all", "total", each_draw)
-        .where("n_held > 0")
+        by_count.withColumn("mu", F.expr(f"try_divide(sum(t) {one_curve}, sum(n_fit) {one_curve})"))
+        .where("m > 0")
         .selectExpr(
             "effect",
             "rep",
-            "n_held",
-            "n_all - n_held AS n",
-            "total - held_total - (n_all - n_held) * mu AS s",
-            "held_total - n_held * mu AS sum_e",
+            "n",
+            "m AS n_scored",
+            "hh - 2 * mu * h + mu * mu * m AS sum_ee",
+            "ht - mu * (n * h + mt) + mu * mu * n * m AS sum_es",
+            "mtt - 2 * mu * n * mt + pow(mu * n, 2) * m AS sum_ss",
         )
-        .groupBy("effect", "rep", "n")
-        .agg(F.lit(0), F.lit(0.0), F.expr("sum(sum_e * s)"), F.expr("sum(n_held * s * s)"))
     )
-    of_mean = small_table(terms.sparkSession, baselines, f"effect string, rep int, {_TERMS_SCHEMA}")
-    return _curves(of_mean.union(terms), ["effect", "rep"], F.expr(_grid_sql(grid)))
+
+    # Every curve gets its rows even if nothing is held out.
+    nothing = [(effect.name, rep + 1, 1, 0, 0.0, 0.0, 0.0) for effect in effects for rep in range(hold_outs.n_draws)]
+    blank = small_table(rows.sparkSession, nothing, f"effect string, rep int, {_TERMS_SCHEMA}")
+    return _curves(blank.union(terms), ["effect", "rep"], F.expr(_grid_sql(grid)))
 
 
 def winners(curves: DataFrame) -> DataFrame:
