@@ -4,7 +4,7 @@ from pathlib import Path
 
 def test_the_python_example_runs_and_recovers_planted_effects(spark, tmp_path):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
-    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    example = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)[0]
     keys = spark.range(3000).selectExpr("id AS sale_id", "id % 30 AS product_id", "id % 7 AS shop_id")
     names = {"spark": spark, "folder": tmp_path, "sales": keys.selectExpr("*", "product_id + 2 * shop_id AS price")}
     exec(example, names)
