@@ -30,20 +30,21 @@ def pack_pieces(
     """``pieces`` with ``sequence_id``, from 0, and ``offset``, the piece's place in that sequence, gapless from 0.
 
     Pieces of equal length are dealt to their slots in the order of a seeded hash of their key, so the result does not
-    depend on how the input is laid out. Rows with a null or repeated key each get a slot of their own. A length that is
-    null or not from 1 to ``capacity`` is refused. An empty table gives an empty one. Columns named like the added ones
-    are replaced.
+    depend on how the input is laid out. Rows with a null or repeated key each get a slot of their own. A piece whose
+    length is null or not positive takes no room and gets a null place; one longer than ``capacity`` is refused. An
+    empty table gives an empty one. Columns named like the added ones are replaced.
     """
     key = F.struct(*map(named, key_columns))
-    carried = Carried(pieces, key=key, length=F.coalesce(named(length_column).cast("long"), F.lit(0)))
+    carried = Carried(pieces, key=key, length=named(length_column).cast("long"))
     rows = stage(carried.frame.withColumn("draw", uniform(seed, "key"))).frame
-    lengths = F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))
-    plan = plan_packing(dict(rows.groupBy(lengths).count().collect()), capacity)
+    histogram = rows.where("length > 0").groupBy(F.least("length", F.lit(capacity + 1))).count()
+    plan = plan_packing(dict(histogram.collect()), capacity)
 
     # The plan, and so this table, is bounded by the capacity and the planner's fixed number of steps.
     slots = F.broadcast(small_table(pieces.sparkSession, _slot_runs(plan), _SLOTS_SCHEMA))
     in_run = F.expr("length = slot_length AND rank >= first_rank AND rank < first_rank + n_slots")
-    placed = rank_in_groups(rows, "length", "draw", ["key"]).join(slots, in_run).withColumns(
+    ranked = rank_in_groups(rows, "length", "draw", ["key"])
+    placed = ranked.join(slots, in_run, "left").withColumns(
         {
             "sequence_id": F.expr("first_sequence + (rank - first_rank) div each"),
             "offset": F.expr("first_offset + (rank - first_rank) % each * length"),

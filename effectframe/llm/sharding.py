@@ -53,12 +53,14 @@ def write_shards(
 ) -> DataFrame:
     """Publish ``docs`` as one folder per shard, whose files hold its rows in slot order, and return what was stored.
 
-    Only ids and sources are ranked. The other columns are joined back by id, so a null or repeated id is refused.
+    If the ids are unique and not null, only they and the sources are ranked, and the other columns are joined back.
+    Otherwise the whole rows are ranked, which places them alike but moves more data.
     """
     carried = Carried(docs, id=named(id_column), source=named(source_column))
     keys = carried.frame.select("id", "source")
-    if not keys.groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty():
-        raise ValueError(f"{id_column} must be unique and never null.")
-    places = assign_shards(keys, n_shards, seed, "id", "source").drop("source")
-    placed = carried.restore(carried.frame.join(places, "id"), "shard", "slot")
+    if keys.groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty():
+        places = assign_shards(keys, n_shards, seed, "id", "source").drop("source")
+        placed = carried.restore(carried.frame.join(places, "id"), "shard", "slot")
+    else:
+        placed = assign_shards(docs, n_shards, seed, id_column, source_column)
     return publish(placed.orderBy("shard", "slot"), path, ["shard"])

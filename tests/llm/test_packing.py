@@ -101,6 +101,6 @@ def test_repeated_and_null_keys_bad_lengths_and_empty_tables(spark, no_broadcast
     assert_clashing_columns_kept(pieces)
     assert Counter(piece.sequence_id for piece in pieces) == dict.fromkeys(range(4), 2)
     assert_rows(pack_pieces(jobs.document_pieces(documents(spark, [])), 10), [])
-    for length in (None, 11):
-        with pytest.raises(ValueError, match="from 1 to 10"):
-            pack_pieces(small_table(spark, [(1, 0, length)], schema), 10)
+    assert_rows(pack_pieces(small_table(spark, [(1, 0, None)], schema), 10), [(1, 0, None, None, None)])
+    with pytest.raises(ValueError, match="from 1 to 10"):
+        pack_pieces(small_table(spark, [(1, 0, 11)], schema), 10)

@@ -2,7 +2,6 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from effectframe.llm import jobs
 from effectframe.llm.numbering import rank_in_groups, uniform
@@ -59,12 +58,11 @@ def test_the_manifest_of_odd_texts(spark, tmp_path):
     assert_rows(manifest.select("doc_id", "size", "text_crc32", "law", "slot", "grown_shard"), expected)
 
 
-def test_null_and_repeated_ids_each_get_a_slot_but_cannot_be_written(spark, tmp_path):
+def test_null_and_repeated_ids_each_get_a_slot(spark, tmp_path):
     rows = small_table(spark, [(None, "a"), (None, "a"), (1, None), (1, None)], "doc_id long, source string")
     assert_rows(assign_shards(rows, 2).select("shard", "slot"), [(0, 0), (0, 1), (1, 0), (1, 1)])
     assert assign_shards(rows.limit(0), 2).isEmpty()
-    with pytest.raises(ValueError, match="unique"):
-        write_shards(rows, str(tmp_path), 2)
+    assert_rows(write_shards(rows, str(tmp_path), 2).select(*rows.columns), rows.collect())
 
 
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
