@@ -7,7 +7,8 @@ steps find every partner, so each set takes the steps with the shortest index li
 1. Screen. A set with more than ``reach`` subsets that nothing else has is done at no cost. Equal sets become one.
 2. Index the subsets and one-deletion neighbourhoods of the rest, and allocate their steps by cost.
 3. Verify. Each set with a candidate is compared with the most central set in its lists, which connects a group of near
-   copies in linear time. The other candidates are compared block against block, unless already connected.
+   copies in linear time. The other candidates are compared block against block, unless already connected;
+   where many blocks meet, a linear first pass connects what it can.
 
 No list is capped, and no list is expanded into pairs of documents.
 """
@@ -102,21 +103,22 @@ class _SelfJoin:
 
     def roots(self) -> Sized:
         """``node`` and ``root`` of each linked representative. Connected ones share their root."""
-        first = connected_roots(self._links_to_anchors())
-        rooted = lookup(self._anchored, Lookup(_DOC, first.project("node AS doc_id", "root")), unique_by=_DOC)
-        connected = F.col("root").isNotNull()
-        cluster = F.when(connected, _cluster("connected", "root")).otherwise(_cluster("around", "anchor"))
-        clusters = stage(rooted.select("doc_id", "weight", cluster.alias("cluster"), connected.alias("connected")))
-        pairs = self._cluster_pairs(clusters)
-        if not pairs.n_rows:
-            return first
-        later = stage(self._verify(clusters.frame, pairs.frame).select("a", "b"))
-        return connected_roots(later.frame.union(first.frame)) if later.n_rows else first
+        roots = connected_roots(self._links_to_anchors())
+        for every_tile in (False, True):
+            clusters = self._clusters(roots)
+            tiling = _Tiling(clusters.frame, self._cluster_pairs(clusters))
+            if tiling.pairs.n_rows:
+                links = stage(self._verify(tiling.seats(every_tile)).select("a", "b"))
+                roots = connected_roots(links.frame.union(roots.frame)) if links.n_rows else roots
+            if not tiling.is_crowded:
+                break
+        return roots
 
     def every_link(self) -> DataFrame:
         columns = {"cluster": _cluster("around", "anchor"), "connected": F.lit(False)}
         clusters = stage(self._anchored.withColumns(columns).drop("anchor"))
-        return self._verify(clusters.frame, self._cluster_pairs(clusters).frame, every_link=True).distinct()
+        seats = _Tiling(clusters.frame, self._cluster_pairs(clusters)).seats()
+        return self._verify(seats, every_link=True).distinct()
 
     def _map(self, texts: DataFrame, function: Callable, schema: str) -> DataFrame:
         return texts.mapInArrow(partial(function, similarity=self._similarity), schema)
@@ -161,7 +163,7 @@ class _SelfJoin:
         return index.frame
 
     def _choose_anchors(self) -> DataFrame:
-        """Per set: its ``weight``, and its ``anchor``, the set that is the most widely shared one in most of its lists."""
+        """Per set: its ``weight``, and as ``anchor`` the set that is the most central one in most of its lists."""
         voters = self._index.where("votes IS NOT NULL")
         standing = F.sum("votes").over(Window.partitionBy("doc_id", "band")) + uniform(0, "doc_id")
         ranked = voters.withColumn("standing", standing)
@@ -177,10 +179,20 @@ class _SelfJoin:
         followers = self._anchored.where("doc_id != anchor")
         anchors = followers.select("anchor").distinct()
         around, alone = _cluster("around", "anchor"), _cluster("alone", "anchor")
-        members = followers.select(around.alias("cluster"), "doc_id", "weight").union(anchors.select(alone, "anchor", F.lit(1)))
-        return self._verify(members, anchors.select(around.alias("left"), alone.alias("right")))
+        members = followers.select(around.alias("cluster"), "doc_id", "weight")
+        members = members.union(anchors.select(alone, "anchor", F.lit(1)))
+        return self._verify(_Tiling(members, anchors.select(around.alias("left"), alone.alias("right"))).seats())
+
+    def _clusters(self, roots: Sized) -> Sized:
+        """A set that is ``connected`` to its anchor goes with its component, and any other with the anchor's rest."""
+        own = Lookup(_DOC, roots.project("node AS doc_id", "root"))
+        anchors = Lookup(("anchor",), roots.project("node AS anchor", "root AS anchor_root"))
+        connected = (F.col("root") == F.col("anchor_root")).eqNullSafe(True)
+        cluster = F.when(connected, _cluster("connected", "root")).otherwise(_cluster("around", "anchor"))
+        rooted = lookup(self._anchored, own, anchors, spread_by=_DOC)
+        return stage(rooted.select("doc_id", "weight", cluster.alias("cluster"), connected.alias("connected")))
 
-    def _cluster_pairs(self, clusters: Sized) -> Sized:
+    def _cluster_pairs(self, clusters: Sized) -> DataFrame:
         """The pairs of clusters that may hold a link which is still needed.
 
         Lists are first reduced to their distinct clusters. Partners find each other from both sides, so a pair that
@@ -192,30 +204,46 @@ class _SelfJoin:
         finds = looking.join(inside, "list").where("cluster != found OR NOT connected")
         pairs = finds.groupBy(F.least("cluster", "found").alias("left"), F.greatest("cluster", "found").alias("right"))
         mutual = F.expr("bool_or(cluster <= found) AND bool_or(cluster >= found) AS mutual")
-        return stage(pairs.agg(mutual).where("mutual").drop("mutual"))
-
-    def _verify(self, members: DataFrame, pairs: DataFrame, every_link: bool = False) -> DataFrame:
-        """Compare the ``left`` and ``right`` cluster of each pair, one block of each to a tile."""
-        blocks = stage(members.groupBy("cluster").agg(F.ceil(F.sum("weight") / BLOCK_BYTES).alias("n_blocks")))
-        sides = [Lookup((side,), blocks.project(f"cluster AS `{side}`", f"n_blocks AS n_{side}")) for side in ("left", "right")]
-        tiles = (
-            lookup(pairs, *sides, spread_by=("left", "right"))
-            .withColumn("i", F.expr("explode(sequence(0, n_left - 1))"))
-            .repartition("left", "right", "i")
-            .withColumn("j", F.expr("explode(sequence(if(`left` = `right`, i, 0), n_right - 1))"))
-        )
-        seats = tiles.selectExpr(
+        return pairs.agg(mutual).where("mutual").drop("mutual")
+
+    def _verify(self, seats: DataFrame, every_link: bool = False) -> DataFrame:
+        similarity = self._similarity
+        tiles = lookup(seats, Lookup(_DOC, self._texts), spread_by=("tile",)).groupBy("tile")
+        return tiles.applyInArrow(lambda tile: verified_links(tile, similarity, every_link), shingles.LINKS_SCHEMA)
+
+
+class _Tiling:
+    """The comparisons between the ``left`` and ``right`` cluster of some pairs, one block of each to a tile."""
+
+    def __init__(self, members: DataFrame, pairs: DataFrame):
+        self._members = members
+        self._blocks = stage(members.groupBy("cluster").agg(F.ceil(F.sum("weight") / BLOCK_BYTES).alias("n_blocks")))
+        left = Lookup(("left",), self._blocks.project("cluster AS `left`", "n_blocks AS n_left"))
+        right = Lookup(("right",), self._blocks.project("cluster AS `right`", "n_blocks AS n_right"))
+        sized = lookup(pairs, left, right, spread_by=("left", "right"))
+        self.pairs = stage(sized, {"is_crowded": "bool_or(least(n_left, n_right) > 1)"})
+        self.is_crowded = self.pairs.totals["is_crowded"]
+
+    def seats(self, every_tile: bool = True) -> DataFrame:
+        """Which set sits on which side of which tile.
+
+        Without ``every_tile``, each block of the larger cluster meets just one of the other. Unless the tiling
+        ``is_crowded``, there are no more tiles than that.
+        """
+        if every_tile:
+            rows = self.pairs.frame.withColumn("i", F.expr("explode(sequence(0, n_left - 1))"))
+            columns = F.expr("explode(sequence(if(`left` = `right`, i, 0), n_right - 1))")
+            tiles = rows.repartition("left", "right", "i").withColumn("j", columns)
+        else:
+            turns = self.pairs.frame.withColumn("k", F.expr("explode(sequence(1, greatest(n_left, n_right)))"))
+            tiles = turns.selectExpr("*", "k % n_left AS i", "k % n_right AS j")
+        sides = tiles.selectExpr(
             "xxhash64(`left`, i, `right`, j) AS tile",
             "stack(2, `left`, i, true, `right`, j, false) AS (cluster, block, on_left)",
         )
-        placed = lookup(members, Lookup(("cluster",), blocks), spread_by=_DOC)
-        seated = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")).join(seats, ["cluster", "block"])
-        texts = stage(seated.select("tile", "on_left", "doc_id")).frame
-        texts = lookup(texts, Lookup(_DOC, self._texts), spread_by=("tile",))
-        similarity = self._similarity
-        return texts.groupBy("tile").applyInArrow(
-            lambda tile: verified_links(tile, similarity, every_link), shingles.LINKS_SCHEMA
-        )
+        placed = lookup(self._members, Lookup(("cluster",), self._blocks), spread_by=_DOC)
+        seated = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")).join(sides, ["cluster", "block"])
+        return stage(seated.select("tile", "on_left", "doc_id")).frame
 
 
 def _cluster(kind: str, column: str) -> Column:
