@@ -39,11 +39,10 @@ def assign_shards(
     spaced = stage(ranked.withColumns({"fraction": fraction, "corpus": F.lit(0)}).drop("draw", "rank", "group_size"))
     shuffled.release()
 
-    n_rows = max(spaced.n_rows, 1)
     cut = (
         rank_in_groups(spaced.frame, "corpus", "fraction", ["source", "id"])
-        .withColumn("shard", F.expr(f"int(rank * {n_shards} div {n_rows}L)"))
-        .withColumn("slot", F.expr(f"rank - (shard * {n_rows}L + {n_shards - 1}) div {n_shards}"))
+        .withColumn("shard", F.expr(f"int(rank * {n_shards} div group_size)"))
+        .withColumn("slot", F.expr(f"rank - (shard * group_size + {n_shards - 1}) div {n_shards}"))
     )
     return carried.restore(cut, "shard", "slot")
 
