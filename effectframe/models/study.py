@@ -100,6 +100,7 @@ def study_table(
     settings: StudySettings = StudySettings(),
     methods: Sequence[str] | None = None,
     source: str | None = None,
+    identify: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Study:
     """Run the whole study. The ids of the rows with a finite target must be distinct and not null.
 
@@ -108,6 +109,7 @@ def study_table(
 
     :param source: a name for the content of ``rows``. Called again with the same one and the same settings, the study
         keeps its finished stages and does the rest. Otherwise every stage is done anew.
+    :param identify: adds the id column to the rows with a finite target, if they do not have one.
     """
     spark, methods = rows.sparkSession, methods or method_names(effects)
     rule = settings.rule(target, id_column, effects)
@@ -121,7 +123,8 @@ def study_table(
         return table.read()
 
     once("set_aside", lambda: rows.where(~is_finite(target).eqNullSafe(True)))
-    split = ThreeWaySplit(with_row_id(once("splits", lambda: split_three_ways(rows, rule), ["split"]), id_column))
+    stored = once("splits", lambda: split_three_ways(identify(rows.where(is_finite(target))), rule), ["split"])
+    split = ThreeWaySplit(with_row_id(stored, id_column))
     curves = once("curves", lambda: error_curves(split, rule, effects, settings))
     tuned = tuned_effects(once("penalties", lambda: winners(curves)), effects)
     comparison = once("comparison", lambda: compare_models(split, target, tuned, methods))

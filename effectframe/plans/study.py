@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from effectframe.functions.sql_text import quoted
 from effectframe.models.additive import Effect, EffectsModel
 from effectframe.models.store import ModelStore
 from effectframe.models.study import (
+    Study,
     StudySettings,
     compare_models,
     error_curves,
@@ -75,6 +76,10 @@ def _load_once(
     return joined.read(), delivery
 
 
+def _study_delivery(joined: DataFrame, delivery: str, output_dir: str, settings: StudySettings) -> Study:
+    return study_table(joined, "rating", "rating_id", EFFECTS, output_dir, settings, METHODS, delivery, identify_rows)
+
+
 def run_study(
     spark: SparkSession,
     archive_dir: str,
@@ -88,8 +93,7 @@ def run_study(
     keeps the finished stages unless the settings or the size of the delivery have changed.
     """
     joined, delivery = _load_once(spark, load_archives, [archive_dir], output_dir, numbered=numbered)
-    rows = identify_rows(joined)
-    return study_table(rows, "rating", "rating_id", EFFECTS, output_dir, settings, METHODS, delivery).report
+    return _study_delivery(joined, delivery, output_dir, settings).report
 
 
 def repeat_study(
@@ -109,10 +113,9 @@ def repeat_study(
     :param at_once: how many studies run side by side. Each holds one copy of the ratings in scratch space meanwhile.
     """
     joined, delivery = _load_once(spark, load_text_files, [ratings_dir, catalog_dir], output_dir)
-    run = partial(study_table, identify_rows(joined), "rating", "rating_id", EFFECTS, methods=METHODS, source=delivery)
 
     def report_of(seed: int) -> DataFrame:
-        study = run(f"{output_dir}/seed-{seed}", replace(settings, seed=seed))
+        study = _study_delivery(joined, delivery, f"{output_dir}/seed-{seed}", replace(settings, seed=seed))
         is_tuned = F.col("step") >= len(METHODS) - 1
         penalties = (F.when(is_tuned, effect.penalty).alias(f"{effect.name}_penalty") for effect in study.effects)
         return study.report.select(F.lit(seed).alias("seed"), "*", *penalties)
@@ -136,11 +139,14 @@ def study_by_keys(
 
     A row's id is ``record:k``, where k numbers the rows of a record that have a finite target, by target and then keys.
     """
-    rows, taken = rows.select(*map(quoted, dict.fromkeys([record_column, target, *keys]))), is_finite(target)
-    numbered = number_within(rows.where(taken), [record_column], [target, *keys], "_k")
-    identified = numbered.withColumn("_id", F.concat_ws(":", quoted(record_column), "_k")).drop("_k")
-    every_row = identified.unionByName(rows.where(~taken.eqNullSafe(True)), allowMissingColumns=True)
-    return study_table(every_row, target, "_id", [Effect(key, key) for key in keys], output_dir, settings).report
+
+    def identify(taken: DataFrame) -> DataFrame:
+        numbered = number_within(taken, [record_column], [target, *keys], "_k")
+        return numbered.withColumn("_id", F.concat_ws(":", quoted(record_column), "_k")).drop("_k")
+
+    needed = rows.select(*map(quoted, dict.fromkeys([record_column, target, *keys])))
+    effects = [Effect(key, key) for key in keys]
+    return study_table(needed, target, "_id", effects, output_dir, settings, identify=identify).report
 
 
 def run_study_any_table(
