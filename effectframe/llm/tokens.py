@@ -22,9 +22,9 @@ ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-# A task looks words up a slice at a time, and forgets what it knows when that outgrows the limit.
+# A worker looks words up a slice at a time, and forgets what it knows when that outgrows the limit.
 LOOKUP_BYTES = 4 << 20
-MAX_KNOWN_BYTES = 32 << 20
+MAX_KNOWN_BYTES = 48 << 20
 ENCODE_BYTES = 2 << 10
 
 # True for the bytes that cannot begin a white-space character in UTF-8.
@@ -58,9 +58,13 @@ def tokenize_pieces(
         raise ValueError(f"A sequence holds at least one id, not {capacity}.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder_type = _WordEncoder if _is_plain_byte_level(json.loads(definition)) else _Encoder
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_type(definition)
+        # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = encoder_type(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in sliced(batches, LOOKUP_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
@@ -153,11 +157,13 @@ class _WordEncoder(_Encoder):
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > MAX_KNOWN_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Searching the few asked words for the many known ones builds the smaller hash table.
+        asked_as, places = pc.index_in(self._words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         if len(new := words.filter(places < 0)):
             places[places < 0] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, new])
-            self._ids = pa.concat_arrays([self._ids, self._encode_together(new)])
+            all_ids = pa.concat_arrays([self._ids, self._encode_together(new)])
+            self._words, self._ids = pa.concat_arrays([self._words, new]), all_ids
         return self._ids.take(places)
 
     def _encode_together(self, words: pa.Array) -> pa.Array:
