@@ -45,9 +45,8 @@ class Inbox:
             if new.n_rows or not has_log:
                 batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
                 batches = new.frame.repartition(max(math.ceil(new.totals["bytes"] / batch_bytes), 1), "archive_id")
-                batches.write.option(
-                    "maxRecordsPerFile", self.pace.files_per_batch or 0
-                ).parquet(self.log_dir, "append")
+                writer = batches.write.option("maxRecordsPerFile", self.pace.files_per_batch or 0)
+                writer.parquet(self.log_dir, "append")
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(_ARRIVAL_SCHEMA)
