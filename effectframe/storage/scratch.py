@@ -24,7 +24,12 @@ from effectframe.functions.sql_text import quoted
 from effectframe.session import shared_folder
 from effectframe.storage.files import OwnFolder
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark otherwise keeps a finished step's shuffle files until it next collects its garbage, and buffers up to 64 MB of
+# wide rows per task, outside the heap and again in Python.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # Bytes that a row and each of its fields take in a join's hash table, not counting variable-length content.
 ROW_BYTES = 32
@@ -126,17 +131,16 @@ def stage(frame: DataFrame, totals: Mapping[str, str] | None = None) -> Sized:
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Sized:
-    """Stage what a job of many steps returns, and leave none of the steps' tables or shuffle files behind.
-
-    Spark otherwise keeps the shuffle files of a finished step until it next collects its garbage.
-    """
-    folder, cleanup = _new_folder(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    """Stage what a job of many steps returns. It runs under ``FRUGAL_SETTINGS`` and leaves nothing else behind."""
+    folder, before = _new_folder(spark), {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
     try:
+        for name, value in FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope():
             return replace(write_measured(compute(), f"{folder.path}/rows"), folder=folder)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
