@@ -34,6 +34,10 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
     for batch in batches:
         for rows in row_slices(batch["text"], size):
             yield batch[rows]
+    if not isinstance(batches, list):
+        # A stream ends with its task. The Python worker lives on, and its allocators would hold on to the task's peak.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:

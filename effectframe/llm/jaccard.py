@@ -103,7 +103,8 @@ class _SelfJoin:
 
     def roots(self) -> Sized:
         """``node`` and ``root`` of each linked representative. Connected ones share their root."""
-        roots = connected_roots(self._links_to_anchors())
+        # Staging the links keeps two Python steps out of one task, which would double the workers on each executor.
+        roots = connected_roots(stage(self._links_to_anchors()).frame)
         for every_tile in (False, True):
             clusters = self._clusters(roots)
             tiling = _Tiling(clusters.frame, self._cluster_pairs(clusters))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from effectframe.llm.columns import Carried, named
 from effectframe.llm.numbering import rank_in_groups, uniform
 from effectframe.llm.packing_plan import Pattern, plan_packing
-from effectframe.storage.scratch import small_table, stage
+from effectframe.storage.scratch import small_table, stage_result
 
 _SLOTS_SCHEMA = "slot_length long, first_rank long, n_slots long, first_sequence long, each long, first_offset long"
 
@@ -36,7 +36,7 @@ def pack_pieces(
     """
     key = F.struct(*map(named, key_columns))
     carried = Carried(pieces, key=key, length=named(length_column).cast("long"))
-    rows = stage(carried.frame.withColumn("draw", uniform(seed, "key"))).frame
+    rows = stage_result(pieces.sparkSession, lambda: carried.frame.withColumn("draw", uniform(seed, "key"))).frame
     histogram = rows.where("length > 0").groupBy(F.least("length", F.lit(capacity + 1))).count()
     plan = plan_packing(dict(histogram.collect()), capacity)
 

@@ -80,7 +80,7 @@ class ConfigurationProgram:
             covered = np.bincount(lengths, np.repeat(use, sizes), len(demand))
             shortfall = np.where(wanted, demand / np.maximum(covered, 1e-9), 1).clip(0.1, 10)
             earlier, prices = prices, (prices * shortfall ** (1 / RATE)).clip(0.01 * share, 2)
-            # Judging the patterns one price step ahead keeps prices and use from circling round the optimum.
+            # Judging the patterns one price step ahead keeps prices and use from circling the optimum.
             worth = np.add.reduceat((2 * prices - earlier)[lengths], firsts)
             use = np.minimum(use * np.exp((RATE * (worth - 1)).clip(-1, 1)), 2 * most)
         self.use = {patterns[i]: use[i] for i in np.flatnonzero(use > 1e-4 * most)}
