@@ -15,27 +15,22 @@ No list is capped, and no list is expanded into pairs of documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.llm import shingles
+from effectframe.llm import segment_index as index
 from effectframe.llm.columns import Carried, id_and_text, named
 from effectframe.llm.numbering import uniform
-from effectframe.llm.shingles import Similarity, verified_links
+from effectframe.llm.parcels import PARCELS_SCHEMA, RECORDS_AT_ONCE
+from effectframe.llm.shingles import LINKS_SCHEMA, SETS_SCHEMA, Similarity, describe_sets, verified_links
 from effectframe.operators.components import connected_roots
-from effectframe.operators.joins import Lookup, lookup, matching, not_matching, shuffle_partitions
+from effectframe.operators.joins import Lookup, lookup, matching, not_matching
 from effectframe.storage.scratch import Sized, stage, stage_result
 
-# Texts are compared in blocks of about this size. A short text counts as more, which bounds the rows of a block too.
+# Texts are handled in blocks of about this size. A short text counts as more, which bounds the rows of a block too.
 BLOCK_BYTES = 2 << 20
 MIN_TEXT_BYTES = 2 << 10
 
-# This many leading segments vote on which set to try first. They decide only the order of work, never the result.
-VOTING_SEGMENTS = 32
-
 _DOC = ("doc_id",)
 
 
@@ -59,7 +54,8 @@ def near_duplicate_groups(
         labelled = lookup(roots.frame, Lookup(("root",), smallest), spread_by=("node",))
         labels = Lookup(("representative_id",), stage(labelled.selectExpr("node AS representative_id", "component_id")))
         component = F.coalesce("component_id", "representative_id").alias("component_id")
-        return lookup(join.membership(), labels, spread_by=_DOC).select("doc_id", "n_shingles", component, "representative_id")
+        members = lookup(join.membership(), labels, spread_by=_DOC)
+        return members.select("doc_id", "n_shingles", component, "representative_id")
 
     return stage_result(docs.sparkSession, group).frame
 
@@ -90,15 +86,15 @@ class _SelfJoin:
 
     def __init__(self, texts: DataFrame, similarity: Similarity):
         self._similarity = similarity
-        self._sets = stage(self._map(texts, shingles.describe_sets, shingles.SETS_SCHEMA)).frame
+        described = texts.mapInArrow(lambda batches: describe_sets(batches, similarity), SETS_SCHEMA)
+        self._sets = stage(described, {"n_subsets": "coalesce(sum(n_segments), 0)"})
         self._classes = self._screen(texts)
-        suspects = matching(texts, self._classes.project("representative_id AS doc_id"), _DOC)
-        self._texts = stage(suspects.repartition(shuffle_partitions(texts.sparkSession), "doc_id"))
+        self._texts = stage(matching(texts, self._classes.project("representative_id AS doc_id"), _DOC))
         self._index = self._allocate()
         self._anchored = self._choose_anchors()
 
     def membership(self) -> DataFrame:
-        sets = lookup(self._sets, Lookup(("digest",), self._classes), spread_by=_DOC)
+        sets = lookup(self._sets.frame, Lookup(("digest",), self._classes), spread_by=_DOC)
         return sets.select("doc_id", "n_shingles", F.coalesce("representative_id", "doc_id").alias("representative_id"))
 
     def roots(self) -> Sized:
@@ -121,53 +117,42 @@ class _SelfJoin:
         seats = _Tiling(clusters.frame, self._cluster_pairs(clusters)).seats()
         return self._verify(seats, every_link=True).distinct()
 
-    def _map(self, texts: DataFrame, function: Callable, schema: str) -> DataFrame:
-        return texts.mapInArrow(partial(function, similarity=self._similarity), schema)
-
     def _screen(self, texts: DataFrame) -> Sized:
         """The digest and smallest id of each distinct set that may have a partner."""
-        holders = self._map(texts, shingles.segment_subsets, shingles.SUBSETS_SCHEMA).groupBy("signature")
-        subsets = holders.agg(F.count("*").alias("n"), F.max("doc_id").alias("doc_id"), F.max("band").alias("band"))
-        credits = subsets.where("n = 1").selectExpr("doc_id", "band", "-1L AS steps")
-        placements = self._sets.select("doc_id", F.inline(F.arrays_zip("bands", "reaches")))
-        needs = placements.selectExpr("doc_id", "bands AS band", "reaches + 1 AS steps")
-        unmet = needs.union(credits).groupBy("doc_id", "band").agg(F.sum("steps").alias("steps")).where("steps > 0")
-        suspects = self._sets.join(unmet, "doc_id", "left_semi")
-        return stage(suspects.groupBy("digest").agg(F.min("doc_id").alias("representative_id")))
+        similarity, n_addresses = self._similarity, self._sets.totals["n_subsets"] // RECORDS_AT_ONCE + 1
+        lone = (
+            texts.mapInArrow(lambda batches: index.segment_subsets(batches, similarity, n_addresses), PARCELS_SCHEMA)
+            .groupBy("address")
+            .applyInArrow(lambda parcels: index.lone_subsets(parcels, n_addresses), PARCELS_SCHEMA)
+            .groupBy("address")
+            .applyInArrow(index.lone_totals, index.LONE_SCHEMA)
+        )
+        placements = self._sets.frame.select("*", F.inline(F.arrays_zip("bands", "reaches")).alias("band", "reach"))
+        suspects = placements.join(lone, ["doc_id", "band"], "left").where("coalesce(n_lone, 0) <= reach")
+        n_entries = F.expr("max(n_segments + size(bands) * n_shingles) AS n_entries")
+        classes = suspects.groupBy("digest").agg(F.min("doc_id").alias("representative_id"), n_entries)
+        return stage(classes, {"n_entries": "coalesce(sum(n_entries), 0)"})
 
     def _allocate(self) -> DataFrame:
-        """One row for each list that a set is in and others can find it by.
-
-        Whole subsets meet whole ones in step 1. In step 2 they meet deletions, and deletions meet whole subsets. The
-        set is in the list ``signature + side`` and, where ``probed``, looks in the list ``signature - side``.
-        """
-        entries = self._map(self._texts.frame, shingles.index_entries, shingles.ENTRIES_SCHEMA)
-        counts = entries.groupBy("signature").agg(F.count_if("whole").alias("n_whole"), F.count("*").alias("n"))
-        lists = stage(counts.where("n_whole > 0 AND n > 1"))
-        shared = lookup(entries, Lookup(("signature",), lists), spread_by=_DOC).where("n IS NOT NULL")
-        meetings = F.expr(
-            """inline(array(
-                struct(1 AS step, 0 AS side, if(whole, n_whole - 1, 0L) AS hits),
-                struct(2 AS step, if(whole, 1, -1) AS side, if(whole, n - n_whole, n_whole) AS hits)))"""
+        """Each block of texts reports its index entries, learns the lengths of their lists, and chooses its probes."""
+        similarity, n_addresses = self._similarity, self._classes.totals["n_entries"] // RECORDS_AT_ONCE + 1
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(n_addresses))
+        blocks = self._texts.frame.withColumn("block", block).groupBy("block")
+        lengths = (
+            blocks.applyInArrow(lambda texts: index.list_entries(texts, similarity, n_addresses), PARCELS_SCHEMA)
+            .groupBy("address")
+            .applyInArrow(index.list_lengths, PARCELS_SCHEMA)
+            .groupBy("address")
+        )
+        allocated = blocks.cogroup(lengths).applyInArrow(
+            lambda texts, parcels: index.allocate(texts, parcels, similarity), index.INDEX_SCHEMA
         )
-        steps = shared.repartition("doc_id", "band").select("*", meetings).where("hits > 0 OR whole AND step = 2")
-
-        # Step 2 needs step 1 and so costs that as well. Even if it has no hits of its own, it must be left out first.
-        placement = Window.partitionBy("doc_id", "band")
-        cost = F.sum("hits").over(Window.partitionBy("doc_id", "band", "segment").orderBy("step"))
-        dearness = F.dense_rank().over(placement.orderBy(F.desc("cost"), F.desc("step"), F.desc("segment")))
-        votes = F.when(F.expr(f"step = 1 AND filled AND segment < {VOTING_SEGMENTS}"), F.col("hits"))
-        signature = F.shiftright("signature", 1).alias("signature")
-        allocated = steps.withColumn("cost", cost).withColumn("probed", dearness > F.col("spare"))
-        index = stage(allocated.where("hits > 0").select("doc_id", "band", signature, "side", "probed", votes.alias("votes")))
-        lists.release()
-        return index.frame
+        return stage(allocated).frame
 
     def _choose_anchors(self) -> DataFrame:
         """Per set: its ``weight``, and as ``anchor`` the set that is the most central one in most of its lists."""
-        voters = self._index.where("votes IS NOT NULL")
-        standing = F.sum("votes").over(Window.partitionBy("doc_id", "band")) + uniform(0, "doc_id")
-        ranked = voters.withColumn("standing", standing)
+        voters = self._index.where("standing > 0")
+        ranked = voters.withColumn("standing", F.col("standing") + uniform(0, "doc_id"))
         centres = stage(ranked.groupBy("signature").agg(F.max_by("doc_id", "standing").alias("anchor")))
         tally = lookup(voters, Lookup(("signature",), centres), spread_by=_DOC).groupBy("doc_id", "anchor").count()
         winners = tally.groupBy("doc_id").agg(F.max_by("anchor", F.col("count") + uniform(0, "anchor")).alias("anchor"))
@@ -197,7 +182,8 @@ class _SelfJoin:
         """The pairs of clusters that may hold a link which is still needed.
 
         Lists are first reduced to their distinct clusters. Partners find each other from both sides, so a pair that
-        only one side has probed for is dropped.
+        only one side has probed for is dropped. The allocation steers probes away from long lists; where one is probed
+        all the same, adaptive execution splits its side of the join.
         """
         listed = lookup(self._index, Lookup(_DOC, clusters), spread_by=("signature",))
         inside = listed.selectExpr("signature + side AS list", "cluster AS found").distinct()
@@ -210,7 +196,7 @@ class _SelfJoin:
     def _verify(self, seats: DataFrame, every_link: bool = False) -> DataFrame:
         similarity = self._similarity
         tiles = lookup(seats, Lookup(_DOC, self._texts), spread_by=("tile",)).groupBy("tile")
-        return tiles.applyInArrow(lambda tile: verified_links(tile, similarity, every_link), shingles.LINKS_SCHEMA)
+        return tiles.applyInArrow(lambda tile: verified_links(tile, similarity, every_link), LINKS_SCHEMA)
 
 
 class _Tiling:

@@ -28,6 +28,7 @@ SEGMENT_SURPLUS = 1.2
 EXTRA_SEGMENTS = 4
 
 MATRIX_CELLS = 4 << 20
+
 _WHITESPACE = b" \t\n\v\f\r"
 
 
@@ -47,7 +48,7 @@ class Similarity:
             raise ValueError(f"A shingle needs a word and the percentage is from 1 to 100, unlike in {self}.")
 
 
-class _Sets:
+class Sets:
     """The hashed shingle sets of a batch, and one placement for each band of each set.
 
     A placement's ``reach`` is the most shingles in which its set can differ from a partner of that band.
@@ -75,10 +76,10 @@ class _Sets:
         self.n_segments = np.ceil(SEGMENT_SURPLUS * rest * top / percent).astype(np.int64) + EXTRA_SEGMENTS
 
 
-class _Segments:
+class Segments:
     """All segments of all placements. A subset's signature is its hashes' sum, so deleting one is a subtraction."""
 
-    def __init__(self, sets: _Sets):
+    def __init__(self, sets: Sets):
         owner, place = runs(sets.sizes[sets.row])
         self.members = sets.hashes[sets.bounds[sets.row][owner] + place]
         within = ((self.members >> 33).view(np.int64) * sets.n_segments[owner]) >> 31
@@ -86,61 +87,29 @@ class _Segments:
         self.placement, self.number = runs(sets.n_segments)
         self.sizes = np.bincount(self.segment_of_member, minlength=len(self.number))
         sums = np.diff(np.append(np.uint64(0), np.cumsum(self.members))[bounds_of(self.sizes)])
-        self.signatures = sums + mix((self.number * len(BAND_TOPS) + sets.band[self.placement]).view(np.uint64) + GOLDEN)
+        names = self.number * len(BAND_TOPS) + sets.band[self.placement]
+        self.signatures = sums + mix(names.view(np.uint64) + GOLDEN)
+
+    def deletions(self) -> np.ndarray:
+        """For each member, the signature of its segment's subset without it."""
+        return self.signatures[self.segment_of_member] - self.members
 
 
-SETS_SCHEMA = "doc_id long, n_shingles long, digest binary, bands array<long>, reaches array<long>"
-SUBSETS_SCHEMA = "signature long, doc_id long, band long"
-ENTRIES_SCHEMA = "signature long, doc_id long, band long, segment long, spare long, whole boolean, filled boolean"
+SETS_SCHEMA = "doc_id long, n_shingles long, digest binary, n_segments long, bands array<long>, reaches array<long>"
 LINKS_SCHEMA = "a long, b long, n_common long, n_union long"
 
 
 def describe_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Per text: its set's size and 128-bit digest, and its bands with the reach in each."""
+    """Per text: its set's size and 128-bit digest, its number of segments, and its bands with the reach in each."""
     for batch in sliced(batches):
-        sets = _Sets(batch, similarity)
-        digests = [xxhash.xxh3_128_digest(sets.hashes[first:beyond].tobytes()) for first, beyond in pairwise(sets.bounds)]
+        sets = Sets(batch, similarity)
+        digests = [
+            xxhash.xxh3_128_digest(sets.hashes[first:beyond].tobytes()) for first, beyond in pairwise(sets.bounds)
+        ]
         lists = [pa.ListArray.from_arrays(bounds_of(sets.n_bands), values) for values in (sets.band, sets.reach)]
-        yield pa.record_batch([sets.doc_ids, sets.sizes, digests, *lists], ["doc_id", "n_shingles", "digest", "bands", "reaches"])
-
-
-def segment_subsets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The signature of each non-empty segment subset."""
-    for batch in sliced(batches):
-        sets = _Sets(batch, similarity)
-        segments = _Segments(sets)
-        signatures, placement = segments.signatures[segments.sizes > 0], segments.placement[segments.sizes > 0]
-        columns = [signatures.view(np.int64), sets.doc_ids[sets.row][placement], sets.band[placement]]
-        yield pa.record_batch(columns, ["signature", "doc_id", "band"])
-
-
-def index_entries(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The signature of each ``whole`` segment subset and of each subset that deleting one shingle leaves of it.
-
-    ``filled`` says that the segment has a shingle. A segment can be probed in two steps, and one more step than its
-    reach is all that a set needs, so ``spare`` of its steps may be left out.
-    """
-    for batch in sliced(batches):
-        sets = _Sets(batch, similarity)
-        segments = _Segments(sets)
-        deletions = segments.signatures[segments.segment_of_member] - segments.members
-        spare = 2 * sets.n_segments - sets.reach - 1
-        for whole, signatures, segment in (
-            (True, segments.signatures, slice(None)),
-            (False, deletions, segments.segment_of_member),
-        ):
-            placement = segments.placement[segment]
-            yield pa.record_batch(
-                {
-                    "signature": signatures.view(np.int64),
-                    "doc_id": sets.doc_ids[sets.row][placement],
-                    "band": sets.band[placement],
-                    "segment": segments.number[segment],
-                    "spare": spare[placement],
-                    "whole": np.full(len(placement), whole),
-                    "filled": segments.sizes[segment] > 0,
-                }
-            )
+        n_segments = np.diff(bounds_of(sets.n_segments)[bounds_of(sets.n_bands)])
+        names = ["doc_id", "n_shingles", "digest", "n_segments", "bands", "reaches"]
+        yield pa.record_batch([sets.doc_ids, sets.sizes, digests, n_segments, *lists], names)
 
 
 def verified_links(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:

@@ -54,6 +54,7 @@ def test_word_hashes_and_numbers_tell_exactly_the_different_words_apart():
 
 def test_groups_equal_those_of_comparing_all_pairs(spark, sample_dir, tmp_path, either_join, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_BYTES", 16 * jaccard.MIN_TEXT_BYTES)
+    monkeypatch.setattr(jaccard, "RECORDS_AT_ONCE", 20_000)
     given = [doc["text"] for doc in brute_force.table(sample_dir, "documents")]
     texts = [*borderline_texts(), *given, *ODD_TEXTS, "", "ONE", "à", "À", LONG_TEXT[:-50_000]]
     random.Random(7).shuffle(texts)
