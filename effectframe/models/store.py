@@ -112,7 +112,7 @@ class RefreshableModel:
         with scratch_scope():
             cells, effects = self.cells.read(), list(self.effects)
             if effects and not effects[0].via and (published := self.versions.newest()):
-                later = cells.where(F.col("_load") > self.versions.manifest(published)["last_batch"])
+                later = cells.where(F.col("_load") > self.versions.last_batch())
                 effects[0] = _first_effect_with(later, self.versions.load(published), effects[0])
             self.versions.save(fit(cells, "_mean", effects, count_column="_n"), label)
 

@@ -73,14 +73,18 @@ class VersionedFolder:
         """The writes that make up the present content. The folders of all others may be deleted."""
         if (newest := self.newest()) is None:
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
-        return [*map(self._named, self.manifest(newest)["builds_on"]), newest]
+        return [*map(self._named, self._record(newest)["builds_on"]), newest]
 
     def has(self, label: str) -> bool:
         history, batch = self._history(), _BATCH_LABEL.fullmatch(label)
         return int(batch[1]) <= history["last_batch"] if batch else label in history["labels"]
 
+    def last_batch(self) -> int:
+        return self._history()["last_batch"]
+
     def manifest(self, commit: Commit) -> dict[str, Any]:
-        return Location(self.spark, f"{commit.path}/_manifest.json").read_json()
+        """What the write itself returned."""
+        return self._record(commit)["content"]
 
     def commit(
         self, write: Callable[[Commit], dict[str, Any]], label: str = "", builds_on: Sequence[Commit] | None = None
@@ -106,7 +110,7 @@ class VersionedFolder:
 
         name = f"{history['version']:010d}.{'part' if builds_on else 'full'}.{label}.{uuid.uuid4().hex[:12]}"
         commit = self._named(name)
-        manifest = {**write(commit), **history}
+        manifest = {"content": write(commit), **history}
         Location(self.spark, f"{commit.path}/_manifest.json").write_json(manifest)
         Location(self.spark, f"{self.path}/_commits/{commit.version}/{name}").touch()
         self._newest_seen = commit
@@ -114,8 +118,11 @@ class VersionedFolder:
 
     def _history(self) -> dict[str, Any]:
         blank, newest = {"version": 0, "labels": [], "last_batch": -1}, self.newest()
-        manifest = self.manifest(newest) if newest else blank
-        return {key: manifest[key] for key in blank}
+        record = self._record(newest) if newest else blank
+        return {key: record[key] for key in blank}
+
+    def _record(self, commit: Commit) -> dict[str, Any]:
+        return Location(self.spark, f"{commit.path}/_manifest.json").read_json()
 
     def _marked(self, version: int) -> Commit | None:
         return next(map(self._named, Location(self.spark, f"{self.path}/_commits/{version}").names()), None)
