@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cached_property
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -29,10 +30,9 @@ ship_with_tasks(__name__)
 START, DELTA, EDIT, REGENERATE, DELETE = "start", "delta", "edit", "regenerate", "delete"
 
 _LAST_PART = 2**63 - 1
-_TRANSCRIPTS = (
-    "conv_id long, part long, piece int, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
-)
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_PLACE = "conv_id long, part long, piece int"
+_RENDERED = "text string, loss_spans array<struct<start: long, end: long>>"
+_DIGEST = "struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string, formatted_chars: long>"
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,13 @@ class ChatTemplate:
     def _controls(self) -> tuple[str, ...]:
         return self.opening, self.divider, self.closing, *self.reserved
 
-    def escape(self, text: str) -> str:
+    @cached_property
+    def _needs_backslash(self) -> re.Pattern:
         firsts = "|".join(f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self._controls())
-        return re.sub(rf"\\|{firsts}", r"\g<0>\\", text)
+        return re.compile(rf"\\|{firsts}")
+
+    def escape(self, text: str) -> str:
+        return self._needs_backslash.sub(r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
         return re.sub(r"(?s)\\(.)", r"\1", text)
@@ -80,8 +84,9 @@ def format_conversations(
     each other by turn, null last, and then by id.
 
     A result row has ``conv_id``, ``part``, ``piece``, ``n_turns``, ``text`` and ``loss_spans`` (code points, end
-    exclusive). Most conversations are one row. Longer ones are cut between turns, into parts of ``turns_per_part`` turn
-    numbers and pieces of about ``piece_chars``; their texts in that order are the whole transcript.
+    exclusive). Most conversations are one row, which is marked as ``whole``. Longer ones are cut between turns, into
+    parts of ``turns_per_part`` turn numbers and pieces of about ``piece_chars``; their texts in that order are the
+    transcript.
 
     A null role or text is empty, a null id or sequence number is a value like any other (ordered last), and an event of
     unknown kind is ignored. An event that is delivered again counts once; different events with one number are applied
@@ -91,45 +96,52 @@ def format_conversations(
     known = events.where(F.col("kind").isin(START, DELTA, EDIT, REGENERATE, DELETE))
     log = known.select(*numbers, "kind", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
     part = F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_PART)).alias("part")
-    log = log.select("conv_id", part, *log.columns[1:])
-    ordered = log.repartition("conv_id", "part").sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
-    schema = to_arrow_schema(T.StructType.fromDDL(_TRANSCRIPTS))
+    log = log.select("conv_id", part, F.lit(True).alias("is_event"), *log.columns[1:])
 
-    def transcripts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, part_events in groupby(_rows(batches), itemgetter(0, 1)):
-            folded = (_fold(own) for _, own in groupby(part_events, itemgetter(2, 3)))
-            for piece, rendered in enumerate(_render(filter(None, folded), template, piece_chars)):
-                yield *key, piece, *rendered
+    # Part 0 cannot see the other parts, so one row ahead of its events tells it that there are some.
+    continued = log.where("part != 0").select("conv_id").distinct()
+    notices = continued.selectExpr("conv_id", "0L AS part", "false AS is_event", "'' AS text")
+    parts = log.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "part")
 
-    return ordered.mapInArrow(lambda batches: _batches(transcripts(batches), schema), _TRANSCRIPTS)
+    def transcripts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, part), part_rows in groupby(rows, itemgetter(0, 1)):
+            first = next(part_rows)
+            is_only_part = part == 0 and _is_event(first)
+            messages = groupby(filter(_is_event, chain([first], part_rows)), itemgetter(3, 4))
+            folded = filter(None, (_fold(own) for _, own in messages))
+            for piece, (n_turns, text, spans) in enumerate(_render(folded, template, piece_chars)):
+                whole = is_only_part and piece == 0 and len(text) < piece_chars
+                yield conv_id, part, piece, whole, n_turns, text, spans
+
+    ordered = parts.sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
+    return _map_rows(ordered, transcripts, f"{_PLACE}, whole boolean, n_turns long, {_RENDERED}")
 
 
 def digest_transcripts(transcripts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read rendered transcripts back, and give per conversation what is needed to audit them against their source.
 
     ``turns_sha256`` covers role, line feed, text, line feed for each turn. ``loss_chars`` and ``loss_sha256`` cover the
-    unescaped text under the loss mask. SHA-256 is sequential, so one task reads a conversation's rows, one at a time.
+    unescaped text under the loss mask. A ``whole`` transcript is digested where it lies, so only the texts of cut ones
+    are shuffled. SHA-256 is sequential, so one task reads the rows of such a conversation, one at a time.
     """
-    columns = transcripts.select("conv_id", "part", "piece", "text", "loss_spans")
-    ordered = columns.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    schema = to_arrow_schema(T.StructType.fromDDL(_DIGESTS))
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, pieces in groupby(_rows(batches), itemgetter(0)):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for *_, transcript, spans in pieces:
-                formatted_chars += len(transcript)
-                for role, text in template.parse(transcript):
-                    turns.update(f"{role}\n{text}\n".encode())
-                    n_turns += 1
-                for span in spans:
-                    trained = template.unescape(transcript[span["start"] : span["end"]])
-                    loss.update(trained.encode())
-                    loss_chars += len(trained)
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-    return ordered.mapInArrow(lambda batches: _batches(digests(batches), schema), _DIGESTS)
+
+    def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, part, piece, whole, text, spans in rows:
+            content = (_digest([(text, spans)], template), "", []) if whole else (None, text, spans)
+            yield conv_id, part, piece, *content
+
+    def digest_cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, digest), pieces in groupby(rows, itemgetter(0, 3)):
+            yield conv_id, digest or _digest(map(itemgetter(4, 5), pieces), template)
+
+    columns = transcripts.select("conv_id", "part", "piece", "whole", "text", "loss_spans")
+    reduced = _map_rows(columns, digest_whole, f"{_PLACE}, digest {_DIGEST}, {_RENDERED}")
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    return _map_rows(ordered, digest_cut, f"conv_id long, digest {_DIGEST}").select("conv_id", "digest.*")
+
+
+def _is_event(row: tuple) -> bool:
+    return row[2]
 
 
 def _fold(events: Iterable[tuple]) -> tuple[str, str] | None:
@@ -161,6 +173,33 @@ def _render(messages: Iterable[tuple[str, str]], template: ChatTemplate, piece_c
         yield len(turns), "".join(turns), spans
 
 
+def _digest(pieces: Iterable[tuple[str, list[dict]]], template: ChatTemplate) -> dict[str, int | str]:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for transcript, spans in pieces:
+        formatted_chars += len(transcript)
+        for role, text in template.parse(transcript):
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in spans:
+            trained = template.unescape(transcript[span["start"] : span["end"]])
+            loss.update(trained.encode())
+            loss_chars += len(trained)
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }
+
+
+def _map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through ``function`` as tuples, in Arrow batches of bounded size both ways."""
+    arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
+    return rows.mapInArrow(lambda batches: _batches(function(_rows(batches)), arrow_schema), schema)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in sliced(batches):
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)

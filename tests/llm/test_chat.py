@@ -76,6 +76,26 @@ def test_a_long_odd_conversation_is_cut_into_parts_and_reads_back_exactly(spark,
     assert_rows(digest_transcripts(transcripts), [expected])
 
 
+def test_only_uncut_conversations_are_whole_and_all_are_digested_once(spark):
+    conversations = {
+        1: {0: "short", 1: "too"},
+        2: {0: "goes", 4: "on"},
+        3: {9: "starts late"},
+        4: {0: "x" * 200, 1: "second piece"},
+        5: {-4: "early", 0: "start"},
+        None: {0: "ends in", None: "a null turn"},
+    }
+    events = [
+        (conv_id, turn, 0, 0, "start", "assistant", text)
+        for conv_id, turns in conversations.items()
+        for turn, text in turns.items()
+    ]
+    transcripts = format_conversations(log(spark, events), turns_per_part=4, piece_chars=200)
+    assert_rows(transcripts.where("whole").select("conv_id"), [(1,)])
+    expected = [(conv_id, len(turns), sha256("".join(turns.values()))) for conv_id, turns in conversations.items()]
+    assert_rows(digest_transcripts(transcripts).select("conv_id", "n_turns", "loss_sha256"), expected)
+
+
 def test_an_empty_log_and_an_unsafe_template(spark):
     assert digest_transcripts(format_conversations(log(spark, []))).isEmpty()
     with pytest.raises(ValueError, match="two characters"):
