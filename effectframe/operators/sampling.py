@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import double, quoted, text
 from effectframe.operators.quantiles import exact_quantiles
-from effectframe.storage.scratch import small_table
 
 # The standard draw: a tenth of each quartile band, from seed 1.
 DEFAULT_FRACTION = 0.1
@@ -128,12 +127,24 @@ def _lead_of(digest: str) -> int:
     return int(digest[:_LEAD_DIGITS] or "0", 16)
 
 
-def _window(rank: int, n: int, deviations: float) -> tuple[str, str, int, int]:
+def _window_sql(rank: int, n: int, deviations: float) -> str:
     """The lowest and highest hash between which the ``rank``-th smallest of ``n`` is expected, and their leads."""
     centre = rank / (n + 1)
     margin = deviations * (math.sqrt(centre * (1 - centre) / n) + 1 / n)
-    ends = [f"{min(max(int((centre + each) * _HASH_VALUES), 0), _HASH_VALUES - 1):032x}" for each in (-margin, margin)]
-    return *ends, *map(_lead_of, ends)
+    fields = [f"{rank}L AS rank"]
+    for name, share in (("lowest", centre - margin), ("highest", centre + margin)):
+        digest = f"{min(max(int(share * _HASH_VALUES), 0), _HASH_VALUES - 1):032x}"
+        fields += [f"{text(digest)} AS {name}", f"{_lead_of(digest)} AS {name}_lead"]
+    return f"struct({', '.join(fields)})"
+
+
+def _windows_sql(strata: Strata, ranks: set[tuple[int, int]], deviations: float) -> str:
+    """The windows around all wanted ranks of a row's stratum."""
+    windows: list[list[str]] = [[] for _ in strata.sizes]
+    for stratum, rank in sorted(ranks):
+        windows[stratum].append(_window_sql(rank, strata.sizes[stratum], deviations))
+    by_stratum = (f"array({', '.join(own)})" for own in windows)
+    return f"array({', '.join(by_stratum)})[stratum]"
 
 
 def _hashes_at_ranks(
@@ -147,14 +158,9 @@ def _hashes_at_ranks(
     found: dict[tuple[str, int, int], str] = {}
     deviations = WINDOW_DEVIATIONS
     while ranks:
-        windows = small_table(
-            rows.sparkSession,
-            [(stratum, rank, *_window(rank, strata.sizes[stratum], deviations)) for stratum, rank in sorted(ranks)],
-            "stratum int, rank long, lowest string, highest string, lowest_lead int, highest_lead int",
-        )
         # All rows before a window collapse into one count under a null hash, which sorts first.
         counted = (
-            entries.join(F.broadcast(windows), "stratum")
+            entries.selectExpr("*", f"inline({_windows_sql(strata, ranks, deviations)})")
             .where("lead <= highest_lead")
             .withColumn("digest", F.expr("if(lead < lowest_lead, '', md5(concat(prefix, string(id))))"))
             .where("digest <= highest")
