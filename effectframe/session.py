@@ -21,6 +21,8 @@ COMMON_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A study runs a few hundred small plans, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every adaptive step, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -22,7 +22,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "2g",
-        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, so that anything that leans on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
