@@ -19,6 +19,8 @@ JOBS = {
         jobs.report_contamination,
         jobs.report_personal_data,
         jobs.report_licenses,
+        jobs.report_blocked_pages,
+        jobs.render_chats,
         jobs.pack_documents,
         jobs.shard_documents,
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import computed_once
+from effectframe.llm.chat import format_conversations
 from effectframe.llm.decontamination import find_leaks, flag_contaminated
 from effectframe.llm.jaccard import near_duplicate_groups
 from effectframe.llm.language import fit_language_identifier, identify_languages
@@ -17,6 +18,7 @@ from effectframe.llm.pii_parsers import BASE_PARSERS
 from effectframe.llm.quality import QualityModel, fit_quality_model, judge_quality
 from effectframe.llm.sharding import assign_shards
 from effectframe.llm.tokens import tokenize_pieces, tokenizer_file
+from effectframe.llm.urls import build_blocklist, judge_urls
 from effectframe.operators.joins import matching
 from effectframe.sources.tables import read_table
 from effectframe.storage.scratch import measure
@@ -132,3 +134,15 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it copies items of ``benchmark``, which ones, and how closely."""
     docs = read_table(spark, data_dir, "documents")
     return flag_contaminated(docs.select("doc_id"), find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def render_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transcripts, with their loss masks, of all conversations in the log ``chat_events``."""
+    return format_conversations(read_table(spark, data_dir, "chat_events"))
+
+
+def report_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of ``pages``, whether its URL is on ``blocklist``, however either table spells it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, build_blocklist(read_table(spark, data_dir, "blocklist")))
+    return judged.select("page_id", "canonical_url", "verdict")

@@ -5,7 +5,10 @@ from effectframe import Table
 from effectframe.llm.__main__ import main
 from effectframe.llm.jobs import TOKENIZER
 from effectframe.llm.tokens import tokenizer_file
+from effectframe.storage.scratch import small_table
 from tests import brute_force
+from tests.comparing import assert_rows
+from tests.llm.corpus import write_table
 
 
 def test_a_job_run_from_the_shell_publishes_its_result(spark, sample_dir, tmp_path):
@@ -13,6 +16,25 @@ def test_a_job_run_from_the_shell_publishes_its_result(spark, sample_dir, tmp_pa
     assert Table(spark, str(tmp_path)).read().count() == len(brute_force.table(sample_dir, "documents"))
 
 
+def test_pages_are_judged_against_a_blocklist_table(spark, tmp_path):
+    # Made-up addresses.
+    pages = [(1, "https://www.Spam.example/a?utm_source=mail"), (2, "https://spam.example/b"), (3, None)]
+    write_table(tmp_path, "pages", small_table(spark, pages, "page_id long, url string"))
+    write_table(tmp_path, "blocklist", small_table(spark, [("http://spam.example/a",)], "url string"))
+    main(["report_blocked_pages", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    expected = [(1, "spam.example/a", "block"), (2, "spam.example/b", "allow"), (3, None, "allow")]
+    assert_rows(Table(spark, f"{tmp_path}/out").read(), expected)
+
+
+def test_chats_are_rendered_from_a_table_of_events(spark, tmp_path):
+    # A made-up answer, streamed in two parts.
+    events = [(1, 0, 0, 1, "delta", None, "lo"), (1, 0, 0, 0, "start", "assistant", "Hel")]
+    schema = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
+    write_table(tmp_path, "chat_events", small_table(spark, events, schema))
+    main(["render_chats", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert_rows(Table(spark, f"{tmp_path}/out").read().select("text"), [("<|turn|>assistant<|text|>Hello<|end|>",)])
+
+
 def test_the_readme_example_gives_sequences_that_fit(spark, sample_dir):
     readme = (Path(__file__).parents[2] / "README.md").read_text()
     (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "effectframe.llm" in code)
