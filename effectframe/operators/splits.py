@@ -5,7 +5,7 @@ otherwise it returns to training, where it covers no other row and is not replac
 can therefore score every held-out row.
 
 A split is an expression over each row's hash and a small table of the key values that had to return, not a copy of the
-rows. Only a three-way split stages them, once, so that they are hashed once for all its draws.
+rows. Only a three-way split stages them, once, with the hashes of all the draws that follow.
 """
 
 from __future__ import annotations
@@ -106,14 +106,20 @@ def split_two_ways(rows: DataFrame, rule: SplitRule, held: str = "validation", r
     return drawn.rows.withColumns(flags).drop("picked_in", "held_in")
 
 
-def split_three_ways(rows: DataFrame, rule: SplitRule, tuning_repeats: int = 0) -> DataFrame:
+def split_three_ways(rows: DataFrame, rule: SplitRule, tuning_repeats: int = 0, stored: bool = False) -> DataFrame:
     """Add ``split``: 'validation' is held out of all rows, 'test' out of the remainder, and the rest is 'train'.
 
     :param tuning_repeats: also keep the hash leads of this many ``repeated_hold_outs``, which then hash nothing.
+    :param stored: say so if ``rows`` are a plain scan. The copy is then made after the validation draw and holds its
+        outcome, which spares every later scan that draw's joins.
     """
     tuning = rule.orders(_tuning_labels(tuning_repeats))
-    hashed = with_leads(rows.where(is_finite(rule.target)), [*rule.orders(["validation", "test"]), *tuning])
-    first = hold_out(stage(hashed).frame, rule, ["validation"], reused=True).rows
+    later = [*rule.orders(["test"]), *tuning]
+    if stored:
+        first = stage(with_leads(hold_out(rows, rule, ["validation"]).rows.drop("picked_in", "stratum"), later)).frame
+    else:
+        hashed = with_leads(rows.where(is_finite(rule.target)), [*rule.orders(["validation"]), *later])
+        first = hold_out(stage(hashed).frame, rule, ["validation"], reused=True).rows
     first = first.withColumnRenamed("held_in", "_validates")
     second = hold_out(first, rule, ["test"], among="_validates = 0", reused=True).rows
     split = "CASE WHEN _validates = 1 THEN 'validation' WHEN held_in = 1 THEN 'test' ELSE 'train' END AS split"

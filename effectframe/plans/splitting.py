@@ -106,7 +106,7 @@ def split_history(
     tables: RatingTables, *extra: str, rule: SplitRule = RATING_SPLIT, tuning_repeats: int = 0
 ) -> ThreeWaySplit:
     """The split of ``split_train_test_validation`` with only the columns that models need."""
-    return ThreeWaySplit(split_three_ways(tables.history("rating_id", *extra), rule, tuning_repeats))
+    return ThreeWaySplit(split_three_ways(tables.history("rating_id", *extra), rule, tuning_repeats, stored=True))
 
 
 def split_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
