@@ -1,7 +1,7 @@
 """Finding benchmark items in training text, also when they were edited or paraphrased.
 
-One pass over the corpus keeps the word n-grams that may occur in an item. The rare ones among them are seeds, which
-join passages to items. A passage with enough seeds on nearby diagonals is then scored by Smith-Waterman alignment.
+One pass over the corpus keeps the word n-grams that may occur in an item. Those that do are seeds, which join
+passages to items. A passage with enough seeds on nearby diagonals is then scored by Smith-Waterman alignment.
 Words are compared without case and punctuation. Neither the corpus nor the benchmark has to fit anywhere.
 """
 
@@ -37,8 +37,8 @@ _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 class LeakRule:
     """What counts as a seed, and what as a copy.
 
-    An n-gram of ``seed_words`` is rare if the corpus has it at most 100 times or ``rare_share`` times per document. So
-    that an item is not missed for having leaked often, the rarest of any three consecutive n-grams is a seed as well.
+    An item's n-grams of ``seed_words`` are seeds however often the corpus has them, so that a text's verdict does not
+    depend on the other texts. A passage is aligned if it has ``min_seeds`` of them, or all that the item has.
     An n-gram that over ``max_items`` items share is template wording, and seeds only an item that has nothing rarer.
 
     An alignment gains one word per match and loses half a word per changed, added or missing one. It is a copy if it
@@ -47,7 +47,6 @@ class LeakRule:
     """
 
     seed_words: int = 3
-    rare_share: float = 0.001
     max_items: int = 16
     min_seeds: int = 2
     min_similarity: float = 0.4
@@ -80,7 +79,7 @@ def find_leaks(
         )
         grams = stage(_ngrams(items.frame.selectExpr("item AS doc_id", "wording AS text"), rule.seed_words))
         hits = stage(_ngrams(texts, rule.seed_words, _bitmap(grams)).drop("n_words")).frame
-        seeds = _seeds(grams.frame, hits, max(100, rule.rare_share * texts.count()), rule)
+        seeds = _seeds(grams.frame, rule)
         passages = stage(_passages(hits, seeds, rule)).frame
 
         worded = lookup(passages, Lookup(("item",), items), spread_by=("doc_id",))
@@ -161,19 +160,15 @@ def _bitmap(grams: Sized) -> np.ndarray:
     return bitmap
 
 
-def _seeds(grams: DataFrame, hits: DataFrame, rare_count: float, rule: LeakRule) -> Sized:
+def _seeds(grams: DataFrame, rule: LeakRule) -> Sized:
     """Per item and seed: its first place in the item, the item's length, and the number of its seeds."""
     grams = grams.withColumnRenamed("doc_id", "item")
-    sightings = grams.select("gram", "item").distinct().selectExpr("gram", "1 AS n_items", "0 AS n_hits")
-    counts = sightings.union(hits.selectExpr("gram", "0", "1")).groupBy("gram").sum("n_items", "n_hits")
-    counts = stage(counts.toDF("gram", "n_items", "n_hits").where("n_items > 0"))
+    counts = stage(grams.groupBy("gram").agg(F.count_distinct("item").alias("n_items")))
     counted = lookup(grams, Lookup(("gram",), counts), spread_by=("item", "place"))
 
     item = Window.partitionBy("item")
-    rarest_nearby = F.greatest(*(F.min("n_hits").over(item.orderBy("place").rowsBetween(i - 2, i)) for i in range(3)))
-    rare = F.col("n_hits") <= F.greatest(rarest_nearby, F.lit(rare_count))
     specific = F.col("n_items") <= F.greatest(F.min("n_items").over(item), F.lit(rule.max_items))
-    chosen = counted.withColumn("is_seed", rare & specific).where("is_seed")
+    chosen = counted.withColumn("is_seed", specific).where("is_seed")
     seeds = chosen.groupBy("item", "gram", "n_words").agg(F.min("place").alias("item_place"))
     return stage(seeds.withColumn("n_seeds", F.count("*").over(item)))
 
