@@ -18,6 +18,36 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, end - length, end
 
 
+class Aligner:
+    """Gives the results of ``align``, but fills one table for all pairs that have the same wording in common.
+
+    Words that the other side lacks all score alike, and no alignment starts or ends with one. Items that differ only in
+    such words, like questions on one reading text, therefore share their alignment.
+    """
+
+    def __init__(self) -> None:
+        self._known: dict[tuple[bytes, bytes], tuple[int, int, int]] = {}
+
+    def align(self, item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+        common = np.intersect1d(item, passage)
+        if not len(common):
+            return 0, 0, 0
+        (_, item), (skipped, passage) = _common_part(item, common, -1), _common_part(passage, common, -2)
+        key = item.tobytes(), passage.tobytes()
+        if key not in self._known:
+            self._known[key] = align(item, passage)
+        score, start, end = self._known[key]
+        return score, skipped + start, skipped + end
+
+
+def _common_part(words: np.ndarray, common: np.ndarray, other: int) -> tuple[int, np.ndarray]:
+    """Where the first of the sorted ``common`` words stands, and all up to the last as ranks in them or ``other``."""
+    ranks = np.searchsorted(common, words)
+    is_common = common.take(ranks, mode="clip") == words
+    first, last = np.flatnonzero(is_common)[[0, -1]].tolist()
+    return first, np.where(is_common, ranks, other)[first : last + 1].astype(np.int32)
+
+
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The first highest cell of the table, which is filled a row at a time and never held whole."""
     row, gaps = np.zeros(len(passage) + 1, np.int64), GAP * np.arange(len(passage) + 1)

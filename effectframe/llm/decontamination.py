@@ -2,6 +2,7 @@
 
 One pass over the corpus keeps the word n-grams that may occur in an item. Those that do are seeds, which join
 passages to items. A passage with enough seeds on nearby diagonals is then scored by Smith-Waterman alignment.
+Wording that several items share is seeded once, and what it finds counts for each of them.
 Words are compared without case and punctuation. Neither the corpus nor the benchmark has to fit anywhere.
 """
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from effectframe.llm.alignment import MATCH, align
+from effectframe.llm.alignment import MATCH, Aligner
 from effectframe.llm.arrays import Words, bounds_of, sliced, window_hashes
 from effectframe.llm.columns import Carried, id_and_text, named
 from effectframe.operators.joins import Lookup, lookup, matching, not_matching
@@ -39,7 +40,7 @@ class LeakRule:
 
     An item's n-grams of ``seed_words`` are seeds however often the corpus has them, so that a text's verdict does not
     depend on the other texts. A passage is aligned if it has ``min_seeds`` of them, or all that the item has.
-    An n-gram that over ``max_items`` items share is template wording, and seeds only an item that has nothing rarer.
+    Seeds that several items share count for all of them.
 
     An alignment gains one word per match and loses half a word per changed, added or missing one. It is a copy if it
     reaches ``min_similarity`` of the item's words and ``min_words`` (or the whole of a shorter item), or
@@ -47,7 +48,6 @@ class LeakRule:
     """
 
     seed_words: int = 3
-    max_items: int = 16
     min_seeds: int = 2
     min_similarity: float = 0.4
     min_words: int = 8
@@ -79,8 +79,7 @@ def find_leaks(
         )
         grams = stage(_ngrams(items.frame.selectExpr("item AS doc_id", "wording AS text"), rule.seed_words))
         hits = stage(_ngrams(texts, rule.seed_words, _bitmap(grams)).drop("n_words")).frame
-        seeds = _seeds(grams.frame, rule)
-        passages = stage(_passages(hits, seeds, rule)).frame
+        passages = stage(_passages(hits, *_seeds(grams.frame), rule)).frame
 
         worded = lookup(passages, Lookup(("item",), items), spread_by=("doc_id",))
         wanted = worded.groupBy("doc_id").agg(
@@ -160,23 +159,33 @@ def _bitmap(grams: Sized) -> np.ndarray:
     return bitmap
 
 
-def _seeds(grams: DataFrame, rule: LeakRule) -> Sized:
-    """Per item and seed: its first place in the item, the item's length, and the number of its seeds."""
-    grams = grams.withColumnRenamed("doc_id", "item")
-    counts = stage(grams.groupBy("gram").agg(F.count_distinct("item").alias("n_items")))
-    counted = lookup(grams, Lookup(("gram",), counts), spread_by=("item", "place"))
+def _seeds(grams: DataFrame) -> tuple[Sized, Sized]:
+    """The benchmark as phrases: sets of n-grams that stand in the same items, at the same distances from each other.
 
-    item = Window.partitionBy("item")
-    specific = F.col("n_items") <= F.greatest(F.min("n_items").over(item), F.lit(rule.max_items))
-    chosen = counted.withColumn("is_seed", specific).where("is_seed")
-    seeds = chosen.groupBy("item", "gram", "n_words").agg(F.min("place").alias("item_place"))
-    return stage(seeds.withColumn("n_seeds", F.count("*").over(item)))
+    The first table has each n-gram's ``phrase`` and its ``offset`` in it. The second has each item of a phrase, with
+    the ``shift`` from offsets to first places in the item, the item's length, and the number of its seeds.
+    """
+    placed = grams.groupBy(F.col("doc_id").alias("item"), "gram", "n_words").agg(F.min("place").alias("place"))
+    same_gram = Window.partitionBy("gram")
+    phrased = stage(
+        placed.withColumn("n_seeds", F.count("*").over(Window.partitionBy("item")))
+        .withColumn("offset", F.min("place").over(same_gram))
+        .withColumn("shift", F.col("place") - F.col("offset"))
+        .withColumn("phrase", F.bit_xor(F.xxhash64("item", "shift")).over(same_gram))
+    ).frame
+    return (
+        stage(phrased.select("gram", "phrase", "offset").distinct()),
+        stage(phrased.select("phrase", "item", "shift", "n_words", "n_seeds").distinct()),
+    )
 
 
-def _passages(hits: DataFrame, seeds: Sized, rule: LeakRule) -> DataFrame:
+def _passages(hits: DataFrame, seeds: Sized, phrase_items: Sized, rule: LeakRule) -> DataFrame:
     """The stretches of words in which seeds of an item fall on nearby diagonals, with room for edits on either side."""
-    seeded = lookup(hits, Lookup(("gram",), seeds), spread_by=("doc_id", "place")).where("item IS NOT NULL")
-    diagonal, slack = F.col("place") - F.col("item_place"), F.expr("n_words div 2 + 2")
+    found = lookup(hits, Lookup(("gram",), seeds), spread_by=("doc_id", "place")).where("phrase IS NOT NULL")
+    # A copy of a phrase becomes one row before it is repeated for each item.
+    quotes = found.groupBy("doc_id", "phrase", (F.col("place") - F.col("offset")).alias("origin")).count()
+    seeded = lookup(quotes, Lookup(("phrase",), phrase_items), spread_by=("doc_id", "origin"))
+    diagonal, slack = F.col("origin") - F.col("shift"), F.expr("n_words div 2 + 2")
     in_order = Window.partitionBy("doc_id", "item").orderBy("diagonal")
     opens = F.when(F.col("diagonal") - F.lag("diagonal").over(in_order) <= slack, 0).otherwise(1)
     return (
@@ -184,7 +193,7 @@ def _passages(hits: DataFrame, seeds: Sized, rule: LeakRule) -> DataFrame:
         .withColumn("opens", opens)
         .withColumn("passage", F.sum("opens").over(in_order))
         .groupBy("doc_id", "item", "n_words", "n_seeds", "passage")
-        .agg(F.count("*").alias("votes"), F.min("diagonal").alias("first"), F.max("diagonal").alias("last"))
+        .agg(F.sum("count").alias("votes"), F.min("diagonal").alias("first"), F.max("diagonal").alias("last"))
         .where(F.col("votes") >= F.least("n_seeds", F.lit(rule.min_seeds)))
         .withColumns({"start": F.greatest(F.col("first") - slack, F.lit(0)), "end": F.expr("last + n_words") + slack})
         .select("doc_id", "item", "start", "end")
@@ -199,9 +208,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = zip(
             rows.to_pylist(), passages.field("start").to_pylist(), passages.field("end").to_pylist(), strict=True
         )
-        found = []
+        found, aligner = [], Aligner()
         for item, (row, first, beyond) in zip(np.split(item_words, item_bounds[1:-1]), stretches, strict=True):
-            score, start, end = align(item, words[bounds[row] : bounds[row + 1]][first:beyond])
+            score, start, end = aligner.align(item, words[bounds[row] : bounds[row + 1]][first:beyond])
             found.append((first + start, first + end, score, len(item)))
         columns = [batch["doc_id"].take(rows), passages.field("item_id"), *np.array(found, np.int64).T]
         yield pa.record_batch(columns, ["doc_id", "item_id", "start", "end", "score", "n_words"])
