@@ -23,10 +23,10 @@ from effectframe.llm.columns import Carried, text_or_empty
 WHITESPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
-# A word gives three n-grams: itself, the bigram that it ends, and its last characters. The ending shows markup debris
-# whichever word it clings to.
+# A word gives three n-grams: itself, the bigram that it ends, and what is left of it without letters. The last shows
+# markup debris whichever word it clings to, and wherever in the word it stands.
 NGRAMS_PER_WORD = 3
-ENDING_CHARS = 2
+LETTERS = r"[\pL\pM]+"
 
 # Log ratios are whole thousandths of a nat. Their sums are then exact, and a verdict never hangs on rounding.
 UNITS_PER_NAT = 1000
@@ -128,8 +128,8 @@ def _words(text: Column) -> Column:
 
 def _buckets(words: Column, word: Column, place: Column, n_buckets: int) -> list[Column]:
     """The buckets of a word's n-grams. The leading numbers keep n-grams of different kinds apart."""
-    ending = F.substring(word, -ENDING_CHARS, ENDING_CHARS)
-    hashes = F.hash(word), F.hash(F.lit(1), F.get(words, place - 1), word), F.hash(F.lit(2), ending)
+    non_letters = F.regexp_replace(word, LETTERS, "")
+    hashes = F.hash(word), F.hash(F.lit(1), F.get(words, place - 1), word), F.hash(F.lit(2), non_letters)
     return [F.pmod(value, F.lit(n_buckets)) for value in hashes]
 
 

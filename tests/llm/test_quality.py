@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from effectframe.llm import jobs
 from effectframe.llm.quality import (
     MEASURES,
@@ -45,6 +47,20 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark):
     assert_rows(keep_good_documents(unseen, model), [(i, text, "mine") for i, text in enumerate(clean[200:])])
 
 
+@pytest.mark.parametrize("place", [0, 2, 8], ids=["before", "inside", "after"])
+def test_debris_is_noticed_wherever_it_stands_in_a_word(spark, place):
+    # Made-up junk: prose that is corrupted on purpose.
+    def junk(seed):
+        return " ".join(f"{word[:place]}###{word[place:]}" for word in plain.prose(seed, 100))
+
+    clean = [" ".join(plain.prose(seed, 100)) for seed in range(2050)]
+    model = fit_quality_model(
+        documents(spark, [*clean[:2000], *map(junk, range(3000, 3100))]), documents(spark, clean[:1000])
+    )
+    unseen = documents(spark, [*clean[2000:], *map(junk, range(4000, 4020))])
+    assert_rows(keep_good_documents(unseen, model).select("doc_id"), zip(range(50)))
+
+
 def test_the_score_is_a_mean_and_a_tie_with_the_threshold_is_kept(spark):
     docs = documents(spark, [" ".join(plain.prose(0, n)) for n in (50, 500)])
     for log_ratio, kept in ((-500, True), (-501, False)):
