@@ -14,16 +14,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import computed_once
 from effectframe.llm.arrays import row_slices, rows_as_binary, sliced, text_bytes
-from effectframe.llm.character_models import CharacterModel, cross_entropies, gram_blocks
+from effectframe.llm.character_models import CharacterModel, LevelCounts, cross_entropies, gram_blocks
 from effectframe.llm.columns import Carried, named, text_or_empty
 from effectframe.llm.numbering import uniform
 from effectframe.shipping import ship_with_tasks
-from effectframe.storage.scratch import small_table, stage
+from effectframe.storage.scratch import Sized, small_table, stage
 
 ship_with_tasks(__name__)
 
@@ -40,6 +40,10 @@ EVIDENCE_POWERS = tuple(step / 10 for step in range(3, 11))
 NOISY_LENGTH = 1000
 
 COUNTING_BYTES = 4 << 20
+CODE_POINT_BYTES = 4
+
+# Everything is counted twice: in all texts, and in those that do not calibrate.
+_COUNTS = ("n_all", "n_rest")
 
 
 @dataclass(frozen=True)
@@ -64,21 +68,24 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from every whole text that has a label and a letter. Repeated rows all count.
 
-    :param max_ngrams: bounds the models, which are sent to every task. Each language keeps its most frequent n-grams,
-        up to an equal share of this number.
+    :param max_ngrams: bounds the highest order of the models, which are sent to every task. Each language keeps its
+        most frequent n-grams, up to an equal share of this number. Discounts, context totals and the lower orders come
+        from all n-grams, and the lower orders are kept whole.
     :param false_rejections: the share of a language's own texts that may exceed its margin, by Cantelli's inequality.
         A language with fewer than ``MIN_CALIBRATION_TEXTS`` calibration texts gets no margin and rejects nothing by it.
     """
     texts = labelled.select(named(label_column).cast("string").alias("label"), text_or_empty(text_column).alias("text"))
     texts = texts.dropna().withColumn("calibrates", uniform(0, "text") < CALIBRATION_SHARE)
-    table = _frequent_ngrams(texts, order, max_ngrams)
-    languages = tuple(sorted(table["label"].unique().to_pylist()))
+    counts = _ngram_counts(texts, order)
+    frequent, suffixes = _frequent_ngrams(counts.frame, order, max_ngrams), _suffixes(counts.frame, order)
+    counts.release()
+    languages = tuple(sorted(suffixes["label"].unique().to_pylist()))
     if not languages:
         return LanguageIdentifier(order, (), (), (), (), 1.0)
 
     def models(count: str) -> tuple[CharacterModel, ...]:
-        own_rows = (table.filter((pc.field("label") == language) & (pc.field(count) > 0)) for language in languages)
-        return tuple(_model(rows, count, order) for rows in own_rows)
+        own_rows = ((pc.field("label") == language) & (pc.field(count) > 0) for language in languages)
+        return tuple(_model(frequent.filter(own), suffixes.filter(own), count, order) for own in own_rows)
 
     unseen = _with_entropies(
         texts.where(F.col("calibrates") & F.col("label").isin(*languages)), models("n_rest"), order
@@ -117,23 +124,37 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text_col
     return carried.restore(chosen, "language", "best_language", "cross_entropy", "confidence", "rejected")
 
 
-def _frequent_ngrams(texts: DataFrame, order: int, max_ngrams: int) -> pa.Table:
-    """At most ``max_ngrams`` rows of label, n-gram, and its count in all texts and in those that do not calibrate."""
+def _ngram_counts(texts: DataFrame, order: int) -> Sized:
+    """Every label and n-gram with its ``_COUNTS``, and a ``grade`` that rises with its frequency."""
     partial = texts.mapInArrow(lambda batches: _count(batches, order), "label string, gram binary, n long, n_rest long")
     totals = partial.groupBy("label", "gram").agg(F.sum("n").alias("n_all"), F.sum("n_rest").alias("n_rest"))
-    counts = stage(totals.withColumn("grade", F.floor(8 * F.log2(F.col("n_all") + uniform(0, "gram")))))
+    return stage(totals.withColumn("grade", F.floor(8 * F.log2(F.col("n_all") + uniform(0, "gram")))))
 
+
+def _frequent_ngrams(counts: DataFrame, order: int, max_ngrams: int) -> pa.Table:
+    """At most ``max_ngrams`` rows of ``counts``, each with the totals of its context over all rows."""
     by_grade = defaultdict(list)
-    for label, grade, n_grams in counts.frame.groupBy("label", "grade").count().collect():
+    for label, grade, n_grams in counts.groupBy("label", "grade").count().collect():
         by_grade[label].append((grade, n_grams))
     admitted = []
     for label, grades in by_grade.items():
         room = max_ngrams // len(by_grade)
         admitted += [(label, grade) for grade, n_grams in sorted(grades, reverse=True) if (room := room - n_grams) >= 0]
-    wanted = F.broadcast(small_table(texts.sparkSession, admitted, "label string, grade long"))
-    table = counts.frame.join(wanted, ["label", "grade"], "left_semi").toArrow()
-    counts.release()
-    return table
+    wanted = F.broadcast(small_table(counts.sparkSession, admitted, "label string, grade long"))
+    context = Window.partitionBy("label", F.substring("gram", 1, CODE_POINT_BYTES * (order - 1)))
+    totalled = counts.withColumns({f"{count}_context": F.sum(count).over(context) for count in _COUNTS})
+    return totalled.join(wanted, ["label", "grade"], "left_semi").toArrow()
+
+
+def _suffixes(counts: DataFrame, order: int) -> pa.Table:
+    """Per label and n-gram of the next lower order: how many n-grams end in it, and how many of them once or twice."""
+    suffix = F.substring("gram", CODE_POINT_BYTES + 1, CODE_POINT_BYTES * (order - 1))
+    tallies = (
+        F.expr(f"count_if({count} {condition}) AS {count}{name}")
+        for count in _COUNTS
+        for name, condition in (("", "> 0"), ("_once", "= 1"), ("_twice", "= 2"))
+    )
+    return counts.groupBy("label", suffix.alias("gram")).agg(*tallies).toArrow()
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -148,9 +169,20 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 yield pa.record_batch([*keys, counts, counts * (not calibrates)], ["label", "gram", "n", "n_rest"])
 
 
-def _model(rows: pa.Table, count: str, order: int) -> CharacterModel:
-    code_points, _ = text_bytes(rows["gram"].combine_chunks())
-    return CharacterModel(code_points.view(np.uint32).reshape(-1, order), rows[count].to_numpy())
+def _model(frequent: pa.Table, suffixes: pa.Table, count: str, order: int) -> CharacterModel:
+    whole = LevelCounts(
+        once=suffixes[f"{count}_once"].to_numpy().sum(),
+        twice=suffixes[f"{count}_twice"].to_numpy().sum(),
+        context_totals=frequent[f"{count}_context"].to_numpy(),
+        suffixes=_code_points(suffixes, order - 1),
+        continuations=suffixes[count].to_numpy(),
+    )
+    return CharacterModel(_code_points(frequent, order), frequent[count].to_numpy(), whole)
+
+
+def _code_points(rows: pa.Table, width: int) -> np.ndarray:
+    data, _ = text_bytes(rows["gram"].combine_chunks())
+    return data.view(np.uint32).reshape(len(rows), width)
 
 
 def _with_entropies(rows: DataFrame, models: Sequence[CharacterModel], order: int) -> DataFrame:

@@ -85,6 +85,24 @@ def test_the_model_is_bounded_and_ties_go_to_the_first_language(spark):
     assert identify_languages(documents(spark, []), identifier).isEmpty()
 
 
+def test_a_bounded_model_is_still_estimated_from_all_ngrams(spark):
+    text = " ".join([*prose(0, 500), "жук"])
+    counts = counted_grams([text], 4)
+    full = CharacterModel(as_rows(counts), np.array([*counts.values()]))
+    (model,) = fit_language_identifier(small_table(spark, [("a", text)], SCHEMA), max_ngrams=100).models
+
+    kept, _ = model.levels[-1]
+    assert 50 < len(kept.hashes) <= 101 < len(counts)
+    assert kept.values == pytest.approx(full.levels[-1][0].get(kept.hashes))
+    continuations = Counter(gram[1:] for gram in counts)
+    assert probabilities([model], as_rows(continuations))[0] == pytest.approx(
+        [kneser_ney(continuations, gram) for gram in continuations], rel=1e-5
+    )
+    for context in (counts.most_common(1)[0][0][:3], " жу"):
+        endings = as_rows(f"{context}{chr(code)}" for code in range(ALPHABET_SIZE))
+        assert probabilities([model], endings).sum() == pytest.approx(1)
+
+
 def test_with_nothing_to_learn_from_every_text_is_undetermined(spark):
     identified = identify_languages(
         documents(spark, ["word", None]), fit_language_identifier(small_table(spark, [], SCHEMA))
