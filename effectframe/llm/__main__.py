@@ -23,6 +23,9 @@ JOBS = {
         jobs.render_chats,
         jobs.pack_documents,
         jobs.shard_documents,
+        jobs.audit_mirror,
+        jobs.mix_documents,
+        jobs.whiten_embeddings,
     )
 }
 

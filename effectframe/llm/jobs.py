@@ -12,6 +12,8 @@ from effectframe.llm.jaccard import near_duplicate_groups
 from effectframe.llm.language import fit_language_identifier, identify_languages
 from effectframe.llm.license_notices import BASE_PHRASES
 from effectframe.llm.licenses import scan_licenses
+from effectframe.llm.manifest import build_manifest, proof_digest, verify_rows
+from effectframe.llm.mixing import Recipe, mix_sources
 from effectframe.llm.packing import pack_pieces
 from effectframe.llm.pii import find_personal_data
 from effectframe.llm.pii_parsers import BASE_PARSERS
@@ -19,9 +21,10 @@ from effectframe.llm.quality import QualityModel, fit_quality_model, judge_quali
 from effectframe.llm.sharding import assign_shards
 from effectframe.llm.tokens import tokenize_pieces, tokenizer_file
 from effectframe.llm.urls import build_blocklist, judge_urls
+from effectframe.llm.whitening import Grid, fit_whitening, whiten
 from effectframe.operators.joins import matching
 from effectframe.sources.tables import read_table
-from effectframe.storage.scratch import measure
+from effectframe.storage.scratch import measure, stage_result
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
@@ -30,6 +33,15 @@ END_OF_DOCUMENT = 2
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
+DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+# The sources take these weights in turn, in the order of their names.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_RECIPE = Recipe(share=1.5, max_epochs=2)
+
+EMBEDDING_GRID = Grid(scale=64, zero=1_000_000)
+N_COMPONENTS = 16
+
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them so that the ``held_out`` rest shows accuracy.
@@ -146,3 +158,46 @@ def report_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     judged = judge_urls(pages, build_blocklist(read_table(spark, data_dir, "blocklist")))
     return judged.select("page_id", "canonical_url", "verdict")
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """For each row of ``copy``: what the manifest of ``docs`` has under its id, and whether the row leads to its root.
+
+    A digest stands in for the proof.
+    """
+
+    def audit() -> DataFrame:
+        manifest = build_manifest(docs, DOCUMENT_COLUMNS)
+        root, proof = F.lit(manifest.root).cast("string").alias("root"), proof_digest("proof").alias("proof_sha256")
+        return verify_rows(manifest, copy).select("doc_id", "leaf", "subroot", root, proof, "folded_root", "verified")
+
+    return stage_result(docs.sparkSession, audit).frame
+
+
+def audit_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rows of ``mirror``, a copy of ``documents`` that has been elsewhere, are still as they were."""
+    return audit_copy(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "mirror"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and how many of its words the mix takes."""
+    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), (F.col("ordinal") % len(SOURCE_WEIGHTS)).cast("int"))
+    docs = read_table(spark, data_dir, "documents")
+    mixed = stage_result(spark, lambda: mix_sources(docs, weight, MIX_RECIPE).documents).frame
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per usable vector and leading component, with its whitened value and the figures of the fit."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitening = fit_whitening(embeddings, N_COMPONENTS, EMBEDDING_GRID)
+    values = whiten(embeddings, whitening).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value"))
+    return values.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "at").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )

@@ -1,4 +1,4 @@
-"""Exact row numbers within groups of any size, using only DataFrame functions."""
+"""Exact row numbers and running totals within groups of any size, using only DataFrame functions."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectframe.operators.joins import SLICES_PER_PARTITION, Lookup, lookup, shuffle_partitions
-from effectframe.storage.scratch import stage
+from effectframe.storage.scratch import Sized, stage
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:
@@ -35,3 +35,22 @@ def rank_in_groups(rows: DataFrame, group: str, order: str, ties: Sequence[str])
     placed = lookup(ranged, Lookup((group, "_range"), offsets), spread_by=(order,))
     place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(order, *ties))
     return placed.withColumn("rank", F.col("_before") + place - 1).drop("_range", "_before")
+
+
+def offsets_in_groups(rows: Sized, group: str, order: str, ties: Sequence[str], amount: str) -> DataFrame:
+    """Add ``offset``: the total ``amount`` of the rows before each in its ``group``, by ``order`` and then ``ties``.
+
+    Groups are cut into ranges of ``order`` as in ``rank_in_groups``.
+    """
+    sizes = stage(rows.frame.groupBy(group).agg(F.count("*").alias("_n_rows")))
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.frame.sparkSession)
+    rows_per_range = math.ceil((rows.n_rows or 1) / n_slices)
+    ranged = lookup(rows.frame, Lookup((group,), sizes), spread_by=(order,)).withColumn(
+        "_range", F.floor(F.col(order) * F.ceil(F.col("_n_rows") / rows_per_range))
+    )
+    totals = ranged.groupBy(group, "_range").agg(F.sum(amount).alias("total"))
+    before = F.sum("total").over(Window.partitionBy(group).orderBy("_range")) - F.col("total")
+    starts = Lookup((group, "_range"), stage(totals.select(group, "_range", before.alias("_before"))))
+    so_far = Window.partitionBy(group, "_range").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.col("_before") + F.sum(amount).over(so_far) - F.col(amount)
+    return lookup(ranged, starts, spread_by=(order,)).withColumn("offset", offset).drop("_n_rows", "_range", "_before")

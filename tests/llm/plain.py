@@ -7,6 +7,8 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from fractions import Fraction
 from itertools import combinations
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -104,3 +106,45 @@ def local_alignment_score(one: list, other: list) -> int:
         for j, b in enumerate(other, 1):
             table[i][j] = max(0, table[i - 1][j - 1] + (2 if a == b else -1), table[i - 1][j] - 1, table[i][j - 1] - 1)
     return max(map(max, table))
+
+
+def leaf(values: tuple) -> str:
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(nodes: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top digest and, for each of the nodes, its left and right siblings on every level."""
+    places, proofs = list(range(len(nodes))), [[] for _ in nodes]
+    while len(nodes) > 1:
+        runs = [nodes[first : first + 16] for first in range(0, len(nodes), 16)]
+        for proof, (run, place) in zip(proofs, (divmod(place, 16) for place in places), strict=True):
+            proof.append(("".join(runs[run][:place]), "".join(runs[run][place + 1 :])))
+        nodes, places = [sha256("".join(run)) for run in runs], [place // 16 for place in places]
+    return nodes[0], proofs
+
+
+def audit(rows: list[tuple], altered: Callable[[tuple], tuple]) -> list[tuple]:
+    """The audit of rows that start with a distinct id and a source, after each has been ``altered``."""
+    names = sorted({row[1] for row in rows}, key=lambda name: (name is not None, (name or "").encode()))
+    sources = [sorted(row for row in rows if row[1] == name) for name in names]
+    trees = [merkle_tree([leaf(row) for row in own]) for own in sources]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees])
+    result = []
+    for own, (subroot, proofs), upper in zip(sources, trees, upper_proofs, strict=True):
+        for row, lower in zip(own, proofs, strict=True):
+            folded = leaf(altered(row))
+            for left, right in lower + upper:
+                folded = sha256(left + folded + right)
+            siblings = sha256("".join(left + right for left, right in lower + upper))
+            result.append((row[0], leaf(row), subroot, root, siblings, folded, folded == root))
+    return result
+
+
+def mix_targets(sizes: dict, weights: dict, share: Fraction, max_epochs: Fraction) -> dict:
+    targets, budget = {}, share * sum(sizes.values())
+    while open_weight := sum(weight for source, weight in weights.items() if source not in targets):
+        left = budget - sum(targets.values())
+        offers = {source: left * weight / open_weight for source, weight in weights.items() if source not in targets}
+        full = {source: max_epochs * sizes[source] for source in offers if offers[source] > max_epochs * sizes[source]}
+        targets.update(full or offers)
+    return {source: float(targets.get(source, 0)) for source in sizes}
