@@ -10,13 +10,13 @@ from effectframe.operators.sampling import assign_folds, stratified_sample
 from effectframe.operators.splits import SplitRule, ThreeWaySplit, repeated_hold_outs, split_three_ways, split_two_ways
 from effectframe.session import build_session
 from effectframe.storage.scratch import scratch_scope
-from effectframe.storage.tables import KeyedTable, Table, publish
+from effectframe.storage.tables import Table, publish
+from effectframe.storage.upserts import read_upserted, upsert
 
 __all__ = [
     "Design",
     "Effect",
     "EffectsModel",
-    "KeyedTable",
     "ModelStore",
     "RefreshableModel",
     "SplitRule",
@@ -29,6 +29,7 @@ __all__ = [
     "fit",
     "fit_many",
     "publish",
+    "read_upserted",
     "repeated_hold_outs",
     "score_models",
     "scratch_scope",
@@ -38,5 +39,6 @@ __all__ = [
     "study_table",
     "sweep_hold_outs",
     "tuned_effects",
+    "upsert",
     "winners",
 ]

@@ -15,7 +15,7 @@ from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fres
 from effectframe.models.training import fit
 from effectframe.operators.joins import Lookup, matching
 from effectframe.storage.scratch import Sized, scratch_scope, stage, write_measured
-from effectframe.storage.tables import Commit, Table, VersionedFolder, batch_label
+from effectframe.storage.tables import Commit, Table, VersionedFolder, batch_label, batch_number
 
 
 class ModelStore(VersionedFolder):
@@ -112,7 +112,7 @@ class RefreshableModel:
         with scratch_scope():
             cells, effects = self.cells.read(), list(self.effects)
             if effects and not effects[0].via and (published := self.versions.newest()):
-                later = cells.where(F.col("_load") > self.versions.last_batch())
+                later = cells.where(F.col("_load") > batch_number(published.label))
                 effects[0] = _first_effect_with(later, self.versions.load(published), effects[0])
             self.versions.save(fit(cells, "_mean", effects, count_column="_n"), label)
 

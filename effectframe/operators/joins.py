@@ -149,6 +149,18 @@ def lookup(
     return lookup(rows, *later, only=only, reused=reused, unique_by=unique_by, spread_by=spread_by)
 
 
+def lookup_in_stream(stream: DataFrame, stored: DataFrame, lookups: Sequence[Lookup], spread_by: Keys) -> DataFrame:
+    """``lookup`` for a stream, which cannot be sampled. Its hot keys are sought in ``stored`` rows like its own."""
+    for each in dict.fromkeys(lookups):
+        if each.table.n_bytes <= broadcast_limit(stream.sparkSession):
+            stream = lookup(stream, each)
+        else:
+            salts = _sample_keys(stored, [each.keys])[each.keys].salts_by_hash
+            stream = _salted_joins(_with_position(stream, spread_by), [each.table.frame], each.keys, salts)
+        stored = lookup(stored, each, spread_by=spread_by)
+    return stream.drop("_position")
+
+
 def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys, spread_by: Keys) -> DataFrame:
     key_sets = list(dict.fromkeys(each.keys for each in lookups))
     joined = _with_position(rows, spread_by or unique_by or row_id_columns(rows))

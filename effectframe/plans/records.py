@@ -20,7 +20,8 @@ from effectframe.sources.archives import read_members
 from effectframe.sources.tables import read_table
 from effectframe.sources.text import publish_lines
 from effectframe.storage.scratch import stage
-from effectframe.storage.tables import KeyedTable, Table, batch_label, publish
+from effectframe.storage.tables import Table, batch_label, publish
+from effectframe.storage.upserts import has_upserts, read_upserted, upsert
 
 
 def scan_archive_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,11 +90,11 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
         return usable.select(*RATING_FIELDS, F.lit(origin).alias("origin"), F.col(id_column).alias("record_id"))
 
     precedence = ["ts", F.col("origin") == "feed", "record_id"]
-    current = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_ratings", pair)
-    if current.newest() is None:
-        current.merge(records("ratings", "rating_id", "history"), precedence)
-    current.merge(records("rating_feed", "event_id", "feed"), precedence)
-    return current.read().drop("record_id")
+    current = f"{output_folder(spark, output_dir)}/current_ratings"
+    if not has_upserts(spark, current):
+        upsert(records("ratings", "rating_id", "history"), current, pair, precedence)
+    upsert(records("rating_feed", "event_id", "feed"), current, pair, precedence)
+    return read_upserted(spark, current).drop("record_id")
 
 
 CURRENT_RATINGS_SQL = """
@@ -111,16 +112,16 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``quarantine``. What the newest delivery altered is kept in ``changes``, so merging it again gives the same report.
     """
     folder = output_folder(spark, output_dir)
-    catalog = KeyedTable(spark, f"{folder}/catalog", ["movie_id"])
-    if catalog.newest() is None:
-        catalog.upsert(read_table(spark, data_dir, "movies"))
+    catalog = f"{folder}/catalog"
+    if not has_upserts(spark, catalog):
+        upsert(read_table(spark, data_dir, "movies"), catalog, ["movie_id"])
 
     lines = read_table(spark, data_dir, "movie_lines")
     parsed = parse_catalog(lines)
     publish(parsed.where("NOT ok").select(*lines.columns, catalog_defect().alias("reason")), f"{folder}/quarantine")
 
     delivered = latest_per_key(parsed.where("ok").select(*CATALOG_FIELDS, "line_id"), ["movie_id"], ["line_id"])
-    stored = catalog.read().select("movie_id", F.struct("title", "genres").alias("stored"))
+    stored = read_upserted(spark, catalog).select("movie_id", F.struct("title", "genres").alias("stored"))
     differing = delivered.join(stored, "movie_id", "left").where("NOT stored <=> struct(title, genres)")
     fingerprint = "hex(coalesce(bit_xor(xxhash64(to_json(struct(movie_id, title, genres)))), 0))"
     changes = Table(spark, f"{folder}/changes")
@@ -128,9 +129,9 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
         differing.selectExpr(*CATALOG_FIELDS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"),
         label=delivered.selectExpr(fingerprint).first()[0],
     )
-    catalog.upsert(changes.read().drop("outcome"), batch_label(changes.newest().version))
+    upsert(changes.read().drop("outcome"), catalog, ["movie_id"], label=batch_label(changes.newest().version))
     outcomes = changes.read().select("movie_id", "outcome")
-    return catalog.read().join(outcomes, "movie_id", "left").fillna({"outcome": "unchanged"})
+    return read_upserted(spark, catalog).join(outcomes, "movie_id", "left").fillna({"outcome": "unchanged"})
 
 
 MERGED_CATALOG_SQL = sql.query(

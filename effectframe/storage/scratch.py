@@ -7,12 +7,14 @@ while it is written, which is what lets joins decide safely whether to broadcast
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +38,8 @@ ROW_BYTES = 32
 FIELD_BYTES = 8
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+_frugal_jobs: WeakKeyDictionary[SparkSession, tuple[int, dict[str, str]]] = WeakKeyDictionary()
+_changing_settings = threading.Lock()
 
 
 def _new_folder(spark: SparkSession) -> OwnFolder:
@@ -132,15 +136,29 @@ def stage(frame: DataFrame, totals: Mapping[str, str] | None = None) -> Sized:
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Sized:
     """Stage what a job of many steps returns. It runs under ``FRUGAL_SETTINGS`` and leaves nothing else behind."""
-    folder, before = _new_folder(spark), {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
-    try:
+    folder = _new_folder(spark)
+    with _frugal_settings(spark), scratch_scope():
+        return replace(write_measured(compute(), f"{folder.path}/rows"), folder=folder)
+
+
+@contextmanager
+def _frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Of jobs that overlap in one session, the first changes the settings and the last puts them back."""
+    with _changing_settings:
+        n_jobs, before = _frugal_jobs.get(spark) or (0, {name: spark.conf.get(name) for name in FRUGAL_SETTINGS})
+        _frugal_jobs[spark] = n_jobs + 1, before
         for name, value in FRUGAL_SETTINGS.items():
             spark.conf.set(name, value)
-        with scratch_scope():
-            return replace(write_measured(compute(), f"{folder.path}/rows"), folder=folder)
+    try:
+        yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _changing_settings:
+            n_jobs, _ = _frugal_jobs.pop(spark)
+            if n_jobs > 1:
+                _frugal_jobs[spark] = n_jobs - 1, before
+            else:
+                for name, value in before.items():
+                    spark.conf.set(name, value)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

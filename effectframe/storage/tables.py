@@ -1,48 +1,43 @@
 """Published outputs that can be rewritten, resumed and read at any moment.
 
-Each write goes to a new sub-folder and becomes visible when an empty marker of the same name appears in
-``_commits/<version>``. Nothing is renamed, overwritten or removed, so a stopped write leaves the earlier content
+Each write goes to a new sub-folder of plain Parquet files, and becomes visible when an empty marker of the same name
+appears in ``_commits``. Nothing is renamed, overwritten or removed, so a stopped write leaves the earlier content
 readable, also on object stores. A write may carry a label; repeating it while the table holds that label changes
-nothing.
-
-A write's manifest names the earlier writes that still count, and the newest version is found by bisection, so the cost
-of a read or write hardly depends on how many came before. A table has one writer at a time and any number of readers.
+nothing. A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from effectframe.functions.sql_text import quoted
-from effectframe.operators.joins import matching, null_safe_join
-from effectframe.operators.ranking import latest_per_key
 from effectframe.storage.files import Location
-from effectframe.storage.scratch import stage
 
-_CREATED = "_created"
-_LABEL = re.compile(r"[A-Za-z0-9_-]*")
-_BATCH_LABEL = re.compile(r"batch-(\d+)")
+PARTITION = "_partition"
 
 
 def batch_label(number: int) -> str:
-    """The label of one of a series of writes with rising numbers. A table remembers only the highest."""
+    """The label of one of a series of numbered writes."""
     return f"batch-{number}"
 
 
+def batch_number(label: str) -> int:
+    return int(label.removeprefix("batch-"))
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write. If it ``is_full``, it takes the place of all before it."""
 
     version: int
+    is_full: bool
     label: str
     path: str
 
@@ -53,213 +48,92 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._newest_seen: Commit | None = None
-
-    def newest(self) -> Commit | None:
-        """The last finished write, if there is any."""
-        newest, step, growing = self._newest_seen, 1, True
-        while step:
-            later = self._marked((newest.version if newest else 0) + step)
-            newest, growing = later or newest, growing and later is not None
-            step = 2 * step if growing else step // 2
-        self._newest_seen = newest
-        return newest
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first. Unlike the other methods, this looks at every one of them."""
-        return list(itertools.takewhile(bool, map(self._marked, itertools.count(1))))
+        """All finished writes, oldest first."""
+        return [self._named(name) for name in Location(self.spark, f"{self.path}/_commits").names()]
+
+    def newest(self) -> Commit | None:
+        return next(reversed(self.commits()), None)
 
     def current(self) -> list[Commit]:
-        """The writes that make up the present content. The folders of all others may be deleted."""
-        if (newest := self.newest()) is None:
+        """The last full write and those after it."""
+        if not (commits := self.commits()):
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
-        return [*map(self._named, self._record(newest)["builds_on"]), newest]
+        return commits[max((place for place, commit in enumerate(commits) if commit.is_full), default=0) :]
 
     def has(self, label: str) -> bool:
-        history, batch = self._history(), _BATCH_LABEL.fullmatch(label)
-        return int(batch[1]) <= history["last_batch"] if batch else label in history["labels"]
-
-    def last_batch(self) -> int:
-        return self._history()["last_batch"]
+        return self.newest() is not None and any(commit.label == label for commit in self.current())
 
     def manifest(self, commit: Commit) -> dict[str, Any]:
         """What the write itself returned."""
-        return self._record(commit)["content"]
-
-    def commit(
-        self, write: Callable[[Commit], dict[str, Any]], label: str = "", builds_on: Sequence[Commit] | None = None
-    ) -> bool:
-        """Let ``write`` fill a new folder and return its manifest, then publish it. False if the label is taken.
+        return Location(self.spark, f"{commit.path}/_manifest.json").read_json()
 
-        :param builds_on: the earlier writes that still count. Without it the table starts afresh and forgets its
-            labels, except for the last batch.
-        """
-        if not _LABEL.fullmatch(label):
+    def commit(self, write: Callable[[Commit], dict[str, Any]], label: str = "", is_full: bool = True) -> bool:
+        """Let ``write`` fill a new folder and return its manifest, then publish it. False if the label is taken."""
+        if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"A label holds only letters, digits, '-' and '_', not {label!r}.")
         if label and self.has(label):
             return False
-        history = self._history()
-        history["version"] += 1
-        history["builds_on"] = [commit.path.rpartition("/")[2] for commit in builds_on or ()]
-        if builds_on is None:
-            history["labels"] = []
-        if batch := _BATCH_LABEL.fullmatch(label):
-            history["last_batch"] = int(batch[1])
-        elif label:
-            history["labels"].append(label)
-
-        name = f"{history['version']:010d}.{'part' if builds_on else 'full'}.{label}.{uuid.uuid4().hex[:12]}"
-        commit = self._named(name)
-        manifest = {"content": write(commit), **history}
-        Location(self.spark, f"{commit.path}/_manifest.json").write_json(manifest)
-        Location(self.spark, f"{self.path}/_commits/{commit.version}/{name}").touch()
-        self._newest_seen = commit
+        newest, kind = self.newest(), "full" if is_full else "part"
+        name = f"{newest.version + 1 if newest else 1:010d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
+        manifest = write(self._named(name))
+        Location(self.spark, f"{self.path}/{name}/_manifest.json").write_json(manifest)
+        Location(self.spark, f"{self.path}/_commits/{name}").touch()
         return True
 
-    def _history(self) -> dict[str, Any]:
-        blank, newest = {"version": 0, "labels": [], "last_batch": -1}, self.newest()
-        record = self._record(newest) if newest else blank
-        return {key: record[key] for key in blank}
-
-    def _record(self, commit: Commit) -> dict[str, Any]:
-        return Location(self.spark, f"{commit.path}/_manifest.json").read_json()
-
-    def _marked(self, version: int) -> Commit | None:
-        return next(map(self._named, Location(self.spark, f"{self.path}/_commits/{version}").names()), None)
-
     def _named(self, name: str) -> Commit:
-        version, _, label, _ = name.split(".")
-        return Commit(int(version), label, f"{self.path}/{name}")
+        version, kind, label, _ = name.split(".")
+        return Commit(int(version), kind == "full", label, f"{self.path}/{name}")
 
 
-class _ParquetFolder(VersionedFolder):
-    """A versioned folder of Parquet files. The manifest of each write holds the schema."""
+class Table(VersionedFolder):
+    """A table that is replaced as a whole or appended to."""
 
     def create(self, schema: T.StructType) -> None:
         """Make the table readable, as an empty one, if nothing has been written to it yet."""
         if self.newest() is None:
-            self.commit(lambda _: {"schema": schema.jsonValue()}, _CREATED)
-
-    def _write(
-        self, rows: DataFrame, label: str, builds_on: Sequence[Commit] | None, partition_by: Sequence[
-            str
-        ] = (), **notes: Any
-    ) -> bool:
-        def write(commit: Commit) -> dict[str, Any]:
-            rows.write.parquet(commit.path, partitionBy=list(partition_by) or None)
-            return {"schema": rows.schema.jsonValue(), **notes}
-
-        return self.commit(write, label, builds_on)
-
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = T.StructType.fromJson(self.manifest(commits[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
-
-
-class Table(_ParquetFolder):
-    """A table that is replaced as a whole or appended to.
-
-    Every ``FAN_IN`` appends are merged into one write, every ``FAN_IN`` of those again, and so on. After n appends a
-    reader opens about log n folders, and each row has been rewritten as often.
-    """
-
-    FAN_IN = 16
+            self.commit(lambda _: {"schema": schema.jsonValue()})
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> bool:
-        return self._write(rows, label, None, partition_by)
+        return self.commit(lambda commit: _write(rows, commit.path, partition_by), label)
 
     def append(self, rows: DataFrame, label: str = "") -> bool:
-        kept = self.current() if self.newest() else []
-        n_appends = 1 + (self.manifest(kept[-1]).get("n_appends", 0) if kept else 0)
-        n_levels = next(level for level in itertools.count() if n_appends % self.FAN_IN ** (level + 1))
-        if n_merged := n_levels * (self.FAN_IN - 1):
-            kept, rows = kept[:-n_merged], self._read(kept[-n_merged:]).unionByName(rows)
-        return self._write(rows, label, kept, n_appends=n_appends)
+        return self.commit(lambda commit: _write(rows, commit.path), label, is_full=False)
 
     def read(self) -> DataFrame:
-        return self._read(self.current())
+        commits = self.current()
+        return _read(self.spark, self.manifest(commits[-1]), [commit.path for commit in commits])
 
 
-class KeyedTable(_ParquetFolder):
-    """A table with one row per key, where an update writes only the rows that change.
+class PartitionedTables(VersionedFolder):
+    """Named tables with an integer column ``PARTITION``, in which some partitions are overwritten together.
 
-    Readers lay the changes over the last full copy. A new full copy is written once the changes outweigh the old one,
-    so the total written stays proportional to the total changed; until then, changes are merged among themselves. Files
-    are ordered by a hash bucket of the key, so that looking up a batch reads only the Parquet pages of its buckets.
+    This is Spark's dynamic partition overwrite, except that nothing is deleted: the manifest says in which folder each
+    partition now lies.
     """
 
-    MAX_CHANGES = 8
-    N_BUCKETS = 4096
+    def overwrite(self, tables: Mapping[str, DataFrame], partitions: Collection[int], label: str = "") -> bool:
+        """Put the tables' rows in these partitions in place of the stored ones. Any other rows are ignored."""
+
+        def write(commit: Commit) -> dict[str, Any]:
+            manifest = self.manifest(newest) if (newest := self.newest()) else {}
+            for name, rows in tables.items():
+                earlier = manifest[name]["folders"] if name in manifest else []
+                chosen = rows.where(F.col(PARTITION).isin(*partitions)).withColumn("_part", F.col(PARTITION))
+                place = f"{commit.path.removeprefix(self.path)}/{name}"
+                chosen.write.parquet(self.path + place, partitionBy="_part")
+                written = (f"{place}/{part}" for part in Location(self.spark, self.path + place).names() if "=" in part)
+                kept = (folder for folder in earlier if _partition_of(folder) not in partitions)
+                manifest[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, *written]}
+            return manifest
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
+        return self.commit(write, label)
 
-    def read(self) -> DataFrame:
-        return self._rows(F.lit(True))
-
-    def upsert(self, rows: DataFrame, label: str = "") -> bool:
-        """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
-        if self._is_blank():
-            return self._write(self._bucketed(rows), label, [])
-        earlier = self.current()
-        written = self._write(
-            self._bucketed(rows).withColumn("_written_after", F.lit(earlier[-1].version)), label, earlier
-        )
-        if written and len(earlier) >= self.MAX_CHANGES:
-            self._compact()
-        return written
-
-    def merge(self, batch: DataFrame, precedence: Sequence[Column | str], label: str = "") -> bool:
-        """Keep, for each key of ``batch``, the greatest row by ``precedence`` among the stored and the new ones."""
-        contenders = self._with_stored(latest_per_key(batch, self.keys, precedence))
-        return self.upsert(contenders if self._is_blank() else latest_per_key(contenders, self.keys, precedence), label)
-
-    def added_to(self, increments: DataFrame) -> DataFrame:
-        """``increments``, which have distinct keys, with the stored value of each of their other columns added."""
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
-        return self._with_stored(increments).groupBy(*self.keys).agg(*sums)
-
-    def _with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` and the stored rows with the same keys."""
-        if self._is_blank():
-            return rows
-        staged = stage(rows, {"buckets": f"collect_set({self._bucket_sql})"})
-        stored = self._rows(F.expr(f"_bucket IN ({', '.join(map(str, [-1, *staged.totals['buckets']]))})"))
-        return staged.frame.union(matching(stored, staged, self.keys).select(*rows.columns))
-
-    @property
-    def _bucket_sql(self) -> str:
-        return f"pmod(hash({', '.join(f'string({quoted(key)})' for key in self.keys)}), {self.N_BUCKETS})"
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_bucket", F.expr(self._bucket_sql)).sortWithinPartitions("_bucket")
-
-    def _rows(self, in_buckets: Column) -> DataFrame:
-        full_copy, *changes = self.current()
-        stored = self._read([full_copy]).where(in_buckets)
-        if changes:
-            changed = self._latest(changes, in_buckets)
-            untouched = null_safe_join(stored, changed.select(*self.keys), self.keys, "left_anti")
-            stored = untouched.unionByName(changed.drop("_written_after"))
-        return stored.drop("_bucket")
-
-    def _latest(self, changes: Sequence[Commit], in_buckets: Column) -> DataFrame:
-        changed = self._read(changes).where(in_buckets)
-        return latest_per_key(changed, self.keys, ["_written_after"]) if len(changes) > 1 else changed
-
-    def _is_blank(self) -> bool:
-        newest = self.newest()
-        return newest is None or newest.label == _CREATED
-
-    def _compact(self) -> None:
-        """Merge the newest writes back to the oldest one that they outweigh, which may be the full copy."""
-        writes = self.current()
-        sizes = [Location(self.spark, write.path).size() for write in writes]
-        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), None)
-        if first is not None:
-            rows = self._latest(writes[first:], F.lit(True)) if first else self.read()
-            self._write(self._bucketed(rows), "", writes[:first])
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        table = self.manifest(self.current()[-1])[name]
+        chosen = (folder for folder in table["folders"] if partitions is None or _partition_of(folder) in partitions)
+        return _read(self.spark, table, [self.path + folder for folder in chosen])
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -267,3 +141,16 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     table = Table(rows.sparkSession, path)
     table.replace(rows, partition_by=partition_by)
     return table.read()
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> dict[str, Any]:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return {"schema": rows.schema.jsonValue()}
+
+
+def _read(spark: SparkSession, written: dict[str, Any], paths: Sequence[str]) -> DataFrame:
+    return spark.read.schema(T.StructType.fromJson(written["schema"])).parquet(*paths)
+
+
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

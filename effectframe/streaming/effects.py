@@ -1,6 +1,6 @@
 """Streams that keep effects and error figures current. Every message counts once, however late it comes.
 
-Only counts and sums per key are carried along, and each micro-batch writes only the keys that it changed.
+Spark's state store carries the counts and sums per key, and each micro-batch upserts the keys that it changed.
 """
 
 from __future__ import annotations
@@ -11,23 +11,25 @@ from pyspark.sql import types as T
 
 from effectframe.functions.features import is_finite, utc_day
 from effectframe.functions.sql_text import double
-from effectframe.models.additive import EffectsModel, attach
+from effectframe.models.additive import EffectsModel, tables_of
 from effectframe.models.store import ModelStore
 from effectframe.models.training import fit
-from effectframe.operators.joins import lookup
+from effectframe.operators.joins import lookup, lookup_in_stream
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.fitting import saved_standard_model
 from effectframe.plans.inputs import MOVIE, USER, RatingTables, output_folder
-from effectframe.storage.tables import KeyedTable
-from effectframe.streaming.runner import Pace, distinct_messages, run
+from effectframe.storage.upserts import create_upserted, read_upserted, upsert
+from effectframe.streaming.runner import Pace, distinct_messages, run, run_into_table
 
 
 def _rated_messages(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return distinct_messages(spark, data_dir, pace).where(is_finite("rating"))
 
 
-def _movie_sums(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/movie_sums", ["movie_id"])
+def _messages_with_effects(tables: RatingTables, model: EffectsModel, pace: Pace) -> DataFrame:
+    """The rated messages, joined to what the model's expressions need."""
+    messages = _rated_messages(tables.spark, tables.data_dir, pace)
+    return lookup_in_stream(messages, tables.read("rating_feed"), tables_of(model.effects, messages), ("event_id",))
 
 
 def current_movie_effects(spark: SparkSession, folder: str, penalty: float = MOVIE.penalty) -> DataFrame:
@@ -35,7 +37,7 @@ def current_movie_effects(spark: SparkSession, folder: str, penalty: float = MOV
 
     The mean moves with every message, so it is applied here. Storing the effects would rewrite every movie every time.
     """
-    sums = _movie_sums(spark, folder).read()
+    sums = read_upserted(spark, f"{folder}/movie_sums")
     (mu,) = sums.selectExpr("sum(total) / sum(n)").first()
     bias = f"(total - n * {double(mu)}) / (n + {double(penalty)}) AS bias"
     return sums.selectExpr("movie_id", "n", "total / n AS mean_rating", bias)
@@ -48,9 +50,7 @@ def stream_movie_effects(
     folder = output_folder(spark, output_dir)
     by_movie = _rated_messages(spark, data_dir, pace).groupBy("movie_id")
     changes = by_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    sums = _movie_sums(spark, folder)
-    sums.create(changes.schema)
-    run(changes, folder, sums.upsert, pace)
+    run_into_table(changes, folder, "movie_sums", ["movie_id"], pace)
     return current_movie_effects(spark, folder)
 
 
@@ -69,26 +69,25 @@ def stream_user_effects(
 
     The model of the history is saved as ``frozen`` on the first run, so a restart carries on with the same one.
     """
-    folder = output_folder(spark, output_dir)
+    tables, folder = RatingTables(spark, data_dir), output_folder(spark, output_dir)
     store = ModelStore(spark, f"{folder}/frozen")
     if store.newest() is None:
-        store.save(fit(RatingTables(spark, data_dir).read("ratings"), "rating", [MOVIE, USER]))
+        store.save(fit(tables.read("ratings"), "rating", [MOVIE, USER]))
     history = store.load()
     frozen, past = EffectsModel(history.mu, history.n, (history["movie"],)), history["user"]
     n_history, history_sum = f"coalesce({past.count_sql}, 0)", f"coalesce({past.residual_sum_sql}, 0)"
     bias = f"({history_sum} + live_sum) / ({n_history} + n_live + {double(past.penalty)}) AS bias"
-    users = KeyedTable(spark, f"{folder}/user_effects", ["user_id"])
+    residual, users = F.col("rating") - frozen.prediction(fallback=True), f"{folder}/user_effects"
 
-    def write(messages: DataFrame, label: str) -> None:
-        residual = F.col("rating") - frozen.prediction(fallback=True)
-        by_user = attach(messages, frozen).groupBy("user_id")
-        live = users.added_to(by_user.agg(F.count("*").alias("n_live"), F.sum(residual).alias("live_sum")))
-        both = lookup(live, past.source)
-        users.upsert(both.selectExpr("user_id", f"{n_history} AS n_history", "n_live", "live_sum", bias), label)
+    def write(live: DataFrame, label: str) -> None:
+        both = lookup(live, past.source, unique_by=("user_id",))
+        changed = both.selectExpr("user_id", f"{n_history} AS n_history", "n_live", bias)
+        upsert(changed, users, ["user_id"], label=label)
 
-    users.create(T.StructType.fromDDL("user_id long, n_history long, n_live long, live_sum double, bias double"))
-    run(_rated_messages(spark, data_dir, pace).select("user_id", "movie_id", "rating"), folder, write, pace)
-    return users.read().drop("live_sum")
+    create_upserted(spark, users, T.StructType.fromDDL("user_id long, n_history long, n_live long, bias double"))
+    by_user = _messages_with_effects(tables, frozen, pace).groupBy("user_id")
+    run(by_user.agg(F.count("*").alias("n_live"), F.sum(residual).alias("live_sum")), folder, write, pace)
+    return read_upserted(spark, users)
 
 
 LIVE_USER_EFFECTS_SQL = sql.query(
@@ -108,24 +107,15 @@ def stream_daily_rmse(
     """Track the saved ``model``'s coverage and error per day in ``daily_errors``. Late ratings amend their own day."""
     tables, folder = RatingTables(spark, data_dir), output_folder(spark, output_dir)
     model = saved_standard_model(tables, folder).load().with_attributes(tables.genres)
-    days = KeyedTable(spark, f"{folder}/daily_errors", ["rating_day"])
-    sums = [
+    error = F.col("rating") - model.prediction()
+    figures = (
         F.count("*").alias("n"),
-        F.count("error").alias("n_covered"),
-        F.sum("error").alias("error_sum"),
-        F.sum(F.pow("error", 2)).alias("squared_sum"),
-    ]
-    figures = ["try_divide(error_sum, n_covered) AS mean_error", "sqrt(try_divide(squared_sum, n_covered)) AS rmse"]
-
-    def write(messages: DataFrame, label: str) -> None:
-        scored = model.transform(messages)
-        errors = scored.select(utc_day("ts").alias("rating_day"), F.expr("rating - prediction AS error"))
-        days.upsert(days.added_to(errors.groupBy("rating_day").agg(*sums)).selectExpr("*", *figures), label)
-
-    schema = "rating_day date, n long, n_covered long, error_sum double, squared_sum double"
-    days.create(T.StructType.fromDDL(f"{schema}, mean_error double, rmse double"))
-    run(_rated_messages(spark, data_dir, pace).select("user_id", "movie_id", "rating", "ts"), folder, write, pace)
-    return days.read().drop("error_sum", "squared_sum")
+        F.count(error).alias("n_covered"),
+        F.avg(error).alias("mean_error"),
+        F.sqrt(F.avg(F.pow(error, 2))).alias("rmse"),
+    )
+    changes = _messages_with_effects(tables, model, pace).groupBy(utc_day("ts").alias("rating_day")).agg(*figures)
+    return run_into_table(changes, folder, "daily_errors", ["rating_day"], pace, n_partitions=1)
 
 
 DAILY_ERRORS_SQL = sql.query(

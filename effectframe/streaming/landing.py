@@ -17,8 +17,8 @@ from effectframe.sources.deliveries import QUARANTINE, check_rating_lines
 from effectframe.sources.tables import BATCH_BYTES_PER_CORE, stream_options, stream_table
 from effectframe.storage.files import Location
 from effectframe.storage.scratch import scratch_scope, stage
-from effectframe.storage.tables import KeyedTable, Table
-from effectframe.streaming.runner import Pace, distinct_messages, run, start, wait_for
+from effectframe.storage.tables import Table
+from effectframe.streaming.runner import Pace, distinct_messages, run, run_into_table, start, wait_for
 
 _ARRIVAL_SCHEMA = "file_name string, archive_id long, folder string, size long"
 
@@ -107,10 +107,7 @@ def stream_latest_ratings(
     # A maximum does not mind repeated deliveries, so no state is spent on recognising them.
     newest = feed.dropna(subset=pair).groupBy(*pair).agg(F.max(F.struct("ts", "event_id", "rating")).alias("newest"))
     changes = newest.select(*pair, "newest.event_id", "newest.rating", "newest.ts")
-    current = KeyedTable(spark, f"{folder}/current_ratings", pair)
-    current.create(changes.schema)
-    run(changes, folder, current.upsert, pace)
-    return current.read()
+    return run_into_table(changes, folder, "current_ratings", pair, pace)
 
 
 LATEST_FEED_RATINGS_SQL = sql.query(

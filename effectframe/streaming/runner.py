@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ from effectframe.functions.sql_text import text
 from effectframe.sources.tables import stream_table
 from effectframe.storage.scratch import scratch_scope, stage
 from effectframe.storage.tables import batch_label
+from effectframe.storage.upserts import DEFAULT_PARTITIONS, create_upserted, read_upserted, upsert
 
 # State that must last for ever belongs on disk, not on the heap. A session's own choices take precedence.
 STATE_SETTINGS = {
@@ -96,6 +97,19 @@ def run(stream: DataFrame, folder: str, write: Callable[[DataFrame, str], object
     wait_for(start(stream, f"{folder}/checkpoint", write, pace))
 
 
+def run_into_table(
+    changes: DataFrame, folder: str, name: str, keys: Sequence[str], pace: Pace, n_partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
+    """Keep a readable copy of a streaming aggregation by ``keys``, and return it once the stream has ended.
+
+    Spark's state store holds the aggregates. The table only takes the rows that a micro-batch has changed.
+    """
+    spark, path = changes.sparkSession, f"{folder}/{name}"
+    create_upserted(spark, path, changes.schema, n_partitions)
+    run(changes, folder, lambda rows, label: upsert(rows, path, keys, label=label), pace)
+    return read_upserted(spark, path)
+
+
 def distinct_messages(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The rating feed with each message once. There is no watermark, because a repeat may come at any later time."""
     feed = stream_table(spark, data_dir, "rating_feed", pace.files_per_batch)

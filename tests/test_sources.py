@@ -10,6 +10,7 @@ from effectframe.sources.deliveries import load_archives, load_text_files
 from effectframe.sources.text import read_catalog_files, read_rating_files
 from effectframe.storage.scratch import small_table
 from effectframe.storage.tables import Table, VersionedFolder
+from effectframe.storage.upserts import read_upserted
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import MOVIE_LINES, RATING_LINES, write_archives, zipped
 from tests.comparing import assert_rows, assert_same_table, run_sql
@@ -167,17 +168,17 @@ def test_the_exported_files_hold_exactly_the_rewritten_lines(spark, tmp_path, aw
 
 
 def test_merging_ratings_can_be_stopped_and_repeated(spark, tmp_path, awkward_dir, stop_before_commit):
-    stop_before_commit(r"\.part\.")
+    stop_before_commit("/_commits/0+2")
     with pytest.raises(RuntimeError, match="on purpose"):
         records.upsert_ratings(spark, awkward_dir, str(tmp_path))
-    assert_rows(Table(spark, f"{tmp_path}/current_ratings").read().select("origin").distinct(), [("history",)])
+    assert_rows(read_upserted(spark, f"{tmp_path}/current_ratings").select("origin").distinct(), [("history",)])
     for _ in range(2):
         merged = records.upsert_ratings(spark, awkward_dir, str(tmp_path))
         assert_same_table(merged, run_sql(records.CURRENT_RATINGS_SQL, awkward_dir))
 
 
 def test_merging_a_catalog_again_changes_nothing(spark, tmp_path, awkward_dir, stop_before_commit):
-    stop_before_commit("/catalog/_commits/2/")
+    stop_before_commit("/catalog/_commits/0+2")
     with pytest.raises(RuntimeError, match="on purpose"):
         records.upsert_catalog(spark, awkward_dir, str(tmp_path))
     for _ in range(2):

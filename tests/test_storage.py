@@ -1,12 +1,15 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
 
 from effectframe.session import shared_folder
 from effectframe.storage.files import Location, OwnFolder
-from effectframe.storage.scratch import scratch_scope, small_table, stage
-from effectframe.storage.tables import KeyedTable, Table, batch_label, publish
+from effectframe.storage.scratch import FRUGAL_SETTINGS, scratch_scope, small_table, stage, stage_result
+from effectframe.storage.tables import PartitionedTables, Table, batch_label, publish
+from effectframe.storage.upserts import read_upserted, upsert
 from tests.comparing import assert_rows, physical_plan
 
 
@@ -62,17 +65,13 @@ def test_a_stopped_append_is_invisible_and_a_repeated_one_counts_once(spark, tmp
     assert_rows(table.read(), [(1, 1), (2, 2)])
 
 
-def test_many_appends_leave_few_folders_to_list_and_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(Table, "FAN_IN", 3)
+def test_a_reopened_table_holds_all_appends_and_knows_their_labels(spark, tmp_path):
     table = Table(spark, str(tmp_path))
-    for number in range(28):
+    for number in range(12):
         assert table.append(pairs(spark, (number, 0)), batch_label(number))
-    listings, names = [], Location.names
-    monkeypatch.setattr(Location, "names", lambda folder: listings.append(folder.path) or names(folder))
     reopened = Table(spark, str(tmp_path))
-    assert len(reopened.current()) == 2 and len(listings) < 12
     assert not reopened.append(pairs(spark, (-1, 0)), batch_label(3))
-    assert_rows(reopened.read(), [(number, 0) for number in range(28)])
+    assert_rows(reopened.read(), [(number, 0) for number in range(12)])
 
 
 def test_a_replaced_content_can_come_back_under_its_label(spark, tmp_path):
@@ -85,31 +84,49 @@ def test_a_label_cannot_lead_out_of_the_table(spark, tmp_path):
         Table(spark, str(tmp_path)).append(pairs(spark), "../elsewhere")
 
 
-def test_upserts_survive_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
-    for step in range(12):
+def test_the_last_upsert_of_each_key_wins_and_a_replayed_one_is_ignored(spark, tmp_path):
+    table, expected = str(tmp_path), {}
+    for step in range(7):
         changes = {None: step, step % 5: step}
-        table.upsert(pairs(spark, *changes.items()), f"step-{step}")
+        assert upsert(pairs(spark, *changes.items()), table, ["key"], label=batch_label(step), n_partitions=3 + step)
         expected.update(changes)
-    assert not table.upsert(pairs(spark, (0, -1)), "step-0")
-    assert len(table.current()) < 12
-    assert_rows(table.read(), expected.items())
-
-
-def test_small_changes_to_a_large_table_are_merged_without_copying_it(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.upsert(spark.range(50_000).selectExpr("id AS key", "0L AS value"))
-    for step in range(1, 13):
-        table.upsert(pairs(spark, (step % 2, step)))
-    assert table.current()[0].version == 1 and len(table.current()) <= KeyedTable.MAX_CHANGES
-    assert_rows(table.read().where("value > 0"), [(0, 12), (1, 11)])
-    assert "In(_bucket" in physical_plan(table.added_to(pairs(spark, (1, 1))))
-
-
-def test_merging_keeps_the_greatest_row_and_writes_only_touched_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.merge(pairs(spark, (1, 5), (2, None), (3, 5), (3, 4)), ["value"])
-    table.merge(pairs(spark, (1, 4), (1, None), (2, 0)), ["value"])
-    assert_rows(table.read(), [(1, 5), (2, 0), (3, 5)])
-    assert spark.read.parquet(table.current()[-1].path).where("key = 3").isEmpty()
-    assert_rows(table.added_to(pairs(spark, (1, 1), (None, 1))), [(1, 6), (None, 1)])
+    assert not upsert(pairs(spark, (0, -1)), table, ["key"], label=batch_label(6))
+    assert_rows(read_upserted(spark, table), expected.items())
+
+
+def test_an_upsert_rewrites_only_its_partitions_and_a_read_is_a_plain_scan(spark, tmp_path):
+    table = str(tmp_path)
+    upsert(spark.range(16_000).selectExpr("id AS key", "0L AS value"), table, ["key"])
+    upsert(pairs(spark, (7, 1)), table, ["key"])
+    assert spark.read.parquet(f"{PartitionedTables(spark, table).newest().path}/rows").count() < 1200
+    assert_rows(read_upserted(spark, table).groupBy("value").count(), [(0, 15_999), (1, 1)])
+    assert not any(step in physical_plan(read_upserted(spark, table)) for step in ("Join", "Aggregate", "Exchange"))
+
+
+def test_an_upsert_keeps_the_greatest_row(spark, tmp_path):
+    for batch in ([(1, 5), (2, None), (3, 5), (3, 4)], [], [(1, 4), (1, None), (2, 0)]):
+        upsert(pairs(spark, *batch), str(tmp_path), ["key"], ["value"])
+    assert_rows(read_upserted(spark, str(tmp_path)), [(1, 5), (2, 0), (3, 5)])
+
+
+def test_jobs_that_overlap_leave_the_settings_as_they_were(spark):
+    def current():
+        return {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
+
+    def first():
+        first_began.set()
+        assert second_began.wait(60)
+        return spark.range(1)
+
+    def second():
+        second_began.set()
+        earlier.result()
+        assert current() == FRUGAL_SETTINGS
+        return spark.range(1)
+
+    before, first_began, second_began = current(), Event(), Event()
+    with ThreadPoolExecutor() as pool:
+        earlier = pool.submit(stage_result, spark, first)
+        assert first_began.wait(60)
+        stage_result(spark, second)
+    assert current() == before != FRUGAL_SETTINGS
