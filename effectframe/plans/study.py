@@ -34,10 +34,12 @@ from effectframe.operators.splits import ThreeWaySplit
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.inputs import EFFECTS, KEYS, RatingTables, output_folder
 from effectframe.plans.splitting import split_history
+from effectframe.sources.archives import read_archive_folder
 from effectframe.sources.deliveries import JOINED, QUARANTINE, load_archives, load_text_files
+from effectframe.sources.fingerprints import archive_digests, fingerprint, text_file_digests
+from effectframe.sources.folders import Folder
 from effectframe.sources.tables import read_table
-from effectframe.storage.files import Location
-from effectframe.storage.scratch import small_table
+from effectframe.storage.scratch import scratch_scope, small_table
 from effectframe.storage.tables import Table, publish
 
 # The validation error that the final model has to stay below.
@@ -66,10 +68,16 @@ def identify_rows(joined: DataFrame) -> DataFrame:
 
 
 def _load_once(
-    spark: SparkSession, load: Callable[..., DataFrame], folders: Sequence[str], output_dir: str, **options: object
+    spark: SparkSession,
+    load: Callable[..., DataFrame],
+    digests: Callable[[str], DataFrame],
+    folders: Sequence[str],
+    output_dir: str,
+    **options: object,
 ) -> tuple[DataFrame, str]:
-    """The joined rows of a delivery, loaded unless they have been, and a name made of its folders and sizes."""
-    delivery = run_label(*((folder.rstrip("/"), Location(spark, folder).size()) for folder in folders), options)
+    """The joined rows of a delivery, loaded unless they have been, and a name that stands for its content."""
+    with scratch_scope():
+        delivery = run_label(*(fingerprint(digests(folder)) for folder in folders), options)
     joined, quarantine = (Table(spark, f"{output_dir}/{name}") for name in (JOINED, QUARANTINE))
     if not (joined.has(delivery) and quarantine.has(delivery)):
         load(spark, *folders, output_dir, delivery, **options)
@@ -90,9 +98,13 @@ def run_study(
     """Run the whole study on a folder of zip files, and return the report: the six models, then the validation.
 
     ``quarantine``, ``joined`` and the tables of ``study_table`` are published under ``output_dir``. Called again, it
-    keeps the finished stages unless the settings or the size of the delivery have changed.
+    reads the files for their fingerprint, and keeps the finished stages unless that or the settings have changed.
     """
-    joined, delivery = _load_once(spark, load_archives, [archive_dir], output_dir, numbered=numbered)
+
+    def digests(folder: str) -> DataFrame:
+        return archive_digests(read_archive_folder(spark, folder, numbered))
+
+    joined, delivery = _load_once(spark, load_archives, digests, [archive_dir], output_dir, numbered=numbered)
     return _study_delivery(joined, delivery, output_dir, settings).report
 
 
@@ -112,7 +124,11 @@ def repeat_study(
 
     :param at_once: how many studies run side by side. Each holds one copy of the ratings in scratch space meanwhile.
     """
-    joined, delivery = _load_once(spark, load_text_files, [ratings_dir, catalog_dir], output_dir)
+
+    def digests(folder: str) -> DataFrame:
+        return text_file_digests(Folder(spark, folder))
+
+    joined, delivery = _load_once(spark, load_text_files, digests, [ratings_dir, catalog_dir], output_dir)
 
     def report_of(seed: int) -> DataFrame:
         study = _study_delivery(joined, delivery, f"{output_dir}/seed-{seed}", replace(settings, seed=seed))

@@ -1,8 +1,7 @@
 """Lines of named members of zip archives.
 
 Tasks only inflate and decode. They emit blocks of whole lines, which are shuffled before they are cut up and parsed, so
-one very large archive keeps a single core busy for no longer than it takes to inflate it. An archive in a folder is
-streamed from its path, whatever its size.
+one very large archive keeps a single core busy for no longer than it takes to inflate it.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from effectframe.operators.joins import shuffle_partitions
 from effectframe.shipping import ship_with_tasks
-from effectframe.sources.folders import FileSystems, list_files
+from effectframe.sources.direct import FileSystems, direct_uri, list_files
+from effectframe.sources.folders import Folder
 
 ship_with_tasks(__name__)
 
@@ -49,17 +49,44 @@ _DAMAGE = (
 )
 
 
-def read_archive_folder(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
-    """The rows of ``list_files`` with an ``archive_id``, a hash of the file's path within ``folder``.
+class ArchiveFolder:
+    """A folder of zip files on any storage that the session can read.
+
+    Its file system decides how they are opened. Where there is a ``direct_uri``, tasks stream files of any size.
+    Elsewhere Spark hands over each file whole, and fails on one above ``spark.sql.sources.binaryFile.maxLength``.
 
-    :param numbered: take the id from the start of the file's own name instead, as in ``17_export.zip`` or ``17.zip``.
-        A name without a number is then refused, and so is a number that two files have.
+    :param numbered: take an archive's id from the start of its own name, as in ``17_export.zip`` or ``17.zip``, and not
+        from a hash of its path in the folder. A name without a number is then refused, and so is a number used twice.
     """
-    number = F.regexp_extract("file_name", r"(?:^|/)(-?[0-9]+)(_[^/]*|\.zip)\z", 1).try_cast("long")
-    archive_id = number if numbered else F.xxhash64("file_name")
-    archives = list_files(spark, folder).select(archive_id.alias("archive_id"), "*")
-    check_ids(archives)
-    return archives
+
+    def __init__(self, spark: SparkSession, path: str, numbered: bool = False):
+        self.spark, self.path, self._direct = spark, path, direct_uri(spark, path)
+        number = F.regexp_extract("file_name", r"(?:^|/)(-?[0-9]+)(_[^/]*|\.zip)\z", 1).try_cast("long")
+        self._archive_id = (number if numbered else F.xxhash64("file_name")).alias("archive_id")
+        self._last_listed = Folder(spark, path)
+
+    def list(self) -> DataFrame:
+        """``archive_id``, ``file_name`` and ``size`` of the files that are there now."""
+        self._last_listed = Folder(self.spark, self.path)
+        files = list_files(self.spark, self._direct) if self._direct else self._last_listed.listing()
+        archives = files.select(self._archive_id, "file_name", "size")
+        check_ids(archives)
+        return archives
+
+    def open(self, listed: DataFrame) -> DataFrame:
+        """Some rows of ``list`` in the form that ``read_members`` takes."""
+        if self._direct:
+            return listed.select("archive_id", "file_name", F.lit(self._direct).alias("folder"))
+        folder, names = self._last_listed, listed.select("file_name").toArrow()["file_name"].to_pylist()
+        empty = folder.listing().where("size = 0").join(listed, "file_name", "left_semi")
+        contents = folder.scan("binaryFile", names).select("file_name", F.col("content").alias("zip_bytes"))
+        return contents.union(empty.select("file_name", F.lit(b""))).select(self._archive_id, "*")
+
+
+def read_archive_folder(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """Every file of an ``ArchiveFolder``, for ``read_members``."""
+    archives = ArchiveFolder(spark, folder, numbered)
+    return archives.open(archives.list())
 
 
 def check_ids(archives: DataFrame) -> None:
@@ -72,18 +99,13 @@ def check_ids(archives: DataFrame) -> None:
 def read_members(archives: DataFrame, names: Sequence[str] = (RATINGS_MEMBER, CATALOG_MEMBER)) -> DataFrame:
     """``archive_id, file_name, member_name, line_no, line_text, reason`` for the members with these base ``names``.
 
-    An archive is either a file, as ``read_archive_folder`` lists it, or a row that holds its ``zip_bytes``.
+    An archive is a row of ``read_archive_folder``, or any other that holds its ``zip_bytes``.
     Lines end at LF, CRLF or CR, and bytes that are not UTF-8 become U+FFFD. An archive is read whole or not at all: if
     it cannot be opened or a wanted member is damaged, it gives a single row that has a ``reason`` and no line.
     """
     wanted, block_characters = frozenset(names), BLOCK_CHARACTERS
     schema = to_arrow_schema(T.StructType.fromDDL(_BLOCK_SCHEMA))
-    if "zip_bytes" in archives.columns:
-        sources = archives.select("archive_id", "file_name", "zip_bytes")
-    else:
-        # A listing is small, so Spark would otherwise give all its files to one task.
-        n_tasks = shuffle_partitions(archives.sparkSession)
-        sources = archives.select("archive_id", "file_name", "folder").repartition(n_tasks, "archive_id")
+    sources = spread_archives(archives)
     blocks = sources.mapInArrow(lambda batches: _unpack(batches, schema, wanted, block_characters), _BLOCK_SCHEMA)
     lines = blocks.repartition("archive_id", "member_name", "first_line").select(
         "*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text")
@@ -97,10 +119,18 @@ def is_member(name: str) -> Column:
     return F.substring_index("member_name", "/", -1) == name
 
 
-def _unpack(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, names: frozenset[str], block_characters: int
-) -> Iterator[pa.RecordBatch]:
-    pending, pending_size, file_systems = [], 0, FileSystems()
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """What ``opened_archives`` needs of each archive, dealt out over the cluster."""
+    if "zip_bytes" in archives.columns:
+        return archives.select("archive_id", "file_name", "zip_bytes")
+    # A listing is small, so Spark would otherwise give all its files to one task.
+    n_tasks = shuffle_partitions(archives.sparkSession)
+    return archives.select("archive_id", "file_name", "folder").repartition(n_tasks, "archive_id")
+
+
+def opened_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
+    """Within a task, each archive's row and its file, which stays open until the next one is asked for."""
+    file_systems = FileSystems()
     for batch in batches:
         for position in range(batch.num_rows):
             (archive,) = batch.slice(position, 1).to_pylist()
@@ -108,35 +138,43 @@ def _unpack(
                 file = file_systems.open(archive["folder"], archive["file_name"])
             else:
                 file = io.BytesIO(archive["zip_bytes"] or b"")
-            for block in _blocks(file, names, block_characters):
-                pending.append({"archive_id": archive["archive_id"], "file_name": archive["file_name"], **block})
-                pending_size += len(block.get("text") or block.get("reason") or " ")
-                if pending_size >= block_characters:
-                    yield pa.RecordBatch.from_pylist(pending, schema)
-                    pending, pending_size = [], 0
+            with file:
+                yield archive, file
+
+
+def _unpack(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, names: frozenset[str], block_characters: int
+) -> Iterator[pa.RecordBatch]:
+    pending, pending_size = [], 0
+    for archive, file in opened_archives(batches):
+        for block in _blocks(file, names, block_characters):
+            pending.append({"archive_id": archive["archive_id"], "file_name": archive["file_name"], **block})
+            pending_size += len(block.get("text") or block.get("reason") or " ")
+            if pending_size >= block_characters:
+                yield pa.RecordBatch.from_pylist(pending, schema)
+                pending, pending_size = [], 0
     if pending:
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
 def _blocks(file: BinaryIO, names: frozenset[str], block_characters: int) -> Iterator[dict]:
-    with file:
-        try:
-            archive = zipfile.ZipFile(file)
-            # Of members with the same full name, the last one counts.
-            members = {info.filename: info for info in archive.infolist() if info.filename.rpartition("/")[2] in names}
-            # A checksum is known to be right only at a member's end, so all are read once before any line is given out.
-            for info in members.values():
-                with archive.open(info) as member:
-                    while member.read(block_characters):
-                        pass
-        except _DAMAGE as error:
-            yield {"reason": f"unreadable archive: {str(error) or type(error).__name__}"}
-            return
-        for name, info in members.items():
-            with io.TextIOWrapper(archive.open(info), encoding="utf-8", errors="replace") as member:
-                first_line = 1
-                while block := member.read(block_characters):
-                    if not block.endswith("\n"):
-                        block += member.readline()
-                    yield {"member_name": name, "first_line": first_line, "text": block.removesuffix("\n")}
-                    first_line += block.count("\n")
+    try:
+        archive = zipfile.ZipFile(file)
+        # Of members with the same full name, the last one counts.
+        members = {info.filename: info for info in archive.infolist() if info.filename.rpartition("/")[2] in names}
+        # A checksum is known to be right only at a member's end, so all are read once before any line is given out.
+        for info in members.values():
+            with archive.open(info) as member:
+                while member.read(block_characters):
+                    pass
+    except _DAMAGE as error:
+        yield {"reason": f"unreadable archive: {str(error) or type(error).__name__}"}
+        return
+    for name, info in members.items():
+        with io.TextIOWrapper(archive.open(info), encoding="utf-8", errors="replace") as member:
+            first_line = 1
+            while block := member.read(block_characters):
+                if not block.endswith("\n"):
+                    block += member.readline()
+                yield {"member_name": name, "first_line": first_line, "text": block.removesuffix("\n")}
+                first_line += block.count("\n")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,18 @@ from effectframe.functions.records import (
 from effectframe.operators.joins import Lookup, lookup
 from effectframe.operators.ranking import expand_range
 from effectframe.sources.archives import CATALOG_MEMBER, is_member, read_archive_folder, read_members
-from effectframe.sources.text import read_lines
-from effectframe.storage.files import Location
-from effectframe.storage.scratch import scratch_scope, small_table, stage
+from effectframe.sources.folders import Folder
+from effectframe.sources.text import check_all_read, folder_lines
+from effectframe.storage.scratch import Sized, scratch_scope, stage
 from effectframe.storage.tables import Table
 
 JOINED = "joined"
 QUARANTINE = "quarantine"
 
+# The two kinds of text files.
+RATINGS = "ratings"
+CATALOG = "catalog"
+
 
 def check_rating_lines(lines: DataFrame, other: Column | None = None) -> DataFrame:
     """Parse rating lines. Unusable rows get a ``reason``; good ones drop their ``line_text``.
@@ -38,28 +42,43 @@ def check_rating_lines(lines: DataFrame, other: Column | None = None) -> DataFra
     return slimmed.select(*lines.columns, *RATING_FIELDS)
 
 
-def _join_catalog_lines(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A left join in which copies of a catalog line are counted first, so that no task has to take them all."""
-    entries = stage(catalog.groupBy(*CATALOG_FIELDS).agg(F.count("*").alias("_copies")), {"most": "max(_copies)"})
-    matched = lookup(ratings, Lookup(("movie_id",), entries)).withColumn("_one", F.lit(1)).fillna({"_copies": 1})
+def check_catalog_lines(lines: DataFrame) -> DataFrame:
+    """Parse catalog lines. Those without a valid id get a ``reason``."""
+    return parse_catalog(lines).withColumn("reason", catalog_defect())
+
+
+def text_lines(folder: Folder, kind: str, names: Collection[str] | None = None) -> DataFrame:
+    """The lines of a folder of this ``kind``, ready to be checked."""
+    return folder_lines(folder, names).withColumns({"kind": F.lit(kind), "reason": F.lit(None).cast("string")})
+
+
+def catalog_entries(catalog: DataFrame) -> Sized:
+    """The distinct good ones of some checked catalog lines. Copies are counted, so no task has to take them all."""
+    counted = catalog.where("ok").groupBy(*CATALOG_FIELDS).agg(F.count("*").alias("_copies"))
+    return stage(counted, {"most": "max(_copies)"})
+
+
+def join_catalog(ratings: DataFrame, entries: Sized, kept: Sequence[str]) -> DataFrame:
+    """The fields and ``kept`` columns of the good rating lines, left-joined to every catalog line of their movie."""
+    usable = ratings.where("reason IS NULL").select(*kept, *RATING_FIELDS)
+    matched = lookup(usable, Lookup(("movie_id",), entries)).withColumn("_one", F.lit(1)).fillna({"_copies": 1})
     return expand_range(matched, "_one", "_copies", "_copy", longest=entries.totals["most"] or 1).drop("_copy")
 
 
-def _load(lines: DataFrame, is_catalog: Column, kept: Sequence[str], output_dir: str, label: str) -> DataFrame:
-    spark = lines.sparkSession
+def _parse(lines: DataFrame, is_catalog: Column) -> DataFrame:
+    tagged = lines.withColumn("is_catalog", is_catalog.eqNullSafe(True))
+    return stage(check_rating_lines(tagged, other=F.col("is_catalog"))).frame
+
+
+def _publish(parsed: DataFrame, kept: Sequence[str], output_dir: str, label: str) -> DataFrame:
+    spark, columns = parsed.sparkSession, parsed.drop("is_catalog", *RATING_FIELDS).columns
+    ratings, catalog = parsed.where("NOT is_catalog"), check_catalog_lines(parsed.where("is_catalog").select(*columns))
+
+    # The quarantine is published first, so a published joined table means that the whole load is done.
+    rejected = ratings.select(*columns).union(catalog.select(*columns)).where("reason IS NOT NULL")
+    Table(spark, f"{output_dir}/{QUARANTINE}").replace(rejected, label)
     joined = Table(spark, f"{output_dir}/{JOINED}")
-    with scratch_scope():
-        tagged = lines.withColumn("is_catalog", is_catalog.eqNullSafe(True))
-        parsed = stage(check_rating_lines(tagged, other=F.col("is_catalog"))).frame
-        ratings = parsed.where("NOT is_catalog")
-        catalog = parse_catalog(parsed.where("is_catalog").select(*lines.columns))
-        catalog = catalog.withColumn("reason", catalog_defect())
-
-        # The quarantine is published first, so a published joined table means that the whole load is done.
-        rejected = ratings.select(*lines.columns).union(catalog.select(*lines.columns)).where("reason IS NOT NULL")
-        Table(spark, f"{output_dir}/{QUARANTINE}").replace(rejected, label)
-        usable = ratings.where("reason IS NULL").select(*kept, *RATING_FIELDS)
-        joined.replace(_join_catalog_lines(usable, catalog.where("ok")), label)
+    joined.replace(join_catalog(ratings, catalog_entries(catalog), kept), label)
     return joined.read()
 
 
@@ -73,7 +92,8 @@ def load_archives(
     ``numbered`` says that file names begin with the archives' ids.
     """
     lines = read_members(read_archive_folder(spark, archive_dir, numbered))
-    return _load(lines, is_member(CATALOG_MEMBER), ["archive_id"], output_dir, label)
+    with scratch_scope():
+        return _publish(_parse(lines, is_member(CATALOG_MEMBER)), ["archive_id"], output_dir, label)
 
 
 def load_text_files(
@@ -81,14 +101,12 @@ def load_text_files(
 ) -> DataFrame:
     """Like ``load_archives``, for unpacked rating files and catalog files.
 
-    Spark cannot read a file whose name starts with '_' or '.', so each such file is named in the quarantine.
+    Files of any name are loaded. If a listed file has not given its lines, this fails before anything is published.
     """
-    folders = {"ratings": ratings_dir, "catalog": catalog_dir}
-    ratings, catalog = (read_lines(spark, folder).withColumn("kind", F.lit(kind)) for kind, folder in folders.items())
-    lines = ratings.union(catalog).withColumn("reason", F.lit(None).cast("string"))
-    hidden = [(path, kind) for kind, folder in folders.items() for path in Location(spark, folder).hidden_entries()]
-    skipped = small_table(spark, hidden, "file_name string, kind string").withColumn(
-        "reason", F.lit("hidden file name")
-    )
-    is_catalog = F.expr("kind = 'catalog' AND reason IS NULL")
-    return _load(lines.unionByName(skipped, allowMissingColumns=True), is_catalog, [], output_dir, label)
+    folders = {RATINGS: Folder(spark, ratings_dir), CATALOG: Folder(spark, catalog_dir)}
+    ratings, catalog = (text_lines(folder, kind) for kind, folder in folders.items())
+    with scratch_scope():
+        parsed = _parse(ratings.union(catalog), F.col("kind") == CATALOG)
+        for kind, folder in folders.items():
+            check_all_read(folder, parsed.where(F.col("kind") == kind))
+        return _publish(parsed, [], output_dir, label)

@@ -1,108 +1,115 @@
-"""Listing and opening delivered files on the executors, through PyArrow's file systems.
+"""Delivered files of any name, read through the session's own file systems, with none left out unnoticed.
 
-Spark's own readers list on one machine, skip empty files and names that start with '_' or '.', and can hand over a
-binary file only whole.
+Spark's readers pass over some names without a word, such as those that start with '_' or '.'. So a folder is listed
+separately, and the listing is compared with what a reader sees. The files that it overlooks are given plain names in a
+Hadoop mount table, which exists only in that reader's options. Nothing is copied or renamed, and these files are split,
+decompressed and read on the executors like any other. As in every Spark scan, the driver holds the names of the files.
 """
 
 from __future__ import annotations
 
-import io
+import itertools
 import re
-from collections.abc import Iterator
-from functools import reduce
-from typing import BinaryIO
+from collections.abc import Collection, Iterable
+from functools import cached_property, reduce
+from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from effectframe.shipping import ship_with_tasks
 from effectframe.storage.files import Location
-from effectframe.storage.scratch import small_table, stage
-
-ship_with_tasks(__name__)
-
-READ_BUFFER_BYTES = 1 << 20
-
-# The side files in which Hadoop keeps the checksums of local files.
-_CHECKSUM_FILE = r"(^|/)\.[^/]+\.crc$"
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``folder``, ``file_name`` (the path within it) and ``size`` of every file below a folder, a level at a time.
-
-    Mount tables are resolved first. A file system that PyArrow cannot reach is refused here, before any task starts.
-    """
-    # Hadoop has scheme names of its own for S3.
-    root = re.sub(r"^s3[an]:", "s3:", Location(spark, folder).resolved_uri())
-    file_system, top = pyarrow.fs.FileSystem.from_uri(root)
-    if file_system.get_file_info(top).type != pyarrow.fs.FileType.Directory:
-        raise NotADirectoryError(folder)
-
-    levels, waiting, n_waiting = [], small_table(spark, [("",)], "file_name string"), 1
-    while n_waiting:
-        entries = waiting.mapInArrow(lambda batches: _entries(batches, root), "file_name string, size long")
-        level = stage(entries, {"n_folders": "count_if(size IS NULL)"})
-        levels.append(level.frame)
-        n_waiting = level.totals["n_folders"]
-        waiting = level.frame.where("size IS NULL").repartition(spark.sparkContext.defaultParallelism, "file_name")
-    files = reduce(DataFrame.union, levels).where(F.isnotnull("size") & ~F.col("file_name").rlike(_CHECKSUM_FILE))
-    return files.select(F.lit(root).alias("folder"), "file_name", "size")
-
-
-def _entries(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """What lies directly in some sub-folders of ``root``. A folder has no size."""
-    file_system, top = pyarrow.fs.FileSystem.from_uri(root)
-    for batch in batches:
-        for parent in batch["file_name"].to_pylist():
-            found = file_system.get_file_info(pyarrow.fs.FileSelector(f"{top}/{parent}".rstrip("/")))
-            names = pa.array([f"{parent}/{entry.base_name}".lstrip("/") for entry in found], pa.string())
-            yield pa.record_batch({"file_name": names, "size": pa.array([entry.size for entry in found], pa.int64())})
-
-
-class FileSystems:
-    """Opens listed files within a task, connecting once per folder."""
-
-    def __init__(self) -> None:
-        self._connected: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
-
-    def open(self, folder: str, file_name: str) -> BinaryIO:
-        if folder not in self._connected:
-            self._connected[folder] = pyarrow.fs.FileSystem.from_uri(folder)
-        file_system, top = self._connected[folder]
-        return io.BufferedReader(_StoredFile(file_system.open_input_file(f"{top}/{file_name}")), READ_BUFFER_BYTES)
-
-
-class StorageFailure(Exception):
-    """The storage failed while a file was read. The task is retried; the file is not taken for damaged."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A seekable remote file whose read errors cannot be mistaken for errors in its content."""
-
-    def __init__(self, file: pa.NativeFile):
-        self._file = file
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        try:
-            return self._file.seek(offset, whence)
-        except pa.ArrowInvalid as error:
-            # The zip reader probes positions before the start of short files, and expects this error there.
-            raise OSError(str(error)) from error
-
-    def readinto(self, buffer: memoryview) -> int:
-        try:
-            return self._file.readinto(buffer)
-        except OSError as error:
-            raise StorageFailure(str(error)) from error
-
-    def close(self) -> None:
-        self._file.close()
-        super().close()
+from effectframe.storage.scratch import small_table
+
+# What Hadoop, Spark, file managers and this library leave beside data: markers, checksums and unfinished copies.
+BOOKKEEPING = (
+    r"(^|/)(_SUCCESS|_manifest\.json|\.DS_Store|\.[^/]+\.crc|[^/]+\._COPYING_|[^/]+_\$folder\$)$"
+    r"|(^|/)(_temporary|_spark_metadata|\.spark-staging-[^/]+)/"
+)
+
+# A task sets up a mount table for each file that it opens, so a table is kept short.
+FILES_PER_MOUNT_TABLE = 500
+
+_READER_OPTIONS = {
+    # Whatever the session says, a file that has gone or cannot be decoded fails the read.
+    "ignoreMissingFiles": "false",
+    "ignoreCorruptFiles": "false",
+    # Hadoop's checksum layer for local files cannot open a name with a colon, or a file that was corrected by hand.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# A mount table is forgotten after use, and shares the session's connections to the storage behind it.
+_MOUNT_OPTIONS = {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"}
+_MOUNT_TABLE = "effectframe"
+
+
+class UnreadFiles(OSError):
+    """Some listed files did not reach the reader, so its rows would be incomplete."""
+
+    def __init__(self, folder: str, names: Iterable[str]):
+        self.names = sorted(names)
+        super().__init__(f"{len(self.names)} files in {folder} went unread, the first being {self.names[:5]}.")
+
+
+class Folder:
+    """The data files below a folder, or a single file, as they were when first listed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._given = Location(spark, path)
+        self._top = self._given if self._given.is_folder() else self._given.parent()
+
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """The bytes in each file, by its path within the folder."""
+        return {name: size for name, size in self._given.files() if not re.search(BOOKKEEPING, name)}
+
+    def listing(self) -> DataFrame:
+        return small_table(self.spark, self.sizes.items(), "file_name string, size long")
+
+    def scan(self, source: str, names: Collection[str] | None = None) -> DataFrame:
+        """``file_name`` and the columns of a Spark file ``source``, for all files or for those with these names.
+
+        An empty file has no row. If any other file is out of the reader's reach, this raises ``UnreadFiles``.
+        """
+        wanted = {name for name in (self.sizes if names is None else names) if self.sizes.get(name) != 0}
+        if gone := wanted - self.sizes.keys():
+            raise UnreadFiles(self.path, gone)
+        scans = []
+        if names is None or len(names) == len(self.sizes):
+            in_sight = _names_in(self._scan_in_place("binaryFile"))
+            # Otherwise a file has arrived since the listing, and only a scan by name leaves it out.
+            if in_sight <= wanted:
+                scans, wanted = [self._scan_in_place(source)], wanted - in_sight
+        for some in itertools.batched(sorted(wanted), FILES_PER_MOUNT_TABLE):
+            if unread := set(some) - _names_in(self._scan_mounted("binaryFile", some)):
+                raise UnreadFiles(self.path, unread)
+            scans.append(self._scan_mounted(source, some))
+        return reduce(DataFrame.union, scans or [self._scan_mounted(source, ())])
+
+    def _reader(self, source: str) -> DataFrameReader:
+        return self.spark.read.format(source).options(**_READER_OPTIONS)
+
+    def _scan_in_place(self, source: str) -> DataFrame:
+        rows = self._reader(source).load(self._given.as_pattern(), recursiveFileLookup=True)
+        encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(self._top.uri()) + 2))
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return rows.select(F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"), "*")
+
+    def _scan_mounted(self, source: str, names: tuple[str, ...]) -> DataFrame:
+        # The suffix is kept because it tells Spark how a file is compressed.
+        aliases = [str(number) + "".join(re.findall(r"\.[a-z0-9]+\Z", name)) for number, name in enumerate(names)]
+        top = self._top.uri()
+        links = {
+            f"fs.viewfs.mounttable.{_MOUNT_TABLE}.link./{alias}": f"{top}/{quote(name)}"
+            for alias, name in zip(aliases, names, strict=True)
+        }
+        paths = [f"viewfs://{_MOUNT_TABLE}/{alias}" for alias in aliases]
+        rows = self._reader(source).options(**_MOUNT_OPTIONS, **links).load(paths)
+        number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
+        return rows.select(F.get(F.split(F.lit("//".join(names)), "//"), number).alias("file_name"), "*")
+
+
+def _names_in(binary_scan: DataFrame) -> set[str]:
+    """The files for which Spark plans a task. Their content is not opened."""
+    return set(binary_scan.select("file_name").toArrow()["file_name"].to_pylist())

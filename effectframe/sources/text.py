@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from effectframe.functions.records import CATALOG_FIELDS, RATING_FIELDS, parse_catalog, parse_ratings
+from effectframe.sources.folders import Folder, UnreadFiles
 from effectframe.storage.tables import Commit, VersionedFolder
 
+# Files with these suffixes are decompressed by Spark, and may turn out to hold nothing.
+COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+BYTE_ORDER_MARK_BYTES = 3
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` for every line of a file, or of all files below a folder.
+    """``file_name`` and ``line_text`` for every line of a file, or of the data files of any name below a folder.
 
     A byte-order mark at the start of a file is dropped. The CSV reader is not used, because it gives a meaning to
     quotes and drops fields beyond the schema.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    return folder_lines(Folder(spark, path))
+
+
+def folder_lines(folder: Folder, names: Collection[str] | None = None) -> DataFrame:
+    """The lines of a folder that has been listed, or of some of its files."""
+    return folder.scan("text", names).withColumnRenamed("value", "line_text")
+
+
+def check_all_read(folder: Folder, lines: DataFrame) -> None:
+    """Raise ``UnreadFiles`` unless ``lines`` has the ``file_name`` of every listed file that must hold a line."""
+    read = lines.select("file_name").distinct().toArrow()["file_name"].to_pylist()
+    due = {name for name, size in folder.sizes.items() if size not in (0, BYTE_ORDER_MARK_BYTES)}
+    if unread := [name for name in due.difference(read) if not name.endswith(COMPRESSED)]:
+        raise UnreadFiles(folder.path, unread)
 
 
 def read_rating_files(spark: SparkSession, path: str) -> DataFrame:

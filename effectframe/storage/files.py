@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import itertools
 import json
+import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+LISTING_THREADS = 16
+
 
 class Location:
     """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._path = self._class("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,33 +28,48 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def parent(self) -> Location:
+        return Location(self._spark, self._files.makeQualified(self._path).getParent().toString())
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if the folder is missing."""
         if not self.is_folder():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # The paths come over as one text, because a call to the JVM for each would cost more than the listing.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        each = self._class("org.apache.commons.collections4.IteratorUtils").getIterator(paths)
+        joined = self._class("org.apache.commons.lang3.StringUtils").join(each, "\0\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0\0") if path)
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of every file below this folder, or the name and size of this file."""
+        waiting = [""]
+        with ThreadPoolExecutor(LISTING_THREADS) as pool:
+            while waiting:
+                folders, waiting = waiting, []
+                listings = pool.map(lambda folder: Location(self._spark, f"{self.path}/{folder}")._entries(), folders)
+                for folder, entries in zip(folders, listings, strict=True):
+                    yield from ((folder + name, size) for name, size in entries if size is not None)
+                    waiting += [f"{folder}{name}/" for name, size in entries if size is None]
+
+    def _entries(self) -> list[tuple[str, int | None]]:
+        """The name of each entry and, for a file, its size."""
+        entries = self._files.listStatus(self._path)
+        return [(entry.getPath().getName(), entry.getLen() if entry.isFile() else None) for entry in entries]
+
+    def uri(self) -> str:
+        """The whole path, percent-encoded as in the ``_metadata`` of a Spark scan."""
+        qualified = self._files.makeQualified(self._path).toString()
+        return self._class("org.apache.hadoop.fs.Path")(qualified).toUri().toString().rstrip("/")
+
+    def as_pattern(self) -> str:
+        """The path in a form that Spark's readers do not take for a pattern of other paths."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
 
     def resolved_uri(self) -> str:
         """Where the path really lies, after following mount tables and links. It must exist."""
         return self._files.resolvePath(self._path).toUri().toASCIIString()
 
-    def hidden_entries(self) -> list[str]:
-        """The non-empty files and folders below this one that Spark's readers skip for a leading '_' or '.'."""
-        hidden = []
-        for depth in itertools.count():
-            level = self.path + "/[^._]*" * depth
-            if not self._matches(f"{level}/*"):
-                return hidden
-            paths = (entry.getPath() for entry in self._matches(f"{level}/[._]*"))
-            hidden += [path.toString() for path in paths if self._files.getContentSummary(path).getLength()]
-
-    def _matches(self, pattern: str) -> Any:
-        return self._files.globStatus(self._class("org.apache.hadoop.fs.Path")(pattern)) or []
-
     def touch(self) -> None:
         """Create an empty file, failing if it exists."""
         self._files.create(self._path, False).close()

@@ -12,31 +12,31 @@ from effectframe.functions.records import RATING_FIELDS
 from effectframe.operators.joins import lookup
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.inputs import RatingTables, output_folder
-from effectframe.sources.archives import RATINGS_MEMBER, check_ids, is_member, read_archive_folder, read_members
+from effectframe.sources.archives import RATINGS_MEMBER, ArchiveFolder, check_ids, is_member, read_members
 from effectframe.sources.deliveries import QUARANTINE, check_rating_lines
 from effectframe.sources.tables import BATCH_BYTES_PER_CORE, stream_options, stream_table
 from effectframe.storage.files import Location
-from effectframe.storage.scratch import scratch_scope, stage
+from effectframe.storage.scratch import scratch_scope, small_table, stage
 from effectframe.storage.tables import Table
 from effectframe.streaming.runner import Pace, distinct_messages, run, run_into_table, start, wait_for
 
-_ARRIVAL_SCHEMA = "file_name string, archive_id long, folder string, size long"
+_ARRIVAL_SCHEMA = "file_name string, archive_id long, size long"
 
 
 class Inbox:
     """A folder in which archives arrive, and the log of those that have. Senders must move finished files into place.
 
-    The executors list the folder once per look, not once per micro-batch. New archives are logged in files of one
+    The folder is listed once per look, not once per micro-batch. New archives are logged in files of one
     micro-batch each, and it is this log that the stream reads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, log_dir: str, pace: Pace, numbered: bool):
-        self.spark, self.folder, self.log_dir, self.pace, self.numbered = spark, folder, log_dir, pace, numbered
+    def __init__(self, archives: ArchiveFolder, log_dir: str, pace: Pace):
+        self.spark, self.archives, self.log_dir, self.pace = archives.spark, archives, log_dir, pace
 
     def log_arrivals(self) -> None:
         """Each file of the log appears whole or not at all, so after a stop this logs just what is still missing."""
         with scratch_scope():
-            present = read_archive_folder(self.spark, self.folder, self.numbered)
+            present = self.archives.list()
             if has_log := Location(self.spark, self.log_dir).is_folder():
                 logged = self.spark.read.schema(_ARRIVAL_SCHEMA).parquet(self.log_dir)
                 check_ids(present.unionByName(logged))
@@ -58,22 +58,25 @@ def watch_archive_folder(
 ) -> DataFrame:
     """Append the rating lines of each zip file that arrives to ``ratings``, and what is unusable to ``quarantine``."""
     ratings, quarantine = Table(spark, f"{output_dir}/ratings"), Table(spark, f"{output_dir}/{QUARANTINE}")
-    inbox = Inbox(spark, archive_dir, f"{output_dir}/arrivals", pace, numbered)
+    inbox = Inbox(ArchiveFolder(spark, archive_dir, numbered), f"{output_dir}/arrivals", pace)
     inbox.log_arrivals()
-    lines = read_members(inbox.stream()).where(is_member(RATINGS_MEMBER) | F.isnotnull("reason"))
 
-    def accepted(checked: DataFrame) -> DataFrame:
-        return checked.where("reason IS NULL").select("archive_id", "member_name", "line_no", *RATING_FIELDS)
+    def checked_lines(arrivals: DataFrame) -> DataFrame:
+        lines = read_members(inbox.archives.open(arrivals))
+        return check_rating_lines(lines.where(is_member(RATINGS_MEMBER) | F.isnotnull("reason")))
 
-    def write(checked: DataFrame, label: str) -> None:
-        quarantine.append(checked.where("reason IS NOT NULL").select(*lines.columns), label)
-        ratings.append(accepted(checked), label)
+    def rows_by_table(lines: DataFrame) -> dict[Table, DataFrame]:
+        accepted = lines.where("reason IS NULL").select("archive_id", "member_name", "line_no", *RATING_FIELDS)
+        return {quarantine: lines.where("reason IS NOT NULL").drop(*RATING_FIELDS), ratings: accepted}
 
-    stream = check_rating_lines(lines)
-    quarantine.create(lines.schema)
-    ratings.create(accepted(stream).schema)
+    def write(arrivals: DataFrame, label: str) -> None:
+        for table, rows in rows_by_table(stage(checked_lines(arrivals)).frame).items():
+            table.append(rows, label)
+
+    for table, rows in rows_by_table(checked_lines(small_table(spark, [], _ARRIVAL_SCHEMA))).items():
+        table.create(rows.schema)
     looking = {"chore": inbox.log_arrivals, "pause": pace.seconds(spark)} if pace.interval else {}
-    wait_for(start(stream, f"{output_dir}/checkpoint", write, pace), **looking)
+    wait_for(start(inbox.stream(), f"{output_dir}/checkpoint", write, pace), **looking)
     return ratings.read()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import os
 import random
 import warnings
 import zipfile
@@ -179,3 +180,19 @@ def write_archives(folder: Path, archives: Iterable[tuple[int, str, bytes]]) ->
     for archive_id, file_name, content in archives:
         (folder / f"{archive_id}_{file_name}").write_bytes(content)
     return str(folder)
+
+
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def correct_in_place(file: Path, content: str | bytes) -> None:
+    """Give a file other content, but the size and the modification time that it had."""
+    before = file.stat()
+    write_files(file.parent, {file.name: content})
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert file.stat().st_size == before.st_size

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -76,6 +78,21 @@ def either_join(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("no_broadcast")
 
 
+@pytest.fixture
+def depot(spark: SparkSession, tmp_path: Path) -> Callable[[str], str]:
+    """A function that names a path below ``tmp_path`` by a scheme which exists only in the session's settings."""
+    table, hadoop = uuid.uuid4().hex, spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.depot.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    hadoop.set("fs.depot.impl.disable.cache", "true")
+    hadoop.set(f"fs.viewfs.mounttable.{table}.link./store", tmp_path.as_uri())
+    return lambda path: f"depot://{table}/store{path.removeprefix(str(tmp_path))}"
+
+
+@pytest.fixture(params=["local", "only Spark"])
+def either_storage(request: pytest.FixtureRequest) -> Callable[[str], str]:
+    return str if request.param == "local" else request.getfixturevalue("depot")
+
+
 @pytest.fixture
 def small_broadcast_limit(settings) -> int:
     settings({BROADCAST_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "1"})

@@ -76,10 +76,10 @@ def test_no_corrupted_byte_stops_the_scan_or_alters_a_line(spark):
     assert_rows(lines.groupBy("archive_id", "line_text").count().drop("archive_id").distinct(), [("1::2::3::4", 20)])
 
 
-def test_a_folder_of_archives_reads_like_the_table(spark, tmp_path, awkward_dir):
+def test_a_folder_of_archives_reads_like_the_table(spark, tmp_path, awkward_dir, either_storage):
     folder = write_archives(tmp_path / "in box" / "day=1", awkward_tables.build()["rating_archives"])
     lines, unreadable = brute_force.archive_lines(brute_force.table(awkward_dir, "rating_archives"))
-    found = read_members(read_archive_folder(spark, str(Path(folder).parent), numbered=True))
+    found = read_members(read_archive_folder(spark, either_storage(str(Path(folder).parent)), numbered=True))
     assert_rows(found.where("reason IS NULL").select(*LINE_COLUMNS), lines)
     expected = [(number, f"day=1/{number}_export 1+1 (é).zip") for number in unreadable]
     assert_rows(found.where("reason IS NOT NULL").select("archive_id", "file_name"), expected)
@@ -140,6 +140,7 @@ def test_loading_text_files(spark, tmp_path):
             (1, 20, 3.5, 2, "One", "War"),
             (1, 20, 3.5, 2, "Two", "War"),
             (2, 99, 0.5, 4, None, None),
+            (3, 10, 1, 5, "", ""),
         ],
     )
     assert_rows(
@@ -148,7 +149,6 @@ def test_loading_text_files(spark, tmp_path):
             ("1::10::NA::3", "invalid rating"),
             ("2::99", "wrong number of fields"),
             ("x::Three::War", "invalid movie_id"),
-            (None, "hidden file name"),
         ],
     )
 

@@ -60,17 +60,17 @@ def test_a_restarted_stream_loses_and_repeats_nothing(
     assert_same_table(job(spark, data_dir, str(output), FILE_BY_FILE), run_sql(statement, data_dir))
 
 
-def test_arriving_archives_land_exactly_once(spark, tmp_path, awkward_dir, stop_before_commit):
+def test_arriving_archives_land_exactly_once(spark, tmp_path, awkward_dir, stop_before_commit, either_storage):
     output, archives = f"{tmp_path}/out", TABLES["rating_archives"]
     inbox = write_archives(tmp_path / "inbox", archives[::2])
     stop_before_commit("/ratings/_commits/.*batch-1")
     with pytest.raises(StreamingQueryException, match="on purpose"):
-        landing.watch_archive_folder(spark, inbox, output, Pace(files_per_batch=3), numbered=True)
+        landing.watch_archive_folder(spark, either_storage(inbox), output, Pace(files_per_batch=3), numbered=True)
     write_archives(tmp_path / "inbox", archives[1::2])
     for archive_id, file_name, _ in archives[1::2]:
         # These files arrive late and keep the modification time that they had long ago.
         os.utime(f"{inbox}/{archive_id}_{file_name}", (86_400, 86_400))
-    landed = landing.watch_archive_folder(spark, inbox, output, numbered=True)
+    landed = landing.watch_archive_folder(spark, either_storage(inbox), output, numbered=True)
 
     delivered = brute_force.table(awkward_dir, "rating_archives")
     assert_rows(landed, brute_force.archived_ratings(delivered))

@@ -1,4 +1,6 @@
+import io
 import math
+import zipfile
 from statistics import fmean, stdev
 
 import pytest
@@ -7,12 +9,12 @@ from effectframe import Table, ThreeWaySplit, fit, split_three_ways, tuned_effec
 from effectframe.cli import main
 from effectframe.models.study import StudySettings, compare_models, error_curves, validation_error
 from effectframe.plans.inputs import EFFECTS
-from effectframe.plans.study import compare_all_models, identify_rows, run_study, run_study_any_table
+from effectframe.plans.study import compare_all_models, identify_rows, repeat_study, run_study, run_study_any_table
 from effectframe.storage import scratch
 from effectframe.storage.scratch import small_table
 from effectframe.storage.tables import VersionedFolder
 from tests import awkward_tables, brute_force
-from tests.awkward_tables import write_archives
+from tests.awkward_tables import correct_in_place, write_archives, write_files
 from tests.comparing import assert_rows, run_sql
 
 STAGES = ["quarantine", "joined", "splits", "curves", "penalties", "comparison", "model", "predictions", "report"]
@@ -114,6 +116,31 @@ def test_a_repeated_study_follows_the_settings_of_its_latest_run(spark, tmp_path
     assert len(Table(spark, f"{tmp_path}/out/joined").commits()) == 1
 
 
+def stored_zip(lines):
+    """An archive without compression, whose size depends only on the length of its lines."""
+    with zipfile.ZipFile(buffer := io.BytesIO(), "w") as archive:
+        archive.writestr("ratings.dat", lines)
+    return buffer.getvalue()
+
+
+@pytest.mark.parametrize("packed", [True, False], ids=["archives", "text files"])
+def test_a_correction_of_the_same_size_gives_the_report_of_a_fresh_run(spark, tmp_path, depot, packed):
+    lines = "".join(f"{i % 13}::{i % 7}::{1 + i * i % 5}.0::{i}\n" for i in range(300))
+    corrected, pack = lines.replace("::2.0::", "::4.5::"), stored_zip if packed else str
+    inbox, catalog = write_files(tmp_path / "in", {"_export": pack(lines)}), write_files(tmp_path / "catalog", {})
+    output, settings = f"{tmp_path}/out", StudySettings(grid=(0, 5), repeats=1)
+
+    def report():
+        if packed:
+            return run_study(spark, depot(inbox), output, settings)
+        return repeat_study(spark, inbox, catalog, output, [1], settings)
+
+    report()
+    correct_in_place(tmp_path / "in/_export", pack(corrected))
+    joined = brute_force.joined_archives([{"archive_id": 1, "zip_bytes": stored_zip(corrected)}])
+    assert_rows(report().select("step", "n_scored", "rmse"), brute_force.study_report(joined, grid=(0, 5), repeats=1))
+
+
 def test_a_study_of_nothing_reports_no_errors(spark, tmp_path):
     report = run_study(spark, write_archives(tmp_path / "in", []), f"{tmp_path}/out")
     assert_rows(report.drop("method"), [(step, 0, None) for step in range(1, 8)])
