@@ -9,6 +9,7 @@ from effectframe.models.tuning import sweep_hold_outs, tuned_effects, winners
 from effectframe.operators.sampling import assign_folds, stratified_sample
 from effectframe.operators.splits import SplitRule, ThreeWaySplit, repeated_hold_outs, split_three_ways, split_two_ways
 from effectframe.session import build_session
+from effectframe.sources.sync import SyncedTable
 from effectframe.storage.scratch import scratch_scope
 from effectframe.storage.tables import Table, publish
 from effectframe.storage.upserts import read_upserted, upsert
@@ -21,6 +22,7 @@ __all__ = [
     "RefreshableModel",
     "SplitRule",
     "StudySettings",
+    "SyncedTable",
     "Table",
     "ThreeWaySplit",
     "assign_folds",

@@ -26,6 +26,7 @@ from effectframe.plans import (
 )
 from effectframe.session import build_session
 from effectframe.sources.deliveries import load_archives, load_text_files
+from effectframe.sources.sync import DEFAULT_PARTITIONS, SyncedTable
 from effectframe.storage.tables import publish
 from effectframe.streaming import effects, landing, scoring
 from effectframe.streaming.runner import Pace
@@ -160,6 +161,15 @@ def build_parser() -> argparse.ArgumentParser:
         "catalog",
         "output",
     )
+    sync = command(
+        "sync-text",
+        "keep a joined table in step with folders of unpacked files, and list the files that changed",
+        lambda spark, args: SyncedTable(spark, args.output, args.partitions).sync(args.ratings, args.catalog),
+        "ratings",
+        "catalog",
+        "output",
+    )
+    sync.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="in how many parts to store the table")
     watch = command(
         "watch-archives",
         "append the ratings of new zip files to a table",
