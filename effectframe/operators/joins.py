@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -72,6 +73,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def always_shuffled(table: Sized) -> Sized:
+    """Mark a table that is about as large as the rows looked up in it, so that a broadcast would save nothing."""
+    return replace(table, frame=table.frame.hint("merge"), n_bytes=sys.maxsize)
+
+
 def with_row_id(rows: DataFrame, column: str) -> DataFrame:
     """Mark the column that tells the rows apart. The mark stays on it through projections, joins and staging."""
     marked = F.col(quoted(column)).alias(column, metadata={_ROW_ID: True})
