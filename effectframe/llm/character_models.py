@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,49 +33,25 @@ class HashTable:
         return np.where(self.hashes[places] == hashes, self.values[places], self.values[-1])
 
 
-@dataclass(frozen=True)
-class LevelCounts:
-    """What a level needs to know of all its n-grams, also of those that the model does not hold.
-
-    ``once`` and ``twice`` are the numbers of n-grams with these counts. ``context_totals`` has, for each n-gram held,
-    the summed counts of all with its context. ``continuations`` has the number that end in each of the ``suffixes``.
-    """
-
-    once: int
-    twice: int
-    context_totals: np.ndarray
-    suffixes: np.ndarray
-    continuations: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray) -> LevelCounts:
-        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        _, context_of = np.unique(_row_hashes(grams[:, :-1]), return_inverse=True)
-        _, examples, continuations = np.unique(_row_hashes(grams[:, 1:]), return_index=True, return_counts=True)
-        return cls(once, twice, np.bincount(context_of, counts)[context_of], grams[examples, 1:], continuations)
-
-
 class CharacterModel:
     """The model of one language, estimated from distinct n-grams (rows of code points) and their counts.
 
     Each level holds the discounted probability of its n-grams and the weight that each context passes to the level
     below. Lower levels count in how many different longer n-grams an n-gram occurs, not how often.
-
-    If ``grams`` are only some of the language's n-grams, ``whole`` describes all of them. The probability of those left
-    out is passed to the level below.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, whole: LevelCounts | None = None):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
         self.levels: list[tuple[HashTable, HashTable]] = []
         while grams.shape[1]:
-            whole = whole or LevelCounts.of(grams, counts)
-            discount = (whole.once + 3) / (whole.once + 2 * whole.twice + 4)
-            shares = (counts - discount) / whole.context_totals
+            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+            discount = (once + 3) / (once + 2 * twice + 4)
             contexts, context_of = np.unique(_row_hashes(grams[:, :-1]), return_inverse=True)
+            shares = (counts - discount) / np.bincount(context_of, counts)[context_of]
             own = HashTable(_row_hashes(grams), shares, missing=0)
             passed_down = HashTable(contexts, 1 - np.bincount(context_of, shares), missing=1)
             self.levels.insert(0, (own, passed_down))
-            grams, counts, whole = whole.suffixes, whole.continuations, None
+            _, examples, counts = np.unique(_row_hashes(grams[:, 1:]), return_index=True, return_counts=True)
+            grams = grams[examples, 1:]
 
 
 def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray:

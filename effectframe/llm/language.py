@@ -1,7 +1,8 @@
 """Language identification: the language whose character model finds a text least surprising, or a rejection.
 
-Spark counts the character n-grams of every labelled text. A share of those texts is first scored by models that have
-not seen them, which calibrates both the confidence and the cross-entropy beyond which a text is rejected.
+The models are fitted on a bounded, seeded sample of whole labelled texts, of which every n-gram is kept. A share of the
+sample is first scored by models that have not seen it, which calibrates both the confidence and the cross-entropy
+beyond which a text is rejected.
 """
 
 from __future__ import annotations
@@ -19,20 +20,28 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import computed_once
 from effectframe.llm.arrays import row_slices, rows_as_binary, sliced, text_bytes
-from effectframe.llm.character_models import CharacterModel, LevelCounts, cross_entropies, gram_blocks
+from effectframe.llm.character_models import CharacterModel, cross_entropies, gram_blocks
 from effectframe.llm.columns import Carried, named, text_or_empty
-from effectframe.llm.numbering import uniform
+from effectframe.operators.joins import Lookup, lookup, matching
+from effectframe.operators.ranking import top_per_group
 from effectframe.shipping import ship_with_tasks
-from effectframe.storage.scratch import Sized, small_table, stage
+from effectframe.storage.scratch import scratch_scope, stage
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 
-CALIBRATION_SHARE = 0.1
-MIN_CALIBRATION_TEXTS = 10
 MIN_CONFIDENCE = 0.5
 
+# Of a language's sampled texts, the second and then one in so many calibrate.
+CALIBRATE_ONE_IN = 5
+
+# A language's variance is shrunk towards that of all languages, which counts as this many texts of its own.
+POOLED_TEXTS = 10
+
+# The most that the measured n-gram counts may take on the driver. The models that tasks get are about as large.
+MAX_COUNT_BYTES = 512 << 20
+
 # Characters are not independent evidence, so a text of n of them counts as n to one of these powers.
 EVIDENCE_POWERS = tuple(step / 10 for step in range(3, 11))
 
@@ -40,10 +49,6 @@ EVIDENCE_POWERS = tuple(step / 10 for step in range(3, 11))
 NOISY_LENGTH = 1000
 
 COUNTING_BYTES = 4 << 20
-CODE_POINT_BYTES = 4
-
-# Everything is counted twice: in all texts, and in those that do not calibrate.
-_COUNTS = ("n_all", "n_rest")
 
 
 @dataclass(frozen=True)
@@ -61,36 +66,34 @@ class LanguageIdentifier:
 def fit_language_identifier(
     labelled: DataFrame,
     order: int = 4,
-    max_ngrams: int = 1_000_000,
+    max_texts: int = 1000,
+    max_characters: int = 5_000_000,
+    seed: int = 0,
     false_rejections: float = 0.01,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageIdentifier:
-    """Learn from every whole text that has a label and a letter. Repeated rows all count.
+    """Learn from a sample of the texts that have a label and a letter. Equal texts of a language count once.
 
-    :param max_ngrams: bounds the highest order of the models, which are sent to every task. Each language keeps its
-        most frequent n-grams, up to an equal share of this number. Discounts, context totals and the lower orders come
-        from all n-grams, and the lower orders are kept whole.
+    :param max_texts: the most labelled texts per language. They are drawn by a hash of the ``seed`` and the text.
+    :param max_characters: ends the draw earlier where texts are long. Each language has an equal share of it, but at
+        least one text. There are no more n-grams than characters, so this bounds the models, whatever the script.
     :param false_rejections: the share of a language's own texts that may exceed its margin, by Cantelli's inequality.
-        A language with fewer than ``MIN_CALIBRATION_TEXTS`` calibration texts gets no margin and rejects nothing by it.
     """
     texts = labelled.select(named(label_column).cast("string").alias("label"), text_or_empty(text_column).alias("text"))
-    texts = texts.dropna().withColumn("calibrates", uniform(0, "text") < CALIBRATION_SHARE)
-    counts = _ngram_counts(texts, order)
-    frequent, suffixes = _frequent_ngrams(counts.frame, order, max_ngrams), _suffixes(counts.frame, order)
-    counts.release()
-    languages = tuple(sorted(suffixes["label"].unique().to_pylist()))
-    if not languages:
-        return LanguageIdentifier(order, (), (), (), (), 1.0)
+    with scratch_scope():
+        sample = _sample(texts.dropna().where(F.col("text").rlike(r"\pL")), max_texts, max_characters, seed)
+        counts = _ngram_counts(sample, order)
+        languages = tuple(sorted(counts["label"].unique().to_pylist()))
+        if not languages:
+            return LanguageIdentifier(order, (), (), (), (), 1.0)
 
-    def models(count: str) -> tuple[CharacterModel, ...]:
-        own_rows = ((pc.field("label") == language) & (pc.field(count) > 0) for language in languages)
-        return tuple(_model(frequent.filter(own), suffixes.filter(own), count, order) for own in own_rows)
+        def models(count: str) -> tuple[CharacterModel, ...]:
+            own_rows = (counts.filter((pc.field("label") == name) & (pc.field(count) > 0)) for name in languages)
+            return tuple(CharacterModel(_code_points(own, order), own[count].to_numpy()) for own in own_rows)
 
-    unseen = _with_entropies(
-        texts.where(F.col("calibrates") & F.col("label").isin(*languages)), models("n_rest"), order
-    )
-    return LanguageIdentifier(order, languages, models("n_all"), *_calibrate(unseen, languages, false_rejections))
+        unseen = _with_entropies(sample.where("calibrates"), models("n_rest"), order)
+        return LanguageIdentifier(order, languages, models("n_all"), *_calibrate(unseen, languages, false_rejections))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text_column: str = "text") -> DataFrame:
@@ -124,37 +127,30 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text_col
     return carried.restore(chosen, "language", "best_language", "cross_entropy", "confidence", "rejected")
 
 
-def _ngram_counts(texts: DataFrame, order: int) -> Sized:
-    """Every label and n-gram with its ``_COUNTS``, and a ``grade`` that rises with its frequency."""
-    partial = texts.mapInArrow(lambda batches: _count(batches, order), "label string, gram binary, n long, n_rest long")
-    totals = partial.groupBy("label", "gram").agg(F.sum("n").alias("n_all"), F.sum("n_rest").alias("n_rest"))
-    return stage(totals.withColumn("grade", F.floor(8 * F.log2(F.col("n_all") + uniform(0, "gram")))))
+def _sample(texts: DataFrame, max_texts: int, max_characters: int, seed: int) -> DataFrame:
+    """``label``, ``text`` and ``calibrates`` of the drawn texts. They are chosen by their hashes and lengths alone."""
+    key = ("label", "draw")
+    hashed = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    distinct = hashed.select(*key, F.length("text").alias("length")).distinct()
+    drawn = stage(top_per_group(distinct, ["label"], ["draw"], max_texts), {"n_languages": "count_if(place = 1)"})
+    share = max_characters / max(drawn.totals["n_languages"], 1)
 
+    # A text that would use up much of its language's share waits until the others have had their turn.
+    in_turn = Window.partitionBy("label").orderBy(F.col("length") > share / 10, "draw")
+    turns = drawn.frame.withColumns({"turn": F.row_number().over(in_turn), "used": F.sum("length").over(in_turn)})
+    fitting = turns.where((F.col("turn") == 1) | (F.col("used") <= share))
+    chosen = stage(fitting.select(*key, (F.col("turn") % CALIBRATE_ONE_IN == 2).alias("calibrates")))
+    sample = lookup(matching(hashed, chosen, key).distinct(), Lookup(key, chosen), unique_by=key)
+    return stage(sample.select("label", "text", "calibrates")).frame
 
-def _frequent_ngrams(counts: DataFrame, order: int, max_ngrams: int) -> pa.Table:
-    """At most ``max_ngrams`` rows of ``counts``, each with the totals of its context over all rows."""
-    by_grade = defaultdict(list)
-    for label, grade, n_grams in counts.groupBy("label", "grade").count().collect():
-        by_grade[label].append((grade, n_grams))
-    admitted = []
-    for label, grades in by_grade.items():
-        room = max_ngrams // len(by_grade)
-        admitted += [(label, grade) for grade, n_grams in sorted(grades, reverse=True) if (room := room - n_grams) >= 0]
-    wanted = F.broadcast(small_table(counts.sparkSession, admitted, "label string, grade long"))
-    context = Window.partitionBy("label", F.substring("gram", 1, CODE_POINT_BYTES * (order - 1)))
-    totalled = counts.withColumns({f"{count}_context": F.sum(count).over(context) for count in _COUNTS})
-    return totalled.join(wanted, ["label", "grade"], "left_semi").toArrow()
 
-
-def _suffixes(counts: DataFrame, order: int) -> pa.Table:
-    """Per label and n-gram of the next lower order: how many n-grams end in it, and how many of them once or twice."""
-    suffix = F.substring("gram", CODE_POINT_BYTES + 1, CODE_POINT_BYTES * (order - 1))
-    tallies = (
-        F.expr(f"count_if({count} {condition}) AS {count}{name}")
-        for count in _COUNTS
-        for name, condition in (("", "> 0"), ("_once", "= 1"), ("_twice", "= 2"))
-    )
-    return counts.groupBy("label", suffix.alias("gram")).agg(*tallies).toArrow()
+def _ngram_counts(sample: DataFrame, order: int) -> pa.Table:
+    """Every label and n-gram, counted in all texts and in the rest that does not calibrate."""
+    partial = sample.mapInArrow(lambda rows: _count(rows, order), "label string, gram binary, n long, n_rest long")
+    counts = stage(partial.groupBy("label", "gram").agg(F.sum("n").alias("n_all"), F.sum("n_rest").alias("n_rest")))
+    if counts.n_bytes > MAX_COUNT_BYTES:
+        raise ValueError(f"The sample's n-grams take {counts.n_bytes} bytes. Lower max_texts or max_characters.")
+    return counts.frame.toArrow()
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -169,17 +165,6 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 yield pa.record_batch([*keys, counts, counts * (not calibrates)], ["label", "gram", "n", "n_rest"])
 
 
-def _model(frequent: pa.Table, suffixes: pa.Table, count: str, order: int) -> CharacterModel:
-    whole = LevelCounts(
-        once=suffixes[f"{count}_once"].to_numpy().sum(),
-        twice=suffixes[f"{count}_twice"].to_numpy().sum(),
-        context_totals=frequent[f"{count}_context"].to_numpy(),
-        suffixes=_code_points(suffixes, order - 1),
-        continuations=suffixes[count].to_numpy(),
-    )
-    return CharacterModel(_code_points(frequent, order), frequent[count].to_numpy(), whole)
-
-
 def _code_points(rows: pa.Table, width: int) -> np.ndarray:
     data, _ = text_bytes(rows["gram"].combine_chunks())
     return data.view(np.uint32).reshape(len(rows), width)
@@ -217,13 +202,30 @@ def _calibrate(
     moments = F.array(*(F.sum(F.pow(own, exponent) / _noise()) for exponent in range(3)))
     # A mislabelled text may cost no more than a one-in-a-million guess, or a few of them would decide the power.
     losses = F.array(*(F.sum(F.least(_surprise(own, power), F.lit(math.log(1e6)))) for power in EVIDENCE_POWERS))
-    usual, margins = dict.fromkeys(languages, 0.0), dict.fromkeys(languages, math.inf)
-    total_loss = np.zeros(len(EVIDENCE_POWERS))
-    summaries = unseen.where("length > 0").groupBy("label").agg(F.count("*"), moments, losses)
-    for label, n_texts, (weight, first, second), loss in summaries.collect():
-        total_loss += loss
-        if n_texts >= MIN_CALIBRATION_TEXTS:
-            variance = max(second - first**2 / weight, 0) / (n_texts - 1)
-            usual[label] = round(first / weight, 6)
-            margins[label] = round(math.sqrt(variance * (1 / false_rejections - 1)), 6)
-    return tuple(usual.values()), tuple(margins.values()), EVIDENCE_POWERS[total_loss.round(6).argmin()]
+    summaries = sorted(unseen.where("length > 0").groupBy("label").agg(F.count("*"), moments, losses).collect())
+    total_loss = sum((loss for *_, loss in summaries), np.zeros(len(EVIDENCE_POWERS)))
+    measured = {
+        label: (n_texts, first / weight, max(second - first**2 / weight, 0))
+        for label, n_texts, (weight, first, second), _ in summaries
+    }
+    return *_margins(measured, languages, false_rejections), EVIDENCE_POWERS[total_loss.round(6).argmin()]
+
+
+def _margins(
+    measured: dict[str, tuple[int, float, float]], languages: Sequence[str], false_rejections: float
+) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    """From each language's number of calibration texts, their mean cross-entropy and their summed squares around it.
+
+    The fewer texts a language has, the more it leans on the pooled variance, and the wider its margin is for the doubt
+    about its mean. A language of a single text has none to spare and takes the highest mean of the others. Only if no
+    language has two calibration texts is there no variance to go by, and then no text is too surprising.
+    """
+    freedom = sum(n_texts - 1 for n_texts, _, _ in measured.values())
+    pooled = sum(squares for _, _, squares in measured.values()) / freedom if freedom else math.inf
+    borrowed = 1, max((mean for _, mean, _ in measured.values()), default=0.0), 0.0
+    usual, margins = [], []
+    for n_texts, mean, squares in (measured.get(language, borrowed) for language in languages):
+        variance = (squares + POOLED_TEXTS * pooled) / (n_texts - 1 + POOLED_TEXTS) * (1 + 1 / n_texts)
+        usual.append(round(mean, 6))
+        margins.append(round(math.sqrt(variance * (1 / false_rejections - 1)), 6))
+    return tuple(usual), tuple(margins)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
+import struct
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from fractions import Fraction
 from itertools import combinations
 
+import xxhash
+
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -40,7 +45,7 @@ def quality_measures(text: str | None) -> tuple:
 
 
 def license_places(text: str | None) -> tuple:
-    found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_ASCII_LOWER))
+    found = license_words(text)
     phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
     split = {label: phrase.split() for label, phrase in phrases.items()}
     places = [
@@ -148,3 +153,87 @@ def mix_targets(sizes: dict, weights: dict, share: Fraction, max_epochs: Fractio
         full = {source: max_epochs * sizes[source] for source in offers if offers[source] > max_epochs * sizes[source]}
         targets.update(full or offers)
     return {source: float(targets.get(source, 0)) for source in sizes}
+
+
+def _as_bytes(value: int | str | bytes) -> bytes:
+    return struct.pack("<i", value) if isinstance(value, int) else value.encode() if isinstance(value, str) else value
+
+
+def xxhash64(*values: int | str | bytes | None) -> int:
+    """Spark's function of that name, unsigned. A number is an INT; a BIGINT is given as its eight bytes."""
+    state = 42
+    for value in values:
+        state = state if value is None else xxhash.xxh64_intdigest(_as_bytes(value), state)
+    return state
+
+
+def murmur3(*values: int | str | None) -> int:
+    """Spark's ``hash``, unsigned: MurmurHash3, except that each trailing byte is mixed in as a block of its own."""
+
+    def rotated(number: int, bits: int) -> int:
+        return (number << bits | number % 2**32 >> 32 - bits) % 2**32
+
+    state = 42
+    for data in (_as_bytes(value) for value in values if value is not None):
+        for block in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+            state = rotated(state ^ rotated(block * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+        state = state % 2**32 ^ len(data)
+        for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+            state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def shard_places(sources: dict[int, str | None], n_shards: int, seed: int = 0) -> list[tuple[int, int, int]]:
+    def uniform(*values: object) -> float:
+        return (xxhash64(*values) >> 11) / 2**53
+
+    fractions = {}
+    for name in set(sources.values()):
+        own = sorted((i for i in sources if sources[i] == name), key=lambda i: uniform(seed, struct.pack("<q", i)))
+        fractions.update({doc_id: (rank + uniform(seed + 1, name)) / len(own) for rank, doc_id in enumerate(own)})
+    shards = defaultdict(list)
+    for rank, doc_id in enumerate(sorted(fractions, key=fractions.get)):
+        shards[rank * n_shards // len(sources)].append(doc_id)
+    return [(doc_id, shard, slot) for shard, ids in shards.items() for slot, doc_id in enumerate(ids)]
+
+
+def quality_scores(texts: dict[int, str | None], trusted: set[int], n_buckets: int = 1 << 14) -> dict[int, float]:
+    def buckets(text: str | None) -> list[int]:
+        found, hashes = words(text), []
+        for before, word in zip([None, *found], found, strict=False):
+            debris = "".join(char for char in word if unicodedata.category(char)[0] not in "LM")
+            hashes += [murmur3(word), murmur3(1, before, word), murmur3(2, debris)]
+        return [value % n_buckets for value in hashes]
+
+    own = {doc_id: buckets(text) for doc_id, text in texts.items()}
+    raw, good = (Counter(bucket for doc_id in ids for bucket in own[doc_id]) for ids in (texts, trusted))
+    scale = good.total() / raw.total()
+    ratios = {bucket: round(1000 * math.log((good[bucket] + 5) / (scale * n + 5))) for bucket, n in raw.items()}
+    return {doc_id: sum(map(ratios.get, found)) / (1000 * max(len(found), 1)) for doc_id, found in own.items()}
+
+
+def license_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_ASCII_LOWER))
+
+
+def notice_scores(text: str | None, wording: str, decisive: str, verbatim: bool) -> list[float]:
+    """The score of each span of the text that counts as this notice, by comparing all trigrams with all."""
+    ours, theirs, key = map(license_words, (text, wording, decisive))
+    key_start = next(q for q in range(len(theirs)) if theirs[q : q + len(key)] == key)
+    votes, bands, scores = defaultdict(list), [], []
+    for p in range(len(ours) - 2):
+        for q in range(len(theirs) - 2):
+            if ours[p : p + 3] == theirs[q : q + 3]:
+                votes[p - q].append(q)
+    for diagonal in sorted(votes):
+        if verbatim or not bands or diagonal - bands[-1][-1] > 4:
+            bands.append([])
+        bands[-1].append(diagonal)
+    for band in bands:
+        found = [{q + i for q in votes[diagonal] for i in range(3)} for diagonal in band]
+        starts = [diagonal + q for diagonal in band for q in votes[diagonal]]
+        score = len(set().union(*found)) / max(len(theirs), max(starts) + 3 - min(starts))
+        decided = any(each.issuperset(range(key_start, key_start + len(key))) for each in found)
+        if len(starts) == len(theirs) - 2 if verbatim else decided and score >= 0.7:
+            scores.append(score)
+    return scores

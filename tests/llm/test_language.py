@@ -1,16 +1,20 @@
+import math
+import pickle
+import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
-from effectframe.llm import character_models, jobs
+from effectframe.llm import character_models, jobs, language
 from effectframe.llm.character_models import ALPHABET_SIZE, CharacterModel, gram_blocks, probabilities
 from effectframe.llm.language import fit_language_identifier, identify_languages
 from effectframe.storage.scratch import small_table
 from tests import brute_force
 from tests.comparing import assert_rows, assert_same_table
 from tests.llm.corpus import LONG_TEXT, assert_clashing_columns_kept, documents, with_clashing_columns, write_table
-from tests.llm.plain import prose
+from tests.llm.plain import prose, xxhash64
 
 # Made-up languages. The first two are close relatives.
 SYLLABLES = {
@@ -75,32 +79,59 @@ def test_held_out_texts_are_named_and_foreign_ones_rejected(spark):
     assert_clashing_columns_kept(rows)
 
 
-def test_the_model_is_bounded_and_ties_go_to_the_first_language(spark):
+def test_ties_go_to_the_first_language(spark):
     text = " ".join(prose(0, 500))
-    identifier = fit_language_identifier(small_table(spark, [("b", text), ("a", text)], SCHEMA), max_ngrams=200)
-    assert all(50 < len(model.levels[-1][0].hashes) <= 101 for model in identifier.models)
+    identifier = fit_language_identifier(small_table(spark, [("b", text), ("a", text)], SCHEMA))
     assert_rows(
         identify_languages(documents(spark, [text]), identifier).select("best_language", "confidence"), [("a", 0.5)]
     )
     assert identify_languages(documents(spark, []), identifier).isEmpty()
 
 
-def test_a_bounded_model_is_still_estimated_from_all_ngrams(spark):
-    text = " ".join([*prose(0, 500), "жук"])
-    counts = counted_grams([text], 4)
-    full = CharacterModel(as_rows(counts), np.array([*counts.values()]))
-    (model,) = fit_language_identifier(small_table(spark, [("a", text)], SCHEMA), max_ngrams=100).models
-
-    kept, _ = model.levels[-1]
-    assert 50 < len(kept.hashes) <= 101 < len(counts)
-    assert kept.values == pytest.approx(full.levels[-1][0].get(kept.hashes))
-    continuations = Counter(gram[1:] for gram in counts)
-    assert probabilities([model], as_rows(continuations))[0] == pytest.approx(
-        [kneser_ney(continuations, gram) for gram in continuations], rel=1e-5
-    )
-    for context in (counts.most_common(1)[0][0][:3], " жу"):
-        endings = as_rows(f"{context}{chr(code)}" for code in range(ALPHABET_SIZE))
-        assert probabilities([model], endings).sum() == pytest.approx(1)
+def test_predictions_and_scores_equal_those_of_plain_models_of_the_drawn_texts(spark, either_join):
+    texts = {lang: [" ".join(prose(seed, 12, parts)) for seed in range(30)] for lang, parts in SYLLABLES.items()}
+    labelled = small_table(spark, [(lang, text) for lang in texts for text in texts[lang]] * 2, SCHEMA)
+    identifier = fit_language_identifier(labelled, order=3, max_texts=8, seed=5)
+    drawn = {lang: sorted(texts[lang], key=lambda text: xxhash64(5, text) ^ 2**63)[:8] for lang in texts}
+
+    def grams(text):
+        return [f"  {text} "[i : i + 3] for i in range(len(text) + 1)]
+
+    @cache
+    def surprise(lang, gram):
+        return -math.log(kneser_ney(Counter(known for text in drawn[lang] for known in grams(text)), gram))
+
+    asked, expected = [" ".join(prose(99, n, parts)) for parts in SYLLABLES.values() for n in (1, 2, 9)] + ["kalo"], []
+    for doc_id, text in enumerate(asked):
+        entropies = {lang: np.mean([surprise(lang, gram) for gram in grams(text)]) for lang in texts}
+        best, evidence = min(entropies, key=entropies.get), len(grams(text)) ** identifier.evidence_power
+        odds = sum(math.exp(evidence * (entropies[best] - other)) for other in entropies.values())
+        expected.append((doc_id, best, pytest.approx(entropies[best], rel=1e-5), pytest.approx(1 / odds, rel=1e-4)))
+    found = sorted(identify_languages(documents(spark, asked), identifier).collect())
+    assert [(row.doc_id, row.best_language, row.cross_entropy, row.confidence) for row in found] == expected
+
+
+def test_the_models_stop_growing_with_the_corpus_whatever_the_script(spark, monkeypatch):
+    def corpus(n_texts):
+        """Made-up text over thousands of characters, in which hardly an n-gram occurs twice."""
+        draw, script = random.Random(n_texts), [chr(0x4E00 + code) for code in range(4000)]
+        texts = ["".join(draw.choices(script, k=100 if number else 50_000)) for number in range(n_texts)]
+        return small_table(spark, [("zh", text) for text in texts], SCHEMA)
+
+    sizes = [len(pickle.dumps(fit_language_identifier(corpus(n), max_characters=10_000))) for n in (200, 3000)]
+    assert sizes[1] == pytest.approx(sizes[0], rel=0.01) and sizes[1] < 100 * 10_000
+    monkeypatch.setattr(language, "MAX_COUNT_BYTES", 100_000)
+    with pytest.raises(ValueError, match="max_texts"):
+        fit_language_identifier(corpus(200))
+
+
+def test_a_language_with_few_texts_still_rejects_foreign_ones(spark):
+    sizes = {"aa": 200, "cy": 6, "ab": 1}
+    labelled = [(lang, " ".join(prose(seed, 300, SYLLABLES[lang]))) for lang in sizes for seed in range(sizes[lang])]
+    identifier = fit_language_identifier(small_table(spark, labelled, SCHEMA))
+    assert all(0 < margin < math.inf for margin in identifier.margins)
+    asked = documents(spark, [" ".join(prose(900, 100, parts)) for parts in (SYLLABLES["cy"], "ак ол им ен ур")])
+    assert_rows(identify_languages(asked, identifier).select("doc_id", "language"), [(0, "cy"), (1, "und")])
 
 
 def test_with_nothing_to_learn_from_every_text_is_undetermined(spark):
