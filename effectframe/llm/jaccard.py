@@ -7,29 +7,43 @@ steps find every partner, so each set takes the steps with the shortest index li
 1. Screen. A set with more than ``reach`` subsets that nothing else has is done at no cost. Equal sets become one.
 2. Index the subsets and one-deletion neighbourhoods of the rest, and allocate their steps by cost.
 3. Verify. Each set with a candidate is compared with the most central set in its lists, which connects a group of near
-   copies in linear time. The other candidates are compared block against block, unless already connected;
-   where many blocks meet, a linear first pass connects what it can.
+   copies in linear time. The other candidates are compared block against block, unless they are connected already or
+   have too many shingles of their own; where many blocks meet, a linear first pass connects what it can.
 
 No list is capped, and no list is expanded into pairs of documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from effectframe.llm import segment_index as index
 from effectframe.llm.columns import Carried, id_and_text, named
 from effectframe.llm.numbering import uniform
 from effectframe.llm.parcels import PARCELS_SCHEMA, RECORDS_AT_ONCE
+from effectframe.llm.segment_index import (
+    INDEX_SCHEMA,
+    LONE_SCHEMA,
+    allocate,
+    list_entries,
+    list_lengths,
+    lone_subsets,
+    lone_totals,
+    segment_subsets,
+    single_shingles,
+    subset_parcels,
+)
 from effectframe.llm.shingles import LINKS_SCHEMA, SETS_SCHEMA, Similarity, describe_sets, verified_links
+from effectframe.llm.tiling import MIN_TEXT_BYTES, Tiling
 from effectframe.operators.components import connected_roots
-from effectframe.operators.joins import Lookup, lookup, matching, not_matching
+from effectframe.operators.joins import Lookup, lookup, matching, not_matching, shuffle_partitions
+from effectframe.operators.ranking import latest_per_key
 from effectframe.storage.scratch import Sized, stage, stage_result
 
-# Texts are handled in blocks of about this size. A short text counts as more, which bounds the rows of a block too.
-BLOCK_BYTES = 2 << 20
-MIN_TEXT_BYTES = 2 << 10
+# The shuffles of parcels get more partitions than the session's where a task would have more addresses than this.
+ADDRESSES_PER_TASK = 4
 
 _DOC = ("doc_id",)
 
@@ -74,11 +88,20 @@ def similar_pairs(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group, or null, with their own columns only."""
+    """One row for the smallest id of each group, and all rows without an id, with their own columns only.
+
+    Of several rows with that id one stays, the same whatever their order. Only such rows are shuffled.
+    """
     groups = near_duplicate_groups(docs, similarity, id_column, text_column)
-    copies = stage(groups.where("doc_id != component_id").select("doc_id"))
+    by_id = groups.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.min("component_id").alias("component_id"))
+    stays = "doc_id = component_id"
+    affected = stage(by_id.where(f"n_rows > 1 OR NOT {stays}"), {"any_repeated": f"bool_or({stays})"})
     carried = Carried(docs, doc_id=named(id_column).cast("long"))
-    return carried.restore(not_matching(carried.frame, copies, _DOC))
+    kept = not_matching(carried.frame, affected, _DOC)
+    if affected.totals["any_repeated"]:
+        repeated = matching(carried.frame, affected.as_frame(affected.frame.where(stays)), _DOC)
+        kept = kept.union(latest_per_key(repeated, _DOC, [F.to_json(F.struct("*"))]))
+    return carried.restore(kept)
 
 
 class _SelfJoin:
@@ -90,6 +113,8 @@ class _SelfJoin:
         self._sets = stage(described, {"n_subsets": "coalesce(sum(n_segments), 0)"})
         self._classes = self._screen(texts)
         self._texts = stage(matching(texts, self._classes.project("representative_id AS doc_id"), _DOC))
+        if self._texts.n_rows > self._classes.n_rows:
+            self._texts = stage(self._texts.frame.distinct())
         self._index = self._allocate()
         self._anchored = self._choose_anchors()
 
@@ -101,9 +126,13 @@ class _SelfJoin:
         """``node`` and ``root`` of each linked representative. Connected ones share their root."""
         # Staging the links keeps two Python steps out of one task, which would double the workers on each executor.
         roots = connected_roots(stage(self._links_to_anchors()).frame)
+        profiles = None
         for every_tile in (False, True):
             clusters = self._clusters(roots)
-            tiling = _Tiling(clusters.frame, self._cluster_pairs(clusters))
+            if not (pairs := self._cluster_pairs(clusters)).n_rows:
+                break
+            profiles = profiles or self._profiles(clusters, pairs)
+            tiling = Tiling(clusters.frame.join(profiles.frame, "doc_id"), pairs.frame, self._similarity.percent)
             if tiling.pairs.n_rows:
                 links = stage(self._verify(tiling.seats(every_tile)).select("a", "b"))
                 roots = connected_roots(links.frame.union(roots.frame)) if links.n_rows else roots
@@ -114,38 +143,45 @@ class _SelfJoin:
     def every_link(self) -> DataFrame:
         columns = {"cluster": _cluster("around", "anchor"), "connected": F.lit(False)}
         clusters = stage(self._anchored.withColumns(columns).drop("anchor"))
-        seats = _Tiling(clusters.frame, self._cluster_pairs(clusters)).seats()
-        return self._verify(seats, every_link=True).distinct()
+        pairs = self._cluster_pairs(clusters)
+        members = clusters.frame.join(self._profiles(clusters, pairs).frame, "doc_id")
+        return self._verify(Tiling(members, pairs.frame, self._similarity.percent).seats(), every_link=True).distinct()
 
     def _screen(self, texts: DataFrame) -> Sized:
-        """The digest and smallest id of each distinct set that may have a partner."""
-        similarity, n_addresses = self._similarity, self._sets.totals["n_subsets"] // RECORDS_AT_ONCE + 1
-        lone = (
-            texts.mapInArrow(lambda batches: index.segment_subsets(batches, similarity, n_addresses), PARCELS_SCHEMA)
-            .groupBy("address")
-            .applyInArrow(lambda parcels: index.lone_subsets(parcels, n_addresses), PARCELS_SCHEMA)
-            .groupBy("address")
-            .applyInArrow(index.lone_totals, index.LONE_SCHEMA)
-        )
+        """The digest, size and smallest id of each distinct set that may have a partner."""
+        lone = self._count_lone(texts, segment_subsets, self._sets.totals["n_subsets"])
         placements = self._sets.frame.select("*", F.inline(F.arrays_zip("bands", "reaches")).alias("band", "reach"))
         suspects = placements.join(lone, ["doc_id", "band"], "left").where("coalesce(n_lone, 0) <= reach")
-        n_entries = F.expr("max(n_segments + size(bands) * n_shingles) AS n_entries")
-        classes = suspects.groupBy("digest").agg(F.min("doc_id").alias("representative_id"), n_entries)
+        sizes = "max(n_shingles) AS set_size", "max(n_segments + size(bands) * n_shingles) AS n_entries"
+        classes = suspects.groupBy("digest").agg(F.min("doc_id").alias("representative_id"), *map(F.expr, sizes))
         return stage(classes, {"n_entries": "coalesce(sum(n_entries), 0)"})
 
+    def _count_lone(self, texts: DataFrame, cut: Callable, n_subsets: int) -> DataFrame:
+        """Per set and band, how many of the subsets that ``cut`` makes no other of these texts has, if any."""
+        similarity, n_addresses = self._similarity, n_subsets // RECORDS_AT_ONCE + 1
+        subsets = texts.mapInArrow(lambda rows: subset_parcels(rows, cut, similarity, n_addresses), PARCELS_SCHEMA)
+        lone = _gathered(subsets, n_addresses).applyInArrow(lambda got: lone_subsets(got, n_addresses), PARCELS_SCHEMA)
+        return _gathered(lone, n_addresses).applyInArrow(lone_totals, LONE_SCHEMA)
+
+    def _profiles(self, clusters: Sized, pairs: Sized) -> Sized:
+        """For each set in a pair of clusters: its size, and how many of its shingles no other such set has."""
+        involved = stage(pairs.frame.selectExpr("explode(array(`left`, `right`)) AS cluster").distinct())
+        sizes = self._classes.frame.selectExpr("representative_id AS doc_id", "set_size AS n_shingles")
+        ids = matching(clusters.frame, involved, ["cluster"])
+        sets = stage(sizes.join(ids, "doc_id", "left_semi"), {"n_shingles": "coalesce(sum(n_shingles), 0)"})
+        lone = self._count_lone(matching(self._texts.frame, sets, _DOC), single_shingles, sets.totals["n_shingles"])
+        counted = sets.frame.join(lone, "doc_id", "left")
+        return stage(counted.selectExpr("doc_id", "n_shingles", "coalesce(n_lone, 0) AS n_own"))
+
     def _allocate(self) -> DataFrame:
         """Each block of texts reports its index entries, learns the lengths of their lists, and chooses its probes."""
         similarity, n_addresses = self._similarity, self._classes.totals["n_entries"] // RECORDS_AT_ONCE + 1
         block = F.pmod(F.xxhash64("doc_id"), F.lit(n_addresses))
-        blocks = self._texts.frame.withColumn("block", block).groupBy("block")
-        lengths = (
-            blocks.applyInArrow(lambda texts: index.list_entries(texts, similarity, n_addresses), PARCELS_SCHEMA)
-            .groupBy("address")
-            .applyInArrow(index.list_lengths, PARCELS_SCHEMA)
-            .groupBy("address")
-        )
-        allocated = blocks.cogroup(lengths).applyInArrow(
-            lambda texts, parcels: index.allocate(texts, parcels, similarity), index.INDEX_SCHEMA
+        blocks = _gathered(self._texts.frame.withColumn("block", block), n_addresses, "block")
+        entries = blocks.applyInArrow(lambda texts: list_entries(texts, similarity, n_addresses), PARCELS_SCHEMA)
+        lengths = _gathered(entries, n_addresses).applyInArrow(list_lengths, PARCELS_SCHEMA)
+        allocated = blocks.cogroup(_gathered(lengths, n_addresses)).applyInArrow(
+            lambda texts, parcels: allocate(texts, parcels, similarity), INDEX_SCHEMA
         )
         return stage(allocated).frame
 
@@ -167,7 +203,10 @@ class _SelfJoin:
         around, alone = _cluster("around", "anchor"), _cluster("alone", "anchor")
         members = followers.select(around.alias("cluster"), "doc_id", "weight")
         members = members.union(anchors.select(alone, "anchor", F.lit(1)))
-        return self._verify(_Tiling(members, anchors.select(around.alias("left"), alone.alias("right"))).seats())
+        # Counting a set's own shingles would cost more than its one comparison, so all get a profile that passes.
+        unbounded = members.selectExpr("*", "1L AS n_shingles", "0L AS n_own")
+        pairs = anchors.select(around.alias("left"), alone.alias("right"))
+        return self._verify(Tiling(unbounded, pairs, self._similarity.percent).seats())
 
     def _clusters(self, roots: Sized) -> Sized:
         """A set that is ``connected`` to its anchor goes with its component, and any other with the anchor's rest."""
@@ -178,20 +217,22 @@ class _SelfJoin:
         rooted = lookup(self._anchored, own, anchors, spread_by=_DOC)
         return stage(rooted.select("doc_id", "weight", cluster.alias("cluster"), connected.alias("connected")))
 
-    def _cluster_pairs(self, clusters: Sized) -> DataFrame:
+    def _cluster_pairs(self, clusters: Sized) -> Sized:
         """The pairs of clusters that may hold a link which is still needed.
 
         Lists are first reduced to their distinct clusters. Partners find each other from both sides, so a pair that
         only one side has probed for is dropped. The allocation steers probes away from long lists; where one is probed
-        all the same, adaptive execution splits its side of the join.
+        all the same, those who probe it are dealt out over many tasks.
         """
         listed = lookup(self._index, Lookup(_DOC, clusters), spread_by=("signature",))
-        inside = listed.selectExpr("signature + side AS list", "cluster AS found").distinct()
-        looking = listed.where("probed").selectExpr("signature - side AS list", "cluster", "connected").distinct()
-        finds = looking.join(inside, "list").where("cluster != found OR NOT connected")
+        entries = listed.groupBy("signature", "side", "cluster", "connected").agg(F.bool_or("probed").alias("probed"))
+        staged = stage(entries)
+        inside = Lookup(("list",), staged.project("signature + side AS list", "cluster AS found"))
+        looking = staged.frame.where("probed").selectExpr("signature - side AS list", "cluster", "connected")
+        finds = lookup(looking, inside, spread_by=("cluster",)).dropna().where("cluster != found OR NOT connected")
         pairs = finds.groupBy(F.least("cluster", "found").alias("left"), F.greatest("cluster", "found").alias("right"))
         mutual = F.expr("bool_or(cluster <= found) AND bool_or(cluster >= found) AS mutual")
-        return pairs.agg(mutual).where("mutual").drop("mutual")
+        return stage(pairs.agg(mutual).where("mutual").drop("mutual"))
 
     def _verify(self, seats: DataFrame, every_link: bool = False) -> DataFrame:
         similarity = self._similarity
@@ -199,38 +240,9 @@ class _SelfJoin:
         return tiles.applyInArrow(lambda tile: verified_links(tile, similarity, every_link), LINKS_SCHEMA)
 
 
-class _Tiling:
-    """The comparisons between the ``left`` and ``right`` cluster of some pairs, one block of each to a tile."""
-
-    def __init__(self, members: DataFrame, pairs: DataFrame):
-        self._members = members
-        self._blocks = stage(members.groupBy("cluster").agg(F.ceil(F.sum("weight") / BLOCK_BYTES).alias("n_blocks")))
-        left = Lookup(("left",), self._blocks.project("cluster AS `left`", "n_blocks AS n_left"))
-        right = Lookup(("right",), self._blocks.project("cluster AS `right`", "n_blocks AS n_right"))
-        sized = lookup(pairs, left, right, spread_by=("left", "right"))
-        self.pairs = stage(sized, {"is_crowded": "bool_or(least(n_left, n_right) > 1)"})
-        self.is_crowded = self.pairs.totals["is_crowded"]
-
-    def seats(self, every_tile: bool = True) -> DataFrame:
-        """Which set sits on which side of which tile.
-
-        Without ``every_tile``, each block of the larger cluster meets just one of the other. Unless the tiling
-        ``is_crowded``, there are no more tiles than that.
-        """
-        if every_tile:
-            rows = self.pairs.frame.withColumn("i", F.expr("explode(sequence(0, n_left - 1))"))
-            columns = F.expr("explode(sequence(if(`left` = `right`, i, 0), n_right - 1))")
-            tiles = rows.repartition("left", "right", "i").withColumn("j", columns)
-        else:
-            turns = self.pairs.frame.withColumn("k", F.expr("explode(sequence(1, greatest(n_left, n_right)))"))
-            tiles = turns.selectExpr("*", "k % n_left AS i", "k % n_right AS j")
-        sides = tiles.selectExpr(
-            "xxhash64(`left`, i, `right`, j) AS tile",
-            "stack(2, `left`, i, true, `right`, j, false) AS (cluster, block, on_left)",
-        )
-        placed = lookup(self._members, Lookup(("cluster",), self._blocks), spread_by=_DOC)
-        seated = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")).join(sides, ["cluster", "block"])
-        return stage(seated.select("tile", "on_left", "doc_id")).frame
+def _gathered(rows: DataFrame, n_addresses: int, address: str = "address") -> GroupedData:
+    n_tasks = max(n_addresses // ADDRESSES_PER_TASK, min(n_addresses, shuffle_partitions(rows.sparkSession)))
+    return rows.repartition(n_tasks, address).groupBy(address)
 
 
 def _cluster(kind: str, column: str) -> Column:

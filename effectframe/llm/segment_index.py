@@ -5,7 +5,7 @@ Equal signatures are merged before every shuffle, so even one that a third of al
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,22 @@ _LIST = np.dtype([("signature", "<u8"), ("block", "<i4"), ("n_whole", "<u4"), ("
 _SHARED = -1
 
 
-def segment_subsets(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity, n_addresses: int
+def segment_subsets(sets: Sets) -> np.ndarray:
+    """The non-empty segment subsets of some sets."""
+    segments = Segments(sets)
+    signatures, placement = segments.signatures[segments.sizes > 0], segments.placement[segments.sizes > 0]
+    return records_of(_SUBSET, signatures, sets.doc_ids[sets.row][placement], sets.band[placement])
+
+
+def single_shingles(sets: Sets) -> np.ndarray:
+    """Every shingle of some sets as a subset of its own, in band 0."""
+    return records_of(_SUBSET, sets.hashes, np.repeat(sets.doc_ids, sets.sizes), 0)
+
+
+def subset_parcels(
+    batches: Iterator[pa.RecordBatch], cut: Callable[[Sets], np.ndarray], similarity: Similarity, n_addresses: int
 ) -> Iterator[pa.RecordBatch]:
-    """Parcels of the non-empty segment subsets of some texts, addressed by signature."""
+    """Parcels of the subsets that ``cut`` makes of some texts, addressed by signature."""
 
     def send(pending: list[np.ndarray]) -> list[pa.RecordBatch]:
         subsets = _merge_subsets(np.concatenate(pending))
@@ -42,10 +54,7 @@ def segment_subsets(
 
     pending = []
     for batch in sliced(batches):
-        sets = Sets(batch, similarity)
-        segments = Segments(sets)
-        signatures, placement = segments.signatures[segments.sizes > 0], segments.placement[segments.sizes > 0]
-        pending.append(records_of(_SUBSET, signatures, sets.doc_ids[sets.row][placement], sets.band[placement]))
+        pending.append(cut(Sets(batch, similarity)))
         if sum(map(len, pending)) >= RECORDS_AT_ONCE:
             yield from send(pending)
             pending = []

@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from effectframe.llm import jaccard, jobs
+from effectframe.llm import jaccard, jobs, tiling
 from effectframe.llm.arrays import Words
 from effectframe.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from effectframe.llm.shingles import Similarity
@@ -53,7 +53,7 @@ def test_word_hashes_and_numbers_tell_exactly_the_different_words_apart():
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark, sample_dir, tmp_path, either_join, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 16 * jaccard.MIN_TEXT_BYTES)
+    monkeypatch.setattr(tiling, "BLOCK_BYTES", 16 * tiling.MIN_TEXT_BYTES)
     monkeypatch.setattr(jaccard, "RECORDS_AT_ONCE", 20_000)
     given = [doc["text"] for doc in brute_force.table(sample_dir, "documents")]
     texts = [*borderline_texts(), *given, *ODD_TEXTS, "", "ONE", "à", "À", LONG_TEXT[:-50_000]]
@@ -72,15 +72,41 @@ def test_no_link_between_different_sets_is_lost(spark, similarity):
     assert_rows(similar_pairs(documents(spark, texts), similarity), expected)
 
 
-def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
-    compared, verify = spark.sparkContext.accumulator(0), jaccard.verified_links
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """How many pairs of texts have been compared."""
+    total, verify = spark.sparkContext.accumulator(0), jaccard.verified_links
 
     def counting(tile, *options):
         n_left = int(tile["on_left"].to_numpy().sum())
-        compared.add(n_left * (tile.num_rows - n_left))
+        total.add(n_left * (tile.num_rows - n_left))
         return verify(tile, *options)
 
     monkeypatch.setattr(jaccard, "verified_links", counting)
+    return total
+
+
+def templated(number, n_own):
+    return " ".join([*prose(0, 170), *(f"own{number}.{i}" for i in range(n_own))])
+
+
+@pytest.mark.parametrize("n_pages", [500, 1000, 2000])
+def test_pages_of_one_template_take_a_linear_number_of_comparisons(spark, compared, n_pages):
+    groups = near_duplicate_groups(documents(spark, [templated(number, 30) for number in range(n_pages)]))
+    assert groups.where("doc_id = component_id").count() == n_pages
+    assert compared.value <= n_pages
+
+
+def test_pruned_tiles_lose_no_link_among_templated_pages(spark, compared, monkeypatch):
+    monkeypatch.setattr(tiling, "BLOCK_BYTES", 32 * tiling.MIN_TEXT_BYTES)
+    # Two pages link if their own words number 41 at most, or are nearly the same.
+    texts = [templated(number, 19 + number % 23) for number in range(600)] + [templated(20, 38), templated(21, 39)]
+    groups = near_duplicate_groups(documents(spark, texts)).select("doc_id", "n_shingles", "component_id")
+    assert_rows(groups, plain.duplicate_groups(dict(enumerate(texts))))
+    assert compared.value < len(texts) ** 2 / 8
+
+
+def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark, compared):
     draw, original = random.Random(8), prose(0, 200)
     texts = [" ".join(edited(original, 2, draw) if i % 3 == 0 else prose(i, 200)) for i in range(3000)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, texts))).drop("text").collect()
@@ -94,3 +120,9 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     columns = ["doc_id", "n_shingles", "component_id"]
     assert_rows(near_duplicate_groups(rows).select(*columns), [(5, 1, -3), (5, 1, -3), (-3, 1, -3), (9, 0, 9)])
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_of_repeated_rows_only_one_stays(spark):
+    rows = [*[(1, "a", "y"), (1, "a", "x")] * 50, (2, "A", "x"), (2, "A", "x"), (3, None, "x"), *[(None, "a", "x")] * 2]
+    kept = drop_near_duplicates(small_table(spark, rows, "doc_id long, text string, `a.b` string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a", "y"), (3, None, "x"), *[(None, "a", "x")] * 2]

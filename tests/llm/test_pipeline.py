@@ -15,13 +15,14 @@ ITEM = " ".join(prose(0, 30, "bra cli dro fle"))
 
 
 def write_corpus(spark, folder, texts):
+    """The tables for these texts, of which the second is delivered twice."""
     docs = documents(spark, texts).selectExpr(
         "*", "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
     )
     labels = [(doc_id, 1, None if doc_id % 2 else 0) for doc_id in range(min(len(texts), 40))]
     write_table(folder, "labels", small_table(spark, labels, "doc_id long, quality int, toxic int"))
     write_table(folder, "benchmark", small_table(spark, [(1, ITEM)], "item_id long, text string"))
-    return write_table(folder, "documents", with_clashing_columns(docs))
+    return write_table(folder, "documents", with_clashing_columns(docs.union(docs.where("doc_id = 1"))))
 
 
 def test_each_stage_takes_effect_and_clean_documents_come_out_whole(spark, tmp_path, monkeypatch):
@@ -39,7 +40,7 @@ def test_each_stage_takes_effect_and_clean_documents_come_out_whole(spark, tmp_p
         corpus_pipeline, "STAGES", [(name, watched(function)) for name, function in corpus_pipeline.STAGES]
     )
     pieces = brute_force.grouped(sorted(corpus_pipeline.run(spark, data_dir).collect()), "doc_id")
-    assert [docs.num_rows - len(clean) for docs in inputs] == [14, 4, 2, 1, 1]
+    assert [docs.num_rows - len(clean) for docs in inputs] == [15, 5, 2, 1, 1]
     assert all(docs.schema == inputs[0].schema for docs in inputs)
     assert all(doc["n_chars"] == len(doc["text"]) for doc in inputs[-1].to_pylist())
 
