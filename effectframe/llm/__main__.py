@@ -20,7 +20,9 @@ JOBS = {
         jobs.report_personal_data,
         jobs.report_licenses,
         jobs.report_blocked_pages,
+        jobs.filter_pages,
         jobs.render_chats,
+        jobs.report_chats,
         jobs.pack_documents,
         jobs.shard_documents,
         jobs.audit_mirror,

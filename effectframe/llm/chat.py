@@ -86,7 +86,7 @@ def format_conversations(
     A result row has ``conv_id``, ``part``, ``piece``, ``n_turns``, ``text`` and ``loss_spans`` (code points, end
     exclusive). Most conversations are one row, which is marked as ``whole``. Longer ones are cut between turns, into
     parts of ``turns_per_part`` turn numbers and pieces of about ``piece_chars``; their texts in that order are the
-    transcript.
+    transcript. A message is never cut, so one task holds the whole of it, however long.
 
     A null role or text is empty, a null id or sequence number is a value like any other (ordered last), and an event of
     unknown kind is ignored. An event that is delivered again counts once; different events with one number are applied

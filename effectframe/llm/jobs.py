@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import computed_once
-from effectframe.llm.chat import format_conversations
+from effectframe.llm.chat import digest_transcripts, format_conversations
 from effectframe.llm.decontamination import find_leaks, flag_contaminated
 from effectframe.llm.jaccard import near_duplicate_groups
 from effectframe.llm.language import fit_language_identifier, identify_languages
@@ -20,7 +20,7 @@ from effectframe.llm.pii_parsers import BASE_PARSERS
 from effectframe.llm.quality import QualityModel, fit_quality_model, judge_quality
 from effectframe.llm.sharding import assign_shards
 from effectframe.llm.tokens import tokenize_pieces, tokenizer_file
-from effectframe.llm.urls import build_blocklist, judge_urls
+from effectframe.llm.urls import UrlRule, build_blocklist, judge_urls
 from effectframe.llm.whitening import Grid, fit_whitening, whiten
 from effectframe.operators.joins import matching
 from effectframe.sources.tables import read_table
@@ -33,6 +33,14 @@ END_OF_DOCUMENT = 2
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
+URL_RULES = (
+    UrlRule(True, "com"),
+    UrlRule(False, "example.com", "/en/"),
+    UrlRule(True, "www.example.com", "/en/"),
+    UrlRule(False, "net", "/es/"),
+    UrlRule(False, "net", "/fr/"),
+)
+
 DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # The sources take these weights in turn, in the order of their names.
@@ -153,6 +161,26 @@ def render_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_table(spark, data_dir, "chat_events"))
 
 
+def digest_chats(events: DataFrame) -> DataFrame:
+    """Per conversation of a log: sizes and digests of its turns and its trained text, read back from the transcript."""
+    return digest_transcripts(format_conversations(events))
+
+
+def report_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digests of all conversations in ``chat_events``, to compare with those of another copy or template."""
+    return digest_chats(read_table(spark, data_dir, "chat_events"))
+
+
+def apply_url_policy(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per page: its host and path, the longest of ``URL_RULES`` that fits, and its verdict or else that of the list."""
+    return judge_urls(pages.select("page_id", "url"), build_blocklist(listed), URL_RULES).drop("url")
+
+
+def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each of ``pages``, by the standard rules first and by ``blocklist`` where none fits."""
+    return apply_url_policy(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "blocklist"))
+
+
 def report_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of ``pages``, whether its URL is on ``blocklist``, however either table spells it."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")

@@ -80,8 +80,9 @@ def judge_urls(
     ``canonical_url``, ``maybe_listed`` (the filter's answer) and ``listed`` (the exact one). Of equally long rules, a
     blocking one wins. The id only serves to spread the rows of a very frequent URL.
 
-    A URL that is null or lacks ``://`` has an empty host and path and is allowed. Every row comes back, repeated ones
-    too, and an empty table gives an empty one. Columns named like the added ones are replaced.
+    A URL that is null or lacks ``://`` has an empty host and path and is allowed. A very long one is judged whole, in
+    time that grows no faster than sorting its parts. Every row comes back, repeated ones too, and an empty table gives
+    an empty one. Columns named like the added ones are replaced.
     """
     carried = Carried(pages, id=text_or_empty(id_column), url=text_or_empty(url_column))
     parsed = _parsed(carried.frame).withColumn("block", _block(blocklist.n_blocks))
@@ -106,19 +107,35 @@ def _parsed(urls: DataFrame) -> DataFrame:
     host, path, query = (F.regexp_extract("url", _URL, group) for group in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     parts = computed_once(urls, host=host, path=path, query=query)
-
-    def follow(walked: Column, segment: Column) -> Column:
-        parent = F.left(walked, F.length(walked) - F.length(F.substring_index(walked, "/", -1)) - 1)
-        deeper = F.concat(walked, F.lit("/"), segment)
-        return F.when(segment.isin("", "."), walked).when(segment == "..", parent).otherwise(deeper)
-
     site = F.regexp_replace(F.substring_index(F.trim("host"), "@", -1), r"^www\.|\.?(:(80|443)?)?$", "")
     decoded = F.coalesce(F.try_url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))), "path")
-    page = F.aggregate(F.split(F.trim(decoded), "/"), F.lit(""), follow)
+    parts = _with_segments(parts, F.trim(decoded))
     parameters = F.filter(F.split(F.trim("query"), "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
     ordered = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    canonical = F.when(F.col("host") != "", F.concat_ws("?", F.concat(site, page), ordered))
-    return computed_once(parts, canonical_url=canonical).drop("url", "query")
+    canonical = F.when(F.col("host") != "", F.concat_ws("?", F.concat_ws("/", site, "segments"), ordered))
+    return computed_once(parts, canonical_url=canonical).drop("url", "query", "segments")
+
+
+def _with_segments(rows: DataFrame, path: Column) -> DataFrame:
+    """Add ``segments``, what is left of a path once every ``..`` has removed the name before it. Nothing is recopied.
+
+    The k-th name, if it is the i-th step, has i - k steps back before it and so stands at depth 2k - i. It is left if
+    it is the last name at its depth and the path does not end above it.
+    """
+    steps, names = F.col("steps"), F.col("names")
+    placed = F.transform(steps, lambda step, i: F.struct(step.alias("name"), i.alias("i")))
+    at_depth = F.transform(
+        F.filter(placed, lambda step: step["name"] != ".."),
+        lambda step, k: F.struct((2 * k - step["i"]).alias("depth"), k.alias("k"), step["name"].alias("name")),
+    )
+    split = computed_once(rows, steps=F.array_remove(F.array_remove(F.split(path, "/"), ""), "."))
+    by_depth = computed_once(split, names=F.when(F.array_contains(steps, ".."), F.sort_array(at_depth)))
+
+    def is_left(name: Column, place: Column) -> Column:
+        is_last = ~F.get(names, place + 1)["depth"].eqNullSafe(name["depth"])
+        return is_last & (name["depth"] < 2 * F.size(names) - F.size(steps))
+
+    return by_depth.withColumn("segments", F.coalesce(F.filter(names, is_left)["name"], steps)).drop("steps", "names")
 
 
 def _block(n_blocks: int) -> Column:

@@ -9,6 +9,7 @@ from effectframe.storage.scratch import small_table
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.llm.corpus import write_table
+from tests.llm.plain import sha256
 
 
 def test_a_job_run_from_the_shell_publishes_its_result(spark, sample_dir, tmp_path):
@@ -33,6 +34,9 @@ def test_chats_are_rendered_from_a_table_of_events(spark, tmp_path):
     write_table(tmp_path, "chat_events", small_table(spark, events, schema))
     main(["render_chats", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
     assert_rows(Table(spark, f"{tmp_path}/out").read().select("text"), [("<|turn|>assistant<|text|>Hello<|end|>",)])
+    main(["report_chats", "--data", str(tmp_path), "--output", f"{tmp_path}/report"])
+    digests = 1, 1, sha256("assistant\nHello\n"), 5, sha256("Hello"), 37
+    assert_rows(Table(spark, f"{tmp_path}/report").read(), [digests])
 
 
 def test_the_readme_example_gives_sequences_that_fit(spark, sample_dir):

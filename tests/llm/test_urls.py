@@ -1,9 +1,13 @@
 """All URLs and logins here are made up."""
 
+import itertools
+import time
+
+from effectframe.llm import jobs
 from effectframe.llm.urls import UrlRule, build_blocklist, judge_urls
 from effectframe.storage.scratch import small_table
 from tests.comparing import assert_rows
-from tests.llm.corpus import assert_clashing_columns_kept, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_kept, with_clashing_columns, write_table
 
 RULES = [UrlRule(True, "com"), UrlRule(False, "example.com", "/en/"), UrlRule(True, "www.example.com", "/en/")]
 
@@ -72,3 +76,38 @@ def test_empty_tables(spark):
     nothing = build_blocklist(pages(spark, []))
     assert_rows(judge_urls(pages(spark, ["http://example.org/"]), nothing).select("verdict"), [("allow",)])
     assert judge_urls(pages(spark, []), nothing, RULES).isEmpty()
+
+
+def resolved(steps):
+    stack = []
+    for step in steps:
+        if step == "..":
+            del stack[-1:]
+        elif step not in ("", "."):
+            stack.append(step)
+    return "/".join(["h", *stack])
+
+
+def test_dot_segments_are_removed_as_with_a_stack_and_long_paths_in_good_time(spark):
+    nothing = build_blocklist(pages(spark, []))
+    short = [steps for n in range(7) for steps in itertools.product(*([f"n{i}", "..", ".", ""] for i in range(n)))]
+    long = [["a"] * 320_000, [".." if i % 7 > 4 else str(i) for i in range(320_000)]]
+    for paths in (short, long):
+        began = time.monotonic()
+        judged = judge_urls(pages(spark, ["/".join(["x://h", *steps]) for steps in paths]), nothing)
+        assert [row.canonical_url for row in judged.select("canonical_url").collect()] == [*map(resolved, paths)]
+    assert time.monotonic() - began < 15
+
+
+def test_the_job_follows_the_standard_rules_and_else_the_list(spark, tmp_path):
+    expected = [
+        (1, "a.net", "/es/x", "net/es/", "block"),
+        (2, "a.net", "/de/x", None, "block"),
+        (3, "a.net", "/en/x", None, "allow"),
+        (4, "a.com", "/de/x", "com/", "allow"),
+        (5, "www.example.com", "/en/", "www.example.com/en/", "allow"),
+    ]
+    urls = [(page_id, f"https://{host}{path}") for page_id, host, path, *_ in expected]
+    write_table(tmp_path, "pages", small_table(spark, urls, "page_id long, url string"))
+    write_table(tmp_path, "blocklist", pages(spark, ["http://a.net/de/x", "http://a.com/de/x"]))
+    assert_rows(jobs.filter_pages(spark, str(tmp_path)).select("page_id", "host", "path", "rule", "verdict"), expected)
