@@ -3,7 +3,7 @@ import random
 import pytest
 
 from effectframe.llm import jobs
-from effectframe.llm.license_notices import STANDARD_NOTICES, Notice
+from effectframe.llm.license_notices import BASE_PHRASES, STANDARD_NOTICES, Notice
 from effectframe.llm.licenses import scan_licenses
 from effectframe.storage.scratch import small_table
 from tests import brute_force
@@ -51,3 +51,24 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(rows, [Notice("short", "two words")])
+
+
+def test_voted_labels_and_scores_equal_those_of_comparing_all_trigrams(spark, tmp_path):
+    draw, notices = random.Random(4), (*BASE_PHRASES, *STANDARD_NOTICES)
+
+    def edited(rate):
+        """Two notices with made-up edits."""
+        words = " ".join(notice.text for notice in draw.sample(notices, 2)).split()
+        return " ".join(draw.choice(["", "other", f"{word} more"]) if draw.random() < rate else word for word in words)
+
+    texts, expected = [edited(rate) for rate in (0, 0.05, 0.1, 0.2) for _ in range(30)], []
+    for doc_id, text in enumerate(texts):
+        found = [
+            (notice.label, score)
+            for notice in notices
+            for score in plain.notice_scores(text, notice.text, notice.decisive, notice.verbatim)
+        ]
+        expected.append((doc_id, ",".join(sorted(dict(found))), max((score for _, score in found), default=0)))
+    assert sum(0 < score < 1 for *_, score in expected) > 10
+    report = jobs.report_licenses(spark, write_table(tmp_path, "documents", documents(spark, texts)))
+    assert_rows(report.select("doc_id", "labels", "score"), expected)

@@ -1,3 +1,4 @@
+import os
 import random
 
 import pytest
@@ -14,7 +15,14 @@ from effectframe.llm.quality import (
 from tests import brute_force
 from tests.comparing import assert_rows, physical_plan
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, assert_no_python, documents, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    assert_no_python,
+    documents,
+    with_clashing_columns,
+    write_table,
+)
 
 NEUTRAL = QualityModel((0,))
 
@@ -74,13 +82,23 @@ def test_without_trusted_or_raw_text_the_model_is_neutral(spark):
     assert judge_quality(none, NEUTRAL).isEmpty()
 
 
-def test_the_report_agrees_with_the_labels_and_neither_shuffles_nor_runs_python(spark, sample_dir):
+def test_the_report_equals_a_plain_version_and_neither_shuffles_nor_runs_python(spark, sample_dir):
     report = jobs.report_quality(spark, sample_dir)
     assert_no_python(plan := physical_plan(report))
     assert "Exchange" not in plan
-    judged = {row.doc_id: row for row in report.collect()}
-    for doc in brute_force.table(sample_dir, "documents"):
-        assert judged[doc["doc_id"]][1:7] == plain.quality_measures(doc["text"])
-    for label in brute_force.table(sample_dir, "labels"):
-        row = judged[label["doc_id"]]
-        assert row.kept == (label["quality"] == 1 and not row.base_failed)
+    texts = {doc["doc_id"]: doc["text"] for doc in brute_force.table(sample_dir, "documents")}
+    trusted = {row["doc_id"] for row in brute_force.table(sample_dir, "labels") if row["quality"] and not row["toxic"]}
+    expected = []
+    for doc_id, score in plain.quality_scores(texts, trusted).items():
+        *measures, failed = plain.quality_measures(texts[doc_id])
+        expected.append((doc_id, *measures, failed, not failed and score >= -0.5, score))
+    assert_rows(report, expected)
+
+
+def test_the_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, tmp_path):
+    given = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    write_table(tmp_path, "documents", spark.read.parquet(f"{given}/documents.parquet"))
+    labels = spark.read.parquet(f"{given}/labels.parquet")
+    report = jobs.report_quality(spark, write_table(tmp_path, "labels", labels.where("doc_id % 2 = 0")))
+    unseen = report.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed")
+    assert_rows(unseen.select("quality", "kept").distinct(), [(0, False), (1, True)])

@@ -9,6 +9,7 @@ from effectframe.llm.sharding import assign_shards, write_shards
 from effectframe.storage.scratch import small_table
 from tests import brute_force
 from tests.comparing import assert_rows, physical_plan
+from tests.llm import plain
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -71,3 +72,9 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     for shard in range(3):
         files = sorted(tmp_path.glob(f"*/shard={shard}/*.parquet"))
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(30))
+
+
+def test_shards_and_slots_equal_an_interleaving_in_memory(spark):
+    docs = mixture(spark, 2017)
+    placed = assign_shards(docs, 40, seed=3).select("doc_id", "shard", "slot")
+    assert_rows(placed, plain.shard_places(dict(docs.collect()), 40, seed=3))
