@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns that they were given, extra ones included. A null or empty text goes in the first stage; later stages
 would keep it and pack it as an empty document. Texts of any length are handled whole, of equal texts the smallest id
-stays, a row without an id stays until packing leaves it out, and an empty table passes through every stage.
+stays, and so does one row of a repeated id. A row without an id stays until packing leaves it out, and an empty table
+passes through every stage.
 """
 
 from __future__ import annotations
