@@ -1,15 +1,18 @@
 """Finding benchmark items in training text, also when they were edited or paraphrased.
 
-One pass over the corpus keeps the word n-grams that may occur in an item. Those that do are seeds, which join
-passages to items. A passage with enough seeds on nearby diagonals is then scored by Smith-Waterman alignment.
-Wording that several items share is seeded once, and what it finds counts for each of them.
-Words are compared without case and punctuation. Neither the corpus nor the benchmark has to fit anywhere.
+1. One pass over the corpus keeps the spaced word trigrams that may occur in an item, where enough stand together.
+2. Each item ranks these seeds by their frequency, and sets the most frequent aside for as long as their wording alone
+   cannot make a copy. A stock phrase therefore joins nothing, and a copy keeps a rare seed however often it occurs.
+3. The rare seeds join passages to items, unless too little of the text around them can match. A passage whose hits on
+   nearby diagonals could make up what the common seeds lack is scored by Smith-Waterman alignment.
+
+No step loses a copy that reaches its threshold by the words in its seeds. Only words that are matched alone or in
+pairs, with two edits or more on both sides, are in none. Neither the corpus nor the benchmark has to fit anywhere.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,40 +21,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectframe.llm.alignment import MATCH, Aligner
-from effectframe.llm.arrays import Words, bounds_of, sliced, window_hashes
+from effectframe.llm.arrays import sliced
 from effectframe.llm.columns import Carried, id_and_text, named
-from effectframe.operators.joins import Lookup, lookup, matching, not_matching
+from effectframe.llm.seeds import (
+    HITS_SCHEMA,
+    ITEM_SEEDS_SCHEMA,
+    RARE_SEEDS_SCHEMA,
+    SCREEN_SHARE,
+    LeakRule,
+    item_seeds,
+    rare_seeds,
+    seed_hits,
+    word_hashes,
+)
+from effectframe.operators.joins import Lookup, lookup, not_matching
 from effectframe.shipping import ship_with_tasks
 from effectframe.storage.scratch import Sized, stage, stage_result
 
 ship_with_tasks(__name__)
 
-# Tasks screen n-grams with a bitmap of those in the benchmark. Its size is bounded; the join drops its false hits.
-BITS_PER_GRAM = 1024
+# Tasks screen seeds with a bitmap of those in the benchmark. Its size is bounded; the join drops its false hits.
+BITS_PER_SEED = 256
 MAX_BITMAP_BITS = 1 << 27
 
-_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-_OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
+# A text is aligned with items of about this many words at a time.
+BLOCK_WORDS = 1 << 15
 
-
-@dataclass(frozen=True)
-class LeakRule:
-    """What counts as a seed, and what as a copy.
-
-    An item's n-grams of ``seed_words`` are seeds however often the corpus has them, so that a text's verdict does not
-    depend on the other texts. A passage is aligned if it has ``min_seeds`` of them, or all that the item has.
-    Seeds that several items share count for all of them.
-
-    An alignment gains one word per match and loses half a word per changed, added or missing one. It is a copy if it
-    reaches ``min_similarity`` of the item's words and ``min_words`` (or the whole of a shorter item), or
-    ``sure_words``.
-    """
-
-    seed_words: int = 3
-    min_seeds: int = 2
-    min_similarity: float = 0.4
-    min_words: int = 8
-    sure_words: int = 13
+_COPIES_SCHEMA = "doc_id long, item_id long, start long, end long, score long, n_words long"
 
 
 def find_leaks(
@@ -65,34 +61,30 @@ def find_leaks(
 
     It has ``doc_id``, ``item_id``, ``start`` and ``end`` (words from 0, end exclusive), the alignment's ``net_words``,
     and ``similarity``, their share of the item's words.
+    Of a passage's alignments with the best score, the one that ends first in the item and then in the text is given,
+    as short as it can be.
 
-    A null text is empty. A text or item of fewer than ``seed_words`` words matches nothing, and any other is searched
-    whole. Rows without an id are left out, repeated rows count once, and other columns are ignored. If either table is
-    empty, so is the result.
+    A null text is empty and matches nothing; any other is searched whole. An item of even one word is found wherever
+    all its words stand in a row, so leave out items that are too slight to matter. Rows without an id are left out,
+    repeated rows count once, and other columns are ignored. If either table is empty, so is the result.
     """
 
     def search() -> DataFrame:
         texts = id_and_text(docs, id_column, text_column)
         distinct = id_and_text(benchmark, "item_id", "text", "item_id").distinct()
-        items = stage(
-            distinct.select(F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("text").alias("wording"))
+        items = stage(distinct.withColumn("item", F.xxhash64("item_id", "text")))
+        seeds = stage(
+            items.frame.mapInArrow(lambda batches: item_seeds(batches, rule), ITEM_SEEDS_SCHEMA),
+            {"whole_words": "collect_set(nullif(whole_words, 0))"},
         )
-        grams = stage(_ngrams(items.frame.selectExpr("item AS doc_id", "wording AS text"), rule.seed_words))
-        hits = stage(_ngrams(texts, rule.seed_words, _bitmap(grams)).drop("n_words")).frame
-        passages = stage(_passages(hits, *_seeds(grams.frame), rule)).frame
-
-        worded = lookup(passages, Lookup(("item",), items), spread_by=("doc_id",))
-        wanted = worded.groupBy("doc_id").agg(
-            F.collect_list(F.struct("item_id", "wording", "start", "end")).alias("passages")
-        )
-        suspects = matching(texts, stage(passages.select("doc_id").distinct()), ["doc_id"]).join(wanted, "doc_id")
-        aligned = suspects.mapInArrow(
-            _align, "doc_id long, item_id long, start long, end long, score long, n_words long"
-        )
-        net_words, n_words = F.col("score") / MATCH, F.col("n_words")
-        enough = F.greatest(rule.min_similarity * n_words, F.least(n_words, F.lit(rule.min_words)))
-        copies = aligned.where(net_words >= F.least(enough, F.lit(rule.sure_words)))
-        scores = net_words.alias("net_words"), (net_words / n_words).alias("similarity")
+        bitmap, whole_words = _bitmap(seeds), list(seeds.totals["whole_words"])
+        hits = stage(texts.mapInArrow(lambda batches: seed_hits(batches, bitmap, whole_words, rule), HITS_SCHEMA)).frame
+        counts = _count_seeds(seeds.frame, hits)
+        passages = stage(_passages(hits, counts, _rare_seeds(items.frame, seeds.frame, counts, rule))).frame
+
+        copies = _in_blocks(texts, passages, items).mapInArrow(lambda batches: _align(batches, rule), _COPIES_SCHEMA)
+        net_words = F.col("score") / MATCH
+        scores = net_words.alias("net_words"), (net_words / F.col("n_words")).alias("similarity")
         return copies.select("doc_id", "item_id", "start", "end", *scores).distinct()
 
     return stage_result(docs.sparkSession, search)
@@ -123,88 +115,72 @@ def drop_contaminated(docs: DataFrame, leaks: Sized, id_column: str = "doc_id")
     return carried.restore(not_matching(carried.frame, leaks, ["doc_id"]))
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words end to end, and the bounds of each text in them."""
-    words = Words(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")), _SEPARATORS)
-    return words.hashes(), bounds_of(words.counts)
-
-
-def _ngrams(texts: DataFrame, width: int, bitmap: np.ndarray | None = None) -> DataFrame:
-    """The hash and place of each word n-gram, or of those whose bit is set in ``bitmap``."""
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words, bounds = _word_hashes(batch["text"])
-            grams = window_hashes(words, width).view(np.int64)
-            places = np.arange(len(grams))
-            if bitmap is not None:
-                places = np.flatnonzero(bitmap[(grams >> 6) & (len(bitmap) - 1)] >> (grams & 63) & 1)
-            rows = np.searchsorted(bounds, places, "right") - 1
-            inside = places + width <= bounds[rows + 1]
-            places, rows = places[inside], rows[inside]
-            columns = [batch["doc_id"].take(rows), places - bounds[rows], grams[places], np.diff(bounds)[rows]]
-            yield pa.record_batch(columns, ["doc_id", "place", "gram", "n_words"])
-
-    return texts.mapInArrow(extract, "doc_id long, place long, gram long, n_words long")
-
-
-def _bitmap(grams: Sized) -> np.ndarray:
-    n_longs = min(1 << (max(grams.n_rows, 1) * BITS_PER_GRAM).bit_length(), MAX_BITMAP_BITS) // 64
-    bits = grams.frame.selectExpr(
-        f"shiftright(gram, 6) & {n_longs - 1} AS slot", "shiftleft(1L, int(gram & 63)) AS bit"
-    )
-    filled = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+def _bitmap(seeds: Sized) -> np.ndarray:
+    n_longs = min(1 << (max(seeds.n_rows, 1) * BITS_PER_SEED).bit_length(), MAX_BITMAP_BITS) // 64
+    slot = F.expr(f"shiftright(seed, 12) & {n_longs - 1} AS slot")
+    two_bits = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))")
+    filled = seeds.frame.groupBy(slot).agg(F.bit_or(two_bits).alias("bits")).toArrow()
     bitmap = np.zeros(n_longs, np.int64)
     bitmap[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
     return bitmap
 
 
-def _seeds(grams: DataFrame) -> tuple[Sized, Sized]:
-    """The benchmark as phrases: sets of n-grams that stand in the same items, at the same distances from each other.
+def _count_seeds(seeds: DataFrame, hits: DataFrame) -> Lookup:
+    """Per seed: its frequency in the whole corpus and in the whole benchmark, and the reach that a hit of it needs.
 
-    The first table has each n-gram's ``phrase`` and its ``offset`` in it. The second has each item of a phrase, with
-    the ``shift`` from offsets to first places in the item, the item's length, and the number of its seeds.
+    A seed that would join each of several passages with each of several items gets no benefit of the doubt.
     """
-    placed = grams.groupBy(F.col("doc_id").alias("item"), "gram", "n_words").agg(F.min("place").alias("place"))
-    same_gram = Window.partitionBy("gram")
-    phrased = stage(
-        placed.withColumn("n_seeds", F.count("*").over(Window.partitionBy("item")))
-        .withColumn("offset", F.min("place").over(same_gram))
-        .withColumn("shift", F.col("place") - F.col("offset"))
-        .withColumn("phrase", F.bit_xor(F.xxhash64("item", "shift")).over(same_gram))
-    ).frame
-    return (
-        stage(phrased.select("gram", "phrase", "offset").distinct()),
-        stage(phrased.select("phrase", "item", "shift", "n_words", "n_seeds").distinct()),
-    )
+    in_corpus = hits.groupBy("seed").agg(F.count("*").alias("n_hits"))
+    in_items = seeds.groupBy("seed").agg(F.count("*").alias("n_items"), F.min("least_score").alias("least_score"))
+    share = F.when(F.least("n_hits", "n_items") > 1, 1.0).otherwise(SCREEN_SHARE)
+    counts = in_items.join(in_corpus, "seed").withColumn("least_reach", share * F.col("least_score"))
+    return Lookup(("seed",), stage(counts.drop("least_score")))
 
 
-def _passages(hits: DataFrame, seeds: Sized, phrase_items: Sized, rule: LeakRule) -> DataFrame:
+def _rare_seeds(items: DataFrame, seeds: DataFrame, counts: Lookup, rule: LeakRule) -> Sized:
+    found = lookup(seeds, counts, spread_by=("item",)).where("n_hits > 0")
+    counted = found.groupBy("item").agg(F.collect_list(F.struct("seed", "n_hits", "n_items")).alias("counted"))
+    return stage(items.join(counted, "item").mapInArrow(lambda batches: rare_seeds(batches, rule), RARE_SEEDS_SCHEMA))
+
+
+def _passages(hits: DataFrame, counts: Lookup, rare: Sized) -> DataFrame:
     """The stretches of words in which seeds of an item fall on nearby diagonals, with room for edits on either side."""
-    found = lookup(hits, Lookup(("gram",), seeds), spread_by=("doc_id", "place")).where("phrase IS NOT NULL")
-    # A copy of a phrase becomes one row before it is repeated for each item.
-    quotes = found.groupBy("doc_id", "phrase", (F.col("place") - F.col("offset")).alias("origin")).count()
-    seeded = lookup(quotes, Lookup(("phrase",), phrase_items), spread_by=("doc_id", "origin"))
-    diagonal, slack = F.col("origin") - F.col("shift"), F.expr("n_words div 2 + 2")
+    pair, slack = ("doc_id", "item", "n_words", "needed"), F.expr("n_words div 2 + 2")
     in_order = Window.partitionBy("doc_id", "item").orderBy("diagonal")
     opens = F.when(F.col("diagonal") - F.lag("diagonal").over(in_order) <= slack, 0).otherwise(1)
+    hopeful = lookup(hits, counts, spread_by=("doc_id", "place")).where("reach >= least_reach")
     return (
-        seeded.withColumn("diagonal", diagonal)
+        lookup(hopeful, Lookup(("seed",), rare), spread_by=("doc_id", "place"))
+        .where("item IS NOT NULL")
+        .groupBy(*pair, F.expr("place - first_place AS diagonal"))
+        .agg(F.sum("gain").alias("gain"), F.expr("min(place - last_place) AS first"))
         .withColumn("opens", opens)
         .withColumn("passage", F.sum("opens").over(in_order))
-        .groupBy("doc_id", "item", "n_words", "n_seeds", "passage")
-        .agg(F.sum("count").alias("votes"), F.min("diagonal").alias("first"), F.max("diagonal").alias("last"))
-        .where(F.col("votes") >= F.least("n_seeds", F.lit(rule.min_seeds)))
+        .groupBy(*pair, "passage")
+        .agg(F.sum("gain").alias("gain"), F.min("first").alias("first"), F.max("diagonal").alias("last"))
+        .where("gain >= needed")
         .withColumns({"start": F.greatest(F.col("first") - slack, F.lit(0)), "end": F.expr("last + n_words") + slack})
-        .select("doc_id", "item", "start", "end")
+        .select("doc_id", "item", "n_words", "start", "end")
+    )
+
+
+def _in_blocks(texts: DataFrame, passages: DataFrame, items: Sized) -> DataFrame:
+    """Each text that has passages, once per block of them. A text that holds a whole benchmark takes many tasks."""
+    counts = passages.groupBy("doc_id").agg(F.ceil(F.sum("n_words") / BLOCK_WORDS).alias("n_blocks"))
+    suspects = Lookup(("doc_id",), stage(counts))
+    worded = lookup(passages, suspects, Lookup(("item",), items), spread_by=("doc_id", "item", "start"))
+    blocks = worded.groupBy("doc_id", F.pmod(F.xxhash64("item", "start"), "n_blocks").alias("block")).agg(
+        F.collect_list(F.struct("item_id", "text", "start", "end")).alias("passages")
     )
+    counted = lookup(texts, suspects, unique_by=("doc_id",)).where("n_blocks > 0")
+    return counted.withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))")).join(blocks, ["doc_id", "block"])
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         passages, rows = batch["passages"].flatten(), pc.list_parent_indices(batch["passages"])
-        words, bounds = _word_hashes(batch["text"])
-        item_words, item_bounds = _word_hashes(passages.field("wording"))
+        words, bounds = word_hashes(batch["text"])
+        item_words, item_bounds = word_hashes(passages.field("text"))
         stretches = zip(
             rows.to_pylist(), passages.field("start").to_pylist(), passages.field("end").to_pylist(), strict=True
         )
@@ -213,4 +189,5 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             score, start, end = aligner.align(item, words[bounds[row] : bounds[row + 1]][first:beyond])
             found.append((first + start, first + end, score, len(item)))
         columns = [batch["doc_id"].take(rows), passages.field("item_id"), *np.array(found, np.int64).T]
-        yield pa.record_batch(columns, ["doc_id", "item_id", "start", "end", "score", "n_words"])
+        aligned = pa.record_batch(columns, ["doc_id", "item_id", "start", "end", "score", "n_words"])
+        yield aligned.filter([score >= rule.least_score(n_words) for _, _, score, n_words in found])
