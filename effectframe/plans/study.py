@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import quoted
 from effectframe.models.additive import Effect, EffectsModel
 from effectframe.models.store import ModelStore

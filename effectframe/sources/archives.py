@@ -24,6 +24,7 @@ from effectframe.operators.joins import shuffle_partitions
 from effectframe.shipping import ship_with_tasks
 from effectframe.sources.direct import FileSystems, direct_uri, list_files
 from effectframe.sources.folders import Folder
+from effectframe.storage.scratch import small_table
 
 ship_with_tasks(__name__)
 
@@ -78,9 +79,10 @@ class ArchiveFolder:
         if self._direct:
             return listed.select("archive_id", "file_name", F.lit(self._direct).alias("folder"))
         folder, names = self._last_listed, listed.select("file_name").toArrow()["file_name"].to_pylist()
-        empty = folder.listing().where("size = 0").join(listed, "file_name", "left_semi")
-        contents = folder.scan("binaryFile", names).select("file_name", F.col("content").alias("zip_bytes"))
-        return contents.union(empty.select("file_name", F.lit(b""))).select(self._archive_id, "*")
+        contents = folder.scan("binaryFile", names).select("file_name", "content")
+        empty = [(name, b"") for name in names if not folder.sizes[name]]
+        every = small_table(self.spark, empty, "file_name string, zip_bytes binary").union(contents)
+        return every.select(self._archive_id, "*")
 
 
 def read_archive_folder(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:

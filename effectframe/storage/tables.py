@@ -58,12 +58,12 @@ class VersionedFolder:
 
     def current(self) -> list[Commit]:
         """The last full write and those after it."""
-        if not (commits := self.commits()):
+        if not (commits := _since_last_full(self.commits())):
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
-        return commits[max((place for place, commit in enumerate(commits) if commit.is_full), default=0) :]
+        return commits
 
     def has(self, label: str) -> bool:
-        return self.newest() is not None and any(commit.label == label for commit in self.current())
+        return any(commit.label == label for commit in _since_last_full(self.commits()))
 
     def manifest(self, commit: Commit) -> dict[str, Any]:
         """What the write itself returned."""
@@ -143,6 +143,10 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return table.read()
 
 
+def _since_last_full(commits: list[Commit]) -> list[Commit]:
+    return commits[max((place for place, commit in enumerate(commits) if commit.is_full), default=0) :]
+
+
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> dict[str, Any]:
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return {"schema": rows.schema.jsonValue()}

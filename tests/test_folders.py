@@ -36,7 +36,7 @@ BOOKKEEPING_NAMES = ["_SUCCESS", "a/.plain.dat.crc", "_temporary/0/part-0", "new
 @pytest.mark.parametrize("bookkeeping", [BOOKKEEPING_NAMES[:-1], BOOKKEEPING_NAMES], ids=["hidden", "also visible"])
 def test_data_files_of_any_name_are_read_and_markers_are_not(spark, tmp_path, either_storage, monkeypatch, bookkeeping):
     monkeypatch.setattr(folders, "FILES_PER_MOUNT_TABLE", 4)
-    contents = {name: f"﻿{number}\r\nlast" for number, name in enumerate(DATA_NAMES)}
+    contents = {name: f"\ufeff{number}\r\nlast" for number, name in enumerate(DATA_NAMES)}
     others = {"_packed.dat.gz": gzip.compress(b"packed\n"), "_empty.dat": "", **dict.fromkeys(bookkeeping, "{}")}
     lines = read_lines(spark, either_storage(write_files(tmp_path / "in [1] é+%20", {**contents, **others})))
     expected = [(name, line) for number, name in enumerate(DATA_NAMES) for line in (str(number), "last")]
@@ -75,7 +75,8 @@ def test_a_file_that_goes_during_a_read_is_an_error_whatever_the_session_allows(
 
 
 def test_a_load_publishes_nothing_unless_every_listed_file_gave_its_lines(spark, tmp_path, monkeypatch):
-    ratings = write_files(tmp_path / "ratings", {"a.dat": "1::2::3::4", "mark.dat": "﻿", "b.gz": gzip.compress(b"")})
+    without_lines = {"mark.dat": "\N{BYTE ORDER MARK}", "b.gz": gzip.compress(b"")}
+    ratings = write_files(tmp_path / "ratings", {"a.dat": "1::2::3::4", **without_lines})
     catalog = write_files(tmp_path / "catalog", {"a.dat": "1::One::War", "lost.dat": "2::Two::War"})
     assert_rows(load_text_files(spark, ratings, catalog, f"{tmp_path}/whole"), [(1, 2, 3, 4, "Two", "War")])
 
