@@ -39,7 +39,23 @@ BASE_PHRASES = (
     Notice("cc-by-nc", "CC BY-NC", verbatim=True),
 )
 
-# Titles and standard grant sentences, as the licenses publish them.
+# The SPDX identifier that source files name each license by, without its variants.
+_SPDX_IDENTIFIERS = {
+    "agpl-3": "AGPL-3.0",
+    "apache-2": "Apache-2.0",
+    "bsd": "BSD",
+    "cc0": "CC0-1.0",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "isc": "ISC",
+    "lgpl-2.1": "LGPL-2.1",
+    "lgpl-3": "LGPL-3.0",
+    "mit": "MIT",
+    "mpl-2": "MPL-2.0",
+    "unlicense": "Unlicense",
+}
+
+# Titles, tags and standard grant sentences, as the licenses publish them.
 STANDARD_NOTICES = (
     Notice(
         "mit",
@@ -77,4 +93,5 @@ STANDARD_NOTICES = (
     Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial", verbatim=True),
     Notice("cc0", "CC0 1.0 Universal", verbatim=True),
     Notice("all-rights-reserved", "All rights reserved", verbatim=True),
+    *(Notice(label, f"SPDX-License-Identifier: {name}", verbatim=True) for label, name in _SPDX_IDENTIFIERS.items()),
 )

@@ -34,6 +34,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HOUSE = re.compile(r"(?<![\w.+-])[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'-]*){1,3}$")
 _STREET_END = re.compile(r" [A-Z][A-Za-z]+(?!\w)")
 
+_IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+
 # What may stand between a cue and its value: "no.", "number", "is", quotes and an equals sign or colon.
 _LINK = r"""(?i: ?(?:no\.?|number|#))?(?i: is)?["']? {0,2}[:=]? {0,2}["']?"""
 
@@ -134,9 +136,15 @@ def _after_cue(lead: str, value: str, is_valid: Callable[[str], bool] = bool) ->
     return parse
 
 
-def _from_prefix(value: str) -> Callable[..., Stretch]:
+def _from_prefix(value: str, is_valid: Callable[[str], bool] = bool, before: int = 0) -> Callable[..., Stretch]:
+    """A parser for a value that is known by its own form. It begins ``before`` characters ahead of its anchor."""
     pattern = re.compile(rf"(?<!\w){value}(?!\w)")
-    return lambda text, start, end, floor: (found := pattern.match(text, start)) and (*found.span(), True)
+
+    def parse(text: str, start: int, end: int, floor: int) -> Stretch:
+        found = pattern.match(text, max(start - before, floor))
+        return found and (*found.span(), is_valid(found[0]))
+
+    return parse
 
 
 BASE_PARSERS = (
@@ -157,9 +165,7 @@ FURTHER_PARSERS = (
         ("tel", "telephone", "phone", "mobile", "fax"),
         _after_cue(_LINK, r"\(?[0-9][ ().0-9-]{5,20}[0-9]", lambda value: 7 <= len(_digits(value)) <= 15),
     ),
-    Parser(
-        "iban", ("iban",), _after_cue(_LINK, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban)
-    ),
+    Parser("iban", ("iban",), _after_cue(_LINK, _IBAN, _is_iban)),
     Parser("account", ("account", "acct"), _after_cue(_LINK, r"[0-9](?:-?[0-9]){7,19}\b")),
     Parser(
         "ssn",
@@ -173,4 +179,14 @@ FURTHER_PARSERS = (
         _after_cue(r"""["']? {0,2}[:=] {0,2}["']?""", r"[\w+/=~!@#$%^&*-]{8,}", lambda value: bool(_digits(value))),
     ),
     Parser("access_key", ("akia", "ghp_"), _from_prefix(r"(?:AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})")),
+    Parser(
+        "bare_iban",
+        tuple(letter + digit for letter in string.ascii_lowercase for digit in string.digits),
+        _from_prefix(_IBAN, lambda value: len(value.replace(" ", "")) >= 15 and _is_iban(value), before=1),
+    ),
+    Parser(
+        "area_phone",
+        tuple(f"({digit}" for digit in "23456789"),
+        _from_prefix(r"\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}"),
+    ),
 )
