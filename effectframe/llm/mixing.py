@@ -229,7 +229,7 @@ def _lay_out(rows: Sized, sources: Lookup, seed: int) -> DataFrame:
     runs = lookup(rows.frame, sources, spread_by=("doc_id", "text_hash")).withColumns(
         {"draw": uniform(seed, "doc_id", "text_hash"), "run": F.col("size") * F.col("copies"), "one": F.lit(1)}
     )
-    placed = offsets_in_groups(stage(runs), "ordinal", "draw", ["doc_id", "text_hash"], "run")
+    placed = offsets_in_groups(stage(runs).frame, "ordinal", "draw", ["doc_id", "text_hash"], F.col("run"))
     copies = expand_range(placed, "one", "copies", "copy", longest=rows.totals["most_copies"])
     return copies.withColumn("first_word", F.expr("offset + (copy - 1) * size")).drop("draw", "run", "offset", "copy")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectframe.operators.joins import SLICES_PER_PARTITION, Lookup, lookup, shuffle_partitions
-from effectframe.storage.scratch import Sized, stage
+from effectframe.storage.scratch import stage
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:
@@ -18,11 +18,16 @@ def uniform(seed: int, *columns: Column | str) -> Column:
 
 
 def rank_in_groups(rows: DataFrame, group: str, order: str, ties: Sequence[str]) -> DataFrame:
-    """Add ``rank``, from 0 within each ``group`` by ``order`` and then ``ties``, and ``group_size``.
+    """Add ``rank``, from 0 within each ``group`` by ``order`` and then ``ties``, and ``group_size``."""
+    return offsets_in_groups(rows, group, order, ties, F.lit(1)).withColumnRenamed("offset", "rank")
+
+
+def offsets_in_groups(rows: DataFrame, group: str, order: str, ties: Sequence[str], amount: Column) -> DataFrame:
+    """Add ``offset``, the ``amount`` before each row in its ``group`` by ``order`` and ``ties``, and ``group_size``.
 
     ``order`` must be spread evenly over [0, 1). A group is cut into as many equal ranges of it as its size calls for,
-    and each range is numbered on its own from an offset, so that no task sorts a whole large group. The ranks do not
-    depend on the cuts. ``rows`` are read three times. Null is a group like any other.
+    and each range is summed on its own, so that no task sorts a whole large group. The offsets do not depend on the
+    cuts. ``rows`` are read three times. Null is a group like any other.
     """
     sizes = stage(rows.groupBy(group).agg(F.count("*").alias("group_size")), {"total": "sum(group_size)"})
     n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -30,27 +35,9 @@ def rank_in_groups(rows: DataFrame, group: str, order: str, ties: Sequence[str])
     ranged = lookup(rows, Lookup((group,), sizes), spread_by=(order,)).withColumn(
         "_range", F.floor(F.col(order) * F.ceil(F.col("group_size") / rows_per_range))
     )
-    before = F.sum("count").over(Window.partitionBy(group).orderBy("_range")) - F.col("count")
-    offsets = stage(ranged.groupBy(group, "_range").count().select(group, "_range", before.alias("_before")))
-    placed = lookup(ranged, Lookup((group, "_range"), offsets), spread_by=(order,))
-    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(order, *ties))
-    return placed.withColumn("rank", F.col("_before") + place - 1).drop("_range", "_before")
-
-
-def offsets_in_groups(rows: Sized, group: str, order: str, ties: Sequence[str], amount: str) -> DataFrame:
-    """Add ``offset``: the total ``amount`` of the rows before each in its ``group``, by ``order`` and then ``ties``.
-
-    Groups are cut into ranges of ``order`` as in ``rank_in_groups``.
-    """
-    sizes = stage(rows.frame.groupBy(group).agg(F.count("*").alias("_n_rows")))
-    n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.frame.sparkSession)
-    rows_per_range = math.ceil((rows.n_rows or 1) / n_slices)
-    ranged = lookup(rows.frame, Lookup((group,), sizes), spread_by=(order,)).withColumn(
-        "_range", F.floor(F.col(order) * F.ceil(F.col("_n_rows") / rows_per_range))
-    )
     totals = ranged.groupBy(group, "_range").agg(F.sum(amount).alias("total"))
     before = F.sum("total").over(Window.partitionBy(group).orderBy("_range")) - F.col("total")
     starts = Lookup((group, "_range"), stage(totals.select(group, "_range", before.alias("_before"))))
     so_far = Window.partitionBy(group, "_range").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.col("_before") + F.sum(amount).over(so_far) - F.col(amount)
-    return lookup(ranged, starts, spread_by=(order,)).withColumn("offset", offset).drop("_n_rows", "_range", "_before")
+    offset = F.col("_before") + F.sum(amount).over(so_far) - amount
+    return lookup(ranged, starts, spread_by=(order,)).withColumn("offset", offset).drop("_range", "_before")
