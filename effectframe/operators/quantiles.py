@@ -26,7 +26,7 @@ BINS_PER_DOUBLING = 64
 FINE_BINS = 1024
 
 
-class _Bin(NamedTuple):
+class Bin(NamedTuple):
     lowest: float
     highest: float
     n: int
@@ -38,10 +38,19 @@ class Quantile:
     n_at_or_below: int
 
 
-def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) -> list[Quantile]:
-    """The linearly interpolated quantiles of the finite values of ``column``; an empty list if there are none."""
-    values = rows.where(is_finite(column)).select(F.col(quoted(column)).cast("double").alias("value"))
-    bins = _histogram(values, F.signum("value"), F.floor(F.log2(F.abs("value")) * BINS_PER_DOUBLING))
+def first_histogram(rows: DataFrame, column: str) -> list[Bin]:
+    """The non-empty bins of the finite values of ``column``, in order."""
+    return _histogram(_values(rows, column), F.signum("value"), F.floor(F.log2(F.abs("value")) * BINS_PER_DOUBLING))
+
+
+def exact_quantiles(
+    rows: DataFrame, column: str, shares: Sequence[Fraction], bins: Sequence[Bin] | None = None
+) -> list[Quantile]:
+    """The linearly interpolated quantiles of the finite values of ``column``; an empty list if there are none.
+
+    :param bins: a histogram of these values that is known already, which saves the first scan.
+    """
+    values, bins = _values(rows, column), first_histogram(rows, column) if bins is None else bins
     if not bins:
         return []
     positions = [share * (sum(each.n for each in bins) - 1) for share in shares]
@@ -63,14 +72,18 @@ def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) ->
     return quantiles
 
 
-def _histogram(values: DataFrame, *bin_keys: Column) -> list[_Bin]:
+def _values(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(is_finite(column)).select(F.col(quoted(column)).cast("double").alias("value"))
+
+
+def _histogram(values: DataFrame, *bin_keys: Column) -> list[Bin]:
     counted = values.groupBy(*bin_keys).agg(
         F.min("value").alias("lowest"), F.max("value").alias("highest"), F.count("*").alias("n")
     )
-    return sorted(_Bin(*row) for row in counted.select(*_Bin._fields).collect())
+    return sorted(Bin(*row) for row in counted.select(*Bin._fields).collect())
 
 
-def _subdivide(values: DataFrame, bins: Sequence[_Bin]) -> list[_Bin]:
+def _subdivide(values: DataFrame, bins: Sequence[Bin]) -> list[Bin]:
     """Cut each bin into equal slices. Its two ends always part, so repeating this ends with one value per bin."""
     value = F.col("value")
     wanted, slot = F.lit(False), F.lit(None)

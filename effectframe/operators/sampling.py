@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import double, quoted, text
-from effectframe.operators.quantiles import exact_quantiles
+from effectframe.operators.quantiles import Bin, exact_quantiles, first_histogram
 
 # The standard draw: a tenth of each quartile band, from seed 1.
 DEFAULT_FRACTION = 0.1
@@ -53,14 +53,16 @@ class Strata:
     target: str
     upper_ends: tuple[float, ...]
     sizes: tuple[int, ...]
+    histogram: tuple[Bin, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, target: str) -> Strata:
-        breaks = list(dict.fromkeys(exact_quantiles(rows, target, QUARTILES)))
+    def of(cls, rows: DataFrame, target: str, histogram: Sequence[Bin] | None = None) -> Strata:
+        histogram = first_histogram(rows, target) if histogram is None else histogram
+        breaks = list(dict.fromkeys(exact_quantiles(rows, target, QUARTILES, histogram)))
         ends = breaks[1:] or breaks
         counts = [0, *(end.n_at_or_below for end in ends)]
         sizes = tuple(upto - before for before, upto in zip(counts, counts[1:]))
-        return cls(target, tuple(end.value for end in ends), sizes)
+        return cls(target, tuple(end.value for end in ends), sizes, tuple(histogram))
 
     @property
     def number_sql(self) -> str:

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import computed_once, is_finite
-from effectframe.functions.sql_text import quoted
+from effectframe.functions.sql_text import double, quoted
 from effectframe.operators.grouping import lookup_per_key
 from effectframe.operators.joins import lookup, with_row_id
+from effectframe.operators.quantiles import Bin
 from effectframe.operators.sampling import (
     DEFAULT_FRACTION,
     DEFAULT_SEED,
@@ -38,6 +39,9 @@ DEFAULT_REPEATS = 5
 # Each draw takes one bit of a BIGINT.
 MAX_DRAWS = 63
 
+# With more bins than this, counting each on the side of a write costs more than a scan for the histogram.
+FEW_BINS = 24
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -58,12 +62,13 @@ class HoldOuts:
     """Independent hold-outs of one table, kept as flags on its rows and not as copies of it.
 
     ``rows`` has the input columns, ``stratum``, and the bit sets ``picked_in`` and ``held_in``, with one bit per draw.
-    ``centre`` is a typical value of the target.
+    ``centre`` is a typical value of the target, and ``histogram`` its distribution.
     """
 
     rows: DataFrame
     n_draws: int
     centre: float = 0.0
+    histogram: tuple[Bin, ...] = ()
 
     def picked(self, draw_index: int = 0) -> Column:
         return F.expr(f"getbit(picked_in, {draw_index}) = 1")
@@ -73,18 +78,24 @@ class HoldOuts:
 
 
 def hold_out(
-    rows: DataFrame, rule: SplitRule, labels: Sequence[str], among: str = "true", reused: bool = False
+    rows: DataFrame,
+    rule: SplitRule,
+    labels: Sequence[str],
+    among: str = "true",
+    reused: bool = False,
+    histogram: Sequence[Bin] | None = None,
 ) -> HoldOuts:
     """Draw one hold-out per label from the rows with a finite target. It takes three scans for any number of them.
 
     :param among: a SQL condition on the rows that take part. The others stay, and are never picked.
     :param reused: whether the result will be read more than once.
+    :param histogram: that of the target among those rows, if it is known. It saves one of the scans.
     """
     if not 1 <= len(set(labels)) == len(labels) <= MAX_DRAWS:
         raise ValueError(f"Give between 1 and {MAX_DRAWS} distinct labels.")
     orders = rule.orders(labels)
     rows = with_leads(rows.where(is_finite(rule.target)), orders)
-    strata = Strata.of(rows.where(among), rule.target)
+    strata = Strata.of(rows.where(among), rule.target, histogram)
     outside = draw(rows.where(among), strata, orders, [share_rounded_up(rule.fraction)])
     picked_in = " + ".join(f"if({among} AND {each} = 0, {1 << bit}L, 0L)" for bit, each in enumerate(outside))
     drawn = computed_once(rows.drop("picked_in"), picked_in=F.expr(picked_in))
@@ -96,7 +107,7 @@ def hold_out(
     checked = lookup(drawn, *orphans.values(), only=F.col("picked_in") != 0, reused=reused, spread_by=(rule.id_column,))
     held_in = " & ".join(["picked_in", *(f"~coalesce({name}, 0)" for name in orphans)])
     flagged = checked.withColumn("held_in", F.expr(held_in)).drop(*orphans)
-    return HoldOuts(flagged, len(labels), centre=min(strata.upper_ends, default=0.0))
+    return HoldOuts(flagged, len(labels), min(strata.upper_ends, default=0.0), strata.histogram)
 
 
 def split_two_ways(rows: DataFrame, rule: SplitRule, held: str = "validation", rest: str = "dev") -> DataFrame:
@@ -116,17 +127,31 @@ def split_three_ways(rows: DataFrame, rule: SplitRule, tuning_repeats: int = 0,
     tuning = rule.orders(_tuning_labels(tuning_repeats))
     later = [*rule.orders(["test"]), *tuning]
     if stored:
-        first = stage(with_leads(hold_out(rows, rule, ["validation"]).rows.drop("picked_in", "stratum"), later)).frame
+        first, of_dev = _stage_and_count_rest(hold_out(rows, rule, ["validation"]), rule.target, later)
     else:
         hashed = with_leads(rows.where(is_finite(rule.target)), [*rule.orders(["validation"]), *later])
-        first = hold_out(stage(hashed).frame, rule, ["validation"], reused=True).rows
+        first, of_dev = hold_out(stage(hashed).frame, rule, ["validation"], reused=True).rows, None
     first = first.withColumnRenamed("held_in", "_validates")
-    second = hold_out(first, rule, ["test"], among="_validates = 0", reused=True).rows
+    second = hold_out(first, rule, ["test"], among="_validates = 0", reused=True, histogram=of_dev).rows
     split = "CASE WHEN _validates = 1 THEN 'validation' WHEN held_in = 1 THEN 'test' ELSE 'train' END AS split"
     kept = [quoted(name) for name in rows.columns if name != "split"]
     return with_row_id(second.selectExpr(*kept, *(order.lead for order in tuning), split), rule.id_column)
 
 
+def _stage_and_count_rest(
+    drawn: HoldOuts, target: str, later: Sequence[RandomOrder]
+) -> tuple[DataFrame, list[Bin] | None]:
+    """The rows with the leads of later draws and, if it has few bins, the histogram of those that are not held out."""
+    bins, value = drawn.histogram if len(drawn.histogram) <= FEW_BINS else (), f"double({quoted(target)})"
+    counts = {
+        f"bin_{number}": f"count_if({value} BETWEEN {double(each.lowest)} AND {double(each.highest)} AND held_in = 0)"
+        for number, each in enumerate(bins)
+    }
+    staged = stage(with_leads(drawn.rows.drop("picked_in", "stratum"), later), counts)
+    rest = [each._replace(n=n) for each, name in zip(bins, counts, strict=True) if (n := staged.totals[name])]
+    return staged.frame, rest or None
+
+
 def repeated_hold_outs(rows: DataFrame, rule: SplitRule, repeats: int = DEFAULT_REPEATS) -> HoldOuts:
     """The hold-outs for tuning, labelled 'tune1', 'tune2' and so on. They are independent, so they may overlap."""
     return hold_out(rows, rule, _tuning_labels(repeats))
