@@ -39,10 +39,23 @@ def test_chats_are_rendered_from_a_table_of_events(spark, tmp_path):
     assert_rows(Table(spark, f"{tmp_path}/report").read(), [digests])
 
 
-def test_the_readme_example_gives_sequences_that_fit(spark, sample_dir):
+def readme_example(module):
     readme = (Path(__file__).parents[2] / "README.md").read_text()
-    (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "effectframe.llm" in code)
+    (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if f"llm.{module}" in code)
+    return example
+
+
+def test_the_readme_example_mixes_audits_and_whitens(spark, sample_dir, tmp_path):
+    docs, embeddings = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "embeddings"))
+    copy = docs.replace("en", "xx", "lang")
+    names = {"spark": spark, "folder": tmp_path, "docs": docs, "copy": copy, "embeddings": embeddings}
+    exec(readme_example("mixing"), names)
+    assert names["altered"].count() == docs.where("lang = 'en'").count() > 0
+    assert not names["shards"].isEmpty() and len(names["whitened"].first().whitened) == 32
+
+
+def test_the_readme_example_gives_sequences_that_fit(spark, sample_dir):
     names = {"docs": spark.read.parquet(f"{sample_dir}/documents.parquet"), "tokenizer_json": tokenizer_file(TOKENIZER)}
-    exec(example, names)
+    exec(readme_example("packing"), names)
     sequences = names["sequences"].collect()
     assert sequences and all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 2048 for row in sequences)
