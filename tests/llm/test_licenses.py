@@ -61,7 +61,7 @@ def test_voted_labels_and_scores_equal_those_of_comparing_all_trigrams(spark, tm
         words = " ".join(notice.text for notice in draw.sample(notices, 2)).split()
         return " ".join(draw.choice(["", "other", f"{word} more"]) if draw.random() < rate else word for word in words)
 
-    texts, expected = [edited(rate) for rate in (0, 0.05, 0.1, 0.2) for _ in range(30)], []
+    texts, expected = [edited(rate) for rate in (0, 0.05, 0.1, 0.2) for _ in range(60)], []
     for doc_id, text in enumerate(texts):
         found = [
             (notice.label, score)
