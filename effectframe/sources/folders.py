@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Collection, Iterable
+import threading
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property, reduce
 from urllib.parse import quote
 
@@ -38,9 +40,17 @@ _READER_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# A mount table is forgotten after use, and shares the session's connections to the storage behind it.
-_MOUNT_OPTIONS = {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"}
 _MOUNT_TABLE = "effectframe"
+_MOUNT_OPTIONS = {
+    # A mount table is forgotten after use, and shares the session's connections to the storage behind it.
+    "fs.viewfs.impl.disable.cache": "true",
+    "fs.viewfs.enable.inner.cache": "false",
+    # Its root then lists like a folder of plain files.
+    "fs.viewfs.mount.links.as.symlinks": "false",
+}
+
+_LOCALITY_SETTING = "spark.sql.sources.ignoreDataLocality"
+_changing_settings = threading.Lock()
 
 
 class UnreadFiles(OSError):
@@ -104,12 +114,25 @@ class Folder:
             f"fs.viewfs.mounttable.{_MOUNT_TABLE}.link./{alias}": f"{top}/{quote(name)}"
             for alias, name in zip(aliases, names, strict=True)
         }
-        paths = [f"viewfs://{_MOUNT_TABLE}/{alias}" for alias in aliases]
-        rows = self._reader(source).options(**_MOUNT_OPTIONS, **links).load(paths)
+        reader = self._reader(source).options(**_MOUNT_OPTIONS, **links)
+        with _without_block_locations(self.spark):
+            rows = reader.load([f"viewfs://{_MOUNT_TABLE}/"] if names else [])
         number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
         return rows.select(F.get(F.split(F.lit("//".join(names)), "//"), number).alias("file_name"), "*")
 
 
+@contextmanager
+def _without_block_locations(spark: SparkSession) -> Iterator[None]:
+    """The root of a mount table cannot say on which machines its files lie, so Spark must not ask as it lists it."""
+    with _changing_settings:
+        before = spark.conf.get(_LOCALITY_SETTING)
+        spark.conf.set(_LOCALITY_SETTING, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_LOCALITY_SETTING, before)
+
+
 def _names_in(binary_scan: DataFrame) -> set[str]:
     """The files for which Spark plans a task. Their content is not opened."""
     return set(binary_scan.select("file_name").toArrow()["file_name"].to_pylist())
