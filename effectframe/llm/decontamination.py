@@ -24,6 +24,7 @@ from effectframe.llm.alignment import MATCH, Aligner
 from effectframe.llm.arrays import sliced
 from effectframe.llm.columns import Carried, id_and_text, named
 from effectframe.llm.seeds import (
+    FEW,
     HITS_SCHEMA,
     ITEM_SEEDS_SCHEMA,
     RARE_SEEDS_SCHEMA,
@@ -128,11 +129,11 @@ def _bitmap(seeds: Sized) -> np.ndarray:
 def _count_seeds(seeds: DataFrame, hits: DataFrame) -> Lookup:
     """Per seed: its frequency in the whole corpus and in the whole benchmark, and the reach that a hit of it needs.
 
-    A seed that would join each of several passages with each of several items gets no benefit of the doubt.
+    A seed that would join each of many passages with each of many items gets no benefit of the doubt.
     """
     in_corpus = hits.groupBy("seed").agg(F.count("*").alias("n_hits"))
     in_items = seeds.groupBy("seed").agg(F.count("*").alias("n_items"), F.min("least_score").alias("least_score"))
-    share = F.when(F.least("n_hits", "n_items") > 1, 1.0).otherwise(SCREEN_SHARE)
+    share = F.when(F.least("n_hits", "n_items") > FEW, 1.0).otherwise(SCREEN_SHARE)
     counts = in_items.join(in_corpus, "seed").withColumn("least_reach", share * F.col("least_score"))
     return Lookup(("seed",), stage(counts.drop("least_score")))
 
@@ -153,12 +154,12 @@ def _passages(hits: DataFrame, counts: Lookup, rare: Sized) -> DataFrame:
         lookup(hopeful, Lookup(("seed",), rare), spread_by=("doc_id", "place"))
         .where("item IS NOT NULL")
         .groupBy(*pair, F.expr("place - first_place AS diagonal"))
-        .agg(F.sum("gain").alias("gain"), F.expr("min(place - last_place) AS first"))
+        .agg(F.bit_or("words").alias("words"), F.expr("min(place - last_place) AS first"))
         .withColumn("opens", opens)
         .withColumn("passage", F.sum("opens").over(in_order))
         .groupBy(*pair, "passage")
-        .agg(F.sum("gain").alias("gain"), F.min("first").alias("first"), F.max("diagonal").alias("last"))
-        .where("gain >= needed")
+        .agg(F.bit_or("words").alias("words"), F.min("first").alias("first"), F.max("diagonal").alias("last"))
+        .where("bit_count(words) * ceil(n_words / 64) >= needed")
         .withColumns({"start": F.greatest(F.col("first") - slack, F.lit(0)), "end": F.expr("last + n_words") + slack})
         .select("doc_id", "item", "n_words", "start", "end")
     )

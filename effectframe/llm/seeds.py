@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 
 from effectframe.llm.alignment import GAP, MATCH
 from effectframe.llm.arrays import GOLDEN, MIX_1, Words, bounds_of, sliced, window_hashes
+from effectframe.llm.parcels import grouped
 from effectframe.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,9 +31,12 @@ SHAPES = ((1, 2), (1, 3), (2, 3), (2, 4))
 # Hits are kept where they could give this share of a copy's score. The margin is for matched words that are in no seed.
 SCREEN_SHARE = 0.6
 
+# A seed that no more than this many items have, or passages, joins them in a linear number of rows.
+FEW = 8
+
 ITEM_SEEDS_SCHEMA = "item long, seed long, whole_words long, least_score double"
 HITS_SCHEMA = "doc_id long, place long, seed long, reach long"
-RARE_SEEDS_SCHEMA = "seed long, first_place long, last_place long, gain long, item long, n_words long, needed double"
+RARE_SEEDS_SCHEMA = "seed long, words long, first_place long, last_place long, item long, n_words long, needed double"
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
@@ -122,7 +126,8 @@ def seed_hits(
 def rare_seeds(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
     """Of each item's ``counted`` seeds, which are those that the corpus has, the ones that a copy cannot do without.
 
-    A passage needs hits whose ``gain`` adds up to ``needed``: what the common seeds, all together, fall short by.
+    ``words`` has a bit for the place, modulo 64, of each of a seed's words that is in no common seed. A passage must
+    match ``needed`` such words to make up what the common seeds, all together, fall short by.
     """
     for batch in sliced(batches):
         words, bounds = word_hashes(batch["text"])
@@ -133,11 +138,11 @@ def rare_seeds(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa
 def _rare_seeds_of(item: int, words: np.ndarray, counted: pa.StructArray, rule: LeakRule) -> pa.RecordBatch:
     """Seeds are set aside from the most frequent on, for as long as their wording alone makes no copy.
 
-    A seed that several items and several passages have would join each with each, so those go first and up to the very
-    limit. Any other costs only a row per hit or item, and is not worth loosening the bound by more than half.
+    A seed that many items and many passages have would join each with each, so those go first and up to the very limit.
+    Any other costs only a few rows per hit or item, and is not worth loosening the bound by more than half.
     """
     distinct, n_hits, n_items = (counted.field(name).to_numpy() for name in ("seed", "n_hits", "n_items"))
-    multiplies = (n_hits > 1) & (n_items > 1)
+    multiplies = np.minimum(n_hits, n_items) > FEW
     ranked = distinct[np.lexsort([distinct, -n_hits.astype(float) * n_items, ~multiplies])]
     seeds, members = _seeds_of_item(words, rule)
     ranks = pc.index_in(seeds, pa.array(ranked)).fill_null(len(ranked)).to_numpy()
@@ -151,12 +156,17 @@ def _rare_seeds_of(item: int, words: np.ndarray, counted: pa.StructArray, rule:
     least = rule.least_score(len(words))
     n_common = max(min(most_below(least), np.count_nonzero(multiplies)), most_below(least / 2))
     is_rare = (ranks >= n_common) & (ranks < len(ranked))
-    gains = (MATCH - GAP) * np.isin(members[is_rare], members[ranks < n_common], invert=True).sum(axis=1)
-    rare = pa.table({"seed": seeds[is_rare], "place": members[is_rare, 0], "gain": gains}).group_by("seed", False)
-    merged = rare.aggregate([("place", "min"), ("place", "max"), ("gain", "max")])
-    constants = (np.full(len(merged), value) for value in (item, len(words), float(least - score_of_first(n_common))))
-    names = ["seed", "first_place", "last_place", "gain", "item", "n_words", "needed"]
-    return pa.record_batch([*(column.combine_chunks() for column in merged.columns), *constants], names)
+    order, firsts, _ = grouped(seeds[is_rare])
+    places = members[is_rare][order]
+    bits = np.isin(places, members[ranks < n_common], invert=True).astype(np.int64) << places % 64
+    columns = {
+        "seed": seeds[is_rare][order[firsts]],
+        "words": np.bitwise_or.reduceat(np.bitwise_or.reduce(bits, axis=1), firsts),
+        "first_place": np.minimum.reduceat(places[:, 0], firsts),
+        "last_place": np.maximum.reduceat(places[:, 0], firsts),
+    }
+    about = {"item": item, "n_words": len(words), "needed": (least - score_of_first(n_common)) / (MATCH - GAP)}
+    return pa.record_batch({**columns, **{name: np.full(len(firsts), value) for name, value in about.items()}})
 
 
 def _spaced_seeds(words: np.ndarray) -> Iterator[tuple[np.ndarray, tuple[int, ...]]]:
