@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.features import computed_once
 from effectframe.llm.columns import Carried, named
-from effectframe.operators.joins import Lookup, lookup, matching
+from effectframe.operators.joins import Lookup, always_shuffled, lookup, matching
 from effectframe.operators.ranking import number_rows
 from effectframe.storage.scratch import Sized, measure, stage
 from effectframe.storage.tables import Commit, VersionedFolder
@@ -151,7 +151,7 @@ def verify_rows(manifest: Manifest, rows: DataFrame) -> DataFrame:
     by_id = stage(manifest.leaves.groupBy("id").agg(F.min("route").alias("first"), F.count("*").alias("n_rows")))
     sharing = matching(manifest.leaves, stage(by_id.frame.where("n_rows > 1")), ["id"])
     by_content = stage(sharing.groupBy("id", "digest").agg(F.min("route").alias("equal")))
-    located = lookup(presented.frame, Lookup(("id",), by_id), Lookup(("id", "digest"), by_content))
+    located = lookup(presented.frame, Lookup(("id",), always_shuffled(by_id)), Lookup(("id", "digest"), by_content))
     requests = stage(located.select("id", "digest", F.coalesce("equal", "first").alias("route")))
     for done in (presented, by_id, by_content):
         done.release()
@@ -193,15 +193,13 @@ def _open_nodes(manifest: Manifest, parents: DataFrame, at_root: dict[str, Colum
     """Every node on the way to ``parents``, with its ``children`` and the ``path`` of siblings passed above it."""
     prefixes = F.expr("explode(transform(sequence(0, length(parent)), n -> left(parent, n))) AS route")
     stops = stage(parents.select(prefixes).distinct()).frame
-    levels: list[Sized] = []
-    for depth, records in enumerate(manifest.nodes):
-        here = stops.where(F.length("route") == depth)
-        if levels:
-            reached = _step_down(here.withColumn("parent", _parent("route")).join(levels[-1].frame, "parent"), manifest)
-        else:
-            reached = here.withColumns(at_root)
-        opened = lookup(reached, Lookup(("digest",), records), spread_by=("route",))
-        levels.append(stage(opened.select(F.col("route").alias("parent"), "children", "subroot", "path")))
+    kept = F.col("route").alias("parent"), "children", "subroot", "path"
+    levels = [stage(manifest.nodes[0].frame.withColumns({**at_root, "route": F.lit("")}).select(*kept))]
+    for depth, records in enumerate(manifest.nodes[1:], start=1):
+        here = stops.where(F.length("route") == depth).withColumn("parent", _parent("route"))
+        reached = _step_down(here.join(levels[-1].frame, "parent"), manifest)
+        opened = lookup(reached, Lookup(("digest",), always_shuffled(records)), spread_by=("route",))
+        levels.append(stage(opened.select(*kept)))
     together = reduce(DataFrame.union, (level.frame for level in levels))
     return Sized(together, sum(level.n_rows for level in levels), sum(level.n_bytes for level in levels))
 
