@@ -131,8 +131,12 @@ def _sample(texts: DataFrame, max_texts: int, max_characters: int, seed: int) ->
     """``label``, ``text`` and ``calibrates`` of the drawn texts. They are chosen by their hashes and lengths alone."""
     key = ("label", "draw")
     hashed = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    distinct = hashed.select(*key, F.length("text").alias("length")).distinct()
-    drawn = stage(top_per_group(distinct, ["label"], ["draw"], max_texts), {"n_languages": "count_if(place = 1)"})
+    distinct = stage(hashed.select(*key, F.length("text").alias("length")).distinct()).frame
+
+    # Hashes are uniform, so the lowest lie well below this mark, and no task has to rank a whole language.
+    counted = lookup(distinct, Lookup(("label",), stage(distinct.groupBy("label").count())), spread_by=("draw",))
+    lowest = counted.where(F.col("draw") / 2.0**64 + 0.5 <= (2 * max_texts + 100) / F.col("count"))
+    drawn = stage(top_per_group(lowest, ["label"], ["draw"], max_texts), {"n_languages": "count_if(place = 1)"})
     share = max_characters / max(drawn.totals["n_languages"], 1)
 
     # A text that would use up much of its language's share waits until the others have had their turn.
