@@ -8,7 +8,10 @@ steps find every partner, so each set takes the steps with the shortest index li
 2. Index the subsets and one-deletion neighbourhoods of the rest, and allocate their steps by cost.
 3. Verify. Each set with a candidate is compared with the most central set in its lists, which connects a group of near
    copies in linear time. The other candidates are compared block against block, unless they are connected already or
-   have too many shingles of their own; where many blocks meet, a linear first pass connects what it can.
+   have too many shingles of their own.
+4. Where many would still meet many, linear passes go first. Each set is compared with the one that shares its rarest
+   subsets. The shingles that only such a family has then count as its members' own, and probes that can find no link
+   are dropped. Next, each block meets just one other. Only what is left after that is compared in full.
 
 No list is capped, and no list is expanded into pairs of documents.
 """
@@ -20,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from effectframe.llm.cluster_lists import ClusterLists
 from effectframe.llm.columns import Carried, id_and_text, named
 from effectframe.llm.numbering import uniform
 from effectframe.llm.parcels import PARCELS_SCHEMA, RECORDS_AT_ONCE
@@ -27,6 +31,7 @@ from effectframe.llm.segment_index import (
     INDEX_SCHEMA,
     LONE_SCHEMA,
     allocate,
+    family_shingles,
     list_entries,
     list_lengths,
     lone_subsets,
@@ -125,17 +130,22 @@ class _SelfJoin:
     def roots(self) -> Sized:
         """``node`` and ``root`` of each linked representative. Connected ones share their root."""
         # Staging the links keeps two Python steps out of one task, which would double the workers on each executor.
-        roots = connected_roots(stage(self._links_to_anchors()).frame)
+        roots = connected_roots(stage(self._links_to_anchors(self._anchored)).frame)
         profiles = None
         for every_tile in (False, True):
             clusters = self._clusters(roots)
-            if not (pairs := self._cluster_pairs(clusters)).n_rows:
+            lists = ClusterLists(self._index, clusters)
+            if lists.is_crowded():
+                profiles = profiles or self._profiles(clusters, lists.searching())
+                roots = _connected(roots, self._links_to_anchors(self._choose_relatives(profiles), profiles))
+                profiles = self._family_profiles(profiles, roots)
+                lists.drop_hopeless_probes(clusters.frame.join(profiles.frame, "doc_id"), self._similarity.percent)
+            if not (pairs := lists.pairs()).n_rows:
                 break
-            profiles = profiles or self._profiles(clusters, pairs)
-            tiling = Tiling(clusters.frame.join(profiles.frame, "doc_id"), pairs.frame, self._similarity.percent)
+            profiles = profiles or self._profiles(clusters, _either_side(pairs))
+            tiling = self._tiling(clusters, profiles, pairs)
             if tiling.pairs.n_rows:
-                links = stage(self._verify(tiling.seats(every_tile)).select("a", "b"))
-                roots = connected_roots(links.frame.union(roots.frame)) if links.n_rows else roots
+                roots = _connected(roots, self._verify(tiling.seats(every_tile)))
             if not tiling.is_crowded:
                 break
         return roots
@@ -143,9 +153,12 @@ class _SelfJoin:
     def every_link(self) -> DataFrame:
         columns = {"cluster": _cluster("around", "anchor"), "connected": F.lit(False)}
         clusters = stage(self._anchored.withColumns(columns).drop("anchor"))
-        pairs = self._cluster_pairs(clusters)
-        members = clusters.frame.join(self._profiles(clusters, pairs).frame, "doc_id")
-        return self._verify(Tiling(members, pairs.frame, self._similarity.percent).seats(), every_link=True).distinct()
+        pairs = ClusterLists(self._index, clusters).pairs()
+        tiling = self._tiling(clusters, self._profiles(clusters, _either_side(pairs)), pairs)
+        return self._verify(tiling.seats(), every_link=True).distinct()
+
+    def _tiling(self, clusters: Sized, profiles: Sized, pairs: Sized) -> Tiling:
+        return Tiling(clusters.frame.join(profiles.frame, "doc_id"), pairs.frame, self._similarity.percent)
 
     def _screen(self, texts: DataFrame) -> Sized:
         """The digest, size and smallest id of each distinct set that may have a partner."""
@@ -157,22 +170,33 @@ class _SelfJoin:
         return stage(classes, {"n_entries": "coalesce(sum(n_entries), 0)"})
 
     def _count_lone(self, texts: DataFrame, cut: Callable, n_subsets: int) -> DataFrame:
-        """Per set and band, how many of the subsets that ``cut`` makes no other of these texts has, if any."""
+        """Per id and band, how many of the subsets that ``cut`` makes stand under no other id, if any."""
         similarity, n_addresses = self._similarity, n_subsets // RECORDS_AT_ONCE + 1
         subsets = texts.mapInArrow(lambda rows: subset_parcels(rows, cut, similarity, n_addresses), PARCELS_SCHEMA)
         lone = _gathered(subsets, n_addresses).applyInArrow(lambda got: lone_subsets(got, n_addresses), PARCELS_SCHEMA)
         return _gathered(lone, n_addresses).applyInArrow(lone_totals, LONE_SCHEMA)
 
-    def _profiles(self, clusters: Sized, pairs: Sized) -> Sized:
-        """For each set in a pair of clusters: its size, and how many of its shingles no other such set has."""
-        involved = stage(pairs.frame.selectExpr("explode(array(`left`, `right`)) AS cluster").distinct())
+    def _profiles(self, clusters: Sized, involved: DataFrame) -> Sized:
+        """For each set in an ``involved`` cluster: its size, and how many of its shingles no other such set has."""
         sizes = self._classes.frame.selectExpr("representative_id AS doc_id", "set_size AS n_shingles")
-        ids = matching(clusters.frame, involved, ["cluster"])
+        ids = matching(clusters.frame, stage(involved.distinct()), ["cluster"])
         sets = stage(sizes.join(ids, "doc_id", "left_semi"), {"n_shingles": "coalesce(sum(n_shingles), 0)"})
         lone = self._count_lone(matching(self._texts.frame, sets, _DOC), single_shingles, sets.totals["n_shingles"])
         counted = sets.frame.join(lone, "doc_id", "left")
         return stage(counted.selectExpr("doc_id", "n_shingles", "coalesce(n_lone, 0) AS n_own"))
 
+    def _family_profiles(self, profiles: Sized, roots: Sized) -> Sized:
+        """Profiles for links between components: no set shares more with others than its whole component does."""
+        rooted = lookup(profiles.frame, Lookup(_DOC, roots.project("node AS doc_id", "root")), unique_by=_DOC)
+        members = stage(rooted.withColumn("root", F.coalesce("root", "doc_id")), {"all": "sum(n_shingles)"})
+        texts = lookup(self._texts.frame, Lookup(_DOC, members), unique_by=_DOC).dropna(subset="root")
+        n_subsets = 2 * (members.totals["all"] or 0)
+        lone = self._count_lone(texts.selectExpr("root AS doc_id", "text"), family_shingles, n_subsets)
+        n_shared = F.expr("sum(if(band = 1, n_lone, -n_lone)) AS n_shared")
+        families = Lookup(("root",), stage(lone.groupBy(F.col("doc_id").alias("root")).agg(n_shared)))
+        bounded = lookup(members.frame, families, spread_by=_DOC)
+        return stage(bounded.selectExpr("doc_id", "n_shingles", "greatest(n_own, n_shingles - n_shared) AS n_own"))
+
     def _allocate(self) -> DataFrame:
         """Each block of texts reports its index entries, learns the lengths of their lists, and chooses its probes."""
         similarity, n_addresses = self._similarity, self._classes.totals["n_entries"] // RECORDS_AT_ONCE + 1
@@ -197,16 +221,28 @@ class _SelfJoin:
         anchored = weights.distinct().join(anchors, "doc_id", "left")
         return stage(anchored.withColumn("anchor", F.coalesce("anchor", "doc_id"))).frame
 
-    def _links_to_anchors(self) -> DataFrame:
-        followers = self._anchored.where("doc_id != anchor")
+    def _choose_relatives(self, sets: Sized) -> DataFrame:
+        """Other anchors for some sets. A list's vote is divided by its length, so rare wording outvotes a template."""
+        voters = matching(self._index.where("side = 0"), sets, _DOC)
+        lists = voters.groupBy("signature").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("length"))
+        votes = lookup(voters, Lookup(("signature",), stage(lists.where("length > 1"))), spread_by=_DOC).dropna()
+        tally = votes.groupBy("doc_id", "anchor").agg(F.expr("sum(1 / length) AS votes"))
+        anchors = tally.groupBy("doc_id").agg(F.max_by("anchor", F.struct("votes", "anchor")).alias("anchor"))
+        return stage(self._anchored.drop("anchor").join(anchors, "doc_id")).frame
+
+    def _links_to_anchors(self, anchored: DataFrame, profiles: Sized | None = None) -> DataFrame:
+        followers = anchored.where("doc_id != anchor")
         anchors = followers.select("anchor").distinct()
         around, alone = _cluster("around", "anchor"), _cluster("alone", "anchor")
         members = followers.select(around.alias("cluster"), "doc_id", "weight")
         members = members.union(anchors.select(alone, "anchor", F.lit(1)))
-        # Counting a set's own shingles would cost more than its one comparison, so all get a profile that passes.
-        unbounded = members.selectExpr("*", "1L AS n_shingles", "0L AS n_own")
+        if profiles:
+            members = members.join(profiles.frame, "doc_id")
+        else:
+            # Counting a set's own shingles would cost more than its one comparison, so all get a profile that passes.
+            members = members.selectExpr("*", "1L AS n_shingles", "0L AS n_own")
         pairs = anchors.select(around.alias("left"), alone.alias("right"))
-        return self._verify(Tiling(unbounded, pairs, self._similarity.percent).seats())
+        return self._verify(Tiling(members, pairs, self._similarity.percent).seats())
 
     def _clusters(self, roots: Sized) -> Sized:
         """A set that is ``connected`` to its anchor goes with its component, and any other with the anchor's rest."""
@@ -217,29 +253,22 @@ class _SelfJoin:
         rooted = lookup(self._anchored, own, anchors, spread_by=_DOC)
         return stage(rooted.select("doc_id", "weight", cluster.alias("cluster"), connected.alias("connected")))
 
-    def _cluster_pairs(self, clusters: Sized) -> Sized:
-        """The pairs of clusters that may hold a link which is still needed.
-
-        Lists are first reduced to their distinct clusters. Partners find each other from both sides, so a pair that
-        only one side has probed for is dropped. The allocation steers probes away from long lists; where one is probed
-        all the same, those who probe it are dealt out over many tasks.
-        """
-        listed = lookup(self._index, Lookup(_DOC, clusters), spread_by=("signature",))
-        entries = listed.groupBy("signature", "side", "cluster", "connected").agg(F.bool_or("probed").alias("probed"))
-        staged = stage(entries)
-        inside = Lookup(("list",), staged.project("signature + side AS list", "cluster AS found"))
-        looking = staged.frame.where("probed").selectExpr("signature - side AS list", "cluster", "connected")
-        finds = lookup(looking, inside, spread_by=("cluster",)).dropna().where("cluster != found OR NOT connected")
-        pairs = finds.groupBy(F.least("cluster", "found").alias("left"), F.greatest("cluster", "found").alias("right"))
-        mutual = F.expr("bool_or(cluster <= found) AND bool_or(cluster >= found) AS mutual")
-        return stage(pairs.agg(mutual).where("mutual").drop("mutual"))
-
     def _verify(self, seats: DataFrame, every_link: bool = False) -> DataFrame:
         similarity = self._similarity
         tiles = lookup(seats, Lookup(_DOC, self._texts), spread_by=("tile",)).groupBy("tile")
         return tiles.applyInArrow(lambda tile: verified_links(tile, similarity, every_link), LINKS_SCHEMA)
 
 
+def _connected(roots: Sized, links: DataFrame) -> Sized:
+    """The roots once these links are added."""
+    staged = stage(links.select("a", "b"))
+    return connected_roots(staged.frame.union(roots.frame)) if staged.n_rows else roots
+
+
+def _either_side(pairs: Sized) -> DataFrame:
+    return pairs.frame.selectExpr("explode(array(`left`, `right`)) AS cluster")
+
+
 def _gathered(rows: DataFrame, n_addresses: int, address: str = "address") -> GroupedData:
     n_tasks = max(n_addresses // ADDRESSES_PER_TASK, min(n_addresses, shuffle_partitions(rows.sparkSession)))
     return rows.repartition(n_tasks, address).groupBy(address)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from effectframe.llm.arrays import mix, runs, sliced
+from effectframe.llm.arrays import GOLDEN, mix, runs, sliced
 from effectframe.llm.parcels import RECORDS_AT_ONCE, address_of, grouped, pack, records_of, unpack
 from effectframe.llm.shingles import Segments, Sets, Similarity
 from effectframe.shipping import ship_with_tasks
@@ -27,7 +27,7 @@ _SUBSET = np.dtype([("signature", "<u8"), ("doc_id", "<i8"), ("band", "i1")])
 _LONE = np.dtype([("doc_id", "<i8"), ("band", "i1"), ("n_lone", "<i4")])
 _LIST = np.dtype([("signature", "<u8"), ("block", "<i4"), ("n_whole", "<u4"), ("n_cut", "<u4")])
 
-# The band of a subset that more than one set has.
+# The band of a subset that stands under more than one id.
 _SHARED = -1
 
 
@@ -43,6 +43,16 @@ def single_shingles(sets: Sets) -> np.ndarray:
     return records_of(_SUBSET, sets.hashes, np.repeat(sets.doc_ids, sets.sizes), 0)
 
 
+def family_shingles(sets: Sets) -> np.ndarray:
+    """For sets that go by the id of their family: every shingle in band 0, and once more in band 1, salted by that id.
+
+    No other family has a salted one, so those that stay lone in band 1 are all the family's distinct shingles.
+    """
+    owners = np.repeat(sets.doc_ids, sets.sizes)
+    salted = sets.hashes + mix(owners.view(np.uint64) + GOLDEN)
+    return np.concatenate([single_shingles(sets), records_of(_SUBSET, salted, owners, 1)])
+
+
 def subset_parcels(
     batches: Iterator[pa.RecordBatch], cut: Callable[[Sets], np.ndarray], similarity: Similarity, n_addresses: int
 ) -> Iterator[pa.RecordBatch]:
@@ -158,7 +168,8 @@ def _cheapest_steps(sets: Sets, segments: Segments, first_hits: np.ndarray, seco
 def _merge_subsets(subsets: np.ndarray) -> np.ndarray:
     order, firsts, counts = grouped(subsets["signature"])
     distinct = subsets.take(order[firsts])
-    distinct["band"][counts > 1] = _SHARED
+    is_foreign = subsets["doc_id"][order] != np.repeat(distinct["doc_id"], counts)
+    distinct["band"][np.logical_or.reduceat(is_foreign | (subsets["band"][order] == _SHARED), firsts)] = _SHARED
     return distinct
 
 

@@ -19,8 +19,8 @@ BLOCK_BYTES = 2 << 20
 MIN_TEXT_BYTES = 2 << 10
 
 # What the bound needs to know of one set, and of the most favourable that some sets could be.
-_PROFILE = "struct(n_shingles - n_own AS shared, n_own AS own, n_shingles AS size)"
-_BEST_PROFILE = "struct(max(profile.shared) AS shared, min(profile.own) AS own, min(profile.size) AS size) AS profile"
+PROFILE = "struct(n_shingles - n_own AS shared, n_own AS own, n_shingles AS size)"
+BEST_PROFILE = "struct(max(profile.shared) AS shared, min(profile.own) AS own, min(profile.size) AS size) AS profile"
 
 # Blocks are filled in this order, by own share and then by size, so that a block's sets are alike.
 _GRADE = "(100 * n_own div n_shingles) * 1000 + floor(8 * log2(n_shingles))"
@@ -37,8 +37,8 @@ class Tiling:
     def __init__(self, members: DataFrame, pairs: DataFrame, percent: int):
         self._percent = percent
         self._placed = _in_blocks(members)
-        self._blocks = stage(self._placed.frame.groupBy(*_BLOCK).agg(F.expr(_BEST_PROFILE)))
-        extent = F.min("block").alias("first"), F.max("block").alias("last"), F.expr(_BEST_PROFILE)
+        self._blocks = stage(self._placed.frame.groupBy(*_BLOCK).agg(F.expr(BEST_PROFILE)))
+        extent = F.min("block").alias("first"), F.max("block").alias("last"), F.expr(BEST_PROFILE)
         clusters = self._blocks.as_frame(self._blocks.frame.groupBy("cluster").agg(*extent))
         sides = (
             Lookup((side,), clusters.project(f"cluster AS `{side}`", f"struct(first, last, profile) AS {name}"))
@@ -72,14 +72,19 @@ class Tiling:
         return stage(seated.where(self._may_link("profile", "opposite")).select("tile", "on_left", "doc_id")).frame
 
     def _may_link(self, one: str, other: str) -> Column:
-        common = f"least({one}.shared, {other}.shared)"
-        rests = (f"greatest({side}.own, {side}.size - {common})" for side in (one, other))
-        return F.expr(f"100 * {common} >= {self._percent} * ({' + '.join([common, *rests])})")
+        return may_link(one, other, self._percent)
+
+
+def may_link(one: str, other: str, percent: int) -> Column:
+    """Whether sets with these two profiles could reach the threshold."""
+    common = f"least({one}.shared, {other}.shared)"
+    rests = (f"greatest({side}.own, {side}.size - {common})" for side in (one, other))
+    return F.expr(f"100 * {common} >= {percent} * ({' + '.join([common, *rests])})")
 
 
 def _in_blocks(members: DataFrame) -> Sized:
     """Each set's block. A cluster's grades are laid end to end, and a set takes a random place within its grade."""
-    graded = members.selectExpr("cluster", "doc_id", "weight", f"{_PROFILE} AS profile", f"{_GRADE} AS grade")
+    graded = members.selectExpr("cluster", "doc_id", "weight", f"{PROFILE} AS profile", f"{_GRADE} AS grade")
     grades = graded.groupBy("cluster", "grade").agg(F.sum("weight").alias("width"))
     before = F.sum("width").over(Window.partitionBy("cluster").orderBy("grade")) - F.col("width")
     laid_out = Lookup(("cluster", "grade"), stage(grades.withColumn("before", before)))

@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from effectframe.llm import jaccard, jobs, tiling
+from effectframe.llm import cluster_lists, jaccard, jobs, tiling
 from effectframe.llm.arrays import Words
 from effectframe.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from effectframe.llm.shingles import Similarity
@@ -106,6 +106,25 @@ def test_pruned_tiles_lose_no_link_among_templated_pages(spark, compared, monkey
     assert compared.value < len(texts) ** 2 / 8
 
 
+@pytest.mark.parametrize(("n_pages", "family_size"), [(1500, 2), (3000, 2), (6000, 30)])
+def test_templated_pages_with_near_copies_take_a_linear_number_of_comparisons(spark, compared, n_pages, family_size):
+    texts = [f"{templated(number // family_size, 30)} visit{number}" for number in range(n_pages)]
+    groups = near_duplicate_groups(documents(spark, texts)).select("doc_id", "component_id")
+    assert_rows(groups, [(number, number - number % family_size) for number in range(n_pages)])
+    assert compared.value <= 2 * n_pages
+
+
+def test_no_link_between_families_of_templated_pages_is_lost(spark, either_join, monkeypatch):
+    monkeypatch.setattr(tiling, "BLOCK_BYTES", 32 * tiling.MIN_TEXT_BYTES)
+    monkeypatch.setattr(jaccard, "RECORDS_AT_ONCE", 20_000)
+    monkeypatch.setattr(cluster_lists, "FEW_CLUSTERS", 1)
+    # Only the shortest page of a family can link with another family, and some do so right on the threshold.
+    texts = [templated(number, 19 + number % 9 + more) for number in range(120) for more in (0, 5, 11)]
+    texts += borderline_texts()
+    groups = near_duplicate_groups(documents(spark, texts)).select("doc_id", "n_shingles", "component_id")
+    assert_rows(groups, plain.duplicate_groups(dict(enumerate(texts))))
+
+
 def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark, compared):
     draw, original = random.Random(8), prose(0, 200)
     texts = [" ".join(edited(original, 2, draw) if i % 3 == 0 else prose(i, 200)) for i in range(3000)]
