@@ -12,14 +12,16 @@ The shards then look like stretches of one global shuffle, but none was made. On
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from effectframe.functions.features import computed_once, is_finite
+from effectframe.llm.arrays import Words, sliced
 from effectframe.llm.columns import named, text_or_empty
 from effectframe.llm.numbering import offsets_in_groups, uniform
 from effectframe.llm.splitting_tree import NODES_SCHEMA, permute, split_node
@@ -32,6 +34,7 @@ from effectframe.storage.tables import publish
 SOURCES_PER_BUNDLE = 4096
 LEVELS_PER_ROUND = 8
 
+_WHITESPACE = b" \t\n\v\f\r"
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPACE = r"[\x20\x09-\x0D]*"
 
@@ -92,9 +95,8 @@ def mix_sources(
     one spans many blocks. Null is a source, and an id, like any other. Repeated rows each count and are each listed.
     Other columns are ignored, and an empty table gives an empty mix.
     """
-    texts = _texts(docs, id_column, source_column, text_column)
-    size = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("size")
-    distinct = texts.groupBy("doc_id", "source", "text_hash", size).agg(F.count("*").alias("copies"))
+    sizes = _sizes(_texts(docs, id_column, source_column, text_column))
+    distinct = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("copies"))
     rows = stage(distinct, {"most_copies": "coalesce(max(copies), 1)"})
     sources = _quotas(rows.frame, weight, recipe)
     n_draws = sources.totals["n_draws"]
@@ -102,15 +104,14 @@ def mix_sources(
     draws = _draw_blocks(_deal_to_shards(sources.frame, n_shards, recipe.seed), sources, n_shards, recipe)
 
     about = Lookup(("source",), sources.project("source", "ordinal", "source_size", "target"))
-    laid_out = stage(_lay_out(rows, about, recipe.seed)).frame
-    overlaps = stage(_overlaps(laid_out.where("size > 0"), draws, recipe.block_words)).frame
+    overlaps = _overlaps(_lay_out(rows, about, recipe.seed), draws, recipe.block_words)
     listed = ["doc_id", "source", "size", "source_size", "target"]
-    taken = overlaps.groupBy("first_word", *listed).agg(F.sum("length").alias("taken")).drop("first_word")
+    taken = overlaps.groupBy("text_hash", "copy", *listed).agg(F.sum("length").alias("taken"))
     placement = "shard", "slot", "offset", "doc_id", "source", "text_hash", "first_word", "epoch", "start", "length"
     return Mix(
         n_shards,
         sources.frame.select("source", "source_size", "weight", "target", "quota"),
-        taken.union(laid_out.where("size = 0").select(*listed, "size")),
+        taken.select(*listed, "taken"),
         overlaps.where("length > 0").select(*placement),
     )
 
@@ -148,6 +149,16 @@ def _texts(docs: DataFrame, id_column: str, source_column: str, text_column: str
     return texts.toDF("doc_id", "source", "text").withColumn("text_hash", F.xxhash64("text"))
 
 
+def _sizes(texts: DataFrame) -> DataFrame:
+    """The rows with the ``size`` of each text in its place. Words are counted on the bytes, and never cut out."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            yield batch.drop_columns("text").append_column("size", pa.array(Words(batch["text"], _WHITESPACE).counts))
+
+    return texts.mapInArrow(counted, T.StructType([*texts.drop("text").schema, T.StructField("size", T.LongType())]))
+
+
 def _quotas(rows: DataFrame, weight: Column, recipe: Recipe) -> Sized:
     """Per source: its target, that as a ``quota`` of whole words, and the number of draws that yield them."""
     sizes = stage(rows.groupBy("source").agg(F.expr("sum(size * copies) AS source_size")), {"all": "sum(source_size)"})
@@ -231,12 +242,16 @@ def _lay_out(rows: Sized, sources: Lookup, seed: int) -> DataFrame:
     )
     placed = offsets_in_groups(stage(runs).frame, "ordinal", "draw", ["doc_id", "text_hash"], F.col("run"))
     copies = expand_range(placed, "one", "copies", "copy", longest=rows.totals["most_copies"])
-    return copies.withColumn("first_word", F.expr("offset + (copy - 1) * size")).drop("draw", "run", "offset", "copy")
+    return copies.withColumn("first_word", F.expr("offset + (copy - 1) * size")).drop("draw", "run", "offset")
 
 
 def _overlaps(laid_out: DataFrame, draws: DataFrame, block: int) -> DataFrame:
-    """What each draw takes of each document in its block. A block that is never drawn gives a ``length`` of 0."""
-    blocks = F.expr(f"explode(sequence(first_word div {block}, (first_word + size - 1) div {block}))")
+    """What each draw takes of each document in its block. A block that is never drawn gives a ``length`` of 0.
+
+    A document without words is put in a negative block, which no draw has and which keeps such documents spread out.
+    """
+    spanned = f"sequence(first_word div {block}, (first_word + size - 1) div {block})"
+    blocks = F.expr(f"explode(if(size > 0, {spanned}, array(~shiftrightunsigned(xxhash64(doc_id, copy), 32))))")
     met = laid_out.withColumn("block", blocks).join(draws, ["ordinal", "block"], "left")
     first = f"greatest(first_word, block * {block})"
     beyond = f"least(first_word + size, block * {block} + coalesce(n_words, 0))"
