@@ -6,7 +6,7 @@ below them answer one question each from the stored tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
@@ -22,7 +22,6 @@ from effectframe.models.study import (
     StudySettings,
     compare_models,
     error_curves,
-    run_label,
     study_table,
     validation_error,
 )
@@ -33,13 +32,10 @@ from effectframe.operators.splits import ThreeWaySplit
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.inputs import EFFECTS, KEYS, RatingTables, output_folder
 from effectframe.plans.splitting import split_history
-from effectframe.sources.archives import read_archive_folder
-from effectframe.sources.deliveries import JOINED, QUARANTINE, load_archives, load_text_files
-from effectframe.sources.fingerprints import archive_digests, fingerprint, text_file_digests
-from effectframe.sources.folders import Folder
+from effectframe.sources.deliveries import Delivery, load_archives_once, load_text_files_once
 from effectframe.sources.tables import read_table
-from effectframe.storage.scratch import scratch_scope, small_table
-from effectframe.storage.tables import Table, publish
+from effectframe.storage.scratch import small_table
+from effectframe.storage.tables import publish
 
 # The validation error that the final model has to stay below.
 RMSE_GOAL = 0.8649
@@ -66,25 +62,9 @@ def identify_rows(joined: DataFrame) -> DataFrame:
     return numbered.withColumn("rating_id", F.concat_ws(":", *record, "k")).drop("k")
 
 
-def _load_once(
-    spark: SparkSession,
-    load: Callable[..., DataFrame],
-    digests: Callable[[str], DataFrame],
-    folders: Sequence[str],
-    output_dir: str,
-    **options: object,
-) -> tuple[DataFrame, str]:
-    """The joined rows of a delivery, loaded unless they have been, and a name that stands for its content."""
-    with scratch_scope():
-        delivery = run_label(*(fingerprint(digests(folder)) for folder in folders), options)
-    joined, quarantine = (Table(spark, f"{output_dir}/{name}") for name in (JOINED, QUARANTINE))
-    if not (joined.has(delivery) and quarantine.has(delivery)):
-        load(spark, *folders, output_dir, delivery, **options)
-    return joined.read(), delivery
-
-
-def _study_delivery(joined: DataFrame, delivery: str, output_dir: str, settings: StudySettings) -> Study:
-    return study_table(joined, "rating", "rating_id", EFFECTS, output_dir, settings, METHODS, delivery, identify_rows)
+def _study_delivery(delivery: Delivery, output_dir: str, settings: StudySettings) -> Study:
+    rows, source = delivery.joined, delivery.name
+    return study_table(rows, "rating", "rating_id", EFFECTS, output_dir, settings, METHODS, source, identify_rows)
 
 
 def run_study(
@@ -99,12 +79,7 @@ def run_study(
     ``quarantine``, ``joined`` and the tables of ``study_table`` are published under ``output_dir``. Called again, it
     reads the files for their fingerprint, and keeps the finished stages unless that or the settings have changed.
     """
-
-    def digests(folder: str) -> DataFrame:
-        return archive_digests(read_archive_folder(spark, folder, numbered))
-
-    joined, delivery = _load_once(spark, load_archives, digests, [archive_dir], output_dir, numbered=numbered)
-    return _study_delivery(joined, delivery, output_dir, settings).report
+    return _study_delivery(load_archives_once(spark, archive_dir, output_dir, numbered), output_dir, settings).report
 
 
 def repeat_study(
@@ -123,14 +98,10 @@ def repeat_study(
 
     :param at_once: how many studies run side by side. Each holds one copy of the ratings in scratch space meanwhile.
     """
-
-    def digests(folder: str) -> DataFrame:
-        return text_file_digests(Folder(spark, folder))
-
-    joined, delivery = _load_once(spark, load_text_files, digests, [ratings_dir, catalog_dir], output_dir)
+    delivery = load_text_files_once(spark, ratings_dir, catalog_dir, output_dir)
 
     def report_of(seed: int) -> DataFrame:
-        study = _study_delivery(joined, delivery, f"{output_dir}/seed-{seed}", replace(settings, seed=seed))
+        study = _study_delivery(delivery, f"{output_dir}/seed-{seed}", replace(settings, seed=seed))
         is_tuned = F.col("step") >= len(METHODS) - 1
         penalties = (F.when(is_tuned, effect.penalty).alias(f"{effect.name}_penalty") for effect in study.effects)
         return study.report.select(F.lit(seed).alias("seed"), "*", *penalties)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ from effectframe.functions.records import (
 from effectframe.operators.joins import Lookup, lookup
 from effectframe.operators.ranking import expand_range
 from effectframe.sources.archives import CATALOG_MEMBER, is_member, read_archive_folder, read_members
+from effectframe.sources.fingerprints import (
+    ChangedFiles,
+    archive_digests,
+    fingerprint,
+    stage_as_digested,
+    text_file_digests,
+)
 from effectframe.sources.folders import Folder
 from effectframe.sources.text import check_all_read, folder_lines
 from effectframe.storage.scratch import Sized, scratch_scope, stage
@@ -30,6 +38,17 @@ QUARANTINE = "quarantine"
 RATINGS = "ratings"
 CATALOG = "catalog"
 
+# So many hex digits of a folder's fingerprint go into the name of a delivery.
+NAME_DIGITS = 24
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The ``joined`` rows of some files, and a ``name`` that stands for the content that they were loaded from."""
+
+    joined: DataFrame
+    name: str
+
 
 def check_rating_lines(lines: DataFrame, other: Column | None = None) -> DataFrame:
     """Parse rating lines. Unusable rows get a ``reason``; good ones drop their ``line_text``.
@@ -67,7 +86,15 @@ def join_catalog(ratings: DataFrame, entries: Sized, kept: Sequence[str]) -> Dat
 
 def _parse(lines: DataFrame, is_catalog: Column) -> DataFrame:
     tagged = lines.withColumn("is_catalog", is_catalog.eqNullSafe(True))
-    return stage(check_rating_lines(tagged, other=F.col("is_catalog"))).frame
+    return check_rating_lines(tagged, other=F.col("is_catalog"))
+
+
+def _parse_text(lines: DataFrame) -> DataFrame:
+    return _parse(lines, F.col("kind") == CATALOG)
+
+
+def _parse_archives(archives: DataFrame) -> DataFrame:
+    return _parse(read_members(archives), is_member(CATALOG_MEMBER))
 
 
 def _publish(parsed: DataFrame, kept: Sequence[str], output_dir: str, label: str) -> DataFrame:
@@ -91,9 +118,9 @@ def load_archives(
     stays once, without title and genres, if there is none. Loading the same folder again gives the same tables.
     ``numbered`` says that file names begin with the archives' ids.
     """
-    lines = read_members(read_archive_folder(spark, archive_dir, numbered))
+    archives = read_archive_folder(spark, archive_dir, numbered)
     with scratch_scope():
-        return _publish(_parse(lines, is_member(CATALOG_MEMBER)), ["archive_id"], output_dir, label)
+        return _publish(stage(_parse_archives(archives)).frame, ["archive_id"], output_dir, label)
 
 
 def load_text_files(
@@ -106,7 +133,48 @@ def load_text_files(
     folders = {RATINGS: Folder(spark, ratings_dir), CATALOG: Folder(spark, catalog_dir)}
     ratings, catalog = (text_lines(folder, kind) for kind, folder in folders.items())
     with scratch_scope():
-        parsed = _parse(ratings.union(catalog), F.col("kind") == CATALOG)
+        parsed = stage(_parse_text(ratings.union(catalog))).frame
         for kind, folder in folders.items():
             check_all_read(folder, parsed.where(F.col("kind") == kind))
         return _publish(parsed, [], output_dir, label)
+
+
+def load_archives_once(spark: SparkSession, archive_dir: str, output_dir: str, numbered: bool = False) -> Delivery:
+    """``load_archives``, unless the tables under ``output_dir`` already hold files with this very content.
+
+    After a load the folder is digested again. If it has changed, ``ChangedFiles`` is raised and nothing is published.
+    """
+
+    def name_of(archives: DataFrame) -> str:
+        return fingerprint(archive_digests(archives))[:NAME_DIGITS] + ("-numbered" if numbered else "")
+
+    with scratch_scope():
+        archives = read_archive_folder(spark, archive_dir, numbered)
+        name = name_of(archives)
+        if not _is_loaded(spark, output_dir, name):
+            parsed = stage(_parse_archives(archives)).frame
+            if name_of(read_archive_folder(spark, archive_dir, numbered)) != name:
+                raise ChangedFiles(archive_dir)
+            _publish(parsed, ["archive_id"], output_dir, name)
+    return Delivery(Table(spark, f"{output_dir}/{JOINED}").read(), name)
+
+
+def load_text_files_once(spark: SparkSession, ratings_dir: str, catalog_dir: str, output_dir: str) -> Delivery:
+    """``load_text_files``, unless the tables under ``output_dir`` already hold files with this very content.
+
+    If the loaded lines are not those that were digested, ``ChangedFiles`` is raised and nothing is published. A file
+    that arrives meanwhile is left for the next call.
+    """
+    folders = {RATINGS: Folder(spark, ratings_dir), CATALOG: Folder(spark, catalog_dir)}
+    with scratch_scope():
+        of_ratings, of_catalog = map(text_file_digests, folders.values())
+        name = "-".join(fingerprint(digests)[:NAME_DIGITS] for digests in (of_ratings, of_catalog))
+        if not _is_loaded(spark, output_dir, name):
+            ratings, catalog = (text_lines(folder, kind) for kind, folder in folders.items())
+            lines, digests = ratings.union(catalog), of_ratings.union(of_catalog)
+            _publish(stage_as_digested(lines, _parse_text, digests, ratings_dir, catalog_dir), [], output_dir, name)
+    return Delivery(Table(spark, f"{output_dir}/{JOINED}").read(), name)
+
+
+def _is_loaded(spark: SparkSession, output_dir: str, name: str) -> bool:
+    return all(Table(spark, f"{output_dir}/{table}").has(name) for table in (JOINED, QUARANTINE))

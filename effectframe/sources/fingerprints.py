@@ -7,10 +7,10 @@ as it has splits, and the result does not depend on where those fall.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from effectframe.shipping import ship_with_tasks
@@ -24,6 +24,13 @@ ship_with_tasks(__name__)
 LINE_SUMS = ("n_lines", "hash_sum_1", "hash_sum_2")
 
 
+class ChangedFiles(OSError):
+    """Files changed between being digested and being loaded, so their rows would be stored under another's name."""
+
+    def __init__(self, *folders: str):
+        super().__init__(f"Files in {' or '.join(folders)} changed while they were read. Nothing was stored.")
+
+
 def line_sums(text: str = "line_text") -> list[Column]:
     """The number of lines, and the exact sums of two 64-bit hashes of them. Parts add up to the sums of the whole."""
     hashes = (F.xxhash64(F.lit(seed), text).cast("decimal(28, 0)") for seed in (1, 2))
@@ -44,6 +51,22 @@ def text_file_digests(folder: Folder) -> DataFrame:
     return files.select("file_name", F.sha2(F.concat_ws(":", *LINE_SUMS), 256).alias("digest"), *LINE_SUMS)
 
 
+def stage_as_digested(
+    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], digests: DataFrame, *folders: str
+) -> DataFrame:
+    """Stage the row that ``parse`` makes of each line. Raise ``ChangedFiles`` unless ``digests`` are of these lines.
+
+    The lines are summed on their way to the parser, so the check reads nothing again and no change can fall in between.
+    """
+    read = Observation()
+    parsed = stage(parse(lines.observe(read, *line_sums())))
+    # Spark may drop an empty scan from the plan, and the observation with it.
+    found = [read.get[name] if parsed.n_rows else 0 for name in LINE_SUMS]
+    if found != [total or 0 for total in digests.agg(*map(F.sum, LINE_SUMS)).first()]:
+        raise ChangedFiles(*folders)
+    return parsed.frame
+
+
 def archive_digests(archives: DataFrame) -> DataFrame:
     """``file_name`` and ``digest``, the SHA-256 of the bytes, of every archive that ``read_members`` could be given."""
     return spread_archives(archives).mapInArrow(_hash_archives, "file_name string, digest string")

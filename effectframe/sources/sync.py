@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.operators.joins import matching
@@ -25,7 +25,7 @@ from effectframe.sources.deliveries import (
     join_catalog,
     text_lines,
 )
-from effectframe.sources.fingerprints import LINE_SUMS, line_sums, text_file_digests
+from effectframe.sources.fingerprints import stage_as_digested, text_file_digests
 from effectframe.sources.folders import Folder
 from effectframe.storage.scratch import Sized, stage, stage_result
 from effectframe.storage.tables import PARTITION, PartitionedTables
@@ -125,9 +125,6 @@ def _report(differing: DataFrame) -> DataFrame:
 def _checked_lines(folder: Folder, kind: str, present: DataFrame, partitions: Collection[int]) -> DataFrame:
     """The parsed lines of a folder's files in these partitions. They must be the very lines that were digested."""
     files = present.where((F.col("kind") == kind) & F.col(PARTITION).isin(*partitions))
-    names, *expected = files.agg(F.collect_list("file_name"), *map(F.sum, LINE_SUMS)).first()
-    read, check = Observation(), check_catalog_lines if kind == CATALOG else check_rating_lines
-    checked = stage(check(text_lines(folder, kind, names).observe(read, *line_sums()))).frame
-    if expected[0] and [read.get[name] for name in LINE_SUMS] != expected:
-        raise OSError(f"Files in {folder.path} changed while they were read. Nothing was stored; sync again.")
-    return checked
+    names = files.select("file_name").toArrow()["file_name"].to_pylist()
+    check = check_catalog_lines if kind == CATALOG else check_rating_lines
+    return stage_as_digested(text_lines(folder, kind, names), check, files, folder.path)

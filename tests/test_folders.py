@@ -7,11 +7,11 @@ import shutil
 import pytest
 
 from effectframe import Table
-from effectframe.sources import folders
+from effectframe.sources import deliveries, folders
 from effectframe.sources.archives import read_archive_folder
-from effectframe.sources.deliveries import load_archives, load_text_files
+from effectframe.sources.deliveries import load_archives, load_archives_once, load_text_files, load_text_files_once
 from effectframe.sources.direct import DIRECT_SETTING, direct_uri
-from effectframe.sources.fingerprints import archive_digests, fingerprint, text_file_digests
+from effectframe.sources.fingerprints import ChangedFiles, archive_digests, fingerprint, text_file_digests
 from effectframe.sources.folders import Folder, UnreadFiles
 from effectframe.sources.text import read_catalog_files, read_lines, read_rating_files
 from tests.awkward_tables import correct_in_place, write_files, zipped
@@ -134,3 +134,52 @@ def test_a_fingerprint_follows_the_content_and_not_the_place_or_the_splits(spark
         change()
         seen.append(of(folder))
     assert len(set(seen)) == len(seen)
+
+
+@pytest.fixture
+def write_before_load(tmp_path, monkeypatch):
+    """A function that has some files written once, after a delivery has been digested and before it is loaded."""
+
+    def arm(contents):
+        is_loaded = deliveries._is_loaded
+
+        def meddling(*arguments):
+            monkeypatch.setattr(deliveries, "_is_loaded", is_loaded)
+            write_files(tmp_path, contents)
+            return is_loaded(*arguments)
+
+        monkeypatch.setattr(deliveries, "_is_loaded", meddling)
+
+    return arm
+
+
+@pytest.mark.parametrize("swapped", ["zips/a.zip", "ratings/a.dat", "catalog/_a.dat"])
+def test_an_upload_that_is_swapped_during_a_load_leaves_no_trace(spark, tmp_path, write_before_load, swapped):
+    def files(rating, title):
+        ratings, catalog = f"1::2::{rating}::4", f"2::{title}::War"
+        archive = zipped([("ratings.dat", ratings), ("movies.dat", catalog)])
+        return {"zips/a.zip": archive, "ratings/a.dat": ratings, "catalog/_a.dat": catalog}
+
+    def load():
+        if swapped.endswith(".zip"):
+            return load_archives_once(spark, f"{tmp_path}/zips", f"{tmp_path}/out")
+        return load_text_files_once(spark, f"{tmp_path}/ratings", f"{tmp_path}/catalog", f"{tmp_path}/out")
+
+    right = files(3, "Two")
+    write_files(tmp_path, right)
+    write_before_load({swapped: files(5, "Six")[swapped]})
+    with pytest.raises(ChangedFiles, match=swapped.partition("/")[0]):
+        load()
+    assert not (tmp_path / "out").exists()
+
+    write_files(tmp_path, right)
+    assert_rows(load().joined.drop("archive_id"), [(1, 2, 3, 4, "Two", "War")])
+
+
+def test_a_file_that_arrives_during_a_load_is_taken_by_the_next(spark, tmp_path, write_before_load):
+    paths = [*(write_files(tmp_path / name, {}) for name in ("ratings", "catalog")), f"{tmp_path}/out"]
+    write_before_load({"ratings/late.dat": "1::2::3::4"})
+    first, second, third = (load_text_files_once(spark, *paths) for _ in range(3))
+    assert first.joined.isEmpty() and first.name != second.name == third.name
+    assert_rows(third.joined, [(1, 2, 3, 4, None, None)])
+    assert len(Table(spark, f"{tmp_path}/out/joined").commits()) == 2
