@@ -26,6 +26,7 @@ JOBS = {
         jobs.pack_documents,
         jobs.shard_documents,
         jobs.audit_mirror,
+        jobs.report_mirror_changes,
         jobs.mix_documents,
         jobs.whiten_embeddings,
     )

@@ -12,7 +12,7 @@ from effectframe.llm.jaccard import near_duplicate_groups
 from effectframe.llm.language import fit_language_identifier, identify_languages
 from effectframe.llm.license_notices import BASE_PHRASES
 from effectframe.llm.licenses import scan_licenses
-from effectframe.llm.manifest import build_manifest, proof_digest, verify_rows
+from effectframe.llm.manifest import build_manifest, compare_manifests, proof_digest, verify_rows
 from effectframe.llm.mixing import Recipe, mix_sources
 from effectframe.llm.packing import pack_pieces
 from effectframe.llm.pii import find_personal_data
@@ -207,6 +207,16 @@ def audit_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_copy(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "mirror"))
 
 
+def report_mirror_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids under which ``mirror`` has lost, gained or altered rows of ``documents``."""
+    versions = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "mirror")
+
+    def compare() -> DataFrame:
+        return compare_manifests(*(build_manifest(docs, DOCUMENT_COLUMNS) for docs in versions))
+
+    return stage_result(spark, compare).frame
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and how many of its words the mix takes."""
     weight = F.get(F.lit(list(SOURCE_WEIGHTS)), (F.col("ordinal") % len(SOURCE_WEIGHTS)).cast("int"))

@@ -12,7 +12,7 @@ opened once and not once per row.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -145,7 +145,8 @@ def verify_rows(manifest: Manifest, rows: DataFrame) -> DataFrame:
 
     The result has the id, the manifest's ``leaf``, ``subroot`` and ``proof`` for it, the ``folded_root`` that the row
     as presented leads to, and ``verified``. If the manifest has several rows with that id, an equal one is taken, or
-    else the first. Null is an id like any other. A row with an unknown id has nulls and is not verified.
+    else the first. Null is an id like any other. A row with an unknown id has nulls and is not verified. Rows that
+    have gone missing or been repeated show only in ``compare_manifests``.
     """
     presented = stage(rows.select(named(manifest.id_column).alias("id"), leaf_digest(manifest.columns).alias("digest")))
     by_id = stage(manifest.leaves.groupBy("id").agg(F.min("route").alias("first"), F.count("*").alias("n_rows")))
@@ -161,6 +162,44 @@ def verify_rows(manifest: Manifest, rows: DataFrame) -> DataFrame:
     return folded.select(F.col("id").alias(manifest.id_column), "leaf", "subroot", "proof", "folded_root", verified)
 
 
+def compare_manifests(before: Manifest, after: Manifest) -> DataFrame:
+    """The ids under which two versions of a table differ, from their manifests alone.
+
+    The result has the id, ``n_removed`` and ``n_added``, the numbers of its rows that only one version has, and the
+    ``change``: removed, added or, if both, altered. Sources with equal subroots are settled by these, so only the
+    leaves of the others are compared. Null is an id like any other, repeated rows all count, and either table may be
+    empty. Both manifests must cover the same columns, the id among them.
+    """
+    if (before.columns, before.id_column) != (after.columns, after.id_column) or after.id_column not in after.columns:
+        raise ValueError(f"Both must cover the same columns with the id, unlike {before.columns} and {after.columns}.")
+
+    def signed(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        return earlier.withColumn("sign", F.lit(-1)).union(later.withColumn("sign", F.lit(1)))
+
+    def unbalanced(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("sign").alias("gain")).where("gain != 0")
+
+    subroots = stage(signed(_subroots(before), _subroots(after))).frame
+    changed = Lookup(("sign", "source_route"), stage(subroots.join(unbalanced(subroots, "subroot"), "subroot")))
+    leaves = signed(*(each.leaves.select("*", _source_route(each)) for each in (before, after)))
+    differing = unbalanced(lookup(leaves, changed, spread_by=("route",)).dropna(subset="gain"), "id", "digest")
+    counts = "sum(greatest(-gain, 0)) AS n_removed", "sum(greatest(gain, 0)) AS n_added"
+    change = F.expr("CASE WHEN n_added = 0 THEN 'removed' WHEN n_removed = 0 THEN 'added' ELSE 'altered' END AS change")
+    by_id = differing.groupBy("id").agg(*map(F.expr, counts))
+    return by_id.select(F.col("id").alias(after.id_column), "n_removed", "n_added", change)
+
+
+def _source_route(manifest: Manifest) -> Column:
+    return F.left("route", F.lit(manifest.source_digits)).alias("source_route")
+
+
+def _subroots(manifest: Manifest) -> DataFrame:
+    """``source_route`` and ``subroot`` of every source, by a descent that ends there."""
+    routes = manifest.leaves.select(_source_route(manifest)).distinct()
+    above = replace(manifest, nodes=manifest.nodes[: manifest.source_digits])
+    return prove(above, stage(routes).frame, "source_route").select("source_route", "subroot")
+
+
 def _routed_leaves(hashed: DataFrame) -> tuple[Sized, int]:
     """The leaves with their routes, and the length of a source's. One sort by range ranks sources of any size."""
     numbered = number_rows(hashed, ["source", "id", "digest", "serial"], "number").frame

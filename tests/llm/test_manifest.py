@@ -1,9 +1,11 @@
 import random
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from effectframe.llm import jobs
-from effectframe.llm.manifest import Manifest, build_manifest, fold_proof, prove, verify_rows
+from effectframe.llm.manifest import Manifest, build_manifest, compare_manifests, fold_proof, prove, verify_rows
 from effectframe.storage.scratch import small_table
 from tests.comparing import assert_rows, physical_plan
 from tests.llm import plain
@@ -79,3 +81,33 @@ def test_an_empty_table_has_no_root_and_verifies_nothing(spark):
     empty, stranger = small_table(spark, [], SCHEMA), small_table(spark, corpus({"a": 1}), SCHEMA)
     assert jobs.audit_copy(empty, empty).isEmpty()
     assert_rows(jobs.audit_copy(empty, stranger).select("root", "leaf", "verified"), [(None, None, False)])
+
+
+def plain_changes(before, after):
+    before, after = Counter(before), Counter(after)
+    removed, added = (Counter(row[0] for row in rest.elements()) for rest in (before - after, after - before))
+    names = {(True, False): "removed", (False, True): "added", (True, True): "altered"}
+    return [(key, removed[key], added[key], names[key in removed, key in added]) for key in removed | added]
+
+
+def test_the_changes_between_manifests_are_those_between_the_tables(spark, tmp_path):
+    sizes = {"same": 20, "edited": 40, "gone": 2, None: 1, **{f"same {number}": 1 for number in range(12)}}
+    before = [*corpus(sizes), *[(None, "edited", "en", 1, "x")] * 3]
+    kept, edited = ([row for row in before[:-2] if (row[1] == "edited") == side] for side in (False, True))
+    # Made-up damage. The two new sources make seventeen, which lengthens the routes of the untouched ones too.
+    new = [(20_000, "a", "en", 1, "x"), (edited[0][0], "moved", *edited[0][2:])]
+    after = [*(row for row in kept if row[1] != "gone"), *map(altered, edited[2:-1]), edited[5], edited[-1], *new]
+    for name, rows in (("documents", before), ("mirror", after)):
+        write_table(tmp_path, name, with_clashing_columns(small_table(spark, rows, SCHEMA)))
+    expected = plain_changes(before, after)
+    assert {row[-1] for row in expected} == {"removed", "added", "altered"} and (None, 2, 0, "removed") in expected
+    assert_rows(jobs.report_mirror_changes(spark, str(tmp_path)), expected)
+
+
+def test_a_single_source_is_compared_with_itself_and_with_nothing(spark, no_broadcast):
+    rows = corpus({"a": 2})
+    some, nothing = (build_manifest(small_table(spark, each, SCHEMA)) for each in (rows, []))
+    assert compare_manifests(some, some).isEmpty()
+    assert_rows(compare_manifests(some, nothing), plain_changes(rows, []))
+    with pytest.raises(ValueError, match="same columns"):
+        compare_manifests(some, replace(some, columns=("doc_id",)))
