@@ -13,17 +13,19 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import computed_once
 from effectframe.llm.columns import Carried, named
 from effectframe.shipping import ship_with_tasks
-from effectframe.storage.scratch import stage
+from effectframe.storage.scratch import small_table, stage
+from effectframe.storage.tables import Commit, VersionedFolder
 
 ship_with_tasks(__name__)
 
@@ -40,6 +42,8 @@ NARROW_BOUND = 1 << 24
 # Long integers travel as digits of this many bits, which Spark can sum over billions of tasks.
 _LIMB_BITS = 31
 
+_MATRICES_SCHEMA = "dimension int, covariance array<double>, components array<double>"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -71,6 +75,32 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.eigenvalues / np.trace(self.covariance)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the fit as the next version under ``path``, so that later vectors can be put in the same space."""
+
+        def write(commit: Commit) -> dict[str, Any]:
+            rows = zip(range(len(self.sums)), self.covariance, self.components, strict=True)
+            small_table(spark, rows, _MATRICES_SCHEMA).write.parquet(commit.path)
+            header = {name: getattr(self, name) for name in ("n", "sums", "identity_error")}
+            return {**header, "grid": asdict(self.grid), "eigenvalues": self.eigenvalues.tolist()}
+
+        VersionedFolder(spark, path).commit(write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The last fit that was saved under ``path``, to the bit."""
+        folder = VersionedFolder(spark, path)
+        commit = folder.current()[-1]
+        header = folder.manifest(commit)
+        rows = spark.read.schema(_MATRICES_SCHEMA).parquet(commit.path).toArrow().sort_by("dimension")
+        grid, sums, eigenvalues = Grid(**header["grid"]), tuple(header["sums"]), np.array(header["eigenvalues"])
+
+        def matrix(name: str, n_columns: int) -> np.ndarray:
+            return rows[name].combine_chunks().flatten().to_numpy().reshape(len(sums), n_columns)
+
+        covariance, components = matrix("covariance", len(sums)), matrix("components", len(eigenvalues))
+        return cls(grid, header["n"], sums, covariance, eigenvalues, components, header["identity_error"])
+
 
 def fit_whitening(
     embeddings: DataFrame, n_components: int, grid: Grid = Grid(), vector_column: str = "embedding"

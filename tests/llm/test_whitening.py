@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from effectframe.llm import jobs, whitening
-from effectframe.llm.whitening import Grid, fit_whitening, whiten
+from effectframe.llm.whitening import Grid, Whitening, fit_whitening, whiten
 from effectframe.storage.scratch import small_table
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -77,3 +77,15 @@ def test_without_two_distinct_vectors_there_are_no_components(spark, tmp_path, v
 def test_a_matrix_that_would_not_fit_the_driver_is_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         fit_whitening(small_table(spark, [(1, [0.0] * (whitening.MAX_DIMENSIONS + 1))], SCHEMA), 1)
+
+
+@pytest.mark.parametrize("n_vectors", [0, 1, 30])
+def test_a_saved_fit_puts_later_vectors_in_the_same_space(spark, tmp_path, n_vectors):
+    vectors = np.random.default_rng(2).normal(size=(40, 5)).tolist()
+    fitted = fit_whitening(small_table(spark, enumerate(vectors[:n_vectors]), SCHEMA), 3, Grid(zero=2**60))
+    fitted.save(spark, str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+    np.testing.assert_equal(vars(loaded), vars(fitted))
+    later = small_table(spark, enumerate(vectors[30:]), SCHEMA)
+    results = ([row.whitened for row in sorted(whiten(later, each).collect())] for each in (loaded, fitted))
+    np.testing.assert_allclose(*results, atol=1e-12)
