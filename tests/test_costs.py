@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from effectframe.models.additive import Effect
+from effectframe.models.factors import FactorSettings, fit_factors
 from effectframe.operators.joins import Lookup
 from effectframe.operators.neighbours import nearest_neighbours
 from effectframe.storage.scratch import stage
@@ -43,6 +44,11 @@ def effects(spark):
     return [Effect("item", "item", 2.0), Effect("user", "user", 5.0), Effect("kind", "kind", 1.0, groups)]
 
 
+def test_learning_vectors_does_not_shuffle_the_rows_in_every_step(spark, ratings):
+    moved = traffic(spark, lambda: fit_factors(ratings, "stars", "user", "item", FactorSettings(2, n_iterations=2)))
+    assert 0 < moved["shuffled"] < 1.5 * N_ROWS
+
+
 def test_the_neighbour_search_writes_no_row_per_visited_cell(spark):
     vectors = spark.range(4000).selectExpr("id", f"array({', '.join(f'randn({10 * n})' for n in range(8))}) AS vector")
     moved = traffic(spark, lambda: nearest_neighbours(vectors, "id", "vector", 1, cell_size=64))
