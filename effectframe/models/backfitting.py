@@ -2,7 +2,7 @@
 
 The goal is the least summed squared error plus each effect value's square times its penalty, with the mean held fixed.
 A sweep scans the rows twice: once to refit the raters, and once to sum the rater effects per item. Items and groups are
-then refitted on the per-item table alone.
+then refitted on the per-item table alone. No sweep shuffles the rows: they stay in the tiles of ``operators.links``.
 
 Errors need no scan of their own. Let ``error`` be a row's target less the mean, ``b`` its rater effect, ``rest`` the
 error less ``b``, and ``a`` its item and group effects together. With counts and sums taken per key::
@@ -20,7 +20,7 @@ import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
@@ -28,6 +28,7 @@ from effectframe.functions.sql_text import double, quoted
 from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fresh_column
 from effectframe.operators.coverage import flag_covered
 from effectframe.operators.joins import Lookup, lookup
+from effectframe.operators.links import Links
 from effectframe.storage.scratch import Sized, measure, scratch_scope, small_table, stage
 
 DEFAULT_TOLERANCE = 0.005
@@ -52,7 +53,7 @@ class _Sweep:
 
 
 class _Problem:
-    """The rows of one backfit, cut down to what the sweeps need and staged."""
+    """The rows of one backfit, cut down to what the sweeps need and laid out in tiles."""
 
     def __init__(self, training: DataFrame, held_back: DataFrame | None, target: str, effects: Sequence[Effect]):
         self.item, self.rater, self.group = effects
@@ -73,7 +74,10 @@ class _Problem:
         staged = stage(rows, moments)
         self.moments = staged.totals
         self.mu = staged.totals["mean_fit"]
-        self.rows = staged.frame.withColumn("error", F.expr(f"value - {double(self.mu)}"))
+        counts = {f"n_{side}": on for side, on in _SIDES.items()}
+        errors = {f"error_{side}": f"if({on}, value - {double(self.mu)}, 0D)" for side, on in _SIDES.items()}
+        self.links = Links(staged.frame, staged.n_rows, ("rater", "item"), _SIDES, counts | errors)
+        staged.release()
 
     def squared_error(self, side: str, sweep: _Sweep) -> float:
         n, mean, variance = (self.moments[f"{name}_{side}"] for name in ("n", "mean", "variance"))
@@ -89,16 +93,15 @@ class _Problem:
         :param jointly: refit items and groups together and exactly, not one after the other. This removes the slow
             trading of one shared offset between a group and its items.
         """
-        sums = self.rows.groupBy("item").agg(*_side_sums("n", "1L"), *_side_sums("error", "error"))
         renamed = [f"{quoted(self.item.key)} AS item", f"{quoted(self.group.key)} AS item_group"]
         listing = self.group.via.table.project(*renamed)
-        fixed = lookup(sums, Lookup(("item",), listing), unique_by=("item",))
+        sums = lookup(self.links.totals("item"), Lookup(("item",), listing), unique_by=("item",))
         first = f"error_fit / (n_fit + {double(self.item.penalty)}) AS next_item_bias"
-        items = stage(fixed.selectExpr("*", first, "0D AS next_group_bias"))
+        items = stage(sums.selectExpr("item", "item_group", first, "0D AS next_group_bias"))
 
         spent, group_size = [], None
         while True:
-            current = items.project(*fixed.columns, "next_item_bias AS item_bias", "next_group_bias AS group_bias")
+            current = items.project("item", "item_group", *(f"next_{of}_bias AS {of}_bias" for of in ("item", "group")))
             raters = self._refit_raters(current)
             with_raters = self._add_rater_sums(current, raters)
             groups = self._refit_groups(with_raters.frame)
@@ -113,11 +116,9 @@ class _Problem:
             yield _Sweep(raters, items)
 
     def _refit_raters(self, items: Sized) -> Sized:
-        offsets = Lookup(("item",), items.project("item", "item_bias + group_bias AS item_offset"))
-        summed_offsets = F.expr("sum(if(held, 0, item_offset)) AS offsets")
-        sums = [*_side_sums("n", "1L"), *_side_sums("error", "error"), summed_offsets]
+        offsets = items.frame.selectExpr("item", "item_bias + group_bias AS item_offset")
         penalty = double(self.rater.penalty)
-        raters = lookup(self.rows, offsets).groupBy("rater").agg(*sums)
+        raters = self.links.sums("rater", offsets, {"offsets": ("fit", "item_offset")})
         totals = {f"change_{side}": f"sum(rater_bias * (n_{side} * rater_bias - 2 * error_{side}))" for side in _SIDES}
         return stage(
             raters.withColumn("rater_bias", F.expr(f"(error_fit - offsets) / (n_fit + {penalty})")),
@@ -126,8 +127,9 @@ class _Problem:
 
     def _add_rater_sums(self, items: Sized, raters: Sized) -> Sized:
         """Add, per side, the item's summed ``rest``: what the mean and the rater effects leave."""
-        rated = lookup(self.rows, Lookup(("rater",), raters.project("rater", "rater_bias")))
-        sums = rated.groupBy("item").agg(*_side_sums("rest", "error - rater_bias"))
+        rated = self.links.sums("item", raters.frame, {f"raters_{side}": (side, "rater_bias") for side in _SIDES})
+        rests = (f"error_{side} - raters_{side} AS rest_{side}" for side in _SIDES)
+        sums = rated.selectExpr("item", *(f"n_{side}" for side in _SIDES), *rests)
         return stage(lookup(sums, Lookup(("item",), items), unique_by=("item",)))
 
     def _refit_groups(self, items: DataFrame) -> DataFrame:
@@ -158,10 +160,6 @@ class _Problem:
         return stage(items.selectExpr("*", *upcoming), totals)
 
 
-def _side_sums(name: str, value: str) -> list[Column]:
-    return [F.expr(f"sum(if({on}, {value}, 0)) AS {name}_{side}") for side, on in _SIDES.items()]
-
-
 def backfit_errors(
     training: DataFrame, held_back: DataFrame, target: str, effects: Sequence[Effect], n_sweeps: int
 ) -> DataFrame:
@@ -180,6 +178,7 @@ def backfit_errors(
             )
             for number, sweep in enumerate(itertools.islice(problem.sweeps(jointly=False), n_sweeps), start=1)
         ]
+        problem.links.release()
     schema = "sweep int, train_rmse double, held_back_rmse double, objective double"
     return small_table(training.sparkSession, history, schema)
 
@@ -208,7 +207,9 @@ def fit_jointly(
         if number > 1 and gap <= tolerance:
             break
         if number >= max_sweeps:
+            problem.links.release()
             raise RuntimeError(f"The effects still move by {gap} after {number} sweeps.")
+    problem.links.release()
 
     by_group = sweep.items.frame.groupBy("item_group")
     groups = stage(by_group.agg(F.sum("n_fit").alias("n_fit"), F.max("group_bias").alias("group_bias")))
@@ -224,7 +225,7 @@ def _as_fitted(effect: Effect, table: Sized, key: str, bias: str) -> FittedEffec
     count, residual_sum = fresh_column(), fresh_column()
     statistics = table.project(
         f"{key} AS {quoted(effect.key)}",
-        f"n_fit AS {count}",
+        f"bigint(n_fit) AS {count}",
         f"{bias} * (n_fit + {double(effect.penalty)}) AS {residual_sum}",
     )
     return effect.fitted(Lookup((effect.key,), statistics), count, residual_sum)

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from effectframe.models.additive import Effect
+from effectframe.models.backfitting import backfit_errors
 from effectframe.models.factors import FactorSettings, fit_factors
 from effectframe.operators.joins import Lookup
 from effectframe.operators.neighbours import nearest_neighbours
@@ -53,3 +54,8 @@ def test_the_neighbour_search_writes_no_row_per_visited_cell(spark):
     vectors = spark.range(4000).selectExpr("id", f"array({', '.join(f'randn({10 * n})' for n in range(8))}) AS vector")
     moved = traffic(spark, lambda: nearest_neighbours(vectors, "id", "vector", 1, cell_size=64))
     assert 0 < moved["written"] < 6 * 4000
+
+
+def test_backfitting_does_not_shuffle_the_rows_in_every_sweep(spark, ratings, effects):
+    moved = traffic(spark, lambda: backfit_errors(ratings, ratings.limit(10), "stars", effects, 2))
+    assert 0 < moved["shuffled"] < 1.5 * N_ROWS
