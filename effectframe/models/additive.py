@@ -110,6 +110,12 @@ class FittedEffect(Effect):
     def residual_sum(self) -> Column:
         return F.expr(self.residual_sum_sql)
 
+    def bias_only(self) -> FittedEffect:
+        """An effect that scores rows alike from a table of one number per key value. It has lost the counts."""
+        bias = fresh_column()
+        source = Lookup((self.key,), self.source.table.project(quoted(self.key), f"{self.bias_sql} AS {bias}"))
+        return replace(self, penalty=0.0).fitted(source, f"if({bias} IS NULL, NULL, 1)", bias)
+
     def table(self) -> DataFrame:
         """One row per key value: the key, ``n``, ``residual_sum`` and ``bias``."""
         seen = self.source.table.frame.where(f"{self.count_sql} IS NOT NULL")
@@ -151,11 +157,12 @@ class EffectsModel:
 
     def transform(self, rows: DataFrame, fallback: bool = False) -> DataFrame:
         """Add ``{name}_bias`` for each effect, ``prediction``, ``n_unseen``, and any key that comes from a table."""
-        return attach(rows, self).selectExpr(
+        slim = replace(self, effects=tuple(effect.bias_only() for effect in self.effects))
+        return attach(rows, slim).selectExpr(
             *map(quoted, dict.fromkeys([*rows.columns, *(effect.key for effect in self.effects)])),
-            *(f"{effect.bias_sql} AS {quoted(effect.name + '_bias')}" for effect in self.effects),
-            f"{self.prediction_sql(fallback)} AS prediction",
-            f"{self.n_unseen_sql} AS n_unseen",
+            *(f"{effect.bias_sql} AS {quoted(effect.name + '_bias')}" for effect in slim.effects),
+            f"{slim.prediction_sql(fallback)} AS prediction",
+            f"{slim.n_unseen_sql} AS n_unseen",
         )
 
     def summary(self) -> DataFrame:
@@ -185,4 +192,4 @@ def tables_of(effects: Iterable[FittedEffect], rows: DataFrame) -> list[Lookup]:
 
 def attach(rows: DataFrame, *models: EffectsModel) -> DataFrame:
     """Join the models' effect tables to ``rows``, each shared table once, so that their expressions can be used."""
-    return lookup(rows, *tables_of((effect for model in models for effect in model.effects), rows))
+    return lookup(rows, *tables_of((effect for model in models for effect in model.effects), rows), listed_once=True)

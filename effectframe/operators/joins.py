@@ -30,6 +30,10 @@ SLICES_PER_PARTITION = 4
 # A table with this many times more rows than are looked up in it is thinned out before it is shuffled.
 THINNING_RATIO = 20
 
+# In a shuffled hash join, a task holds at most about this much of the tables, and reads about this many rows.
+HASHED_BYTES_PER_TASK = 32 << 20
+ROWS_PER_TASK = 1 << 22
+
 _ROW_ID = "effectframe.row_id"
 
 Keys = tuple[str, ...]
@@ -37,10 +41,20 @@ Keys = tuple[str, ...]
 
 @dataclass(frozen=True)
 class Lookup:
-    """A measured table and the columns it is looked up by. Its other columns are added to the matching rows."""
+    """A measured table and the columns it is looked up by. Its other columns are added to the matching rows.
+
+    ``picks`` are named SQL expressions over a row and its match. If there are any, they are added instead, right after
+    the join, so that a row takes no more than it needs into the next shuffle.
+    """
 
     keys: Keys
     table: Sized
+    picks: tuple[str, ...] = ()
+
+    def picked(self, joined: DataFrame) -> DataFrame:
+        if not self.picks:
+            return joined
+        return joined.selectExpr("*", *self.picks).drop(*set(self.table.frame.columns).difference(self.keys))
 
 
 @dataclass(frozen=True)
@@ -123,6 +137,7 @@ def lookup(
     reused: bool = False,
     unique_by: Keys = (),
     spread_by: Keys = (),
+    listed_once: bool = False,
 ) -> DataFrame:
     """Left-join ``rows`` to each table, without ever sending all rows of a frequent key to one task.
 
@@ -134,6 +149,8 @@ def lookup(
     :param unique_by: keys in which ``rows`` are known to be distinct, so that none of their values can be hot.
     :param spread_by: columns, such as a row id, whose values deal out the rows of a hot key. By default these are
         ``unique_by``, a column marked by ``with_row_id``, or else each row's place in the file that it comes from.
+    :param listed_once: say so if no table lists a key twice. A task's part of a large table is then small enough for a
+        hash table, and the shuffled rows stream past it instead of being sorted.
     """
     if not lookups:
         return rows
@@ -145,14 +162,17 @@ def lookup(
     large = [each for each in now if each.table.n_bytes > limit]
     if large:
         needed = None if only is None else only.eqNullSafe(True)
-        joined = _shuffle_joins(rows if needed is None else rows.where(needed), large, unique_by, spread_by)
+        seeking = rows if needed is None else rows.where(needed)
+        joined = _shuffle_joins(seeking, large, unique_by, spread_by, listed_once)
         if reused:
             joined = stage(joined).frame
         rows = joined if needed is None else joined.unionByName(rows.where(~needed), allowMissingColumns=True)
     for each in now:
         if each not in large:
-            rows = null_safe_join(rows, F.broadcast(each.table.frame), each.keys, "left")
-    return lookup(rows, *later, only=only, reused=reused, unique_by=unique_by, spread_by=spread_by)
+            rows = each.picked(null_safe_join(rows, F.broadcast(each.table.frame), each.keys, "left"))
+    return lookup(
+        rows, *later, only=only, reused=reused, unique_by=unique_by, spread_by=spread_by, listed_once=listed_once
+    )
 
 
 def lookup_in_stream(stream: DataFrame, stored: DataFrame, lookups: Sequence[Lookup], spread_by: Keys) -> DataFrame:
@@ -162,27 +182,36 @@ def lookup_in_stream(stream: DataFrame, stored: DataFrame, lookups: Sequence[Loo
             stream = lookup(stream, each)
         else:
             salts = _sample_keys(stored, [each.keys])[each.keys].salts_by_hash
-            stream = _salted_joins(with_position(stream, spread_by), [each.table.frame], each.keys, salts)
+            salted = _with_salt(with_position(stream, spread_by), each.keys, salts, "_salt")
+            stream = _salted_joins(salted, [each], salts, "_salt")
         stored = lookup(stored, each, spread_by=spread_by)
     return stream.drop("_position")
 
 
-def _shuffle_joins(rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys, spread_by: Keys) -> DataFrame:
+def _shuffle_joins(
+    rows: DataFrame, lookups: Sequence[Lookup], unique_by: Keys, spread_by: Keys, listed_once: bool
+) -> DataFrame:
     key_sets = list(dict.fromkeys(each.keys for each in lookups))
+    if listed_once:
+        # What the last join adds is never shuffled, so the key with the most tables goes last.
+        key_sets.sort(key=lambda keys: sum(each.keys == keys for each in lookups))
     joined = with_position(rows, spread_by or unique_by or row_id_columns(rows))
     profiles = _profiles.setdefault(rows, {})
     if unknown := [keys for keys in key_sets if keys not in profiles and keys != unique_by]:
         profiles.update(_sample_keys(joined, unknown))
 
     limit, positioned = broadcast_limit(rows.sparkSession), joined
-    for keys in key_sets:
-        profile = profiles.get(keys, _KeyProfile(math.inf, {}))
-        tables = [each.table for each in lookups if each.keys == keys]
-        frames = [table.frame for table in tables]
-        if profile.n_rows * ROW_BYTES < limit and all(profile.n_rows * THINNING_RATIO < t.n_rows for t in tables):
+    steps = [(keys, profiles.get(keys, _KeyProfile(math.inf, {})), f"_salt{n}") for n, keys in enumerate(key_sets)]
+    # Salts are mostly 0 and compress to next to nothing, which the position that they come from does not.
+    for keys, profile, salt in steps:
+        joined = _with_salt(joined, keys, profile.salts_by_hash, salt)
+    for keys, profile, salt in steps:
+        tables, n_rows = [each for each in lookups if each.keys == keys], profile.n_rows
+        if n_rows * ROW_BYTES < limit and all(n_rows * THINNING_RATIO < each.table.n_rows for each in tables):
             wanted = stage(positioned.select(*map(quoted, keys)).distinct())
-            frames = [matching(frame, wanted, keys) for frame in frames]
-        joined = _salted_joins(joined, frames, keys, profile.salts_by_hash)
+            tables = [replace(t, table=t.table.as_frame(matching(t.table.frame, wanted, keys))) for t in tables]
+        n_tasks = _hash_join_tasks(tables, n_rows) if listed_once else None
+        joined = _salted_joins(joined, tables, profile.salts_by_hash, salt, n_tasks)
     return joined.drop("_position")
 
 
@@ -202,21 +231,52 @@ def with_position(rows: DataFrame, identity: Keys) -> DataFrame:
         return by_place_in_file(stage(rows).frame)
 
 
-def _salted_joins(rows: DataFrame, tables: Sequence[DataFrame], keys: Keys, salts: dict[int, int]) -> DataFrame:
-    """Deal the rows of each hot key out over its number of ``salts``, and repeat its table rows for each of them."""
-    if salts:
-        hot = F.broadcast(literal_table(rows.sparkSession, salts.items(), "_hot_key long, _n_salts long"))
-        is_hot, n_salts = _key_hash(keys, rows.schema) == F.col("_hot_key"), F.coalesce("_n_salts", F.lit(1))
+def _with_salt(
+    side: DataFrame, keys: Keys, salts: dict[int, int], name: str, rows: DataFrame | None = None
+) -> DataFrame:
+    """Deal the rows of each hot key out over its number of ``salts``. A table for such ``rows`` repeats its own."""
+    if not salts:
+        return side
+    hot = F.broadcast(literal_table(side.sparkSession, salts.items(), "_hot_key long, _n_salts long"))
+    is_hot = _key_hash(keys, (side if rows is None else rows).schema) == F.col("_hot_key")
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64("_position"), n_salts) if rows is None else F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return side.join(hot, is_hot, "left").withColumn(name, salt).drop(*hot.columns)
+
+
+def _salted_joins(
+    rows: DataFrame, lookups: Sequence[Lookup], salts: dict[int, int], salt: str, n_tasks: int | None = None
+) -> DataFrame:
+    """Join tables with the same keys to rows that have their ``salt``, in one shuffle of the rows.
+
+    :param n_tasks: join by hash tables, in this many tasks. By default Spark chooses both.
+    """
+    keys = (*lookups[0].keys, *([salt] if salts else []))
+    tables = [_with_salt(each.table.frame, each.keys, salts, salt, rows) for each in lookups]
+    if n_tasks:
+        rows, *tables = [side.repartition(n_tasks, _key_hash(keys, rows.schema)) for side in (rows, *tables)]
+    for each, table in zip(lookups, tables, strict=True):
+        rows = each.picked(_hash_join(rows, table, keys) if n_tasks else null_safe_join(rows, table, keys, "left"))
+    return rows.drop(salt)
+
+
+def _hash_join_tasks(lookups: Sequence[Lookup], n_rows: float) -> int:
+    """Enough tasks that none needs more memory as the input grows. ``n_rows`` is infinite if it is not known."""
+    by_bytes = sum(each.table.n_bytes for each in lookups) / HASHED_BYTES_PER_TASK
+    by_rows = n_rows / ROWS_PER_TASK if n_rows < math.inf else 0
+    return math.ceil(max(shuffle_partitions(lookups[0].table.frame.sparkSession), by_bytes, by_rows))
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            return side.join(hot, is_hot, "left").withColumn("_salt", salt).drop(*hot.columns)
 
-        rows = salted(rows, F.pmod(F.xxhash64("_position"), n_salts))
-        tables = [salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1))) for table in tables]
-        keys = (*keys, "_salt")
-    for table in tables:
-        rows = null_safe_join(rows, table, keys, "left")
-    return rows.drop("_salt")
+def _hash_join(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
+    """Left-join two sides that are partitioned by ``_key_hash``.
+
+    That hash is the only equality that Spark can see in the condition, so it keeps their partitions as they are.
+    """
+    renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
+    theirs = F.xxhash64(*(F.col(name).try_cast(rows.schema[key].dataType) for key, name in renamed.items()))
+    same = (f"coalesce({quoted(a)} = {b}, {quoted(a)} IS NULL AND {b} IS NULL)" for a, b in renamed.items())
+    condition = (_key_hash(keys, rows.schema) == theirs) & F.expr(" AND ".join(same))
+    return rows.join(table.withColumnsRenamed(renamed).hint("shuffle_hash"), condition, "left").drop(*renamed.values())
 
 
 def _key_hash(keys: Keys, schema: T.StructType) -> Column:

@@ -8,9 +8,11 @@ import pytest
 from effectframe.models.additive import Effect
 from effectframe.models.backfitting import backfit_errors
 from effectframe.models.factors import FactorSettings, fit_factors
+from effectframe.models.training import fit
 from effectframe.operators.joins import Lookup
 from effectframe.operators.neighbours import nearest_neighbours
 from effectframe.storage.scratch import stage
+from tests.comparing import physical_plan
 
 N_ROWS = 40_000
 
@@ -59,3 +61,10 @@ def test_the_neighbour_search_writes_no_row_per_visited_cell(spark):
 def test_backfitting_does_not_shuffle_the_rows_in_every_sweep(spark, ratings, effects):
     moved = traffic(spark, lambda: backfit_errors(ratings, ratings.limit(10), "stars", effects, 2))
     assert 0 < moved["shuffled"] < 1.5 * N_ROWS
+
+
+def test_scoring_sorts_no_rows_and_takes_more_tasks_for_more_of_them(spark, ratings, effects, monkeypatch):
+    model = fit(ratings, "stars", effects[:2])
+    assert "Sort" not in physical_plan(model.transform(ratings))
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", N_ROWS // 10)
+    assert model.transform(ratings).rdd.getNumPartitions() >= 8
