@@ -34,10 +34,14 @@ class EffectSwitch:
 
     The alternatives are worked out once per key value and joined as an array. The work per row, and the code that Spark
     generates for it, then stay the same however many models there are.
+
+    :param settled: whether the rows have their ``position`` before ``attach``. Each then keeps only its own entry of an
+        array, and carries that alone through the further joins.
     """
 
-    def __init__(self, position: str):
-        self.position = position
+    def __init__(self, position: str, settled: bool = True):
+        self.position, self.settled = position, settled
+        self._picks: dict[Lookup, dict[str, str]] = {}
         self._arrays: dict[Lookup, tuple[FittedEffect, str, dict[str, int]]] = {}
 
     def mean_sql(self, models: Sequence[EffectsModel]) -> str:
@@ -48,15 +52,17 @@ class EffectSwitch:
         example = next(filter(None, alternatives))
         _, name, slots = self._arrays.setdefault(example.source, (example, fresh_column(), {}))
         slot = self._pick(str(slots.setdefault(each.bias_sql, len(slots)) if each else -1) for each in alternatives)
-        return f"{name}[{slot}]" if all(alternatives) else f"if({slot} < 0, 0D, {name}[{slot}])"
+        own = f"{name}[{slot}]" if all(alternatives) else f"if({slot} < 0, 0D, {name}[{slot}])"
+        return self._picks.setdefault(example.source, {}).setdefault(own, fresh_column()) if self.settled else own
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Join all that the expressions asked for so far need."""
         packed = []
         for source, (effect, name, slots) in self._arrays.items():
             arrays = source.table.frame.selectExpr(quoted(effect.key), f"array({', '.join(slots)}) AS {name}")
-            packed.append(replace(effect, source=Lookup(source.keys, source.table.as_frame(arrays, len(slots)))))
-        return lookup(rows, *tables_of(packed, rows))
+            picks = tuple(f"{sql} AS {column}" for sql, column in self._picks.get(source, {}).items())
+            packed.append(replace(effect, source=Lookup(source.keys, source.table.as_frame(arrays, len(slots)), picks)))
+        return lookup(rows, *tables_of(packed, rows), listed_once=True)
 
     def _pick(self, values: Iterable[str]) -> str:
         return f"array({', '.join(values)})[{self.position}]"
@@ -77,23 +83,22 @@ def score_models(
     :param own_model: the position of the only model that is to score a row. By default every model scores every row.
     :param fallback: let an unseen key value add 0. Otherwise only covered rows enter ``rmse``.
     """
-    switch = EffectSwitch("_model")
+    switch = EffectSwitch("_model", settled=own_model is not None)
     by_table = [{effect.source: effect for effect in model.effects} for model in models]
     tables = dict.fromkeys(table for effects in by_table for table in effects)
     biases = [switch.bias_sql([effects.get(table) for effects in by_table]) for table in tables]
     strict = " + ".join([switch.mean_sql(models), *biases])
     lenient = " + ".join([switch.mean_sql(models), *(f"coalesce({bias}, 0D)" for bias in biases)])
 
-    every_model = F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1)))
-    errors = (
-        switch.attach(rows.where(is_finite(target)))
-        .withColumn("_model", every_model if own_model is None else own_model.cast("int"))
-        .groupBy("_model")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"count({strict}) AS n_covered"),
-            rmse(F.expr(f"{quoted(target)} - ({lenient if fallback else strict})")).alias("rmse"),
-        )
+    rated = rows.where(is_finite(target))
+    if own_model is None:
+        scored = switch.attach(rated).withColumn("_model", F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1))))
+    else:
+        scored = switch.attach(rated.withColumn("_model", own_model.cast("int")))
+    errors = scored.groupBy("_model").agg(
+        F.count("*").alias("n_rows"),
+        F.expr(f"count({strict}) AS n_covered"),
+        rmse(F.expr(f"{quoted(target)} - ({lenient if fallback else strict})")).alias("rmse"),
     )
     numbered = ((position, *label) for position, label in zip(range(len(models)), labels, strict=True))
     named = small_table(rows.sparkSession, numbered, f"_model int, {label_schema}").coalesce(1)

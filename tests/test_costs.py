@@ -7,8 +7,9 @@ import pytest
 
 from effectframe.models.additive import Effect
 from effectframe.models.backfitting import backfit_errors
+from effectframe.models.evaluation import EffectSwitch
 from effectframe.models.factors import FactorSettings, fit_factors
-from effectframe.models.training import fit
+from effectframe.models.training import Design, fit, fit_many
 from effectframe.operators.joins import Lookup
 from effectframe.operators.neighbours import nearest_neighbours
 from effectframe.storage.scratch import stage
@@ -68,3 +69,10 @@ def test_scoring_sorts_no_rows_and_takes_more_tasks_for_more_of_them(spark, rati
     assert "Sort" not in physical_plan(model.transform(ratings))
     monkeypatch.setattr(joins, "ROWS_PER_TASK", N_ROWS // 10)
     assert model.transform(ratings).rdd.getNumPartitions() >= 8
+
+
+def test_a_row_carries_only_the_effects_of_its_own_model(spark, ratings, effects):
+    models = fit_many(ratings, "stars", [Design(effects[:1], f"fold != {n}") for n in range(5)])
+    switch = EffectSwitch("fold")
+    switch.bias_sql([model["item"] for model in models])
+    assert [kind for _, kind in switch.attach(ratings).drop(*ratings.columns).dtypes] == ["double"]
