@@ -3,6 +3,9 @@
 An effect costs one scan: the rows are joined to the earlier effects and summed per key value. Tasks combine their rows
 before the shuffle, so frequent keys do no harm. An effect whose key comes from a table is summed in two steps, first
 per *grain* (the movie, say) and then per key (its genres), so that this table never meets the rows.
+
+Earlier effects that are too large to broadcast are not joined to the rows either, as long as they share one grain. The
+rows are laid out in tiles once (see ``operators.links``), and all further sums between the two grains are taken there.
 """
 
 from __future__ import annotations
@@ -14,13 +17,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from effectframe.functions.features import is_finite
 from effectframe.functions.sql_text import double, quoted
 from effectframe.models.additive import Effect, EffectsModel, FittedEffect, fresh_column, model_columns, tables_of
-from effectframe.operators.joins import Keys, Lookup, lookup
+from effectframe.operators.joins import Keys, Lookup, broadcast_limit, lookup
+from effectframe.operators.links import Links, Term
 from effectframe.storage.scratch import stage
 
+# A scan that takes up to this many sums per key value counts as narrow.
+FEW_SUMS = 2
+
 
 def sums_per_effect(rows: DataFrame, effects: Sequence[Effect], sums: Mapping[str, str]) -> DataFrame:
     """``effect``, ``key_value`` as text, and the named SQL counts or sums, for each key value of each effect."""
@@ -65,8 +73,12 @@ def fit_many(
     training rows differ, and sums that several models have in common are taken once.
     """
     fitter = _Fitter(rows.where(is_finite(target)), target, count_column, [_Progress(design) for design in designs])
-    while waiting := [each for each in fitter.fits if each.remaining]:
-        fitter.fit_next(max(waiting, key=lambda each: len(each.remaining)).remaining[0])
+    try:
+        while waiting := [each for each in fitter.fits if each.remaining]:
+            fitter.fit_next(max(waiting, key=lambda each: len(each.remaining)).remaining[0])
+    finally:
+        for links in fitter.links.values():
+            links.release()
     return fitter.models()
 
 
@@ -101,6 +113,37 @@ class _Aggregates:
     def over(self, rows: DataFrame, keys: Keys) -> DataFrame:
         return rows.groupBy(*map(quoted, keys)).agg(*(F.expr(f"{sql} AS {name}") for sql, name in self.names.items()))
 
+    def beside(self, sums: DataFrame, key: str) -> DataFrame:
+        """The columns of a table that has one row per key already."""
+        return sums.selectExpr(quoted(key), *(f"{sql} AS {name}" for sql, name in self.names.items()))
+
+
+class _TiledSums:
+    """The counts and sums of one scan, taken in tiles that have a weight and two totals for each of the conditions."""
+
+    def __init__(self, links: Links, conditions: Sequence[str]):
+        self.links, self.conditions = links, conditions
+        self.values = _Aggregates()
+        self.terms: dict[Term, str] = {}
+
+    def statements(self, where: str, earlier: Sequence[FittedEffect]) -> tuple[str, str]:
+        """SQL for the count and for the sum that the ``earlier`` effects leave. Both are null without rows."""
+        number = self.conditions.index(where)
+        rest = f"_total{number}"
+        if earlier:
+            (value,) = self.values.add(" + ".join(effect.bias_sql for effect in earlier))
+            rest += " - " + self.terms.setdefault((f"_n{number}", value), fresh_column())
+        return f"if(_n{number} > 0, bigint(_n{number}), NULL)", f"if(_n{number} > 0, {rest}, NULL)"
+
+    def per(self, key: str, earlier: Sequence[FittedEffect], columns: _Aggregates) -> DataFrame:
+        """The ``columns``, made of ``statements``, for each value of ``key``."""
+        (other,) = earlier[0].grain
+        listed = self.links.totals(other).select(quoted(other))
+        tables = list(dict.fromkeys(tables_of(earlier, listed)))
+        described = tables[0].table.frame if len(tables) == 1 else lookup(listed, *tables, unique_by=(other,))
+        terms = {name: term for term, name in self.terms.items()}
+        return columns.beside(self.links.sums(key, self.values.beside(described, other), terms), key)
+
 
 class _Fitter:
     """Takes several designs through their effects, with one scan for all that are waiting on the same key.
@@ -114,6 +157,8 @@ class _Fitter:
         self.conditions = list(dict.fromkeys(each.design.where for each in fits))
         self.count_and_total: dict[str, Sequence] = {}
         self.joined, self.attached = rows, set()
+        self.is_weighted = count_column is not None
+        self.links: dict[frozenset[str], Links] = {}
 
     def fit_next(self, effect: Effect) -> None:
         """Fit the next effect of every design in which it has the same key as this one."""
@@ -123,16 +168,19 @@ class _Fitter:
         constant = [earlier for each in ready for earlier in each.constant_within(grain)]
         in_two_steps = bool(effect.via or constant)
         per_grain, per_key = _Aggregates(), _Aggregates()
+        others = [earlier for each in ready for earlier in each.varying_within(grain)]
+        tiled = self._tiled_sums(ready, grain, others)
+        statements = tiled.statements if tiled else self._sums
 
         def columns(where: str, varying: Sequence[FittedEffect], constants: Sequence[FittedEffect]) -> tuple[str, ...]:
-            n, total = per_grain.add(*self._sums(where, varying))
+            n, total = per_grain.add(*statements(where, varying))
             rest = " - ".join([total, *(f"{n} * {earlier.bias_sql}" for earlier in constants)])
             return per_key.add(f"sum({n})", f"sum({rest})") if in_two_steps else (n, total)
 
         overall = {where: columns(where, [], []) for where in self.conditions if where not in self.count_and_total}
         own = [columns(each.design.where, each.varying_within(grain), each.constant_within(grain)) for each in ready]
 
-        sums = per_grain.over(self._rows_for(ready, grain), grain)
+        sums = tiled.per(*grain, others, per_grain) if tiled else per_grain.over(self._rows_for(ready, grain), grain)
         if in_two_steps:
             tables = tables_of(constant, sums) + ([effect.via] if effect.via else [])
             sums = per_key.over(lookup(sums, *tables, unique_by=grain), (effect.key,))
@@ -157,6 +205,32 @@ class _Fitter:
         remainder = " - ".join([self.value, *(effect.bias_sql for effect in earlier)])
         return f"sum(if({where}, {self.weight}, NULL))", f"sum(if({where}, {self.weight} * ({remainder}), NULL))"
 
+    def _tiled_sums(self, ready: list[_Progress], grain: Keys, earlier: list[FittedEffect]) -> _TiledSums | None:
+        """A way to take ``earlier`` effects off without a join, if that would shuffle and they have a single key."""
+        keys = frozenset(name for each in (grain, *(effect.grain for effect in earlier)) for name in each)
+        is_pair = len(keys) == 2 and all(len(each) == 1 for each in (grain, *(effect.grain for effect in earlier)))
+        limit = broadcast_limit(self.rows.sparkSession)
+        if self.is_weighted or not is_pair or all(t.table.n_bytes <= limit for t in tables_of(earlier, self.rows)):
+            return None
+        # Only for these types does Arrow tell values apart just as Spark does.
+        kinds = [self.rows.schema[key].dataType for key in keys if key in self.rows.columns]
+        if sum(isinstance(kind, (T.IntegralType, T.DateType)) or kind == T.StringType() for kind in kinds) < 2:
+            return None
+        if keys not in self.links:
+            # For a single narrow scan, a join costs less than laying the rows out.
+            n_sums = sum(bool(each.varying_within(grain)) for each in ready)
+            if n_sums <= FEW_SUMS and all(len(each.remaining) <= (each in ready) for each in self.fits):
+                return None
+            self.links[keys] = self._lay_out(sorted(keys))
+        return _TiledSums(self.links[keys], self.conditions)
+
+    def _lay_out(self, keys: Sequence[str]) -> Links:
+        distinct = (f"approx_count_distinct({quoted(key)}, 0.1)" for key in keys)
+        n_rows, n_first, n_second = self.rows.selectExpr("count(*)", *distinct).first()
+        counts = {f"_n{number}": f"({where}) <=> true" for number, where in enumerate(self.conditions)}
+        totals = {f"_total{number}": f"if({where}, {self.value}, 0D)" for number, where in enumerate(self.conditions)}
+        return Links(self.rows, n_rows, tuple(keys if n_first >= n_second else keys[::-1]), counts, counts | totals)
+
     def _rows_for(self, ready: Sequence[_Progress], grain: Keys) -> DataFrame:
         """The rows with the tables that this scan needs. Joins that a later scan needs too are not made twice."""
         needed = tables_of((earlier for each in ready for earlier in each.varying_within(grain)), self.rows)
@@ -169,6 +243,7 @@ class _Fitter:
             for later in each.remaining[1 if each in ready else 0 :]
             for earlier in each.varying_within(later.grain)
         )
-        self.joined = lookup(self.joined, *missing, reused=not set(missing).isdisjoint(needed_later))
+        reused = not set(missing).isdisjoint(needed_later)
+        self.joined = lookup(self.joined, *missing, reused=reused, listed_once=True)
         self.attached.update(missing)
         return self.joined

@@ -64,6 +64,11 @@ def test_backfitting_does_not_shuffle_the_rows_in_every_sweep(spark, ratings, ef
     assert 0 < moved["shuffled"] < 1.5 * N_ROWS
 
 
+def test_many_models_are_fitted_with_one_shuffle_of_the_rows(spark, ratings, effects):
+    moved = traffic(spark, lambda: fit_many(ratings, "stars", [Design(effects, f"fold != {n}") for n in range(5)]))
+    assert 0 < moved["shuffled"] < 1.5 * N_ROWS
+
+
 def test_scoring_sorts_no_rows_and_takes_more_tasks_for_more_of_them(spark, ratings, effects, monkeypatch):
     model = fit(ratings, "stars", effects[:2])
     assert "Sort" not in physical_plan(model.transform(ratings))
