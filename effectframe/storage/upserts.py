@@ -41,13 +41,17 @@ def upsert(
         n_partitions = table.read(_ROWS, ()).schema[PARTITION].metadata["count"]
     number = F.pmod(F.hash(F.col(quoted(keys[0])).cast("string")), F.lit(n_partitions))
     with scratch_scope():
-        new = stage(batch.withColumn(PARTITION, number), {"touched": f"collect_set({PARTITION})"})
-        touched, contenders = set(new.totals["touched"]), new.frame.withColumn("_is_new", F.lit(True))
         if exists:
-            contenders = contenders.unionByName(table.read(_ROWS, touched).withColumn("_is_new", F.lit(False)))
+            new = stage(batch.withColumn(PARTITION, number), {"touched": f"collect_set({PARTITION})"})
+            touched = set(new.totals["touched"])
+            stored = table.read(_ROWS, touched).withColumn("_is_new", F.lit(False))
+            contenders = new.frame.withColumn("_is_new", F.lit(True)).unionByName(stored).drop(PARTITION)
+        else:
+            touched, contenders = set(range(n_partitions)), batch.withColumn("_is_new", F.lit(True))
+        # The task that finds a winner writes it. Gathering the winners by partition would shuffle the table again.
         winners = latest_per_key(contenders, keys, [*precedence, "_is_new"]).drop("_is_new")
-        gathered = winners.withMetadata(PARTITION, {"count": n_partitions}).hint("rebalance", PARTITION)
-        return table.overwrite({_ROWS: gathered}, touched, label)
+        placed = winners.select("*", number.alias(PARTITION, metadata={"count": n_partitions}))
+        return table.overwrite({_ROWS: placed}, touched, label)
 
 
 def create_upserted(

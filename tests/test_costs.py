@@ -13,6 +13,7 @@ from effectframe.models.training import Design, fit, fit_many
 from effectframe.operators.joins import Lookup
 from effectframe.operators.neighbours import nearest_neighbours
 from effectframe.storage.scratch import stage
+from effectframe.storage.upserts import read_upserted, upsert
 from tests.comparing import physical_plan
 
 N_ROWS = 40_000
@@ -81,3 +82,9 @@ def test_a_row_carries_only_the_effects_of_its_own_model(spark, ratings, effects
     switch = EffectSwitch("fold")
     switch.bias_sql([model["item"] for model in models])
     assert [kind for _, kind in switch.attach(ratings).drop(*ratings.columns).dtypes] == ["double"]
+
+
+def test_filling_a_keyed_table_shuffles_and_writes_each_row_once(spark, ratings, tmp_path):
+    moved = traffic(spark, lambda: upsert(ratings, str(tmp_path), ["user", "item"], ["stars"]))
+    assert moved == {"shuffled": N_ROWS, "written": N_ROWS}
+    assert read_upserted(spark, str(tmp_path)).count() == N_ROWS
