@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 
 from effectframe.models.additive import Effect
-from effectframe.models.backfitting import backfit_errors
+from effectframe.models.backfitting import backfit_errors, fit_jointly
 from effectframe.models.evaluation import EffectSwitch
 from effectframe.models.factors import FactorSettings, fit_factors
 from effectframe.models.training import Design, fit, fit_many
+from effectframe.operators import joins
 from effectframe.operators.joins import Lookup
 from effectframe.operators.neighbours import nearest_neighbours
 from effectframe.storage.scratch import stage
@@ -65,6 +66,11 @@ def test_backfitting_does_not_shuffle_the_rows_in_every_sweep(spark, ratings, ef
     assert 0 < moved["shuffled"] < 1.5 * N_ROWS
 
 
+def test_a_joint_fit_does_not_shuffle_the_rows_in_every_sweep(spark, ratings, effects):
+    moved = traffic(spark, lambda: fit_jointly(ratings, "stars", effects))
+    assert 0 < moved["shuffled"] < 1.5 * N_ROWS
+
+
 def test_many_models_are_fitted_with_one_shuffle_of_the_rows(spark, ratings, effects):
     moved = traffic(spark, lambda: fit_many(ratings, "stars", [Design(effects, f"fold != {n}") for n in range(5)]))
     assert 0 < moved["shuffled"] < 1.5 * N_ROWS
