@@ -66,17 +66,18 @@ class _Problem:
             scored = held_back.where(is_finite(target)).selectExpr(*columns, "true AS held")
             rows = rows.union(flag_covered(scored, rows, list(names)).where("covered").select(*rows.columns))
 
+        self.sides = {"fit": "true"} if held_back is None else _SIDES
         moments = {
             f"{name}_{side}": f"{function}(if({condition}, value, NULL))"
-            for side, condition in _SIDES.items()
+            for side, condition in self.sides.items()
             for name, function in {"n": "count", "mean": "avg", "variance": "var_pop"}.items()
         }
-        staged = stage(rows, moments)
+        staged = stage(rows, moments, without=["held"] if held_back is None else [])
         self.moments = staged.totals
         self.mu = staged.totals["mean_fit"]
-        counts = {f"n_{side}": on for side, on in _SIDES.items()}
-        errors = {f"error_{side}": f"if({on}, value - {double(self.mu)}, 0D)" for side, on in _SIDES.items()}
-        self.links = Links(staged.frame, staged.n_rows, ("rater", "item"), _SIDES, counts | errors)
+        counts = {f"n_{side}": on for side, on in self.sides.items()}
+        errors = {f"error_{side}": f"if({on}, value - {double(self.mu)}, 0D)" for side, on in self.sides.items()}
+        self.links = Links(staged.frame, staged.n_rows, ("rater", "item"), self.sides, counts | errors)
         staged.release()
 
     def squared_error(self, side: str, sweep: _Sweep) -> float:
@@ -95,7 +96,7 @@ class _Problem:
         """
         renamed = [f"{quoted(self.item.key)} AS item", f"{quoted(self.group.key)} AS item_group"]
         listing = self.group.via.table.project(*renamed)
-        sums = lookup(self.links.totals("item"), Lookup(("item",), listing), unique_by=("item",))
+        sums = lookup(self.links.totals("item"), Lookup(("item",), listing), unique_by=("item",), listed_once=True)
         first = f"error_fit / (n_fit + {double(self.item.penalty)}) AS next_item_bias"
         items = stage(sums.selectExpr("item", "item_group", first, "0D AS next_group_bias"))
 
@@ -109,7 +110,7 @@ class _Problem:
             group_size = group_size or measure(groups)
             by_group = Lookup(("item_group",), Sized(groups, group_size.n_rows, group_size.n_bytes))
             spent += [items, with_raters]
-            items = self._refit_items(lookup(with_raters.frame, by_group), jointly)
+            items = self._refit_items(lookup(with_raters.frame, by_group, listed_once=True), jointly)
             for table in spent:
                 table.release()
             spent = [raters]
@@ -119,18 +120,19 @@ class _Problem:
         offsets = items.frame.selectExpr("item", "item_bias + group_bias AS item_offset")
         penalty = double(self.rater.penalty)
         raters = self.links.sums("rater", offsets, {"offsets": ("fit", "item_offset")})
-        totals = {f"change_{side}": f"sum(rater_bias * (n_{side} * rater_bias - 2 * error_{side}))" for side in _SIDES}
+        totals = {f"change_{on}": f"sum(rater_bias * (n_{on} * rater_bias - 2 * error_{on}))" for on in self.sides}
         return stage(
             raters.withColumn("rater_bias", F.expr(f"(error_fit - offsets) / (n_fit + {penalty})")),
             {**totals, "penalty": f"{penalty} * sum(rater_bias * rater_bias)"},
+            without=[name for name in raters.columns if name not in ("rater", "n_fit")],
         )
 
     def _add_rater_sums(self, items: Sized, raters: Sized) -> Sized:
         """Add, per side, the item's summed ``rest``: what the mean and the rater effects leave."""
-        rated = self.links.sums("item", raters.frame, {f"raters_{side}": (side, "rater_bias") for side in _SIDES})
-        rests = (f"error_{side} - raters_{side} AS rest_{side}" for side in _SIDES)
-        sums = rated.selectExpr("item", *(f"n_{side}" for side in _SIDES), *rests)
-        return stage(lookup(sums, Lookup(("item",), items), unique_by=("item",)))
+        rated = self.links.sums("item", raters.frame, {f"raters_{side}": (side, "rater_bias") for side in self.sides})
+        rests = (f"error_{side} - raters_{side} AS rest_{side}" for side in self.sides)
+        sums = rated.selectExpr("item", *(f"n_{side}" for side in self.sides), *rests)
+        return stage(lookup(sums, Lookup(("item",), items), unique_by=("item",), listed_once=True))
 
     def _refit_groups(self, items: DataFrame) -> DataFrame:
         """Each group's best effect with its item effects held fixed (``new``), and with them refitted (``joint``)."""
@@ -151,7 +153,7 @@ class _Problem:
             return f"(rest_fit - n_fit * {group_bias}) / (n_fit + {item_penalty})"
 
         offset = "(item_bias + new_group_bias)"
-        totals = {f"change_{side}": f"sum({offset} * (n_{side} * {offset} - 2 * rest_{side}))" for side in _SIDES}
+        totals = {f"change_{side}": f"sum({offset} * (n_{side} * {offset} - 2 * rest_{side}))" for side in self.sides}
         group_share = f"{group_penalty} * pow(new_group_bias, 2) / n_items"
         totals["penalty"] = f"sum({item_penalty} * pow(item_bias, 2) + {group_share})"
         totals["gap"] = f"max(greatest(abs({refitted('group_bias')} - item_bias), abs(new_group_bias - group_bias)))"

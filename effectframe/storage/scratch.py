@@ -117,21 +117,27 @@ def measure(frame: DataFrame) -> Sized:
     return Sized(frame, n_rows, n_bytes)
 
 
-def write_measured(frame: DataFrame, path: str, totals: Mapping[str, str] | None = None) -> Sized:
+def write_measured(
+    frame: DataFrame, path: str, totals: Mapping[str, str] | None = None, without: Sequence[str] = ()
+) -> Sized:
     """Write ``frame`` to a new folder, and compute its size and the SQL aggregates in ``totals`` in the same job."""
     observation = Observation()
-    aggregates = {**_size_totals(frame), **(totals or {})}
+    aggregates = {**_size_totals(frame.drop(*without) if without else frame), **(totals or {})}
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    written = observed.drop(*without) if without else observed
+    written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     values = dict(observation.get)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(written.schema).parquet(path)
     return Sized(stored, values.pop("_n_rows"), values.pop("_n_bytes"), values)
 
 
-def stage(frame: DataFrame, totals: Mapping[str, str] | None = None) -> Sized:
-    """Compute ``frame`` once into scratch space. ``totals`` names SQL aggregates to take over its rows on the way."""
+def stage(frame: DataFrame, totals: Mapping[str, str] | None = None, without: Sequence[str] = ()) -> Sized:
+    """Compute ``frame`` once into scratch space. ``totals`` names SQL aggregates to take over its rows on the way.
+
+    :param without: columns that only the totals need. They are not stored.
+    """
     folder = _new_folder(frame.sparkSession)
-    return replace(write_measured(frame, f"{folder.path}/rows", totals), folder=folder)
+    return replace(write_measured(frame, f"{folder.path}/rows", totals, without), folder=folder)
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Sized:

@@ -13,6 +13,7 @@ from effectframe.models.training import Design, fit, fit_many
 from effectframe.operators import joins
 from effectframe.operators.joins import Lookup
 from effectframe.operators.neighbours import nearest_neighbours
+from effectframe.storage import scratch
 from effectframe.storage.scratch import stage
 from effectframe.storage.upserts import read_upserted, upsert
 from tests.comparing import physical_plan
@@ -50,6 +51,19 @@ def effects(spark):
     return [Effect("item", "item", 2.0), Effect("user", "user", 5.0), Effect("kind", "kind", 1.0, groups)]
 
 
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """The plan of everything that is staged from now on."""
+    plans, write = [], scratch.write_measured
+
+    def noting(frame, *arguments):
+        plans.append(physical_plan(frame))
+        return write(frame, *arguments)
+
+    monkeypatch.setattr(scratch, "write_measured", noting)
+    return plans
+
+
 def test_learning_vectors_does_not_shuffle_the_rows_in_every_step(spark, ratings):
     moved = traffic(spark, lambda: fit_factors(ratings, "stars", "user", "item", FactorSettings(2, n_iterations=2)))
     assert 0 < moved["shuffled"] < 1.5 * N_ROWS
@@ -94,3 +108,9 @@ def test_filling_a_keyed_table_shuffles_and_writes_each_row_once(spark, ratings,
     moved = traffic(spark, lambda: upsert(ratings, str(tmp_path), ["user", "item"], ["stars"]))
     assert moved == {"shuffled": N_ROWS, "written": N_ROWS}
     assert read_upserted(spark, str(tmp_path)).count() == N_ROWS
+
+
+def test_a_joint_fit_stores_two_numbers_per_rater_and_sorts_for_no_join(ratings, effects, staged_plans):
+    raters = fit_jointly(ratings, "stars", effects).model["user"].source.table.frame
+    assert ratings.sparkSession.read.parquet(*raters.inputFiles()).columns == ["rater", "n_fit", "rater_bias"]
+    assert staged_plans and not any("SortMergeJoin" in plan for plan in staged_plans)
