@@ -12,14 +12,15 @@ import itertools
 import re
 import threading
 from collections.abc import Collection, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from effectframe.storage.files import Location
+from effectframe.storage.files import LISTING_THREADS, Location
 from effectframe.storage.scratch import small_table
 
 # What Hadoop, Spark, file managers and this library leave beside data: markers, checksums and unfinished copies.
@@ -50,6 +51,7 @@ _MOUNT_OPTIONS = {
 }
 
 _LOCALITY_SETTING = "spark.sql.sources.ignoreDataLocality"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _changing_settings = threading.Lock()
 
 
@@ -91,17 +93,19 @@ class Folder:
             # Otherwise a file has arrived since the listing, and only a scan by name leaves it out.
             if in_sight <= wanted:
                 scans, wanted = [self._scan_in_place(source)], wanted - in_sight
-        for some in itertools.batched(sorted(wanted), FILES_PER_MOUNT_TABLE):
-            if unread := set(some) - _names_in(self._scan_mounted("binaryFile", some)):
-                raise UnreadFiles(self.path, unread)
-            scans.append(self._scan_mounted(source, some))
+        tables = itertools.batched(sorted(wanted), FILES_PER_MOUNT_TABLE)
+        # The root of a mount table cannot say on which machines its files lie, so Spark must not ask as it lists it.
+        with _setting(self.spark, _LOCALITY_SETTING, "true"), ThreadPoolExecutor(LISTING_THREADS) as pool:
+            scans += pool.map(partial(self._scan_mounted, source), tables)
         return reduce(DataFrame.union, scans or [self._scan_mounted(source, ())])
 
     def _reader(self, source: str) -> DataFrameReader:
         return self.spark.read.format(source).options(**_READER_OPTIONS)
 
     def _scan_in_place(self, source: str) -> DataFrame:
-        rows = self._reader(source).load(self._given.as_pattern(), recursiveFileLookup=True)
+        # Spark would otherwise start a task for every sub-folder that it lists.
+        with _setting(self.spark, _LISTING_TASKS_SETTING, str(self.spark.sparkContext.defaultParallelism)):
+            rows = self._reader(source).load(self._given.as_pattern(), recursiveFileLookup=True)
         encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(self._top.uri()) + 2))
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return rows.select(F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"), "*")
@@ -115,22 +119,24 @@ class Folder:
             for alias, name in zip(aliases, names, strict=True)
         }
         reader = self._reader(source).options(**_MOUNT_OPTIONS, **links)
-        with _without_block_locations(self.spark):
-            rows = reader.load([f"viewfs://{_MOUNT_TABLE}/"] if names else [])
+        rows = reader.load([f"viewfs://{_MOUNT_TABLE}/"] if names else [])
+        # No reader passes over an alias, so the files in this scan's own index are those that it will read.
+        indexed = {path.rpartition("/")[2] for path in rows.inputFiles()}
+        if unread := [name for alias, name in zip(aliases, names, strict=True) if alias not in indexed]:
+            raise UnreadFiles(self.path, unread)
         number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
         return rows.select(F.get(F.split(F.lit("//".join(names)), "//"), number).alias("file_name"), "*")
 
 
 @contextmanager
-def _without_block_locations(spark: SparkSession) -> Iterator[None]:
-    """The root of a mount table cannot say on which machines its files lie, so Spark must not ask as it lists it."""
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     with _changing_settings:
-        before = spark.conf.get(_LOCALITY_SETTING)
-        spark.conf.set(_LOCALITY_SETTING, "true")
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(_LOCALITY_SETTING, before)
+            spark.conf.set(name, before)
 
 
 def _names_in(binary_scan: DataFrame) -> set[str]:

@@ -93,7 +93,9 @@ class SyncedTable:
             CATALOG: entries.frame.withColumn(PARTITION, F.lit(_CATALOG_PARTITION)),
             FILES: present,
         }
-        self.stored.overwrite(tables, stale)
+        # Otherwise every task writes a file into every partition. A rebalance still splits a large partition.
+        gathered = {name: tables[name].hint("rebalance", PARTITION) for name in (JOINED, QUARANTINE, FILES)}
+        self.stored.overwrite(tables | gathered, stale)
 
     def _partitions_with_changed_movies(self, entries: Sized) -> set[int]:
         both = self.stored.read(CATALOG).drop(PARTITION).union(entries.frame)

@@ -4,6 +4,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from effectframe.models.additive import Effect
 from effectframe.models.backfitting import backfit_errors, fit_jointly
@@ -13,6 +14,8 @@ from effectframe.models.training import Design, fit, fit_many
 from effectframe.operators import joins
 from effectframe.operators.joins import Lookup
 from effectframe.operators.neighbours import nearest_neighbours
+from effectframe.sources.folders import Folder
+from effectframe.sources.sync import SyncedTable
 from effectframe.storage import scratch
 from effectframe.storage.scratch import stage
 from effectframe.storage.upserts import read_upserted, upsert
@@ -114,3 +117,27 @@ def test_a_joint_fit_stores_two_numbers_per_rater_and_sorts_for_no_join(ratings,
     raters = fit_jointly(ratings, "stars", effects).model["user"].source.table.frame
     assert ratings.sparkSession.read.parquet(*raters.inputFiles()).columns == ["rater", "n_fit", "rater_bias"]
     assert staged_plans and not any("SortMergeJoin" in plan for plan in staged_plans)
+
+
+def test_a_sync_writes_no_file_per_task_and_partition(spark, tmp_path, no_broadcast, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ratings, catalog = tmp_path / "ratings", tmp_path / "catalog"
+    ratings.mkdir()
+    catalog.mkdir()
+    for user in range(8):
+        (ratings / f"{user}.dat").write_text("".join(f"{user}::{movie}::4::1\n" for movie in range(50)))
+    (catalog / "movies.dat").write_text("".join(f"{movie}::Title::Drama\n" for movie in range(50)))
+    synced = SyncedTable(spark, str(tmp_path / "table"), n_partitions=2)
+    synced.sync(str(ratings), str(catalog))
+    assert synced.joined().count() == 400
+    assert len(synced.joined().inputFiles()) <= 2
+
+
+def test_files_that_are_read_by_name_are_listed_once(spark, tmp_path, monkeypatch):
+    for name in ("_a.dat", "_b.dat", "c.dat"):
+        (tmp_path / name).write_text(name)
+    loads, load = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader, path: loads.append(path) or load(reader, path))
+    lines = Folder(spark, str(tmp_path)).scan("text", ["_a.dat", "c.dat"])
+    assert sorted(map(tuple, lines.collect())) == [("_a.dat", "_a.dat"), ("c.dat", "c.dat")]
+    assert len(loads) == 1
