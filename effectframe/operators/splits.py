@@ -153,8 +153,14 @@ def _stage_and_count_rest(
 
 
 def repeated_hold_outs(rows: DataFrame, rule: SplitRule, repeats: int = DEFAULT_REPEATS) -> HoldOuts:
-    """The hold-outs for tuning, labelled 'tune1', 'tune2' and so on. They are independent, so they may overlap."""
-    return hold_out(rows, rule, _tuning_labels(repeats))
+    """The hold-outs for tuning, labelled 'tune1', 'tune2' and so on. They are independent, so they may overlap.
+
+    Tuning reads the rows many times, so rows that lack the leads of these draws are staged with them first.
+    """
+    labels = _tuning_labels(repeats)
+    if any(order.lead not in rows.columns for order in rule.orders(labels)):
+        rows = stage(with_leads(rows.where(is_finite(rule.target)), rule.orders(labels))).frame
+    return hold_out(rows, rule, labels)
 
 
 def _tuning_labels(repeats: int) -> list[str]:

@@ -14,6 +14,7 @@ from effectframe.models.training import Design, fit, fit_many
 from effectframe.operators import joins
 from effectframe.operators.joins import Lookup
 from effectframe.operators.neighbours import nearest_neighbours
+from effectframe.operators.splits import SplitRule, repeated_hold_outs
 from effectframe.sources.folders import Folder
 from effectframe.sources.sync import SyncedTable
 from effectframe.storage import scratch
@@ -22,6 +23,7 @@ from effectframe.storage.upserts import read_upserted, upsert
 from tests.comparing import physical_plan
 
 N_ROWS = 40_000
+RULE = SplitRule("stars", "id", ("item", "user"))
 
 
 def traffic(spark, job):
@@ -48,6 +50,13 @@ def ratings(spark, no_broadcast):
     return stage(spark.range(N_ROWS).selectExpr(*columns)).frame
 
 
+@pytest.fixture
+def numbered(spark, no_broadcast):
+    """Ratings with an id. Some users have a single one, which a hold-out has to return."""
+    columns = "id", "if(id < 200, -id, id % 101) AS user", "id % 397 AS item", "double(id % 9) AS stars"
+    return stage(spark.range(4000).selectExpr(*columns)).frame
+
+
 @pytest.fixture
 def effects(spark):
     groups = Lookup(("item",), stage(spark.range(397).selectExpr("id AS item", "id % 4 AS kind")))
@@ -141,3 +150,8 @@ def test_files_that_are_read_by_name_are_listed_once(spark, tmp_path, monkeypatc
     lines = Folder(spark, str(tmp_path)).scan("text", ["_a.dat", "c.dat"])
     assert sorted(map(tuple, lines.collect())) == [("_a.dat", "_a.dat"), ("c.dat", "c.dat")]
     assert len(loads) == 1
+
+
+def test_the_hold_outs_for_tuning_hash_the_rows_in_one_scan(numbered, staged_plans):
+    drawn = repeated_hold_outs(numbered, RULE, 2)
+    assert sum("conv(" in plan for plan in [*staged_plans, physical_plan(drawn.rows)]) == 1
