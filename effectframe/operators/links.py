@@ -46,6 +46,7 @@ Term = tuple[str | None, str]
 Numbers = Mapping[str, np.ndarray]
 
 _PARCEL_SCHEMA = "tile int, home int, numbers binary"
+_SIZE_BYTES = 8
 
 
 class Links:
@@ -205,6 +206,18 @@ def _unpacked(cells: pa.ChunkedArray, n_columns: int, kind: type = float) -> np.
     return np.hstack([np.frombuffer(cell.as_buffer(), kind).reshape(n_columns, -1) for cell in cells])
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers for storage, after their size. Counts and flags shrink far more so than in Spark's own shuffle files."""
+    plain = numbers.tobytes()
+    return len(plain).to_bytes(_SIZE_BYTES) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _unsqueezed(cells: pa.ChunkedArray, n_columns: int, kind: type = float) -> np.ndarray:
+    """Like ``_unpacked``, for cells that ``_squeezed`` has made."""
+    plain = (pa.decompress(c[_SIZE_BYTES:], int.from_bytes(c[:_SIZE_BYTES]), "zstd") for c in cells.to_pylist())
+    return np.hstack([np.frombuffer(cell, kind).reshape(n_columns, -1) for cell in plain])
+
+
 def _parcels(tiles: Sequence[int], homes: Sequence[int], numbers: Sequence[np.ndarray]) -> pa.Table:
     packed = pa.array((each.tobytes() for each in numbers), pa.binary())
     return pa.table({"tile": pa.array(tiles, pa.int32()), "home": pa.array(homes, pa.int32()), "numbers": packed})
@@ -226,8 +239,8 @@ def _pack(
         columns["tile"] = [tile] * n
         return pa.record_batch([columns.get(field.name, pa.nulls(n, field.type)) for field in schema], schema=schema)
 
-    per_row = {f"weight_{name}": np.asarray(rows[f"weight_{name}"], kind) for name, kind in weights.items()}
-    per_tile = {}
+    factors = {f"weight_{name}": np.asarray(rows[f"weight_{name}"], kind) for name, kind in weights.items()}
+    per_row, per_tile = {}, {}
     for side in (0, 1):
         keys, index = _numbered(rows[f"key{side}"])
         homes = np.zeros(len(keys), np.int32)
@@ -238,12 +251,13 @@ def _pack(
         per_row[f"index{side}"], per_tile[f"bounds{side}"] = index, [bounds.tobytes()]
 
         sums = np.reshape([np.bincount(index, rows[f"weight_{name}"].to_numpy()) for name in totals], (-1, len(keys)))
-        packed = [each.tobytes() for each in np.hsplit(sums, bounds[1:-1])]
+        packed = [_squeezed(each) for each in np.hsplit(sums, bounds[1:-1])]
         lists = {f"keys{side}": pa.ListArray.from_arrays(bounds, keys.take(order))}
         routes = records(n_homes, side=[side] * n_homes, home=list(range(n_homes)), totals=packed, **lists)
         yield routes.filter(np.diff(bounds) > 0)
     for start in range(0, rows.num_rows, _PIECE_ROWS):
         piece = {name: [column[start : start + _PIECE_ROWS].tobytes()] for name, column in per_row.items()}
+        piece |= {name: [_squeezed(column[start : start + _PIECE_ROWS])] for name, column in factors.items()}
         yield records(1, **piece, **per_tile)
 
 
@@ -273,7 +287,7 @@ class _Tile:
         self.number = pieces["tile"][0].as_py()
         self.index = [_unpacked(pieces[f"index{side}"], 1, np.int32)[0].astype(np.intp) for side in (0, 1)]
         self.bounds = [np.frombuffer(pieces[f"bounds{side}"][0].as_buffer(), np.int32) for side in (0, 1)]
-        self.weights = {name: _unpacked(pieces[f"weight_{name}"], 1, kind)[0] for name, kind in kinds.items()}
+        self.weights = {name: _unsqueezed(pieces[f"weight_{name}"], 1, kind)[0] for name, kind in kinds.items()}
 
     def sums(
         self, side: int, values: Numbers, terms: Mapping[str, Term], rows: np.ndarray | slice = slice(None)
@@ -312,6 +326,6 @@ def _add_up(routes: pa.Table, got: pa.Table | None, key: str, totals: Sequence[s
     """The whole sums of one home's keys."""
     routes = routes.sort_by("tile")
     keys, index = _numbered(pc.list_flatten(routes["keys"]))
-    fixed = _unpacked(routes["totals"], len(totals)) if totals else ()
+    fixed = _unsqueezed(routes["totals"], len(totals)) if totals else ()
     asked = _unpacked(got.sort_by("tile")["numbers"], len(terms)) if terms else ()
     return pa.table([keys, *(np.bincount(index, part) for part in (*fixed, *asked))], names=[key, *totals, *terms])

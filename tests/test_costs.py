@@ -13,6 +13,7 @@ from effectframe.models.factors import FactorSettings, fit_factors
 from effectframe.models.training import Design, fit, fit_many
 from effectframe.operators import joins
 from effectframe.operators.joins import Lookup
+from effectframe.operators.links import Links
 from effectframe.operators.neighbours import nearest_neighbours
 from effectframe.operators.splits import SplitRule, repeated_hold_outs
 from effectframe.sources.folders import Folder
@@ -155,3 +156,12 @@ def test_files_that_are_read_by_name_are_listed_once(spark, tmp_path, monkeypatc
 def test_the_hold_outs_for_tuning_hash_the_rows_in_one_scan(numbered, staged_plans):
     drawn = repeated_hold_outs(numbered, RULE, 2)
     assert sum("conv(" in plan for plan in [*staged_plans, physical_plan(drawn.rows)]) == 1
+
+
+def test_the_counts_and_flags_of_many_folds_take_little_room_in_tiles(ratings):
+    counts = {f"n{fold}": f"fold != {fold}" for fold in range(5)}
+    tiled = Links(ratings, N_ROWS, ("user", "item"), counts, counts)
+    assert tiled._routes[1].selectExpr("sum(length(totals))").first()[0] < 2 * 397 * len(counts)
+    assert tiled._tiles.selectExpr("sum(length(weight_n0))").first()[0] < N_ROWS / 4
+    assert tiled.totals("item").selectExpr("sum(n0)", "sum(n4)").first() == (0.8 * N_ROWS, 0.8 * N_ROWS)
+    tiled.release()
