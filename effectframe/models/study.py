@@ -23,7 +23,7 @@ from effectframe.models.store import ModelStore
 from effectframe.models.training import Design, fit, fit_many
 from effectframe.models.tuning import DEFAULT_GRID, sweep_hold_outs, tuned_effects, winners
 from effectframe.operators.joins import with_row_id
-from effectframe.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED
+from effectframe.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, without_leads
 from effectframe.operators.splits import DEFAULT_REPEATS, SplitRule, ThreeWaySplit, repeated_hold_outs, split_three_ways
 from effectframe.storage.scratch import scratch_scope, small_table
 from effectframe.storage.tables import Table
@@ -60,7 +60,9 @@ def error_curves(
     split: ThreeWaySplit, rule: SplitRule, effects: Sequence[Effect], settings: StudySettings
 ) -> DataFrame:
     """Each effect's held-out error per hold-out of the training rows and penalty. All effects share the hold-outs."""
-    return sweep_hold_outs(repeated_hold_outs(split.train, rule, settings.repeats), rule.target, effects, settings.grid)
+    needed = {name.lower() for name in (rule.target, rule.id_column, *rule.keys, *key_columns(effects))}
+    train = split.train.drop(*(name for name in without_leads(split.train).columns if name.lower() not in needed))
+    return sweep_hold_outs(repeated_hold_outs(train, rule, settings.repeats), rule.target, effects, settings.grid)
 
 
 def compare_models(

@@ -10,12 +10,13 @@ from effectframe.models.additive import Effect
 from effectframe.models.backfitting import backfit_errors, fit_jointly
 from effectframe.models.evaluation import EffectSwitch
 from effectframe.models.factors import FactorSettings, fit_factors
+from effectframe.models.study import StudySettings, error_curves
 from effectframe.models.training import Design, fit, fit_many
 from effectframe.operators import joins
 from effectframe.operators.joins import Lookup
 from effectframe.operators.links import Links
 from effectframe.operators.neighbours import nearest_neighbours
-from effectframe.operators.splits import SplitRule, repeated_hold_outs
+from effectframe.operators.splits import SplitRule, ThreeWaySplit, repeated_hold_outs
 from effectframe.sources.folders import Folder
 from effectframe.sources.sync import SyncedTable
 from effectframe.storage import scratch
@@ -165,3 +166,12 @@ def test_the_counts_and_flags_of_many_folds_take_little_room_in_tiles(ratings):
     assert tiled._tiles.selectExpr("sum(length(weight_n0))").first()[0] < N_ROWS / 4
     assert tiled.totals("item").selectExpr("sum(n0)", "sum(n4)").first() == (0.8 * N_ROWS, 0.8 * N_ROWS)
     tiled.release()
+
+
+def test_a_study_hashes_its_training_rows_once_and_copies_no_other_columns(numbered, effects, staged_plans):
+    split = ThreeWaySplit(stage(numbered.selectExpr("*", "string(item) AS title", "'train' AS split")).frame)
+    staged_plans.clear()
+    curves = error_curves(split, RULE, effects[:2], StudySettings(repeats=2))
+    plans = [*staged_plans, physical_plan(curves)]
+    assert sum("conv(" in plan for plan in plans) == 1
+    assert not any("title" in plan for plan in plans)
