@@ -13,7 +13,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -145,6 +145,39 @@ class _TiledSums:
         return columns.beside(self.links.sums(key, self.values.beside(described, other), terms), key)
 
 
+class _SumsByGrain:
+    """The counts and sums of one scan, from which the earlier effects of each grain are taken off on their own.
+
+    In a chain of joins, a row would carry the effects of one grain through the shuffle for the next. Here it is
+    shuffled with little more than two keys, and only sums leave the join.
+    """
+
+    def __init__(self, rows: DataFrame, value: str, weight: str):
+        self.rows, self.value, self.weight = rows, value, weight
+        self.parts: dict[Keys, _Aggregates] = {}
+
+    def statements(self, where: str, earlier: Sequence[FittedEffect]) -> tuple[str, str]:
+        """SQL for the count and for the sum that the ``earlier`` effects leave. Both are null without rows."""
+
+        def summed(grain: Keys, value: str) -> str:
+            part = self.parts.setdefault(grain, _Aggregates())
+            (name,) = part.add(f"sum(if({where}, {self.weight} * ({value}), NULL))")
+            return f"sum({name})"
+
+        rest = [summed((), self.value)]
+        for grain in dict.fromkeys(effect.grain for effect in earlier):
+            rest.append(summed(grain, " + ".join(effect.bias_sql for effect in earlier if effect.grain == grain)))
+        return summed((), "1"), " - ".join(rest)
+
+    def per(self, key: str, earlier: Sequence[FittedEffect], columns: _Aggregates) -> DataFrame:
+        """The ``columns``, made of ``statements``, for each value of ``key``."""
+        sums = []
+        for grain, part in self.parts.items():
+            tables = tables_of((effect for effect in earlier if effect.grain == grain), self.rows)
+            sums.append(part.over(lookup(self.rows, *tables, listed_once=True), (key,)))
+        return columns.over(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sums), (key,))
+
+
 class _Fitter:
     """Takes several designs through their effects, with one scan for all that are waiting on the same key.
 
@@ -169,8 +202,8 @@ class _Fitter:
         in_two_steps = bool(effect.via or constant)
         per_grain, per_key = _Aggregates(), _Aggregates()
         others = [earlier for each in ready for earlier in each.varying_within(grain)]
-        tiled = self._tiled_sums(ready, grain, others)
-        statements = tiled.statements if tiled else self._sums
+        apart = self._tiled_sums(ready, grain, others) or self._sums_by_grain(grain, others)
+        statements = apart.statements if apart else self._sums
 
         def columns(where: str, varying: Sequence[FittedEffect], constants: Sequence[FittedEffect]) -> tuple[str, ...]:
             n, total = per_grain.add(*statements(where, varying))
@@ -180,7 +213,7 @@ class _Fitter:
         overall = {where: columns(where, [], []) for where in self.conditions if where not in self.count_and_total}
         own = [columns(each.design.where, each.varying_within(grain), each.constant_within(grain)) for each in ready]
 
-        sums = tiled.per(*grain, others, per_grain) if tiled else per_grain.over(self._rows_for(ready, grain), grain)
+        sums = apart.per(*grain, others, per_grain) if apart else per_grain.over(self._rows_for(ready, grain), grain)
         if in_two_steps:
             tables = tables_of(constant, sums) + ([effect.via] if effect.via else [])
             sums = per_key.over(lookup(sums, *tables, unique_by=grain), (effect.key,))
@@ -224,6 +257,13 @@ class _Fitter:
             self.links[keys] = self._lay_out(sorted(keys))
         return _TiledSums(self.links[keys], self.conditions)
 
+    def _sums_by_grain(self, grain: Keys, earlier: list[FittedEffect]) -> _SumsByGrain | None:
+        """A way to take ``earlier`` effects off, if joining them all would shuffle the rows more than once."""
+        limit = broadcast_limit(self.rows.sparkSession)
+        missing = (table for table in tables_of(earlier, self.rows) if table not in self.attached)
+        shuffles = {table.keys for table in missing if table.table.n_bytes > limit}
+        return _SumsByGrain(self.rows, self.value, self.weight) if len(grain) == 1 and len(shuffles) > 1 else None
+
     def _lay_out(self, keys: Sequence[str]) -> Links:
         distinct = (f"approx_count_distinct({quoted(key)}, 0.1)" for key in keys)
         n_rows, n_first, n_second = self.rows.selectExpr("count(*)", *distinct).first()

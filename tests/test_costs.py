@@ -22,7 +22,7 @@ from effectframe.sources.sync import SyncedTable
 from effectframe.storage import scratch
 from effectframe.storage.scratch import stage
 from effectframe.storage.upserts import read_upserted, upsert
-from tests.comparing import physical_plan
+from tests.comparing import assert_same_table, physical_plan
 
 N_ROWS = 40_000
 RULE = SplitRule("stars", "id", ("item", "user"))
@@ -175,3 +175,11 @@ def test_a_study_hashes_its_training_rows_once_and_copies_no_other_columns(numbe
     plans = [*staged_plans, physical_plan(curves)]
     assert sum("conv(" in plan for plan in plans) == 1
     assert not any("title" in plan for plan in plans)
+
+
+def test_rows_carry_no_effects_from_shuffle_to_shuffle_for_a_third_key(ratings, effects, staged_plans, settings):
+    chosen = [*effects, Effect("fold", "fold")]
+    shuffled = fit(ratings, "stars", chosen)
+    assert "Union" in staged_plans[-1]
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_table(shuffled.summary(), fit(ratings, "stars", chosen).summary())
