@@ -69,7 +69,11 @@ def sweep_hold_outs(
     Fit rows and held-out rows of a key value meet in the same aggregation, so no row is joined to anything.
     """
     # Centred values keep the sums of squares accurate however far the target lies from zero.
-    rows = hold_outs.rows.withColumn("_value", F.expr(f"double({quoted(target)}) - {double(hold_outs.centre)}"))
+    value = f"double({quoted(target)}) - {double(hold_outs.centre)} AS _value"
+    rows = hold_outs.rows.selectExpr(*map(quoted, key_columns(effects)), "held_in", value)
+    if len(effects) > 1:
+        # Each effect reads the rows, and would repeat the draws and their joins.
+        rows = stage(rows).frame
     sums, draws = {"n_all": "count(*)", "total": "sum(_value)"}, []
     for rep in range(1, hold_outs.n_draws + 1):
         for name, term in {"m": "1L", "h": "_value", "hh": "_value * _value"}.items():

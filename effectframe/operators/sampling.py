@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectframe.functions.features import is_finite
+from effectframe.functions.hashing import md5_lead
 from effectframe.functions.sql_text import double, quoted, text
 from effectframe.operators.quantiles import Bin, exact_quantiles, first_histogram
 
@@ -34,6 +35,9 @@ _HASH_VALUES = 16**32
 _LEAD_DIGITS = 3
 _LEAD_PREFIX = "_lead_"
 
+# From this many leads per row on, hashing whole batches pays for handing the ids to Python.
+MANY_LEADS = 3
+
 Quota = Callable[[int], int]
 """How many of a stratum's n rows to take."""
 
@@ -96,6 +100,9 @@ class RandomOrder:
 def with_leads(rows: DataFrame, orders: Sequence[RandomOrder]) -> DataFrame:
     """Add the leads that the rows do not have yet."""
     missing = [order for order in orders if order.lead not in rows.columns]
+    if len(missing) >= MANY_LEADS:
+        in_batches = (md5_lead(each.prefix, F.col(quoted(each.id_column)), _LEAD_DIGITS) for each in missing)
+        return rows.withColumns({order.lead: lead for order, lead in zip(missing, in_batches, strict=True)})
     leads = [f"int(conv(left({order.digest_sql}, {_LEAD_DIGITS}), 16, 10)) AS {order.lead}" for order in missing]
     return rows.selectExpr("*", *leads) if leads else rows
 

@@ -104,7 +104,8 @@ def hold_out(
     # A key value is orphaned in the draws that picked all of its rows. Few are, so these tables are small.
     per_key = lookup_per_key(drawn.where(among), rule.keys, F.bit_and("picked_in"), "_orphaned", "_orphaned != 0")
     orphans = {name: each for name, each in per_key.items() if each.table.n_rows}
-    checked = lookup(drawn, *orphans.values(), only=F.col("picked_in") != 0, reused=reused, spread_by=(rule.id_column,))
+    is_picked, row_id = F.col("picked_in") != 0, (rule.id_column,)
+    checked = lookup(drawn, *orphans.values(), only=is_picked, reused=reused, spread_by=row_id, listed_once=True)
     held_in = " & ".join(["picked_in", *(f"~coalesce({name}, 0)" for name in orphans)])
     flagged = checked.withColumn("held_in", F.expr(held_in)).drop(*orphans)
     return HoldOuts(flagged, len(labels), min(strata.upper_ends, default=0.0), strata.histogram)

@@ -12,10 +12,12 @@ from effectframe.models.evaluation import EffectSwitch
 from effectframe.models.factors import FactorSettings, fit_factors
 from effectframe.models.study import StudySettings, error_curves
 from effectframe.models.training import Design, fit, fit_many
+from effectframe.models.tuning import sweep_hold_outs
 from effectframe.operators import joins
 from effectframe.operators.joins import Lookup
 from effectframe.operators.links import Links
 from effectframe.operators.neighbours import nearest_neighbours
+from effectframe.operators.sampling import RandomOrder, with_leads
 from effectframe.operators.splits import SplitRule, ThreeWaySplit, repeated_hold_outs
 from effectframe.sources.folders import Folder
 from effectframe.sources.sync import SyncedTable
@@ -183,3 +185,23 @@ def test_rows_carry_no_effects_from_shuffle_to_shuffle_for_a_third_key(ratings,
     assert "Union" in staged_plans[-1]
     settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     assert_same_table(shuffled.summary(), fit(ratings, "stars", chosen).summary())
+
+
+def test_tuning_works_out_the_hold_outs_once_for_all_effects(numbered, effects, staged_plans):
+    drawn = repeated_hold_outs(numbered, RULE, 2)
+    staged_plans.clear()
+    curves = sweep_hold_outs(drawn, "stars", effects[:2])
+    plans = "".join([*staged_plans, physical_plan(curves)])
+    assert plans.count("ShuffledHashJoin") == physical_plan(drawn.rows).count("ShuffledHashJoin") > 0
+    assert "SortMergeJoin" not in plans
+
+
+@pytest.mark.parametrize("row_id", ["id * 7919 - 300", "repeat('x', int(id))", "repeat('é', int(id))", "NULL"])
+def test_many_leads_are_hashed_in_batches_and_equal_those_of_spark(spark, row_id):
+    rows = spark.range(130).selectExpr(f"if(id = 129, NULL, {row_id}) AS `row.id`")
+    orders = [RandomOrder("row.id", -1, label) for label in ("", "tune1", "größe", "long" * 15)]
+    together = with_leads(rows, orders)
+    assert "ArrowEvalPython" in physical_plan(together)
+    for order in orders:
+        rows = with_leads(rows, [order])
+    assert together.collect() == rows.collect()
