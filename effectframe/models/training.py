@@ -140,7 +140,9 @@ class _TiledSums:
         (other,) = earlier[0].grain
         listed = self.links.totals(other).select(quoted(other))
         tables = list(dict.fromkeys(tables_of(earlier, listed)))
-        described = tables[0].table.frame if len(tables) == 1 else lookup(listed, *tables, unique_by=(other,))
+        described = tables[0].table.frame
+        if len(tables) > 1:
+            described = lookup(listed, *tables, unique_by=(other,), listed_once=True)
         terms = {name: term for term, name in self.terms.items()}
         return columns.beside(self.links.sums(key, self.values.beside(described, other), terms), key)
 

@@ -16,7 +16,7 @@ from effectframe.storage.scratch import measure, stage
 def flag_covered(rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: str = "covered") -> DataFrame:
     """Add ``flag``: whether each of the row's keys occurs in ``known``. The combination itself may be new."""
     seen = lookup_per_key(known, keys, F.lit(True), "_seen")
-    checked = lookup(rows, *seen.values())
+    checked = lookup(rows, *seen.values(), listed_once=True)
     return checked.withColumn(flag, F.expr(" AND ".join(f"{name} IS NOT NULL" for name in seen))).drop(*seen)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameReader
 
 from effectframe.models.additive import Effect
 from effectframe.models.backfitting import backfit_errors, fit_jointly
-from effectframe.models.evaluation import EffectSwitch
+from effectframe.models.evaluation import EffectSwitch, covered_rows
 from effectframe.models.factors import FactorSettings, fit_factors
 from effectframe.models.study import StudySettings, error_curves
 from effectframe.models.training import Design, fit, fit_many
@@ -205,3 +205,9 @@ def test_many_leads_are_hashed_in_batches_and_equal_those_of_spark(spark, row_id
     for order in orders:
         rows = with_leads(rows, [order])
     assert together.collect() == rows.collect()
+
+
+def test_the_coverage_test_sorts_no_rows(ratings, effects):
+    covered = covered_rows(ratings, ratings.where("user > 0"), effects)
+    assert "SortMergeJoin" not in physical_plan(covered)
+    assert covered.count() == ratings.where("user > 0").count()
