@@ -11,6 +11,7 @@ rows are laid out in tiles once (see ``operators.links``), and all further sums
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -33,12 +34,15 @@ FEW_SUMS = 2
 def sums_per_effect(rows: DataFrame, effects: Sequence[Effect], sums: Mapping[str, str]) -> DataFrame:
     """``effect``, ``key_value`` as text, and the named SQL counts or sums, for each key value of each effect."""
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in sums.items()]
-    parts = []
+    per_grain, parts = {}, []
+    for grain, n_effects in Counter(effect.grain for effect in effects).items():
+        summed = rows.groupBy(*map(quoted, grain)).agg(*aggregates)
+        per_grain[grain] = stage(summed).frame if n_effects > 1 else summed
     for effect in effects:
-        summed = rows.groupBy(*map(quoted, effect.grain)).agg(*aggregates)
+        summed = per_grain[effect.grain]
         if effect.via:
-            by_attribute = lookup(summed, effect.via, unique_by=effect.grain).groupBy(quoted(effect.key))
-            summed = by_attribute.agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+            described = lookup(summed, effect.via, unique_by=effect.grain, listed_once=True)
+            summed = described.groupBy(quoted(effect.key)).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
         key_value = F.expr(f"string({quoted(effect.key)}) AS key_value")
         parts.append(summed.select(F.lit(effect.name).alias("effect"), key_value, *sums))
     return reduce(DataFrame.union, parts)

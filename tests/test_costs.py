@@ -11,7 +11,7 @@ from effectframe.models.backfitting import backfit_errors, fit_jointly
 from effectframe.models.evaluation import EffectSwitch, covered_rows
 from effectframe.models.factors import FactorSettings, fit_factors
 from effectframe.models.study import StudySettings, error_curves
-from effectframe.models.training import Design, fit, fit_many
+from effectframe.models.training import Design, fit, fit_many, sums_per_effect
 from effectframe.models.tuning import sweep_hold_outs
 from effectframe.operators import joins
 from effectframe.operators.joins import Lookup
@@ -211,3 +211,11 @@ def test_the_coverage_test_sorts_no_rows(ratings, effects):
     covered = covered_rows(ratings, ratings.where("user > 0"), effects)
     assert "SortMergeJoin" not in physical_plan(covered)
     assert covered.count() == ratings.where("user > 0").count()
+
+
+def test_effects_of_one_grain_share_a_scan_and_sort_nothing(ratings, effects, staged_plans):
+    sums = sums_per_effect(ratings, effects, {"total": "sum(stars)"})
+    plans = "".join([*staged_plans, physical_plan(sums)])
+    assert plans.count("partial_sum(stars") == 2
+    assert "SortMergeJoin" not in plans
+    assert {row[1] for row in sums.groupBy("effect").sum("total").collect()} == {sum(n % 9 for n in range(N_ROWS))}
