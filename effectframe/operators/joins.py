@@ -176,15 +176,18 @@ def lookup(
 
 
 def lookup_in_stream(stream: DataFrame, stored: DataFrame, lookups: Sequence[Lookup], spread_by: Keys) -> DataFrame:
-    """``lookup`` for a stream, which cannot be sampled. Its hot keys are sought in ``stored`` rows like its own."""
+    """``lookup`` for a stream, which cannot be sampled. Its hot keys are sought in ``stored`` rows like its own.
+
+    No table may list a key often, because a task holds its part of a large one in a hash table.
+    """
     for each in dict.fromkeys(lookups):
         if each.table.n_bytes <= broadcast_limit(stream.sparkSession):
             stream = lookup(stream, each)
         else:
             salts = _sample_keys(stored, [each.keys])[each.keys].salts_by_hash
             salted = _with_salt(with_position(stream, spread_by), each.keys, salts, "_salt")
-            stream = _salted_joins(salted, [each], salts, "_salt")
-        stored = lookup(stored, each, spread_by=spread_by)
+            stream = _salted_joins(salted, [each], salts, "_salt", _hash_join_tasks([each], math.inf))
+        stored = lookup(stored, each, spread_by=spread_by, listed_once=True)
     return stream.drop("_position")
 
 

@@ -80,7 +80,7 @@ def stream_user_effects(
     residual, users = F.col("rating") - frozen.prediction(fallback=True), f"{folder}/user_effects"
 
     def write(live: DataFrame, label: str) -> None:
-        both = lookup(live, past.source, unique_by=("user_id",))
+        both = lookup(live, past.source, unique_by=("user_id",), listed_once=True)
         changed = both.selectExpr("user_id", f"{n_history} AS n_history", "n_live", bias)
         upsert(changed, users, ["user_id"], label=label)
 

@@ -24,6 +24,7 @@ from effectframe.sources.sync import SyncedTable
 from effectframe.storage import scratch
 from effectframe.storage.scratch import stage
 from effectframe.storage.upserts import read_upserted, upsert
+from effectframe.streaming.effects import stream_user_effects
 from tests.comparing import assert_same_table, physical_plan
 
 N_ROWS = 40_000
@@ -219,3 +220,15 @@ def test_effects_of_one_grain_share_a_scan_and_sort_nothing(ratings, effects, st
     assert plans.count("partial_sum(stars") == 2
     assert "SortMergeJoin" not in plans
     assert {row[1] for row in sums.groupBy("effect").sum("total").collect()} == {sum(n % 9 for n in range(N_ROWS))}
+
+
+def test_live_user_effects_sort_no_effect_table(spark, awkward_dir, no_broadcast, monkeypatch):
+    n_tasks, join = [], joins._salted_joins
+
+    def noting(rows, lookups, salts, salt, n=None, *rest):
+        n_tasks.append(n)
+        return join(rows, lookups, salts, salt, n, *rest)
+
+    monkeypatch.setattr(joins, "_salted_joins", noting)
+    assert stream_user_effects(spark, awkward_dir).count() > 0
+    assert n_tasks and all(n_tasks)
