@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import cache
 from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,19 +176,27 @@ def lookup(
     )
 
 
-def lookup_in_stream(stream: DataFrame, stored: DataFrame, lookups: Sequence[Lookup], spread_by: Keys) -> DataFrame:
+def lookup_in_stream(
+    stream: DataFrame, stored: DataFrame, lookups: Sequence[Lookup], spread_by: Keys, kept: ExitStack | None = None
+) -> DataFrame:
     """``lookup`` for a stream, which cannot be sampled. Its hot keys are sought in ``stored`` rows like its own.
 
     No table may list a key often, because a task holds its part of a large one in a hash table.
+
+    :param kept: until this closes, the shuffled tables stay on the executors' disks. Without it, every micro-batch
+        shuffles them again.
     """
-    for each in dict.fromkeys(lookups):
-        if each.table.n_bytes <= broadcast_limit(stream.sparkSession):
-            stream = lookup(stream, each)
-        else:
-            salts = _sample_keys(stored, [each.keys])[each.keys].salts_by_hash
-            salted = _with_salt(with_position(stream, spread_by), each.keys, salts, "_salt")
-            stream = _salted_joins(salted, [each], salts, "_salt", _hash_join_tasks([each], math.inf))
-        stored = lookup(stored, each, spread_by=spread_by, listed_once=True)
+    limit, key_sets = broadcast_limit(stream.sparkSession), dict.fromkeys(each.keys for each in lookups)
+    added_keys = {key for keys in key_sets for key in keys}.difference(stored.columns)
+    for keys in key_sets:
+        tables = [each for each in dict.fromkeys(lookups) if each.keys == keys]
+        if large := [each for each in tables if each.table.n_bytes > limit]:
+            salts = _sample_keys(stored, [keys])[keys].salts_by_hash
+            salted = _with_salt(with_position(stream, spread_by), keys, salts, "_salt")
+            stream = _salted_joins(salted, large, salts, "_salt", _hash_join_tasks(large, math.inf), kept)
+        stream = lookup(stream, *(each for each in tables if each not in large))
+        adding_keys = (each for each in tables if added_keys.intersection(each.table.frame.columns))
+        stored = lookup(stored, *adding_keys, spread_by=spread_by, listed_once=True)
     return stream.drop("_position")
 
 
@@ -248,17 +257,25 @@ def _with_salt(
 
 
 def _salted_joins(
-    rows: DataFrame, lookups: Sequence[Lookup], salts: dict[int, int], salt: str, n_tasks: int | None = None
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    salts: dict[int, int],
+    salt: str,
+    n_tasks: int | None = None,
+    kept: ExitStack | None = None,
 ) -> DataFrame:
     """Join tables with the same keys to rows that have their ``salt``, in one shuffle of the rows.
 
     :param n_tasks: join by hash tables, in this many tasks. By default Spark chooses both.
+    :param kept: keep the tables as they are dealt to the tasks, until this closes.
     """
     keys = (*lookups[0].keys, *([salt] if salts else []))
     tables = [_with_salt(each.table.frame, each.keys, salts, salt, rows) for each in lookups]
     if n_tasks:
         rows, *tables = [side.repartition(n_tasks, _key_hash(keys, rows.schema)) for side in (rows, *tables)]
     for each, table in zip(lookups, tables, strict=True):
+        if kept is not None:
+            kept.callback(table.persist(StorageLevel.DISK_ONLY).unpersist)
         rows = each.picked(_hash_join(rows, table, keys) if n_tasks else null_safe_join(rows, table, keys, "left"))
     return rows.drop(salt)
 

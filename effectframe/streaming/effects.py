@@ -5,6 +5,8 @@ Spark's state store carries the counts and sums per key, and each micro-batch up
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,10 +28,10 @@ def _rated_messages(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame
     return distinct_messages(spark, data_dir, pace).where(is_finite("rating"))
 
 
-def _messages_with_effects(tables: RatingTables, model: EffectsModel, pace: Pace) -> DataFrame:
-    """The rated messages, joined to what the model's expressions need."""
-    messages = _rated_messages(tables.spark, tables.data_dir, pace)
-    return lookup_in_stream(messages, tables.read("rating_feed"), tables_of(model.effects, messages), ("event_id",))
+def _messages_with_effects(tables: RatingTables, model: EffectsModel, pace: Pace, kept: ExitStack) -> DataFrame:
+    """The rated messages, joined to what the model's expressions need. Its large tables are ``kept`` meanwhile."""
+    messages, stored = _rated_messages(tables.spark, tables.data_dir, pace), tables.read("rating_feed")
+    return lookup_in_stream(messages, stored, tables_of(model.effects, messages), ("event_id",), kept)
 
 
 def current_movie_effects(spark: SparkSession, folder: str, penalty: float = MOVIE.penalty) -> DataFrame:
@@ -85,8 +87,9 @@ def stream_user_effects(
         upsert(changed, users, ["user_id"], label=label)
 
     create_upserted(spark, users, T.StructType.fromDDL("user_id long, n_history long, n_live long, bias double"))
-    by_user = _messages_with_effects(tables, frozen, pace).groupBy("user_id")
-    run(by_user.agg(F.count("*").alias("n_live"), F.sum(residual).alias("live_sum")), folder, write, pace)
+    with ExitStack() as kept:
+        by_user = _messages_with_effects(tables, frozen, pace, kept).groupBy("user_id")
+        run(by_user.agg(F.count("*").alias("n_live"), F.sum(residual).alias("live_sum")), folder, write, pace)
     return read_upserted(spark, users)
 
 
@@ -114,8 +117,9 @@ def stream_daily_rmse(
         F.avg(error).alias("mean_error"),
         F.sqrt(F.avg(F.pow(error, 2))).alias("rmse"),
     )
-    changes = _messages_with_effects(tables, model, pace).groupBy(utc_day("ts").alias("rating_day")).agg(*figures)
-    return run_into_table(changes, folder, "daily_errors", ["rating_day"], pace, n_partitions=1)
+    with ExitStack() as kept:
+        by_day = _messages_with_effects(tables, model, pace, kept).groupBy(utc_day("ts").alias("rating_day"))
+        return run_into_table(by_day.agg(*figures), folder, "daily_errors", ["rating_day"], pace, n_partitions=1)
 
 
 DAILY_ERRORS_SQL = sql.query(

@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -25,6 +26,7 @@ from effectframe.storage import scratch
 from effectframe.storage.scratch import stage
 from effectframe.storage.upserts import read_upserted, upsert
 from effectframe.streaming.effects import stream_user_effects
+from effectframe.streaming.runner import Pace, run
 from tests.comparing import assert_same_table, physical_plan
 
 N_ROWS = 40_000
@@ -232,3 +234,16 @@ def test_live_user_effects_sort_no_effect_table(spark, awkward_dir, no_broadcast
     monkeypatch.setattr(joins, "_salted_joins", noting)
     assert stream_user_effects(spark, awkward_dir).count() > 0
     assert n_tasks and all(n_tasks)
+
+
+def test_a_stream_shuffles_a_large_table_once_for_all_micro_batches(spark, tmp_path, no_broadcast):
+    users = Lookup(("user",), stage(spark.range(N_ROWS).selectExpr("id AS user", "2 * id AS bias")))
+    spark.range(0, 30, 1, 3).selectExpr("id", "id AS user").write.parquet(feed := str(tmp_path / "feed"))
+    stream = spark.readStream.schema("id long, user long").option("maxFilesPerTrigger", 1).parquet(feed)
+    batches = []
+    with ExitStack() as kept:
+        joined = joins.lookup_in_stream(stream, spark.read.parquet(feed), [users], ("id",), kept)
+        moved = traffic(spark, lambda: run(joined, str(tmp_path), lambda new, _: batches.append(new.collect()), Pace()))
+    assert len(batches) == 3
+    assert sorted(row.bias for batch in batches for row in batch) == list(range(0, 60, 2))
+    assert 0 < moved["shuffled"] < 1.5 * N_ROWS
