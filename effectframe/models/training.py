@@ -222,7 +222,7 @@ class _Fitter:
         sums = apart.per(*grain, others, per_grain) if apart else per_grain.over(self._rows_for(ready, grain), grain)
         if in_two_steps:
             tables = tables_of(constant, sums) + ([effect.via] if effect.via else [])
-            sums = per_key.over(lookup(sums, *tables, unique_by=grain), (effect.key,))
+            sums = per_key.over(lookup(sums, *tables, unique_by=grain, listed_once=True), (effect.key,))
         table = stage(sums, {name: f"sum({name})" for names in overall.values() for name in names})
 
         self.count_and_total.update({where: [table.totals[name] for name in names] for where, names in overall.items()})

@@ -1,5 +1,6 @@
 """What the jobs move between tasks when no table may be broadcast."""
 
+import re
 import uuid
 from collections import Counter
 from contextlib import ExitStack
@@ -247,3 +248,10 @@ def test_a_stream_shuffles_a_large_table_once_for_all_micro_batches(spark, tmp_p
     assert len(batches) == 3
     assert sorted(row.bias for batch in batches for row in batch) == list(range(0, 60, 2))
     assert 0 < moved["shuffled"] < 1.5 * N_ROWS
+
+
+def test_a_fit_joins_its_sums_in_more_tasks_as_they_grow(ratings, effects, staged_plans, monkeypatch):
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", effects[2].via.table.n_bytes // 8)
+    fit(ratings, "stars", effects)
+    assert "SortMergeJoin" not in "".join(staged_plans)
+    assert min(map(int, re.findall(r"([0-9]+)[)], REPARTITION_BY_NUM", staged_plans[-1])[-2:])) >= 8
