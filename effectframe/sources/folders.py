@@ -120,8 +120,7 @@ class Folder:
         }
         reader = self._reader(source).options(**_MOUNT_OPTIONS, **links)
         rows = reader.load([f"viewfs://{_MOUNT_TABLE}/"] if names else [])
-        # No reader passes over an alias, so the files in this scan's own index are those that it will read.
-        indexed = {path.rpartition("/")[2] for path in rows.inputFiles()}
+        indexed = _filled_files(rows) if names else set()
         if unread := [name for alias, name in zip(aliases, names, strict=True) if alias not in indexed]:
             raise UnreadFiles(self.path, unread)
         number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
@@ -139,6 +138,15 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def _filled_files(scan: DataFrame) -> set[str]:
+    """The base names of the files in a scan's own index that are not empty. ``inputFiles`` has the empty ones too."""
+    files, names = scan._jdf.queryExecution().analyzed().relation().location().allFiles().iterator(), set()
+    while files.hasNext():
+        if (file := files.next()).getLen():
+            names.add(file.getPath().getName())
+    return names
+
+
 def _names_in(binary_scan: DataFrame) -> set[str]:
     """The files for which Spark plans a task. Their content is not opened."""
     return set(binary_scan.select("file_name").toArrow()["file_name"].to_pylist())

@@ -8,7 +8,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import DataFrameReader
 
-from effectframe.models.additive import Effect
+from effectframe.models.additive import Effect, unpenalized
 from effectframe.models.backfitting import backfit_errors, fit_jointly
 from effectframe.models.evaluation import EffectSwitch, covered_rows
 from effectframe.models.factors import FactorSettings, fit_factors
@@ -255,3 +255,8 @@ def test_a_fit_joins_its_sums_in_more_tasks_as_they_grow(ratings, effects, stage
     fit(ratings, "stars", effects)
     assert "SortMergeJoin" not in "".join(staged_plans)
     assert min(map(int, re.findall(r"([0-9]+)[)], REPARTITION_BY_NUM", staged_plans[-1])[-2:])) >= 8
+
+
+def test_a_fit_without_penalties_sorts_for_no_join(ratings, effects, staged_plans):
+    fit(ratings, "stars", unpenalized(effects))
+    assert staged_plans and "SortMergeJoin" not in "".join(staged_plans)
