@@ -145,6 +145,9 @@ def lookup(
     A table whose measured size is within ``broadcast_limit`` is broadcast. Larger ones are joined by one shuffle per
     key, in which the hot values of that key are salted. A table may be keyed by a column that another one adds.
 
+    Tables that match the rows one to one (see ``unique_by`` and ``listed_once``) are broadcast only while together they
+    fit ``HASHED_BYTES_PER_TASK``. Each of their rows is used once at most, so no task needs to hold them all.
+
     :param only: the rows that need the values. The others skip any shuffle, and their added columns may be null.
     :param reused: say so if the result will be read more than once; a shuffled result is then staged.
     :param unique_by: keys in which ``rows`` are known to be distinct, so that none of their values can be hot.
@@ -160,7 +163,9 @@ def lookup(
     now = [each for each in distinct if set(each.keys) <= set(rows.columns)] or distinct
     later = [each for each in distinct if each not in now]
 
-    large = [each for each in now if each.table.n_bytes > limit]
+    one_to_one = [each for each in now if listed_once and each.keys == unique_by]
+    overfull = sum(each.table.n_bytes for each in one_to_one) > HASHED_BYTES_PER_TASK
+    large = [each for each in now if each.table.n_bytes > limit or (overfull and each in one_to_one)]
     if large:
         needed = None if only is None else only.eqNullSafe(True)
         seeking = rows if needed is None else rows.where(needed)

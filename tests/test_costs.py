@@ -260,3 +260,19 @@ def test_a_fit_joins_its_sums_in_more_tasks_as_they_grow(ratings, effects, stage
 def test_a_fit_without_penalties_sorts_for_no_join(ratings, effects, staged_plans):
     fit(ratings, "stars", unpenalized(effects))
     assert staged_plans and "SortMergeJoin" not in "".join(staged_plans)
+
+
+def test_a_fit_does_not_copy_its_per_item_tables_into_every_task(spark, effects, staged_plans, monkeypatch):
+    def last_joins():
+        return re.findall(r"^[(][0-9]+[)] (\w+)Join", staged_plans[-1], re.MULTILINE)
+
+    columns = "id % 101 AS user", "nullif(id % 400, 0) AS item", "double(id % 9) AS stars"
+    rows = stage(spark.range(4000).selectExpr(*columns)).frame
+    copied = fit(rows, "stars", unpenalized(effects))
+    assert last_joins() == ["BroadcastHash"] * 3
+
+    # A task now has room for the items' effects or for their kinds, but not for both.
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", copied["item"].source.table.n_bytes)
+    dealt = fit(rows, "stars", unpenalized(effects))
+    assert last_joins() == ["BroadcastHash", "ShuffledHash", "ShuffledHash"]
+    assert_same_table(dealt.summary(), copied.summary())
