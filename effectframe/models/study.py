Number the rows once for all seeds in repeat_study_from_text_files

Symptom: Every seed read the joined ratings again, gave them ids through two shuffles and a sort, copied them and took their histogram, although none of that depends on the seed.
Evidence: At sf0.01, loading and making the five splits read 505,155 rows in 137 scans and 205 stages, shuffled 5.1 MB and wrote 132,279 rows.
Fix: The ids, the rows set aside and the histogram are worked out once. Each seed draws its own split from that one copy, and a restart with finished splits makes no copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4139 -> 3000 s, shuffle 10.85 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 21.92 -> 19.11 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 16872 -> 10852 s, shuffle 78.95 -> 43.68 GB, spill 0.00 -> 0.00 GB, read 194.74 -> 152.05 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 613 -> 570 MB; with hot keys, at 1 GB of input CPU 3726 -> 2873 s, shuffle 10.85 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 21.92 -> 19.11 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 242 -> 242 MB.

@@ -10,6 +10,7 @@ import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,17 @@ from effectframe.models.store import ModelStore
 from effectframe.models.training import Design, fit, fit_many
 from effectframe.models.tuning import DEFAULT_GRID, sweep_hold_outs, tuned_effects, winners
 from effectframe.operators.joins import with_row_id
+from effectframe.operators.quantiles import Bin, first_histogram
 from effectframe.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, without_leads
-from effectframe.operators.splits import DEFAULT_REPEATS, SplitRule, ThreeWaySplit, repeated_hold_outs, split_three_ways
-from effectframe.storage.scratch import scratch_scope, small_table
+from effectframe.operators.splits import (
+    DEFAULT_REPEATS,
+    SplitRule,
+    ThreeWaySplit,
+    repeated_hold_outs,
+    split_three_ways,
+    stage_for_splits,
+)
+from effectframe.storage.scratch import scratch_scope, small_table, stage
 from effectframe.storage.tables import Table
 
 REPORT_SCHEMA = "step int, method string, n_scored long, rmse double"
@@ -52,6 +61,24 @@ class Study:
     effects: tuple[Effect, ...]
 
 
+@dataclass(frozen=True)
+class StudyRows:
+    """What no seed changes: the rows ``set_aside``, those ``taken`` with their ids, and their target's histogram."""
+
+    set_aside: DataFrame
+    taken: DataFrame
+    histogram: Sequence[Bin] | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, target: str, identify: Callable[[DataFrame], DataFrame]) -> StudyRows:
+        return cls(rows.where(~is_finite(target).eqNullSafe(True)), identify(rows.where(is_finite(target))))
+
+    def staged_for(self, rules: Sequence[SplitRule]) -> StudyRows:
+        """The same rows, worked out once for several studies of one target."""
+        taken = stage_for_splits(self.taken, rules)
+        return StudyRows(stage(self.set_aside).frame, taken, first_histogram(taken, rules[0].target))
+
+
 def method_names(effects: Sequence[Effect]) -> tuple[str, ...]:
     return "mean", *(effect.name for effect in effects), "combined", "regularized", "validation"
 
@@ -93,6 +120,13 @@ def run_label(*inputs: object) -> str:
     return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
 
 
+def study_label(
+    source: str | None, rule: SplitRule, effects: Sequence[Effect], settings: StudySettings, methods: Sequence[str]
+) -> str:
+    """The label under which a study publishes its stages. Without a ``source``, no earlier stage has it."""
+    return run_label(source or uuid.uuid4(), rule, [effect.name for effect in effects], settings, methods)
+
+
 def study_table(
     rows: DataFrame,
     target: str,
@@ -103,6 +137,7 @@ def study_table(
     methods: Sequence[str] | None = None,
     source: str | None = None,
     identify: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    shared: StudyRows | None = None,
 ) -> Study:
     """Run the whole study. The ids of the rows with a finite target must be distinct and not null.
 
@@ -112,10 +147,11 @@ def study_table(
     :param source: a name for the content of ``rows``. Called again with the same one and the same settings, the study
         keeps its finished stages and does the rest. Otherwise every stage is done anew.
     :param identify: adds the id column to the rows with a finite target, if they do not have one.
+    :param shared: what ``rows`` and ``identify`` give, if that has been staged for several studies.
     """
     spark, methods = rows.sparkSession, methods or method_names(effects)
     rule = settings.rule(target, id_column, effects)
-    run = run_label(source or uuid.uuid4(), rule, [effect.name for effect in effects], settings, methods)
+    run = study_label(source, rule, effects, settings, methods)
 
     def once(name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         table = Table(spark, f"{output_dir}/{name}")
@@ -124,8 +160,9 @@ def study_table(
                 table.replace(build(), run, partition_by)
         return table.read()
 
-    once("set_aside", lambda: rows.where(~is_finite(target).eqNullSafe(True)))
-    stored = once("splits", lambda: split_three_ways(identify(rows.where(is_finite(target))), rule), ["split"])
+    given = cache(lambda: shared or StudyRows.of(rows, target, identify))
+    once("set_aside", lambda: given().set_aside)
+    stored = once("splits", lambda: split_three_ways(given().taken, rule, histogram=given().histogram), ["split"])
     split = ThreeWaySplit(with_row_id(stored, id_column))
     curves = once("curves", lambda: error_curves(split, rule, effects, settings))
     tuned = tuned_effects(once("penalties", lambda: winners(curves)), effects)

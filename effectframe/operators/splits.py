@@ -118,27 +118,50 @@ def split_two_ways(rows: DataFrame, rule: SplitRule, held: str = "validation", r
     return drawn.rows.withColumns(flags).drop("picked_in", "held_in")
 
 
-def split_three_ways(rows: DataFrame, rule: SplitRule, tuning_repeats: int = 0, stored: bool = False) -> DataFrame:
+def split_three_ways(
+    rows: DataFrame,
+    rule: SplitRule,
+    tuning_repeats: int = 0,
+    stored: bool = False,
+    histogram: Sequence[Bin] | None = None,
+) -> DataFrame:
     """Add ``split``: 'validation' is held out of all rows, 'test' out of the remainder, and the rest is 'train'.
 
     :param tuning_repeats: also keep the hash leads of this many ``repeated_hold_outs``, which then hash nothing.
     :param stored: say so if ``rows`` are a plain scan. The copy is then made after the validation draw and holds its
         outcome, which spares every later scan that draw's joins.
+    :param histogram: that of the target, if it is known. It saves a scan.
     """
     tuning = rule.orders(_tuning_labels(tuning_repeats))
     later = [*rule.orders(["test"]), *tuning]
     if stored:
-        first, of_dev = _stage_and_count_rest(hold_out(rows, rule, ["validation"]), rule.target, later)
+        drawn = hold_out(rows, rule, ["validation"], histogram=histogram)
+        first, of_dev = _stage_and_count_rest(drawn, rule.target, later)
     else:
-        hashed = with_leads(rows.where(is_finite(rule.target)), [*rule.orders(["validation"]), *later])
-        first, of_dev = hold_out(stage(hashed).frame, rule, ["validation"], reused=True).rows, None
+        hashed = _staged_with_leads(rows, rule.target, [*rule.orders(["validation"]), *later])
+        first, of_dev = hold_out(hashed, rule, ["validation"], reused=True, histogram=histogram).rows, None
     first = first.withColumnRenamed("held_in", "_validates")
     second = hold_out(first, rule, ["test"], among="_validates = 0", reused=True, histogram=of_dev).rows
     split = "CASE WHEN _validates = 1 THEN 'validation' WHEN held_in = 1 THEN 'test' ELSE 'train' END AS split"
-    kept = [quoted(name) for name in rows.columns if name != "split"]
+    kept = [quoted(name) for name in without_leads(rows).columns if name != "split"]
     return with_row_id(second.selectExpr(*kept, *(order.lead for order in tuning), split), rule.id_column)
 
 
+def stage_for_splits(rows: DataFrame, rules: Sequence[SplitRule]) -> DataFrame:
+    """One copy of the rows, which ``split_three_ways`` can split under each of the rules without making its own."""
+    for rule in rules:
+        rows = with_leads(rows, rule.orders(["validation", "test"]))
+    return stage(rows).frame
+
+
+def _staged_with_leads(rows: DataFrame, target: str, orders: Sequence[RandomOrder]) -> DataFrame:
+    """A copy of the rows with the leads of these orders, unless they are such a copy already."""
+    leads = [order.lead for order in orders]
+    if set(leads) <= set(rows.columns):
+        return rows.select(*map(quoted, without_leads(rows).columns), *leads)
+    return stage(with_leads(rows.where(is_finite(target)), orders)).frame
+
+
 def _stage_and_count_rest(
     drawn: HoldOuts, target: str, later: Sequence[RandomOrder]
 ) -> tuple[DataFrame, list[Bin] | None]:

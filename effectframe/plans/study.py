@@ -6,10 +6,10 @@ below them answer one question each from the stored tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ from effectframe.models.additive import Effect, EffectsModel
 from effectframe.models.store import ModelStore
 from effectframe.models.study import (
     Study,
+    StudyRows,
     StudySettings,
     compare_models,
     error_curves,
+    study_label,
     study_table,
     validation_error,
 )
@@ -34,8 +36,8 @@ from effectframe.plans.inputs import EFFECTS, KEYS, RatingTables, output_folder
 from effectframe.plans.splitting import split_history
 from effectframe.sources.deliveries import Delivery, load_archives_once, load_text_files_once
 from effectframe.sources.tables import read_table
-from effectframe.storage.scratch import small_table
-from effectframe.storage.tables import publish
+from effectframe.storage.scratch import scratch_scope, small_table
+from effectframe.storage.tables import Table, publish
 
 # The validation error that the final model has to stay below.
 RMSE_GOAL = 0.8649
@@ -62,9 +64,24 @@ def identify_rows(joined: DataFrame) -> DataFrame:
     return numbered.withColumn("rating_id", F.concat_ws(":", *record, "k")).drop("k")
 
 
-def _study_delivery(delivery: Delivery, output_dir: str, settings: StudySettings) -> Study:
+def _study_delivery(
+    delivery: Delivery, output_dir: str, settings: StudySettings, shared: StudyRows | None = None
+) -> Study:
     rows, source = delivery.joined, delivery.name
-    return study_table(rows, "rating", "rating_id", EFFECTS, output_dir, settings, METHODS, source, identify_rows)
+    return study_table(
+        rows, "rating", "rating_id", EFFECTS, output_dir, settings, METHODS, source, identify_rows, shared
+    )
+
+
+def _shared_rows(delivery: Delivery, studies: Iterable[tuple[str, StudySettings]]) -> StudyRows | None:
+    """The delivered rows, staged for those of the studies whose folders lack their splits. None if no folder does."""
+    unsplit = []
+    for folder, settings in studies:
+        rule = settings.rule("rating", "rating_id", EFFECTS)
+        label = study_label(delivery.name, rule, EFFECTS, settings, METHODS)
+        if not Table(delivery.joined.sparkSession, f"{folder}/splits").has(label):
+            unsplit.append(rule)
+    return StudyRows.of(delivery.joined, "rating", identify_rows).staged_for(unsplit) if unsplit else None
 
 
 def run_study(
@@ -95,19 +112,22 @@ def repeat_study(
 
     The ``report`` has each seed's rows, the tuned penalties beside the steps that use them, and each step's mean and
     sample deviation of the error over the seeds. Each seed's tables go to ``seed-N``, and resume as in ``run_study``.
+    The rows get their ids once, in a copy from which all seeds draw their splits.
 
-    :param at_once: how many studies run side by side. Each holds one copy of the ratings in scratch space meanwhile.
+    :param at_once: how many studies run side by side. Each holds its training rows in scratch space while it tunes.
     """
     delivery = load_text_files_once(spark, ratings_dir, catalog_dir, output_dir)
+    studies = {seed: (f"{output_dir}/seed-{seed}", replace(settings, seed=seed)) for seed in seeds}
 
-    def report_of(seed: int) -> DataFrame:
-        study = _study_delivery(delivery, f"{output_dir}/seed-{seed}", replace(settings, seed=seed))
+    def report_of(seed: int, shared: StudyRows | None) -> DataFrame:
+        study = _study_delivery(delivery, *studies[seed], shared)
         is_tuned = F.col("step") >= len(METHODS) - 1
         penalties = (F.when(is_tuned, effect.penalty).alias(f"{effect.name}_penalty") for effect in study.effects)
         return study.report.select(F.lit(seed).alias("seed"), "*", *penalties)
 
-    with ThreadPoolExecutor(at_once) as pool:
-        reports = reduce(DataFrame.union, pool.map(report_of, dict.fromkeys(seeds)))
+    with scratch_scope(), ThreadPoolExecutor(at_once) as pool:
+        shared = _shared_rows(delivery, studies.values())
+        reports = reduce(DataFrame.union, pool.map(partial(report_of, shared=shared), studies))
     step = Window.partitionBy("step")
     spread = {"mean_rmse": F.avg("rmse").over(step), "sd_rmse": F.stddev_samp("rmse").over(step)}
     return publish(reports.withColumns(spread), f"{output_dir}/report")

@@ -5,9 +5,10 @@ from statistics import fmean, stdev
 
 import pytest
 
-from effectframe import Table, ThreeWaySplit, fit, split_three_ways, tuned_effects, winners
+from effectframe import Effect, Table, ThreeWaySplit, fit, split_three_ways, tuned_effects, winners
 from effectframe.cli import main
-from effectframe.models.study import StudySettings, compare_models, error_curves, validation_error
+from effectframe.models.study import StudyRows, StudySettings, compare_models, error_curves, validation_error
+from effectframe.plans import study as study_plans
 from effectframe.plans.inputs import EFFECTS
 from effectframe.plans.study import compare_all_models, identify_rows, repeat_study, run_study, run_study_any_table
 from effectframe.storage import scratch
@@ -15,7 +16,7 @@ from effectframe.storage.scratch import small_table
 from effectframe.storage.tables import VersionedFolder
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import correct_in_place, write_archives, write_files
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, assert_same_table, run_sql
 
 STAGES = ["quarantine", "joined", "splits", "curves", "penalties", "comparison", "model", "predictions", "report"]
 
@@ -116,6 +117,35 @@ def test_a_repeated_study_follows_the_settings_of_its_latest_run(spark, tmp_path
     assert len(Table(spark, f"{tmp_path}/out/joined").commits()) == 1
 
 
+def test_a_repeated_study_numbers_its_rows_once_and_not_again_on_a_restart(spark, tmp_path, monkeypatch):
+    # Made-up ratings. A third of them are delivered twice, and the catalog lacks their movies.
+    lines = "".join(f"{i % 13}::{i % 7}::{1 + i * i % 5}.0::{i}\n" for i in [*range(150), *range(50)])
+    inbox, catalog = write_files(tmp_path / "in", {"ratings.dat": lines}), write_files(tmp_path / "catalog", {})
+    numbered, settings = [], StudySettings(grid=(0, 5), repeats=1)
+    monkeypatch.setattr(study_plans, "identify_rows", lambda rows: numbered.append(rows) or identify_rows(rows))
+
+    joined = brute_force.joined_archives([{"archive_id": 1, "zip_bytes": stored_zip(lines)}])
+    reports = {seed: brute_force.study_report(joined, grid=(0, 5), repeats=1, seed=seed) for seed in (2, 7)}
+    expected = [(seed, *row) for seed in reports for row in reports[seed]]
+    for _ in range(2):
+        report = repeat_study(spark, inbox, catalog, f"{tmp_path}/out", list(reports), settings)
+        assert_rows(report.select("seed", "step", "n_scored", "rmse"), expected)
+        assert len(numbered) == 1
+
+
+@pytest.mark.parametrize("n_rows", [0, 200])
+def test_rows_staged_for_several_seeds_are_split_as_if_for_one(spark, n_rows):
+    price = "CASE id WHEN 1 THEN NULL WHEN 2 THEN double('NaN') ELSE id % 9 END AS price"
+    rows = spark.range(n_rows).selectExpr("id", "if(id < 40, -id, nullif(id % 7, 0)) AS shop", price)
+    rules = [StudySettings(seed=seed).rule("price", "id", [Effect("shop", "shop")]) for seed in (2, 7)]
+    shared = StudyRows.of(rows, "price", lambda taken: taken).staged_for(rules)
+    split = split_three_ways(shared.taken, rules[1], histogram=shared.histogram)
+    assert set(shared.taken.inputFiles()) <= set(split.inputFiles())
+    assert split.columns == [*rows.columns, "split"]
+    assert_same_table(split, split_three_ways(rows, rules[1]))
+    assert_rows(shared.set_aside.select("id"), [(1,), (2,)] if n_rows else [])
+
+
 def stored_zip(lines):
     """An archive without compression, whose size depends only on the length of its lines."""
     with zipfile.ZipFile(buffer := io.BytesIO(), "w") as archive:
