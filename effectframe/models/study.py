@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from effectframe.functions.features import is_finite
 from effectframe.functions.metrics import strict_rmse
 from effectframe.functions.sql_text import quoted
-from effectframe.models.additive import Effect, key_columns, model_columns, unpenalized
+from effectframe.models.additive import Effect, EffectsModel, key_columns, model_columns, unpenalized
 from effectframe.models.evaluation import score_models
 from effectframe.models.store import ModelStore
 from effectframe.models.training import Design, fit, fit_many
@@ -92,17 +92,31 @@ def error_curves(
     return sweep_hold_outs(repeated_hold_outs(train, rule, settings.repeats), rule.target, effects, settings.grid)
 
 
+def _compared(effects: Sequence[Effect], with_regularized: bool = True) -> list[Sequence[Effect]]:
+    plain = unpenalized(effects)
+    return [(), *((effect,) for effect in plain), plain, *([effects] if with_regularized else [])]
+
+
+def fit_compared_and_final(split: ThreeWaySplit, target: str, effects: Sequence[Effect]) -> list[EffectsModel]:
+    """The models of ``compare_models`` on the training rows, then the final one on all of ``dev``, in shared scans."""
+    rows = split.dev.selectExpr(*model_columns(split.rows, target, effects), "split = 'train' AS _in_train")
+    return fit_many(rows, target, [*(Design(choice, "_in_train") for choice in _compared(effects)), Design(effects)])
+
+
 def compare_models(
     split: ThreeWaySplit,
     target: str,
     effects: Sequence[Effect],
     methods: Sequence[str] | None = None,
     with_regularized: bool = True,
+    models: Sequence[EffectsModel] = (),
 ) -> DataFrame:
-    """The test error of the mean, of each effect alone, of all without penalties, and of all with their penalties."""
-    plain, columns = unpenalized(effects), model_columns(split.rows, target, effects)
-    choices = [(), *((effect,) for effect in plain), plain, *([effects] if with_regularized else [])]
-    models = fit_many(split.train.select(*columns), target, [Design(choice) for choice in choices])
+    """The test error of the mean, of each effect alone, of all without penalties, and of all with their penalties.
+
+    :param models: these models, if they are fitted already.
+    """
+    choices, columns = _compared(effects, with_regularized), model_columns(split.rows, target, effects)
+    models = models or fit_many(split.train.select(*columns), target, [Design(choice) for choice in choices])
     labels = enumerate((methods or method_names(effects))[: len(models)], start=1)
     errors = score_models(split.test.select(*columns), target, models, labels, "step int, method string")
     return errors.selectExpr("step", "method", "n_rows AS n_scored", "if(n_covered = n_rows, rmse, NULL) AS rmse")
@@ -166,12 +180,17 @@ def study_table(
     split = ThreeWaySplit(with_row_id(stored, id_column))
     curves = once("curves", lambda: error_curves(split, rule, effects, settings))
     tuned = tuned_effects(once("penalties", lambda: winners(curves)), effects)
-    comparison = once("comparison", lambda: compare_models(split, target, tuned, methods))
 
     store = ModelStore(spark, f"{output_dir}/model")
-    if not store.has(run):
-        with scratch_scope():
-            store.save(fit(split.dev, target, tuned), run)
+    with scratch_scope():
+        compared, final_effects = [], tuned
+        if not (Table(spark, f"{output_dir}/comparison").has(run) or store.has(run)):
+            *compared, final = fit_compared_and_final(split, target, tuned)
+            final_effects = final.effects
+        comparison = once("comparison", lambda: compare_models(split, target, tuned, methods, models=compared))
+        if not store.has(run):
+            # Effects that were fitted beside the compared models are kept as they are.
+            store.save(fit(split.dev, target, final_effects), run)
 
     def predict() -> DataFrame:
         model = store.load()

@@ -7,7 +7,16 @@ import pytest
 
 from effectframe import Effect, Table, ThreeWaySplit, fit, split_three_ways, tuned_effects, winners
 from effectframe.cli import main
-from effectframe.models.study import StudyRows, StudySettings, compare_models, error_curves, validation_error
+from effectframe.models import training
+from effectframe.models.study import (
+    StudyRows,
+    StudySettings,
+    compare_models,
+    error_curves,
+    fit_compared_and_final,
+    study_table,
+    validation_error,
+)
 from effectframe.plans import study as study_plans
 from effectframe.plans.inputs import EFFECTS
 from effectframe.plans.study import compare_all_models, identify_rows, repeat_study, run_study, run_study_any_table
@@ -90,6 +99,25 @@ def test_a_study_of_another_target_with_any_number_of_keys(spark, tmp_path, keys
     assert Table(spark, f"{tmp_path}/out/set_aside").read().count() == len(lines) - len(taken)
 
 
+def test_a_study_sums_each_key_once_for_the_compared_models_and_the_final_one(spark, tmp_path, monkeypatch):
+    summed, stage = [], training.stage
+    monkeypatch.setattr(training, "stage", lambda sums, totals: summed.append(sums.columns[0]) or stage(sums, totals))
+    rows = spark.range(200).selectExpr("id", "id % 5 AS shop", "id % 3 AS flag", "double(id % 7) AS price")
+    effects = [Effect("shop", "shop"), Effect("flag", "flag")]
+    study_table(rows, "price", "id", effects, str(tmp_path), StudySettings(grid=(2,), repeats=1))
+    assert summed == ["shop", "flag"]
+
+
+def test_models_fitted_in_shared_scans_equal_those_fitted_apart(spark, either_join):
+    keys = "nullif(id % 11, 0) AS part", "if(id = 10, -1, id % 3) AS shop", "nullif(string(id % 4), '0') AS flag"
+    side = "CASE id % 10 WHEN 0 THEN 'test' WHEN 1 THEN 'validation' ELSE 'train' END AS split"
+    rows = scratch.stage(spark.range(200).selectExpr(*keys, "nullif(id % 7, 6) * 1D AS price", side)).frame
+    split, effects = ThreeWaySplit(rows.union(rows)), [Effect(key, key, 2.0) for key in ("part", "shop", "flag")]
+    *compared, final = fit_compared_and_final(split, "price", effects)
+    assert_same_table(compared[-1].summary(), fit(split.train, "price", effects).summary())
+    assert_same_table(final.summary(), fit(split.dev, "price", effects).summary())
+
+
 def test_a_repeated_study_follows_the_settings_of_its_latest_run(spark, tmp_path, awkward_dir):
     archives = brute_force.table(awkward_dir, "rating_archives")
     lines, joined = brute_force.archive_lines(archives)[0], brute_force.joined_archives(archives)
