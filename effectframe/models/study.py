@@ -89,7 +89,8 @@ def error_curves(
     """Each effect's held-out error per hold-out of the training rows and penalty. All effects share the hold-outs."""
     needed = {name.lower() for name in (rule.target, rule.id_column, *rule.keys, *key_columns(effects))}
     train = split.train.drop(*(name for name in without_leads(split.train).columns if name.lower() not in needed))
-    return sweep_hold_outs(repeated_hold_outs(train, rule, settings.repeats), rule.target, effects, settings.grid)
+    hold_outs = repeated_hold_outs(train, rule, settings.repeats, split.train_histogram)
+    return sweep_hold_outs(hold_outs, rule.target, effects, settings.grid)
 
 
 def _compared(effects: Sequence[Effect], with_regularized: bool = True) -> list[Sequence[Effect]]:

@@ -166,25 +166,35 @@ def _stage_and_count_rest(
     drawn: HoldOuts, target: str, later: Sequence[RandomOrder]
 ) -> tuple[DataFrame, list[Bin] | None]:
     """The rows with the leads of later draws and, if it has few bins, the histogram of those that are not held out."""
-    bins, value = drawn.histogram if len(drawn.histogram) <= FEW_BINS else (), f"double({quoted(target)})"
-    counts = {
-        f"bin_{number}": f"count_if({value} BETWEEN {double(each.lowest)} AND {double(each.highest)} AND held_in = 0)"
-        for number, each in enumerate(bins)
-    }
+    bins = drawn.histogram if len(drawn.histogram) <= FEW_BINS else ()
+    counts = _bin_counts(target, bins, among="held_in = 0")
     staged = stage(with_leads(drawn.rows.drop("picked_in", "stratum"), later), counts)
     rest = [each._replace(n=n) for each, name in zip(bins, counts, strict=True) if (n := staged.totals[name])]
     return staged.frame, rest or None
 
 
-def repeated_hold_outs(rows: DataFrame, rule: SplitRule, repeats: int = DEFAULT_REPEATS) -> HoldOuts:
+def _bin_counts(target: str, bins: Sequence[Bin], among: str = "true") -> dict[str, str]:
+    """Named SQL aggregates that count, in each bin of the target, the rows that meet the condition ``among``."""
+    value = f"double({quoted(target)})"
+    return {
+        f"bin_{number}": f"count_if({value} BETWEEN {double(each.lowest)} AND {double(each.highest)} AND {among})"
+        for number, each in enumerate(bins)
+    }
+
+
+def repeated_hold_outs(
+    rows: DataFrame, rule: SplitRule, repeats: int = DEFAULT_REPEATS, histogram: Sequence[Bin] | None = None
+) -> HoldOuts:
     """The hold-outs for tuning, labelled 'tune1', 'tune2' and so on. They are independent, so they may overlap.
 
     Tuning reads the rows many times, so rows that lack the leads of these draws are staged with them first.
+
+    :param histogram: that of the target, if it is known. It saves a scan.
     """
     labels = _tuning_labels(repeats)
     if any(order.lead not in rows.columns for order in rule.orders(labels)):
         rows = stage(with_leads(rows.where(is_finite(rule.target)), rule.orders(labels))).frame
-    return hold_out(rows, rule, labels)
+    return hold_out(rows, rule, labels, histogram=histogram)
 
 
 def _tuning_labels(repeats: int) -> list[str]:
@@ -193,9 +203,27 @@ def _tuning_labels(repeats: int) -> list[str]:
 
 @dataclass(frozen=True)
 class ThreeWaySplit:
-    """Views of a result of ``split_three_ways``."""
+    """Views of a result of ``split_three_ways``. ``with_held_out_staged`` fills in the other two fields."""
 
     rows: DataFrame
+    held_out: DataFrame | None = None
+    train_histogram: Sequence[Bin] | None = None
+
+    def with_held_out_staged(self, target: str, histogram: Sequence[Bin]) -> ThreeWaySplit:
+        """The same split with a copy of the test and validation rows, so that scoring them reads no training rows.
+
+        :param histogram: that of the target in all rows. If it has few bins, taking the copied rows off gives that of
+            the training rows, and the copy costs no more scans than it spares tuning.
+        """
+        bins = histogram if len(histogram) <= FEW_BINS else ()
+        counts = _bin_counts(target, bins)
+        staged = stage(without_leads(self.rows.where("split != 'train'")), counts)
+        left = (each._replace(n=each.n - staged.totals[name]) for each, name in zip(bins, counts, strict=True))
+        return ThreeWaySplit(self.rows, staged.frame, [each for each in left if each.n] or None)
+
+    def _held(self, side: str) -> DataFrame:
+        rows = self.rows if self.held_out is None else self.held_out
+        return without_leads(rows.where(F.col("split") == side))
 
     @property
     def train(self) -> DataFrame:
@@ -203,7 +231,7 @@ class ThreeWaySplit:
 
     @property
     def test(self) -> DataFrame:
-        return without_leads(self.rows.where("split = 'test'"))
+        return self._held("test")
 
     @property
     def dev(self) -> DataFrame:
@@ -212,4 +240,4 @@ class ThreeWaySplit:
 
     @property
     def validation(self) -> DataFrame:
-        return without_leads(self.rows.where("split = 'validation'"))
+        return self._held("validation")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from effectframe.functions.features import is_finite
 from effectframe.functions.records import RATING_FIELDS
 from effectframe.operators.coverage import drop_known, flag_covered, flag_known
 from effectframe.operators.joins import lookup
+from effectframe.operators.quantiles import Bin
 from effectframe.operators.sampling import stratified_sample
 from effectframe.operators.splits import (
     DEFAULT_REPEATS,
@@ -103,10 +106,16 @@ THREE_WAY_SPLIT_SQL = sql.query(
 
 
 def split_history(
-    tables: RatingTables, *extra: str, rule: SplitRule = RATING_SPLIT, tuning_repeats: int = 0
+    tables: RatingTables,
+    *extra: str,
+    rule: SplitRule = RATING_SPLIT,
+    tuning_repeats: int = 0,
+    histogram: Sequence[Bin] | None = None,
 ) -> ThreeWaySplit:
     """The split of ``split_train_test_validation`` with only the columns that models need."""
-    return ThreeWaySplit(split_three_ways(tables.history("rating_id", *extra), rule, tuning_repeats, stored=True))
+    return ThreeWaySplit(
+        split_three_ways(tables.history("rating_id", *extra), rule, tuning_repeats, stored=True, histogram=histogram)
+    )
 
 
 def split_repeated(spark: SparkSession, data_dir: str) -> DataFrame:

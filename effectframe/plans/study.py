@@ -30,6 +30,7 @@ from effectframe.models.study import (
 from effectframe.models.training import fit
 from effectframe.models.tuning import tuned_effects, winners
 from effectframe.operators.duplicates import number_within
+from effectframe.operators.quantiles import first_histogram
 from effectframe.operators.splits import ThreeWaySplit
 from effectframe.plans import sql_parts as sql
 from effectframe.plans.inputs import EFFECTS, KEYS, RatingTables, output_folder
@@ -170,23 +171,32 @@ def run_study_any_table(
     return study_by_keys(rows, target, keys, record_column, output_folder(spark, output_dir), settings)
 
 
-def _split(tables: RatingTables, settings: StudySettings) -> ThreeWaySplit:
+def _split(tables: RatingTables, settings: StudySettings, validating: bool = False) -> ThreeWaySplit:
+    """The three-way split. A job that is ``validating`` reads the held-out rows again, and gets a copy of them."""
     rule = settings.rule("rating", "rating_id", tables.effects())
-    return split_history(tables, rule=rule, tuning_repeats=settings.repeats)
+    histogram = first_histogram(tables.history(), "rating") if validating else None
+    split = split_history(tables, rule=rule, tuning_repeats=settings.repeats, histogram=histogram)
+    return split.with_held_out_staged("rating", histogram) if validating else split
 
 
-def _split_and_sweep(tables: RatingTables, settings: StudySettings) -> tuple[ThreeWaySplit, DataFrame]:
-    split, effects = _split(tables, settings), tables.effects()
+def _split_and_sweep(
+    tables: RatingTables, settings: StudySettings, validating: bool = False
+) -> tuple[ThreeWaySplit, DataFrame]:
+    split, effects = _split(tables, settings, validating), tables.effects()
     return split, error_curves(split, settings.rule("rating", "rating_id", effects), effects, settings)
 
 
-def _split_and_tune(tables: RatingTables, settings: StudySettings) -> tuple[ThreeWaySplit, tuple[Effect, ...]]:
-    split, curves = _split_and_sweep(tables, settings)
+def _split_and_tune(
+    tables: RatingTables, settings: StudySettings, validating: bool = False
+) -> tuple[ThreeWaySplit, tuple[Effect, ...]]:
+    split, curves = _split_and_sweep(tables, settings, validating)
     return split, tuned_effects(winners(curves), tables.effects())
 
 
-def _final_model(tables: RatingTables, settings: StudySettings) -> tuple[ThreeWaySplit, EffectsModel]:
-    split, tuned = _split_and_tune(tables, settings)
+def _final_model(
+    tables: RatingTables, settings: StudySettings, validating: bool = False
+) -> tuple[ThreeWaySplit, EffectsModel]:
+    split, tuned = _split_and_tune(tables, settings, validating)
     return split, fit(split.dev, "rating", tuned)
 
 
@@ -274,7 +284,7 @@ def validate_final_model(
     settings: StudySettings = StudySettings(),
 ) -> DataFrame:
     """Score the validation rows with the final model, publish the ``predictions``, and say whether the goal is met."""
-    split, model = _final_model(RatingTables(spark, data_dir), settings)
+    split, model = _final_model(RatingTables(spark, data_dir), settings, validating=True)
     predictions = publish(model.transform(split.validation), f"{output_folder(spark, output_dir)}/predictions")
     n_validation, rmse = validation_error(predictions, "rating")
     penalties = [effect.penalty for effect in model.effects]

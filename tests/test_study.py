@@ -17,6 +17,8 @@ from effectframe.models.study import (
     study_table,
     validation_error,
 )
+from effectframe.operators import sampling
+from effectframe.operators.quantiles import first_histogram
 from effectframe.plans import study as study_plans
 from effectframe.plans.inputs import EFFECTS
 from effectframe.plans.study import compare_all_models, identify_rows, repeat_study, run_study, run_study_any_table
@@ -81,6 +83,26 @@ def test_a_study_stages_the_ratings_only_once(spark, sample_dir, monkeypatch):
     assert copies == [len(brute_force.rated(sample_dir, "ratings"))]
 
 
+def test_validating_scans_for_no_histogram_of_the_training_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sampling, "first_histogram", lambda *_: pytest.fail("A draw scanned for its histogram."))
+    result = study_plans.validate_final_model(spark, awkward_dir)
+    assert_same_table(result, run_sql(study_plans.FINAL_VALIDATION_SQL, awkward_dir))
+
+
+@pytest.mark.parametrize("n_rows, n_prices, is_counted", [(0, 5, False), (200, 5, True), (200, 60, False)])
+def test_staging_the_held_out_rows_keeps_them_and_counts_the_others(spark, n_rows, n_prices, is_counted):
+    # No training row has the highest price, so its bin has to go.
+    price = f"CASE id WHEN 1 THEN 1000D WHEN 2 THEN NULL WHEN 3 THEN double('NaN') ELSE id % {n_prices} - 1 END"
+    side = "CASE id % 7 WHEN 1 THEN 'test' WHEN 2 THEN 'validation' ELSE 'train' END AS split"
+    rows = scratch.stage(spark.range(n_rows).selectExpr("nullif(id % 4, 0) AS shop", f"{price} AS price", side)).frame
+    plain = ThreeWaySplit(rows.union(rows))
+    split = plain.with_held_out_staged("price", first_histogram(plain.rows, "price"))
+    assert split.train_histogram == (first_histogram(plain.train, "price") if is_counted else None)
+    assert set(split.validation.inputFiles()).isdisjoint(rows.inputFiles())
+    for name in ("test", "validation"):
+        assert_same_table(getattr(split, name).fillna(-9), getattr(plain, name).fillna(-9))
+
+
 @pytest.mark.parametrize("keys", [("shop", "flag"), ("part", "shop", "flag", "status")], ids=len)
 def test_a_study_of_another_target_with_any_number_of_keys(spark, tmp_path, keys):
     lines = [(number % 200, *line) for number, line in enumerate(awkward_tables.build()["lineitem"] * 2)]
